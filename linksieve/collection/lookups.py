@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linksieve.collection.clients import DnsClient, Limits, TlsClient, WhoisClient, describe_failure
-from linksieve.collection.requests import Outcome, Probe, read_log, run_requests
+from linksieve.collection.pool import Outcome
+from linksieve.collection.requests import Probe, read_log, run_requests
 from linksieve.collection.targets import pending_probes, tls_target
 from linksieve.operators.domain_records import DNS_QUESTIONS, dns_question
 from linksieve.operators.domains import SuffixList
 from linksieve.operators.network import Observations
 from linksieve.scratch import materialize
-from linksieve.session import concurrently, ship_with_tasks
+from linksieve.session import concurrently
 from linksieve.sources.tables import Tables
 
 

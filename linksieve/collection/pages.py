@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linksieve.collection.clients import HttpAnswer, HttpClient, Limits, describe_failure
-from linksieve.collection.requests import Outcome, Probe, read_log, run_requests
+from linksieve.collection.pool import Outcome
+from linksieve.collection.requests import Probe, read_log, run_requests
 from linksieve.collection.targets import request_url
 from linksieve.functions import text, urls
 from linksieve.operators.domains import with_netloc

@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-import asyncio
 import logging
 import math
-import time
-from collections import defaultdict
 from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from typing import Any, NamedTuple
+from itertools import islice
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from linksieve.collection.clients import Limits
+from linksieve.collection.pool import Outcome, RequestPool
 from linksieve.scratch import materialize
 from linksieve.session import shuffle_partitions
 from linksieve.sources import files
@@ -31,14 +29,6 @@ log = logging.getLogger(__name__)
 _FAILURE_COLUMNS = "error_kind string, error_detail string"
 
 
-class Outcome(NamedTuple):
-    """What came of a request: an answer, an error or both, and the seconds it took."""
-
-    answer: Any
-    error: Exception | None
-    elapsed_s: float
-
-
 @dataclass(frozen=True)
 class Probe:
     """One kind of request. ``ask`` calls the client for a request, and ``record`` turns the outcome into log rows."""
@@ -81,8 +71,9 @@ def run_requests(requests: DataFrame, probe: Probe, logs: Tables, limits: Limits
 
     def make_requests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for finished in ask_all(batch.to_pylist(), probe.ask, limits):
-                yield pa.concat_batches([_record(probe, *result, arrow_schema) for result in finished])
+            outcomes = RequestPool(batch.to_pylist(), probe.ask, limits).outcomes()
+            while finished := list(islice(outcomes, limits.in_flight)):
+                yield _record(probe, finished, arrow_schema)
 
     for commit in range(commits):
         share = requests.where(F.pmod(F.xxhash64(F.lit("commit"), "target"), F.lit(commits)) == commit)
@@ -96,52 +87,13 @@ def run_requests(requests: DataFrame, probe: Probe, logs: Tables, limits: Limits
     return total
 
 
-def ask_all(requests: list[dict], ask: Callable[[dict], Any], limits: Limits) -> Iterator[list[tuple[dict, Outcome]]]:
-    """Ask for all requests within the limits, and yield them with their outcomes in groups as they finish.
-
-    A call that overruns the timeout is recorded as timed out. It keeps its thread until it returns,
-    so the limit on calls in flight holds even then.
-    """
-    lanes = defaultdict(list)
-    for request in requests:
-        lanes[request["lane"]].append(request)
-    waiting = sorted(lanes.values(), key=len)
-    finished = asyncio.Queue(maxsize=limits.in_flight)
-    free_threads = asyncio.Semaphore(limits.in_flight)
-    threads = ThreadPoolExecutor(limits.in_flight)
-
-    async def attempt(request: dict) -> Outcome:
-        await free_threads.acquire()
-        started = time.monotonic()
-        call = asyncio.wrap_future(threads.submit(ask, request))
-        call.add_done_callback(lambda _: free_threads.release())
-        try:
-            answer, failure = await asyncio.wait_for(asyncio.shield(call), limits.timeout_s), None
-        except Exception as error:
-            answer, failure = getattr(error, "partial_answer", None), error
-        return Outcome(answer, failure, time.monotonic() - started)
-
-    async def work_through_lanes() -> None:
-        while waiting:
-            for request in waiting.pop():
-                await finished.put((request, await attempt(request)))
-
-    async def take(count: int) -> list[tuple[dict, Outcome]]:
-        return [await finished.get() for _ in range(count)]
-
-    with asyncio.Runner() as runner:
-        workers = [runner.get_loop().create_task(work_through_lanes()) for _ in range(limits.in_flight)]
-        try:
-            for start in range(0, len(requests), len(workers)):
-                yield runner.run(take(min(len(workers), len(requests) - start)))
-        finally:
-            threads.shutdown(wait=False, cancel_futures=True)
-
-
-def _record(probe: Probe, request: dict, outcome: Outcome, schema: pa.Schema) -> pa.RecordBatch:
-    """The log rows of one request. An answer that does not fit the log is a failure of that request only."""
+def _record(probe: Probe, finished: list[tuple[dict, Outcome]], schema: pa.Schema) -> pa.RecordBatch:
+    """The log rows of some requests. An answer that does not fit the log is a failure of that request only."""
     try:
-        return pa.RecordBatch.from_pylist(probe.record(request, outcome), schema)
+        return pa.RecordBatch.from_pylist([row for result in finished for row in probe.record(*result)], schema)
     except (ValueError, TypeError, AttributeError, OverflowError) as error:
+        if len(finished) > 1:
+            return pa.concat_batches([_record(probe, [result], schema) for result in finished])
+        ((request, outcome),) = finished
         failure = Outcome(None, ValueError(f"unusable answer: {error!a}"), outcome.elapsed_s)
         return pa.RecordBatch.from_pylist(probe.record(request, failure), schema)

@@ -27,7 +27,8 @@ def utc_hour(instant: Column) -> Column:
 
 def certificate_time(text: Column) -> Column:
     """Parse an expiry such as 'Jun  5 12:00:00 2025 GMT'; other formats and impossible dates give null."""
-    fields = F.split(F.regexp_substr(text, F.lit(_CERTIFICATE_TIME)), "[ :]+")
-    month = F.find_in_set(fields[0], F.lit(_MONTHS))
-    day, hour, minute, second, year = (fields[position].cast("int") for position in range(1, 6))
-    return F.try_make_timestamp(year, month, day, hour, minute, second, F.lit("UTC"))
+    month = F.find_in_set(F.substring(text, 1, 3), F.lit(_MONTHS))
+    # Counted from the end, only the day varies in width, and a cast ignores its padding.
+    day, hour, minute, second = (F.substring(text, start, 2).cast("int") for start in (-20, -17, -14, -11))
+    instant = F.try_make_timestamp(F.substring(text, -8, 4).cast("int"), month, day, hour, minute, second, F.lit("Z"))
+    return F.when(text.rlike(_CERTIFICATE_TIME), instant)

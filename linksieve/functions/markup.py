@@ -1,8 +1,8 @@
 """Expressions that read HTML without building a document tree.
 
 The patterns step over a page token by token, as an HTML tokenizer does, so markup inside comments,
-scripts, styles and quoted attribute values is never mistaken for a tag. All quantifiers are
-possessive and an unclosed token runs to the end of the page: time is linear and the stack stays
+scripts, styles and quoted attribute values is never mistaken for a tag. No token is ever
+matched twice and an unclosed one runs to the end of the page: time is linear and the stack stays
 flat however long or broken the page is.
 """
 
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import json
+import re
 from html.entities import html5
 
 from pyspark.sql import Column
@@ -17,11 +18,11 @@ from pyspark.sql import functions as F
 
 from linksieve.functions.text import contains_any
 
-_TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?+|'[^']*+'?+|[^\s>]*+))*+"""
-_ATTRIBUTE = r"""[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*+"?+|'[^']*+'?+|[^\s>]*+))?+"""
-_COMMENT_TEXT = r"(?:(?!-?>)(?:[^-]++|-(?!-!?>))*+)?+"
-_COMMENT_END = r"(?:-*+!?+>)?+"
-_PLAIN_TEXT = r"[^<]++|<(?![a-z!?/])"
+_VALUE = r"""(?>"[^"]*"?|'[^']*'?|[^\s>]*)"""
+_TAG_REST = rf"(?:[^>=]+|=\s*{_VALUE})*+"
+_ATTRIBUTE = rf"[^\s/>][^\s/>=]*(?:\s*+=\s*{_VALUE})?"
+_COMMENT_TEXT = r"(?:(?!-?>)(?:[^-]+|-(?!-!?>))*+)?+"
+_COMMENT_END = r"(?:-*+!?>)?"
 
 
 def _name(names: str) -> str:
@@ -30,49 +31,51 @@ def _name(names: str) -> str:
 
 def _content(name: str) -> str:
     """Everything up to the end tag of an element."""
-    return rf"(?:[^<]++|<(?!/{_name(name)}))*+"
+    return rf"(?:[^<]+|<(?!/{_name(name)}))*+"
 
 
 def _raw_element(name: str) -> str:
-    return rf"<{_name(name)}{_TAG_REST}>{_content(name)}"
+    return rf"{_name(name)}{_TAG_REST}>{_content(name)}"
 
 
 def _up_to_attribute(name: str) -> str:
     """The part of a start tag that precedes its first attribute called ``name``."""
-    return rf"(?:[\s/]++|(?!{name}[\s/>=]){_ATTRIBUTE})*+"
+    return rf"(?:[\s/]+|(?!{name}[\s/>=]){_ATTRIBUTE})*+"
 
 
+# What follows the '<' of an end tag, a comment, a declaration, a script or style, or another start tag.
 _MARKUP = (
-    rf"<!--{_COMMENT_TEXT}{_COMMENT_END}|<[!?/][^>]*+>?+"
-    rf"|{_raw_element('script')}|{_raw_element('style')}|<[a-z]{_TAG_REST}>?+"
+    rf"(?>/[^>]*>?|!--{_COMMENT_TEXT}{_COMMENT_END}|[!?][^>]*>?"
+    rf"|{_raw_element('script')}|{_raw_element('style')}|[a-z]{_TAG_REST}>?)"
 )
 
 
 def _skip_to(target: str) -> str:
     """Whole tokens up to the first one that starts with ``<`` and ``target``."""
-    return rf"(?:{_PLAIN_TEXT}|(?!<(?:{target}))(?:{_MARKUP}))*+"
+    return rf"(?:[^<]+|</[^>]*>?|<(?!{target}){_MARKUP}?)*+"
 
 
 # One entry for each kind of start tag in an outline: the first group captures the tag's name and
-# the second, where there is one, the attribute or attribute value that features ask about.
+# a second one the attribute or attribute value that features ask about.
 _OUTLINED_TAGS = (
     rf"({_name('a')}){_up_to_attribute('href')}(href)?+{_TAG_REST}>",
-    rf"({_name('img|iframe')})(){_TAG_REST}>",
-    rf"({_name('script')})(){_TAG_REST}>{_content('script')}",
+    rf"({_name('img|iframe')}){_TAG_REST}>",
+    rf"({_name('script')}){_TAG_REST}>{_content('script')}",
     rf"""({_name('link')}){_up_to_attribute('rel')}"""
-    rf"""(?=(?:rel\s*+=\s*+(?:"[^"]*?|'[^']*?|(?!["'])[^\s>]*?)(icon))?+){_TAG_REST}>""",
+    rf"""(?=(?:rel\s*+=\s*+(?:"[^"]*?|'[^']*?|(?!["'])[^\s>]*?)(icon))?){_TAG_REST}>""",
     rf"""({_name('input|button')}){_up_to_attribute('type')}"""
-    rf"""(?=(?:type\s*+=\s*+(?="\w++"|'\w++'|\w++[\s>])["']?+((?-i:text|password|submit)\b))?+){_TAG_REST}>""",
+    rf"""(?=(?:type\s*+=\s*+(?="\w++"|'\w++'|\w++[\s>])["']?((?-i:text|password|submit)\b))?){_TAG_REST}>""",
 )
 _OUTLINE_STEP = (
-    rf"(?is)\G{_skip_to(_name('a|img|iframe|script|link|input|button'))}"
-    rf"(?:(?=<{_TAG_REST}>)<(?:{'|'.join(_OUTLINED_TAGS)})|.*+)"
+    rf"(?is)\G{_skip_to(_name('a|img|iframe|script|link|input|button'))}(?:<(?:{'|'.join(_OUTLINED_TAGS)})|.*)"
 )
-_TITLE = rf"(?is)\A{_skip_to(_name('title'))}<title{_TAG_REST}>({_content('title')})"
+_OUTLINE_ENTRY = "<$1$3$4$5$7 $2$6$8>"
+_TITLE = rf"(?is)\A{_skip_to(_name('title'))}(?:<title{_TAG_REST}>({_content('title')}))?"
 _VERBATIM_STEP = (
     rf"(?is)\G{_skip_to('!--|' + _name('script|style'))}(?:<!--({_COMMENT_TEXT}){_COMMENT_END}"
-    rf"|<script{_TAG_REST}>({_content('script')})|<style{_TAG_REST}>({_content('style')})|.*+)"
+    rf"|<script{_TAG_REST}>({_content('script')})|<style{_TAG_REST}>({_content('style')})|.*)"
 )
+_TEXT_THEN_MARKUP = rf"(?is)\G((?:[^<]+|<(?![a-z!?/]))*+)(?:<{_MARKUP})*+"
 
 # Named entities, shortest first because lookups scan, and the numbers that HTML reads as Windows-1252.
 _ENTITIES = {name: html5[name] for name in sorted(html5, key=len)}
@@ -87,12 +90,12 @@ def tag_outline(page: Column) -> Column:
     A tag becomes ``<name detail>``, as in ``<a href>``, ``<a >``, ``<img >``, ``<link icon>`` or
     ``<input password>``, so that counting needs only substring searches in a short text.
     """
-    return F.lower(F.regexp_replace(page, _OUTLINE_STEP, "<$1$3$5$7$9 $2$4$6$8$10>"))
+    return F.lower(F.regexp_replace(page, _OUTLINE_STEP, _OUTLINE_ENTRY))
 
 
 def title_source(page: Column) -> Column:
     """The text of the first title element with its entities still encoded; '' without a title."""
-    return F.regexp_replace(F.regexp_extract(page, _TITLE, 1), f"(?is)(?=<)(?:{_MARKUP})", "")
+    return F.regexp_replace(F.regexp_extract(page, _TITLE, 1), _TEXT_THEN_MARKUP, "$1")
 
 
 def mentions(page: Column, phrases: tuple[str, ...]) -> Column:
@@ -101,11 +104,11 @@ def mentions(page: Column, phrases: tuple[str, ...]) -> Column:
     Comments, scripts and styles are text nodes whose entities stay as written. In other text only
     numeric entities are decoded, since no named entity stands for an ASCII letter, digit or space.
     """
-    prose = F.regexp_replace(page, f"(?is)(?=<)(?:{_MARKUP})++", "<")
+    prose = F.regexp_replace(page, _TEXT_THEN_MARKUP, "$1<")
     verbatim = F.regexp_replace(page, _VERBATIM_STEP, "$1$2$3<")
     nodes = F.concat_ws("<", _decode_pieces(prose, "&#", _decode_numeric), verbatim)
     worth_parsing = contains_any(F.lower(page), (*phrases, "&#"))
-    return worth_parsing & nodes.rlike("(?i)" + "|".join(rf"\Q{phrase}\E" for phrase in phrases))
+    return worth_parsing & nodes.rlike("(?i)" + "|".join(map(re.escape, phrases)))
 
 
 def decode_entities(text: Column) -> Column:

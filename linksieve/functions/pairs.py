@@ -24,12 +24,17 @@ def all_headers(headers: Column, names: Column, name: str) -> Column:
     return F.filter(headers["value"], lambda _, position: F.get(names, position) == name)
 
 
-def as_sorted_mapping(pairs: Column) -> Column:
-    """The last pair of each name, sorted: lists give equal results exactly when they map alike."""
-    latest_first = F.reverse(F.array_compact(F.coalesce(pairs, F.array())))
+def same_mapping(left: Column, right: Column) -> Column:
+    """Whether two lists map the same names to the same values. A name's last value counts; null is empty."""
+    left, right = (F.coalesce(pairs, F.array()) for pairs in (left, right))
+    # Most lists are told apart by their last pair, without the costly comparison.
+    last = F.try_element_at(left, F.lit(-1))
+    return (last.isNull() | F.array_contains(right, last)) & (_sorted_mapping(left) == _sorted_mapping(right))
 
+
+def _sorted_mapping(pairs: Column) -> Column:
     def is_last_of_its_name(pair: Column, position: Column) -> Column:
-        later = F.slice(latest_first, 1, position)
-        return ~F.exists(later, lambda other: other["name"].eqNullSafe(pair["name"]))
+        later = F.slice(pairs, position + 2, F.size(pairs))
+        return pair.isNotNull() & ~F.exists(later, lambda other: other.isNotNull() & other["name"].eqNullSafe(pair["name"]))
 
-    return F.sort_array(F.filter(latest_first, is_last_of_its_name))
+    return F.sort_array(F.filter(pairs, is_last_of_its_name))

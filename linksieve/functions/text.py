@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
-import re
+import math
+import operator
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WHITE_SPACE = "".join(char for char in map(chr, range(0x3001)) if char.isspace())
+_WHITE_SPACE = r"\p{IsWhite_Space}\x1c-\x1f"
 
 # Superscripts, circled numbers and the like are digits without being decimal digits.
 _NON_DECIMAL_DIGITS = "".join(char for char in map(chr, range(0x20000)) if char.isdigit() and not char.isdecimal())
-DIGIT = rf"[\p{{Nd}}[\p{{No}}&&[{_NON_DECIMAL_DIGITS}]]]"
-LETTER = r"[\p{L}]"
+
+# Patterns for a run of other characters. Java scans a run of one plain category several times
+# faster than it tries a compound class at each position.
+NON_DIGITS = rf"\P{{N}}+|(?!\p{{Nd}})[^{_NON_DECIMAL_DIGITS}]"
+NON_LETTERS = r"\P{L}+"
 
 _DECIMAL_NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 
@@ -31,8 +36,8 @@ def flag(condition: Column) -> Column:
 
 
 def ratio(part: Column, whole: Column) -> Column:
-    """``part / whole``, or 0 where ``whole`` is 0."""
-    return F.when(whole != 0, part / whole).otherwise(0.0)
+    """The share of a count in a larger count, or 0 where both are 0."""
+    return part / F.greatest(whole, F.lit(1))
 
 
 def or_empty(text: Column) -> Column:
@@ -47,12 +52,12 @@ def unless_empty(text: Column) -> Column:
 
 def strip(text: Column) -> Column:
     """Remove Unicode white space from both ends; Spark's ``trim`` removes only U+0020."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.regexp_extract(text, rf"(?s)\A[{_WHITE_SPACE}]*+(.*[^{_WHITE_SPACE}])?", 1)
 
 
 def is_blank(text: Column) -> Column:
     """Whether the text is empty or only white space."""
-    return F.ltrim(text, F.lit(WHITE_SPACE)) == ""
+    return text.rlike(rf"\A[{_WHITE_SPACE}]*+\z")
 
 
 def before(text: Column, separator: str) -> Column:
@@ -72,7 +77,7 @@ def after_last(text: Column, separator: str) -> Column:
 
 def contains_any(text: Column, words: Iterable[str]) -> Column:
     """Whether one of the words occurs anywhere in the text."""
-    return text.rlike("|".join(map(re.escape, words)))
+    return reduce(operator.or_, (F.contains(text, F.lit(word)) for word in words))
 
 
 def count_char(text: Column, char: str) -> Column:
@@ -82,7 +87,7 @@ def count_char(text: Column, char: str) -> Column:
 
 def count_pieces(text: Column, separator: str) -> Column:
     """How many pieces an ASCII separator cuts the text into, empty pieces included; 0 for empty text."""
-    return F.when(text != "", count_char(text, separator) + 1).otherwise(0)
+    return F.when(text == "", 0).otherwise(count_char(text, separator) + 1)
 
 
 def count_substring(text: Column, part: str) -> Column:
@@ -91,9 +96,14 @@ def count_substring(text: Column, part: str) -> Column:
     return (removed_bytes / len(part.encode())).cast("int")
 
 
-def count_class(text: Column, char_class: str) -> Column:
-    """How many characters belong to a regular-expression class such as :data:`DIGIT`."""
-    return F.length(text) - F.length(F.regexp_replace(text, f"{char_class}++", ""))
+def count_digits(text: Column) -> Column:
+    """How many characters are digits, in any script."""
+    return F.length(F.regexp_replace(text, NON_DIGITS, ""))
+
+
+def count_letters(text: Column) -> Column:
+    """How many characters are letters, in any script."""
+    return F.length(text) - F.length(F.regexp_replace(text, r"\p{L}+", ""))
 
 
 def first_index(text: Column, char: str) -> Column:
@@ -106,28 +116,28 @@ def last_index(text: Column, char: str) -> Column:
     return F.length(text) - F.length(after_last(text, char)) - 1
 
 
-def first_class_index(text: Column, char_class: str) -> Column:
-    """Zero-based position of the first character of a class, or -1.
+def first_index_after(text: Column, skipped: str) -> Column:
+    """Zero-based position of the first character that a pattern such as :data:`NON_DIGITS` does not skip, or -1.
 
     ``regexp_instr`` would count UTF-16 units, so the prefix that ends in the character is measured.
     """
-    return F.length(F.regexp_extract(text, rf"(?s)\A.*?{char_class}", 0)) - 1
+    return F.length(F.regexp_extract(text, rf"(?s)\A(?:{skipped})*+.", 0)) - 1
 
 
 def entropy(text: Column) -> Column:
-    """Base-2 Shannon entropy of the characters; 0 for empty text.
+    """Base-2 Shannon entropy of the characters; 0 for null or empty text.
 
     With n characters and counts c it equals ``(n log n - sum(c log c)) / n``. Characters that occur
     once add nothing to the sum, so only the runs of two or more in the sorted text are visited.
     """
 
     def weighted_log(count: Column) -> Column:
-        return count * F.log2(count)
+        return count * F.ln(count)
 
     runs = F.regexp_extract_all(F.array_join(F.sort_array(F.split(text, "")), ""), F.lit(r"(?s)(.)\1++"), 0)
     repeats = F.aggregate(runs, F.lit(0.0), lambda total, run: total + weighted_log(F.length(run)))
     size = F.length(text)
-    return ratio(weighted_log(size) - repeats, size)
+    return F.when(size > 1, (weighted_log(size) - repeats) / size / math.log(2)).otherwise(0.0)
 
 
 def decimal_number(text: Column) -> Column:

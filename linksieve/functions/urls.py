@@ -50,7 +50,7 @@ def without_scheme_and_www(url: Column) -> Column:
 
 def matching_key(url: Column) -> Column:
     """The spelling that reports of one address share: no scheme, ``www.``, final slashes or capitals."""
-    return F.lower(F.regexp_replace(without_scheme_and_www(url), r"/(?<!//)/*+\z", ""))
+    return F.lower(F.rtrim(without_scheme_and_www(url), F.lit("/")))
 
 
 def after_scheme(full_url: Column) -> Column:
@@ -68,7 +68,7 @@ def netloc(rest: Column) -> Column:
 
 def path(rest: Column) -> Column:
     """The path without the ``;parameters`` of its last segment, given the result of :func:`after_scheme`."""
-    return F.regexp_extract(rest, r"\A[^/?#]*+((?:[^/?#]*+/)*+[^;?#]*+)", 1)
+    return F.regexp_extract(rest, r"\A[^/?#]*((?:[^?#]*/)?[^;?#]*)", 1)
 
 
 def query(rest: Column) -> Column:
@@ -81,6 +81,11 @@ def fragment(rest: Column) -> Column:
     return after(rest, "#")
 
 
+def has_escape(url: Column) -> Column:
+    """Whether a '%' is followed by two hex digits."""
+    return url.contains("%") & url.rlike(PERCENT_ESCAPE)
+
+
 def is_parsable(location: Column) -> Column:
     """Whether a netloc is usable: square brackets are allowed only around an IPv6 address."""
     return ~(location.contains("[") | location.contains("]")) | location.rlike(_BRACKETED_IPV6)
@@ -97,7 +102,9 @@ def hostname(location: Column) -> Column:
 
 def written_host(location: Column) -> Column:
     """The host of a netloc with its case and brackets, but without padding or trailing dots."""
-    host = F.regexp_extract(after_last(location, "@"), r"\A(?:[^:\[]++|\[[^\]]*+\]|\[)*+", 0)
+    host_and_port = after_last(location, "@")
+    bracketed = F.regexp_extract(host_and_port, r"\A(?:\[[^\]]*+\]|[^:])*+", 0)
+    host = F.when(host_and_port.contains("["), bracketed).otherwise(before(host_and_port, ":"))
     return F.rtrim(strip(host), F.lit("."))
 
 

@@ -105,7 +105,7 @@ def tls_features(handshakes: DataFrame, only_verification_errors: bool = False)
     complaint = F.when(unverified, F.lower("error_detail"))
     issuer, subject = F.col("issuer"), F.col("subject")
     has_certificate = ~unverified & (F.col("not_after").isNotNull() | issuer.isNotNull() | subject.isNotNull())
-    signs_itself = pairs.as_sorted_mapping(issuer) == pairs.as_sorted_mapping(subject)
+    signs_itself = pairs.same_mapping(issuer, subject)
     expiry_days = instants.whole_days(F.col("observed_at"), F.col("expires_at"))
     features = {
         "has_ssl": flag(unverified | has_certificate),

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linksieve.functions import text, urls
-from linksieve.operators.joins import fits_broadcast, text_bytes
+from linksieve.operators.sizing import fits_broadcast, text_bytes
 
 DEFAULT_TLS_PORT = 443
 
@@ -171,7 +171,7 @@ def route_probes(rows: DataFrame, suffixes: SuffixList, prefix: str = "") -> Dat
     url, location = F.col("url"), F.col("_route_netloc")
     fetch_url, domain_key = F.col(f"{prefix}fetch_url"), F.col(f"{prefix}domain_key")
     host = F.lower(text.before(location, ":"))
-    port = F.regexp_extract(location, r":(\d++)\z", 1).try_cast("int")
+    port = F.when(location.rlike(r":\d++\z"), text.after_last(location, ":")).try_cast("int")
     uses_tls = (F.col(f"{prefix}probe_domain") == 1) & fetch_url.rlike(r"(?i)\Ahttps")
 
     staged = with_netloc(rows, F.when(~text.is_blank(url), url), "_route_netloc")

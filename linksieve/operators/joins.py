@@ -8,11 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linksieve.operators.columns import quoted, select_columns
+from linksieve.operators.sizing import fits_one_task
 from linksieve.session import shuffle_partitions
 
-MAX_BROADCAST_BYTES = 32 * 1024 * 1024
-_ROW_OVERHEAD_BYTES = 64
-
 # A key is hot from about 2,000 rows on. Whatever is not among the 1,000 hottest holds less than
 # a thousandth of the rows and is joined without salt.
 _SAMPLE_FRACTION = 0.01
@@ -20,21 +18,14 @@ _MIN_SAMPLED_ROWS = 20
 _MAX_HOT_KEYS = 1000
 
 
-def text_bytes(text: Column | str) -> Column:
-    """Aggregate: about how much memory a hash table keyed by the text would take."""
-    return F.coalesce(F.sum(F.octet_length(text) + _ROW_OVERHEAD_BYTES), F.lit(0))
-
-
-def fits_broadcast(measured_bytes: int) -> bool:
-    """Whether a table measured with :func:`text_bytes` may be sent to every executor."""
-    return measured_bytes <= MAX_BROADCAST_BYTES
-
-
 def hot_keys(rows: DataFrame, *key_sets: Sequence[str]) -> list[int]:
     """Hashes of the most frequent values of each set of key columns, from one sample of the rows.
 
-    A null key is a value like any other: all its rows would land in one task too.
+    A null key is a value like any other: all its rows would land in one task too. A stream cannot be
+    sampled, and a very small table need not be.
     """
+    if rows.isStreaming or fits_one_task(rows):
+        return []
     hashes = F.explode(F.array(*(F.xxhash64(*keys) for keys in key_sets))).alias("key_hash")
     counts = rows.sample(_SAMPLE_FRACTION, seed=0).select(hashes).groupBy("key_hash").count()
     hottest = counts.where(F.col("count") >= _MIN_SAMPLED_ROWS).orderBy(F.desc("count")).limit(_MAX_HOT_KEYS)

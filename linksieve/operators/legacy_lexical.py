@@ -6,13 +6,13 @@ first ':'. Rows without a URL are dropped, and an unparsable URL has null featur
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linksieve.functions import text, urls
-from linksieve.functions.text import DIGIT, LETTER, contains_any, count_char, count_class, flag, ratio
+from linksieve.functions.text import contains_any, count_char, ratio
 from linksieve.operators.columns import append_features
 from linksieve.operators.domains import SuffixList, split_domains, url_components
 from linksieve.operators.watchlists import (
@@ -77,49 +77,54 @@ LONG_DOMAIN = 20
 
 def v1_features(rows: DataFrame, suffixes: SuffixList, watchlists: Watchlists) -> DataFrame:
     """Append all :data:`V1_FEATURES`."""
-    features = _structure_columns() | _pattern_columns() | _character_columns()
-    ordered = {name: features[name] for name in V1_FEATURES}
+    features = _structure_columns() | _pattern_columns() | _character_columns(F.col("_parsable_url"))
     parts = _with_v1_lookups(with_host_parts(rows, suffixes), watchlists)
-    return append_features(parts, _if_parsable(ordered, always={"full_url_length"}), rows.columns)
+    return append_features(parts, {name: features[name] for name in V1_FEATURES}, rows.columns)
 
 
 def v1_structure_features(rows: DataFrame, suffixes: SuffixList, watchlists: Watchlists) -> DataFrame:
     """Append the 17 host and structure features of profile v1."""
     parts = _with_v1_lookups(with_host_parts(rows, suffixes), watchlists)
-    return append_features(parts, _if_parsable(_structure_columns(), always={"full_url_length"}), rows.columns)
+    return append_features(parts, _structure_columns(), rows.columns)
 
 
 def v1_pattern_features(rows: DataFrame, suffixes: SuffixList) -> DataFrame:
     """Append the 14 suspicious-pattern flags of profile v1."""
-    return append_features(with_host_parts(rows, suffixes), _if_parsable(_pattern_columns()), rows.columns)
+    return append_features(with_host_parts(rows, suffixes), _pattern_columns(), rows.columns)
 
 
 def v1_character_features(rows: DataFrame) -> DataFrame:
     """Append the 19 character counts and ratios of profile v1; on their own they need no parsing."""
-    return append_features(rows.where(F.col("url").isNotNull()), _character_columns(), rows.columns)
+    url = F.col("url")
+    return append_features(rows.where(url.isNotNull()), _character_columns(url), rows.columns)
 
 
 def v0_lexical_features(rows: DataFrame, suffixes: SuffixList, watchlists: Watchlists) -> DataFrame:
     """Append all :data:`V0_FEATURES`."""
-    features = _structure_columns() | _character_columns()
-    for name in ("at", "tilde", "underscore", "percent", "hash", "dollar", "colon", "digits", "letters"):
-        features[f"has_{name}"] = flag(features[f"num_{name}"] > 0)
-    features |= {
-        "num_dots": features["num_dot"],
-        "num_hyphens": features["num_hyphen"],
-        "has_subdomain": flag(~F.lower("_subdomain").isin("", "www")),
-        "has_www": flag(F.col("_lower_host").contains("www")),
-        "shortened": flag(contains_any(F.col("_lower_url"), V0_SHORTENER_WORDS)),
+    counts = _character_columns(F.col("_parsable_url"))
+    counted = ("at", "tilde", "underscore", "percent", "hash", "dollar", "colon", "digits", "letters")
+    conditions = {
+        **{f"has_{name}": counts[f"num_{name}"] > 0 for name in counted},
+        "has_subdomain": ~F.lower("_subdomain").isin("", "www"),
+        "has_www": F.col("_lower_host").contains("www"),
+        "shortened": contains_any(F.col("_lower_url"), V0_SHORTENER_WORDS),
     }
+    features = _structure_columns() | counts | _as_flags(conditions)
+    features |= {"num_dots": counts["num_dot"], "num_hyphens": counts["num_hyphen"]}
     parts = flag_listed(with_host_parts(rows, suffixes), "_suffix", watchlists, LEGACY_TLD, "_listed_suffix")
-    return append_features(parts, _if_parsable({name: features[name] for name in V0_FEATURES}), rows.columns)
+    return append_features(parts, {name: features[name] for name in V0_FEATURES}, rows.columns)
 
 
 def with_host(rows: DataFrame) -> DataFrame:
-    """The rows that have a URL, with its components, ``_lower_url`` and ``_lower_host``."""
-    url = F.col("url")
-    parts = url_components(rows.where(url.isNotNull()), urls.default_scheme(url), "_")
-    return parts.withColumns({"_lower_url": F.lower(url), "_lower_host": F.lower(text.before(F.col("_netloc"), ":"))})
+    """The rows that have a URL, with its components, ``_parsable_url``, ``_lower_url`` and ``_lower_host``.
+
+    All are null for an unparsable URL, and so is every feature that is computed from them.
+    """
+    url, netloc = F.col("url"), F.col("_netloc")
+    parsable_url = F.when(netloc.isNotNull(), url)
+    return url_components(rows.where(url.isNotNull()), urls.default_scheme(url), "_").withColumns(
+        {"_parsable_url": parsable_url, "_lower_url": F.lower(parsable_url), "_lower_host": F.lower(text.before(netloc, ":"))}
+    )
 
 
 def with_host_parts(rows: DataFrame, suffixes: SuffixList) -> DataFrame:
@@ -132,58 +137,61 @@ def _with_v1_lookups(parts: DataFrame, watchlists: Watchlists) -> DataFrame:
     return flag_shortener_substring(parts, F.col("_lower_host"), watchlists, "_holds_shortener")
 
 
-def _if_parsable(features: Mapping[str, Column], always: Collection[str] = ()) -> dict[str, Column]:
-    is_parsable = F.col("_netloc").isNotNull()
-    return {name: value if name in always else F.when(is_parsable, value) for name, value in features.items()}
+def _as_flags(conditions: Mapping[str, Column]) -> dict[str, Column]:
+    return {name: condition.cast("int") for name, condition in conditions.items()}
 
 
 def _structure_columns() -> dict[str, Column]:
-    url, lower_url, subdomain = F.col("url"), F.col("_lower_url"), F.col("_subdomain")
+    url, lower_url, subdomain = F.col("_parsable_url"), F.col("_lower_url"), F.col("_subdomain")
+    conditions = {
+        "has_subdomain": subdomain != "",
+        "has_www": F.lower(subdomain).contains("www"),
+        "is_ip": urls.is_dotted_digits(F.col("_domain")),
+        "contains_ip_address": url.rlike(f"https?://{urls.DOTTED_DIGITS}"),
+        "suspicious_tld": F.when(url.isNotNull(), F.col("_listed_suffix")),
+        "shortened": F.when(url.isNotNull(), F.col("_holds_shortener")),
+        "has_login": contains_any(lower_url, LOGIN_WORDS),
+        "has_register": contains_any(lower_url, REGISTER_WORDS),
+        "has_http": lower_url.startswith("http://"),
+        "has_https": lower_url.startswith("https://"),
+        "has_port": F.col("_netloc").contains(":"),
+    }
     return {
-        "full_url_length": F.length(url),
+        "full_url_length": F.length("url"),
         "domain_length": F.length("_domain"),
         "subdomain_count": text.count_pieces(subdomain, "."),
-        "num_subdomains": F.size(F.array_remove(F.array_remove(F.split(subdomain, r"\."), ""), "www")),
-        "has_subdomain": flag(subdomain != ""),
-        "has_www": flag(F.lower(subdomain).contains("www")),
-        "is_ip": flag(urls.is_dotted_digits(F.col("_domain"))),
-        "contains_ip_address": flag(url.rlike(f"https?://{urls.DOTTED_DIGITS}")),
-        "suspicious_tld": F.col("_listed_suffix"),
-        "shortened": F.col("_holds_shortener"),
-        "has_login": flag(contains_any(lower_url, LOGIN_WORDS)),
-        "has_register": flag(contains_any(lower_url, REGISTER_WORDS)),
-        "has_http": flag(lower_url.startswith("http://")),
-        "has_https": flag(lower_url.startswith("https://")),
-        "has_port": flag(F.col("_netloc").contains(":")),
+        "num_subdomains": F.array_size(F.filter(F.split(subdomain, r"\."), lambda label: ~label.isin("", "www"))),
+        **_as_flags(conditions),
         "path_length": F.length("_path"),
         "query_length": F.length("_query"),
     }
 
 
 def _pattern_columns() -> dict[str, Column]:
-    url, lower_url, domain = F.col("url"), F.col("_lower_url"), F.col("_domain")
-    has_escape = flag(url.rlike(urls.PERCENT_ESCAPE))
-    return {
-        "has_double_slash_redirect": flag(url.rlike(r"//[^\n]*?//")),
-        "starts_with_https_token": flag(F.col("_lower_host").rlike("https?-")),
-        "has_unicode_characters": flag(F.octet_length(url) > F.length(url)),
+    url, lower_url, domain = F.col("_parsable_url"), F.col("_lower_url"), F.col("_domain")
+    has_escape = urls.has_escape(url)
+    conditions = {
+        "has_double_slash_redirect": url.rlike(r"//[^\n]*//"),
+        "starts_with_https_token": contains_any(F.col("_lower_host"), ("http-", "https-")),
+        "has_unicode_characters": F.octet_length(url) > F.length(url),
         "is_url_encoded": has_escape,
-        "long_url": flag(F.length(url) > LONG_URL),
-        "long_domain_name": flag(F.length(domain) > LONG_DOMAIN),
-        "has_multiple_tlds": flag(F.col("_suffix").contains(".")),
-        "hyphen_in_domain": flag(domain.contains("-")),
-        "contains_keyword_mismatch": flag(lower_url.rlike(f"(?:{'|'.join(BRAND_WORDS)})[^-./]*+-")),
-        "contains_suspicious_words": flag(contains_any(lower_url, LURE_WORDS)),
+        "long_url": F.length(url) > LONG_URL,
+        "long_domain_name": F.length(domain) > LONG_DOMAIN,
+        "has_multiple_tlds": F.col("_suffix").contains("."),
+        "hyphen_in_domain": domain.contains("-"),
+        "contains_keyword_mismatch": lower_url.rlike(f"(?:{'|'.join(BRAND_WORDS)})[^-./]*+-"),
+        "contains_suspicious_words": contains_any(lower_url, LURE_WORDS),
         "has_hex": has_escape,
-        "has_repeated_chars": flag(url.rlike(r"(\p{Alnum})\1\1")),
-        "has_number_sequence": flag(url.rlike(r"\p{Nd}{4}")),
-        "has_sensitive_keywords": flag(contains_any(lower_url, SENSITIVE_WORDS)),
+        "has_repeated_chars": url.rlike(r"(\p{Alnum})\1\1"),
+        "has_number_sequence": url.rlike(r"\p{Nd}{4}"),
+        "has_sensitive_keywords": contains_any(lower_url, SENSITIVE_WORDS),
     }
+    return _as_flags(conditions)
 
 
-def _character_columns() -> dict[str, Column]:
-    url = F.col("url")
-    digits, letters, vowels = count_class(url, DIGIT), count_class(url, LETTER), count_class(F.lower(url), "[aeiou]")
+def _character_columns(url: Column) -> dict[str, Column]:
+    digits, letters = text.count_digits(url), text.count_letters(url)
+    vowels = sum(count_char(F.lower(url), vowel) for vowel in "aeiou")
     return {
         **{f"num_{name}": count_char(url, char) for name, char in PUNCTUATION.items()},
         "num_digits": digits,

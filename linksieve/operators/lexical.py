@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linksieve.functions import text, urls
-from linksieve.functions.text import DIGIT, LETTER, count_char, count_class, flag, ratio
+from linksieve.functions.text import count_char, count_digits, count_letters, flag, ratio
 from linksieve.operators.columns import append_features
 from linksieve.operators.domains import SuffixList, split_domains, url_components
 from linksieve.operators.watchlists import SHORTENER, SUSPICIOUS_TLD, Watchlists, flag_listed
@@ -61,7 +61,7 @@ PUNCTUATION = {
 SENSITIVE_WORDS = "login signin password account update secure verify banking ebay paypal admin cmd shell script".split()
 
 # What a token consists of in each tokenised component.
-_TOKEN_PATTERNS = {"path": r"[^-_./]++", "domain": r"[^-_.]++", "hostname": r"[^-_.]++"}
+_TOKEN_PATTERNS = {"path": "[^-_./]+", "domain": "[^-_.]+", "hostname": "[^-_.]+"}
 
 
 def lexical_features(rows: DataFrame, suffixes: SuffixList, watchlists: Watchlists) -> DataFrame:
@@ -128,8 +128,8 @@ def size_columns() -> dict[str, Column]:
         "count_subdomains": text.count_pieces(subdomain, "."),
         "count_path_levels": count_char(path, "/") - flag(path.startswith("/")),
         "count_query_params": text.count_pieces(query, "&"),
-        "first_digit_index": text.first_class_index(url, DIGIT),
-        "first_letter_index": text.first_class_index(url, LETTER),
+        "first_digit_index": text.first_index_after(url, text.NON_DIGITS),
+        "first_letter_index": text.first_index_after(url, text.NON_LETTERS),
         "first_slash_index": text.first_index(url, "/"),
         "last_slash_index": text.last_index(url, "/"),
         "first_dot_index": text.first_index(url, "."),
@@ -140,7 +140,7 @@ def size_columns() -> dict[str, Column]:
 def character_columns() -> dict[str, Column]:
     """The character features as expressions over :func:`with_url_parts`."""
     url = F.col("_full_url")
-    length, digits, letters = F.length(url), count_class(url, DIGIT), count_class(url, LETTER)
+    length, digits, letters = F.length(url), count_digits(url), count_letters(url)
     special = length - digits - letters
     components = {name: _part(name) for name in ("hostname", "path", "query")}
     return {
@@ -152,7 +152,7 @@ def character_columns() -> dict[str, Column]:
         "ratio_digits_url": ratio(digits, length),
         "ratio_letters_url": ratio(letters, length),
         "ratio_special_chars_url": ratio(special, length),
-        **{f"ratio_digits_{name}": ratio(count_class(part, DIGIT), F.length(part)) for name, part in components.items()},
+        **{f"ratio_digits_{name}": ratio(count_digits(part), F.length(part)) for name, part in components.items()},
     }
 
 
@@ -167,7 +167,7 @@ def flag_columns() -> dict[str, Column]:
         "has_at_symbol": flag(url.contains("@")),
         "has_double_slash_in_path": flag(F.col("_path").contains("//")),
         "has_sensitive_words": flag(text.contains_any(F.lower(url), SENSITIVE_WORDS)),
-        "has_hex_encoding": flag(url.rlike(urls.PERCENT_ESCAPE)),
+        "has_hex_encoding": flag(urls.has_escape(url)),
         # Any colon counts, so credentials and IPv6 hosts set this flag too.
         "has_port_in_url": flag(netloc.contains(":") & ~netloc.rlike(r":(?:80|443)\z")),
         "has_query": flag(F.col("_query") != ""),

@@ -61,6 +61,7 @@ class NetworkProfile:
     only_default_tls_port: bool = False
     only_verification_errors: bool = False
     negative_ages: bool = False
+    only_listed_200: bool = False
     fill_unknown: bool = True
 
 
@@ -74,6 +75,7 @@ PROFILES = {
         only_default_tls_port=True,
         only_verification_errors=True,
         negative_ages=True,
+        only_listed_200=True,
         fill_unknown=False,
     ),
 }

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 
 from linksieve.operators.columns import append_features, quoted
 from linksieve.operators.domains import SuffixList
-from linksieve.operators.joins import fits_broadcast, join_lookup, text_bytes
+from linksieve.operators.joins import join_lookup
 from linksieve.operators.legacy_lexical import with_host_parts
 from linksieve.operators.ranking import number_rows
-
-# Wildcard rules let the vocabulary grow with the data, while a table's width cannot.
-MAX_COLUMNS_PER_TABLE = 2000
+from linksieve.operators.sizing import fits_broadcast, text_bytes
+from linksieve.sources.outputs import csv_line
 
 
 def with_tld_column(rows: DataFrame, suffixes: SuffixList) -> DataFrame:
@@ -35,8 +34,7 @@ class TldVocabulary:
     @classmethod
     def fit(cls, named: DataFrame) -> TldVocabulary:
         """Gather the vocabulary of rows from :func:`with_tld_column`."""
-        distinct = named.groupBy("tld_column").agg(F.count("tld_column").alias("rows")).where("rows > 0").drop("rows")
-        entries = number_rows(distinct, ["tld_column"], "tld_index")
+        entries = number_rows(named.select("tld_column").dropna().distinct(), ["tld_column"], "tld_index")
         size, measured_bytes = entries.agg(F.count("*"), text_bytes("tld_column")).first()
         return cls(entries.withColumn("tld_index", F.col("tld_index").cast("int")), size, measured_bytes)
 
@@ -46,18 +44,33 @@ class TldVocabulary:
             return join_lookup(named, F.broadcast(self.entries), ["tld_column"], hot=())
         return join_lookup(named, self.entries, ["tld_column"])
 
-    def blocks(self) -> list[range]:
-        """The indexes, cut into runs that each fit the width of one table."""
-        starts = range(0, max(self.size, 1), MAX_COLUMNS_PER_TABLE)
-        return [range(start, min(start + MAX_COLUMNS_PER_TABLE, self.size)) for start in starts]
-
-    def widen(self, indexed: DataFrame, block: range, last: Sequence[str] = ()) -> DataFrame:
-        """Replace ``tld_column`` and ``tld_index`` by one 0/1 column per entry of a block, before any ``last`` columns."""
-        entries = self.entries.where(F.col("tld_index").between(block.start, block.stop - 1))
-        names = dict(entries.select("tld_index", "tld_column").collect())
-        replaced = {"tld_column", "tld_index", *names.values()}
-        return indexed.selectExpr(
-            *(quoted(name) for name in indexed.columns if name not in replaced and name not in last),
-            *(f"int(tld_index <=> {index}) AS {quoted(names[index])}" for index in block),
-            *(quoted(name) for name in indexed.columns if name in last),
-        )
+    def blocks(self, width: int) -> Iterator[dict[int, str]]:
+        """The column names by index, ``width`` at a time, since wildcard rules let them grow with the data."""
+        for start in range(0, max(self.size, 1), width):
+            entries = self.entries.where(F.col("tld_index").between(start, start + width - 1))
+            yield dict(sorted(entries.select("tld_index", "tld_column").collect()))
+
+
+def one_hot_columns(indexed: DataFrame, names: Mapping[int, str]) -> DataFrame:
+    """Replace ``tld_column`` and ``tld_index`` by one 0/1 column for each entry of a block."""
+    kept = _other_columns(indexed, names)
+    flags = (f"int(tld_index <=> {index}) AS {quoted(name)}" for index, name in names.items())
+    return indexed.selectExpr(*map(quoted, kept), *flags)
+
+
+def one_hot_lines(indexed: DataFrame, names: Mapping[int, str]) -> tuple[list[str], DataFrame]:
+    """The header and the CSV lines of :func:`one_hot_columns`.
+
+    The zeros of a line are two runs of text, which costs a hundredth of evaluating a column for each.
+    """
+    kept = _other_columns(indexed, names)
+    zeros_before = F.col("tld_index") - min(names, default=0)
+    zero = F.lit(",0")
+    flags = F.concat(F.repeat(zero, zeros_before), F.lit(",1"), F.repeat(zero, len(names) - 1 - zeros_before))
+    flags = F.when(zeros_before.between(0, len(names) - 1), flags).otherwise(F.repeat(zero, len(names)))
+    return [*kept, *names.values()], indexed.select(F.concat(csv_line(kept), flags).alias("line"))
+
+
+def _other_columns(indexed: DataFrame, names: Mapping[int, str]) -> list[str]:
+    replaced = {"tld_column", "tld_index", *names.values()}
+    return [name for name in indexed.columns if name not in replaced]

@@ -15,9 +15,6 @@ from linksieve.operators.domains import SuffixList, route_probes, with_address_d
 from linksieve.operators.joins import hot_keys, join_lookup
 from linksieve.scratch import store
 
-# With fewer links than this, even a hub that holds them all is no burden for one task.
-MIN_LINKS_TO_SALT = 20_000
-
 
 def redirect_links(responses: DataFrame, suffixes: SuffixList) -> DataFrame:
     """The distinct ``(origin, target)`` pairs of lower-cased domains that follow each other in an answered fetch."""
@@ -82,9 +79,8 @@ def _until_stable(
     rows: DataFrame, rewrite: Callable[[DataFrame, Sequence[int]], DataFrame], *join_keys: Sequence[str]
 ) -> tuple[DataFrame, Sequence[int]]:
     """Apply ``rewrite`` until it marks no row as ``changed``; return the rows and their hot keys."""
-    is_large = rows.count() >= MIN_LINKS_TO_SALT
     while True:
-        hot = hot_keys(rows, *join_keys) if is_large else ()
+        hot = hot_keys(rows, *join_keys)
         rewritten = store(rewrite(rows, hot), "graph-pass")
         rows = rewritten.drop("changed")
         if rewritten.where("changed").isEmpty():

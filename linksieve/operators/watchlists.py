@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linksieve.functions import text
-from linksieve.operators.joins import fits_broadcast, join_lookup, text_bytes
+from linksieve.operators.joins import join_lookup
+from linksieve.operators.sizing import fits_broadcast, text_bytes
 
 SUSPICIOUS_TLD = "tld"
 LEGACY_TLD = "legacy_tld"

@@ -10,11 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linksieve.errors import InputError
-from linksieve.operators import network
+from linksieve.operators import network, one_hot
 from linksieve.operators.legacy_lexical import v1_features
 from linksieve.operators.legacy_network import full_features
 from linksieve.operators.lexical import lexical_features
-from linksieve.operators.one_hot import TldVocabulary, with_tld_column
 from linksieve.operators.status import coerce_status
 from linksieve.plans.inputs import DataFolder
 from linksieve.scratch import materialize
@@ -27,6 +26,7 @@ from linksieve.sources.tables import scan_mixed_inputs, scan_url_table
 log = logging.getLogger(__name__)
 
 LEXICAL_PROFILES = {"v2": lexical_features, "v1": v1_features}
+MAX_ONE_HOT_COLUMNS = {"csv": 100_000, "parquet": 2_000}
 
 
 def run_lexical(
@@ -56,19 +56,18 @@ def run_lexical_on_newest(lists: ListFiles, data: DataFolder, output: OutputFold
     return output.write_stage(features, "lexical_features")
 
 
-def run_network(location: str, data: DataFolder, output: OutputFolder, profile: str = "current") -> StoredTable:
-    """Write all columns of a list and its 54 network features as ``network_features_<input name>``."""
-    rows = scan_url_table(data.spark, location)
-    features = network.network_features(rows, data.observations, data.suffixes, network.PROFILES[profile])
-    return output.write(features, _network_output_name(location))
-
+def run_network(
+    location: str, data: DataFolder, output: OutputFolder, profile: str = "current", status_column: str = "http_status"
+) -> StoredTable:
+    """Write all columns of a list and its 54 network features as ``network_features_<input name>``.
 
-def run_legacy_network(location: str, data: DataFolder, output: OutputFolder, status_column: str = "http_status") -> StoredTable:
-    """Like :func:`run_network` under the legacy profile, using fetches only for rows listed with status 200."""
-    rows = scan_url_table(data.spark, location, ("url", status_column))
-    rows = rows.withColumn("http_status", coerce_status(rows[status_column]))
-    listed_as_ok = F.col("http_status") == 200
-    features = network.network_features(rows, data.observations, data.suffixes, network.PROFILES["legacy"], listed_as_ok)
+    The legacy profile uses fetches only for the rows whose ``status_column`` says 200.
+    """
+    rules, gate = network.PROFILES[profile], None
+    rows = scan_url_table(data.spark, location, ("url", status_column) if rules.only_listed_200 else ("url",))
+    if rules.only_listed_200:
+        rows, gate = rows.withColumn("http_status", coerce_status(rows[status_column])), F.col("http_status") == 200
+    features = network.network_features(rows, data.observations, data.suffixes, rules, gate)
     return output.write(features, _network_output_name(location))
 
 
@@ -97,26 +96,30 @@ def run_network_on_newest(
     return {dataset: tables[path] for dataset, path in chosen.items()}
 
 
-def run_full_features(location: str, data: DataFolder, output: OutputFolder) -> list[StoredTable]:
-    """Write a list with all features of profile v0 and the one-hot suffix columns, ``is_active`` last."""
+def run_full_features(location: str, data: DataFolder, output: OutputFolder) -> list[str]:
+    """Write a list with all features of profile v0 and the one-hot suffix columns; return the locations."""
     rows = scan_url_table(data.spark, location)
-    vocabulary = TldVocabulary.fit(with_tld_column(rows, data.suffixes))
-    features = full_features(rows, data.observations, data.suffixes, data.watchlists)
-    return write_one_hot(vocabulary.index(with_tld_column(features, data.suffixes)), vocabulary, output, "url_features")
+    vocabulary = one_hot.TldVocabulary.fit(one_hot.with_tld_column(rows, data.suffixes))
+    features = one_hot.with_tld_column(full_features(rows, data.observations, data.suffixes, data.watchlists), data.suffixes)
+    return write_one_hot(vocabulary.index(features), vocabulary, output, "url_features")
 
 
-def write_one_hot(indexed: DataFrame, vocabulary: TldVocabulary, output: OutputFolder, stage: str) -> list[StoredTable]:
-    """Write indexed rows with one 0/1 column per suffix.
+def write_one_hot(indexed: DataFrame, vocabulary: one_hot.TldVocabulary, output: OutputFolder, stage: str) -> list[str]:
+    """Write indexed rows with one 0/1 column per suffix, and return the locations.
 
-    A vocabulary too large for one table continues in further tables, each with all the other columns.
+    A vocabulary too wide for one table continues in further tables, each with all the other columns.
     """
-    blocks = vocabulary.blocks()
-    if len(blocks) > 1:
+    width = MAX_ONE_HOT_COLUMNS[output.file_format]
+    if vocabulary.size > width:
         indexed = materialize(indexed)
-    return [
-        output.write_stage(vocabulary.widen(indexed, block, last=["is_active"]), stage, f"part{number}" if number > 1 else None)
-        for number, block in enumerate(blocks, start=1)
-    ]
+    locations = []
+    for number, names in enumerate(vocabulary.blocks(width), start=1):
+        name = output.stage_name(stage, f"part{number}" if number > 1 else None)
+        if output.file_format == "csv" and names:
+            locations.append(output.write_csv_lines(*one_hot.one_hot_lines(indexed, names), name))
+        else:
+            locations.append(output.write(one_hot.one_hot_columns(indexed, names), name).location)
+    return locations
 
 
 def _network_output_name(location: str) -> str:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import functions as F
 
 from linksieve.operators import status
@@ -37,3 +39,11 @@ def run_legacy_status(location: str, data: DataFolder, output: OutputFolder) ->
     rows = scan_url_table(data.spark, location)
     statuses = status.classify_status_legacy(data.responses, data.suffixes)
     return output.write_stage(status.attach_legacy_status(rows, statuses), STAGE)
+
+
+JOBS = {
+    "labelled-url": run_status,
+    "url": partial(run_status, keys=("url",)),
+    "row": run_status_per_row,
+    "row-legacy": run_legacy_status,
+}

@@ -59,7 +59,7 @@ def network_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def network_features_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the legacy network job, which uses fetches only for rows listed with status 200 and keeps unknowns null."""
     data = DataFolder(spark, data_dir)
-    written = feature_jobs.run_legacy_network(data.location("url_lists"), data, fresh_output(spark), "listed_status")
+    written = feature_jobs.run_network(data.location("url_lists"), data, fresh_output(spark), "legacy", "listed_status")
     return written.read().selectExpr("entry_id", "url", "http_status", *NETWORK_FEATURES)
 
 

@@ -10,6 +10,7 @@ from linksieve.operators import domains, legacy_lexical, lexical, one_hot, watch
 from linksieve.plans import features as jobs
 from linksieve.plans.inputs import DataFolder
 from linksieve.queries.common import fresh_output, listed_urls
+from linksieve.scratch import materialize
 from linksieve.sources.lists import ListTable
 
 
@@ -70,10 +71,10 @@ def lexical_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_hot_tld(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the one-hot table of public suffixes, and return each parsable URL's column and index in it."""
     data = DataFolder(spark, data_dir)
-    named = one_hot.with_tld_column(listed_urls(data), data.suffixes).drop("url")
+    named = materialize(one_hot.with_tld_column(listed_urls(data), data.suffixes).drop("url")).dropna()
     vocabulary = one_hot.TldVocabulary.fit(named)
-    indexed = vocabulary.index(named).dropna(subset="tld_index")
-    jobs.write_one_hot(indexed, vocabulary, fresh_output(spark), "one_hot_tld")
+    indexed = vocabulary.index(named)
+    jobs.write_one_hot(indexed, vocabulary, fresh_output(spark, "csv"), "one_hot_tld")
     return indexed.withColumn("vocabulary_size", F.lit(vocabulary.size))
 
 

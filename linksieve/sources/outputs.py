@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from linksieve.operators.columns import quoted
 from linksieve.sources import files
 from linksieve.sources.tables import CSV_DIALECT, is_csv
 
@@ -17,6 +22,11 @@ log = logging.getLogger(__name__)
 FILE_FORMATS = ("csv", "parquet")
 
 
+def csv_line(names: Sequence[str]) -> Column:
+    """The named columns as one line of the CSV that outputs use."""
+    return F.to_csv(F.struct(*map(quoted, names)), CSV_DIALECT)
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """A table that a job has written."""
@@ -49,6 +59,10 @@ class OutputFolder:
         """Where the table of that name goes."""
         return f"{self.folder.rstrip('/')}/{name}.{self.file_format}"
 
+    def stage_name(self, stage: str, input_name: str | None = None) -> str:
+        """The name ``<stage>_<yyyyMMdd_HHmmss>[_<input name>]``."""
+        return "_".join(part for part in (stage, f"{self.run_time:%Y%m%d_%H%M%S}", input_name) if part)
+
     def write(self, rows: DataFrame, name: str) -> StoredTable:
         """Write a table, replacing an earlier one of that name. No rows give a header-only output."""
         location = self.location(name)
@@ -58,9 +72,19 @@ class OutputFolder:
         return StoredTable(rows.sparkSession, location, rows.schema)
 
     def write_stage(self, rows: DataFrame, stage: str, input_name: str | None = None) -> StoredTable:
-        """Write a table named ``<stage>_<yyyyMMdd_HHmmss>[_<input name>]``."""
-        parts = [stage, f"{self.run_time:%Y%m%d_%H%M%S}", input_name]
-        return self.write(rows, "_".join(part for part in parts if part))
+        """Write a table under its :meth:`stage_name`."""
+        return self.write(rows, self.stage_name(stage, input_name))
+
+    def write_csv_lines(self, header: Sequence[str], lines: DataFrame, name: str) -> str:
+        """Write a ``line`` column of ready-made CSV as compressed part files, each headered; return their location."""
+        location, header_line = self.location(name), io.StringIO()
+        csv.writer(header_line, lineterminator="\n").writerow(header)
+        # The low 33 bits of this id count the rows of a partition, and each partition becomes one file.
+        starts_file = F.monotonically_increasing_id().bitwiseAND(2**33 - 1) == 0
+        headered = lines.select(F.concat(F.when(starts_file, header_line.getvalue()).otherwise(""), "line"))
+        headered.write.options(maxRecordsPerFile=0, compression="gzip").mode("overwrite").text(location)
+        log.info("Wrote %s", location)
+        return location
 
     def write_side_output(self, rows: DataFrame, name: str, has_rows: bool) -> StoredTable | None:
         """Write a table only if it has rows. One left by an earlier run is emptied, not kept."""
