@@ -9,6 +9,10 @@ class InputError(ValueError):
     """An input is missing or lacks something that the job needs."""
 
 
+class NoListError(InputError):
+    """No list file matches what a job looks for."""
+
+
 def require_columns(columns: Sequence[str], required: Iterable[str], input_name: str) -> None:
     """Raise :class:`InputError` unless every required column is present, spelled exactly."""
     missing = [name for name in required if name not in columns]

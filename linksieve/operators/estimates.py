@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,9 +57,11 @@ def heavy_domains(rows: DataFrame, suffixes: SuffixList, one_in: int = 1000) ->
     too low and is too high by less than half the threshold. Sketches are merged in two levels, so
     the last task receives a fixed number of them.
     """
-    most_reported, tracked = 2 * one_in, math.ceil(8 * one_in)
+    most_reported, tracked = 2 * one_in, 8 * one_in
+    # Spark cannot merge zero sketches, so one row without a domain is always there.
+    no_domain = rows.sparkSession.range(1, numPartitions=1).selectExpr("string(NULL) AS domain_key")
     sketches = (
-        route_probes(rows, suffixes)
+        no_domain.union(route_probes(rows, suffixes).select("domain_key"))
         .groupBy(F.pmod(F.spark_partition_id(), F.lit(_SKETCH_MERGE_GROUPS)))
         .agg(
             F.expr(f"approx_top_k_accumulate(domain_key, {tracked})").alias("sketch"),

@@ -101,7 +101,8 @@ def v1_character_features(rows: DataFrame) -> DataFrame:
 
 def v0_lexical_features(rows: DataFrame, suffixes: SuffixList, watchlists: Watchlists) -> DataFrame:
     """Append all :data:`V0_FEATURES`."""
-    counts = _character_columns(F.col("_parsable_url"))
+    url = F.col("_parsable_url")
+    counts = _character_columns(url)
     counted = ("at", "tilde", "underscore", "percent", "hash", "dollar", "colon", "digits", "letters")
     conditions = {
         **{f"has_{name}": counts[f"num_{name}"] > 0 for name in counted},
@@ -110,7 +111,7 @@ def v0_lexical_features(rows: DataFrame, suffixes: SuffixList, watchlists: Watch
         "shortened": contains_any(F.col("_lower_url"), V0_SHORTENER_WORDS),
     }
     features = _structure_columns() | counts | _as_flags(conditions)
-    features |= {"num_dots": counts["num_dot"], "num_hyphens": counts["num_hyphen"]}
+    features |= {"full_url_length": F.length(url), "num_dots": counts["num_dot"], "num_hyphens": counts["num_hyphen"]}
     parts = flag_listed(with_host_parts(rows, suffixes), "_suffix", watchlists, LEGACY_TLD, "_listed_suffix")
     return append_features(parts, {name: features[name] for name in V0_FEATURES}, rows.columns)
 

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linksieve.errors import InputError
+from linksieve.errors import InputError, NoListError
 from linksieve.operators import network, one_hot
 from linksieve.operators.legacy_lexical import v1_features
 from linksieve.operators.legacy_network import full_features
@@ -50,7 +50,7 @@ def run_lexical_on_newest(lists: ListFiles, data: DataFolder, output: OutputFold
     """Write the lexical features of the CSV list that was changed last."""
     (newest,) = newest_files(lists, ["*.csv"])
     if newest is None:
-        raise InputError("There is no CSV file among the lists")
+        raise NoListError("There is no CSV file among the lists")
     log.info("The newest list is %s", newest)
     features = LEXICAL_PROFILES[profile](lists.read(newest), data.suffixes, data.watchlists)
     return output.write_stage(features, "lexical_features")

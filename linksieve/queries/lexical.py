@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linksieve.errors import NoListError
 from linksieve.functions.text import unless_empty
 from linksieve.operators import domains, legacy_lexical, lexical, one_hot, watchlists
 from linksieve.plans import features as jobs
@@ -13,6 +16,8 @@ from linksieve.queries.common import fresh_output, listed_urls
 from linksieve.scratch import materialize
 from linksieve.sources.lists import ListTable
 
+log = logging.getLogger(__name__)
+
 
 def url_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each URL's scheme, network location, host, path, query and fragment."""
@@ -107,8 +112,13 @@ def v1_character_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def lexical_features_v1(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the v1 lexical job on the newest list file and return its URLs with their 50 features."""
     data = DataFolder(spark, data_dir)
-    written = jobs.run_lexical_on_newest(ListTable(data.read("url_lists")), data, fresh_output(spark))
-    return written.read().selectExpr("entry_id", "url", "label", *legacy_lexical.V1_FEATURES)
+    lists = data.read("url_lists")
+    try:
+        features = jobs.run_lexical_on_newest(ListTable(lists), data, fresh_output(spark)).read()
+    except NoListError as error:
+        log.warning("%s, so the result has no rows", error)
+        features = legacy_lexical.v1_features(lists.limit(0), data.suffixes, data.watchlists)
+    return features.selectExpr("entry_id", "url", "label", *legacy_lexical.V1_FEATURES)
 
 
 def v0_lexical_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,9 @@
 _WITH_SCORES = """
 WITH usable AS (
     SELECT sample_id, domain, fold, label,
-           CASE WHEN forest_prob BETWEEN 0 AND 1 THEN forest_prob END AS forest,
-           CASE WHEN svm_prob BETWEEN 0 AND 1 THEN svm_prob END AS svm,
-           CASE WHEN boosted_prob BETWEEN 0 AND 1 THEN boosted_prob END AS boosted,
+           CASE WHEN isfinite(forest_prob) AND forest_prob BETWEEN 0 AND 1 THEN forest_prob END AS forest,
+           CASE WHEN isfinite(svm_prob) AND svm_prob BETWEEN 0 AND 1 THEN svm_prob END AS svm,
+           CASE WHEN isfinite(boosted_prob) AND boosted_prob BETWEEN 0 AND 1 THEN boosted_prob END AS boosted,
            (forest + svm + boosted) / 3 AS ensemble
     FROM scored_samples
 ),

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from linksieve.operators import joins, redirect_graph, sizing, watchlists
+from linksieve.operators import estimates, joins, redirect_graph, sizing, watchlists
 from linksieve.operators.ranking import number_rows
 from linksieve.queries import cleaning, cleaning_sql, enrichment, lexical
 from linksieve.scratch import SHARED_FOLDER_SETTING, materialize, new_folder
@@ -84,6 +84,13 @@ def test_graph_with_a_long_chain_a_hub_and_cycles(spark, as_if_large):
     assert_rows(distances, graphs.distances(links, malicious))
 
 
+def test_heavy_domains_among_more_domains_than_the_sketch_holds(spark, built):
+    site = F.expr("CASE WHEN id % 3 = 0 THEN -1 WHEN id % 999 = 1 THEN -2 WHEN id % 2100 = 2 THEN -3 ELSE id END")
+    rows = spark.range(300_000, numPartitions=6).select(F.concat(F.lit("s"), site, F.lit(".test")).alias("url"))
+    found = {row["domain_key"]: row["approx_rows"] for row in rows_of(estimates.heavy_domains(rows, built.suffixes))}
+    assert found == pytest.approx({"s-1.test": 100_000, "s-2.test": 301}, abs=150)
+
+
 def test_scratch_space_follows_the_session_setting(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
