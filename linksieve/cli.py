@@ -153,7 +153,13 @@ def _upsert_domains(spark: SparkSession, args: Namespace) -> None:
     domain_store.upsert_domain_features(store, data.read("dns_records"), data.read("whois_records"), args.run)
 
 
-@_command("status", INPUT, _option("--per", "what gets a row", choices=status.JOBS, default="labelled-url"), DATA, *OUTPUT)
+@_command(
+    "status",
+    INPUT,
+    _option("--per", "what gets a row", choices=status.JOBS, default="labelled-url"),
+    DATA,
+    *OUTPUT,
+)
 def _status(spark: SparkSession, args: Namespace) -> None:
     """Report the HTTP status of the listed URLs."""
     status.JOBS[args.per](args.input, DataFolder(spark, args.data), _output(args))
@@ -207,8 +213,8 @@ def _network(spark: SparkSession, args: Namespace) -> None:
 )
 def _network_newest(spark: SparkSession, args: Namespace) -> None:
     """Append the network features to each dataset's newest list."""
-    patterns = {pattern: pattern for pattern in args.patterns}
-    features.run_network_on_newest(ListFolder(spark, args.folder), patterns, DataFolder(spark, args.data), _output(args))
+    data, patterns = DataFolder(spark, args.data), {pattern: pattern for pattern in args.patterns}
+    features.run_network_on_newest(ListFolder(spark, args.folder), patterns, data, _output(args))
 
 
 @_command("full-features", INPUT, DATA, *OUTPUT)

@@ -12,6 +12,7 @@ from linksieve.collection.clients import DnsClient, Limits, TlsClient, WhoisClie
 from linksieve.collection.pool import Outcome
 from linksieve.collection.requests import Probe, read_log, run_requests
 from linksieve.collection.targets import pending_probes, tls_target
+from linksieve.operators.columns import stacked
 from linksieve.operators.domain_records import DNS_QUESTIONS, dns_question
 from linksieve.operators.domains import SuffixList
 from linksieve.operators.network import Observations
@@ -39,7 +40,7 @@ def collect_domain_records(
     """
     pending = pending_probes(rows, stored_observations(logs), suffixes, ("dns", "whois", "tls"))
     pending = materialize(pending.select("kind", "target", F.xxhash64("target").alias("lane")))
-    questions = F.stack(F.lit(len(DNS_QUESTIONS)), *(F.lit(part) for pair in DNS_QUESTIONS.values() for part in pair))
+    questions = stacked([F.lit(prefix), F.lit(rtype)] for prefix, rtype in DNS_QUESTIONS.values())
     dns_requests = (
         pending.where("kind = 'dns'")
         .select("target", questions.alias("prefix", "rtype"))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linksieve.functions import text, urls
+from linksieve.operators.columns import stacked
 from linksieve.operators.domains import SuffixList, route_probes
 from linksieve.operators.network import Observations
 
@@ -32,17 +33,18 @@ def needed_targets(rows: DataFrame, suffixes: SuffixList, kinds: tuple[str, ...]
         "whois": domain,
         "tls": tls_target(F.col("_tls_host"), F.col("_tls_port")),
     }
-    pairs = [column for kind in kinds for column in (F.lit(kind), targets[kind])]
     return (
         route_probes(rows.select(url), suffixes, "_")
-        .select(F.stack(F.lit(len(kinds)), *pairs).alias("kind", "target"))
+        .select(stacked([F.lit(kind), targets[kind]] for kind in kinds).alias("kind", "target"))
         .where(F.col("target").isNotNull())
         .groupBy("kind", "target")
         .agg(F.count("*").alias("waiting_rows"))
     )
 
 
-def pending_probes(rows: DataFrame, logs: Observations, suffixes: SuffixList, kinds: tuple[str, ...] = KINDS) -> DataFrame:
+def pending_probes(
+    rows: DataFrame, logs: Observations, suffixes: SuffixList, kinds: tuple[str, ...] = KINDS
+) -> DataFrame:
     """The :func:`needed_targets` for which their log has no row, not even a failed or empty one."""
     observed = {
         "http": logs.http_responses.select("url"),
@@ -51,7 +53,8 @@ def pending_probes(rows: DataFrame, logs: Observations, suffixes: SuffixList, ki
         "tls": logs.tls_handshakes.select(tls_target(F.lower("host"), F.col("port"))),
     }
     seen = reduce(DataFrame.union, (observed[kind].select(F.lit(kind), "*") for kind in kinds))
-    return needed_targets(rows, suffixes, kinds).join(seen.toDF("kind", "target").distinct(), ["kind", "target"], "left_anti")
+    keys = ["kind", "target"]
+    return needed_targets(rows, suffixes, kinds).join(seen.toDF(*keys).distinct(), keys, "left_anti")
 
 
 def tls_target(host: Column, port: Column) -> Column:

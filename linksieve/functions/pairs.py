@@ -34,7 +34,7 @@ def same_mapping(left: Column, right: Column) -> Column:
 
 def _sorted_mapping(pairs: Column) -> Column:
     def is_last_of_its_name(pair: Column, position: Column) -> Column:
-        later = F.slice(pairs, position + 2, F.size(pairs))
-        return pair.isNotNull() & ~F.exists(later, lambda other: other.isNotNull() & other["name"].eqNullSafe(pair["name"]))
+        later = F.array_compact(F.slice(pairs, position + 2, F.size(pairs)))
+        return pair.isNotNull() & ~F.exists(later, lambda other: other["name"].eqNullSafe(pair["name"]))
 
     return F.sort_array(F.filter(pairs, is_last_of_its_name))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linksieve.functions.text import flag, ratio
-from linksieve.operators.columns import constant_array
+from linksieve.operators.columns import constant_array, stacked
 
 VOTERS = ("forest", "svm", "boosted")
 MODELS = (*VOTERS, "ensemble")
@@ -49,6 +49,12 @@ def apply_thresholds(scored: DataFrame, thresholds: Mapping[str, float]) -> Data
     )
 
 
+def prob_and_pred(model: str) -> tuple[Column, Column]:
+    """One model's score as ``prob``, and as ``pred`` its prediction at the default threshold."""
+    prob = F.col(f"{model}_prob")
+    return prob.alias("prob"), (prob >= DEFAULT_THRESHOLD).cast("int").alias("pred")
+
+
 def classification_metrics(
     scored: DataFrame, presets: Mapping[str, Mapping[str, float]], by: Sequence[str] = ()
 ) -> DataFrame:
@@ -80,6 +86,7 @@ def roc_auc(scored: DataFrame, models: Sequence[str] = MODELS, by: Sequence[str]
     """
     groups = [*by, "model"]
     positives, negatives = F.col("positives"), F.col("negatives")
+    pairs = positives.cast("double") * negatives
 
     def merge_in_order(parts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
         negatives_below = F.sum(negatives).over(Window.partitionBy(*keys).orderBy(order)) - negatives
@@ -90,10 +97,10 @@ def roc_auc(scored: DataFrame, models: Sequence[str] = MODELS, by: Sequence[str]
     ranged = (
         ties.repartitionByRange(*groups, "score")
         .withColumn("range", F.spark_partition_id())
-        .withColumn("wins", positives.cast("double") * negatives / 2)
+        .withColumn("wins", pairs / 2)
     )
     totals = merge_in_order(merge_in_order(ranged, [*groups, "range"], "score"), groups, "range")
-    return totals.select(*groups, positives, negatives, F.try_divide("wins", positives.cast("double") * negatives).alias("auc"))
+    return totals.select(*groups, positives, negatives, F.try_divide("wins", pairs).alias("auc"))
 
 
 def evaluate(scored: DataFrame, thresholds: Mapping[str, float], by: Sequence[str] = ()) -> DataFrame:
@@ -111,14 +118,15 @@ def threshold_sweep(scored: DataFrame, models: Sequence[str] = MODELS) -> DataFr
     score, percent = F.col("score"), F.col("threshold_percent")
     nearest = F.rint(score * 100).cast("int")
     reached = nearest - flag(score < nearest / 100)
-    every_percent = _model_names(scored, models).withColumn("threshold_percent", F.explode(F.sequence(F.lit(1), F.lit(99))))
+    every_percent = _model_names(scored, models).selectExpr("model", "explode(sequence(1, 99)) AS threshold_percent")
     binned = _long_scores(scored, models).withColumn("threshold_percent", reached)
     counts = _label_counts(binned.unionByName(every_percent, allowMissingColumns=True), "model", "threshold_percent")
 
     per_model = Window.partitionBy("model")
     fp, tp = (F.sum(name).over(per_model.orderBy(percent.desc())) for name in ("negatives", "positives"))
     tn, fn = F.sum("negatives").over(per_model) - fp, F.sum("positives").over(per_model) - tp
-    measured = _with_measures(counts.withColumns({"tn": tn, "fp": fp, "fn": fn, "tp": tp}).where(percent.between(1, 99)))
+    confusion = counts.withColumns({"tn": tn, "fp": fp, "fn": fn, "tp": tp})
+    measured = _with_measures(confusion.where(percent.between(1, 99)))
     is_best = flag(F.row_number().over(per_model.orderBy(F.desc("f1"), percent)) == 1)
     return measured.select("model", percent, *CONFUSION, "precision", "recall", "f1", is_best.alias("is_best"))
 
@@ -126,9 +134,10 @@ def threshold_sweep(scored: DataFrame, models: Sequence[str] = MODELS) -> DataFr
 def fold_metric_summary(scored: DataFrame, thresholds: Mapping[str, float]) -> DataFrame:
     """Per model, over the values of ``fold``: mean measures, their spread and the summed confusion matrix."""
     per_fold = evaluate(scored.where(F.col("fold").isNotNull()), thresholds, by=["fold"]).where("tn + fp + fn + tp > 0")
+    averaged = ("accuracy", "precision", "recall", "f1", "auc", "positive_rate")
     return per_fold.groupBy("model").agg(
         F.count("*").cast("int").alias("folds"),
-        *(F.avg(name).alias(f"mean_{name}") for name in ("accuracy", "precision", "recall", "f1", "auc", "positive_rate")),
+        *(F.avg(name).alias(f"mean_{name}") for name in averaged),
         *(F.stddev_pop(name).alias(f"std_{name}") for name in ("accuracy", "f1")),
         *(F.sum(name).alias(name) for name in CONFUSION),
     )
@@ -149,16 +158,17 @@ def _with_measures(confusion: DataFrame) -> DataFrame:
 
 
 def _model_names(scored: DataFrame, models: Sequence[str]) -> DataFrame:
-    return scored.sparkSession.range(1, numPartitions=1).select(F.explode(constant_array(models, "string")).alias("model"))
+    one_row = scored.sparkSession.range(1, numPartitions=1)
+    return one_row.select(F.explode(constant_array(models, "string")).alias("model"))
 
 
 def _long_scores(scored: DataFrame, models: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """One row per usable score, and one unlabelled row per model so that a model without scores is reported."""
-    pairs = [item for model in models for item in (F.lit(model), usable_score(model))]
-    scores = scored.select(*by, "label", F.stack(F.lit(len(models)), *pairs).alias("model", "score"))
+    per_model = stacked([F.lit(model), usable_score(model)] for model in models)
+    scores = scored.select(*by, "label", per_model.alias("model", "score"))
     return scores.where("score IS NOT NULL").unionByName(_model_names(scored, models), allowMissingColumns=True)
 
 
 def _label_counts(scores: DataFrame, *keys: str) -> DataFrame:
-    label = F.col("label")
-    return scores.groupBy(*keys).agg(F.count_if(label == 1).alias("positives"), F.count_if(label == 0).alias("negatives"))
+    positives, negatives = (F.count_if(F.col("label") == label) for label in (1, 0))
+    return scores.groupBy(*keys).agg(positives.alias("positives"), negatives.alias("negatives"))

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,13 +20,16 @@ from linksieve.models.evaluation import (
     VOTERS,
     evaluate,
     fold_metric_summary,
+    prob_and_pred,
 )
 from linksieve.models.splits import holdout_split, stratified_folds
+from linksieve.models.training_set import ROWS_PER_TASK
 from linksieve.operators.columns import looked_up
 from linksieve.scratch import materialize
-from linksieve.session import concurrently
+from linksieve.session import concurrently, task_count
 
 FINAL_THRESHOLDS = THRESHOLD_PRESETS["final"]
+_EXPLAINED_ROWS_PER_TASK = range(250, 20_000)
 
 
 @dataclass(frozen=True)
@@ -48,25 +53,35 @@ class Holdout:
     def test(self) -> DataFrame:
         return self.rows.where(F.col("split") == "test")
 
-    def spread_test(self) -> DataFrame:
-        """The test rows in a fixed order over all tasks, for work that costs far more than its bytes suggest."""
-        return self.test.repartition(self.rows.sparkSession.sparkContext.defaultParallelism, *self.ids).sortWithinPartitions(*self.ids)
+    @cached_property
+    def sizes(self) -> Counter[str]:
+        """The number of rows in each split."""
+        return Counter(dict(self.rows.groupBy("split").count().collect()))
+
+    def rows_to_explain(self) -> DataFrame:
+        """All test rows, in a fixed order and in tasks small enough for work that takes milliseconds per row."""
+        tasks = task_count(self.rows.sparkSession, self.sizes["test"], _EXPLAINED_ROWS_PER_TASK)
+        return self.test.repartition(tasks, *self.ids).sortWithinPartitions(*self.ids)
 
     def fit(
-        self, names: Sequence[str] = VOTERS, settings: ModelSettings = ModelSettings(), features: Sequence[str] | None = None
+        self,
+        names: Sequence[str] = VOTERS,
+        settings: ModelSettings = ModelSettings(),
+        features: Sequence[str] | None = None,
     ) -> Classifiers:
-        """Fit the named models on the training rows."""
+        """Fit the named models on the training rows, with all features or only the given ones."""
         return Classifiers.fit(self.train, features or self.features, self.ids, names, settings)
 
 
 def score_all_rows(holdout: Holdout, name: str, settings: ModelSettings = ModelSettings()) -> DataFrame:
     """Fit one model and give training and test rows alike its ``prob`` and its ``pred`` at 0.5."""
-    prob = F.col(f"{name}_prob")
     scored = holdout.fit([name], settings).score(holdout.rows)
-    return scored.select(*holdout.ids, "label", "split", prob.alias("prob"), (prob >= DEFAULT_THRESHOLD).cast("int").alias("pred"))
+    return scored.select(*holdout.ids, "label", "split", *prob_and_pred(name))
 
 
-def evaluate_holdout(holdout: Holdout, classifiers: Classifiers, thresholds: Mapping[str, float] = FINAL_THRESHOLDS) -> DataFrame:
+def evaluate_holdout(
+    holdout: Holdout, classifiers: Classifiers, thresholds: Mapping[str, float] = FINAL_THRESHOLDS
+) -> DataFrame:
     """Per model: the split's sizes, and its confusion matrix, measures and AUC on the test rows."""
     measured = _measure(holdout, classifiers.score(holdout.test), thresholds)
     return measured.select("model", "threshold", "train_rows", "test_rows", *CONFUSION, *MEASURES, "auc")
@@ -90,15 +105,19 @@ def compare_feature_sets(
 
 def out_of_fold_scores(holdout: Holdout, folds: int = 10, settings: ModelSettings = ModelSettings()) -> DataFrame:
     """Each training row with its ``fold`` and the scores of models, scaling included, fitted on the other folds."""
+    spark = holdout.rows.sparkSession
     dealt = materialize(stratified_folds(holdout.train, holdout.ids, folds))
+    # Folds run side by side as long as one of them does not fill the cluster.
+    cores = spark.sparkContext.defaultParallelism
+    at_once = min(folds, math.ceil(cores * ROWS_PER_TASK.stop / max(holdout.sizes["train"], 1)))
+    fit = partial(Classifiers.fit, settings=settings, cores=math.ceil(cores / at_once))
 
     def score_fold(fold: int) -> DataFrame:
         in_fold = F.col("fold") == fold
-        classifiers = Classifiers.fit(dealt.where(~in_fold), holdout.features, holdout.ids, settings=settings)
+        classifiers = fit(dealt.where(~in_fold), holdout.features, holdout.ids)
         return materialize(classifiers.score(dealt.where(in_fold)).drop(*holdout.features))
 
-    scored = concurrently(dealt.sparkSession, [partial(score_fold, fold) for fold in range(folds)])
-    return reduce(DataFrame.union, scored)
+    return reduce(DataFrame.union, concurrently(spark, [partial(score_fold, fold) for fold in range(folds)], at_once))
 
 
 def cross_validate(
@@ -119,5 +138,5 @@ def cross_validate(
 
 def _measure(holdout: Holdout, scored: DataFrame, thresholds: Mapping[str, float]) -> DataFrame:
     scores = materialize(scored.select("label", *(f"{model}_prob" for model in thresholds)))
-    sizes = {"train_rows": F.lit(holdout.train.count()).cast("bigint"), "test_rows": F.expr(" + ".join(CONFUSION))}
+    sizes = {"train_rows": F.lit(holdout.sizes["train"]).cast("bigint"), "test_rows": F.expr(" + ".join(CONFUSION))}
     return evaluate(scores, thresholds).withColumns(sizes)

@@ -18,7 +18,7 @@ SEED = 42
 
 
 def stratified_split(rows: DataFrame, ids: Sequence[str], train_percent: int = 70, seed: int = SEED) -> DataFrame:
-    """Add ``split``: within each label, 'train' for the given share, and the rest halved into 'validation' and 'test'."""
+    """Add ``split``: 'train' for the given share of each label, and the rest halved into 'validation' and 'test'."""
     position, size = F.col("_position"), F.col("_stratum_size")
     train = _floor_div(size * train_percent, 100)
     validation = _floor_div(size - train, 2)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linksieve.functions import text, urls
-from linksieve.operators.columns import looked_up
+from linksieve.operators.columns import filter_computed, looked_up
 from linksieve.operators.joins import join_lookup
 from linksieve.operators.ranking import number_rows
 
@@ -77,7 +77,7 @@ def union_sources(sources: Iterable[DataFrame]) -> DataFrame:
 
 def drop_invalid_rows(reports: DataFrame) -> DataFrame:
     """The harmonised rows that have a label and a non-empty key."""
-    return reports.where(F.col("is_valid") == 1)
+    return filter_computed(reports, F.col("is_valid") == 1)
 
 
 def summarize_keys(reports: DataFrame, *extra: Column) -> DataFrame:

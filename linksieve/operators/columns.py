@@ -25,6 +25,21 @@ def append_features(rows: DataFrame, features: Mapping[str, Column], keep: Seque
     return rows.select(*kept, *(feature.alias(name) for name, feature in features.items()))
 
 
+def filter_computed(rows: DataFrame, condition: Column) -> DataFrame:
+    """Keep the rows that meet a condition on costly computed columns.
+
+    Spark pushes a plain filter below the projection and repeats the columns' expressions in it, once
+    for each mention. Exploding zero or one element has the same effect and stays where it is.
+    """
+    return rows.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(True))))).drop("_kept")
+
+
+def stacked(new_rows: Iterable[Sequence[Column | str]]) -> Column:
+    """A generator that turns each input row into the given rows."""
+    new_rows = list(new_rows)
+    return F.stack(F.lit(len(new_rows)), *(value for row in new_rows for value in row))
+
+
 def as_double_array(names: Sequence[str]) -> Column:
     """The named numeric columns as one ``array<double>``."""
     return F.expr(f"array({', '.join(f'double({quoted(name)})' for name in names)})")

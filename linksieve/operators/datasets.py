@@ -10,6 +10,7 @@ from linksieve.operators.lexical import LEXICAL_FEATURES, lexical_features
 from linksieve.operators.network import NETWORK_FEATURES, Observations, network_features
 from linksieve.operators.status import STATUS_COLUMNS, attach_status, classify_status
 from linksieve.operators.watchlists import Watchlists
+from linksieve.scratch import store
 
 ROW_ID = ("source", "line_no")
 STATUS_FEATURES = ("http_status", "has_redirect")
@@ -23,7 +24,8 @@ FEATURE_SETS = {
 
 def feature_dataset(cleaned: DataFrame, logs: Observations, suffixes: SuffixList, watchlists: Watchlists) -> DataFrame:
     """Every cleaned URL with its status, its 68 lexical features and its 54 network features."""
-    with_status = attach_status(cleaned, classify_status(logs.http_responses, suffixes), hot=())
+    # The network join samples its input for hot keys, which would otherwise repeat the cleaning.
+    with_status = store(attach_status(cleaned, classify_status(logs.http_responses, suffixes), hot=()), "with-status")
     # Lexical features need no shuffle, so they are added after the joins rather than carried through them.
     features = lexical_features(network_features(with_status, logs, suffixes), suffixes, watchlists)
     return features.selectExpr(*cleaned.columns, *STATUS_COLUMNS, *LEXICAL_FEATURES, *NETWORK_FEATURES)

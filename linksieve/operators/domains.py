@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linksieve.functions import text, urls
+from linksieve.operators.joins import join_lookup
 from linksieve.operators.sizing import fits_broadcast, text_bytes
 
 DEFAULT_TLS_PORT = 443
@@ -29,6 +30,7 @@ class SuffixList:
 
     endings: DataFrame
     shapes: tuple[str, ...]
+    is_broadcast: bool
 
     @classmethod
     def from_rules(cls, rules: DataFrame, sections: Sequence[str] = ("icann",)) -> SuffixList:
@@ -47,7 +49,7 @@ class SuffixList:
         is_small = fits_broadcast(sum(sizes.values()))
         endings = (parsed.coalesce(1) if is_small else parsed).groupBy("ending").max("plain", "wildcard", "exception")
         shapes = sorted(sizes or ["x"], key=lambda form: (-len(form), form))
-        return cls(F.broadcast(endings) if is_small else endings, tuple(shapes))
+        return cls(F.broadcast(endings) if is_small else endings, tuple(shapes), is_small)
 
 
 def url_components(rows: DataFrame, full_url: Column, prefix: str = "") -> DataFrame:
@@ -121,7 +123,11 @@ def _with_suffix_labels(rows: DataFrame, host: Column, labels: Column, suffixes:
     for number, shape in enumerate(suffixes.shapes):
         names = [f"_{column}_{number}" for column in ("ending", "plain", "wildcard", "exception")]
         ending, plain, wildcard, exception = map(F.col, names)
-        rows = rows.join(suffixes.endings.toDF(*names), _host_ending(host, shape) == ending, "left")
+        endings, probe = suffixes.endings.toDF(*names), _host_ending(host, shape)
+        if suffixes.is_broadcast:
+            rows = rows.join(endings, probe == ending, "left")
+        else:
+            rows = join_lookup(rows.withColumn(names[0], probe), endings, names[:1])
         matches += [plain, F.when(wildcard <= labels, wildcard)]
         exceptions.append(exception)
         helpers += names

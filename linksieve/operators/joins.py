@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,6 +56,18 @@ def join_lookup(
     return select_columns(joined, [*rows.columns, *added])
 
 
+def join_lookups(rows: DataFrame, lookups: Mapping[tuple[str, ...], DataFrame]) -> DataFrame:
+    """Left-join several lookups in turn, after one sample of the rows for all their hot keys.
+
+    Each lookup is given under the columns of ``rows`` that match its first columns, and those key
+    columns are dropped once they have served.
+    """
+    hot = hot_keys(rows, *lookups)
+    for on, lookup in lookups.items():
+        rows = join_lookup(rows, lookup.toDF(*on, *lookup.columns[len(on) :]), on, hot=hot).drop(*on)
+    return rows
+
+
 def _retry_safe_hash(rows: DataFrame) -> Column:
     """Scatters rows, exact copies included, and gives each the same value if its task runs again."""
     hashable = [quoted(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]

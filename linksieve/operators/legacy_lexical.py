@@ -15,6 +15,7 @@ from linksieve.functions import text, urls
 from linksieve.functions.text import contains_any, count_char, ratio
 from linksieve.operators.columns import append_features
 from linksieve.operators.domains import SuffixList, split_domains, url_components
+from linksieve.operators.sizing import spread
 from linksieve.operators.watchlists import (
     LEGACY_TLD,
     SUSPICIOUS_TLD,
@@ -122,15 +123,15 @@ def with_host(rows: DataFrame) -> DataFrame:
     All are null for an unparsable URL, and so is every feature that is computed from them.
     """
     url, netloc = F.col("url"), F.col("_netloc")
-    parsable_url = F.when(netloc.isNotNull(), url)
+    parsable_url, host = F.when(netloc.isNotNull(), url), text.before(netloc, ":")
     return url_components(rows.where(url.isNotNull()), urls.default_scheme(url), "_").withColumns(
-        {"_parsable_url": parsable_url, "_lower_url": F.lower(parsable_url), "_lower_host": F.lower(text.before(netloc, ":"))}
+        {"_parsable_url": parsable_url, "_lower_url": F.lower(parsable_url), "_lower_host": F.lower(host)}
     )
 
 
 def with_host_parts(rows: DataFrame, suffixes: SuffixList) -> DataFrame:
     """:func:`with_host` plus the split of the host."""
-    return split_domains(with_host(rows), text.before(F.col("_netloc"), ":"), suffixes, "_")
+    return split_domains(with_host(spread(rows)), text.before(F.col("_netloc"), ":"), suffixes, "_")
 
 
 def _with_v1_lookups(parts: DataFrame, watchlists: Watchlists) -> DataFrame:

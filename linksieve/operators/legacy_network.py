@@ -16,7 +16,7 @@ from linksieve.operators.domain_records import (
     whois_features,
 )
 from linksieve.operators.domains import DEFAULT_TLS_PORT, SuffixList, route_probes, with_netloc
-from linksieve.operators.joins import hot_keys, join_lookup
+from linksieve.operators.joins import hot_keys, join_lookup, join_lookups
 from linksieve.operators.legacy_lexical import V0_FEATURES, v0_lexical_features
 from linksieve.operators.network import Observations, fill_network_defaults
 from linksieve.operators.responses import PageRules, fetched_page_features
@@ -57,20 +57,17 @@ def v0_domain_features(
         "_host": F.lower(text.before(F.col("_netloc"), ":")),
         "_dns_name": F.lower(text.strip(text.before(urls.without_scheme_and_www(F.col("url")), "/"))),
     }
-    joined = select_columns(routed.withColumns(keys), [*listed.columns, "_domain_key", *keys])
+    keyed = select_columns(routed.withColumns(keys), [*listed.columns, "_domain_key", *keys])
 
     is_flawless = (F.col("has_ssl_errors") == 0) & F.col("ssl_expiry_days").isNotNull()
     certificates = tls_features(tls_handshakes.where(F.col("port") == DEFAULT_TLS_PORT)).where(is_flawless)
     registrations = whois_features(whois_records, negative_ages=True, first_listed=True)
     lookups = {
-        ("_host",): certificates.selectExpr("host AS _host", "has_ssl", "ssl_expiry_days"),
-        ("_domain_key",): registrations.selectExpr("domain AS _domain_key", *WHOIS_FEATURES),
-        ("_dns_name",): dns_features(dns_records, V0_DNS_COUNTS).selectExpr("domain AS _dns_name", *DNS_FEATURES),
+        ("_host",): certificates.select("host", "has_ssl", "ssl_expiry_days"),
+        ("_domain_key",): registrations.select("domain", *WHOIS_FEATURES),
+        ("_dns_name",): dns_features(dns_records, V0_DNS_COUNTS).drop("observed_at"),
     }
-    hot = hot_keys(joined, *lookups)
-    for on, lookup in lookups.items():
-        joined = join_lookup(joined, lookup, on, hot=hot).drop(*on)
-    ordered = select_columns(joined, [*listed.columns, *V0_DOMAIN_FEATURES])
+    ordered = select_columns(join_lookups(keyed, lookups), [*listed.columns, *V0_DOMAIN_FEATURES])
     return fill_network_defaults(ordered, V0_DOMAIN_FEATURES, fill_unknown=False)
 
 

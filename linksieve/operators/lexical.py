@@ -14,6 +14,7 @@ from linksieve.functions import text, urls
 from linksieve.functions.text import count_char, count_digits, count_letters, flag, ratio
 from linksieve.operators.columns import append_features
 from linksieve.operators.domains import SuffixList, split_domains, url_components
+from linksieve.operators.sizing import spread
 from linksieve.operators.watchlists import SHORTENER, SUSPICIOUS_TLD, Watchlists, flag_listed
 
 # The features in the order in which they are written.
@@ -58,7 +59,9 @@ PUNCTUATION = {
 }
 
 # Words that set ``has_sensitive_words``, in any case and even inside other words.
-SENSITIVE_WORDS = "login signin password account update secure verify banking ebay paypal admin cmd shell script".split()
+SENSITIVE_WORDS = tuple(
+    "login signin password account update secure verify banking ebay paypal admin cmd shell script".split()
+)
 
 # What a token consists of in each tokenised component.
 _TOKEN_PATTERNS = {"path": "[^-_./]+", "domain": "[^-_.]+", "hostname": "[^-_.]+"}
@@ -66,7 +69,7 @@ _TOKEN_PATTERNS = {"path": "[^-_./]+", "domain": "[^-_.]+", "hostname": "[^-_.]+
 
 def lexical_features(rows: DataFrame, suffixes: SuffixList, watchlists: Watchlists) -> DataFrame:
     """Append all :data:`LEXICAL_FEATURES`."""
-    parts = _with_token_lengths(with_watchlist_flags(with_domain_parts(rows, suffixes), watchlists))
+    parts = _with_token_lengths(with_watchlist_flags(with_domain_parts(spread(rows), suffixes), watchlists))
     features = size_columns() | character_columns() | flag_columns() | entropy_columns() | _token_columns()
     return append_features(parts, {name: features[name] for name in LEXICAL_FEATURES}, rows.columns)
 
@@ -78,7 +81,7 @@ def size_features(rows: DataFrame, suffixes: SuffixList) -> DataFrame:
 
 def character_features(rows: DataFrame) -> DataFrame:
     """Append the counts of punctuation, digits, letters and escapes, with their ratios."""
-    return append_features(with_url_parts(rows), character_columns(), rows.columns)
+    return append_features(with_url_parts(spread(rows)), character_columns(), rows.columns)
 
 
 def url_flags(rows: DataFrame, suffixes: SuffixList, watchlists: Watchlists) -> DataFrame:
@@ -89,7 +92,7 @@ def url_flags(rows: DataFrame, suffixes: SuffixList, watchlists: Watchlists) ->
 
 def entropy_features(rows: DataFrame, suffixes: SuffixList) -> DataFrame:
     """Append the character entropy of the URL and of four components."""
-    return append_features(with_domain_parts(rows, suffixes), entropy_columns(), rows.columns)
+    return append_features(with_domain_parts(spread(rows), suffixes), entropy_columns(), rows.columns)
 
 
 def token_features(rows: DataFrame, suffixes: SuffixList) -> DataFrame:

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linksieve.operators.columns import quoted
+from linksieve.operators.columns import quoted, select_columns
 from linksieve.operators.domain_records import (
     DNS_FEATURES,
     TLS_FEATURES,
@@ -19,8 +19,16 @@ from linksieve.operators.domain_records import (
     whois_features,
 )
 from linksieve.operators.domains import DEFAULT_TLS_PORT, SuffixList, route_probes
-from linksieve.operators.joins import hot_keys, join_lookup
-from linksieve.operators.responses import HEADER_FEATURES, RESPONSE_FEATURES, PageRules, fetch_features
+from linksieve.operators.joins import join_lookups
+from linksieve.operators.responses import (
+    HEADER_FEATURES,
+    RESPONSE_FEATURES,
+    PageRules,
+    fetch_features,
+    response_features,
+)
+from linksieve.operators.sizing import spread
+from linksieve.operators.status import liveness
 from linksieve.scratch import store
 from linksieve.session import concurrently
 
@@ -135,26 +143,32 @@ def attach_network(
     the features of their fetch.
     """
     listed = rows.where(F.col("url").isNotNull()).drop(*features)
-    keys = {
-        "_probed_domain": F.when(F.col("_probe_domain") == 1, F.col("_domain_key")),
-        "_fetched_url": F.col("url") if fetch_gate is None else F.when(fetch_gate, F.col("url")),
-    }
-    joined = route_probes(listed, suffixes, "_").withColumns(keys).drop("_fetch_url", "_domain_key", "_probe_domain")
-
+    keyed = route_probes(spread(listed), suffixes, "_").select(
+        *map(quoted, listed.columns),
+        "_tls_host",
+        "_tls_port",
+        F.when(F.col("_probe_domain") == 1, F.col("_domain_key")).alias("_domain"),
+        (F.col("url") if fetch_gate is None else F.when(fetch_gate, F.col("url"))).alias("_url"),
+    )
     # The widest lookup comes last, so that its columns go through no further shuffle.
-    lookups = {
-        ("_tls_host", "_tls_port"): observed.hosts.withColumnsRenamed({"host": "_tls_host", "port": "_tls_port"}),
-        ("_probed_domain",): observed.domains.withColumnRenamed("domain", "_probed_domain"),
-        ("_fetched_url",): observed.urls.withColumnRenamed("url", "_fetched_url"),
-    }
-    hot = hot_keys(joined, *lookups)
-    for on, lookup in lookups.items():
-        joined = join_lookup(joined, lookup, on, hot=hot).drop(*on)
-
-    ordered = joined.selectExpr(*map(quoted, listed.columns), *features)
+    lookups = {("_tls_host", "_tls_port"): observed.hosts, ("_domain",): observed.domains, ("_url",): observed.urls}
+    ordered = select_columns(join_lookups(keyed, lookups), [*listed.columns, *features])
     return fill_network_defaults(ordered, features, fill_unknown)
 
 
+def active_optional_features(
+    rows: DataFrame, responses: DataFrame, tls_handshakes: DataFrame, whois_records: DataFrame, suffixes: SuffixList
+) -> DataFrame:
+    """The rows whose URL is active, with only the :data:`OPTIONAL_FEATURES`, null where they are unknown."""
+    observed = ObservedFeatures(
+        hosts=tls_features(tls_handshakes),
+        domains=whois_features(whois_records).select("domain", *WHOIS_FEATURES),
+        urls=response_features(responses).join(liveness(responses).select("url", "is_active"), "url"),
+    )
+    measured = attach_network(rows, observed, suffixes, (*OPTIONAL_FEATURES, "is_active"), fill_unknown=False)
+    return measured.where(F.col("is_active") == 1).drop("is_active")
+
+
 def fill_network_defaults(rows: DataFrame, features: Sequence[str], fill_unknown: bool = True) -> DataFrame:
     """Replace null and NaN features by 0, or leave the :data:`OPTIONAL_FEATURES` null."""
     if fill_unknown:

@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linksieve.operators.columns import filter_computed
 from linksieve.operators.domains import SuffixList, route_probes, with_address_domain
 from linksieve.operators.joins import hot_keys, join_lookup
 from linksieve.scratch import store
@@ -26,10 +27,8 @@ def redirect_links(responses: DataFrame, suffixes: SuffixList) -> DataFrame:
         .transform(with_address_domain, F.col("sent_from"), suffixes, "origin")
         .transform(with_address_domain, F.col("sent_to"), suffixes, "target")
     )
-    origin, target = F.lower("origin"), F.lower("target")
-    # Filtering on an aggregate keeps Spark from copying the domain logic into a pushed-down filter.
-    pairs = steps.groupBy(origin.alias("origin"), target.alias("target")).agg(F.bool_or(origin != target).alias("is_link"))
-    return pairs.where("is_link").drop("is_link")
+    pairs = steps.select(F.lower("origin").alias("origin"), F.lower("target").alias("target"))
+    return filter_computed(pairs, F.col("origin") != F.col("target")).distinct()
 
 
 def domain_groups(links: DataFrame) -> DataFrame:
@@ -71,8 +70,8 @@ def risk_distances(links: DataFrame, malicious: DataFrame) -> DataFrame:
     )
     open_links = links.selectExpr("origin", "target", "1L AS distance", "string(NULL) AS nearest_malicious")
     routes, _ = _until_stable(store(arrived.union(open_links), "routes"), _relax_routes, ["target"])
-    best = routes.where("target IS NULL").selectExpr("origin AS domain", "int(distance) AS distance", "nearest_malicious")
-    return domains.join(best, "domain", "left")
+    best = routes.where("target IS NULL").withColumnRenamed("origin", "domain")
+    return domains.join(best, "domain", "left").selectExpr("domain", "int(distance) AS distance", "nearest_malicious")
 
 
 def _until_stable(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from linksieve.functions import text
 from linksieve.operators import lexical
-from linksieve.operators.columns import as_double_array, name_at
+from linksieve.operators.columns import as_double_array, filter_computed, name_at
 from linksieve.operators.domain_records import dns_features, tls_features, whois_features
 from linksieve.operators.domains import SuffixList, route_probes, with_address_domain
 from linksieve.operators.joins import join_lookup
@@ -17,45 +17,44 @@ from linksieve.operators.network import Observations
 from linksieve.operators.responses import fetched_page_features, latest_fetches
 from linksieve.operators.status import classify_status, liveness
 from linksieve.operators.watchlists import SHORTENER, Watchlists, flag_listed
+from linksieve.scratch import store
 
 
 def host_suspicion_profile(cleaned: DataFrame) -> DataFrame:
     """Per host name: how many cleaned URLs it has, how they are labelled and how suspicious they look."""
     flags = lexical.flag_columns()
-    hostname = F.col("_hostname")
-    profile = lexical.with_url_parts(cleaned).groupBy(hostname.alias("hostname")).agg(
-        F.count(text.unless_empty(hostname)).alias("urls"),
+    with_host = filter_computed(lexical.with_url_parts(cleaned), F.col("_hostname") != "")
+    return with_host.groupBy(F.col("_hostname").alias("hostname")).agg(
+        F.count("*").alias("urls"),
         _malicious_urls(),
         F.avg(text.entropy(F.col("_full_url"))).alias("mean_entropy"),
         F.avg(flags["has_https"]).alias("https_share"),
         F.avg(flags["has_sensitive_words"]).alias("sensitive_share"),
         F.max(F.length("_full_url")).alias("max_url_length"),
     )
-    # Filtering on the count keeps Spark from copying the URL parsing into a pushed-down filter.
-    return profile.where(F.col("urls") > 0)
 
 
 def domain_risk_profile(cleaned: DataFrame, logs: Observations, suffixes: SuffixList) -> DataFrame:
     """Per domain: its labels, live and password-asking pages, certificate failures, age and mail set-up."""
-    routed = route_probes(cleaned, suffixes).select("url", "label", "domain_key", "probe_domain", "tls_host", "tls_port")
+    probed = filter_computed(route_probes(cleaned, suffixes), F.col("probe_domain") == 1)
+    routed = store(probed.select("url", "label", "domain_key", "tls_host", "tls_port"), "routed")
     hosts = tls_features(logs.tls_handshakes).selectExpr("host AS tls_host", "port AS tls_port", "has_ssl_errors")
     statuses = classify_status(logs.http_responses, suffixes).select("url", "is_active", "has_redirect")
     forms = fetched_page_features(logs.http_responses, ["has_password_input"])
     counted_flags = {
-        "urls": "probe_domain",
         "malicious_urls": "label",
         "active_urls": "is_active",
         "redirecting_urls": "has_redirect",
         "password_urls": "has_password_input",
         "tls_error_urls": "has_ssl_errors",
     }
+    counts = [F.count_if(F.col(column) == 1).alias(name) for name, column in counted_flags.items()]
     domains = (
         join_lookup(routed, hosts, ["tls_host", "tls_port"])
         .join(statuses, "url", "left")
         .join(forms, "url", "left")
         .groupBy("domain_key")
-        .agg(*(F.count_if(F.col(column) == 1).alias(name) for name, column in counted_flags.items()))
-        .where(F.col("urls") > 0)
+        .agg(F.count("*").alias("urls"), *counts)
     )
     mail_flags = ["dns_mx_presence", "dns_dmarc_presence"]
     ages = whois_features(logs.whois_records).selectExpr("domain AS domain_key", "domain_age_days")
@@ -104,7 +103,7 @@ def shortener_destinations(
 ) -> DataFrame:
     """Per shortener and destination domain, the cleaned URLs that lead there; '' where that is unknown."""
     parts = lexical.with_domain_parts(cleaned, suffixes)
-    shortened = flag_listed(parts, "_registered_domain", watchlists, SHORTENER, "is_shortened").where("is_shortened = 1")
+    shortened = flag_listed(parts, "_registered_domain", watchlists, SHORTENER, "is_listed").where("is_listed = 1")
     endings = latest_fetches(responses, F.when(F.col("error_kind").isNull(), F.col("final_url")).alias("final_url"))
     followed = shortened.selectExpr("url", "label", "_registered_domain AS shortener").join(endings, "url", "left")
     return (

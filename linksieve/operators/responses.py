@@ -16,6 +16,7 @@ from linksieve.functions import pairs, text, urls
 from linksieve.functions.text import flag
 from linksieve.operators import pages
 from linksieve.operators.ranking import latest_per_key
+from linksieve.operators.sizing import spread
 
 RESPONSE_FEATURES = ("redirect_count", "final_url_diff", "response_time", "content_length")
 
@@ -69,7 +70,7 @@ def fetched_page_features(
     responses: DataFrame, features: Sequence[str] = PAGE_FEATURES, rules: PageRules = PageRules()
 ) -> DataFrame:
     """Per URL: the named page features, which may include ``has_error``; 0 unless the body is read as HTML."""
-    measured = _with_page_features(_with_header_names(responses), rules)
+    measured = _with_page_features(_with_header_names(spread(responses)), rules)
     if "has_error" in features:
         measured = measured.withColumn("has_error", pages.page_error_flag(F.col("_page")))
     return _latest(measured, features)
@@ -77,7 +78,8 @@ def fetched_page_features(
 
 def fetch_features(responses: DataFrame, rules: PageRules = PageRules(), cookies_ignore_case: bool = True) -> DataFrame:
     """Per URL: the response, header and page features together, from one scan and one shuffle."""
-    measured = _with_header_names(responses).withColumns(_response_columns() | _header_columns(cookies_ignore_case))
+    columns = _response_columns() | _header_columns(cookies_ignore_case)
+    measured = _with_header_names(spread(responses)).withColumns(columns)
     return _latest(_with_page_features(measured, rules), (*RESPONSE_FEATURES, *HEADER_FEATURES, *PAGE_FEATURES))
 
 

@@ -10,6 +10,7 @@ _ROW_OVERHEAD_BYTES = 64
 
 # By default Spark does not cut a file into splits smaller than this.
 SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+_MIN_SPREAD_BYTES = 256 * 1024
 
 
 def text_bytes(text: Column | str) -> Column:
@@ -28,12 +29,13 @@ def fits_one_task(rows: DataFrame) -> bool:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a table with fewer splits than there are cores over all cores, ahead of costly work per row.
+    """Deal a table that has too few splits to occupy the cores over all of them, ahead of costly work per row.
 
-    A larger table is left where it lies.
+    A large table is left where it lies, and so is one too small to repay the extra stage.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if _input_bytes(rows) < SMALLEST_SPLIT_BYTES * cores / 2 else rows
+    is_worthwhile = not rows.isStreaming and _MIN_SPREAD_BYTES <= _input_bytes(rows) < SMALLEST_SPLIT_BYTES * cores / 2
+    return rows.repartition(cores) if is_worthwhile else rows
 
 
 def _input_bytes(rows: DataFrame) -> int:

@@ -61,7 +61,8 @@ def run_cleaning(spark: SparkSession, feeds: Mapping[str, Feed], output: OutputF
     def count_steps() -> dict[int, dict[str, int]]:
         return {row.source: row.asDict() for row in cleaning.cleaning_funnel(summaries, sources).collect()}
 
-    funnel, *_ = concurrently(spark, [count_steps, write_conflicts, *(partial(write_source, source) for source in sources)])
+    source_writes = [partial(write_source, source) for source in sources]
+    funnel, *_ = concurrently(spark, [count_steps, write_conflicts, *source_writes])
     for counts in funnel.values():
         log.info("Rows after each cleaning step: %s", counts)
     return CleaningResult(kept, funnel)

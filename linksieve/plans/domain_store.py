@@ -28,7 +28,8 @@ def upsert_domain_features(store: KeyedTable, dns_records: DataFrame, whois_reco
     Older observations, or the same ones again, change no feature.
     """
     dns = dns_features(dns_records).select("domain", F.struct("observed_at", *DNS_FEATURES).alias("dns"))
-    whois = whois_features(whois_records).select("domain", F.struct("observed_at", "lookup_id", *WHOIS_FEATURES).alias("whois"))
+    registration = F.struct("observed_at", "lookup_id", *WHOIS_FEATURES)
+    whois = whois_features(whois_records).select("domain", registration.alias("whois"))
     number = F.lit(run).cast("bigint")
     observed = dns.unionByName(whois, allowMissingColumns=True).withColumns({"first_run": number, "last_run": number})
     store.upsert(
@@ -46,7 +47,9 @@ def upsert_domain_features(store: KeyedTable, dns_records: DataFrame, whois_reco
 def read_domain_features(store: KeyedTable, since_run: int) -> DataFrame:
     """The stored features, ``last_observed_at`` and a ``change_kind`` for the runs from ``since_run`` on."""
     change_kind = (
-        F.when(F.col("first_run") >= since_run, "inserted").when(F.col("last_run") >= since_run, "updated").otherwise("unchanged")
+        F.when(F.col("first_run") >= since_run, "inserted")
+        .when(F.col("last_run") >= since_run, "updated")
+        .otherwise("unchanged")
     )
     flat = store.read().select(
         "domain",

@@ -100,8 +100,9 @@ def run_full_features(location: str, data: DataFolder, output: OutputFolder) ->
     """Write a list with all features of profile v0 and the one-hot suffix columns; return the locations."""
     rows = scan_url_table(data.spark, location)
     vocabulary = one_hot.TldVocabulary.fit(one_hot.with_tld_column(rows, data.suffixes))
-    features = one_hot.with_tld_column(full_features(rows, data.observations, data.suffixes, data.watchlists), data.suffixes)
-    return write_one_hot(vocabulary.index(features), vocabulary, output, "url_features")
+    features = full_features(rows, data.observations, data.suffixes, data.watchlists)
+    indexed = vocabulary.index(one_hot.with_tld_column(features, data.suffixes))
+    return write_one_hot(indexed, vocabulary, output, "url_features")
 
 
 def write_one_hot(indexed: DataFrame, vocabulary: one_hot.TldVocabulary, output: OutputFolder, stage: str) -> list[str]:

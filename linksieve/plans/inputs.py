@@ -39,7 +39,8 @@ class DataFolder(Tables):
     @cached_property
     def reports(self) -> DataFrame:
         """The harmonised rows of both feeds."""
-        return cleaning.union_sources(cleaning.harmonize_source(self.read(name), feed) for name, feed in FEED_TABLES.items())
+        feeds = (cleaning.harmonize_source(self.read(name), feed) for name, feed in FEED_TABLES.items())
+        return cleaning.union_sources(feeds)
 
     @cached_property
     def cleaned(self) -> DataFrame:

@@ -8,18 +8,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linksieve.models import explanations
 from linksieve.models.attributions import Attributor, background_sample, long_attributions
 from linksieve.models.ensemble import ModelSettings
 from linksieve.models.evaluation import MODELS
 from linksieve.models.experiments import Holdout, cross_validate, evaluate_holdout
+from linksieve.models.explanations import explain_array, prediction_columns, rank_features
 from linksieve.models.scaling import select_features
 from linksieve.operators import datasets
 from linksieve.operators.columns import quoted
 from linksieve.operators.legacy_lexical import V1_FEATURES
 from linksieve.operators.legacy_network import V0_ALL_FEATURES
 from linksieve.plans.inputs import DataFolder
-from linksieve.scratch import materialize, store
+from linksieve.scratch import store
 from linksieve.session import concurrently
 from linksieve.sources.outputs import OutputFolder, StoredTable
 from linksieve.sources.tables import LIST_COLUMN_TYPES, scan_url_table
@@ -70,19 +70,18 @@ def run_explanation(holdout: Holdout, output: OutputFolder, settings: ModelSetti
     """
     spark, classifiers = holdout.rows.sparkSession, holdout.fit(settings=settings)
     attributor = Attributor.of(spark, classifiers)
-    attributed = attributor.with_tree_attributions(classifiers.score(holdout.spread_test()))
+    attributed = attributor.with_tree_attributions(classifiers.score(holdout.rows_to_explain()))
     attributed = attributor.with_kernel_attributions(attributed, background_sample(holdout.train, holdout.ids))
     attributed = store(attributed, "attributions")
 
-    reasons = {f"{model}_explanation": explanations.explain_array(holdout.features, F.col(f"{model}_phi")) for model in MODELS}
-    predictions = explanations.prediction_columns(attributed.withColumns(reasons), holdout.rows.drop("split").columns)
-    ranking = explanations.rank_features(long_attributions(attributed, holdout.ids, MODELS, holdout.features))
-    writes = [partial(write_predictions, predictions, holdout.ids, output), partial(output.write, ranking, "top_features")]
-    return concurrently(spark, writes)[0]
+    reasons = {f"{name}_explanation": explain_array(holdout.features, F.col(f"{name}_phi")) for name in MODELS}
+    predictions = prediction_columns(attributed.withColumns(reasons), holdout.rows.drop("split").columns)
+    output.write(rank_features(long_attributions(attributed, holdout.ids, MODELS, holdout.features)), "top_features")
+    return write_predictions(predictions, holdout.ids, output)
 
 
 def write_predictions(predictions: DataFrame, ids: Sequence[str], output: OutputFolder) -> StoredTable:
     """Write all ``predictions``, and the 20 with the lowest ids as ``predictions_sample``."""
-    sample = predictions.orderBy(*ids).limit(SAMPLE_ROWS)
-    writes = [partial(output.write, predictions, "predictions"), partial(output.write, sample, "predictions_sample")]
-    return concurrently(predictions.sparkSession, writes)[0]
+    table = output.write(predictions, "predictions")
+    output.write(table.read().orderBy(*ids).limit(SAMPLE_ROWS), "predictions_sample")
+    return table

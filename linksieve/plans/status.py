@@ -15,7 +15,9 @@ from linksieve.sources.tables import scan_url_table
 STAGE = "http_status"
 
 
-def run_status(location: str, data: DataFolder, output: OutputFolder, keys: tuple[str, ...] = ("url", "label")) -> StoredTable:
+def run_status(
+    location: str, data: DataFolder, output: OutputFolder, keys: tuple[str, ...] = ("url", "label")
+) -> StoredTable:
     """Write the status of each distinct combination of ``keys`` in the list. Rows with a null key are left out."""
     targets = status.distinct_targets(scan_url_table(data.spark, location, keys), keys)
     statuses = status.classify_status(data.responses, data.suffixes)

@@ -64,8 +64,12 @@ FROM harmonized
 CLEAN_COMBINED_ANNOTATED = f"""
 WITH {_HARMONIZED},
 ordered AS (SELECT *, row_number() OVER (PARTITION BY untrimmed_key ORDER BY source, line_no) AS place FROM harmonized),
-labels AS (SELECT untrimmed_key, coalesce(label::VARCHAR, 'nan') AS word, min(place) AS place FROM ordered GROUP BY 1, 2),
-listed AS (SELECT untrimmed_key, count(*) AS words, string_agg(word, ', ' ORDER BY place) AS found FROM labels GROUP BY 1)
+labels AS (
+    SELECT untrimmed_key, coalesce(label::VARCHAR, 'nan') AS word, min(place) AS place FROM ordered GROUP BY 1, 2
+),
+listed AS (
+    SELECT untrimmed_key, count(*) AS words, string_agg(word, ', ' ORDER BY place) AS found FROM labels GROUP BY 1
+)
 SELECT source, line_no, url, label,
        CASE WHEN words > 1 THEN 'conflict' WHEN place = 1 THEN 'kept' ELSE 'duplicate' END AS disposition,
        CASE WHEN words > 1 THEN 'Conflicting labels found: [' || found || ']' END AS conflict_info
@@ -82,7 +86,8 @@ CLEANING_FUNNEL = f"""
 {WITH_CLEANED}
 SELECT s.source,
        (SELECT count(*) FROM harmonized WHERE source = s.source) AS raw_rows,
-       (SELECT count(*) FROM harmonized WHERE source = s.source AND url IS NOT NULL AND label IS NOT NULL) AS loaded_rows,
+       (SELECT count(*) FROM harmonized WHERE source = s.source AND url IS NOT NULL AND label IS NOT NULL)
+           AS loaded_rows,
        (SELECT count(*) FROM valid WHERE source = s.source) AS keyed_rows,
        (SELECT count(*) FROM agreeing WHERE source = s.source) AS conflict_free_rows,
        (SELECT count(DISTINCT normalized_url) FROM agreeing WHERE source = s.source) AS deduplicated_rows,

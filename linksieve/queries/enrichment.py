@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from linksieve.collection import targets
 from linksieve.models import scaling
 from linksieve.operators import datasets, legacy_network, network, status
-from linksieve.operators.joins import hot_keys, join_lookup
 from linksieve.operators.network import NETWORK_FEATURES, OPTIONAL_FEATURES
 from linksieve.plans import features as feature_jobs
 from linksieve.plans import status as status_jobs
@@ -97,11 +96,8 @@ def build_feature_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 def impute_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The active list rows, with unknown certificate, registration and response values replaced by the mean."""
     data = DataFolder(spark, data_dir)
-    lists = listed_urls(data)
-    observed = network.ObservedFeatures.summarize(data.observations)
-    measured = network.attach_network(lists, observed, data.suffixes, OPTIONAL_FEATURES, fill_unknown=False)
-    active = status.liveness(data.responses).where("is_active = 1").select("url")
-    rows = join_lookup(measured, active, ["url"], "left_semi", hot_keys(lists, ["url"])).drop("url")
+    logs = map(data.read, ("http_responses", "tls_handshakes", "whois_records"))
+    rows = network.active_optional_features(listed_urls(data), *logs, data.suffixes).drop("url")
     return scaling.impute_mean(materialize(rows), OPTIONAL_FEATURES)
 
 

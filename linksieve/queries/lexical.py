@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linksieve.errors import NoListError
-from linksieve.functions.text import unless_empty
 from linksieve.operators import domains, legacy_lexical, lexical, one_hot, watchlists
+from linksieve.operators.columns import filter_computed
 from linksieve.plans import features as jobs
 from linksieve.plans.inputs import DataFolder
 from linksieve.queries.common import fresh_output, listed_urls
@@ -87,9 +87,9 @@ def shortener_substring_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listed host, with the shortener entries that occur anywhere in it."""
     data = DataFolder(spark, data_dir)
     host = F.col("_lower_host")
-    hosts = legacy_lexical.with_host(listed_urls(data)).groupBy(host.alias("host"))
-    counted = hosts.agg(F.count(unless_empty(host)).alias("list_rows")).where("list_rows > 0")
-    return watchlists.match_shorteners(counted, data.watchlists)
+    with_host = filter_computed(legacy_lexical.with_host(listed_urls(data)), host != "")
+    hosts = with_host.groupBy(host.alias("host")).agg(F.count("*").alias("list_rows"))
+    return watchlists.match_shorteners(hosts, data.watchlists)
 
 
 def v1_structure_features(spark: SparkSession, data_dir: str) -> DataFrame:

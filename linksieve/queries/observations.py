@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linksieve.operators import domain_records, domains, pages, responses, status
+from linksieve.operators.sizing import spread
 from linksieve.plans.inputs import DataFolder
 
 
@@ -27,7 +28,8 @@ def same_domain_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     fetches = data.responses.select("fetch_id", "url", "final_url").where(F.col("final_url").isNotNull())
     pairs = domains.same_domain_pairs(fetches, "url", "final_url", data.suffixes)
-    return pairs.selectExpr("fetch_id", "left_domain AS url_domain", "right_domain AS final_domain", "same_domain").distinct()
+    named = pairs.selectExpr("fetch_id", "left_domain AS url_domain", "right_domain AS final_domain", "same_domain")
+    return named.distinct()
 
 
 def response_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,13 +54,14 @@ def page_form_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_error_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each URL's page reads like an error page, whatever its status."""
-    return responses.fetched_page_features(DataFolder(spark, data_dir).responses, ["has_error"], responses.ANY_STATUS_PAGES)
+    fetches = DataFolder(spark, data_dir).responses
+    return responses.fetched_page_features(fetches, ["has_error"], responses.ANY_STATUS_PAGES)
 
 
 def crawl_page_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The element, form and error features of an existing crawl that has only URLs and HTML."""
     page = F.col("html")
-    measured = pages.page_features(DataFolder(spark, data_dir).read("pages"), page)
+    measured = pages.page_features(spread(DataFolder(spark, data_dir).read("pages")), page)
     return measured.withColumn("has_error", pages.page_error_flag(page)).drop("html")
 
 

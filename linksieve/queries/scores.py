@@ -55,8 +55,8 @@ def dependence_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each sample with every model's probability, prediction and explanation, and return the export."""
-    keep = ["sample_id", "domain", "label"]
-    predictions = materialize(explanations.export_predictions(_scores(spark, data_dir), _attributions(spark, data_dir), keep))
+    scored, attributions = _scores(spark, data_dir), _attributions(spark, data_dir)
+    predictions = materialize(explanations.export_predictions(scored, attributions, ["sample_id", "domain", "label"]))
     write_predictions(predictions, ["sample_id"], fresh_output(spark, "csv"))
     return predictions
 

@@ -11,7 +11,8 @@ WITH usable AS (
 ),
 scores AS (SELECT * FROM usable UNPIVOT (score FOR model IN (forest, svm, boosted, ensemble)) WHERE label IN (0, 1)),
 models(model, "default", tuned, final) AS (
-    VALUES ('forest', 0.5, 0.43, 0.44), ('svm', 0.5, 0.59, 0.65), ('boosted', 0.5, 0.45, 0.47), ('ensemble', 0.5, 0.55, 0.61)
+    VALUES ('forest', 0.5, 0.43, 0.44), ('svm', 0.5, 0.59, 0.65),
+           ('boosted', 0.5, 0.45, 0.47), ('ensemble', 0.5, 0.55, 0.61)
 ),
 thresholds AS (
     SELECT model, preset, threshold::DOUBLE AS threshold
@@ -35,7 +36,8 @@ def _areas(groups: str) -> str:
     """The AUC of each group from the rank sum of its positives."""
     return f"""
     SELECT {groups}, count(*) FILTER (label = 1) AS positives, count(*) FILTER (label = 0) AS negatives,
-           (sum(mid_rank) FILTER (label = 1) - positives * (positives + 1) / 2) / nullif(positives * negatives, 0) AS auc
+           (sum(mid_rank) FILTER (label = 1) - positives * (positives + 1) / 2)
+               / nullif(positives * negatives, 0) AS auc
     FROM (
         SELECT *, rank() OVER (PARTITION BY {groups} ORDER BY score)
                   + (count(*) OVER (PARTITION BY {groups}, score) - 1) / 2 AS mid_rank
@@ -66,7 +68,9 @@ FROM models LEFT JOIN ({_areas("model")}) USING (model)
 
 THRESHOLD_SWEEP = f"""
 {_WITH_SCORES},
-steps AS (SELECT model, unnest(range(1, 100))::INT AS threshold_percent, threshold_percent / 100 AS threshold FROM models),
+steps AS (
+    SELECT model, unnest(range(1, 100))::INT AS threshold_percent, threshold_percent / 100 AS threshold FROM models
+),
 swept AS (
     SELECT model, threshold_percent, {_CONFUSION}, {_PRECISION_RECALL_F1}
     FROM steps LEFT JOIN scores USING (model) GROUP BY 1, 2
@@ -99,7 +103,7 @@ FROM {_FINITE_ATTRIBUTIONS} GROUP BY 1, 2 QUALIFY feature_rank <= 20
 
 EXPLAIN_ROWS = f"""
 SELECT sample_id, model,
-       string_agg(printf('%s (%s%.3f)', feature, CASE WHEN phi > 0 THEN '↑' ELSE '↓' END, abs(phi)), ', ' ORDER BY place)
+       string_agg(printf('%s (%s%.3f)', feature, if(phi > 0, '↑', '↓'), abs(phi)), ', ' ORDER BY place)
            AS explanation
 FROM (
     SELECT *, row_number() OVER (PARTITION BY sample_id, model ORDER BY abs(phi) DESC, feature) AS place

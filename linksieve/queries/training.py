@@ -78,14 +78,15 @@ def cross_validate_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether network features improve on URL text alone: one forest's measures per feature set."""
     data = DataFolder(spark, data_dir)
-    rows = datasets.filter_active(datasets.feature_dataset(data.cleaned, data.observations, data.suffixes, data.watchlists))
-    return experiments.compare_feature_sets(Holdout.of(rows.drop("url", "error"), FEATURE_SETS["all"], ROW_ID), FEATURE_SETS)
+    rows = datasets.feature_dataset(data.cleaned, data.observations, data.suffixes, data.watchlists)
+    holdout = Holdout.of(datasets.filter_active(rows).drop("url", "error"), FEATURE_SETS["all"], ROW_ID)
+    return experiments.compare_feature_sets(holdout, FEATURE_SETS)
 
 
 def tree_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact Shapley value of each feature in each held-out prediction of the two tree models."""
     holdout = _holdout(spark, data_dir)
-    attributed = Attributor.of(spark, holdout.fit(TREE_MODELS)).with_tree_attributions(holdout.spread_test())
+    attributed = Attributor.of(spark, holdout.fit(TREE_MODELS)).with_tree_attributions(holdout.rows_to_explain())
     return long_attributions(attributed, ROW_ID, TREE_MODELS, holdout.features)
 
 
@@ -94,7 +95,8 @@ def kernel_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
     holdout = _holdout(spark, data_dir)
     classifiers = holdout.fit()
     background = attributions.background_sample(holdout.train, ROW_ID)
-    attributed = Attributor.of(spark, classifiers).with_kernel_attributions(classifiers.score(holdout.spread_test()), background)
+    scored = classifiers.score(holdout.rows_to_explain())
+    attributed = Attributor.of(spark, classifiers).with_kernel_attributions(scored, background)
     return long_attributions(attributed, ROW_ID, EXPLAINED_MODELS, holdout.features)
 
 

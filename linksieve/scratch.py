@@ -7,6 +7,7 @@ import shutil
 import tempfile
 import threading
 import uuid
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,13 +23,14 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     with _setup_lock:
-        folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+        checkpoints = context.getCheckpointDir()
+        folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or checkpoints
         if folder is None:
             if not context.master.startswith("local"):
                 raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
             folder = tempfile.mkdtemp(prefix="linksieve-")
             atexit.register(shutil.rmtree, folder, ignore_errors=True)
-        if context.getCheckpointDir() is None:
+        if checkpoints is None or urlsplit(folder).path not in checkpoints:
             context.setCheckpointDir(folder)
     return folder.rstrip("/")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -17,6 +18,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Rows here cost far more than their bytes suggest, so small shuffles should still use every core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # The JVM does not compile longer methods, so wider stages are better off without whole-stage code.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -36,8 +39,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def concurrently(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Result]:
+def task_count(spark: SparkSession, rows: int, rows_per_task: range, cores: int | None = None) -> int:
+    """One task per core, or fewer or more so that each gets a number of rows within the range."""
+    worthwhile = min(math.ceil(rows / rows_per_task.start), cores or spark.sparkContext.defaultParallelism)
+    return max(worthwhile, math.ceil(rows / rows_per_task.stop), 1)
+
+
+def concurrently(spark: SparkSession, actions: Sequence[Callable[[], Result]], at_once: int = 16) -> list[Result]:
     """Submit independent Spark actions together, so that one fills the cores another leaves idle."""
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

@@ -28,12 +28,12 @@ _NAMES_IN_WARNING = 20
 def upload_headers(lines: DataFrame) -> DataFrame:
     """Per CSV file, the ``header_line_id`` and ``header`` fields of its first non-empty line, or nulls."""
     first = F.min(F.when(F.col("line").isNotNull(), F.struct("line_id", "line"))).alias("first")
-    header = _fields(F.regexp_replace("first.line", "\\A\ufeff", ""))
+    header = F.transform(_fields(F.regexp_replace("first.line", "\\A\ufeff", "")), _unquote)
     return (
         _csv_lines(lines)
         .groupBy("file_name")
         .agg(first)
-        .select("file_name", F.col("first.line_id").alias("header_line_id"), F.transform(header, _unquote).alias("header"))
+        .select("file_name", F.col("first.line_id").alias("header_line_id"), header.alias("header"))
     )
 
 

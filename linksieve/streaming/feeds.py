@@ -30,10 +30,9 @@ def stream_clean_sources(run: StreamRun, primary_folder: str, secondary_folder:
 def read_address_states(run: StreamRun) -> DataFrame:
     """Per address so far: its ``key_state`` ('kept' or 'conflict'), its number of reports and the kept report."""
     conflicts = cleaning.has_conflict()
-    states = _table(run).read().withColumns(
-        {"key_state": F.when(conflicts, "conflict").otherwise("kept"), "kept": F.when(~conflicts, F.col("first_report"))}
-    )
-    return states.select(KEY, "key_state", "reports", "kept.*")
+    key_state = F.when(conflicts, "conflict").otherwise("kept").alias("key_state")
+    summaries = _table(run).read().withColumn("kept", F.when(~conflicts, F.col("first_report")))
+    return summaries.select(KEY, key_state, "reports", "kept.*")
 
 
 def _table(run: StreamRun) -> KeyedTable:

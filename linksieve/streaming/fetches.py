@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linksieve.functions.instants import SECONDS_PER_HOUR, utc_hour

@@ -5,10 +5,9 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from linksieve.models.ensemble import Classifiers
-from linksieve.models.evaluation import DEFAULT_THRESHOLD
+from linksieve.models.evaluation import prob_and_pred
 from linksieve.operators.lexical import lexical_features
 from linksieve.operators.network import ObservedFeatures, attach_network
 from linksieve.plans.inputs import DataFolder
@@ -29,8 +28,8 @@ def stream_score_urls(run: StreamRun, lists_folder: str, data: DataFolder, train
         forest = train()
         forest.save(run.spark, model_folder)
     listed = run.read(lists_folder, TABLE_SCHEMAS["url_lists"]).select("entry_id", "url")
-    scored, prob = forest.score(lexical_features(listed, data.suffixes, data.watchlists)), F.col("forest_prob")
-    run.append(scored.select("entry_id", "url", prob.alias("prob"), (prob >= DEFAULT_THRESHOLD).cast("int").alias("pred")))
+    scored = forest.score(lexical_features(listed, data.suffixes, data.watchlists))
+    run.append(scored.select("entry_id", "url", *prob_and_pred("forest")))
 
 
 def read_scores(run: StreamRun) -> DataFrame:
