@@ -16,7 +16,7 @@ from linksieve.collection.lookups import LookupClients, collect_domain_records
 from linksieve.collection.pages import collect_responses
 from linksieve.errors import InputError
 from linksieve.models.experiments import Holdout
-from linksieve.operators.cleaning import LABEL_WORDS, Feed
+from linksieve.operators.cleaning import LABEL_WORDS, Feed, kept_reports
 from linksieve.operators.lexical import LEXICAL_FEATURES
 from linksieve.operators.network import PROFILES
 from linksieve.plans import cleaning, domain_store, features, models, status
@@ -127,10 +127,14 @@ def _clean_combined(spark: SparkSession, args: Namespace) -> None:
     cleaning.run_combined_cleaning(spark, _feeds(args), _output(args), args.annotate)
 
 
-@_command("merge-feeds", *FEEDS, STORE)
+@_command("merge-feeds", *FEEDS, STORE, _option("--output", "a folder to write the merged dataset to"), OUTPUT[1])
 def _merge_feeds(spark: SparkSession, args: Namespace) -> None:
     """Merge new feed rows into a stored cleaned dataset."""
-    cleaning.merge_feed_increment(cleaning.cleaned_store(spark, args.store), cleaning.read_feeds(spark, _feeds(args)))
+    store = cleaning.cleaned_store(spark, args.store)
+    cleaning.merge_feed_increment(store, cleaning.read_feeds(spark, _feeds(args)))
+    if args.output:
+        sources = [feed.source for feed in _feeds(args).values()]
+        cleaning.write_cleaned(kept_reports(store.read()), sources, _output(args))
 
 
 @_command("collect-pages", INPUT, _client("--http-client"), DATA, *LIMITS)

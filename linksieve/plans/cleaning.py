@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -50,9 +50,6 @@ def run_cleaning(spark: SparkSession, feeds: Mapping[str, Feed], output: OutputF
     summaries = materialize(cleaning.counted_summaries(reports, sources))
     kept = cleaning.kept_reports(summaries)
 
-    def write_source(source: int) -> None:
-        output.write(kept.where(F.col("source") == source).select(*OUTPUT_COLUMNS), f"cleaned_source_{source}")
-
     def write_conflicts() -> None:
         conflicts = cleaning.conflict_rows(reports, summaries).orderBy(*cleaning.CONFLICT_ORDER)
         has_rows = not summaries.where(cleaning.has_conflict()).isEmpty()
@@ -61,13 +58,21 @@ def run_cleaning(spark: SparkSession, feeds: Mapping[str, Feed], output: OutputF
     def count_steps() -> dict[int, dict[str, int]]:
         return {row.source: row.asDict() for row in cleaning.cleaning_funnel(summaries, sources).collect()}
 
-    source_writes = [partial(write_source, source) for source in sources]
-    funnel, *_ = concurrently(spark, [count_steps, write_conflicts, *source_writes])
+    funnel, *_ = concurrently(spark, [count_steps, write_conflicts, partial(write_cleaned, kept, sources, output)])
     for counts in funnel.values():
         log.info("Rows after each cleaning step: %s", counts)
     return CleaningResult(kept, funnel)
 
 
+def write_cleaned(kept: DataFrame, sources: Sequence[int], output: OutputFolder) -> None:
+    """Write the kept rows of each source as ``cleaned_source_<n>``."""
+
+    def write(source: int) -> None:
+        output.write(kept.where(F.col("source") == source).select(*OUTPUT_COLUMNS), f"cleaned_source_{source}")
+
+    concurrently(kept.sparkSession, [partial(write, source) for source in sources])
+
+
 def run_combined_cleaning(
     spark: SparkSession, feeds: Mapping[str, Feed], output: OutputFolder, annotate: bool = False
 ) -> CleaningResult:
@@ -113,7 +118,8 @@ def cleaned_store(spark: SparkSession, folder: str) -> KeyedTable:
 def merge_feed_increment(store: KeyedTable, reports: DataFrame) -> None:
     """Merge harmonised rows into a :func:`cleaned_store`, which then equals cleaning all rows at once.
 
-    Only the keys of the new rows are written. Merging the same rows again changes nothing.
+    Only the keys of the new rows are written. Merging the same rows again changes nothing. The lowest
+    ``line_no`` decides which spelling is kept, so increments should continue their feed's numbering.
     """
     increment = cleaning.summarize_keys(cleaning.drop_invalid_rows(reports))
     store.upsert(cleaning.merge_summaries(increment.unionByName(store.read(only=increment))))

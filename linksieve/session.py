@@ -23,6 +23,7 @@ DEFAULT_SETTINGS = {
     # The JVM does not compile longer methods, so wider stages are better off without whole-stage code.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
     # Recording a Python call site for each expression dominates the planning of wide feature tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -70,7 +70,9 @@ class Dataset:
 
     def newest_list(self, ending):
         paths = {(row["modified_at"], row["file_path"]) for row in self.table("url_lists")}
-        _, newest = max((pair for pair in paths if "/" not in pair[1] and pair[1].endswith(ending)), default=(None, None))
+        _, newest = max(
+            (pair for pair in paths if "/" not in pair[1] and pair[1].endswith(ending)), default=(None, None)
+        )
         return [row for row in self.listed if row["file_path"] == newest]
 
     def status(self, url):

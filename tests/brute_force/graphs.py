@@ -13,7 +13,12 @@ def groups(links):
         if start not in rows:
             members = _reach(start, neighbours)
             for domain in members:
-                rows[domain] = {"domain": domain, "group_key": start, "group_size": len(members), "neighbours": len(neighbours[domain])}
+                rows[domain] = {
+                    "domain": domain,
+                    "group_key": start,
+                    "group_size": len(members),
+                    "neighbours": len(neighbours[domain]),
+                }
     return list(rows.values())
 
 
@@ -26,7 +31,9 @@ def distances(links, malicious):
         for domain, distance in _reach(end, leading_to).items():
             ways[domain].append((distance, end))
     best = {domain: min(found, default=(None, None)) for domain, found in ways.items()}
-    return [{"domain": domain, "distance": distance, "nearest_malicious": end} for domain, (distance, end) in best.items()]
+    return [
+        {"domain": domain, "distance": distance, "nearest_malicious": end} for domain, (distance, end) in best.items()
+    ]
 
 
 def _reach(start, neighbours):

@@ -33,7 +33,9 @@ class _Page(HTMLParser):
             self.title += data
 
     def values(self, tag, attribute):
-        return [attributes[attribute] or "" for name, attributes in self.tags if name == tag and attribute in attributes]
+        return [
+            attributes[attribute] or "" for name, attributes in self.tags if name == tag and attribute in attributes
+        ]
 
     def count(self, tag):
         return sum(name == tag for name, _ in self.tags)
@@ -126,7 +128,9 @@ def status(url, fetch, rules):
         return result | {"error": "Not processed"}
     code, detail = fetch["status"] or 0, fetch["error_detail"] or ""
     outcomes = {
-        None: {"http_status": code, "is_active": 1, "has_redirect": redirects(fetch, rules)["has_redirect"], "error": ""},
+        None: {
+            "http_status": code, "is_active": 1, "has_redirect": redirects(fetch, rules)["has_redirect"], "error": ""
+        },
         "http": {"http_status": code, "is_active": 1, "error": f"HTTP Error: {code} {detail}"},
         "too_many_redirects": {"is_active": 1, "error": "Too Many Redirects"},
         "timeout": {"error": "Timeout"},
@@ -175,7 +179,9 @@ def tls(handshake, legacy=False):
         features |= {"ssl_expiry_days": days, "has_expired_ssl": int(days < 0)}
     except ValueError:
         pass
-    issuer, subject = ({pair["name"]: pair["value"] for pair in handshake[side] or [] if pair} for side in ("issuer", "subject"))
+    issuer, subject = (
+        {pair["name"]: pair["value"] for pair in handshake[side] or [] if pair} for side in ("issuer", "subject")
+    )
     return features | {"has_ssl": 1, "has_self_signed_ssl": int(issuer == subject)}
 
 

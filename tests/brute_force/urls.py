@@ -95,7 +95,8 @@ class UrlRules:
         parts = {name: value or "" for name, value in (parts | self.split(parts["netloc"])).items()}
         url = parts["url"] = parts["full_url"]
         parts["tld"], path, netloc = parts["suffix"], parts["path"], parts["netloc"]
-        marks = "dot hyphen underline slash question equal at and exclamation space tilde comma plus asterisk hashtag dollar percent"
+        marks = "dot hyphen underline slash question equal at and exclamation space tilde comma plus asterisk"
+        marks += " hashtag dollar percent"
         features = {f"count_{name}": url.count(char) for name, char in zip(marks.split(), ".-_/?=@&! ~,+*#$%")}
         for name in ("url", "hostname", "path", "query", "domain", "subdomain", "tld"):
             features[f"{name}_length"] = len(parts[name])
@@ -210,7 +211,9 @@ class UrlRules:
         plain, exceptions = [0], []
         for rule in self.rules_by_last_label.get(labels[-1], []):
             wanted = rule.lstrip("!").split(".")
-            if len(wanted) <= len(labels) and all(w in ("*", label) for w, label in zip(wanted, labels[-len(wanted) :])):
+            if len(wanted) <= len(labels) and all(
+                w in ("*", label) for w, label in zip(wanted, labels[-len(wanted) :])
+            ):
                 (exceptions if rule[0] == "!" else plain).append(len(wanted))
         return max(exceptions) - 1 if exceptions else max(plain)
 

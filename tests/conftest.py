@@ -21,13 +21,17 @@ def pytest_addoption(parser):
 
 def pytest_generate_tests(metafunc):
     if "dataset" in metafunc.fixturenames:
-        metafunc.parametrize("dataset", metafunc.config.getoption("datasets").split(","), indirect=True, scope="session")
+        metafunc.parametrize(
+            "dataset", metafunc.config.getoption("datasets").split(","), indirect=True, scope="session"
+        )
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
+        # Short runs on tiny tables never repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         # Half an hour off the UTC hours, so that a result that depends on the zone shows up.
         "spark.sql.session.timeZone": "Asia/Kolkata",
@@ -59,4 +63,6 @@ def dataset(request, built, tmp_path_factory):
     if request.param == "empty":
         write_tables(folder := tmp_path_factory.mktemp("empty"), {})
         return Dataset(folder)
-    return Dataset(built.folder if request.param == "built" else os.path.join(os.environ["TEST_DATA_DIR"], request.param))
+    return Dataset(
+        built.folder if request.param == "built" else os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+    )

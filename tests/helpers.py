@@ -12,7 +12,11 @@ def rows_of(frame):
 def assert_rows(frame, expected):
     """The frame holds the expected rows, in any order, in the frame's columns; a key left out is null."""
     names = frame.columns
-    actual, wanted = (sorted(([_plain(row.get(name)) for name in names] for row in rows), key=_order) for rows in (rows_of(frame), expected))
+
+    def in_order(rows):
+        return sorted(([_plain(row.get(name)) for name in names] for row in rows), key=_order)
+
+    actual, wanted = in_order(rows_of(frame)), in_order(expected)
     assert len(actual) == len(wanted)
     for got, want in zip(actual, wanted):
         differences = {name: pair for name, pair in zip(names, zip(got, want)) if not _same(*pair)}

@@ -56,9 +56,13 @@ def test_answers_and_failures_become_rows(spark, logs):
             raise behaviour
         return behaviour
 
-    kinds = {"slow": "timeout", "down": "connection", "forged": "certificate", "loop": "too_many_redirects", " long\t": None}
+    kinds = {
+        "slow": "timeout", "down": "connection", "forged": "certificate", "loop": "too_many_redirects", " long\t": None
+    }
     kinds |= dict.fromkeys(("odd", "junk", "nothing"), "unexpected")
-    assert collect_responses(url_list(spark, [*kinds, None, "", " "]), client, logs, Limits(max_body_bytes=5)) == len(kinds)
+    assert collect_responses(
+        url_list(spark, [*kinds, None, "", " "]), client, logs, Limits(max_body_bytes=5)
+    ) == len(kinds)
     stored = {row["url"]: row for row in rows_of(logs.read("http_responses"))}
     assert {url: row["error_kind"] for url, row in stored.items()} == kinds
     assert (stored[" long\t"]["body"], stored[" long\t"]["final_url"]) == ("aéa", "http://long")
@@ -115,7 +119,9 @@ def test_a_task_keeps_to_its_limit_in_flight():
 def test_a_client_that_hangs_times_out_and_frees_its_lane():
     released = threading.Event()
     requests = [{"lane": 0, "hangs": number == 1} for number in range(3)]
-    pool = RequestPool(requests, lambda request: request["hangs"] and released.wait(), Limits(in_flight=1, timeout_s=0.5))
+    pool = RequestPool(
+        requests, lambda request: request["hangs"] and released.wait(), Limits(in_flight=1, timeout_s=0.5)
+    )
     finished = list(pool.outcomes())
     released.set()
     assert len(finished) == 3
@@ -141,15 +147,27 @@ def test_lookups_are_made_once_per_target_and_feed_the_features(spark, built, lo
             raise ssl.SSLCertVerificationError(1, "Hostname mismatch")
         return Certificate("Jan  1 00:00:00 2020 GMT", [("cn", "ca")], [("cn", host)])
 
-    urls = ["https://a.shop.test/1", "https://A.shop.test/2", "https://shop.test:8443", "shop.test", "https://10.0.0.1", None]
+    urls = [
+        "https://a.shop.test/1",
+        "https://A.shop.test/2",
+        "https://shop.test:8443",
+        "shop.test",
+        "https://10.0.0.1",
+        None,
+    ]
     rows, clients = url_list(spark, urls), LookupClients(dns, whois, tls)
     assert collect_domain_records(rows, built.suffixes, clients, logs) == {"dns": 7, "whois": 1, "tls": 2}
     assert collect_domain_records(rows, built.suffixes, clients, logs) == {"dns": 0, "whois": 0, "tls": 0}
-    failed = {(row["kind"], row["target"], row["outcome"]) for row in rows_of(lookup_outcomes(logs).where("outcome != 'answered'"))}
+    failed = {
+        (row["kind"], row["target"], row["outcome"])
+        for row in rows_of(lookup_outcomes(logs).where("outcome != 'answered'"))
+    }
     assert failed == {("ns", "shop.test", "timeout"), ("tls", "shop.test:8443", "verification")}
 
     features = {row["url"]: row for row in rows_of(network_features(rows, stored_observations(logs), built.suffixes))}
     first = features[urls[0]]
-    assert (first["dns_a_count"], first["dns_ns_count"], first["dns_dkim_count"], first["dns_dmarc_count"]) == (2, 0, 2, 1)
+    assert (
+        first["dns_a_count"], first["dns_ns_count"], first["dns_dkim_count"], first["dns_dmarc_count"]
+    ) == (2, 0, 2, 1)
     assert first["domain_age_days"] > 8000 and first["has_expired_ssl"] == features[urls[2]]["has_mismatched_ssl"] == 1
     assert len(noted()) == len(set(noted())) == 10

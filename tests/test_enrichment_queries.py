@@ -27,7 +27,9 @@ def test_status_per_row(spark, dataset):
 
 
 def test_legacy_status(spark, dataset):
-    expected = [row | observations.legacy_status(dataset.fetches.get(row["url"]), dataset.rules) for row in dataset.listed]
+    expected = [
+        row | observations.legacy_status(dataset.fetches.get(row["url"]), dataset.rules) for row in dataset.listed
+    ]
     assert_rows(enrichment.url_status_legacy(spark, dataset.folder), expected)
 
 
@@ -78,9 +80,13 @@ def test_v0_full_features(spark, dataset):
     for row in dataset.listed:
         fetch = dataset.fetches.get(row["url"])
         status = observations.legacy_status(fetch, dataset.rules)
-        page = observations.page(fetch and observations.any_status_body(fetch), links_need_href=False, submit_tags=["input"])
+        page = observations.page(
+            fetch and observations.any_status_body(fetch), links_need_href=False, submit_tags=["input"]
+        )
         lookups = v0_lookups(dataset, row["url"])
-        expected.append(row | dataset.rules.v0(row["url"]) | lookups | status | page | {"server_responded": status["is_active"]})
+        expected.append(
+            row | dataset.rules.v0(row["url"]) | lookups | status | page | {"server_responded": status["is_active"]}
+        )
     result = enrichment.v0_full_features(spark, dataset.folder)
     assert len(result.columns) == 2 + 79 and result.columns[-1] == "is_active"
     assert_rows(result, expected)
@@ -88,7 +94,8 @@ def test_v0_full_features(spark, dataset):
 
 def test_feature_dataset(spark, dataset):
     expected = [
-        row | dataset.status(row["url"]) | dataset.rules.v2(row["url"]) | dataset.network(row["url"]) for row in dataset.cleaned
+        row | dataset.status(row["url"]) | dataset.rules.v2(row["url"]) | dataset.network(row["url"])
+        for row in dataset.cleaned
     ]
     result = enrichment.build_feature_dataset(spark, dataset.folder)
     assert len(result.columns) == 4 + 4 + 68 + 54

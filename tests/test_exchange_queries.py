@@ -15,10 +15,12 @@ def parsed_uploads(dataset):
     for name, rows in grouped(lines, lambda row: row["file_name"]).items():
         if name.endswith(".csv"):
             texts = [(row["line_id"], text) for row in rows if (text := row["raw_line"].decode(errors="ignore"))]
-            header = next(csv.reader([texts[0][1].removeprefix("﻿")])) if texts else []
+            header = next(csv.reader([texts[0][1].removeprefix("\ufeff")])) if texts else []
             records = []
             for line_id, text in texts[1:]:
-                fields = [None if field in MISSING else field for field in next(csv.reader([text]))] + [None] * len(header)
+                fields = [
+                    None if field in MISSING else field for field in next(csv.reader([text]))
+                ] + [None] * len(header)
                 records.append((line_id, {column: fields[header.index(column)] for column in header}))
             yield name, header, records
 
@@ -29,7 +31,13 @@ def test_labelled_records_of_uploads(spark, dataset):
         fitting = [layout for layout in ((1, "URL", "label"), (2, "url", "type")) if set(layout[1:]) <= set(header)]
         for source, url, label in fitting[:1]:
             expected += [
-                {"line_id": line_id, "file_name": name, "source": source, "url": fields[url], "raw_label": fields[label]}
+                {
+                    "line_id": line_id,
+                    "file_name": name,
+                    "source": source,
+                    "url": fields[url],
+                    "raw_label": fields[label],
+                }
                 for line_id, fields in records
             ]
     assert_rows(exchange.scan_labeled_sources(spark, dataset.folder), expected)
@@ -51,5 +59,7 @@ def test_verdict_on_each_upload(spark, dataset):
 
 
 def test_csv_hand_over_changes_only_empty_text(spark, dataset):
-    expected = [{name: None if value == "" else value for name, value in row.items()} for row in dataset.table("url_lists")]
+    expected = [
+        {name: None if value == "" else value for name, value in row.items()} for row in dataset.table("url_lists")
+    ]
     assert_rows(exchange.stage_csv_round_trip(spark, dataset.folder), expected)

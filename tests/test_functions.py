@@ -41,9 +41,13 @@ def evaluate(spark, expression, values, kind="string"):
 
 
 def test_worked_lexical_examples(spark):
-    rules = spark.createDataFrame([(rule, "icann") for rule in ("com", "ly", "uk", "co.uk")], "rule_text string, section string")
+    rules = spark.createDataFrame(
+        [(rule, "icann") for rule in ("com", "ly", "uk", "co.uk")], "rule_text string, section string"
+    )
     lookups = SuffixList.from_rules(rules), Watchlists.from_entries(default_watchlists(spark))
-    listed = spark.createDataFrame([(url, "kept", -1) for url in WORKED_EXAMPLES], "url string, `a.b` string, url_length int")
+    listed = spark.createDataFrame(
+        [(url, "kept", -1) for url in WORKED_EXAMPLES], "url string, `a.b` string, url_length int"
+    )
     features = lexical_features(listed, *lookups)
     assert features.columns == ["url", "a.b", *LEXICAL_FEATURES] and len(LEXICAL_FEATURES) == 68
     for row in rows_of(features):
@@ -76,7 +80,9 @@ def test_brackets_are_accepted_where_urllib_accepts_them(spark):
 
 
 def test_every_named_entity_is_decoded(spark):
-    sources = [f"a&{name}x" for name in html.entities.html5] + ["&", "&#", "&#x;", "&#65279;", "&#xD800;", "&#0065", "&amp;lt;"]
+    sources = [f"a&{name}x" for name in html.entities.html5] + [
+        "&", "&#", "&#x;", "&#65279;", "&#xD800;", "&#0065", "&amp;lt;"
+    ]
     assert evaluate(spark, markup.decode_entities, sources) == [html.unescape(source) for source in sources]
 
 
@@ -86,9 +92,13 @@ def test_unfinished_tokens_hide_the_rest_of_a_page(spark):
     assert [outline.count("<img ") for outline in outlines] == [1] * len(endings)
 
 
-@pytest.mark.parametrize("piece", ["<a ", "<a x=1 ", "<", "<!--", "<script>", "<title>", "&#", "<p>", "-", " ", "<link rel='"])
+@pytest.mark.parametrize(
+    "piece", ["<a ", "<a x=1 ", "<", "<!--", "<script>", "<title>", "&#", "<p>", "-", " ", "<link rel='"]
+)
 def test_long_repetitive_pages_take_linear_time(spark, piece):
-    page = spark.range(1).select(F.concat(F.lit("<title>"), F.repeat(F.lit(piece), F.col("id").cast("int") + 200_000)).alias("html"))
+    page = spark.range(1).select(
+        F.concat(F.lit("<title>"), F.repeat(F.lit(piece), F.col("id").cast("int") + 200_000)).alias("html")
+    )
     started = time.monotonic()
     measured = pages.page_features(page, F.col("html")).withColumn("has_error", pages.page_error_flag(F.col("html")))
     assert measured.drop("html").first().has_error == 0 and time.monotonic() - started < 30

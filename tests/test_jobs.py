@@ -23,8 +23,8 @@ from tests.helpers import assert_rows, rows_of
 from tests.odd_tables import HOT_URL
 
 PRIMARY = (
-    b"\xef\xbb\xbfURL,note,label\r\nhttps://www.a.com/,\xff,1\r\nHTTP://A.com,,1\r\nb.org,,0\r\nhttps://,,1\r\nNA,,1\r\n"
-    b'c.net,,x\r\n" d.io/""P"",// ",,1.0\r\n'
+    b"\xef\xbb\xbfURL,note,label\r\nhttps://www.a.com/,\xff,1\r\nHTTP://A.com,,1\r\nb.org,,0\r\nhttps://,,1\r\n"
+    b'NA,,1\r\nc.net,,x\r\n" d.io/""P"",// ",,1.0\r\n'
 )
 SECONDARY = b"url,type\na.com, Phishing \nhttp://b.org/,phishing\ne.co.uk,legitimate\nf.com,unknown\n"
 
@@ -94,8 +94,8 @@ def test_merging_the_same_feeds_again_changes_nothing(spark, feeds, tmp_path):
     store = cleaned_store(spark, str(tmp_path / "store"))
     run("merge-feeds", *feeds, "--store", store.folder)
     first = rows_of(kept_reports(store.read()))
-    run("merge-feeds", *feeds, "--store", store.folder)
-    assert len(first) == 3
+    run("merge-feeds", *feeds, "--store", store.folder, "--output", tmp_path)
+    assert len(first) == 3 and read_csv(tmp_path / "cleaned_source_2.csv")[1] == [["e.co.uk", "0", "2"]]
     assert_rows(kept_reports(store.read()), first)
 
 
@@ -118,7 +118,9 @@ def test_missing_inputs_and_columns_are_reported(feeds, built, tmp_path, caplog)
 
 
 def test_each_stage_reads_the_output_of_the_one_before(built, tmp_path):
-    listed = put(tmp_path / "mail.csv", f'url,label,source\n{HOT_URL},1,1\n{HOT_URL},1.0,1\n"new.test/a\n,b",0,1\n,1,1\n')
+    listed = put(
+        tmp_path / "mail.csv", f'url,label,source\n{HOT_URL},1,1\n{HOT_URL},1.0,1\n"new.test/a\n,b",0,1\n,1,1\n'
+    )
     out = tmp_path / "out"
     places = ("--data", built.folder, "--output", out)
     run("status", listed, *places)
@@ -135,7 +137,8 @@ def test_a_list_without_urls_gives_a_header_only_output(built, tmp_path):
 
 
 def test_lexical_job_takes_tables_and_urls_and_skips_bad_tables(built, tmp_path, caplog):
-    items = put(tmp_path / "good.csv", "url,note\na.test,x\n"), put(tmp_path / "bad.csv", "link\nx\n"), "http://b.test/c.csv"
+    good, bad = put(tmp_path / "good.csv", "url,note\na.test,x\n"), put(tmp_path / "bad.csv", "link\nx\n")
+    items = good, bad, "http://b.test/c.csv"
     assert run("lexical", *items, "--url-only", "--data", built.folder, "--output", tmp_path / "out") == 0
     for name, url in (("good", "a.test"), ("urls", "http://b.test/c.csv")):
         header, records = read_csv(only(tmp_path / "out", f".*_{name}.csv"))
@@ -171,12 +174,16 @@ def test_one_hot_columns_continue_in_a_second_table(spark, built, tmp_path, monk
 
 
 def test_lookup_lists_are_built_from_text_files(spark, tmp_path):
-    rules = put(tmp_path / "list.dat", "// about\ncom\n*.ck more\n!www.ck\nрф\n\n// ===BEGIN PRIVATE DOMAINS===\npages.com\n")
+    rules = put(
+        tmp_path / "list.dat", "// about\ncom\n*.ck more\n!www.ck\nрф\n\n// ===BEGIN PRIVATE DOMAINS===\npages.com\n"
+    )
     run("lookup-lists", rules, "--shorteners", put(tmp_path / "hosts.txt", " s.com \n\n"), "--data", tmp_path)
     tables = Tables(spark, str(tmp_path))
     icann = dict.fromkeys(["com", "*.ck", "!www.ck", "рф", "xn--p1ai"], "icann")
     assert dict(tables.read("suffix_rules").collect()) == icann | {"pages.com": "private"}
-    assert dict(tables.read("watchlists").groupBy("kind").count().collect()) == {"tld": 24, "legacy_tld": 10, "shortener": 1}
+    assert dict(
+        tables.read("watchlists").groupBy("kind").count().collect()
+    ) == {"tld": 24, "legacy_tld": 10, "shortener": 1}
 
 
 def test_rows_of_a_feed_in_several_files_are_numbered_in_file_order(spark, tmp_path):
@@ -184,12 +191,17 @@ def test_rows_of_a_feed_in_several_files_are_numbered_in_file_order(spark, tmp_p
     for name, size in sizes.items():
         put(tmp_path / "feed.csv" / f"{name}.csv", "url,type\n" + "".join(f"{name}{n},x\n" for n in range(size)))
     rows = scan_labeled_source(spark, str(tmp_path / "feed.csv"), "url", "type").orderBy("line_no").collect()
-    assert [row[:2] for row in rows] == list(enumerate((f"{name}{n}" for name, size in sizes.items() for n in range(size)), 1))
+    assert [row[:2] for row in rows] == list(
+        enumerate((f"{name}{n}" for name, size in sizes.items() for n in range(size)), 1)
+    )
 
 
 def test_csv_keeps_awkward_text(spark, tmp_path):
-    values = ["\r", "a\rb", "a\r\nb\n", "\n", " ", "#x", '"', '""', "\\", '\\"', "NA", "﻿a", "a\x00", "url", "é" * 50_000, None]
-    rows = spark.createDataFrame([(value, number) for number, value in enumerate(values)], "url string, number int").coalesce(1)
+    values = ["\r", "a\rb", "a\r\nb\n", "\n", " ", "#x", '"', '""', "\\", '\\"', "NA", "﻿a", "a\x00", "url", None]
+    values.append("é" * 50_000)
+    rows = spark.createDataFrame(
+        [(value, number) for number, value in enumerate(values)], "url string, number int"
+    ).coalesce(1)
     table = OutputFolder(str(tmp_path)).write(rows, "awkward")
     assert_rows(table.read(), rows_of(rows))
     assert [record[0] for record in read_csv(table.location)[1]] == [value or "" for value in values]

@@ -31,8 +31,12 @@ def test_a_stopped_upsert_leaves_the_old_table(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     table.upsert(spark.createDataFrame([("key", 1)], SCHEMA))
     with pytest.raises(Exception, match="stopped"):
-        table.upsert(spark.range(1).select(F.lit("key").alias("key"), F.raise_error("stopped").cast("int").alias("value")))
-    unmarked = spark.createDataFrame([("key", 2)], SCHEMA).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        table.upsert(
+            spark.range(1).select(F.lit("key").alias("key"), F.raise_error("stopped").cast("int").alias("value"))
+        )
+    unmarked = spark.createDataFrame([("key", 2)], SCHEMA).write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"
+    )
     unmarked.parquet(str(tmp_path / "0000000002-changes-ff"))
     assert dict(table.read().collect()) == {"key": 1}
     table.upsert(spark.createDataFrame([("key", 3)], SCHEMA))

@@ -41,7 +41,12 @@ def test_one_hot_indexes_follow_the_sorted_vocabulary(spark, dataset):
     columns = {entry_id: f"tld_{suffix.lower()}" for entry_id, suffix in suffixes.items() if suffix is not None}
     vocabulary = sorted(set(columns.values()))
     expected = [
-        {"entry_id": entry_id, "tld_column": name, "tld_index": vocabulary.index(name), "vocabulary_size": len(vocabulary)}
+        {
+            "entry_id": entry_id,
+            "tld_column": name,
+            "tld_index": vocabulary.index(name),
+            "vocabulary_size": len(vocabulary),
+        }
         for entry_id, name in columns.items()
     ]
     assert_rows(lexical.one_hot_tld(spark, dataset.folder), expected)
@@ -52,6 +57,8 @@ def test_shorteners_are_found_anywhere_in_a_host(spark, dataset):
     expected = []
     for host in hosts.keys() - {""}:
         found = dataset.rules.shorteners_in(host)
-        matches = {"matched_entries": len(found), "first_entry": min(found, default=None), "shortened": int(bool(found))}
+        matches = {
+            "matched_entries": len(found), "first_entry": min(found, default=None), "shortened": int(bool(found))
+        }
         expected.append({"host": host, "list_rows": hosts[host]} | matches)
     assert_rows(lexical.shortener_substring_hosts(spark, dataset.folder), expected)

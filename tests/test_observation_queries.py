@@ -31,10 +31,14 @@ def test_every_fetch_is_compared_with_where_it_ended(spark, dataset):
     for fetch in dataset.table("http_responses"):
         if fetch["final_url"] is not None:
             start, end = (dataset.rules.address_domain(fetch[name]) for name in ("url", "final_url"))
-            expected[fetch["fetch_id"]] = fetch | {"url_domain": start, "final_domain": end, "same_domain": int(start == end)}
+            expected[fetch["fetch_id"]] = fetch | {
+                "url_domain": start, "final_domain": end, "same_domain": int(start == end)
+            }
     assert_rows(queries.same_domain_pairs(spark, dataset.folder), expected.values())
 
 
 def test_tls_features_of_each_latest_handshake(spark, dataset):
-    expected = [{"host": host, "port": port} | observations.tls(row) for (host, port), row in dataset.handshakes.items()]
+    expected = [
+        {"host": host, "port": port} | observations.tls(row) for (host, port), row in dataset.handshakes.items()
+    ]
     assert_rows(queries.tls_features(spark, dataset.folder), expected)

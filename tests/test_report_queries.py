@@ -34,12 +34,22 @@ def test_host_suspicion_profile(spark, dataset):
 
 def test_domain_risk_profile(spark, dataset):
     measured = [
-        row | dataset.rules.route(row["url"]) | dataset.status(row["url"]) | dataset.network(row["url"], fill_unknown=False)
+        row
+        | dataset.rules.route(row["url"])
+        | dataset.status(row["url"])
+        | dataset.network(row["url"], fill_unknown=False)
         for row in dataset.cleaned
     ]
-    counted = {"active": "is_active", "redirecting": "has_redirect", "password": "has_password_input", "tls_error": "has_ssl_errors"}
+    counted = {
+        "active": "is_active",
+        "redirecting": "has_redirect",
+        "password": "has_password_input",
+        "tls_error": "has_ssl_errors",
+    }
     expected = [
-        rows[0] | label_counts(rows) | {f"{name}_urls": sum(row[flag] for row in rows) for name, flag in counted.items()}
+        rows[0] | label_counts(rows) | {
+            f"{name}_urls": sum(row[flag] for row in rows) for name, flag in counted.items()
+        }
         for rows in grouped(measured, lambda row: row["domain_key"]).values()
         if rows[0]["probe_domain"]
     ]
@@ -71,8 +81,12 @@ def test_feature_profile_by_label(spark, dataset):
     expected = []
     for (feature, label), group in grouped(cells, lambda cell: cell[:2]).items():
         values = [value for _, _, value in group]
-        spread = {"mean_value": fmean(values), "std_value": pstdev(values), "min_value": min(values), "max_value": max(values)}
-        expected.append({"feature": feature, "label": label, "urls": len(values), "nonzero_urls": sum(map(bool, values))} | spread)
+        spread = {
+            "mean_value": fmean(values), "std_value": pstdev(values), "min_value": min(values), "max_value": max(values)
+        }
+        expected.append(
+            {"feature": feature, "label": label, "urls": len(values), "nonzero_urls": sum(map(bool, values))} | spread
+        )
     assert_rows(reports.feature_profile_by_label(spark, dataset.folder), expected)
 
 
@@ -97,7 +111,9 @@ def redirect_links(dataset):
         if fetch["error_kind"] is None:
             chain = [hop and hop["url"] for hop in fetch["hops"] or []] + [fetch["final_url"]]
             domains = [(dataset.rules.address_domain(address) or "").lower() for address in chain]
-            links |= {(origin, target) for origin, target in pairwise(domains) if origin and target and origin != target}
+            links |= {
+                (origin, target) for origin, target in pairwise(domains) if origin and target and origin != target
+            }
     return links
 
 
@@ -108,7 +124,9 @@ def test_redirect_domain_groups(spark, dataset):
 def test_redirect_risk_distance(spark, dataset):
     by_domain = grouped(dataset.cleaned, lambda row: dataset.rules.route(row["url"])["domain_key"])
     malicious = {domain for domain, rows in by_domain.items() if all(row["label"] == 1 for row in rows)}
-    assert_rows(reports.redirect_risk_distance(spark, dataset.folder), graphs.distances(redirect_links(dataset), malicious))
+    assert_rows(
+        reports.redirect_risk_distance(spark, dataset.folder), graphs.distances(redirect_links(dataset), malicious)
+    )
 
 
 def test_suffix_cardinalities_are_close(spark, dataset):
@@ -126,7 +144,10 @@ def test_suffix_cardinalities_are_close(spark, dataset):
 
 
 def test_latency_quantiles_are_close_in_rank(spark, dataset):
-    fetches = dataset.sql("SELECT DISTINCT fetch_id, status, elapsed_s FROM http_responses WHERE error_kind IS NULL AND isfinite(elapsed_s)")
+    fetches = dataset.sql(
+        "SELECT DISTINCT fetch_id, status, elapsed_s FROM http_responses"
+        " WHERE error_kind IS NULL AND isfinite(elapsed_s)"
+    )
     by_status = grouped(fetches, lambda fetch: fetch["status"] or 0)
     estimates = rows_of(reports.approx_latency_quantiles(spark, dataset.folder))
     assert sorted(row["http_status"] for row in estimates) == sorted(by_status)
@@ -142,7 +163,9 @@ def test_heavy_domains_are_all_found(spark, dataset):
     counts = Counter(filter(None, (dataset.rules.route(row["url"])["domain_key"] for row in dataset.listed)))
     total = counts.total()
     estimates = rows_of(reports.approx_heavy_domains(spark, dataset.folder))
-    assert {row["domain_key"] for row in estimates} >= {domain for domain, count in counts.items() if count >= total / 1000}
+    assert {row["domain_key"] for row in estimates} >= {
+        domain for domain, count in counts.items() if count >= total / 1000
+    }
     for row in estimates:
         assert counts[row["domain_key"]] >= total / 2000
         assert abs(row["approx_rows"] - counts[row["domain_key"]]) <= total / 2000

@@ -66,7 +66,9 @@ def test_lookup_lists_too_large_to_broadcast_are_joined(spark, built, as_if_larg
 
 def test_rows_are_numbered_across_ranges(spark, as_if_large):
     rows = spark.range(5000).select((F.col("id") % 3 == 0).alias("group"), F.xxhash64("id").alias("order"))
-    numbered = sorted(rows_of(number_rows(rows, ["group", "order"], "position")), key=lambda row: (row["group"], row["order"]))
+    numbered = sorted(
+        rows_of(number_rows(rows, ["group", "order"], "position")), key=lambda row: (row["group"], row["order"])
+    )
     assert [row["position"] for row in numbered] == list(range(5000))
 
 
@@ -80,7 +82,9 @@ def test_graph_with_a_long_chain_a_hub_and_cycles(spark, as_if_large):
     malicious = {chain[-1], *tangle[:12], "unlinked"}
     frame = spark.createDataFrame(sorted(links), "origin string, target string")
     assert_rows(redirect_graph.domain_groups(frame), graphs.groups(links))
-    distances = redirect_graph.risk_distances(frame, spark.createDataFrame([(name,) for name in malicious], "domain string"))
+    distances = redirect_graph.risk_distances(
+        frame, spark.createDataFrame([(name,) for name in malicious], "domain string")
+    )
     assert_rows(distances, graphs.distances(links, malicious))
 
 

@@ -49,12 +49,15 @@ def forget_last_commit(run):
 def test_streamed_cleaning_equals_batch_cleaning(built, run, deliver):
     feeds.stream_clean_sources(run, deliver("primary_feed", 0), deliver("secondary_feed", 0, 1))
     forget_last_commit(run)
-    kept_early = {row["normalized_url"] for row in rows_of(feeds.read_address_states(run)) if row["key_state"] == "kept"}
+    kept_early = {
+        row["normalized_url"] for row in rows_of(feeds.read_address_states(run)) if row["key_state"] == "kept"
+    }
     feeds.stream_clean_sources(run, deliver("primary_feed", 1, 2), deliver("secondary_feed", 2))
     expected = Dataset(built.folder).sql(
         f"""{cleaning_sql.WITH_CLEANED}
         SELECT *, if(source IS NULL, 'conflict', 'kept') AS key_state
-        FROM (SELECT normalized_url, count(*) AS reports FROM valid GROUP BY 1) LEFT JOIN cleaned USING (normalized_url)"""
+        FROM (SELECT normalized_url, count(*) AS reports FROM valid GROUP BY 1)
+        LEFT JOIN cleaned USING (normalized_url)"""
     )
     assert_rows(feeds.read_address_states(run), expected)
     assert any(row["key_state"] == "conflict" and row["normalized_url"] in kept_early for row in expected)
@@ -65,7 +68,9 @@ def test_streamed_status_is_that_of_the_latest_fetch(built, run, deliver):
     forget_last_commit(run)
     fetches.stream_status_upsert(run, deliver("http_responses", 2), built.suffixes)
     dataset = Dataset(built.folder)
-    assert_rows(fetches.status_table(run).read(), [fetch | dataset.status(url) for url, fetch in dataset.fetches.items()])
+    assert_rows(
+        fetches.status_table(run).read(), [fetch | dataset.status(url) for url, fetch in dataset.fetches.items()]
+    )
 
 
 def test_progress_counts_each_fetch_once(built, run, deliver):
@@ -84,14 +89,18 @@ def test_progress_counts_each_fetch_once(built, run, deliver):
 
 def test_each_url_is_scored_once_by_the_stored_model(spark, built, run, deliver):
     def train():
-        return holdout_from_feeds(built).fit(["forest"], ModelSettings(forest=ForestSettings(trees=5)), LEXICAL_FEATURES)
+        return holdout_from_feeds(built).fit(
+            ["forest"], ModelSettings(forest=ForestSettings(trees=5)), LEXICAL_FEATURES
+        )
 
     lists.stream_score_urls(run, deliver("url_lists", 0), built, train)
     forget_last_commit(run)
     lists.stream_score_urls(run, deliver("url_lists", 1, 2), built, lambda: pytest.fail("trained again"))
     features = lexical_features(built.read("url_lists"), built.suffixes, built.watchlists)
     batch = Classifiers.load(spark, f"{run.folder}/model").score(features)
-    assert_rows(lists.read_scores(run), rows_of(batch.selectExpr("*", "forest_prob AS prob", "int(forest_prob >= 0.5) AS pred")))
+    assert_rows(
+        lists.read_scores(run), rows_of(batch.selectExpr("*", "forest_prob AS prob", "int(forest_prob >= 0.5) AS pred"))
+    )
 
 
 def test_each_new_list_file_is_featurised_once(spark, built, run, tmp_path):
@@ -104,5 +113,13 @@ def test_each_new_list_file_is_featurised_once(spark, built, run, tmp_path):
     (folder / "second_mail.csv").write_text("url,label,source\nhttps://shop.test,0,2\n")
     lists.featurize_new_files(run, str(folder), built, pattern="*_mail.csv")
     dataset = Dataset(built.folder)
-    rows = [{"url": HOT_URL, "label": 1, "source": 1, "batch": 0}, {"url": "https://shop.test", "label": 0, "source": 2, "batch": 1}]
-    assert_rows(spark.read.parquet(run.result), [row | dataset.rules.v2(row["url"]) | dataset.network(row["url"]) for row in rows])
+    rows = [
+        {"url": HOT_URL, "label": 1, "source": 1, "batch": 0}, {
+            "url": "https://shop.test", "label": 0, "source": 2, "batch": 1
+        }
+    ]
+    assert_rows(
+        spark.read.parquet(run.result), [
+            row | dataset.rules.v2(row["url"]) | dataset.network(row["url"]) for row in rows
+        ]
+    )
