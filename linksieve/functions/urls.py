@@ -66,6 +66,11 @@ def netloc(rest: Column) -> Column:
     return before(before(before(rest, "/"), "?"), "#")
 
 
+def lacks_netloc(address: Column) -> Column:
+    """Whether the netloc of an address comes out empty, as for '/login', '?page=2' and '//host/path'."""
+    return address.rlike(r"(?i)\A(?:https?://)?+[\t\r\n]*(?:[/?#]|\z)")
+
+
 def path(rest: Column) -> Column:
     """The path without the ``;parameters`` of its last segment, given the result of :func:`after_scheme`."""
     return F.regexp_extract(rest, r"\A[^/?#]*((?:[^?#]*/)?[^;?#]*)", 1)

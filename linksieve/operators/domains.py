@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from linksieve.functions import text, urls
 from linksieve.operators.joins import join_lookup
-from linksieve.operators.sizing import fits_broadcast, text_bytes
+from linksieve.operators.sizing import fits_broadcast, text_bytes_by
 
 DEFAULT_TLS_PORT = 443
 
@@ -45,7 +45,7 @@ class SuffixList:
             F.when(is_exception, labels - 1).alias("exception"),
         )
         shape = F.regexp_replace("ending", r"(?<![^.])(?!\*(?![^.]))[^.]*+", "x")
-        sizes = dict(parsed.groupBy(shape).agg(text_bytes("ending")).collect())
+        sizes = text_bytes_by(parsed, shape, "ending")
         is_small = fits_broadcast(sum(sizes.values()))
         endings = (parsed.coalesce(1) if is_small else parsed).groupBy("ending").max("plain", "wildcard", "exception")
         shapes = sorted(sizes or ["x"], key=lambda form: (-len(form), form))

@@ -58,7 +58,7 @@ def heavy_domains(rows: DataFrame, suffixes: SuffixList, one_in: int = 1000) ->
     the last task receives a fixed number of them.
     """
     most_reported, tracked = 2 * one_in, 8 * one_in
-    # Spark cannot merge zero sketches, so one row without a domain is always there.
+    # A task with no sketch to merge fails, so there is always one, and all go to the same task.
     no_domain = rows.sparkSession.range(1, numPartitions=1).selectExpr("string(NULL) AS domain_key")
     sketches = (
         no_domain.union(route_probes(rows, suffixes).select("domain_key"))
@@ -68,7 +68,7 @@ def heavy_domains(rows: DataFrame, suffixes: SuffixList, one_in: int = 1000) ->
             F.count("domain_key").alias("rows"),
         )
     )
-    merged = sketches.agg(
+    merged = sketches.repartition(1).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("rows").alias("total_rows")
     )
     return (

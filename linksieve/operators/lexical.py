@@ -7,6 +7,9 @@ other input columns and needs no shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,8 +73,7 @@ _TOKEN_PATTERNS = {"path": "[^-_./]+", "domain": "[^-_.]+", "hostname": "[^-_.]+
 def lexical_features(rows: DataFrame, suffixes: SuffixList, watchlists: Watchlists) -> DataFrame:
     """Append all :data:`LEXICAL_FEATURES`."""
     parts = _with_token_lengths(with_watchlist_flags(with_domain_parts(spread(rows), suffixes), watchlists))
-    features = size_columns() | character_columns() | flag_columns() | entropy_columns() | _token_columns()
-    return append_features(parts, {name: features[name] for name in LEXICAL_FEATURES}, rows.columns)
+    return append_features(parts, _all_columns(), rows.columns)
 
 
 def size_features(rows: DataFrame, suffixes: SuffixList) -> DataFrame:
@@ -184,6 +186,13 @@ def entropy_columns() -> dict[str, Column]:
     return {f"entropy_{name}": text.entropy(F.col(column)) for name, column in measured.items()}
 
 
+@cache
+def _all_columns() -> Mapping[str, Column]:
+    """All features in order. Building them takes thousands of calls into the JVM, so it is done once."""
+    features = size_columns() | character_columns() | flag_columns() | entropy_columns() | _token_columns()
+    return {name: features[name] for name in LEXICAL_FEATURES}
+
+
 def _with_token_lengths(parts: DataFrame) -> DataFrame:
     def lengths(name: str) -> Column:
         return F.transform(F.regexp_extract_all(_part(name), F.lit(_TOKEN_PATTERNS[name]), 0), F.length)

@@ -18,6 +18,11 @@ def text_bytes(text: Column | str) -> Column:
     return F.coalesce(F.sum(F.octet_length(text) + _ROW_OVERHEAD_BYTES), F.lit(0))
 
 
+def text_bytes_by(rows: DataFrame, group: Column | str, text: str) -> dict:
+    """The :func:`text_bytes` of a column for each of a few groups."""
+    return dict((rows.coalesce(1) if fits_one_task(rows) else rows).groupBy(group).agg(text_bytes(text)).collect())
+
+
 def fits_broadcast(measured_bytes: int) -> bool:
     """Whether a table measured with :func:`text_bytes` may be sent to every executor."""
     return measured_bytes <= MAX_BROADCAST_BYTES

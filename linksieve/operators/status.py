@@ -35,30 +35,20 @@ def classify_status(responses: DataFrame, suffixes: SuffixList) -> DataFrame:
     Any answer makes a URL active, an error status or an endless redirect included.
     """
     outcome = (column.alias(name) for name, column in _outcome_columns().items())
-    redirects = cross_domain_redirects(responses, suffixes, *outcome)
-    return redirects.select("url", "fetch_id", "observed_at", *STATUS_COLUMNS)
+    fetches = latest_fetches(responses, _redirect_targets(), *outcome)
+    # Most fetches have no redirect, and then their own domain need not be looked up.
+    origin = F.when(F.size("targets") > 0, text.strip(F.col("url")))
+    return _count_outside_hops(fetches, origin, suffixes).select("url", "fetch_id", "observed_at", *STATUS_COLUMNS)
 
 
-def cross_domain_redirects(responses: DataFrame, suffixes: SuffixList, *columns: Column) -> DataFrame:
-    """Each URL's latest fetch with ``origin_domain``, ``outside_hops``, ``has_redirect`` and any ``columns``.
+def cross_domain_redirects(responses: DataFrame, suffixes: SuffixList) -> DataFrame:
+    """Per URL, the ``origin_domain``, ``outside_hops`` and ``has_redirect`` of its latest fetch.
 
     A hop is outside if it points to another registered domain, even if the chain comes back. A
     location without a host, which includes '//host/path', stays on the host that sent it.
     """
-
-    def redirects(hop: Column) -> Column:
-        return F.col("error_kind").isNull() & hop["status"].between(300, 399) & (hop["location"] != "")
-
-    def target(hop: Column) -> Column:
-        location = text.strip(hop["location"])
-        has_host = urls.netloc(urls.after_scheme(urls.default_scheme(location))) != ""
-        return F.when(has_host, location).otherwise(text.strip(hop["url"]))
-
-    targets = F.transform(F.filter("hops", redirects), target).alias("targets")
-    fetches = _with_domains(latest_fetches(responses, targets, *columns), text.strip(F.col("url")), suffixes)
-    outside_hops = F.size(F.filter("target_domains", lambda domain: domain != F.col("origin_domain")))
-    counted = fetches.withColumn("outside_hops", outside_hops).drop("target_domains")
-    return counted.withColumn("has_redirect", flag(F.col("outside_hops") > 0))
+    counted = _count_outside_hops(latest_fetches(responses, _redirect_targets()), text.strip(F.col("url")), suffixes)
+    return counted.select("url", "origin_domain", "outside_hops", "has_redirect")
 
 
 def classify_status_legacy(responses: DataFrame, suffixes: SuffixList) -> DataFrame:
@@ -76,7 +66,8 @@ def classify_status_legacy(responses: DataFrame, suffixes: SuffixList) -> DataFr
         return ~domain.eqNullSafe(F.col("origin_domain"))
 
     columns = F.transform("hops", target).alias("targets"), F.get("hops", 0).alias("first_hop"), "status", "error_kind"
-    fetches = _with_domains(latest_fetches(responses, *columns), F.col("url"), suffixes)
+    origin = F.when(F.size("targets") > 0, F.col("url"))
+    fetches = _with_domains(latest_fetches(responses, *columns), origin, suffixes)
     answered = F.col("error_kind").isNull()
     leaves_at_once = F.exists(F.slice("target_domains", 1, 1), leaves)
     status = F.when(leaves_at_once, F.col("first_hop.status")).when(answered, F.col("status"))
@@ -136,6 +127,25 @@ def _outcome_columns() -> dict[str, Column]:
     }
 
 
+def _redirect_targets() -> Column:
+    """As ``targets``, the address that each redirect of an answered fetch points to."""
+
+    def redirects(hop: Column) -> Column:
+        return F.col("error_kind").isNull() & hop["status"].between(300, 399) & (hop["location"] != "")
+
+    def target(hop: Column) -> Column:
+        location = text.strip(hop["location"])
+        return F.when(urls.lacks_netloc(location), text.strip(hop["url"])).otherwise(location)
+
+    return F.transform(F.filter("hops", redirects), target).alias("targets")
+
+
+def _count_outside_hops(fetches: DataFrame, origin: Column, suffixes: SuffixList) -> DataFrame:
+    outside_hops = F.size(F.filter("target_domains", lambda domain: domain != F.col("origin_domain")))
+    counted = _with_domains(fetches, origin, suffixes).withColumn("outside_hops", outside_hops)
+    return counted.withColumn("has_redirect", flag(F.col("outside_hops") > 0))
+
+
 def _with_domains(fetches: DataFrame, origin: Column, suffixes: SuffixList) -> DataFrame:
     """Replace the ``targets`` of one fetch per URL by ``origin_domain`` and their ``target_domains``.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from linksieve.functions import text
 from linksieve.operators.joins import join_lookup
-from linksieve.operators.sizing import fits_broadcast, text_bytes
+from linksieve.operators.sizing import fits_broadcast, text_bytes_by
 
 SUSPICIOUS_TLD = "tld"
 LEGACY_TLD = "legacy_tld"
@@ -34,7 +34,7 @@ class Watchlists:
     def from_entries(cls, entries: DataFrame) -> Watchlists:
         """Measure the lists; each is broadcast only if its size allows."""
         kinds = entries.where(F.col("kind").isin(SUSPICIOUS_TLD, LEGACY_TLD, SHORTENER))
-        return cls(entries, dict(kinds.groupBy("kind").agg(text_bytes("entry")).collect()))
+        return cls(entries, text_bytes_by(kinds, "kind", "entry"))
 
     def size(self, kind: str) -> int:
         """About how many bytes the list takes in memory."""

@@ -12,27 +12,39 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-DEFAULT_SETTINGS = {
+# Settings that must be made before the session starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a Python call site for each expression dominates the planning of wide feature tables.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Settings that apply unless the cluster or the caller has made them.
+DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.ui.explainMode": "simple",
     # Rows here cost far more than their bytes suggest, so small shuffles should still use every core.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # The JVM does not compile longer methods, so wider stages are better off without whole-stage code.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.ui.explainMode": "simple",
-    # Recording a Python call site for each expression dominates the planning of wide feature tables.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams keep state per address or fetch, which is more than belongs on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with settings that suit the jobs. None of them changes a result."""
-    builder = SparkSession.builder.appName("linksieve").config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start a session with settings that suit the jobs. Any other session gives the same results."""
+    builder = SparkSession.builder.appName("linksieve").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in DEFAULT_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

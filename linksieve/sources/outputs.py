@@ -63,17 +63,17 @@ class OutputFolder:
         """The name ``<stage>_<yyyyMMdd_HHmmss>[_<input name>]``."""
         return "_".join(part for part in (stage, f"{self.run_time:%Y%m%d_%H%M%S}", input_name) if part)
 
-    def write(self, rows: DataFrame, name: str) -> StoredTable:
-        """Write a table, replacing an earlier one of that name. No rows give a header-only output."""
+    def write(self, rows: DataFrame, name: str, mode: str = "overwrite") -> StoredTable:
+        """Write a table, by default in place of an earlier run's. No rows give a header-only output."""
         location = self.location(name)
         options = CSV_DIALECT if self.file_format == "csv" else {}
-        rows.write.format(self.file_format).options(**options).mode("overwrite").save(location)
+        rows.write.format(self.file_format).options(**options).mode(mode).save(location)
         log.info("Wrote %s", location)
         return StoredTable(rows.sparkSession, location, rows.schema)
 
     def write_stage(self, rows: DataFrame, stage: str, input_name: str | None = None) -> StoredTable:
-        """Write a table under its :meth:`stage_name`."""
-        return self.write(rows, self.stage_name(stage, input_name))
+        """Write a table under its :meth:`stage_name`, which no earlier run may have used."""
+        return self.write(rows, self.stage_name(stage, input_name), mode="errorifexists")
 
     def write_csv_lines(self, header: Sequence[str], lines: DataFrame, name: str) -> str:
         """Write a ``line`` column of ready-made CSV as compressed part files, each headered; return their location."""
@@ -82,7 +82,7 @@ class OutputFolder:
         # The low 33 bits of this id count the rows of a partition, and each partition becomes one file.
         starts_file = F.monotonically_increasing_id().bitwiseAND(2**33 - 1) == 0
         headered = lines.select(F.concat(F.when(starts_file, header_line.getvalue()).otherwise(""), "line"))
-        headered.write.options(maxRecordsPerFile=0, compression="gzip").mode("overwrite").text(location)
+        headered.write.options(maxRecordsPerFile=0, compression="gzip").text(location)
         log.info("Wrote %s", location)
         return location
 

@@ -8,14 +8,14 @@ from linksieve.plans.inputs import DataFolder
 from linksieve.scratch import SHARED_FOLDER_SETTING
 from linksieve.session import build_session
 from tests.brute_force.dataset import Dataset
-from tests.odd_tables import odd_tables, write_tables
+from tests.odd_tables import combine_tables, odd_tables, write_tables
 
 
 def pytest_addoption(parser):
     parser.addoption(
         "--datasets",
-        default="sf0.01,built",
-        help="the datasets to compare queries on: folders in TEST_DATA_DIR, 'built' or 'empty'",
+        default="sf0.01+built",
+        help="the datasets to compare queries on: a folder in TEST_DATA_DIR, 'built', 'empty' or '<folder>+built'",
     )
 
 
@@ -30,8 +30,6 @@ def pytest_generate_tests(metafunc):
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
-        # Short runs on tiny tables never repay the optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         # Half an hour off the UTC hours, so that a result that depends on the zone shows up.
         "spark.sql.session.timeZone": "Asia/Kolkata",
@@ -60,9 +58,10 @@ def given(spark):
 @pytest.fixture(scope="session")
 def dataset(request, built, tmp_path_factory):
     """Each dataset that queries are compared on."""
-    if request.param == "empty":
+    name, _, addition = request.param.partition("+")
+    folder = built.folder if name == "built" else os.path.join(os.environ["TEST_DATA_DIR"], name)
+    if name == "empty":
         write_tables(folder := tmp_path_factory.mktemp("empty"), {})
-        return Dataset(folder)
-    return Dataset(
-        built.folder if request.param == "built" else os.path.join(os.environ["TEST_DATA_DIR"], request.param)
-    )
+    if addition:
+        combine_tables(folder, built.folder, folder := tmp_path_factory.mktemp("combined"))
+    return Dataset(folder)

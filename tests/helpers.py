@@ -39,7 +39,7 @@ def _plain(value):
 
 
 def _order(row):
-    return [f"{value + 0.0:+025.6f}" if isinstance(value, int | float) else repr(value) for value in row]
+    return [f"{value + 0.0:+030.6f}" if isinstance(value, int | float) else repr(value) for value in row]
 
 
 def _same(got, want):

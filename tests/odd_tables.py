@@ -7,6 +7,7 @@ import random
 from datetime import UTC, datetime, timedelta
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -96,6 +97,17 @@ def write_tables(folder, tables):
         pq.write_table(pa.Table.from_pylist(rows, schema), f"{folder}/{name}.parquet")
 
 
+def combine_tables(given_folder, built_folder, folder):
+    """Write the rows of both folders, moving the built ids out of the way and keeping suffix rules unique."""
+    for name in TABLE_SCHEMAS:
+        given, built = (pq.read_table(f"{source}/{name}.parquet") for source in (given_folder, built_folder))
+        if built.field(0).type == pa.int64():
+            built = built.set_column(0, built.field(0), pc.add(built[0], 2**50))
+        if name == "suffix_rules":
+            built = built.filter(pc.invert(pc.is_in(built[0], given[0])))
+        pq.write_table(pa.concat_tables([given.cast(built.schema), built]), f"{folder}/{name}.parquet")
+
+
 def odd_tables(seed=7):
     """Rows by table name. One URL fills about a third of the feeds, lists and fetches."""
     make = _RowMaker(seed)

@@ -88,7 +88,7 @@ def test_graph_with_a_long_chain_a_hub_and_cycles(spark, as_if_large):
     assert_rows(distances, graphs.distances(links, malicious))
 
 
-def test_heavy_domains_among_more_domains_than_the_sketch_holds(spark, built):
+def test_heavy_domains_among_more_domains_than_the_sketch_holds(spark, built, as_if_large):
     site = F.expr("CASE WHEN id % 3 = 0 THEN -1 WHEN id % 999 = 1 THEN -2 WHEN id % 2100 = 2 THEN -3 ELSE id END")
     rows = spark.range(300_000, numPartitions=6).select(F.concat(F.lit("s"), site, F.lit(".test")).alias("url"))
     found = {row["domain_key"]: row["approx_rows"] for row in rows_of(estimates.heavy_domains(rows, built.suffixes))}
