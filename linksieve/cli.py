@@ -17,7 +17,6 @@ from linksieve.collection.pages import collect_responses
 from linksieve.errors import InputError
 from linksieve.models.experiments import Holdout
 from linksieve.operators.cleaning import LABEL_WORDS, Feed, kept_reports
-from linksieve.operators.lexical import LEXICAL_FEATURES
 from linksieve.operators.network import PROFILES
 from linksieve.plans import cleaning, domain_store, features, models, status
 from linksieve.plans.inputs import DataFolder
@@ -272,12 +271,7 @@ def _stream_features(spark: SparkSession, args: Namespace) -> None:
 @_command("stream-score", WATCHED, DATA, *STREAM)
 def _stream_score(spark: SparkSession, args: Namespace) -> None:
     """Score arriving URLs from their text with a forest trained on the data folder's feeds."""
-    data = DataFolder(spark, args.data)
-
-    def train():
-        return models.holdout_from_feeds(data).fit(["forest"], features=LEXICAL_FEATURES)
-
-    lists.stream_score_urls(_stream_run(spark, args), args.folder, data, train)
+    lists.stream_score_urls(_stream_run(spark, args), args.folder, DataFolder(spark, args.data))
 
 
 @_command("query", _option("name", "a function of linksieve.queries, such as reports.liveness_by_label"), DATA, *OUTPUT)

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from linksieve.functions import text, urls
 from linksieve.operators.columns import filter_computed, looked_up
-from linksieve.operators.joins import join_lookup
+from linksieve.operators.joins import counted_hot_keys, join_lookup
 from linksieve.operators.ranking import number_rows
+from linksieve.scratch import store
 
 KEY = "normalized_url"
 REPORT_COLUMNS = ("source", "line_no", "url", "label")
@@ -117,16 +118,22 @@ def clean_sources(reports: DataFrame) -> DataFrame:
     return kept_reports(summarize_keys(drop_invalid_rows(reports)))
 
 
-def conflict_rows(reports: DataFrame, summaries: DataFrame | None = None) -> DataFrame:
-    """Every valid report, repeats included, of an address with contradicting labels."""
+def conflict_rows(reports: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Every valid report, repeats included, of an address with contradicting labels.
+
+    The ``summaries`` must hold each key's number of ``reports``.
+    """
+    conflicts = summaries.where(has_conflict())
+    hot = counted_hot_keys(conflicts, [KEY], F.col("reports"))
     valid = drop_invalid_rows(reports).select(KEY, *REPORT_COLUMNS)
-    summaries = summarize_keys(valid) if summaries is None else summaries
-    return join_lookup(valid, summaries.where(has_conflict()).select(KEY), [KEY], "left_semi")
+    return join_lookup(valid, conflicts.select(KEY), [KEY], "left_semi", hot)
 
 
 def conflict_report(reports: DataFrame) -> DataFrame:
     """The :func:`conflict_rows`, numbered from 1 by key, source and line in ``report_position``."""
-    numbered = number_rows(conflict_rows(reports), CONFLICT_ORDER, "report_position")
+    summaries = summarize_keys(drop_invalid_rows(reports), F.count("*").alias("reports")).drop("first_report")
+    conflicts = store(summaries.where(has_conflict()), "conflicts")
+    numbered = number_rows(conflict_rows(reports, conflicts), CONFLICT_ORDER, "report_position")
     return numbered.select((F.col("report_position") + 1).alias("report_position"), *REPORT_COLUMNS)
 
 
@@ -143,7 +150,7 @@ def counted_summaries(reports: DataFrame, sources: Sequence[int]) -> DataFrame:
             KEY: F.when(is_valid, F.col(KEY)).otherwise(""),
         }
     )
-    counts = []
+    counts = [F.count("*").alias("reports")]
     for source in sources:
         in_source = F.col("source") == source
         counts.append(F.count_if(in_source).alias(f"rows_{source}"))

@@ -41,7 +41,11 @@ def active_urls(cleaned: DataFrame, statuses: DataFrame) -> DataFrame:
     return filter_active(cleaned.join(statuses, "url"))
 
 
+def model_urls(cleaned: DataFrame, responses: DataFrame, suffixes: SuffixList) -> DataFrame:
+    """The active cleaned URLs with label 0 or 1 and their :data:`STATUS_FEATURES`."""
+    return active_urls(cleaned, classify_status(responses, suffixes)).select(*cleaned.columns, *STATUS_FEATURES)
+
+
 def model_rows(cleaned: DataFrame, responses: DataFrame, suffixes: SuffixList, watchlists: Watchlists) -> DataFrame:
-    """The active cleaned URLs with label 0 or 1 and the 70 :data:`MODEL_FEATURES`."""
-    active = active_urls(cleaned, classify_status(responses, suffixes)).select(*cleaned.columns, *STATUS_FEATURES)
-    return lexical_features(active, suffixes, watchlists)
+    """The :func:`model_urls` with all 70 :data:`MODEL_FEATURES`."""
+    return lexical_features(model_urls(cleaned, responses, suffixes), suffixes, watchlists)

@@ -2,34 +2,42 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linksieve.operators.columns import quoted, select_columns
-from linksieve.operators.sizing import fits_one_task
+from linksieve.operators.sizing import fits_one_task, spread
 from linksieve.session import shuffle_partitions
 
-# A key is hot from about 2,000 rows on. Whatever is not among the 1,000 hottest holds less than
-# a thousandth of the rows and is joined without salt.
-_SAMPLE_FRACTION = 0.01
-_MIN_SAMPLED_ROWS = 20
+# Whatever is not among the 1,000 hottest keys holds less than a thousandth of the rows, and is
+# joined without salt.
+_MIN_HOT_ROWS = 2000
 _MAX_HOT_KEYS = 1000
+_SAMPLE_FRACTION = 0.01
 
+AddKeys = Callable[[DataFrame], DataFrame]
 
-def hot_keys(rows: DataFrame, *key_sets: Sequence[str]) -> list[int]:
+
+def hot_keys(rows: DataFrame, *key_sets: Sequence[str], add_keys: AddKeys | None = None) -> list[int]:
     """Hashes of the most frequent values of each set of key columns, from one sample of the rows.
 
-    A null key is a value like any other: all its rows would land in one task too. A stream cannot be
-    sampled, and a very small table need not be.
+    Key columns that ``add_keys`` derives are computed for the sample only. A null key is a value like
+    any other: all its rows would land in one task too. A stream cannot be sampled, and a very small
+    table need not be.
     """
     if rows.isStreaming or fits_one_task(rows):
         return []
+    sample = rows.sample(_SAMPLE_FRACTION, seed=0)
     hashes = F.explode(F.array(*(F.xxhash64(*keys) for keys in key_sets))).alias("key_hash")
-    counts = rows.sample(_SAMPLE_FRACTION, seed=0).select(hashes).groupBy("key_hash").count()
-    hottest = counts.where(F.col("count") >= _MIN_SAMPLED_ROWS).orderBy(F.desc("count")).limit(_MAX_HOT_KEYS)
-    return sorted(row.key_hash for row in hottest.collect())
+    counts = (add_keys(sample) if add_keys else sample).select(hashes).groupBy("key_hash").count()
+    return _hottest(counts, F.col("key_hash"), F.col("count") / _SAMPLE_FRACTION)
+
+
+def counted_hot_keys(counts: DataFrame, keys: Sequence[str], rows: Column) -> list[int]:
+    """:func:`hot_keys` from a table that already holds the number of ``rows`` of each key."""
+    return _hottest(counts, F.xxhash64(*keys), rows)
 
 
 def join_lookup(
@@ -56,16 +64,21 @@ def join_lookup(
     return select_columns(joined, [*rows.columns, *added])
 
 
-def join_lookups(rows: DataFrame, lookups: Mapping[tuple[str, ...], DataFrame]) -> DataFrame:
-    """Left-join several lookups in turn, after one sample of the rows for all their hot keys.
+def join_lookups(rows: DataFrame, add_keys: AddKeys, lookups: Mapping[tuple[str, ...], DataFrame]) -> DataFrame:
+    """Derive key columns and left-join several lookups in turn, after one sample for all their hot keys.
 
-    Each lookup is given under the columns of ``rows`` that match its first columns, and those key
-    columns are dropped once they have served.
+    Each lookup is given under the key columns that match its first columns, and those are dropped
+    once they have served.
     """
-    hot = hot_keys(rows, *lookups)
+    hot, joined = hot_keys(rows, *lookups, add_keys=add_keys), add_keys(spread(rows))
     for on, lookup in lookups.items():
-        rows = join_lookup(rows, lookup.toDF(*on, *lookup.columns[len(on) :]), on, hot=hot).drop(*on)
-    return rows
+        joined = join_lookup(joined, lookup.toDF(*on, *lookup.columns[len(on) :]), on, hot=hot).drop(*on)
+    return joined
+
+
+def _hottest(counts: DataFrame, key_hash: Column, rows: Column) -> list[int]:
+    hot = counts.select(key_hash.alias("key_hash"), rows.alias("rows")).where(F.col("rows") >= _MIN_HOT_ROWS)
+    return sorted(row.key_hash for row in hot.orderBy(F.desc("rows")).limit(_MAX_HOT_KEYS).collect())
 
 
 def _retry_safe_hash(rows: DataFrame) -> Column:

@@ -52,12 +52,14 @@ def v0_domain_features(
     Only a flawless handshake counts. Unknown ages and lifetimes stay null.
     """
     listed = rows.where(F.col("url").isNotNull()).drop(*V0_DOMAIN_FEATURES)
-    routed = with_netloc(route_probes(listed, suffixes, "_"), F.col("url"), "_netloc")
     keys = {
         "_host": F.lower(text.before(F.col("_netloc"), ":")),
         "_dns_name": F.lower(text.strip(text.before(urls.without_scheme_and_www(F.col("url")), "/"))),
     }
-    keyed = select_columns(routed.withColumns(keys), [*listed.columns, "_domain_key", *keys])
+
+    def add_keys(unkeyed: DataFrame) -> DataFrame:
+        routed = with_netloc(route_probes(unkeyed, suffixes, "_"), F.col("url"), "_netloc")
+        return select_columns(routed.withColumns(keys), [*listed.columns, "_domain_key", *keys])
 
     is_flawless = (F.col("has_ssl_errors") == 0) & F.col("ssl_expiry_days").isNotNull()
     certificates = tls_features(tls_handshakes.where(F.col("port") == DEFAULT_TLS_PORT)).where(is_flawless)
@@ -67,7 +69,7 @@ def v0_domain_features(
         ("_domain_key",): registrations.select("domain", *WHOIS_FEATURES),
         ("_dns_name",): dns_features(dns_records, V0_DNS_COUNTS).drop("observed_at"),
     }
-    ordered = select_columns(join_lookups(keyed, lookups), [*listed.columns, *V0_DOMAIN_FEATURES])
+    ordered = select_columns(join_lookups(listed, add_keys, lookups), [*listed.columns, *V0_DOMAIN_FEATURES])
     return fill_network_defaults(ordered, V0_DOMAIN_FEATURES, fill_unknown=False)
 
 

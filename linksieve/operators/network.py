@@ -27,7 +27,6 @@ from linksieve.operators.responses import (
     fetch_features,
     response_features,
 )
-from linksieve.operators.sizing import spread
 from linksieve.operators.status import liveness
 from linksieve.scratch import store
 from linksieve.session import concurrently
@@ -143,16 +142,19 @@ def attach_network(
     the features of their fetch.
     """
     listed = rows.where(F.col("url").isNotNull()).drop(*features)
-    keyed = route_probes(spread(listed), suffixes, "_").select(
-        *map(quoted, listed.columns),
-        "_tls_host",
-        "_tls_port",
-        F.when(F.col("_probe_domain") == 1, F.col("_domain_key")).alias("_domain"),
-        (F.col("url") if fetch_gate is None else F.when(fetch_gate, F.col("url"))).alias("_url"),
-    )
+
+    def add_keys(unkeyed: DataFrame) -> DataFrame:
+        return route_probes(unkeyed, suffixes, "_").select(
+            *map(quoted, listed.columns),
+            "_tls_host",
+            "_tls_port",
+            F.when(F.col("_probe_domain") == 1, F.col("_domain_key")).alias("_domain"),
+            (F.col("url") if fetch_gate is None else F.when(fetch_gate, F.col("url"))).alias("_url"),
+        )
+
     # The widest lookup comes last, so that its columns go through no further shuffle.
     lookups = {("_tls_host", "_tls_port"): observed.hosts, ("_domain",): observed.domains, ("_url",): observed.urls}
-    ordered = select_columns(join_lookups(keyed, lookups), [*listed.columns, *features])
+    ordered = select_columns(join_lookups(listed, add_keys, lookups), [*listed.columns, *features])
     return fill_network_defaults(ordered, features, fill_unknown)
 
 

@@ -1,7 +1,7 @@
 """The graph that redirects draw between registered domains: its groups and its ways to malicious domains.
 
 Both algorithms rewrite a table of links until it stops changing. Every pass is written to the
-shared folder, no pass adds links, and the links of a hub are salted across tasks.
+shared folder, the table stays about its size, and the links of a hub are salted across tasks.
 """
 
 from __future__ import annotations
@@ -11,11 +11,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linksieve.functions.text import flag
 from linksieve.operators.columns import filter_computed
 from linksieve.operators.domains import SuffixList, route_probes, with_address_domain
 from linksieve.operators.joins import hot_keys, join_lookup
 from linksieve.scratch import store
 
+# Shortcuts along a cycle double in length with every pass; no shortest way is this long.
+_MAX_DISTANCE = 2**31 - 1
+
 
 def redirect_links(responses: DataFrame, suffixes: SuffixList) -> DataFrame:
     """The distinct ``(origin, target)`` pairs of lower-cased domains that follow each other in an answered fetch."""
@@ -108,10 +112,11 @@ def _contract_stars(edges: DataFrame, hot: Sequence[int]) -> DataFrame:
 def _relax_routes(routes: DataFrame, hot: Sequence[int]) -> DataFrame:
     """Extend every link by its target's best way, and replace or drop links that lead on in at most one way."""
     origin, target, distance = F.col("origin"), F.col("target"), F.col("distance")
-    best, onward, exits = F.col("best"), F.col("onward"), F.col("exits")
+    exit_link = F.when(target.isNotNull(), F.struct(target, distance))
     ahead = routes.groupBy(origin.alias("target")).agg(
         F.min(F.when(target.isNull(), F.struct(distance, "nearest_malicious"))).alias("best"),
-        F.min(F.when(target.isNotNull(), F.struct(distance, target))).alias("onward"),
+        F.min(exit_link).alias("first_exit"),
+        F.max(exit_link).alias("last_exit"),
         F.count(target).alias("exits"),
     )
 
@@ -119,19 +124,21 @@ def _relax_routes(routes: DataFrame, hot: Sequence[int]) -> DataFrame:
         fields = {"target": to, "distance": length, "nearest_malicious": nearest, "changed": changed}
         return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
 
-    # No way through a malicious domain can beat stopping there.
-    leads_on = ~best["distance"].eqNullSafe(0)
-    carried = (
-        F.when(target.isNull() | (leads_on & (exits > 1)), route(target, distance, F.col("nearest_malicious")))
-        .when(leads_on & (onward["target"] != origin), route(onward["target"], F.try_add(distance, onward["distance"])))
-    )
+    # Going on from a malicious domain never helps, and neither does going straight back.
+    best, first_exit, last_exit = F.col("best"), F.col("first_exit"), F.col("last_exit")
+    leads_back = (first_exit["target"] == origin) | (last_exit["target"] == origin)
+    ways_on = F.when(best["distance"] == 0, 0).otherwise(F.col("exits") - flag(leads_back))
+    onward = F.when(first_exit["target"] == origin, last_exit).otherwise(first_exit)
+    unchanged = route(target, distance, F.col("nearest_malicious"))
+    shortcut = route(onward["target"], distance + onward["distance"])
+    carried = F.when(target.isNull() | (ways_on > 1), unchanged).when(ways_on == 1, shortcut)
     extended = F.when(best.isNotNull(), route(None, distance + best["distance"], best["nearest_malicious"], True))
     # On a tie the route that was already there wins, so ``changed`` survives only on an improvement.
     shortest = F.min(F.struct(distance, "nearest_malicious", "changed")).alias("shortest")
     return (
         join_lookup(routes, ahead, ["target"], hot=hot)
         .select(origin, F.inline(F.array(carried, extended)))
-        .where(distance.try_cast("int").isNotNull())
+        .where(distance <= _MAX_DISTANCE)
         .groupBy(origin, target)
         .agg(shortest)
         .select(origin, target, "shortest.*")

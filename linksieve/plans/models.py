@@ -14,12 +14,15 @@ from linksieve.models.evaluation import MODELS
 from linksieve.models.experiments import Holdout, cross_validate, evaluate_holdout
 from linksieve.models.explanations import explain_array, prediction_columns, rank_features
 from linksieve.models.scaling import select_features
+from linksieve.models.splits import holdout_split
 from linksieve.operators import datasets
 from linksieve.operators.columns import quoted
 from linksieve.operators.legacy_lexical import V1_FEATURES
 from linksieve.operators.legacy_network import V0_ALL_FEATURES
+from linksieve.operators.lexical import lexical_features
+from linksieve.operators.network import network_features
 from linksieve.plans.inputs import DataFolder
-from linksieve.scratch import store
+from linksieve.scratch import materialize, store
 from linksieve.session import concurrently
 from linksieve.sources.outputs import OutputFolder, StoredTable
 from linksieve.sources.tables import LIST_COLUMN_TYPES, scan_url_table
@@ -29,10 +32,16 @@ SAMPLE_ROWS = 20
 _FEATURE_TYPES = dict.fromkeys((*datasets.FEATURE_SETS["all"], *V1_FEATURES, *V0_ALL_FEATURES), "double")
 
 
-def holdout_from_feeds(data: DataFolder) -> Holdout:
-    """Clean the feeds, keep the active URLs, add their 70 model features and split them."""
-    rows = datasets.model_rows(data.cleaned, data.responses, data.suffixes, data.watchlists)
-    return Holdout.of(rows, datasets.MODEL_FEATURES, datasets.ROW_ID)
+def holdout_from_feeds(data: DataFolder, with_network: bool = False) -> Holdout:
+    """Clean the feeds, split the active URLs and add their 70 model features, or 124 ``with_network``.
+
+    The split comes first, while the rows are still narrow.
+    """
+    active = store(datasets.model_urls(data.cleaned, data.responses, data.suffixes), "active-urls")
+    rows, features = holdout_split(active, datasets.ROW_ID), datasets.MODEL_FEATURES
+    if with_network:
+        rows, features = network_features(rows, data.observations, data.suffixes), datasets.FEATURE_SETS["all"]
+    return Holdout(materialize(lexical_features(rows, data.suffixes, data.watchlists)), features, datasets.ROW_ID)
 
 
 def holdout_from_table(spark: SparkSession, location: str, ids: Sequence[str] = ("url", "label")) -> Holdout:

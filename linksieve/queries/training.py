@@ -77,9 +77,7 @@ def cross_validate_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether network features improve on URL text alone: one forest's measures per feature set."""
-    data = DataFolder(spark, data_dir)
-    rows = datasets.feature_dataset(data.cleaned, data.observations, data.suffixes, data.watchlists)
-    holdout = Holdout.of(datasets.filter_active(rows).drop("url", "error"), FEATURE_SETS["all"], ROW_ID)
+    holdout = jobs.holdout_from_feeds(DataFolder(spark, data_dir), with_network=True)
     return experiments.compare_feature_sets(holdout, FEATURE_SETS)
 
 

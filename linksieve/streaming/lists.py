@@ -2,30 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 
-from linksieve.models.ensemble import Classifiers
+from linksieve.models.ensemble import Classifiers, ModelSettings
 from linksieve.models.evaluation import prob_and_pred
-from linksieve.operators.lexical import lexical_features
+from linksieve.operators.lexical import LEXICAL_FEATURES, lexical_features
 from linksieve.operators.network import ObservedFeatures, attach_network
 from linksieve.plans.inputs import DataFolder
+from linksieve.plans.models import holdout_from_feeds
 from linksieve.sources.schemas import TABLE_SCHEMAS
 from linksieve.streaming.runner import StreamRun
 
 
-def stream_score_urls(run: StreamRun, lists_folder: str, data: DataFolder, train: Callable[[], Classifiers]) -> None:
+def stream_score_urls(
+    run: StreamRun, lists_folder: str, data: DataFolder, settings: ModelSettings = ModelSettings()
+) -> None:
     """Append the ``prob`` and ``pred`` of every listed URL, from its text alone, to the result.
 
-    ``train`` must fit a forest on lexical features. It is called only before the first run; the forest
+    Before the first run, a forest is trained on the lexical features of the data folder's feeds. It
     is stored beside the result, so a resumed stream goes on with the same model.
     """
     model_folder = f"{run.folder}/model"
     if Classifiers.is_saved(run.spark, model_folder):
         forest = Classifiers.load(run.spark, model_folder)
     else:
-        forest = train()
+        forest = holdout_from_feeds(data).fit(["forest"], settings, LEXICAL_FEATURES)
         forest.save(run.spark, model_folder)
     listed = run.read(lists_folder, TABLE_SCHEMAS["url_lists"]).select("entry_id", "url")
     scored = forest.score(lexical_features(listed, data.suffixes, data.watchlists))

@@ -19,6 +19,7 @@ def as_if_large(spark, monkeypatch):
     """Treat small tables as large ones: sample them for hot keys, and let Spark broadcast and coalesce nothing."""
     monkeypatch.setattr(sizing, "SMALLEST_SPLIT_BYTES", 0)
     monkeypatch.setattr(joins, "_SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr(joins, "_MIN_HOT_ROWS", 20)
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     for name, value in settings.items():
         spark.conf.set(name, value)
@@ -77,6 +78,7 @@ def test_graph_with_a_long_chain_a_hub_and_cycles(spark, as_if_large):
     names = [f"d{number}" for number in rng.sample(range(10_000), 700)]
     chain, spokes, tangle, loop = names[:300], names[300:500], names[500:690], names[690:]
     links = {*zip(chain, chain[1:]), *zip(loop, loop[1:] + loop[:1])}
+    links |= {*zip(chain[1:150], chain)}
     links |= {(spoke, spokes[0]) for spoke in spokes[1:]} | {(spokes[0], tangle[0])}
     links |= {tuple(rng.sample(tangle, 2)) for _ in range(280)}
     malicious = {chain[-1], *tangle[:12], "unlinked"}

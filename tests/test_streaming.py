@@ -8,8 +8,7 @@ import pytest
 
 from linksieve.models.ensemble import Classifiers, ModelSettings
 from linksieve.models.trees import ForestSettings
-from linksieve.operators.lexical import LEXICAL_FEATURES, lexical_features
-from linksieve.plans.models import holdout_from_feeds
+from linksieve.operators.lexical import lexical_features
 from linksieve.queries import cleaning_sql
 from linksieve.streaming import feeds, fetches, lists
 from linksieve.streaming.runner import StreamRun
@@ -88,14 +87,9 @@ def test_progress_counts_each_fetch_once(built, run, deliver):
 
 
 def test_each_url_is_scored_once_by_the_stored_model(spark, built, run, deliver):
-    def train():
-        return holdout_from_feeds(built).fit(
-            ["forest"], ModelSettings(forest=ForestSettings(trees=5)), LEXICAL_FEATURES
-        )
-
-    lists.stream_score_urls(run, deliver("url_lists", 0), built, train)
+    lists.stream_score_urls(run, deliver("url_lists", 0), built, ModelSettings(ForestSettings(trees=5)))
     forget_last_commit(run)
-    lists.stream_score_urls(run, deliver("url_lists", 1, 2), built, lambda: pytest.fail("trained again"))
+    lists.stream_score_urls(run, deliver("url_lists", 1, 2), built, ModelSettings(ForestSettings(trees=2, seed=1)))
     features = lexical_features(built.read("url_lists"), built.suffixes, built.watchlists)
     batch = Classifiers.load(spark, f"{run.folder}/model").score(features)
     assert_rows(
