@@ -2,7 +2,7 @@
 
 import math
 from collections import defaultdict
-from functools import cached_property
+from functools import cache, cached_property
 
 import duckdb
 import pyarrow.parquet as pq
@@ -78,6 +78,7 @@ class Dataset:
     def status(self, url):
         return observations.status(url, self.fetches.get(url), self.rules)
 
+    @cache
     def dns(self, domain, own_policies=False):
         return observations.dns(domain, self.dns_records.get(domain, []), own_policies)
 
