@@ -7,11 +7,18 @@ import shutil
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linksieve.session import overridden
+from linksieve.sources.files import hadoop_path
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _setup_lock = threading.Lock()
 
@@ -26,7 +33,7 @@ def shared_folder(spark: SparkSession) -> str:
         checkpoints = context.getCheckpointDir()
         folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or checkpoints
         if folder is None:
-            if not context.master.startswith("local"):
+            if context.master.partition("[")[0] != "local":
                 raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
             folder = tempfile.mkdtemp(prefix="linksieve-")
             atexit.register(shutil.rmtree, folder, ignore_errors=True)
@@ -46,12 +53,44 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def store(rows: DataFrame, purpose: str) -> DataFrame:
+def store(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once and cut their lineage by writing them to the shared folder as Parquet.
 
     Unlike a checkpoint, the result has true size statistics and supports column pruning, which
-    matters to loops and to tables that are read in several ways.
+    matters to loops and to tables that are read in several ways. A ``partition_by`` column comes last.
     """
-    location = new_folder(rows.sparkSession, purpose)
-    rows.write.parquet(location)
+    return _write_and_read(rows, new_folder(rows.sparkSession, purpose), partition_by)
+
+
+@dataclass(frozen=True)
+class Workspace:
+    """Where a job of several steps keeps its tables. A step's shuffle files go as soon as its table is written."""
+
+    folder: str
+
+    def step(self, rows: DataFrame) -> DataFrame:
+        """Compute a table that only later steps of the job read."""
+        with overridden(rows.sparkSession, _SHUFFLE_CLEANUP_SETTING, "true"):
+            return _write_and_read(rows, f"{self.folder}/{uuid.uuid4().hex}")
+
+    def result(self, rows: DataFrame) -> DataFrame:
+        """Compute a table that outlives the job."""
+        with overridden(rows.sparkSession, _SHUFFLE_CLEANUP_SETTING, "true"):
+            return _write_and_read(rows, f"{self.folder}-{uuid.uuid4().hex[:8]}")
+
+
+@contextmanager
+def workspace(spark: SparkSession, purpose: str) -> Iterator[Workspace]:
+    """Make a new folder inside the shared folder, and remove that one folder when the job ends."""
+    folder = new_folder(spark, purpose)
+    file_system, path = hadoop_path(spark, folder)
+    file_system.mkdirs(path)
+    try:
+        yield Workspace(folder)
+    finally:
+        file_system.delete(path, True)
+
+
+def _write_and_read(rows: DataFrame, location: str, partition_by: str | None = None) -> DataFrame:
+    rows.write.parquet(location, partitionBy=partition_by, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(location)

@@ -19,7 +19,7 @@ class FolderEntry(NamedTuple):
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder is there."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = hadoop_path(spark, location)
     return file_system.exists(path)
 
 
@@ -31,7 +31,7 @@ def require_exists(spark: SparkSession, location: str) -> None:
 
 def list_folder(spark: SparkSession, folder: str) -> list[FolderEntry]:
     """The entries directly inside a folder; none if the folder does not exist."""
-    file_system, path = _resolve(spark, folder)
+    file_system, path = hadoop_path(spark, folder)
     if not file_system.exists(path):
         return []
     return [
@@ -45,6 +45,7 @@ def stem(location: str) -> str:
     return location.rstrip("/").rpartition("/")[2].removesuffix(".csv").removesuffix(".parquet")
 
 
-def _resolve(spark: SparkSession, location: str):
+def hadoop_path(spark: SparkSession, location: str):
+    """The Hadoop ``FileSystem`` and ``Path`` of a location."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
