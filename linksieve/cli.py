@@ -16,11 +16,12 @@ from linksieve.collection.lookups import LookupClients, collect_domain_records
 from linksieve.collection.pages import collect_responses
 from linksieve.errors import InputError
 from linksieve.models.experiments import Holdout
-from linksieve.operators.cleaning import LABEL_WORDS, Feed, kept_reports
+from linksieve.operators.cleaning import Feed, kept_reports
 from linksieve.operators.network import PROFILES
 from linksieve.plans import cleaning, domain_store, features, models, status
 from linksieve.plans.inputs import DataFolder
 from linksieve.session import build_session
+from linksieve.settings import read_label_words
 from linksieve.sources import lookup_lists
 from linksieve.sources.lists import ListFolder
 from linksieve.sources.outputs import FILE_FORMATS, OutputFolder
@@ -78,11 +79,13 @@ OUTPUT = (
     _option("--output", "the folder to write to", required=True),
     _option("--format", "the format of the outputs", choices=FILE_FORMATS, default="csv"),
 )
+LABEL_WORDS = _option("--label-words", "a file of 'word = label' lines for the feed with labels in words")
 FEEDS = (
     _option("primary", "the feed with numeric labels, which has priority"),
     _option("secondary", "the feed with labels in words"),
     _option("--primary-columns", "its URL and label columns", nargs=2, default=["URL", "label"]),
     _option("--secondary-columns", "its URL and label columns", nargs=2, default=["url", "type"]),
+    LABEL_WORDS,
 )
 LIMITS = (
     _option("--in-flight", "requests at a time per worker", type=int, default=Limits.in_flight),
@@ -92,6 +95,7 @@ LIMITS = (
 MODEL_INPUT = (
     _option("input", "a feature table, or with --from-feeds a data folder"),
     _option("--from-feeds", "clean and featurise the data folder's feeds first", action="store_true"),
+    LABEL_WORDS,
 )
 STREAM = (
     _option("--output", "the folder for the result and the recorded progress", required=True),
@@ -244,10 +248,11 @@ def _explain(spark: SparkSession, args: Namespace) -> None:
     models.run_explanation(_holdout(spark, args), _output(args))
 
 
-@_command("stream-clean", *FEEDS[:2], *STREAM)
+@_command("stream-clean", *FEEDS[:2], LABEL_WORDS, *STREAM)
 def _stream_clean(spark: SparkSession, args: Namespace) -> None:
     """Keep a cleaned dataset current as Parquet files arrive in the two feeds' folders."""
-    feeds.stream_clean_sources(_stream_run(spark, args), args.primary, args.secondary)
+    words = read_label_words(args.label_words)
+    feeds.stream_clean_sources(_stream_run(spark, args), args.primary, args.secondary, words)
 
 
 @_command("stream-status", WATCHED, DATA, *STREAM)
@@ -268,10 +273,11 @@ def _stream_features(spark: SparkSession, args: Namespace) -> None:
     lists.featurize_new_files(_stream_run(spark, args), args.folder, DataFolder(spark, args.data), pattern=args.pattern)
 
 
-@_command("stream-score", WATCHED, DATA, *STREAM)
+@_command("stream-score", WATCHED, DATA, LABEL_WORDS, *STREAM)
 def _stream_score(spark: SparkSession, args: Namespace) -> None:
     """Score arriving URLs from their text with a forest trained on the data folder's feeds."""
-    lists.stream_score_urls(_stream_run(spark, args), args.folder, DataFolder(spark, args.data))
+    data = DataFolder(spark, args.data, read_label_words(args.label_words))
+    lists.stream_score_urls(_stream_run(spark, args), args.folder, data)
 
 
 @_command("query", _option("name", "a function of linksieve.queries, such as reports.liveness_by_label"), DATA, *OUTPUT)
@@ -289,7 +295,8 @@ def _output(args: Namespace) -> OutputFolder:
 
 
 def _feeds(args: Namespace) -> dict[str, Feed]:
-    return {args.primary: Feed(1, *args.primary_columns), args.secondary: Feed(2, *args.secondary_columns, LABEL_WORDS)}
+    secondary = Feed(2, *args.secondary_columns, read_label_words(args.label_words))
+    return {args.primary: Feed(1, *args.primary_columns), args.secondary: secondary}
 
 
 def _limits(args: Namespace) -> Limits:
@@ -298,7 +305,7 @@ def _limits(args: Namespace) -> Limits:
 
 def _holdout(spark: SparkSession, args: Namespace) -> Holdout:
     if args.from_feeds:
-        return models.holdout_from_feeds(DataFolder(spark, args.input))
+        return models.holdout_from_feeds(DataFolder(spark, args.input, read_label_words(args.label_words)))
     return models.holdout_from_table(spark, args.input)
 
 

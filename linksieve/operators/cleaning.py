@@ -27,9 +27,6 @@ SUMMARY_SCHEMA = (
     " first_report struct<source: int, line_no: bigint, url: string, label: int>"
 )
 
-# The words that the secondary feed uses for its labels.
-LABEL_WORDS = {"legitimate": 0, "phishing": 1}
-
 
 @dataclass(frozen=True)
 class Feed:
@@ -45,10 +42,6 @@ class Feed:
     label_words: Mapping[str, int] | None = None
 
 
-PRIMARY_FEED = Feed(1)
-SECONDARY_FEED = Feed(2, label_column="url_type", label_words=LABEL_WORDS)
-
-
 def coerce_labels(label: Column) -> Column:
     """Label text as an integer if it spells a whole 32-bit number, such as '1.0' or '+1'; else null."""
     number = text.decimal_number(label)

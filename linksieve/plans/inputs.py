@@ -2,24 +2,37 @@
 
 from __future__ import annotations
 
-from dataclasses import fields
+from collections.abc import Mapping
+from dataclasses import dataclass, fields
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from linksieve.operators import cleaning
-from linksieve.operators.cleaning import PRIMARY_FEED, SECONDARY_FEED
+from linksieve.operators.cleaning import Feed
 from linksieve.operators.domains import SuffixList
 from linksieve.operators.network import Observations
 from linksieve.operators.watchlists import Watchlists
+from linksieve.settings import read_label_words
 from linksieve.sources.tables import Tables
 
-FEED_TABLES = {"primary_feed": PRIMARY_FEED, "secondary_feed": SECONDARY_FEED}
 
+def feed_tables(label_words: Mapping[str, int] | None = None) -> dict[str, Feed]:
+    """How to read each feed table, given the words that the secondary one uses; by default the packaged setting."""
+    secondary = Feed(2, label_column="url_type", label_words=label_words or read_label_words())
+    return {"primary_feed": Feed(1), "secondary_feed": secondary}
 
+
+@dataclass(frozen=True)
 class DataFolder(Tables):
     """A folder of input tables, with each prepared on first use. A table that a job does not use may be absent."""
 
+    label_words: Mapping[str, int] | None = None
+
+    @cached_property
+    def feeds(self) -> dict[str, Feed]:
+        return feed_tables(self.label_words)
+
     @cached_property
     def suffixes(self) -> SuffixList:
         return SuffixList.from_rules(self.read("suffix_rules"))
@@ -39,7 +52,7 @@ class DataFolder(Tables):
     @cached_property
     def reports(self) -> DataFrame:
         """The harmonised rows of both feeds."""
-        feeds = (cleaning.harmonize_source(self.read(name), feed) for name, feed in FEED_TABLES.items())
+        feeds = (cleaning.harmonize_source(self.read(name), feed) for name, feed in self.feeds.items())
         return cleaning.union_sources(feeds)
 
     @cached_property

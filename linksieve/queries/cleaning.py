@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linksieve.operators import cleaning
 from linksieve.plans import cleaning as jobs
-from linksieve.plans.inputs import FEED_TABLES, DataFolder
+from linksieve.plans.inputs import DataFolder
 from linksieve.queries.common import INCREMENT_START, fresh_output
 
 
@@ -38,8 +38,9 @@ def conflict_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of each source that survive each cleaning step."""
-    sources = [feed.source for feed in FEED_TABLES.values()]
-    return cleaning.cleaning_funnel(cleaning.counted_summaries(DataFolder(spark, data_dir).reports, sources), sources)
+    data = DataFolder(spark, data_dir)
+    sources = [feed.source for feed in data.feeds.values()]
+    return cleaning.cleaning_funnel(cleaning.counted_summaries(data.reports, sources), sources)
 
 
 def shared_urls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +58,7 @@ def merge_feed_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
 
     def reports(wanted: Column) -> DataFrame:
-        feeds = (cleaning.harmonize_source(data.read(name).where(wanted), feed) for name, feed in FEED_TABLES.items())
+        feeds = (cleaning.harmonize_source(data.read(name).where(wanted), feed) for name, feed in data.feeds.items())
         return cleaning.union_sources(feeds)
 
     is_new = F.col("reported_at").isNotNull() & (F.col("reported_at") >= INCREMENT_START)
@@ -70,4 +71,4 @@ def merge_feed_increment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _feeds(spark: SparkSession, data_dir: str) -> dict[str, cleaning.Feed]:
     data = DataFolder(spark, data_dir)
-    return {data.location(name): feed for name, feed in FEED_TABLES.items()}
+    return {data.location(name): feed for name, feed in data.feeds.items()}

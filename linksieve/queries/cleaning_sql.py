@@ -1,5 +1,9 @@
 """The cleaning queries in DuckDB SQL, written step by step rather than for speed."""
 
+from linksieve.settings import read_label_words
+
+_LABEL_CASES = " ".join(f"WHEN $${word}$$ THEN {label}" for word, label in read_label_words().items())
+
 TRIM = r"'^[\t-\r\x1c-\x1f\x85\p{Z}]+|[\t-\r\x1c-\x1f\x85\p{Z}]+$', '', 'g'"
 
 _HARMONIZED = rf"""
@@ -14,7 +18,7 @@ feeds AS (
     FROM numbered
     UNION ALL
     SELECT 2, line_no, url,
-           CASE lower(regexp_replace(url_type, {TRIM})) WHEN 'legitimate' THEN 0 WHEN 'phishing' THEN 1 END,
+           CASE lower(regexp_replace(url_type, {TRIM})) {_LABEL_CASES} END,
            reported_at
     FROM secondary_feed
 ),

@@ -2,26 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linksieve.operators import cleaning
-from linksieve.operators.cleaning import KEY, PRIMARY_FEED, SECONDARY_FEED
+from linksieve.operators.cleaning import KEY
+from linksieve.plans.inputs import feed_tables
 from linksieve.sources.keyed_table import KeyedTable
 from linksieve.sources.schemas import TABLE_SCHEMAS
 from linksieve.streaming.runner import StreamRun
 
 
-def stream_clean_sources(run: StreamRun, primary_folder: str, secondary_folder: str) -> None:
+def stream_clean_sources(
+    run: StreamRun, primary_folder: str, secondary_folder: str, label_words: Mapping[str, int] | None = None
+) -> None:
     """Summarise every address over all batches and store the summaries that each batch changes.
 
     There is no watermark: a contradicting label withdraws an address however late it comes.
     """
     reports = cleaning.union_sources(
-        [
-            cleaning.harmonize_source(run.read(primary_folder, TABLE_SCHEMAS["primary_feed"]), PRIMARY_FEED),
-            cleaning.harmonize_source(run.read(secondary_folder, TABLE_SCHEMAS["secondary_feed"]), SECONDARY_FEED),
-        ]
+        cleaning.harmonize_source(run.read(folder, TABLE_SCHEMAS[table]), feed)
+        for folder, (table, feed) in zip((primary_folder, secondary_folder), feed_tables(label_words).items())
     )
     summaries = cleaning.summarize_keys(cleaning.drop_invalid_rows(reports), F.count("*").alias("reports"))
     run.for_each_batch(summaries, lambda changed, _: _table(run).upsert(changed))

@@ -12,10 +12,12 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from linksieve.settings import read_label_words
 from linksieve.sources.schemas import TABLE_SCHEMAS
 
 NOON = datetime(2025, 5, 31, 12, tzinfo=UTC)
 NAN, INFINITY = float("nan"), float("inf")
+LABEL_WORD = {label: word for word, label in read_label_words().items()}
 HOT_URL = "https://hot.pages.test/login"
 
 SUFFIX_RULES = "test xa co.xa *.xc !www.xc *.town.xg !city.town.xg pvt.k12.north.xe a.*.xm прим".split()
@@ -78,7 +80,7 @@ EXPIRIES = [
 
 UPLOADS = {
     "first.csv": [b"", b"\xff", b'\xef\xbb\xbf"label",URL,URL', b'1,"a,""b""\nc",x', b"NA,None", b'"",\\', b"", b"0"],
-    "second.csv": [b"url,note,type", b'"null",,phishing', b"a\xe9\xf0\x9f.\xed\xa0\x80t\xef\xbf\xbd\xc3\xa9,,x", b","],
+    "second.csv": [b"url,note,type", b'"null",,malicious', b"a\xe9\xf0\x9f.\xed\xa0\x80t\xef\xbf\xbd\xc3\xa9,,x", b","],
     "padded.csv": [b"label,URL", b"1, a ,b,c", b" "],
     "both.csv": [b"url,type,URL,label", b"a,b,c,d", b"a,b,c,d"],
     "no_urls.csv": [b"note,url", b"x,NaN", b"y"],
@@ -162,7 +164,7 @@ class _RowMaker(random.Random):
         return line_no, self.maybe(self.url()), self.maybe(label), None, self.maybe(self.instant())
 
     def secondary_report(self, line_no):
-        word = self.one_of("legitimate", "phishing", "phishing", " PHISHING\t", "1", "", None)
+        word = self.one_of(LABEL_WORD[0], LABEL_WORD[1], LABEL_WORD[1], f" {LABEL_WORD[1].upper()}\t", "1", "", None)
         return line_no, self.maybe(self.url()), word, self.maybe(self.instant())
 
     def list_row(self, entry_id, url):

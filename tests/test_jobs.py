@@ -26,7 +26,7 @@ PRIMARY = (
     b"\xef\xbb\xbfURL,note,label\r\nhttps://www.a.com/,\xff,1\r\nHTTP://A.com,,1\r\nb.org,,0\r\nhttps://,,1\r\n"
     b'NA,,1\r\nc.net,,x\r\n" d.io/""P"",// ",,1.0\r\n'
 )
-SECONDARY = b"url,type\na.com, Phishing \nhttp://b.org/,phishing\ne.co.uk,legitimate\nf.com,unknown\n"
+SECONDARY = b"url,type\na.com, Malicious \nhttp://b.org/,malicious\ne.co.uk,legitimate\nf.com,unknown\n"
 
 
 def run(*arguments):
@@ -60,7 +60,8 @@ def only(folder, pattern):
 
 @pytest.fixture
 def feeds(spark, tmp_path):
-    return put(tmp_path / "primary.csv", PRIMARY), put(tmp_path / "secondary.csv", SECONDARY)
+    words = put(tmp_path / "words.toml", "legitimate = 0\nMalicious = 1\n")
+    return put(tmp_path / "primary.csv", PRIMARY), put(tmp_path / "secondary.csv", SECONDARY), "--label-words", words
 
 
 def test_cleaning_writes_disjoint_sources_and_conflicts(feeds, tmp_path, caplog):
@@ -105,6 +106,7 @@ def test_missing_inputs_and_columns_are_reported(feeds, built, tmp_path, caplog)
     failures = {
         "Input not found": ("clean", tmp_path / "absent.csv", feeds[1], *places[2:]),
         "has no column 'URL', 'label'": ("clean", feeds[1], feeds[0], *places[2:]),
+        "Cannot read the label words": ("clean", *feeds[:3], tmp_path / "absent.toml", *places[2:]),
         "has no column 'label'": ("status", feeds[1], *places),
         "has no column 'url'": ("network", feeds[0], *places),
         "has no column 'http_status'": ("network", feeds[1], "--profile", "legacy", *places),
