@@ -209,4 +209,4 @@ def _match_by_shuffle(documents: DataFrame, items: DataFrame, window_words: int,
     rows = join_lookup(keyed, matches, [key], hot=counted_hot_keys(keyed.groupBy(key).count(), [key], F.col("count")))
     rows = append_computed(rows, lambda texts: structs(n_words=_split(texts).counts), ["text"], "n_words bigint")
     added = {name: F.coalesce(F.col(found)[name], F.array()) for name in ("hit_words", "item_ids")}
-    return with_columns(rows, added).drop(found)
+    return with_columns(rows, added).drop(key, found)

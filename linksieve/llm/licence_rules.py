@@ -45,7 +45,7 @@ LEGAL_TERMS = (
 )
 
 _GRANT = r"(?:licensed|released|distributed|available|published|provided|covered|governed) (?:\w+ ){0,3}?(?:under|by)"
-_LATER = r"(?=.*(?:or later|any later version))"
+_LATER = r"(?=.{0,120}(?:or later|any later version))"
 
 _GNU_FAMILIES = {
     "agpl": r"(?:affero general public license|agpl)",
@@ -93,7 +93,7 @@ SENTENCES = (
     Sentence("mit-grant", r"permission is hereby granted free of charge to any person obtaining a copy"),
     Sentence("mit-condition", r"above copyright notice and this permission notice .{0,40}shall be included"),
     Sentence("mit-warranty", r"software is provided as is without warranty of any kind"),
-    Sentence("isc-grant", r"permission to use copy modify and (?:or )?distribute this software .*provided that"),
+    Sentence("isc-grant", r"permission to use copy modify and (?:or )?distribute this software .{0,120}provided that"),
     Sentence("zero-bsd-grant", r"permission to use copy modify and (?:or )?distribute this software for any purpose"),
     Sentence("isc-warranty", r"software is provided as is and .{0,60}disclaims? all warranties"),
     Sentence("bsd-grant", r"redistribution and use in source and binary forms"),

@@ -22,7 +22,7 @@ _LEGAL_TERM = "(?i)" + "|".join(term.replace(" ", r"\s++") for term in LEGAL_TER
 _COMMENT_MARKS = r"(?m)^[ \t]*+(?:[/*#;%>]++|--)"
 # Such lines often have no full stop, and would run into the next sentence.
 _ONE_LINE_STATEMENTS = r"(?m)^[ \t]*+(?:(?i:copyright)[ \t]++(?:\([cC]\)|©|\d)|©).*+|SPDX-License-Identifier:.*+"
-_SENTENCE_END = r"(?<=[.!?])(?<!\b[vV]\.|\bInc\.|\bLtd\.)\s++|\n[ \t\r]*+\n"
+_SENTENCE_END = r"(?<=[.!?])(?<!\b[vV]\.|\bInc\.|\bLtd\.)\s++|[:;\n][ \t\r]*+\n"
 _SPDX_TAG = r"SPDX-License-Identifier:[ \t]*+([\w(][\w.+() -]*[\w+)])"
 
 

@@ -46,9 +46,9 @@ def read_warc(spark: SparkSession, location: str) -> DataFrame:
     def parse(contents: pa.Array) -> Iterator[pa.RecordBatch]:
         for content in contents:
             stream = pa.BufferReader(content.as_buffer())
-            if stream.read_at(2, 0) == b"\x1f\x8b":
-                stream = gzip.GzipFile(fileobj=stream)
-            yield from record_batches(parse_records(io.BufferedReader(stream)))
+            is_gzip = stream.read_at(2, 0) == b"\x1f\x8b"
+            stream = gzip.GzipFile(fileobj=stream) if is_gzip else io.BufferedReader(stream)
+            yield from record_batches(parse_records(stream))
 
     require_exists(spark, location)
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(location)

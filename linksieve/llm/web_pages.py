@@ -78,7 +78,11 @@ class Response:
                 body = zstandard.ZstdDecompressor().stream_reader(io.BytesIO(entity)).read(MAX_UNPACKED_BYTES + 1)
             elif coding in ("gzip", "x-gzip", "deflate"):
                 is_bare = coding == "deflate" and int.from_bytes(entity[:2]) % 31 != 0
-                body = zlib.decompressobj(-15 if is_bare else 47).decompress(entity, MAX_UNPACKED_BYTES + 1)
+                inflater = zlib.decompressobj(-15 if is_bare else 47)
+                body = inflater.decompress(entity, MAX_UNPACKED_BYTES + 1)
+                # Crawlers cut long bodies off, so a stream without an end is fine once it has given something.
+                if not body and not inflater.eof:
+                    raise zlib.error
             else:
                 raise ValueError(f"unsupported content coding {coding}")
         except (zlib.error, zstandard.ZstdError) as error:
