@@ -20,7 +20,7 @@ class Limits:
     """``in_flight`` holds for each worker, and ``per_host`` for the whole cluster.
 
     Results are committed about every ``requests_per_task`` requests of a task, which bounds what a
-    stop can lose.
+    stop can lose. A call that is still open after ``give_up_s`` is taken never to return.
     """
 
     in_flight: int = 100
@@ -28,6 +28,7 @@ class Limits:
     timeout_s: float = 10.0
     max_body_bytes: int = 5 * 1024 * 1024
     requests_per_task: int = 50_000
+    give_up_s: float = 300.0
 
 
 class HttpAnswer(NamedTuple):

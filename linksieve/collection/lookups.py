@@ -80,7 +80,7 @@ def _dns_probe(client: DnsClient, limits: Limits) -> Probe:
         question = {"domain": request["target"], "qname": request["qname"], "rtype": request["rtype"]}
         return [{**question, "rdata": rdata, **describe_failure(outcome.error)} for rdata in outcome.answer or [None]]
 
-    return Probe("dns_records", None, ask, record)
+    return Probe("dns_records", None, ask, record, dealt_by="target")
 
 
 def _whois_probe(client: WhoisClient, limits: Limits) -> Probe:

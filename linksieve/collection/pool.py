@@ -2,90 +2,70 @@
 
 from __future__ import annotations
 
-import queue
-import threading
 import time
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, wait
+from datetime import UTC, datetime, timedelta
 from typing import Any, NamedTuple
 
 from linksieve.collection.clients import Limits
 
-_CHECKS_PER_TIMEOUT = 10
-
 
 class Outcome(NamedTuple):
-    """What came of a request: an answer, an error or both, and the seconds it took."""
+    """What came of a request: an answer, an error or both, the seconds it took and when it was made."""
 
     answer: Any
     error: Exception | None
     elapsed_s: float
+    asked_at: datetime
 
 
-class RequestPool:
-    """Asks for each request once, on at most ``limits.in_flight`` threads, and one at a time per ``lane``.
+def ask_all(requests: Iterable[dict], ask: Callable[[dict], Any], limits: Limits) -> Iterator[tuple[dict, Outcome]]:
+    """Each request with its outcome, with at most ``limits.in_flight`` calls open and at most one per ``lane``.
 
-    Clients are expected to honour the timeout. A call that does not is recorded as timed out and left
-    behind on its thread, so that it cannot hold up the job.
+    A call that overruns the timeout is recorded as timed out, but keeps its slot and its lane until it returns.
+    One that never returns keeps them for good: once only such calls are left, the requests behind them are recorded
+    as timed out without being made, and the task ends.
     """
-
-    def __init__(self, requests: list[dict], ask: Callable[[dict], Any], limits: Limits):
-        lanes = defaultdict(list)
-        for request in requests:
-            lanes[request["lane"]].append(request)
-        self._ask, self._limits, self._unfinished = ask, limits, len(requests)
-        # Lanes are taken from the end, so the longest start first.
-        self._lanes = sorted(lanes.values(), key=len)
-        self._running: dict[int, tuple[dict, list[dict], float]] = {}
-        self._finished: queue.Queue[tuple[dict, Outcome]] = queue.Queue(maxsize=limits.in_flight)
-
-    def outcomes(self) -> Iterator[tuple[dict, Outcome]]:
-        """Each request with its outcome, in the order in which they finish."""
-        for _ in range(min(self._limits.in_flight, len(self._lanes))):
-            self._start_thread()
-        check_interval = self._limits.timeout_s / _CHECKS_PER_TIMEOUT
-        next_check = time.monotonic() + check_interval
-        while self._unfinished:
-            try:
-                results = [self._finished.get(timeout=check_interval)]
-            except queue.Empty:
-                results = []
-            if time.monotonic() >= next_check:
-                results += self._give_up_on_overdue()
-                next_check = time.monotonic() + check_interval
-            self._unfinished -= len(results)
-            yield from results
-
-    def _start_thread(self) -> None:
-        threading.Thread(target=self._work, daemon=True).start()
-
-    def _work(self) -> None:
-        lane = []
-        while lane or (lane := self._take_lane()):
-            request, started = lane.pop(), time.monotonic()
-            self._running[id(request)] = request, lane, started
-            try:
-                answer, failure = self._ask(request), None
-            except Exception as error:
-                answer, failure = getattr(error, "partial_answer", None), error
-            # Whoever removes the entry reports the request, so a late answer is not reported twice.
-            if self._running.pop(id(request), None) is None:
-                return
-            self._finished.put((request, Outcome(answer, failure, time.monotonic() - started)))
-
-    def _take_lane(self) -> list[dict]:
-        try:
-            return self._lanes.pop()
-        except IndexError:
-            return []
-
-    def _give_up_on_overdue(self) -> list[tuple[dict, Outcome]]:
-        timed_out = []
-        for request, lane, started in self._running.copy().values():
-            elapsed = time.monotonic() - started
-            if elapsed > self._limits.timeout_s and self._running.pop(id(request), None):
-                timed_out.append((request, Outcome(None, TimeoutError(), elapsed)))
+    by_lane = defaultdict(list)
+    for request in requests:
+        by_lane[request["lane"]].append(request)
+    # Lanes are taken from the end, so the longest start first. A lane's last request is its open one.
+    idle = sorted(by_lane.values(), key=len)
+    busy: dict[Future, list[dict]] = {}
+    patience_s = max(limits.give_up_s, limits.timeout_s)
+    threads = ThreadPoolExecutor(limits.in_flight)
+    try:
+        while idle or busy:
+            while idle and len(busy) < limits.in_flight:
+                lane = idle.pop()
+                busy[threads.submit(_timed, ask, lane[-1], limits.timeout_s)] = lane
+            returned = wait(busy, patience_s, FIRST_COMPLETED).done
+            if not returned:
+                break
+            for call in returned:
+                lane = busy.pop(call)
+                yield lane.pop(), call.result()
                 if lane:
-                    self._lanes.append(lane)
-                self._start_thread()
-        return timed_out
+                    idle.append(lane)
+    finally:
+        threads.shutdown(wait=False)
+
+    now = datetime.now(UTC)
+    for lane in busy.values():
+        yield lane.pop(), Outcome(None, TimeoutError(), patience_s, now - timedelta(seconds=patience_s))
+    unsent = Outcome(None, TimeoutError("not sent, since an earlier call never returned"), 0.0, now)
+    yield from ((request, unsent) for lane in (*busy.values(), *idle) for request in lane)
+
+
+def _timed(ask: Callable[[dict], Any], request: dict, timeout_s: float) -> Outcome:
+    asked_at, started = datetime.now(UTC), time.monotonic()
+    try:
+        answer, failure = ask(request), None
+    except Exception as error:
+        answer, failure = getattr(error, "partial_answer", None), error
+    elapsed_s = time.monotonic() - started
+    if elapsed_s > timeout_s:
+        answer, failure = None, TimeoutError()
+    return Outcome(answer, failure, elapsed_s, asked_at)

@@ -6,7 +6,7 @@ import logging
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import datetime
 from itertools import islice
 from typing import Any
 
@@ -17,8 +17,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from linksieve.collection.clients import Limits
-from linksieve.collection.pool import Outcome, RequestPool
-from linksieve.scratch import materialize
+from linksieve.collection.pool import Outcome, ask_all
+from linksieve.scratch import workspace
 from linksieve.session import shuffle_partitions
 from linksieve.sources import files
 from linksieve.sources.schemas import TABLE_SCHEMAS
@@ -27,16 +27,21 @@ from linksieve.sources.tables import Tables
 log = logging.getLogger(__name__)
 
 _FAILURE_COLUMNS = "error_kind string, error_detail string"
+_IDS_PER_TASK = 2**33
 
 
 @dataclass(frozen=True)
 class Probe:
-    """One kind of request. ``ask`` calls the client for a request, and ``record`` turns the outcome into log rows."""
+    """One kind of request. ``ask`` calls the client for a request, and ``record`` turns the outcome into log rows.
+
+    Requests that are equal in the column ``dealt_by`` go to one task. It must keep each lane and each target together.
+    """
 
     table: str
     id_column: str | None
     ask: Callable[[dict], Any]
     record: Callable[[dict, Outcome], list[dict]]
+    dealt_by: str = "lane"
 
 
 def log_schema(table: str) -> str:
@@ -55,45 +60,56 @@ def read_log(logs: Tables, table: str) -> DataFrame:
 def run_requests(requests: DataFrame, probe: Probe, logs: Tables, limits: Limits) -> int:
     """Make every request once, append the outcomes to the probe's log and return the number of requests.
 
-    Requests with the same ``lane`` go to one task and run one after another. Those with the same
-    ``target`` are committed together and share ``observed_at``, the start of their commit's work.
-    Only a task that is retried asks again, and its outcomes are still stored once.
+    Requests with the same ``lane`` run one after another. Those with the same ``target`` are committed
+    together and share ``observed_at``, the time at which one of them was made. Only a task that is
+    retried asks again, and its outcomes are still stored once.
     """
-    spark = requests.sparkSession
+    spark, tasks = requests.sparkSession, shuffle_partitions(requests.sparkSession)
     if spark.conf.get("spark.speculation", "false") == "true":
         log.warning("spark.speculation is on, so slow tasks will repeat their requests")
-    requests = materialize(requests)
-    total, tasks = requests.count(), shuffle_partitions(spark)
-    commits = math.ceil(total / (tasks * limits.requests_per_task))
     stored = StructType.fromDDL(log_schema(probe.table))
-    recorded = StructType([field for field in stored if field.name not in (probe.id_column, "observed_at")])
+    recorded = StructType([field for field in stored if field.name != probe.id_column])
     arrow_schema = to_arrow_schema(recorded)
 
     def make_requests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            outcomes = RequestPool(batch.to_pylist(), probe.ask, limits).outcomes()
-            while finished := list(islice(outcomes, limits.in_flight)):
-                yield _record(probe, finished, arrow_schema)
-
-    for commit in range(commits):
-        share = requests.where(F.pmod(F.xxhash64(F.lit("commit"), "target"), F.lit(commits)) == commit)
-        rows = share.repartition(tasks, "lane").mapInArrow(make_requests, recorded)
-        rows = rows.withColumn("observed_at", F.lit(datetime.now(UTC)))
-        if probe.id_column:
-            last_id = read_log(logs, probe.table).agg(F.max(probe.id_column)).first()[0] or 0
-            rows = rows.withColumn(probe.id_column, F.monotonically_increasing_id() + (last_id + 1))
-        rows.select(*stored.names).write.mode("append").parquet(logs.location(probe.table))
-        log.info("Stored part %d of %d of %d requests in %s", commit + 1, commits, total, probe.table)
+        outcomes = ask_all((request for batch in batches for request in batch.to_pylist()), probe.ask, limits)
+        observed_at = {}
+        while finished := list(islice(outcomes, limits.in_flight)):
+            yield _record(probe, finished, observed_at, arrow_schema)
+
+    with workspace(spark, "requests") as space:
+        requests = space.step(requests)
+        total = requests.count()
+        commits = math.ceil(total / (tasks * limits.requests_per_task))
+        requests = requests.withColumn("commit", F.pmod(F.xxhash64(F.lit("commit"), "target"), F.lit(commits or 1)))
+        if commits > 1:
+            requests = space.step(requests, partition_by="commit")
+        last_id = probe.id_column and read_log(logs, probe.table).agg(F.max(probe.id_column)).first()[0]
+        for commit in range(commits):
+            share = requests.where(F.col("commit") == commit)
+            rows = share.repartition(tasks, probe.dealt_by).mapInArrow(make_requests, recorded)
+            if probe.id_column:
+                first_id = (last_id or 0) + 1 + commit * tasks * _IDS_PER_TASK
+                rows = rows.withColumn(probe.id_column, F.monotonically_increasing_id() + first_id)
+            rows.select(*stored.names).write.mode("append").parquet(logs.location(probe.table))
+            log.info("Stored part %d of %d of %d requests in %s", commit + 1, commits, total, probe.table)
     return total
 
 
-def _record(probe: Probe, finished: list[tuple[dict, Outcome]], schema: pa.Schema) -> pa.RecordBatch:
+def _record(
+    probe: Probe, finished: list[tuple[dict, Outcome]], observed_at: dict[str, datetime], schema: pa.Schema
+) -> pa.RecordBatch:
     """The log rows of some requests. An answer that does not fit the log is a failure of that request only."""
+
+    def rows(request: dict, outcome: Outcome) -> list[dict]:
+        stamp = {"observed_at": observed_at.setdefault(request["target"], outcome.asked_at)}
+        return [row | stamp for row in probe.record(request, outcome)]
+
     try:
-        return pa.RecordBatch.from_pylist([row for result in finished for row in probe.record(*result)], schema)
+        return pa.RecordBatch.from_pylist([row for result in finished for row in rows(*result)], schema)
     except (ValueError, TypeError, AttributeError, OverflowError) as error:
         if len(finished) > 1:
-            return pa.concat_batches([_record(probe, [result], schema) for result in finished])
+            return pa.concat_batches([_record(probe, [result], observed_at, schema) for result in finished])
         ((request, outcome),) = finished
-        failure = Outcome(None, ValueError(f"unusable answer: {error!a}"), outcome.elapsed_s)
-        return pa.RecordBatch.from_pylist(probe.record(request, failure), schema)
+        failure = outcome._replace(answer=None, error=ValueError(f"unusable answer: {error!a}"))
+        return pa.RecordBatch.from_pylist(rows(request, failure), schema)

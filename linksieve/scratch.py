@@ -68,10 +68,10 @@ class Workspace:
 
     folder: str
 
-    def step(self, rows: DataFrame) -> DataFrame:
+    def step(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Compute a table that only later steps of the job read."""
         with overridden(rows.sparkSession, _SHUFFLE_CLEANUP_SETTING, "true"):
-            return _write_and_read(rows, f"{self.folder}/{uuid.uuid4().hex}")
+            return _write_and_read(rows, f"{self.folder}/{uuid.uuid4().hex}", partition_by)
 
     def result(self, rows: DataFrame) -> DataFrame:
         """Compute a table that outlives the job."""

@@ -50,8 +50,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def overridden(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Give a session setting another value for the length of a ``with`` block."""
+    """Give a session setting another value for the length of a ``with`` block.
+
+    If blocks with the same value overlap, the one that made the change undoes it.
+    """
     before = spark.conf.get(name, None)
+    if before == value:
+        yield
+        return
     spark.conf.set(name, value)
     try:
         yield

@@ -1,17 +1,19 @@
 """Collection through made-up clients: each target is asked once, within the limits, and failures become rows."""
 
+import os
 import ssl
 import threading
 import time
 from collections import Counter
 from datetime import datetime
+from itertools import accumulate, pairwise
 
 import pytest
 
 from linksieve.collection.clients import Certificate, HttpAnswer, Limits, Registration, RequestFailed
 from linksieve.collection.lookups import LookupClients, collect_domain_records, lookup_outcomes, stored_observations
 from linksieve.collection.pages import collect_responses
-from linksieve.collection.pool import RequestPool
+from linksieve.collection.pool import ask_all
 from linksieve.operators.network import network_features
 from linksieve.sources.tables import Tables
 from tests.helpers import rows_of
@@ -111,21 +113,54 @@ def test_a_task_keeps_to_its_limit_in_flight():
             in_flight.subtract(["all", request["lane"]])
 
     requests = [{"lane": number % 25, "number": number} for number in range(300)]
-    finished = list(RequestPool(requests, ask, Limits(in_flight=10)).outcomes())
+    finished = list(ask_all(requests, ask, Limits(in_flight=10)))
     assert sorted(request["number"] for request, _ in finished) == list(range(300))
     assert 1 < peak.pop("all") <= 10 and set(peak.values()) == {1}
 
 
-def test_a_client_that_hangs_times_out_and_frees_its_lane():
-    released = threading.Event()
-    requests = [{"lane": 0, "hangs": number == 1} for number in range(3)]
-    pool = RequestPool(
-        requests, lambda request: request["hangs"] and released.wait(), Limits(in_flight=1, timeout_s=0.5)
-    )
-    finished = list(pool.outcomes())
+def test_a_client_that_overruns_its_timeout_stays_within_the_limits(spark, logs, journal):
+    note, noted = journal
+
+    def client(url, timeout_s, max_body_bytes):
+        place = f"{url.split('/')[2]} {os.getpid()}"
+        note(f"1 {place}")
+        time.sleep(10 * timeout_s)
+        note(f"-1 {place}")
+        return HttpAnswer(200)
+
+    urls = [f"hot.test/{number}" for number in range(200)] + [f"site{number}.test/" for number in range(2000)]
+    collect_responses(url_list(spark, urls), client, logs, Limits(timeout_s=0.03))
+    events = [line.split() for line in noted()]
+
+    def most_open(name):
+        return max(accumulate(int(event[0]) for event in events if name in event[1:]))
+
+    assert most_open("hot.test") <= 20 < max(map(most_open, {event[2] for event in events})) <= 100
+    assert Counter(row["error_kind"] for row in rows_of(logs.read("http_responses"))) == {"timeout": 2200}
+
+
+def test_a_call_that_never_returns_blocks_only_its_lane():
+    released, asked = threading.Event(), []
+
+    def ask(request):
+        asked.append(request["lane"])
+        return request["lane"] == "stuck" and released.wait()
+
+    requests = [{"lane": lane} for lane in ("stuck", "free") * 3]
+    finished = list(ask_all(requests, ask, Limits(in_flight=2, timeout_s=0.5, give_up_s=1)))
     released.set()
-    assert len(finished) == 3
-    assert all(isinstance(outcome.error, TimeoutError) == request["hangs"] for request, outcome in finished)
+    assert len(finished) == 6 and Counter(asked) == {"stuck": 1, "free": 3}
+    assert all(isinstance(outcome.error, TimeoutError) == (request["lane"] == "stuck") for request, outcome in finished)
+
+
+def test_each_fetch_has_its_own_time(spark, logs):
+    def client(url, timeout_s, max_body_bytes):
+        time.sleep(0.1)
+        return HttpAnswer(200)
+
+    collect_responses(url_list(spark, [f"one.test/{number}" for number in range(4)]), client, logs, Limits(per_host=1))
+    times = sorted(row["observed_at"].timestamp() for row in rows_of(logs.read("http_responses")))
+    assert all(later - earlier >= 0.1 for earlier, later in pairwise(times)) and 0 < time.time() - times[0] < 120
 
 
 def test_lookups_are_made_once_per_target_and_feed_the_features(spark, built, logs, journal):
