@@ -1,24 +1,26 @@
 """The graph that redirects draw between registered domains: its groups and its ways to malicious domains.
 
-Both algorithms rewrite a table of links until it stops changing. Every pass is written to the
-shared folder, the table stays about its size, and the links of a hub are salted across tasks.
+Every pass is written to the shared folder, and the links of a hub are salted across tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linksieve.functions.text import flag
 from linksieve.operators.columns import filter_computed
+from linksieve.operators.components import component_roots
 from linksieve.operators.domains import SuffixList, route_probes, with_address_domain
 from linksieve.operators.joins import hot_keys, join_lookup
-from linksieve.scratch import store
+from linksieve.operators.sizing import fits_broadcast, text_bytes
+from linksieve.scratch import Workspace, workspace
 
-# Shortcuts along a cycle double in length with every pass; no shortest way is this long.
-_MAX_DISTANCE = 2**31 - 1
+# The ways found so far are a union of one table per pass, which is folded this often to keep plans short.
+_PASSES_PER_FOLD = 32
 
 
 def redirect_links(responses: DataFrame, suffixes: SuffixList) -> DataFrame:
@@ -38,19 +40,19 @@ def redirect_links(responses: DataFrame, suffixes: SuffixList) -> DataFrame:
 def domain_groups(links: DataFrame) -> DataFrame:
     """Per linked domain: its group's least domain and size, and its number of ``neighbours``.
 
-    Groups are the connected components, found by alternating the large-star and small-star steps of
-    Kiveris et al. (2014), which takes a number of passes that is about logarithmic in a group's size.
+    Groups are the connected components, whatever the direction of the links.
     """
     undirected = links.select(F.greatest("origin", "target").alias("high"), F.least("origin", "target").alias("low"))
-    edges = store(undirected.distinct(), "links")
-    stars, hot = _until_stable(edges, _contract_stars, ["high"], ["low"])
-
-    degrees = edges.select(F.explode(F.array("high", "low")).alias("domain")).groupBy("domain").count()
-    members = degrees.join(stars.withColumnRenamed("high", "domain"), "domain", "left").select(
-        "domain", F.coalesce("low", "domain").alias("group_key"), F.col("count").alias("neighbours")
-    )
-    sizes = stars.groupBy(F.col("low").alias("group_key")).agg((F.count("*") + 1).alias("group_size"))
-    return join_lookup(members, sizes, ["group_key"], hot=hot).select("domain", "group_key", "group_size", "neighbours")
+    with workspace(links.sparkSession, "domain-groups") as space:
+        edges = space.step(undirected.distinct())
+        roots = component_roots(edges, space).toDF("domain", "root")
+        degrees = edges.select(F.explode(F.array("high", "low")).alias("domain")).groupBy("domain").count()
+        members = degrees.join(roots, "domain", "left").select(
+            "domain", F.coalesce("root", "domain").alias("group_key"), F.col("count").alias("neighbours")
+        )
+        sizes = roots.groupBy(F.col("root").alias("group_key")).agg((F.count("*") + 1).alias("group_size"))
+        groups = join_lookup(members, sizes, ["group_key"], hot=hot_keys(roots, ["root"]))
+        return space.result(groups.select("domain", "group_key", "group_size", "neighbours"))
 
 
 def malicious_domains(cleaned: DataFrame, suffixes: SuffixList) -> DataFrame:
@@ -63,83 +65,69 @@ def malicious_domains(cleaned: DataFrame, suffixes: SuffixList) -> DataFrame:
 def risk_distances(links: DataFrame, malicious: DataFrame) -> DataFrame:
     """Per linked domain: the fewest links to a malicious domain and the least such domain, or nulls.
 
-    The best known way of a domain is kept as a row without a ``target``. Each pass relaxes every link,
-    as in Bellman-Ford, and also skips over domains that have a single onward link, so a plain chain
-    of n redirects takes about log n passes.
+    Chains without branches are first collapsed into single links, in about log n passes for n redirects. The
+    links are then stored once, and each further pass follows only those into the domains that have just improved.
     """
-    links = store(links, "links")
-    domains = links.select(F.explode(F.array("origin", "target")).alias("domain")).distinct()
-    arrived = domains.join(malicious, "domain", "left_semi").selectExpr(
-        "domain AS origin", "string(NULL) AS target", "0L AS distance", "domain AS nearest_malicious"
-    )
-    open_links = links.selectExpr("origin", "target", "1L AS distance", "string(NULL) AS nearest_malicious")
-    routes, _ = _until_stable(store(arrived.union(open_links), "routes"), _relax_routes, ["target"])
-    best = routes.where("target IS NULL").withColumnRenamed("origin", "domain")
-    return domains.join(best, "domain", "left").selectExpr("domain", "int(distance) AS distance", "nearest_malicious")
-
-
-def _until_stable(
-    rows: DataFrame, rewrite: Callable[[DataFrame, Sequence[int]], DataFrame], *join_keys: Sequence[str]
-) -> tuple[DataFrame, Sequence[int]]:
-    """Apply ``rewrite`` until it marks no row as ``changed``; return the rows and their hot keys."""
-    while True:
-        hot = hot_keys(rows, *join_keys)
-        rewritten = store(rewrite(rows, hot), "graph-pass")
-        rows = rewritten.drop("changed")
-        if rewritten.where("changed").isEmpty():
-            return rows, hot
-
-
-def _contract_stars(edges: DataFrame, hot: Sequence[int]) -> DataFrame:
-    """Point every edge at the least neighbour of its low end, then of its high end."""
-    high, low, least = F.col("high"), F.col("low"), F.col("least")
-
-    def least_neighbours(current: DataFrame, end: str) -> DataFrame:
-        return current.groupBy(high.alias(end)).agg(F.min(low).alias("least"))
-
-    large = (
-        join_lookup(edges, least_neighbours(edges, "low"), ["low"], hot=hot)
-        .groupBy(high, F.coalesce(least, low).alias("low"))
-        .agg(F.bool_or(least.isNotNull()).alias("changed"))
-    )
-    return (
-        join_lookup(large, least_neighbours(large, "high"), ["high"], hot=hot)
-        .groupBy(F.when(low == least, high).otherwise(low).alias("high"), least.alias("low"))
-        .agg(F.bool_or(F.col("changed") | (low != least)).alias("changed"))
-    )
-
-
-def _relax_routes(routes: DataFrame, hot: Sequence[int]) -> DataFrame:
-    """Extend every link by its target's best way, and replace or drop links that lead on in at most one way."""
-    origin, target, distance = F.col("origin"), F.col("target"), F.col("distance")
-    exit_link = F.when(target.isNotNull(), F.struct(target, distance))
-    ahead = routes.groupBy(origin.alias("target")).agg(
-        F.min(F.when(target.isNull(), F.struct(distance, "nearest_malicious"))).alias("best"),
-        F.min(exit_link).alias("first_exit"),
-        F.max(exit_link).alias("last_exit"),
-        F.count(target).alias("exits"),
+    with workspace(links.sparkSession, "risk-distances") as space:
+        links = space.step(links)
+        domains = links.select(F.explode(F.array("origin", "target")).alias("domain")).distinct()
+        goals = space.step(domains.join(malicious, "domain", "left_semi"))
+        # Going on from a malicious domain never helps.
+        onward = links.join(goals.toDF("origin"), "origin", "left_anti")
+        ways = _shortest_ways(_collapse_chains(onward, space), goals, space)
+        return space.result(domains.join(ways, "domain", "left").select("domain", "way.*"))
+
+
+def _collapse_chains(links: DataFrame, space: Workspace) -> DataFrame:
+    """Prolong each link while there is one way on, other than straight back: ``origin``, ``target`` and ``length``."""
+    origin, first, last = F.col("origin"), F.col("first_exit"), F.col("last_exit")
+    exits = links.groupBy(origin.alias("target")).agg(
+        F.min("target").alias("first_exit"), F.max("target").alias("last_exit"), F.count("*").alias("exits")
     )
-
-    def route(to, length, nearest=None, changed=False):
-        fields = {"target": to, "distance": length, "nearest_malicious": nearest, "changed": changed}
-        return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
-
-    # Going on from a malicious domain never helps, and neither does going straight back.
-    best, first_exit, last_exit = F.col("best"), F.col("first_exit"), F.col("last_exit")
-    leads_back = (first_exit["target"] == origin) | (last_exit["target"] == origin)
-    ways_on = F.when(best["distance"] == 0, 0).otherwise(F.col("exits") - flag(leads_back))
-    onward = F.when(first_exit["target"] == origin, last_exit).otherwise(first_exit)
-    unchanged = route(target, distance, F.col("nearest_malicious"))
-    shortcut = route(onward["target"], distance + onward["distance"])
-    carried = F.when(target.isNull() | (ways_on > 1), unchanged).when(ways_on == 1, shortcut)
-    extended = F.when(best.isNotNull(), route(None, distance + best["distance"], best["nearest_malicious"], True))
-    # On a tie the route that was already there wins, so ``changed`` survives only on an improvement.
-    shortest = F.min(F.struct(distance, "nearest_malicious", "changed")).alias("shortest")
-    return (
-        join_lookup(routes, ahead, ["target"], hot=hot)
-        .select(origin, F.inline(F.array(carried, extended)))
-        .where(distance <= _MAX_DISTANCE)
-        .groupBy(origin, target)
-        .agg(shortest)
-        .select(origin, target, "shortest.*")
+    has_one_way_on = F.col("exits") - flag((first == origin) | (last == origin)) == 1
+    next_link = F.when(has_one_way_on, F.array("target", F.when(first == origin, last).otherwise(first)))
+    walks = join_lookup(links, exits, ["target"]).select(
+        F.array(origin, "target").alias("link"), "target", F.lit(1).alias("length"), next_link.alias("next")
     )
+    walks, ended = space.step(walks), []
+    # Each pass doubles the open walks. Once none comes to an end, all that are left go round in circles.
+    while True:
+        counts = dict(walks.groupBy(F.col("next").isNull()).count().collect())
+        ended.append(walks.where("next IS NULL"))
+        if len(counts) < 2:
+            return reduce(DataFrame.union, ended).selectExpr("link[0] AS origin", "target", "length")
+        ahead = reduce(DataFrame.union, ended[:-1], walks).toDF("next", "end", "further", "after")
+        joined = join_lookup(walks.where("next IS NOT NULL"), ahead, ["next"], "inner")
+        walks = space.step(joined.selectExpr("link", "end AS target", "length + further AS length", "after AS next"))
+
+
+def _shortest_ways(links: DataFrame, goals: DataFrame, space: Workspace) -> DataFrame:
+    """Per ``domain`` that leads to a goal, the least ``way``: a distance and the goal."""
+    improved = known = goals.selectExpr("domain", "struct(0 AS distance, domain AS nearest_malicious) AS way")
+    hot = hot_keys(links, ["target"])
+    for number in count(1):
+        measured_bytes = improved.agg(text_bytes(F.concat("domain", "way.nearest_malicious"))).first()[0]
+        if not measured_bytes:
+            break
+        ends = improved.withColumnRenamed("domain", "target")
+        if fits_broadcast(measured_bytes):
+            followed = links.join(F.broadcast(ends), "target")
+        else:
+            followed = join_lookup(links, ends, ["target"], "inner", hot)
+        improved = space.step(_improvements(followed, known))
+        known = known.union(improved)
+        if number % _PASSES_PER_FOLD == 0:
+            known = space.step(_least_ways(known))
+    return _least_ways(known)
+
+
+def _improvements(followed: DataFrame, known: DataFrame) -> DataFrame:
+    """The ways over the followed links that beat all known ways of their origin."""
+    longer = F.col("way").withField("distance", F.col("way.distance") + F.col("length"))
+    offers = _least_ways(followed.select(F.col("origin").alias("domain"), longer.alias("way")))
+    is_as_good = (F.col("domain") == F.col("known_domain")) & (F.col("known_way") <= F.col("way"))
+    return offers.join(known.toDF("known_domain", "known_way"), is_as_good, "left_anti")
+
+
+def _least_ways(ways: DataFrame) -> DataFrame:
+    return ways.groupBy("domain").agg(F.min("way").alias("way"))

@@ -69,19 +69,22 @@ def flag_shortener_substring(rows: DataFrame, host: Column, watchlists: Watchlis
 def match_shorteners(hosts: DataFrame, watchlists: Watchlists) -> DataFrame:
     """Add ``matched_entries``, ``first_entry`` and ``shortened`` to a table with one row per ``host``.
 
-    Each tail of a host is equi-joined to the entries that begin with the same few characters, so no
-    host is compared with the whole list.
+    An entry's anchor is its first few characters, or all of a shorter one. The pieces of a host are equi-joined
+    to the anchors, so no host is compared with the whole list, and a short entry costs the others nothing.
     """
-    entries = watchlists.distinct_entries(SHORTENER)
-    width = entries.agg(F.least(F.min(F.length("entry")), F.lit(_ANCHOR_LENGTH))).first()[0]
-    tail, entry = F.col("_tail"), F.col("entry")
-    starts = F.sequence(F.lit(1), F.greatest(F.length("host") - width + 1, F.lit(1)))
-    tails = hosts.withColumn("_start", F.explode(starts)).withColumn("_tail", F.substr("host", "_start"))
-    same_anchor = F.substring(tail, 1, width) == F.substring(entry, 1, width)
+    entries = watchlists.distinct_entries(SHORTENER).withColumn("_anchor", F.substring("entry", 1, _ANCHOR_LENGTH))
+    widths = [width for (width,) in entries.select(F.length("_anchor")).distinct().collect()] or [_ANCHOR_LENGTH]
+
+    def pieces(width: int) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length("host") - width + 1, F.lit(1)))
+        return F.transform(starts, lambda start: F.substr("host", start, F.lit(width)))
+
+    probes = hosts.withColumn("_anchor", F.explode(F.array_distinct(F.concat(*map(pieces, widths)))))
+    entry = F.when(F.col("host").contains(F.col("entry")), F.col("entry"))
     return (
-        tails.join(entries, same_anchor & tail.startswith(entry), "left")
+        join_lookup(probes, entries, ["_anchor"], hot=() if fits_broadcast(watchlists.size(SHORTENER)) else None)
         .groupBy(*hosts.columns)
-        .agg(F.count_distinct(entry).cast("int").alias("matched_entries"), F.min(entry).alias("first_entry"))
+        .agg(F.count(entry).cast("int").alias("matched_entries"), F.min(entry).alias("first_entry"))
         .withColumn("shortened", text.flag(F.col("matched_entries") > 0))
     )
 

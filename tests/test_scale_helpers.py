@@ -1,6 +1,7 @@
 """Hot keys, large lookup lists and long chains give the same results by their distributed paths."""
 
 import random
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 from linksieve.operators import estimates, joins, redirect_graph, sizing, watchlists
 from linksieve.operators.ranking import number_rows
 from linksieve.queries import cleaning, cleaning_sql, enrichment, lexical
-from linksieve.scratch import SHARED_FOLDER_SETTING, materialize, new_folder
+from linksieve.scratch import SHARED_FOLDER_SETTING, materialize, new_folder, workspace
+from linksieve.sources import files
 from tests.brute_force import graphs
 from tests.brute_force.dataset import Dataset
 from tests.helpers import assert_rows, physical_plan, rows_of
@@ -90,6 +92,42 @@ def test_graph_with_a_long_chain_a_hub_and_cycles(spark, as_if_large):
     assert_rows(distances, graphs.distances(links, malicious))
 
 
+def test_a_pass_follows_only_the_links_into_domains_that_improved(spark, monkeypatch):
+    levels = [[f"d{depth}{side}" for side in "ab"] for depth in range(8)]
+    links = {(origin, target) for targets, origins in pairwise(levels) for origin in origins for target in targets}
+    improvements, followed_links = redirect_graph._improvements, []
+
+    def counting(followed, known):
+        followed_links.append(followed.count())
+        return improvements(followed, known)
+
+    monkeypatch.setattr(redirect_graph, "_improvements", counting)
+    monkeypatch.setattr(redirect_graph, "_PASSES_PER_FOLD", 3)
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", 0)
+    frame = spark.createDataFrame(sorted(links), "origin string, target string")
+    malicious = spark.createDataFrame(zip(levels[0]), "domain string")
+    assert_rows(redirect_graph.risk_distances(frame, malicious), graphs.distances(links, set(levels[0])))
+    assert followed_links == [4] * 7 + [0]
+
+
+def test_short_and_empty_shortener_entries_have_their_own_anchors(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", 0)
+    entries, hosts = ["", "t", "t.c", "bit.ly", "bit.do"], ["", "x", "bit.ly.bit.ly", *(f"{n}t.com" for n in range(50))]
+    lists = spark.createDataFrame([("shortener", entry) for entry in entries], "kind string, entry string")
+    found = watchlists.match_shorteners(
+        spark.createDataFrame(zip(hosts), "host string"), watchlists.Watchlists.from_entries(lists)
+    )
+    assert "_salt" in physical_plan(found)
+    counts = {host: sum(entry in host for entry in entries) for host in hosts}
+    assert dict(found.select("host", "matched_entries").collect()) == counts
+
+
+def test_a_workspace_removes_its_steps_and_keeps_its_result(spark):
+    with workspace(spark, "test") as space:
+        result = space.result(space.step(spark.range(3)))
+    assert result.count() == 3 and not files.exists(spark, space.folder)
+
+
 def test_heavy_domains_among_more_domains_than_the_sketch_holds(spark, built, as_if_large):
     site = F.expr("CASE WHEN id % 3 = 0 THEN -1 WHEN id % 999 = 1 THEN -2 WHEN id % 2100 = 2 THEN -3 ELSE id END")
     rows = spark.range(300_000, numPartitions=6).select(F.concat(F.lit("s"), site, F.lit(".test")).alias("url"))
