@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linksieve.operators.domains import SuffixList
 from linksieve.operators.lexical import LEXICAL_FEATURES, lexical_features
-from linksieve.operators.network import NETWORK_FEATURES, Observations, network_features
-from linksieve.operators.status import STATUS_COLUMNS, attach_status, classify_status
+from linksieve.operators.network import NETWORK_FEATURES, Observations, ObservedFeatures, attach_network
+from linksieve.operators.responses import FETCH_FEATURES, with_fetch_features
+from linksieve.operators.status import NOT_PROCESSED, STATUS_COLUMNS, classify_status
 from linksieve.operators.watchlists import Watchlists
 from linksieve.scratch import store
 
@@ -24,10 +27,12 @@ FEATURE_SETS = {
 
 def feature_dataset(cleaned: DataFrame, logs: Observations, suffixes: SuffixList, watchlists: Watchlists) -> DataFrame:
     """Every cleaned URL with its status, its 68 lexical features and its 54 network features."""
+    fetches = classify_status(with_fetch_features(logs.http_responses), suffixes, FETCH_FEATURES)
+    observed = replace(ObservedFeatures.summarize(logs), urls=fetches.drop("fetch_id", "observed_at"))
     # The network join samples its input for hot keys, which would otherwise repeat the cleaning.
-    with_status = store(attach_status(cleaned, classify_status(logs.http_responses, suffixes), hot=()), "with-status")
+    joined = attach_network(store(cleaned, "cleaned"), observed, suffixes, (*STATUS_COLUMNS, *NETWORK_FEATURES))
     # Lexical features need no shuffle, so they are added after the joins rather than carried through them.
-    features = lexical_features(network_features(with_status, logs, suffixes), suffixes, watchlists)
+    features = lexical_features(joined.fillna({"error": NOT_PROCESSED}), suffixes, watchlists)
     return features.selectExpr(*cleaned.columns, *STATUS_COLUMNS, *LEXICAL_FEATURES, *NETWORK_FEATURES)
 
 

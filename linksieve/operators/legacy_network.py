@@ -19,7 +19,7 @@ from linksieve.operators.domains import DEFAULT_TLS_PORT, SuffixList, route_prob
 from linksieve.operators.joins import hot_keys, join_lookup, join_lookups
 from linksieve.operators.legacy_lexical import V0_FEATURES, v0_lexical_features
 from linksieve.operators.network import Observations, fill_network_defaults
-from linksieve.operators.responses import PageRules, fetched_page_features
+from linksieve.operators.responses import PageRules, with_page_features
 from linksieve.operators.status import classify_status_legacy
 from linksieve.operators.watchlists import Watchlists
 
@@ -76,9 +76,9 @@ def v0_domain_features(
 def full_features(rows: DataFrame, logs: Observations, suffixes: SuffixList, watchlists: Watchlists) -> DataFrame:
     """Append all 79 :data:`V0_ALL_FEATURES` to every row that has a URL."""
     listed = rows.drop(*V0_ALL_FEATURES)
-    statuses = classify_status_legacy(logs.http_responses, suffixes).drop("final_url")
-    pages = fetched_page_features(logs.http_responses, V0_PAGE_FEATURES, V0_PAGES)
-    fetches = statuses.withColumn("server_responded", F.col("is_active")).join(pages, "url")
+    pages = with_page_features(logs.http_responses, V0_PAGE_FEATURES, V0_PAGES)
+    statuses = classify_status_legacy(pages, suffixes, V0_PAGE_FEATURES).drop("final_url")
+    fetches = statuses.withColumn("server_responded", F.col("is_active"))
 
     with_lookups = v0_domain_features(listed, logs.dns_records, logs.tls_handshakes, logs.whois_records, suffixes)
     with_fetches = join_lookup(with_lookups, fetches, ["url"], hot=hot_keys(listed, ["url"]))

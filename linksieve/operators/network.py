@@ -25,7 +25,7 @@ from linksieve.operators.responses import (
     RESPONSE_FEATURES,
     PageRules,
     fetch_features,
-    response_features,
+    with_response_features,
 )
 from linksieve.operators.status import liveness
 from linksieve.scratch import store
@@ -165,7 +165,7 @@ def active_optional_features(
     observed = ObservedFeatures(
         hosts=tls_features(tls_handshakes),
         domains=whois_features(whois_records).select("domain", *WHOIS_FEATURES),
-        urls=response_features(responses).join(liveness(responses).select("url", "is_active"), "url"),
+        urls=liveness(with_response_features(responses), RESPONSE_FEATURES).drop("http_status"),
     )
     measured = attach_network(rows, observed, suffixes, (*OPTIONAL_FEATURES, "is_active"), fill_unknown=False)
     return measured.where(F.col("is_active") == 1).drop("is_active")

@@ -14,7 +14,7 @@ from linksieve.operators.domain_records import dns_features, tls_features, whois
 from linksieve.operators.domains import SuffixList, route_probes, with_address_domain
 from linksieve.operators.joins import join_lookup
 from linksieve.operators.network import Observations
-from linksieve.operators.responses import fetched_page_features, latest_fetches
+from linksieve.operators.responses import latest_fetches, with_page_features
 from linksieve.operators.status import classify_status, liveness
 from linksieve.operators.watchlists import SHORTENER, Watchlists, flag_listed
 from linksieve.scratch import store
@@ -39,8 +39,8 @@ def domain_risk_profile(cleaned: DataFrame, logs: Observations, suffixes: Suffix
     probed = filter_computed(route_probes(cleaned, suffixes), F.col("probe_domain") == 1)
     routed = store(probed.select("url", "label", "domain_key", "tls_host", "tls_port"), "routed")
     hosts = tls_features(logs.tls_handshakes).selectExpr("host AS tls_host", "port AS tls_port", "has_ssl_errors")
-    statuses = classify_status(logs.http_responses, suffixes).select("url", "is_active", "has_redirect")
-    forms = fetched_page_features(logs.http_responses, ["has_password_input"])
+    forms = ["has_password_input"]
+    statuses = classify_status(with_page_features(logs.http_responses, forms), suffixes, forms)
     counted_flags = {
         "malicious_urls": "label",
         "active_urls": "is_active",
@@ -52,7 +52,6 @@ def domain_risk_profile(cleaned: DataFrame, logs: Observations, suffixes: Suffix
     domains = (
         join_lookup(routed, hosts, ["tls_host", "tls_port"])
         .join(statuses, "url", "left")
-        .join(forms, "url", "left")
         .groupBy("domain_key")
         .agg(F.count("*").alias("urls"), *counts)
     )

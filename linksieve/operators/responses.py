@@ -35,6 +35,7 @@ FLAGGED_HEADERS = {
 COOKIE_MARKERS = {"has_http_only_cookie": "HttpOnly", "has_secure_cookie": "Secure"}
 HEADER_FEATURES = (*FLAGGED_HEADERS, *COOKIE_MARKERS)
 PAGE_FEATURES = (*pages.ELEMENT_FEATURES, *pages.FORM_FEATURES)
+FETCH_FEATURES = (*RESPONSE_FEATURES, *HEADER_FEATURES, *PAGE_FEATURES)
 
 
 @dataclass(frozen=True)
@@ -58,7 +59,7 @@ def latest_fetches(responses: DataFrame, *columns: str | Column) -> DataFrame:
 
 def response_features(responses: DataFrame) -> DataFrame:
     """Per URL: redirects, a changed address, latency and the declared size. A failure has none of them."""
-    return _latest(_with_header_names(responses).withColumns(_response_columns()), RESPONSE_FEATURES)
+    return _latest(with_response_features(responses), RESPONSE_FEATURES)
 
 
 def header_features(responses: DataFrame, cookies_ignore_case: bool = True) -> DataFrame:
@@ -70,17 +71,33 @@ def fetched_page_features(
     responses: DataFrame, features: Sequence[str] = PAGE_FEATURES, rules: PageRules = PageRules()
 ) -> DataFrame:
     """Per URL: the named page features, which may include ``has_error``; 0 unless the body is read as HTML."""
-    measured = _with_page_features(_with_header_names(spread(responses)), rules)
-    if "has_error" in features:
-        measured = measured.withColumn("has_error", pages.page_error_flag(F.col("_page")))
-    return _latest(measured, features)
+    return _latest(with_page_features(responses, features, rules), features)
 
 
 def fetch_features(responses: DataFrame, rules: PageRules = PageRules(), cookies_ignore_case: bool = True) -> DataFrame:
     """Per URL: the response, header and page features together, from one scan and one shuffle."""
+    return _latest(with_fetch_features(responses, rules, cookies_ignore_case), FETCH_FEATURES)
+
+
+def with_response_features(responses: DataFrame) -> DataFrame:
+    """Every fetch with the columns of :func:`response_features`, for a caller that picks the latest itself."""
+    return _with_header_names(responses).withColumns(_response_columns())
+
+
+def with_page_features(responses: DataFrame, features: Sequence[str], rules: PageRules = PageRules()) -> DataFrame:
+    """Every fetch with the columns of :func:`fetched_page_features`."""
+    measured = _with_parsed_page(_with_header_names(spread(responses)), rules)
+    if "has_error" in features:
+        measured = measured.withColumn("has_error", pages.page_error_flag(F.col("_page")))
+    return measured
+
+
+def with_fetch_features(
+    responses: DataFrame, rules: PageRules = PageRules(), cookies_ignore_case: bool = True
+) -> DataFrame:
+    """Every fetch with the :data:`FETCH_FEATURES`."""
     columns = _response_columns() | _header_columns(cookies_ignore_case)
-    measured = _with_header_names(spread(responses)).withColumns(columns)
-    return _latest(_with_page_features(measured, rules), (*RESPONSE_FEATURES, *HEADER_FEATURES, *PAGE_FEATURES))
+    return _with_parsed_page(_with_header_names(spread(responses)).withColumns(columns), rules)
 
 
 def _latest(measured: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -118,7 +135,7 @@ def _header_columns(cookies_ignore_case: bool) -> dict[str, Column]:
     }
 
 
-def _with_page_features(responses: DataFrame, rules: PageRules) -> DataFrame:
+def _with_parsed_page(responses: DataFrame, rules: PageRules) -> DataFrame:
     content_type = _first_header("content-type")
     is_page = (F.lower(content_type) if rules.content_type_ignores_case else content_type).contains("text/html")
     if rules.statuses is not None:

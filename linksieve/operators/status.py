@@ -22,23 +22,25 @@ NOT_PROCESSED = "Not processed"
 LEGACY_REDIRECT_STATUSES = (301, 302, 303, 307, 308)
 
 
-def liveness(responses: DataFrame) -> DataFrame:
+def liveness(responses: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """Per URL, ``http_status`` and ``is_active`` of its latest fetch: the status without redirect analysis."""
     columns = _outcome_columns()
     outcome = (columns[name].alias(name) for name in ("http_status", "is_active"))
-    return latest_fetches(responses, *outcome).drop("fetch_id", "observed_at")
+    return latest_fetches(responses, *outcome, *carried).drop("fetch_id", "observed_at")
 
 
-def classify_status(responses: DataFrame, suffixes: SuffixList) -> DataFrame:
+def classify_status(responses: DataFrame, suffixes: SuffixList, carried: Sequence[str] = ()) -> DataFrame:
     """Per URL, the ``fetch_id``, ``observed_at`` and :data:`STATUS_COLUMNS` of its latest fetch.
 
-    Any answer makes a URL active, an error status or an endless redirect included.
+    Any answer makes a URL active, an error status or an endless redirect included. The ``carried`` columns
+    of that fetch follow, which spares a caller a second pass over the log.
     """
     outcome = (column.alias(name) for name, column in _outcome_columns().items())
-    fetches = latest_fetches(responses, _redirect_targets(), *outcome)
+    fetches = latest_fetches(responses, _redirect_targets(), *outcome, *carried)
     # Most fetches have no redirect, and then their own domain need not be looked up.
     origin = F.when(F.size("targets") > 0, text.strip(F.col("url")))
-    return _count_outside_hops(fetches, origin, suffixes).select("url", "fetch_id", "observed_at", *STATUS_COLUMNS)
+    counted = _count_outside_hops(fetches, origin, suffixes)
+    return counted.select("url", "fetch_id", "observed_at", *STATUS_COLUMNS, *carried)
 
 
 def cross_domain_redirects(responses: DataFrame, suffixes: SuffixList) -> DataFrame:
@@ -51,8 +53,8 @@ def cross_domain_redirects(responses: DataFrame, suffixes: SuffixList) -> DataFr
     return counted.select("url", "origin_domain", "outside_hops", "has_redirect")
 
 
-def classify_status_legacy(responses: DataFrame, suffixes: SuffixList) -> DataFrame:
-    """Per URL, the :data:`LEGACY_STATUS_COLUMNS` of its latest fetch.
+def classify_status_legacy(responses: DataFrame, suffixes: SuffixList, carried: Sequence[str] = ()) -> DataFrame:
+    """Per URL, the :data:`LEGACY_STATUS_COLUMNS` and any ``carried`` columns of its latest fetch.
 
     If the first answer already points off the domain, its status and location are reported and the
     rest of the fetch is ignored. A relative location has no domain and so counts as leaving.
@@ -67,7 +69,7 @@ def classify_status_legacy(responses: DataFrame, suffixes: SuffixList) -> DataFr
 
     columns = F.transform("hops", target).alias("targets"), F.get("hops", 0).alias("first_hop"), "status", "error_kind"
     origin = F.when(F.size("targets") > 0, F.col("url"))
-    fetches = _with_domains(latest_fetches(responses, *columns), origin, suffixes)
+    fetches = _with_domains(latest_fetches(responses, *columns, *carried), origin, suffixes)
     answered = F.col("error_kind").isNull()
     leaves_at_once = F.exists(F.slice("target_domains", 1, 1), leaves)
     status = F.when(leaves_at_once, F.col("first_hop.status")).when(answered, F.col("status"))
@@ -77,6 +79,7 @@ def classify_status_legacy(responses: DataFrame, suffixes: SuffixList) -> DataFr
         flag(leaves_at_once | answered | (F.col("error_kind") == "http")).alias("is_active"),
         flag(leaves_at_once | (answered & F.exists("target_domains", leaves))).alias("has_redirect"),
         F.when(leaves_at_once, F.col("first_hop.location")).alias("final_url"),
+        *carried,
     )
 
 
