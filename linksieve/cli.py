@@ -8,6 +8,7 @@ import logging
 import pkgutil
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import SparkSession
 
@@ -15,17 +16,18 @@ from linksieve.collection.clients import Limits
 from linksieve.collection.lookups import LookupClients, collect_domain_records
 from linksieve.collection.pages import collect_responses
 from linksieve.errors import InputError
+from linksieve.models.evaluation import MODELS
 from linksieve.models.experiments import Holdout
 from linksieve.operators.cleaning import Feed, kept_reports
 from linksieve.operators.network import PROFILES
 from linksieve.plans import cleaning, domain_store, features, models, status
 from linksieve.plans.inputs import DataFolder
-from linksieve.session import build_session
+from linksieve.session import build_session, overridden
 from linksieve.settings import read_label_words
 from linksieve.sources import lookup_lists
 from linksieve.sources.lists import ListFolder
 from linksieve.sources.outputs import FILE_FORMATS, OutputFolder
-from linksieve.sources.tables import scan_url_table
+from linksieve.sources.tables import ONE_RECORD_PER_LINE_SETTING, scan_url_table
 from linksieve.streaming import feeds, fetches, lists
 from linksieve.streaming.runner import StreamRun
 
@@ -43,13 +45,15 @@ def main(argv: Sequence[str] | None = None) -> int:
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, (handler, options) in _COMMANDS.items():
         subparser = subparsers.add_parser(name, help=inspect.getdoc(handler), description=inspect.getdoc(handler))
-        for flag, settings in options:
+        for flag, settings in (*options, ONE_RECORD_PER_LINE):
             subparser.add_argument(flag, **settings)
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("linksieve").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session()
     try:
-        _COMMANDS[args.command][0](SparkSession.getActiveSession() or build_session(), args)
+        with overridden(spark, ONE_RECORD_PER_LINE_SETTING, "true") if args.one_record_per_line else nullcontext():
+            _COMMANDS[args.command][0](spark, args)
     except InputError as error:
         log.error("%s", error)
         return 1
@@ -72,7 +76,17 @@ def _client(flag: str) -> Option:
     return _option(flag, "the client, as module:name", required=True, type=pkgutil.resolve_name)
 
 
+def _threshold(text: str) -> tuple[str, float]:
+    model, _, value = text.partition("=")
+    if model not in MODELS or not 0 <= float(value) <= 1:
+        raise argparse.ArgumentTypeError(f"give one of {', '.join(MODELS)}, '=' and a number from 0 to 1")
+    return model, float(value)
+
+
 INPUT = _option("input", "a URL list; CSV if it ends in .csv, else Parquet")
+ONE_RECORD_PER_LINE = _option(
+    "--one-record-per-line", "no CSV field holds a line break, so many tasks can read one file", action="store_true"
+)
 DATA = _option("--data", "the folder with the lookup lists and observation logs", required=True)
 STORE = _option("--store", "the folder of the stored table", required=True)
 OUTPUT = (
@@ -92,10 +106,12 @@ LIMITS = (
     _option("--per-host", "page requests at a time per host", type=int, default=Limits.per_host),
     _option("--timeout", "seconds to wait for an answer", type=float, default=Limits.timeout_s),
 )
+THRESHOLDS = _option("--thresholds", "such as svm=0.6, in place of the job's own", nargs="+", type=_threshold)
 MODEL_INPUT = (
     _option("input", "a feature table, or with --from-feeds a data folder"),
     _option("--from-feeds", "clean and featurise the data folder's feeds first", action="store_true"),
     LABEL_WORDS,
+    THRESHOLDS,
 )
 STREAM = (
     _option("--output", "the folder for the result and the recorded progress", required=True),
@@ -108,14 +124,14 @@ WATCHED = _option("folder", "the folder in which files arrive")
 @_command(
     "lookup-lists",
     _option("suffix_list", "a file in the format of the Public Suffix List"),
-    _option("--shorteners", "a text file with one shortener host per line"),
+    _option("--shorteners", "a text file with one shortener host per line", required=True),
     DATA,
 )
 def _lookup_lists(spark: SparkSession, args: Namespace) -> None:
     """Write the suffix rules and watchlists into a data folder."""
     output = OutputFolder(args.data, "parquet")
     output.write(lookup_lists.read_public_suffix_list(spark, args.suffix_list), "suffix_rules")
-    output.write(lookup_lists.default_watchlists(spark, args.shorteners), "watchlists")
+    output.write(lookup_lists.read_watchlists(spark, args.shorteners), "watchlists")
 
 
 @_command("clean", *FEEDS, *OUTPUT)
@@ -134,7 +150,7 @@ def _clean_combined(spark: SparkSession, args: Namespace) -> None:
 def _merge_feeds(spark: SparkSession, args: Namespace) -> None:
     """Merge new feed rows into a stored cleaned dataset."""
     store = cleaning.cleaned_store(spark, args.store)
-    cleaning.merge_feed_increment(store, cleaning.read_feeds(spark, _feeds(args)))
+    cleaning.run_merge(store, _feeds(args))
     if args.output:
         sources = [feed.source for feed in _feeds(args).values()]
         cleaning.write_cleaned(kept_reports(store.read()), sources, _output(args))
@@ -224,28 +240,46 @@ def _network_newest(spark: SparkSession, args: Namespace) -> None:
     features.run_network_on_newest(ListFolder(spark, args.folder), patterns, data, _output(args))
 
 
-@_command("full-features", INPUT, DATA, *OUTPUT)
+@_command(
+    "full-features",
+    INPUT,
+    _option("--sparse", "write each suffix's index and the vocabulary, not a column per suffix", action="store_true"),
+    DATA,
+    *OUTPUT,
+)
 def _full_features(spark: SparkSession, args: Namespace) -> None:
     """Append all features of profile v0 and the one-hot suffix columns."""
-    features.run_full_features(args.input, DataFolder(spark, args.data), _output(args))
+    features.run_full_features(args.input, DataFolder(spark, args.data), _output(args), args.sparse)
 
 
 @_command("train", *MODEL_INPUT, *OUTPUT)
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Train the three classifiers and measure them and their ensemble on held-out rows."""
-    models.run_training(_holdout(spark, args), _output(args))
+    models.run_training(_holdout(spark, args), _output(args), thresholds=_thresholds(args))
+
+
+@_command(
+    "tune",
+    _option("input", "a feature table"),
+    _option("--ids", "the columns that identify a row", nargs="+", default=["url", "label"]),
+    THRESHOLDS,
+    *OUTPUT,
+)
+def _tune(spark: SparkSession, args: Namespace) -> None:
+    """Train on every numeric column, choose thresholds on validation rows and apply them to test rows."""
+    models.run_tuning(spark, args.input, _output(args), args.ids, thresholds=_thresholds(args))
 
 
 @_command("cross-validate", *MODEL_INPUT, _option("--folds", "the number of folds", type=int, default=10), *OUTPUT)
 def _cross_validate(spark: SparkSession, args: Namespace) -> None:
     """Measure the four models by stratified cross-validation."""
-    models.run_cross_validation(_holdout(spark, args), _output(args), args.folds)
+    models.run_cross_validation(_holdout(spark, args), _output(args), args.folds, thresholds=_thresholds(args))
 
 
 @_command("explain", *MODEL_INPUT, *OUTPUT)
 def _explain(spark: SparkSession, args: Namespace) -> None:
     """Train the models and export each held-out prediction with its strongest reasons."""
-    models.run_explanation(_holdout(spark, args), _output(args))
+    models.run_explanation(_holdout(spark, args), _output(args), thresholds=_thresholds(args))
 
 
 @_command("stream-clean", *FEEDS[:2], LABEL_WORDS, *STREAM)
@@ -269,7 +303,7 @@ def _stream_progress(spark: SparkSession, args: Namespace) -> None:
 
 @_command("stream-features", WATCHED, _option("--pattern", "the names to take", default="*.csv"), DATA, *STREAM)
 def _stream_features(spark: SparkSession, args: Namespace) -> None:
-    """Append all features to each arriving CSV list of url, label and source, once."""
+    """Append all features to each arriving list, such as a status or lexical output, once."""
     lists.featurize_new_files(_stream_run(spark, args), args.folder, DataFolder(spark, args.data), pattern=args.pattern)
 
 
@@ -303,6 +337,10 @@ def _limits(args: Namespace) -> Limits:
     return Limits(in_flight=args.in_flight, per_host=args.per_host, timeout_s=args.timeout)
 
 
+def _thresholds(args: Namespace) -> dict[str, float]:
+    return dict(args.thresholds or ())
+
+
 def _holdout(spark: SparkSession, args: Namespace) -> Holdout:
     if args.from_feeds:
         return models.holdout_from_feeds(DataFolder(spark, args.input, read_label_words(args.label_words)))

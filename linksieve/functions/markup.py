@@ -101,12 +101,11 @@ def title_source(page: Column) -> Column:
 def mentions(page: Column, phrases: tuple[str, ...]) -> Column:
     """Whether a single text node contains one of the lower-case ASCII phrases, in any case.
 
-    Comments, scripts and styles are text nodes whose entities stay as written. In other text only
-    numeric entities are decoded, since no named entity stands for an ASCII letter, digit or space.
+    Comments, scripts and styles are text nodes whose entities stay as written. In other text they are decoded first.
     """
     prose = F.regexp_replace(page, _TEXT_THEN_MARKUP, "$1<")
     verbatim = F.regexp_replace(page, _VERBATIM_STEP, "$1$2$3<")
-    nodes = F.concat_ws("<", _decode_pieces(prose, "&#", _decode_numeric), verbatim)
+    nodes = F.concat_ws("<", decode_entities(prose), verbatim)
     worth_parsing = contains_any(F.lower(page), (*phrases, "&#"))
     return worth_parsing & nodes.rlike("(?i)" + "|".join(map(re.escape, phrases)))
 
@@ -122,16 +121,11 @@ def decode_entities(text: Column) -> Column:
 
         return F.coalesce(_decode_numeric(piece, table), look_up(r"\w++;"), look_up(_NAMES_WITHOUT_SEMICOLON))
 
-    return F.when(text.contains("&"), _decode_pieces(text, "&", decode)).otherwise(text)
+    pieces = F.transform(F.split(text, "(?=&)"), lambda piece: F.coalesce(decode(piece), piece))
+    return F.when(text.contains("&"), F.array_join(pieces, "")).otherwise(text)
 
 
-def _decode_pieces(text: Column, marker: str, decode) -> Column:
-    """Cut the text before each marker and decode the start of each piece; null leaves a piece as it is."""
-    pieces = F.split(text, f"(?={marker})")
-    return F.array_join(F.transform(pieces, lambda piece: F.coalesce(decode(piece), piece)), "")
-
-
-def _decode_numeric(piece: Column, table: Column | None = None) -> Column:
+def _decode_numeric(piece: Column, table: Column) -> Column:
     """The piece with its leading numeric entity decoded; null if it does not start with one."""
     entity = F.regexp_substr(piece, F.lit(rf"\A&{_NUMERIC_ENTITY}"))
     digits = F.regexp_extract(entity, r"\A&#[xX]?+0*(\p{XDigit}{1,7});?\z", 1)
@@ -140,7 +134,6 @@ def _decode_numeric(piece: Column, table: Column | None = None) -> Column:
     byte_order_mark = F.lit("0000FEFF")
     utf32 = F.unhex(F.concat(byte_order_mark, F.lpad(F.hex(code), 8, "0")))
     character = F.when(is_character, F.decode(utf32, "UTF-32")).otherwise("\ufffd")
-    if table is not None:
-        windows_1252 = F.try_element_at(table, F.concat(F.lit("#"), code.cast("string")))
-        character = F.when(code.between(0x80, 0x9F), windows_1252).otherwise(character)
+    windows_1252 = F.try_element_at(table, F.concat(F.lit("#"), code.cast("string")))
+    character = F.when(code.between(0x80, 0x9F), windows_1252).otherwise(character)
     return F.when(entity.isNotNull(), F.concat(character, F.substr(piece, F.length(entity) + 1)))

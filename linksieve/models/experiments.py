@@ -21,11 +21,12 @@ from linksieve.models.evaluation import (
     evaluate,
     fold_metric_summary,
     prob_and_pred,
+    threshold_sweep,
 )
 from linksieve.models.splits import holdout_split, stratified_folds
 from linksieve.models.training_set import ROWS_PER_TASK
 from linksieve.operators.columns import looked_up
-from linksieve.scratch import materialize
+from linksieve.scratch import materialize, store
 from linksieve.session import concurrently, task_count
 
 FINAL_THRESHOLDS = THRESHOLD_PRESETS["final"]
@@ -42,8 +43,13 @@ class Holdout:
 
     @classmethod
     def of(cls, rows: DataFrame, features: Sequence[str], ids: Sequence[str]) -> Holdout:
-        """Split the rows 30/70 and store them, since fitting and scoring read them many times."""
-        return cls(materialize(holdout_split(materialize(rows), ids)), tuple(features), tuple(ids))
+        """Split the rows 30/70 and store them."""
+        return cls.stored(holdout_split(store(rows, "model-rows"), ids), features, ids)
+
+    @classmethod
+    def stored(cls, rows: DataFrame, features: Sequence[str], ids: Sequence[str]) -> Holdout:
+        """Store rows by their ``split``, so that the many passes over one split read only its rows and columns."""
+        return cls(store(rows, "holdout", partition_by="split"), tuple(features), tuple(ids))
 
     @property
     def train(self) -> DataFrame:
@@ -87,6 +93,12 @@ def evaluate_holdout(
     return measured.select("model", "threshold", "train_rows", "test_rows", *CONFUSION, *MEASURES, "auc")
 
 
+def best_thresholds(scored: DataFrame) -> dict[str, float]:
+    """Each model's threshold, from 0.01 to 0.99, with the best F1 on the scored rows; the lowest among equals."""
+    best = threshold_sweep(scored).where("is_best = 1").collect()
+    return {row.model: row.threshold_percent / 100 for row in best}
+
+
 def compare_feature_sets(
     holdout: Holdout, feature_sets: Mapping[str, Sequence[str]], settings: ModelSettings = ModelSettings()
 ) -> DataFrame:

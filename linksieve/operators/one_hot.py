@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
+from linksieve.errors import InputError
 from linksieve.operators.columns import append_features, quoted
 from linksieve.operators.domains import SuffixList
 from linksieve.operators.joins import join_lookup
@@ -44,33 +46,32 @@ class TldVocabulary:
             return join_lookup(named, F.broadcast(self.entries), ["tld_column"], hot=())
         return join_lookup(named, self.entries, ["tld_column"])
 
-    def blocks(self, width: int) -> Iterator[dict[int, str]]:
-        """The column names by index, ``width`` at a time, since wildcard rules let them grow with the data."""
-        for start in range(0, max(self.size, 1), width):
-            entries = self.entries.where(F.col("tld_index").between(start, start + width - 1))
-            yield dict(sorted(entries.select("tld_index", "tld_column").collect()))
+    def names(self) -> list[str]:
+        """The column names in index order. Wildcard rules let them grow with the data, so their size is checked."""
+        if not fits_broadcast(self.measured_bytes):
+            raise InputError(f"{self.size} suffixes do not fit into one header; ask for the sparse form")
+        return [name for _, name in sorted(self.entries.select("tld_index", "tld_column").collect())]
 
 
-def one_hot_columns(indexed: DataFrame, names: Mapping[int, str]) -> DataFrame:
-    """Replace ``tld_column`` and ``tld_index`` by one 0/1 column for each entry of a block."""
+def one_hot_columns(indexed: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Replace ``tld_column`` and ``tld_index`` by one 0/1 column for each name of the vocabulary."""
     kept = _other_columns(indexed, names)
-    flags = (f"int(tld_index <=> {index}) AS {quoted(name)}" for index, name in names.items())
+    flags = (f"int(tld_index <=> {index}) AS {quoted(name)}" for index, name in enumerate(names))
     return indexed.selectExpr(*map(quoted, kept), *flags)
 
 
-def one_hot_lines(indexed: DataFrame, names: Mapping[int, str]) -> tuple[list[str], DataFrame]:
-    """The header and the CSV lines of :func:`one_hot_columns`.
+def one_hot_lines(indexed: DataFrame, names: Sequence[str]) -> tuple[StructType, DataFrame]:
+    """The schema and the CSV lines of :func:`one_hot_columns`.
 
     The zeros of a line are two runs of text, which costs a hundredth of evaluating a column for each.
     """
-    kept = _other_columns(indexed, names)
-    zeros_before = F.col("tld_index") - min(names, default=0)
-    zero = F.lit(",0")
-    flags = F.concat(F.repeat(zero, zeros_before), F.lit(",1"), F.repeat(zero, len(names) - 1 - zeros_before))
-    flags = F.when(zeros_before.between(0, len(names) - 1), flags).otherwise(F.repeat(zero, len(names)))
-    return [*kept, *names.values()], indexed.select(F.concat(csv_line(kept), flags).alias("line"))
+    kept, index, zero = _other_columns(indexed, names), F.col("tld_index"), F.lit(",0")
+    flags = F.concat(F.repeat(zero, index), F.lit(",1"), F.repeat(zero, len(names) - 1 - index))
+    line = F.concat(csv_line(kept), F.coalesce(flags, F.repeat(zero, len(names))))
+    fields = [*(indexed.schema[name] for name in kept), *(StructField(name, IntegerType()) for name in names)]
+    return StructType(fields), indexed.select(line.alias("line"))
 
 
-def _other_columns(indexed: DataFrame, names: Mapping[int, str]) -> list[str]:
-    replaced = {"tld_column", "tld_index", *names.values()}
+def _other_columns(indexed: DataFrame, names: Sequence[str]) -> list[str]:
+    replaced = {"tld_column", "tld_index", *names}
     return [name for name in indexed.columns if name not in replaced]

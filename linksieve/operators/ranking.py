@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linksieve.operators.columns import constant_array, quoted, select_columns
-from linksieve.scratch import materialize
+from linksieve.operators.joins import join_lookup
+from linksieve.operators.sizing import fits_broadcast, text_bytes
+from linksieve.scratch import materialize, store
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -37,3 +39,21 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
         shifts[size["_range"]] = start - size["first"]
     shift = F.get(constant_array(shifts, "bigint"), "_range")
     return ranges.withColumn(name, F.col(name) + shift).drop("_range")
+
+
+def number_in_file_order(scan: DataFrame, columns: Sequence[Column], name: str) -> DataFrame:
+    """Each scanned row's number from 1, by file name and place in the file, followed by the given columns.
+
+    A split's rows are already in order, so they are neither sorted nor shuffled: one count per split gives the
+    offsets. The rows are stored first, so the numbers cannot change when a task is retried.
+    """
+    split = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("_split")
+    rows = store(scan.select(split, F.monotonically_increasing_id().alias(name), *columns), "numbered")
+    splits = rows.groupBy("_split").agg(F.count("*").alias("size"), F.max(name).alias("last"))
+    rows_so_far = F.sum("size").over(Window.partitionBy(F.lit(0)).orderBy("_split"))
+    shifts = splits.select("_split", (rows_so_far - F.col("last")).alias("_shift"))
+    if fits_broadcast(splits.agg(text_bytes("_split.file_path")).first()[0]):
+        shifted = join_lookup(rows, F.broadcast(shifts), ["_split"], hot=())
+    else:
+        shifted = join_lookup(rows, shifts, ["_split"])
+    return shifted.withColumn(name, F.col(name) + F.col("_shift")).drop("_split", "_shift")

@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linksieve.session import task_count
+
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 _ROW_OVERHEAD_BYTES = 64
 
 # By default Spark does not cut a file into splits smaller than this.
 SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 _MIN_SPREAD_BYTES = 256 * 1024
+_MAX_DEALT_BYTES = 32 * 1024 * 1024
 
 
 def text_bytes(text: Column | str) -> Column:
@@ -43,6 +46,12 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if is_worthwhile else rows
 
 
+def deal_out(rows: DataFrame) -> DataFrame:
+    """Deal the rows of files that cannot be split over as many tasks as their size calls for."""
+    tasks = task_count(rows.sparkSession, _input_bytes(rows), range(_MIN_SPREAD_BYTES, _MAX_DEALT_BYTES))
+    return rows.repartition(tasks) if tasks > 1 else rows
+
+
 def _input_bytes(rows: DataFrame) -> int:
     """The total size of the rows' sources, from Spark's statistics and without running a job."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()

@@ -16,12 +16,14 @@ from linksieve.scratch import materialize
 from linksieve.session import concurrently
 from linksieve.sources.keyed_table import KeyedTable
 from linksieve.sources.outputs import OutputFolder
-from linksieve.sources.tables import scan_labeled_source
+from linksieve.sources.tables import has_line_numbers, scan_labeled_source
 
 log = logging.getLogger(__name__)
 
 OUTPUT_COLUMNS = ("url", "label", "source")
 
+_INCREMENTS_SCHEMA = "source int, fingerprint bigint, line_offset bigint, last_line_no bigint"
+
 
 @dataclass(frozen=True)
 class CleaningResult:
@@ -112,14 +114,35 @@ def cleaned_store(spark: SparkSession, folder: str) -> KeyedTable:
 
     ``cleaning.kept_reports`` turns what it holds into the cleaned rows.
     """
-    return KeyedTable(spark, folder, cleaning.SUMMARY_SCHEMA, [cleaning.KEY])
+    return KeyedTable(spark, folder, cleaning.SUMMARY_SCHEMA, [cleaning.KEY], merge=cleaning.merge_summaries)
 
 
 def merge_feed_increment(store: KeyedTable, reports: DataFrame) -> None:
     """Merge harmonised rows into a :func:`cleaned_store`, which then equals cleaning all rows at once.
 
-    Only the keys of the new rows are written. Merging the same rows again changes nothing. The lowest
-    ``line_no`` decides which spelling is kept, so increments should continue their feed's numbering.
+    The store is not read, and only the keys of the new rows are written. Merging the same rows again changes
+    nothing. The lowest ``line_no`` decides which spelling is kept, so the rows must continue their feed's numbering.
+    """
+    store.upsert(cleaning.summarize_keys(cleaning.drop_invalid_rows(reports)))
+
+
+def run_merge(store: KeyedTable, feeds: Mapping[str, Feed]) -> None:
+    """Merge the feeds at the given locations into a :func:`cleaned_store`.
+
+    A feed without ``line_no`` is numbered on from its source's earlier increments. Where it starts is recorded
+    under a fingerprint of its rows before they are merged, so the same rows get the same numbers again.
     """
-    increment = cleaning.summarize_keys(cleaning.drop_invalid_rows(reports))
-    store.upsert(cleaning.merge_summaries(increment.unionByName(store.read(only=increment))))
+    spark, parts = store.spark, []
+    increments = KeyedTable(spark, f"{store.folder}/increments", _INCREMENTS_SCHEMA, ["source", "fingerprint"])
+    for location, feed in feeds.items():
+        reports = read_feeds(spark, {location: feed})
+        last_line_no, fingerprint = reports.agg(F.max("line_no"), F.bit_xor(F.xxhash64(*reports.columns))).first()
+        same_rows = F.when(F.col("fingerprint") == fingerprint, F.col("line_offset"))
+        earlier = increments.read().where(F.col("source") == feed.source)
+        offset = earlier.agg(F.coalesce(F.max(same_rows), F.max("last_line_no"), F.lit(0))).first()[0]
+        offset = 0 if has_line_numbers(spark, location) else offset
+        if last_line_no is not None:
+            record = feed.source, fingerprint, offset, offset + last_line_no
+            increments.upsert(spark.createDataFrame([record], _INCREMENTS_SCHEMA))
+        parts.append(reports.withColumn("line_no", F.col("line_no") + offset))
+    merge_feed_increment(store, cleaning.union_sources(parts))

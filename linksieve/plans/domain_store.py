@@ -18,7 +18,7 @@ _SCHEMA = (
 
 def domain_store(spark: SparkSession, folder: str) -> KeyedTable:
     """The stored table, with each domain's latest DNS and WHOIS features and the runs that saw it."""
-    return KeyedTable(spark, folder, _SCHEMA, ["domain"])
+    return KeyedTable(spark, folder, _SCHEMA, ["domain"], merge=_merge)
 
 
 def upsert_domain_features(store: KeyedTable, dns_records: DataFrame, whois_records: DataFrame, run: int) -> None:
@@ -32,16 +32,7 @@ def upsert_domain_features(store: KeyedTable, dns_records: DataFrame, whois_reco
     whois = whois_features(whois_records).select("domain", registration.alias("whois"))
     number = F.lit(run).cast("bigint")
     observed = dns.unionByName(whois, allowMissingColumns=True).withColumns({"first_run": number, "last_run": number})
-    store.upsert(
-        observed.unionByName(store.read(only=observed))
-        .groupBy("domain")
-        .agg(
-            F.max("dns").alias("dns"),
-            F.max("whois").alias("whois"),
-            F.min("first_run").alias("first_run"),
-            F.max("last_run").alias("last_run"),
-        )
-    )
+    store.upsert(_merge(observed))
 
 
 def read_domain_features(store: KeyedTable, since_run: int) -> DataFrame:
@@ -59,3 +50,12 @@ def read_domain_features(store: KeyedTable, since_run: int) -> DataFrame:
         change_kind.alias("change_kind"),
     )
     return flat.fillna(0, list(DNS_FEATURES))
+
+
+def _merge(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("domain").agg(
+        F.max("dns").alias("dns"),
+        F.max("whois").alias("whois"),
+        F.min("first_run").alias("first_run"),
+        F.max("last_run").alias("last_run"),
+    )

@@ -16,7 +16,6 @@ from linksieve.operators.legacy_network import full_features
 from linksieve.operators.lexical import lexical_features
 from linksieve.operators.status import coerce_status
 from linksieve.plans.inputs import DataFolder
-from linksieve.scratch import materialize
 from linksieve.session import concurrently
 from linksieve.sources import files
 from linksieve.sources.lists import ListFiles, newest_files
@@ -26,7 +25,6 @@ from linksieve.sources.tables import scan_mixed_inputs, scan_url_table
 log = logging.getLogger(__name__)
 
 LEXICAL_PROFILES = {"v2": lexical_features, "v1": v1_features}
-MAX_ONE_HOT_COLUMNS = {"csv": 100_000, "parquet": 2_000}
 
 
 def run_lexical(
@@ -96,31 +94,30 @@ def run_network_on_newest(
     return {dataset: tables[path] for dataset, path in chosen.items()}
 
 
-def run_full_features(location: str, data: DataFolder, output: OutputFolder) -> list[str]:
-    """Write a list with all features of profile v0 and the one-hot suffix columns; return the locations."""
+def run_full_features(location: str, data: DataFolder, output: OutputFolder, sparse: bool = False) -> StoredTable:
+    """Write a list with all features of profile v0 and its suffixes as :func:`write_one_hot` encodes them."""
     rows = scan_url_table(data.spark, location)
     vocabulary = one_hot.TldVocabulary.fit(one_hot.with_tld_column(rows, data.suffixes))
     features = full_features(rows, data.observations, data.suffixes, data.watchlists)
     indexed = vocabulary.index(one_hot.with_tld_column(features, data.suffixes))
-    return write_one_hot(indexed, vocabulary, output, "url_features")
+    return write_one_hot(indexed, vocabulary, output, "url_features", sparse)
 
 
-def write_one_hot(indexed: DataFrame, vocabulary: one_hot.TldVocabulary, output: OutputFolder, stage: str) -> list[str]:
-    """Write indexed rows with one 0/1 column per suffix, and return the locations.
+def write_one_hot(
+    indexed: DataFrame, vocabulary: one_hot.TldVocabulary, output: OutputFolder, stage: str, sparse: bool = False
+) -> StoredTable:
+    """Write indexed rows as one table with a 0/1 column per suffix, however many there are.
 
-    A vocabulary too wide for one table continues in further tables, each with all the other columns.
+    The ``sparse`` form keeps ``tld_index`` instead, and writes the vocabulary as a table beside it.
     """
-    width = MAX_ONE_HOT_COLUMNS[output.file_format]
-    if vocabulary.size > width:
-        indexed = materialize(indexed)
-    locations = []
-    for number, names in enumerate(vocabulary.blocks(width), start=1):
-        name = output.stage_name(stage, f"part{number}" if number > 1 else None)
-        if output.file_format == "csv" and names:
-            locations.append(output.write_csv_lines(*one_hot.one_hot_lines(indexed, names), name))
-        else:
-            locations.append(output.write(one_hot.one_hot_columns(indexed, names), name).location)
-    return locations
+    name = output.stage_name(stage)
+    if sparse:
+        output.write(vocabulary.entries, output.stage_name(stage, "vocabulary"))
+        return output.write(indexed.drop("tld_column"), name)
+    names = vocabulary.names()
+    if output.file_format == "csv" and names:
+        return output.write_csv_lines(*one_hot.one_hot_lines(indexed, names), name)
+    return output.write(one_hot.one_hot_columns(indexed, names), name)
 
 
 def _network_output_name(location: str) -> str:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,26 +11,27 @@ from pyspark.sql import functions as F
 
 from linksieve.models.attributions import Attributor, background_sample, long_attributions
 from linksieve.models.ensemble import ModelSettings
-from linksieve.models.evaluation import MODELS
-from linksieve.models.experiments import Holdout, cross_validate, evaluate_holdout
+from linksieve.models.evaluation import MODELS, THRESHOLD_PRESETS, apply_thresholds, evaluate
+from linksieve.models.experiments import FINAL_THRESHOLDS, Holdout, best_thresholds, cross_validate, evaluate_holdout
 from linksieve.models.explanations import explain_array, prediction_columns, rank_features
-from linksieve.models.scaling import select_features
-from linksieve.models.splits import holdout_split
+from linksieve.models.scaling import select_features, with_numeric_text
+from linksieve.models.splits import holdout_split, stratified_split
 from linksieve.operators import datasets
-from linksieve.operators.columns import quoted
-from linksieve.operators.legacy_lexical import V1_FEATURES
-from linksieve.operators.legacy_network import V0_ALL_FEATURES
+from linksieve.operators.columns import stacked
 from linksieve.operators.lexical import lexical_features
 from linksieve.operators.network import network_features
 from linksieve.plans.inputs import DataFolder
-from linksieve.scratch import materialize, store
+from linksieve.scratch import store
 from linksieve.session import concurrently
 from linksieve.sources.outputs import OutputFolder, StoredTable
 from linksieve.sources.tables import LIST_COLUMN_TYPES, scan_url_table
 
+log = logging.getLogger(__name__)
+
 SAMPLE_ROWS = 20
 
-_FEATURE_TYPES = dict.fromkeys((*datasets.FEATURE_SETS["all"], *V1_FEATURES, *V0_ALL_FEATURES), "double")
+# Decision thresholds by model. A job uses its own for the models that are left out.
+Thresholds = Mapping[str, float] | None
 
 
 def holdout_from_feeds(data: DataFolder, with_network: bool = False) -> Holdout:
@@ -41,38 +43,87 @@ def holdout_from_feeds(data: DataFolder, with_network: bool = False) -> Holdout:
     rows, features = holdout_split(active, datasets.ROW_ID), datasets.MODEL_FEATURES
     if with_network:
         rows, features = network_features(rows, data.observations, data.suffixes), datasets.FEATURE_SETS["all"]
-    return Holdout(materialize(lexical_features(rows, data.suffixes, data.watchlists)), features, datasets.ROW_ID)
+    return Holdout.stored(lexical_features(rows, data.suffixes, data.watchlists), features, datasets.ROW_ID)
 
 
-def holdout_from_table(spark: SparkSession, location: str, ids: Sequence[str] = ("url", "label")) -> Holdout:
-    """Split the active rows of a feature table that an earlier stage wrote; all its numeric columns are features.
+def read_feature_table(spark: SparkSession, location: str, ids: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """A table that an earlier stage wrote, and its features: all columns of numbers but the label and identifiers.
 
-    Rows that are equal in the ``ids`` count once, so that none can be both trained and tested on.
+    Columns are judged by their values, whatever their names. Rows that are equal in the ``ids`` count once,
+    so that none can be both trained and tested on.
     """
-    table = scan_url_table(spark, location, (*ids, "label", "is_active"), _FEATURE_TYPES | LIST_COLUMN_TYPES)
-    one_hot = {name: table[quoted(name)].try_cast("double") for name in table.columns if name.startswith("tld_")}
-    rows = datasets.filter_active(table.withColumns(one_hot)).dropDuplicates(list(ids))
-    return Holdout.of(rows, [name for name in select_features(rows) if name not in ids], ids)
+    table = scan_url_table(spark, location, (*ids, "label", "is_active"), LIST_COLUMN_TYPES | {"is_active": "int"})
+    rows = with_numeric_text(store(table.dropDuplicates(list(ids)), "feature-table"), exclude=ids)
+    features = [name for name in select_features(rows) if name not in ids]
+    left_out = [name for name in rows.columns if name not in features]
+    log.info("Using the %d features %s; leaving out %s", len(features), ", ".join(features), ", ".join(left_out))
+    return rows, features
 
 
-def run_training(holdout: Holdout, output: OutputFolder, settings: ModelSettings = ModelSettings()) -> StoredTable:
+def holdout_from_table(spark: SparkSession, location: str, ids: Sequence[str] = ("url", "label")) -> Holdout:
+    """Split the active rows of a :func:`read_feature_table` 30/70."""
+    rows, features = read_feature_table(spark, location, ids)
+    return Holdout.of(datasets.filter_active(rows), features, ids)
+
+
+def run_training(
+    holdout: Holdout, output: OutputFolder, settings: ModelSettings = ModelSettings(), thresholds: Thresholds = None
+) -> StoredTable:
     """Fit the three classifiers, and write them to ``models`` and their test measures to ``evaluation``."""
     spark, classifiers = holdout.rows.sparkSession, holdout.fit(settings=settings)
 
     def write_measures() -> StoredTable:
-        return output.write(evaluate_holdout(holdout, classifiers), "evaluation")
+        return output.write(evaluate_holdout(holdout, classifiers, FINAL_THRESHOLDS | (thresholds or {})), "evaluation")
 
     return concurrently(spark, [write_measures, partial(classifiers.save, spark, f"{output.folder}/models")])[0]
 
 
+def run_tuning(
+    spark: SparkSession,
+    location: str,
+    output: OutputFolder,
+    ids: Sequence[str] = ("url", "label"),
+    settings: ModelSettings = ModelSettings(),
+    thresholds: Thresholds = None,
+) -> StoredTable:
+    """Train on 70% of a feature table, choose thresholds on 15% and measure the models on the other 15%.
+
+    All rows are split within their label, and then the active ones are kept. Writes the ``columns`` with whether each
+    is a feature, the ``models``, their test ``evaluation`` and, one row per row and model, the ``predictions``.
+    """
+    rows, features = read_feature_table(spark, location, ids)
+    roles = [(name, int(name in features)) for name in rows.columns]
+    output.write(spark.createDataFrame(roles, "name string, is_feature int").repartition(1), "columns")
+    holdout = Holdout.stored(datasets.filter_active(stratified_split(rows, ids)), features, ids)
+    classifiers = holdout.fit(settings=settings)
+    classifiers.save(spark, f"{output.folder}/models")
+
+    kept = list(dict.fromkeys((*ids, "label", "split")))
+    scores = classifiers.score(holdout.rows).select(*kept, *(f"{model}_prob" for model in MODELS))
+    scores = store(scores, "scores", partition_by="split")
+    chosen = best_thresholds(scores.where("split = 'validation'")) | (thresholds or {})
+    output.write(evaluate(scores.where("split = 'test'"), chosen), "evaluation")
+
+    per_model = ([F.lit(model), F.lit(len(features)), f"{model}_prob", F.lit(float(chosen[model]))] for model in MODELS)
+    long = scores.select(*kept, stacked(per_model).alias("model", "feature_count", "prob", "threshold"))
+    return output.write(long.withColumn("pred", F.expr("int(prob >= threshold)")), "predictions")
+
+
 def run_cross_validation(
-    holdout: Holdout, output: OutputFolder, folds: int = 10, settings: ModelSettings = ModelSettings()
+    holdout: Holdout,
+    output: OutputFolder,
+    folds: int = 10,
+    settings: ModelSettings = ModelSettings(),
+    thresholds: Thresholds = None,
 ) -> StoredTable:
     """Write the ``cross_validation`` summary of the four models."""
-    return output.write(cross_validate(holdout, folds=folds, settings=settings), "cross_validation")
+    summary = cross_validate(holdout, FINAL_THRESHOLDS | (thresholds or {}), folds, settings)
+    return output.write(summary, "cross_validation")
 
 
-def run_explanation(holdout: Holdout, output: OutputFolder, settings: ModelSettings = ModelSettings()) -> StoredTable:
+def run_explanation(
+    holdout: Holdout, output: OutputFolder, settings: ModelSettings = ModelSettings(), thresholds: Thresholds = None
+) -> StoredTable:
     """Write every test row with the four models' probabilities, predictions and three strongest reasons.
 
     The outputs are those of :func:`write_predictions`, and each model's ``top_features``.
@@ -85,6 +136,7 @@ def run_explanation(holdout: Holdout, output: OutputFolder, settings: ModelSetti
 
     reasons = {f"{name}_explanation": explain_array(holdout.features, F.col(f"{name}_phi")) for name in MODELS}
     predictions = prediction_columns(attributed.withColumns(reasons), holdout.rows.drop("split").columns)
+    predictions = apply_thresholds(predictions, THRESHOLD_PRESETS["default"] | (thresholds or {}))
     output.write(rank_features(long_attributions(attributed, holdout.ids, MODELS, holdout.features)), "top_features")
     return write_predictions(predictions, holdout.ids, output)
 

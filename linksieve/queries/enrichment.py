@@ -82,9 +82,10 @@ def v0_domain_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def v0_full_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each listed URL with all 79 features of profile v0."""
+    """Run the job of profile v0, which also writes the one-hot suffixes: each listed URL with its 79 features."""
     data = DataFolder(spark, data_dir)
-    return legacy_network.full_features(listed_urls(data), data.observations, data.suffixes, data.watchlists)
+    written = feature_jobs.run_full_features(data.location("url_lists"), data, fresh_output(spark))
+    return written.read().selectExpr("entry_id", "url", *legacy_network.V0_ALL_FEATURES)
 
 
 def build_feature_dataset(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ def scan_labeled_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The URL and raw label of every record of the uploads that have both columns; the others are reported."""
     lines = Tables(spark, data_dir).read("upload_lines")
     layouts = store(uploads.source_layouts(uploads.upload_headers(lines)), "layouts")
-    uploads.report_unusable_files(layouts)
+    uploads.report_unusable_files(layouts, fresh_output(spark, "csv"))
     return uploads.labeled_records(lines, layouts)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linksieve.models import attributions, experiments, splits
 from linksieve.models.attributions import TREE_MODELS, Attributor, long_attributions
+from linksieve.models.correlations import pairwise_correlations
 from linksieve.models.experiments import Holdout
 from linksieve.models.kernel_shap import EXPLAINED_MODELS
 from linksieve.models.scaling import Scaler
@@ -15,7 +16,7 @@ from linksieve.operators.status import liveness
 from linksieve.plans import models as jobs
 from linksieve.plans.inputs import DataFolder
 from linksieve.queries.common import fresh_output
-from linksieve.scratch import materialize
+from linksieve.scratch import materialize, store
 
 
 def model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +25,13 @@ def model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return datasets.model_rows(data.cleaned, data.responses, data.suffixes, data.watchlists).drop("url")
 
 
+def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Over the model rows, the correlation of every two among the label and the 124 features."""
+    data, variables = DataFolder(spark, data_dir), ("label", *FEATURE_SETS["all"])
+    features = datasets.feature_dataset(data.cleaned, data.observations, data.suffixes, data.watchlists)
+    return pairwise_correlations(store(datasets.filter_active(features).selectExpr(*variables), "variables"), variables)
+
+
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned URLs split 70/15/15 within each label."""
     cleaned = DataFolder(spark, data_dir).cleaned.select(*ROW_ID, "label")

@@ -2,21 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
-from typing import NamedTuple
-
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 from linksieve.errors import InputError
 
 
-class FolderEntry(NamedTuple):
-    """A file or folder that lies directly inside a folder."""
-
-    name: str
-    modified_at: datetime
-
-
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder is there."""
     file_system, path = hadoop_path(spark, location)
@@ -29,15 +20,27 @@ def require_exists(spark: SparkSession, location: str) -> None:
         raise InputError(f"Input not found: {location}")
 
 
-def list_folder(spark: SparkSession, folder: str) -> list[FolderEntry]:
-    """The entries directly inside a folder; none if the folder does not exist."""
+def list_folder(spark: SparkSession, folder: str) -> list[str]:
+    """The names directly inside a folder, fetched from the JVM in one piece; none if the folder does not exist."""
     file_system, path = hadoop_path(spark, folder)
     if not file_system.exists(path):
         return []
-    return [
-        FolderEntry(status.getPath().getName(), datetime.fromtimestamp(status.getModificationTime() / 1000, UTC))
-        for status in file_system.listStatus(path)
-    ]
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(path))
+    joined = getattr(spark._jvm, "scala.runtime.ScalaRunTime").genericWrapArray(paths).mkString("\0")
+    return [location.rpartition("/")[2] for location in joined.split("\0") if location]
+
+
+def size_in_bytes(spark: SparkSession, location: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    file_system, path = hadoop_path(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
+def entry_name(spark: SparkSession, folder: str, file_path: Column) -> Column:
+    """For the full path of a file below a folder, the name of the folder's own entry that is or holds the file."""
+    file_system, path = hadoop_path(spark, folder)
+    prefix = file_system.makeQualified(path).toString().rstrip("/")
+    return F.substring_index(F.substr(file_path, F.lit(len(prefix) + 2)), "/", 1)
 
 
 def stem(location: str) -> str:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
@@ -15,24 +15,28 @@ from pyspark.sql import functions as F
 from linksieve.operators.ranking import latest_per_key
 from linksieve.sources import files
 
-_COMMIT_NAME = re.compile(r"(\d{10})-(changes|snapshot)-[0-9a-f]+")
+# A commit holds its own changes, all versions since a given one, or all there are.
+_COMMIT_NAME = re.compile(r"(\d{10})-(changes|since(\d+)|snapshot)-[0-9a-f]+")
 
 
 class _Commit(NamedTuple):
+    since: int
     version: int
-    kind: str
     location: str
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Each upsert writes only its own rows, to a new folder; reading picks every key's current row.
+    """An upsert reads nothing and writes only its own rows, to a new folder; reading merges each key's rows.
 
-    A folder counts once Spark has marked it with ``_SUCCESS`` and is never changed afterwards, so a
-    stop at any moment leaves the old or the new table readable. The current row of a key is the one
-    with the greatest ``precedence`` columns and, among equals, the one written last; writing the same
-    rows again is therefore harmless. After ``max_commits`` upserts they are folded into a snapshot,
-    and older folders are no longer read. There must be only one writer at a time.
+    ``merge`` reduces rows to one per key, and must not care for their order or repetition. Without it, the row
+    with the greatest ``precedence`` columns wins and, among equals, the one written last. Writing the same rows
+    again is therefore harmless.
+
+    A folder counts once Spark has marked it with ``_SUCCESS`` and is never changed afterwards, so a stop at any
+    moment leaves the old or the new table readable. Beyond ``max_commits`` folders, the newest are folded into one.
+    An older one joins them only if they rival its size, so a row is rewritten a logarithmic number of times.
+    There must be only one writer at a time.
     """
 
     spark: SparkSession
@@ -40,44 +44,44 @@ class KeyedTable:
     schema: str
     keys: Sequence[str]
     precedence: Sequence[str] = ()
+    merge: Callable[[DataFrame], DataFrame] | None = None
     max_commits: int = 16
 
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or just those whose key occurs in ``only``."""
-        commits = self._commits()
-        if not commits:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        parts = [
-            self.spark.read.schema(self.schema).parquet(commit.location).withColumn("_version", F.lit(commit.version))
-            for commit in commits
-        ]
-        rows = reduce(DataFrame.union, parts)
-        if only is not None:
-            rows = rows.join(only.select(*self.keys), list(self.keys), "left_semi").select(*rows.columns)
-        if len(commits) > 1:
-            rows = latest_per_key(rows, self.keys, [*self.precedence, "_version"])
-        return rows.drop("_version")
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._merged(self._commits())
 
     def upsert(self, rows: DataFrame) -> None:
-        """Insert or replace rows, of which there must be at most one per key."""
+        """Insert rows or merge them into those of their keys. There must be at most one per key."""
         commits = self._commits()
         version = commits[-1].version + 1 if commits else 1
-        self._commit(rows, version, "changes")
-        if len(commits) >= self.max_commits:
-            self._commit(self.read(), version + 1, "snapshot")
+        commits.append(_Commit(version, version, self._write(rows, version, "changes")))
+        if len(commits) > self.max_commits:
+            sizes = [files.size_in_bytes(self.spark, commit.location) for commit in commits]
+            rivalled = [number for number in range(len(sizes) - 1) if sizes[number] <= sum(sizes[number + 1 :])]
+            for oldest in rivalled[:1]:
+                self._write(self._merged(commits[oldest:]), version + 1, f"since{commits[oldest].since}")
+
+    def _merged(self, commits: Sequence[_Commit]) -> DataFrame:
+        parts = [self.spark.read.schema(self.schema).parquet(commit.location) for commit in commits]
+        if len(parts) < 2:
+            return parts[0] if parts else self.spark.createDataFrame([], self.schema).limit(0)
+        if self.merge:
+            return self.merge(reduce(DataFrame.union, parts))
+        rows = reduce(DataFrame.union, (part.withColumn("_order", F.lit(order)) for order, part in enumerate(parts)))
+        return latest_per_key(rows, self.keys, [*self.precedence, "_order"]).drop("_order")
 
-    def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
+    def _write(self, rows: DataFrame, version: int, kind: str) -> str:
         location = f"{self.folder}/{version:010d}-{kind}-{uuid.uuid4().hex}"
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(location)
+        return location
 
     def _commits(self) -> list[_Commit]:
-        """The complete folders from the newest snapshot on, oldest first."""
+        """The complete folders that no later one has taken in, oldest first."""
         commits = []
-        for entry in sorted(files.list_folder(self.spark, self.folder), reverse=True):
-            name = _COMMIT_NAME.fullmatch(entry.name)
-            location = f"{self.folder}/{entry.name}"
-            if name and files.exists(self.spark, f"{location}/_SUCCESS"):
-                commits.append(_Commit(int(name[1]), name[2], location))
-                if commits[-1].kind == "snapshot":
-                    break
+        names = map(_COMMIT_NAME.fullmatch, sorted(files.list_folder(self.spark, self.folder), reverse=True))
+        for name in filter(None, names):
+            version, location = int(name[1]), f"{self.folder}/{name[0]}"
+            if (not commits or version < commits[-1].since) and files.exists(self.spark, f"{location}/_SUCCESS"):
+                commits.append(_Commit(version if name[2] == "changes" else int(name[3] or 0), version, location))
         return commits[::-1]

@@ -26,15 +26,16 @@ class ListFiles(Protocol):
 
 @dataclass(frozen=True)
 class ListFolder:
-    """List files that lie in a folder."""
+    """Lists that lie in a folder, each a file or a folder of part files."""
 
     spark: SparkSession
     folder: str
 
     def listing(self) -> DataFrame:
         files.require_exists(self.spark, self.folder)
-        entries = files.list_folder(self.spark, self.folder)
-        return self.spark.createDataFrame(list(map(tuple, entries)), "file_path string, modified_at timestamp")
+        parts = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.folder)
+        name = files.entry_name(self.spark, self.folder, F.col("path"))
+        return parts.select(name.alias("file_path"), F.col("modificationTime").alias("modified_at"))
 
     def read(self, file_path: str) -> DataFrame:
         return scan_url_table(self.spark, f"{self.folder.rstrip('/')}/{file_path}")

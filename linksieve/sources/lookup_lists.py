@@ -11,12 +11,10 @@ from linksieve.operators.watchlists import LEGACY_TLD, SHORTENER, SUSPICIOUS_TLD
 from linksieve.sources import files
 from linksieve.sources.schemas import TABLE_SCHEMAS
 
-# The default watchlists: suffixes that count as suspicious, the shorter list of profile v0, and
-# some well-known link shorteners.
-DEFAULT_WATCHLISTS = {
+# The suffixes that count as suspicious, and the shorter list of profile v0.
+SUSPICIOUS_SUFFIXES = {
     SUSPICIOUS_TLD: "biz buzz cf club cn com ga gq host icu info live ml name net online org ru tk top us wang ws xyz",
     LEGACY_TLD: "xyz club top info tk ru biz ws name online",
-    SHORTENER: "bit.ly buff.ly cutt.ly goo.gl is.gd lnkd.in ow.ly rb.gy rebrand.ly t.co t.ly tiny.cc tinyurl.com v.gd",
 }
 
 # The published list has about a tenth of this.
@@ -40,15 +38,17 @@ def read_public_suffix_list(spark: SparkSession, location: str) -> DataFrame:
     return spark.createDataFrame(list(sections.items()), TABLE_SCHEMAS["suffix_rules"])
 
 
-def default_watchlists(spark: SparkSession, shorteners_location: str | None = None) -> DataFrame:
-    """The :data:`DEFAULT_WATCHLISTS`. A text file with one host per line replaces the default shorteners."""
-    entries = [(kind, entry) for kind, listed in DEFAULT_WATCHLISTS.items() for entry in listed.split()]
-    defaults = spark.createDataFrame(entries, TABLE_SCHEMAS["watchlists"])
-    if shorteners_location is None:
-        return defaults
+def suffix_watchlists(spark: SparkSession) -> DataFrame:
+    """The :data:`SUSPICIOUS_SUFFIXES` as rows of the ``watchlists`` table."""
+    entries = [(kind, entry) for kind, listed in SUSPICIOUS_SUFFIXES.items() for entry in listed.split()]
+    return spark.createDataFrame(entries, TABLE_SCHEMAS["watchlists"])
+
+
+def read_watchlists(spark: SparkSession, shorteners_location: str) -> DataFrame:
+    """The :func:`suffix_watchlists` and the link shorteners in a text file with one host per line."""
     files.require_exists(spark, shorteners_location)
     hosts = spark.read.text(shorteners_location).select(F.lit(SHORTENER), text.strip(F.col("value")).alias("entry"))
-    return defaults.where(F.col("kind") != SHORTENER).union(hosts.where("entry != ''"))
+    return suffix_watchlists(spark).union(hosts.where("entry != ''"))
 
 
 def _punycode(label: str) -> str:

@@ -75,16 +75,16 @@ class OutputFolder:
         """Write a table under its :meth:`stage_name`, which no earlier run may have used."""
         return self.write(rows, self.stage_name(stage, input_name), mode="errorifexists")
 
-    def write_csv_lines(self, header: Sequence[str], lines: DataFrame, name: str) -> str:
-        """Write a ``line`` column of ready-made CSV as compressed part files, each headered; return their location."""
+    def write_csv_lines(self, schema: StructType, lines: DataFrame, name: str) -> StoredTable:
+        """Write a ``line`` column of ready-made CSV as compressed part files, each headered."""
         location, header_line = self.location(name), io.StringIO()
-        csv.writer(header_line, lineterminator="\n").writerow(header)
+        csv.writer(header_line, lineterminator="\n").writerow(schema.names)
         # The low 33 bits of this id count the rows of a partition, and each partition becomes one file.
         starts_file = F.monotonically_increasing_id().bitwiseAND(2**33 - 1) == 0
         headered = lines.select(F.concat(F.when(starts_file, header_line.getvalue()).otherwise(""), "line"))
         headered.write.options(maxRecordsPerFile=0, compression="gzip").text(location)
         log.info("Wrote %s", location)
-        return location
+        return StoredTable(lines.sparkSession, location, schema)
 
     def write_side_output(self, rows: DataFrame, name: str, has_rows: bool) -> StoredTable | None:
         """Write a table only if it has rows. One left by an earlier run is emptied, not kept."""

@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from linksieve.errors import InputError, require_columns
 from linksieve.operators.columns import quoted
-from linksieve.operators.ranking import number_rows
+from linksieve.operators.ranking import number_in_file_order
+from linksieve.operators.sizing import deal_out, spread
 from linksieve.sources import files
 from linksieve.sources.schemas import TABLE_SCHEMAS
 
@@ -29,6 +34,9 @@ CSV_DIALECT = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
+# Set this to true if no field of any CSV input holds a line break. Spark can then split a file among tasks.
+ONE_RECORD_PER_LINE_SETTING = "spark.linksieve.csv.oneRecordPerLine"
+
 # What spreadsheets and data-frame libraries write for a missing value.
 MISSING_VALUE_WORDS = ("NA", "N/A", "n/a", "NULL", "null", "None", "NaN", "nan")
 
@@ -42,6 +50,8 @@ LIST_COLUMN_TYPES = {
     "modified_at": "timestamp",
 }
 
+_WEB_SCHEMES = ("http://", "https://", "ftp://", "sftp://")
+
 
 @dataclass(frozen=True)
 class Tables:
@@ -76,11 +86,22 @@ def scan_url_table(
     Nothing is inferred from the data: columns named in ``types`` get that type, with null for a
     value that does not fit. Invalid UTF-8 in a CSV file is replaced and never stops the read.
     """
-    rows = _scan(spark, location, required)
-    casts = {
-        name: _declared_value(name, types[name]) for name, kind in rows.dtypes if kind != types.get(name, kind)
-    }
-    return rows.withColumns(casts) if casts else rows
+    return _prepared(_scan(spark, location, required), is_csv(location), types)
+
+
+def scan_parts(spark: SparkSession, name: str, paths: Sequence[str], types: Mapping[str, str]) -> DataFrame:
+    """Like :func:`scan_url_table`, for some of the files of the list called ``name``."""
+    literal_paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths]
+    # Only Spark's line-wise reader can take the header of a file whose name looks like a pattern.
+    header = spark.read.options(**CSV_DIALECT).csv(literal_paths, multiLine=False).schema if is_csv(name) else None
+    rows = _read(spark, literal_paths, is_csv(name), header)
+    require_columns(rows.columns, ["url"], name)
+    return _prepared(rows, is_csv(name), types)
+
+
+def has_line_numbers(spark: SparkSession, location: str) -> bool:
+    """Whether a feed brings its own ``line_no``."""
+    return "line_no" in _scan(spark, location, ()).columns
 
 
 def scan_labeled_source(spark: SparkSession, location: str, url_column: str, label_column: str) -> DataFrame:
@@ -95,20 +116,17 @@ def scan_labeled_source(spark: SparkSession, location: str, url_column: str, lab
         field = F.col(quoted(name)).cast("string")
         fields.append((F.when(~field.isin(*MISSING_VALUE_WORDS), field) if is_csv(location) else field).alias(name))
     if "line_no" in rows.columns:
-        return rows.select(F.col("line_no").cast("bigint"), *fields)
-
-    file_order = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-    numbered = number_rows(rows.select(file_order.alias("_file_order"), *fields), ["_file_order"], "line_no")
-    return numbered.select((F.col("line_no") + 1).alias("line_no"), quoted(url_column), quoted(label_column))
+        return _prepared(rows.select("line_no", *fields), is_csv(location), {"line_no": "bigint"})
+    return spread(number_in_file_order(rows, fields, "line_no"))
 
 
 def scan_mixed_inputs(spark: SparkSession, items: Sequence[str]) -> dict[str, DataFrame]:
     """One URL table per usable item, by input name.
 
-    An item that ends in ``.csv`` or ``.parquet`` and is not an http(s) address is a table; all other
-    items are URLs and form the table 'urls'. An unusable table is reported and skipped.
+    An item that ends in ``.csv`` or ``.parquet`` and exists is a table; all other items are URLs and
+    form the table 'urls'. An unusable table is reported and skipped.
     """
-    locations = [item for item in items if _is_table_location(item)]
+    locations = [item for item in items if _is_table(spark, item)]
     inputs = {}
     if literal_urls := [(item,) for item in items if item not in locations]:
         inputs["urls"] = spark.createDataFrame(literal_urls, "url string")
@@ -121,17 +139,45 @@ def scan_mixed_inputs(spark: SparkSession, items: Sequence[str]) -> dict[str, Da
     return inputs
 
 
-def _is_table_location(item: str) -> bool:
-    return item.rstrip("/").endswith((".csv", ".parquet")) and not item.lower().startswith(("http://", "https://"))
+def _is_table(spark: SparkSession, item: str) -> bool:
+    if not item.rstrip("/").endswith((".csv", ".parquet")) or item.lower().startswith(_WEB_SCHEMES):
+        return False
+    try:
+        if files.exists(spark, item):
+            return True
+    except (Py4JJavaError, PySparkException):
+        # A store that fails must not pass for a URL, but 'host:80/a.csv' is only not a path.
+        if "://" in item:
+            raise
+    log.warning("There is no table %s, so it is taken as a URL", item)
+    return False
 
 
 def _scan(spark: SparkSession, location: str, required: Iterable[str]) -> DataFrame:
     files.require_exists(spark, location)
-    rows = spark.read.options(**CSV_DIALECT).csv(location) if is_csv(location) else spark.read.parquet(location)
+    rows = _read(spark, [location], is_csv(location))
     require_columns(rows.columns, required, location)
     return rows
 
 
+def _read(spark: SparkSession, paths: list[str], as_csv: bool, header: StructType | None = None) -> DataFrame:
+    if not as_csv:
+        return spark.read.parquet(*paths)
+    return spark.read.options(**CSV_DIALECT).csv(paths, header, multiLine=_records_span_lines(spark))
+
+
+def _records_span_lines(spark: SparkSession) -> bool:
+    return spark.conf.get(ONE_RECORD_PER_LINE_SETTING, "false").lower() != "true"
+
+
+def _prepared(rows: DataFrame, from_csv: bool, types: Mapping[str, str]) -> DataFrame:
+    """Give columns their types. One task must read a CSV file whose records span lines, but it does nothing more."""
+    if from_csv and _records_span_lines(rows.sparkSession):
+        rows = deal_out(rows)
+    casts = {name: _declared_value(name, types[name]) for name, kind in rows.dtypes if kind != types.get(name, kind)}
+    return rows.withColumns(casts) if casts else rows
+
+
 def _declared_value(name: str, kind: str):
     value = F.col(quoted(name))
     if kind in ("int", "bigint"):

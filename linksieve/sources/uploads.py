@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from linksieve.functions.text import decode_utf8, unless_empty
 from linksieve.operators.joins import hot_keys, join_lookup
+from linksieve.sources.outputs import OutputFolder, StoredTable
 from linksieve.sources.tables import MISSING_VALUE_WORDS
 
 log = logging.getLogger(__name__)
@@ -22,7 +23,6 @@ log = logging.getLogger(__name__)
 SOURCE_COLUMNS = {1: ("URL", "label"), 2: ("url", "type")}
 
 _FIELD = r',((?:"(?:[^"]++|"")*+")?+[^,]*+)'
-_NAMES_IN_WARNING = 20
 
 
 def upload_headers(lines: DataFrame) -> DataFrame:
@@ -47,14 +47,14 @@ def source_layouts(headers: DataFrame, columns: Mapping[int, tuple[str, str]] =
     return headers.withColumn("layout", F.coalesce(*candidates)).select("file_name", "header_line_id", "layout.*")
 
 
-def report_unusable_files(layouts: DataFrame) -> int:
-    """Log how many files of :func:`source_layouts` fit no source, naming the first few, and return the count."""
+def report_unusable_files(layouts: DataFrame, output: OutputFolder) -> StoredTable | None:
+    """Write the files of :func:`source_layouts` that fit no source, if any, as ``unusable_uploads``, and warn."""
     unusable = layouts.where(F.col("source").isNull()).select("file_name")
-    names = [row.file_name for row in unusable.orderBy("file_name").limit(_NAMES_IN_WARNING).collect()]
-    count = len(names) if len(names) < _NAMES_IN_WARNING else unusable.count()
-    if count:
-        log.warning("%d uploads lack a URL or label column and are skipped, among them %s", count, ", ".join(names))
-    return count
+    count = unusable.count()
+    report = output.write_side_output(unusable, "unusable_uploads", has_rows=count > 0)
+    if report:
+        log.warning("%d uploads lack a URL or label column and are skipped; see %s", count, report.location)
+    return report
 
 
 def labeled_records(lines: DataFrame, layouts: DataFrame) -> DataFrame:

@@ -2,17 +2,32 @@
 
 from __future__ import annotations
 
+import logging
+from collections import defaultdict
+from contextlib import ExitStack
+from dataclasses import fields, replace
+from fnmatch import fnmatchcase
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
+from linksieve.errors import InputError
 from linksieve.models.ensemble import Classifiers, ModelSettings
 from linksieve.models.evaluation import prob_and_pred
 from linksieve.operators.lexical import LEXICAL_FEATURES, lexical_features
-from linksieve.operators.network import ObservedFeatures, attach_network
+from linksieve.operators.network import Observations, ObservedFeatures, attach_network
 from linksieve.plans.inputs import DataFolder
 from linksieve.plans.models import holdout_from_feeds
+from linksieve.scratch import workspace
+from linksieve.sources import files
 from linksieve.sources.schemas import TABLE_SCHEMAS
+from linksieve.sources.tables import LIST_COLUMN_TYPES, scan_parts
 from linksieve.streaming.runner import StreamRun
 
+log = logging.getLogger(__name__)
+
+_STAGE_COLUMN_TYPES = LIST_COLUMN_TYPES | dict.fromkeys(("http_status", "is_active", "has_redirect"), "int")
+
 
 def stream_score_urls(
     run: StreamRun, lists_folder: str, data: DataFolder, settings: ModelSettings = ModelSettings()
@@ -38,23 +53,57 @@ def read_scores(run: StreamRun) -> DataFrame:
     return run.spark.read.schema("entry_id bigint, url string, prob double, pred int").parquet(run.result)
 
 
-def featurize_new_files(
-    run: StreamRun,
-    lists_folder: str,
-    data: DataFolder,
-    schema: str = "url string, label int, source int",
-    file_format: str = "csv",
-    pattern: str = "*",
-) -> None:
-    """Append the lexical and network features to the rows of each list file that lands in a folder, once.
+def featurize_new_files(run: StreamRun, lists_folder: str, data: DataFolder, pattern: str = "*") -> None:
+    """Append the lexical and network features to the rows of each list that lands in a folder, once.
 
-    The logs are reduced when the job starts, and later observations wait for its next start. Each batch
-    replaces its own ``batch=<n>`` folder in the result, so one that is run again adds nothing.
+    A list is a file, or a folder of part files as the other jobs write, whose name matches the pattern. It keeps
+    whatever columns it has; one without ``url`` is reported and skipped. Its features come from the logs as they
+    are when it is taken up. Each batch replaces its own ``batch=<n>`` folder, so one that is run again adds nothing.
     """
-    observed = ObservedFeatures.summarize(data.observations).stored()
 
-    def featurize(batch: DataFrame, number: int) -> None:
-        features = attach_network(lexical_features(batch, data.suffixes, data.watchlists), observed, data.suffixes)
-        features.write.mode("overwrite").parquet(f"{run.result}/batch={number}")
+    def featurize(arrivals: DataFrame, number: int) -> None:
+        if tables := _arrived_lists(run, arrivals, pattern):
+            rows = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), tables)
+            lexical = lexical_features(rows, data.suffixes, data.watchlists)
+            features = attach_network(lexical, observed.current(), data.suffixes)
+            features.write.mode("overwrite").parquet(f"{run.result}/batch={number}")
+
+    with _ReducedLogs(data) as observed:
+        run.for_each_batch(run.arrivals(lists_folder), featurize)
+
+
+def read_features(run: StreamRun) -> DataFrame:
+    """What :func:`featurize_new_files` has written so far, with nulls for the columns that a list did not have."""
+    return run.spark.read.option("mergeSchema", True).parquet(run.result)
+
+
+def _arrived_lists(run: StreamRun, arrivals: DataFrame, pattern: str) -> list[DataFrame]:
+    parts, tables = defaultdict(list), []
+    for name, path in arrivals.collect():
+        if fnmatchcase(name, pattern):
+            parts[name].append(path)
+    for name, paths in sorted(parts.items()):
+        try:
+            tables.append(scan_parts(run.spark, name, paths, _STAGE_COLUMN_TYPES))
+        except InputError as error:
+            log.warning("Skipping a list: %s", error)
+    return tables
+
+
+class _ReducedLogs(ExitStack):
+    """The features of the observation logs, reduced anew only when a log has grown."""
+
+    def __init__(self, data: DataFolder) -> None:
+        super().__init__()
+        self._data, self._sizes, self._features = data, None, None
 
-    run.for_each_batch(run.read(lists_folder, schema, file_format, pattern), featurize)
+    def current(self) -> ObservedFeatures:
+        data = replace(self._data)
+        sizes = [files.size_in_bytes(data.spark, data.location(table.name)) for table in fields(Observations)]
+        if sizes != self._sizes:
+            self.close()
+            space = self.enter_context(workspace(data.spark, "observed"))
+            reduced = ObservedFeatures.summarize(data.observations)
+            self._features = ObservedFeatures(*map(space.step, (reduced.hosts, reduced.domains, reduced.urls)))
+            self._sizes = sizes
+        return self._features

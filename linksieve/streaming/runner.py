@@ -6,10 +6,13 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from linksieve.sources import files
-from linksieve.sources.tables import CSV_DIALECT
+
+_FILES_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_NAMED_FILES_PER_BATCH = 256
 
 
 @dataclass(frozen=True)
@@ -30,15 +33,23 @@ class StreamRun:
         """Where the job keeps its result."""
         return f"{self.folder}/result"
 
-    def read(self, location: str, schema: str, file_format: str = "parquet", pattern: str = "*") -> DataFrame:
-        """The rows of the files that land in a folder and match a name pattern."""
+    def read(self, location: str, schema: str) -> DataFrame:
+        """The rows of the Parquet files that land in a folder."""
         files.require_exists(self.spark, location)
-        reader = self.spark.readStream.format(file_format).schema(schema).option("pathGlobFilter", pattern)
-        if file_format == "csv":
-            reader = reader.options(**CSV_DIALECT, enforceSchema=False)
+        reader = self.spark.readStream.schema(schema)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.load(location)
+        return reader.parquet(location)
+
+    def arrivals(self, location: str) -> DataFrame:
+        """The ``path`` of each file that lands below a folder, and the ``name`` of the entry that is or holds it.
+
+        No file is opened, and a batch has a bounded number of rows.
+        """
+        files.require_exists(self.spark, location)
+        reader = self.spark.readStream.format("binaryFile").schema(_FILES_SCHEMA).option("recursiveFileLookup", True)
+        arrived = reader.option("maxFilesPerTrigger", self.files_per_batch or _NAMED_FILES_PER_BATCH).load(location)
+        return arrived.select(files.entry_name(self.spark, location, F.col("path")).alias("name"), "path")
 
     def for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
         """Hand the new or changed rows of each batch to ``handle``, which may see a batch again after a stop."""
