@@ -14,16 +14,16 @@ from tests.odd_tables import combine_tables, odd_tables, write_tables
 def pytest_addoption(parser):
     parser.addoption(
         "--datasets",
-        default="sf0.01+built",
         help="the datasets to compare queries on: a folder in TEST_DATA_DIR, 'built', 'empty' or '<folder>+built'",
     )
 
 
 def pytest_generate_tests(metafunc):
     if "dataset" in metafunc.fixturenames:
-        metafunc.parametrize(
-            "dataset", metafunc.config.getoption("datasets").split(","), indirect=True, scope="session"
-        )
+        further = [name for marker in metafunc.definition.iter_markers("also_on") for name in marker.args]
+        chosen = metafunc.config.getoption("datasets")
+        names = chosen.split(",") if chosen else ["sf0.01+built", *further]
+        metafunc.parametrize("dataset", names, indirect=True, scope="session")
 
 
 @pytest.fixture(scope="session")
@@ -62,6 +62,8 @@ def dataset(request, built, tmp_path_factory):
     folder = built.folder if name == "built" else os.path.join(os.environ["TEST_DATA_DIR"], name)
     if name == "empty":
         write_tables(folder := tmp_path_factory.mktemp("empty"), {})
+    if not os.path.isdir(folder):
+        pytest.skip(f"TEST_DATA_DIR has no folder {name}")
     if addition:
         combine_tables(folder, built.folder, folder := tmp_path_factory.mktemp("combined"))
     return Dataset(folder)

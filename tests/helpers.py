@@ -1,8 +1,20 @@
 """Comparing Spark results with expected rows."""
 
 import math
+import tomllib
 from bisect import bisect_left, bisect_right
 from datetime import datetime
+from pathlib import Path
+
+RESULT_COLUMNS = tomllib.loads(Path(__file__).with_name("result_columns.toml").read_text())
+
+
+def run_query(query, spark, folder):
+    """The result of a query, once its columns are found to have the declared names, order and types."""
+    declared = RESULT_COLUMNS["queries"][query.__name__].format(**RESULT_COLUMNS["groups"])
+    result = query(spark, folder)
+    assert result.dtypes == [tuple(column.split()) for column in declared.split(",")]
+    return result
 
 
 def rows_of(frame):

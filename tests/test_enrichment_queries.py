@@ -7,35 +7,35 @@ from statistics import fmean
 from linksieve.operators.network import OPTIONAL_FEATURES
 from linksieve.queries import enrichment
 from tests.brute_force import observations, urls
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, run_query
 
 
 def test_status_per_labelled_url(spark, dataset):
     pairs = {(row["url"], row["label"]) for row in dataset.listed if row["label"] is not None}
     expected = [{"url": url, "label": label} | dataset.status(url) for url, label in pairs]
-    assert_rows(enrichment.url_status(spark, dataset.folder), expected)
+    assert_rows(run_query(enrichment.url_status, spark, dataset.folder), expected)
 
 
 def test_status_per_url(spark, dataset):
     expected = [{"url": url} | dataset.status(url) for url in {row["url"] for row in dataset.listed}]
-    assert_rows(enrichment.url_status_per_url(spark, dataset.folder), expected)
+    assert_rows(run_query(enrichment.url_status_per_url, spark, dataset.folder), expected)
 
 
 def test_status_per_row(spark, dataset):
     expected = [row | dataset.status(row["url"]) for row in dataset.table("url_lists")]
-    assert_rows(enrichment.url_status_per_row(spark, dataset.folder), expected)
+    assert_rows(run_query(enrichment.url_status_per_row, spark, dataset.folder), expected)
 
 
 def test_legacy_status(spark, dataset):
     expected = [
         row | observations.legacy_status(dataset.fetches.get(row["url"]), dataset.rules) for row in dataset.listed
     ]
-    assert_rows(enrichment.url_status_legacy(spark, dataset.folder), expected)
+    assert_rows(run_query(enrichment.url_status_legacy, spark, dataset.folder), expected)
 
 
 def test_network_features(spark, dataset):
     expected = [row | dataset.network(row["url"]) for row in dataset.listed]
-    assert_rows(enrichment.network_features(spark, dataset.folder), expected)
+    assert_rows(run_query(enrichment.network_features, spark, dataset.folder), expected)
 
 
 def test_legacy_network_features(spark, dataset):
@@ -45,16 +45,17 @@ def test_legacy_network_features(spark, dataset):
         status = int(float(claimed)) if re.fullmatch(r"[\d.e]{1,9}", claimed) else 0
         features = dataset.network(row["url"], fill_unknown=False, legacy=True, use_fetch=status == 200)
         expected.append(row | features | {"http_status": status})
-    assert_rows(enrichment.network_features_legacy(spark, dataset.folder), expected)
+    assert_rows(run_query(enrichment.network_features_legacy, spark, dataset.folder), expected)
 
 
+@pytest.mark.also_on("odd", "empty")
 def test_network_features_of_each_newest_list(spark, dataset):
     expected = [
         row | dataset.network(row["url"]) | {"dataset": name}
         for name in ("mail", "proxy")
         for row in dataset.newest_list(f"_{name}.csv")
     ]
-    assert_rows(enrichment.newest_file_network_features(spark, dataset.folder), expected)
+    assert_rows(run_query(enrichment.newest_file_network_features, spark, dataset.folder), expected)
 
 
 def v0_lookups(dataset, url):
@@ -72,9 +73,10 @@ def v0_lookups(dataset, url):
 
 def test_v0_domain_features(spark, dataset):
     expected = [row | v0_lookups(dataset, row["url"]) for row in dataset.listed]
-    assert_rows(enrichment.v0_domain_features(spark, dataset.folder), expected)
+    assert_rows(run_query(enrichment.v0_domain_features, spark, dataset.folder), expected)
 
 
+@pytest.mark.also_on("odd", "empty")
 def test_v0_full_features(spark, dataset):
     expected = []
     for row in dataset.listed:
@@ -87,7 +89,7 @@ def test_v0_full_features(spark, dataset):
         expected.append(
             row | dataset.rules.v0(row["url"]) | lookups | status | page | {"server_responded": status["is_active"]}
         )
-    result = enrichment.v0_full_features(spark, dataset.folder)
+    result = run_query(enrichment.v0_full_features, spark, dataset.folder)
     assert len(result.columns) == 2 + 79 and result.columns[-1] == "is_active"
     assert_rows(result, expected)
 
@@ -97,11 +99,12 @@ def test_feature_dataset(spark, dataset):
         row | dataset.status(row["url"]) | dataset.rules.v2(row["url"]) | dataset.network(row["url"])
         for row in dataset.cleaned
     ]
-    result = enrichment.build_feature_dataset(spark, dataset.folder)
+    result = run_query(enrichment.build_feature_dataset, spark, dataset.folder)
     assert len(result.columns) == 4 + 4 + 68 + 54
     assert_rows(result, expected)
 
 
+@pytest.mark.also_on("odd", "empty")
 def test_unknown_values_become_the_mean(spark, dataset):
     active = [row for row in dataset.listed if dataset.status(row["url"])["is_active"]]
     expected = [row | dataset.network(row["url"], fill_unknown=False) | {"missing_values": 0} for row in active]
@@ -111,7 +114,7 @@ def test_unknown_values_become_the_mean(spark, dataset):
         for row in expected:
             if row[name] is None:
                 row |= {name: mean, "missing_values": row["missing_values"] + 1}
-    assert_rows(enrichment.impute_mean(spark, dataset.folder), expected)
+    assert_rows(run_query(enrichment.impute_mean, spark, dataset.folder), expected)
 
 
 def test_pending_probes(spark, dataset):
@@ -124,4 +127,4 @@ def test_pending_probes(spark, dataset):
         waiting["whois", domain] += route["probe_domain"] and domain not in dataset.registrations
         waiting["tls", f"{host}:{port}"] += host is not None and (host, port) not in dataset.handshakes
     expected = [{"kind": kind, "target": target, "waiting_rows": rows} for (kind, target), rows in (+waiting).items()]
-    assert_rows(enrichment.pending_probes(spark, dataset.folder), expected)
+    assert_rows(run_query(enrichment.pending_probes, spark, dataset.folder), expected)

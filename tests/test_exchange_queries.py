@@ -1,10 +1,12 @@
 """Reading uploads agrees with the ``csv`` module, and CSV hand-over loses nothing."""
 
 import csv
+import re
 
 from linksieve.queries import exchange
+from linksieve.sources.schemas import TABLE_SCHEMAS
 from tests.brute_force.dataset import grouped
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, run_query
 
 MISSING = ("", "NA", "N/A", "n/a", "NULL", "null", "None", "NaN", "nan")
 
@@ -40,12 +42,16 @@ def test_labelled_records_of_uploads(spark, dataset):
                 }
                 for line_id, fields in records
             ]
-    assert_rows(exchange.scan_labeled_sources(spark, dataset.folder), expected)
+    assert_rows(run_query(exchange.scan_labeled_sources, spark, dataset.folder), expected)
 
 
-def test_uploads_without_the_columns_are_reported(spark, built, caplog):
-    exchange.scan_labeled_sources(spark, built.folder)
-    assert "3 uploads" in caplog.text and "blank.csv, no_urls.csv, other.csv" in caplog.text
+def test_every_upload_without_the_columns_is_reported(spark, tmp_path, caplog):
+    headers = {"good.csv": b"url,type"} | {f"bad{number}.csv": b"link,kind" for number in range(30)}
+    lines = [(number, *upload) for number, upload in enumerate(headers.items())]
+    spark.createDataFrame(lines, TABLE_SCHEMAS["upload_lines"]).write.parquet(str(tmp_path / "upload_lines.parquet"))
+    exchange.scan_labeled_sources(spark, str(tmp_path))
+    report = spark.read.csv(re.search("30 uploads .* see (.*)", caplog.text)[1], header=True)
+    assert {row.file_name for row in report.collect()} == headers.keys() - {"good.csv"}
 
 
 def test_verdict_on_each_upload(spark, dataset):
@@ -55,11 +61,11 @@ def test_verdict_on_each_upload(spark, dataset):
         verdict = "missing_url_column" if "url" not in header else "ok" if usable else "no_urls"
         counts = {"column_count": len(header), "data_rows": len(records), "url_rows": usable}
         expected.append({"file_name": name, "verdict": verdict} | counts)
-    assert_rows(exchange.validate_url_files(spark, dataset.folder), expected)
+    assert_rows(run_query(exchange.validate_url_files, spark, dataset.folder), expected)
 
 
 def test_csv_hand_over_changes_only_empty_text(spark, dataset):
     expected = [
         {name: None if value == "" else value for name, value in row.items()} for row in dataset.table("url_lists")
     ]
-    assert_rows(exchange.stage_csv_round_trip(spark, dataset.folder), expected)
+    assert_rows(run_query(exchange.stage_csv_round_trip, spark, dataset.folder), expected)

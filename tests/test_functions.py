@@ -14,7 +14,7 @@ from linksieve.operators import pages
 from linksieve.operators.domains import SuffixList
 from linksieve.operators.lexical import LEXICAL_FEATURES, lexical_features
 from linksieve.operators.watchlists import Watchlists
-from linksieve.sources.lookup_lists import default_watchlists
+from linksieve.sources.lookup_lists import suffix_watchlists
 from tests.brute_force import urls as plain_urls
 from tests.helpers import rows_of
 
@@ -44,7 +44,7 @@ def test_worked_lexical_examples(spark):
     rules = spark.createDataFrame(
         [(rule, "icann") for rule in ("com", "ly", "uk", "co.uk")], "rule_text string, section string"
     )
-    lookups = SuffixList.from_rules(rules), Watchlists.from_entries(default_watchlists(spark))
+    lookups = SuffixList.from_rules(rules), Watchlists.from_entries(suffix_watchlists(spark))
     listed = spark.createDataFrame(
         [(url, "kept", -1) for url in WORKED_EXAMPLES], "url string, `a.b` string, url_length int"
     )
@@ -86,6 +86,11 @@ def test_every_named_entity_is_decoded(spark):
     assert evaluate(spark, markup.decode_entities, sources) == [html.unescape(source) for source in sources]
 
 
+def test_error_phrases_are_sought_after_decoding(spark):
+    flags = {"&not found": 0, "&frac1404": 0, "&amp;404": 1, "&#101;rror": 1, "<script>&not found</script>": 1}
+    assert evaluate(spark, pages.page_error_flag, list(flags)) == list(flags.values())
+
+
 def test_unfinished_tokens_hide_the_rest_of_a_page(spark):
     endings = ["<!-- <img>", "<script><img>", "<style><img>", '<p title="<img>', "<img src=x", "<"]
     outlines = evaluate(spark, markup.tag_outline, [f"<img>{ending}" for ending in endings])

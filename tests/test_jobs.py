@@ -6,19 +6,24 @@ import os
 import re
 from pathlib import Path
 
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from linksieve.cli import main
+from linksieve.errors import InputError
+from linksieve.operators import sizing
 from linksieve.operators.cleaning import kept_reports
 from linksieve.operators.legacy_lexical import V1_FEATURES
 from linksieve.operators.legacy_network import V0_ALL_FEATURES
 from linksieve.operators.lexical import LEXICAL_FEATURES
 from linksieve.operators.network import NETWORK_FEATURES
+from linksieve.operators.one_hot import TldVocabulary
 from linksieve.operators.status import STATUS_COLUMNS
-from linksieve.plans import features
 from linksieve.plans.cleaning import cleaned_store
+from linksieve.plans.features import write_one_hot
 from linksieve.sources.outputs import OutputFolder
-from linksieve.sources.tables import Tables, scan_labeled_source
+from linksieve.sources.tables import Tables, scan_labeled_source, scan_mixed_inputs
 from tests.helpers import assert_rows, rows_of
 from tests.odd_tables import HOT_URL
 
@@ -100,6 +105,24 @@ def test_merging_the_same_feeds_again_changes_nothing(spark, feeds, tmp_path):
     assert_rows(kept_reports(store.read()), first)
 
 
+def test_csv_increments_continue_their_feeds_numbering(spark, feeds, tmp_path):
+    store = cleaned_store(spark, str(tmp_path / "store"))
+    increments = ["other.com,0\nhttp://first.com,1\n", "WWW.FIRST.COM/,1\nnew.com,1\nother.com,1\n"]
+    for increment in (*increments, increments[0], increments[1]):
+        put(feeds[0], f"URL,label\n{increment}")
+        run("merge-feeds", *feeds, "--store", store.folder)
+    put(feeds[0], "".join(["URL,label\n", *increments]))
+    run("merge-feeds", *feeds, "--store", tmp_path / "at-once")
+    merged = rows_of(kept_reports(store.read()))
+    assert {"source": 1, "line_no": 2, "url": "http://first.com", "label": 1} in merged
+    assert_rows(kept_reports(cleaned_store(spark, str(tmp_path / "at-once")).read()), merged)
+
+
+def test_a_csv_name_that_does_not_exist_is_a_url(spark):
+    items = ["example.com/report.csv", "example.com:8080/report.csv", "ftp://example.com/a.csv"]
+    assert [row.url for row in scan_mixed_inputs(spark, items)["urls"].collect()] == items
+
+
 def test_missing_inputs_and_columns_are_reported(feeds, built, tmp_path, caplog):
     places = ("--data", built.folder, "--output", tmp_path / "out")
     (tmp_path / "empty").mkdir()
@@ -159,26 +182,64 @@ def test_the_newest_list_is_chosen_by_time_then_name(built, tmp_path, caplog):
     assert "no list matches *_mail.csv" in caplog.text
 
 
+def read_output(table):
+    if table.suffix == ".csv":
+        return read_csv(table)
+    rows = pq.read_table(table)
+    return rows.column_names, list(zip(*(column.to_numpy() for column in rows.columns)))
+
+
 @pytest.mark.parametrize("file_format", ["csv", "parquet"])
-def test_one_hot_columns_continue_in_a_second_table(spark, built, tmp_path, monkeypatch, file_format):
-    monkeypatch.setitem(features.MAX_ONE_HOT_COLUMNS, file_format, 2)
+def test_one_hot_columns_follow_the_features(spark, built, tmp_path, file_format):
     listed = put(tmp_path / "list.csv", 'url\n"a.TEST/x,""y"\nb.co.xa\nnone\n[broken\n')
     run("full-features", listed, "--data", built.folder, "--output", tmp_path / "out", "--format", file_format)
-    ones = []
-    for table, names in zip(sorted((tmp_path / "out").iterdir()), (["tld_", "tld_co.xa"], ["tld_test"]), strict=True):
-        if file_format == "csv":
-            header, records = read_csv(table)
-        else:
-            header, records = (rows := spark.read.parquet(str(table))).columns, rows.collect()
-        assert header == ["url", *V0_ALL_FEATURES, *names] and len(records) == 4
-        ones += [(record[0], name) for record in records for name in names if int(record[header.index(name)])]
+    names = ["tld_", "tld_co.xa", "tld_test"]
+    header, records = read_output(only(tmp_path / "out", ".*"))
+    assert header == ["url", *V0_ALL_FEATURES, *names] and len(records) == 4
+    ones = [(record[0], name) for record in records for name in names if int(record[header.index(name)])]
     assert sorted(ones) == [('a.TEST/x,"y', "tld_test"), ("b.co.xa", "tld_co.xa"), ("none", "tld_")]
 
 
+@pytest.mark.parametrize("file_format", ["csv", "parquet"])
+def test_thousands_of_suffixes_make_one_table(spark, tmp_path, file_format):
+    named = spark.range(2100, numPartitions=2).selectExpr("id", "format_string('tld_%04d', id) AS tld_column")
+    vocabulary = TldVocabulary.fit(named)
+    write_one_hot(vocabulary.index(named), vocabulary, OutputFolder(str(tmp_path), file_format), "wide")
+    header, records = read_output(only(tmp_path, ".*"))
+    assert header == ["id", *(f"tld_{number:04d}" for number in range(2100))]
+    matrix = np.array(records, int)
+    assert (matrix[matrix[:, 0].argsort(), 1:] == np.eye(2100)).all()
+
+
+def test_a_vocabulary_too_wide_for_a_header_needs_the_sparse_form(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", 100)
+    named, output = spark.range(3).selectExpr("id", "concat('tld_', 9 - id) AS tld_column"), OutputFolder(str(tmp_path))
+    vocabulary = TldVocabulary.fit(named)
+    with pytest.raises(InputError, match="3 suffixes do not fit"):
+        write_one_hot(vocabulary.index(named), vocabulary, output, "wide")
+    table = write_one_hot(vocabulary.index(named), vocabulary, output, "wide", sparse=True)
+    assert dict(table.read().collect()) == {0: 2, 1: 1, 2: 0}
+    assert sorted(read_csv(only(tmp_path, ".*vocabulary.csv"))[1]) == [["tld_7", "0"], ["tld_8", "1"], ["tld_9", "2"]]
+
+
+@pytest.mark.parametrize("options", [(), ("--one-record-per-line",)])
+def test_one_large_csv_file_is_featurised_in_several_tasks(spark, built, tmp_path, options):
+    first = "a.test/first" if options else "a.test/line\nbreak"
+    lines = (f"b.test/{number},{'x' * 4000}\n" for number in range(8000))
+    listed = put(tmp_path / "large.csv", "".join([f'url,note\n"{first}",x\n', *lines]))
+    assert listed.stat().st_size > 30 * 1024 * 1024
+    run("lexical", listed, *options, "--data", built.folder, "--output", tmp_path / "out", "--format", "parquet")
+    parts = [pq.read_table(part)["url"].to_pylist() for part in tmp_path.glob("out/*/part-*")]
+    assert sum(map(len, parts)) == 8001 and any(first in part for part in parts)
+    assert max(map(len, parts)) < 1.5 * 8001 / min(spark.sparkContext.defaultParallelism, 4)
+
+
 def test_lookup_lists_are_built_from_text_files(spark, tmp_path):
     rules = put(
         tmp_path / "list.dat", "// about\ncom\n*.ck more\n!www.ck\nрф\n\n// ===BEGIN PRIVATE DOMAINS===\npages.com\n"
     )
+    with pytest.raises(SystemExit):
+        run("lookup-lists", rules, "--data", tmp_path)
     run("lookup-lists", rules, "--shorteners", put(tmp_path / "hosts.txt", " s.com \n\n"), "--data", tmp_path)
     tables = Tables(spark, str(tmp_path))
     icann = dict.fromkeys(["com", "*.ck", "!www.ck", "рф", "xn--p1ai"], "icann")

@@ -1,5 +1,7 @@
 """Stored tables take upserts atomically and repeatably."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,13 +13,29 @@ from tests.odd_tables import NOON
 SCHEMA = "key string, value int"
 
 
-def test_the_last_write_wins_across_snapshots(spark, tmp_path):
+def test_the_last_write_wins_across_folds(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], max_commits=2)
     assert table.read().count() == 0
     for number in range(5):
         table.upsert(spark.createDataFrame([("shared", -number), (f"own{number}", number)], SCHEMA))
     assert dict(table.read().collect()) == {"shared": -4} | {f"own{number}": number for number in range(5)}
-    assert all("snapshot" in file for file in table.read().inputFiles())
+    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 3
+
+
+def test_small_upserts_neither_read_nor_rewrite_the_base(spark, tmp_path):
+    least = F.min("value").alias("value")
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], merge=lambda rows: rows.groupBy("key").agg(least))
+    table.upsert(spark.range(50_000).selectExpr("md5(string(id)) AS key", "int(id) AS value"))
+    base = {part: part.read_bytes() for part in tmp_path.glob("*/part-*")}
+    # While the base is unreadable, any upsert that touched it would fail.
+    for part, content in base.items():
+        part.write_bytes(bytes(len(content)))
+    for number in range(20):
+        table.upsert(spark.range(1, numPartitions=1).selectExpr("'new' AS key", f"{number} AS value"))
+    for part, content in base.items():
+        part.write_bytes(content)
+    assert len({Path(file).parent for file in table.read().inputFiles()}) < 10
+    assert table.read().count() == 50_001 and table.read().where("key = 'new'").first().value == 0
 
 
 def test_precedence_beats_the_order_of_writing(spark, tmp_path):

@@ -6,7 +6,7 @@ import pytest
 
 from linksieve.queries import lexical
 from tests.brute_force import urls
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, run_query
 
 PER_URL = {
     lexical.url_components: lambda rules, url: urls.components(url),
@@ -26,16 +26,19 @@ PER_URL = {
 
 
 @pytest.mark.parametrize("query", PER_URL, ids=lambda query: query.__name__)
+@pytest.mark.also_on("odd", "empty")
 def test_features_of_each_url(spark, dataset, query):
     expected = [row | PER_URL[query](dataset.rules, row["url"]) for row in dataset.listed]
-    assert_rows(query(spark, dataset.folder), expected)
+    assert_rows(run_query(query, spark, dataset.folder), expected)
 
 
+@pytest.mark.also_on("odd", "empty")
 def test_v1_job_reads_the_newest_list(spark, dataset):
     expected = [row | dataset.rules.v1(row["url"]) for row in dataset.newest_list(".csv")]
-    assert_rows(lexical.lexical_features_v1(spark, dataset.folder), expected)
+    assert_rows(run_query(lexical.lexical_features_v1, spark, dataset.folder), expected)
 
 
+@pytest.mark.also_on("odd", "empty")
 def test_one_hot_indexes_follow_the_sorted_vocabulary(spark, dataset):
     suffixes = {row["entry_id"]: dataset.rules.split(urls.bare_host(row["url"]))["suffix"] for row in dataset.listed}
     columns = {entry_id: f"tld_{suffix.lower()}" for entry_id, suffix in suffixes.items() if suffix is not None}
@@ -49,7 +52,7 @@ def test_one_hot_indexes_follow_the_sorted_vocabulary(spark, dataset):
         }
         for entry_id, name in columns.items()
     ]
-    assert_rows(lexical.one_hot_tld(spark, dataset.folder), expected)
+    assert_rows(run_query(lexical.one_hot_tld, spark, dataset.folder), expected)
 
 
 def test_shorteners_are_found_anywhere_in_a_host(spark, dataset):
@@ -61,4 +64,4 @@ def test_shorteners_are_found_anywhere_in_a_host(spark, dataset):
             "matched_entries": len(found), "first_entry": min(found, default=None), "shortened": int(bool(found))
         }
         expected.append({"host": host, "list_rows": hosts[host]} | matches)
-    assert_rows(lexical.shortener_substring_hosts(spark, dataset.folder), expected)
+    assert_rows(run_query(lexical.shortener_substring_hosts, spark, dataset.folder), expected)

@@ -4,7 +4,7 @@ import pytest
 
 from linksieve.queries import observations as queries
 from tests.brute_force import observations
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, run_query
 
 PER_FETCH = {
     queries.classify_status: lambda fetch, rules: observations.status(fetch["url"], fetch, rules),
@@ -18,12 +18,12 @@ PER_FETCH = {
 @pytest.mark.parametrize("query", PER_FETCH, ids=lambda query: query.__name__)
 def test_features_of_each_latest_fetch(spark, dataset, query):
     expected = [{"url": url} | PER_FETCH[query](fetch, dataset.rules) for url, fetch in dataset.fetches.items()]
-    assert_rows(query(spark, dataset.folder), expected)
+    assert_rows(run_query(query, spark, dataset.folder), expected)
 
 
 def test_crawl_pages_need_no_status_or_content_type(spark, dataset):
     expected = [row | observations.page(row["html"]) for row in dataset.table("pages")]
-    assert_rows(queries.crawl_page_features(spark, dataset.folder), expected)
+    assert_rows(run_query(queries.crawl_page_features, spark, dataset.folder), expected)
 
 
 def test_every_fetch_is_compared_with_where_it_ended(spark, dataset):
@@ -34,11 +34,11 @@ def test_every_fetch_is_compared_with_where_it_ended(spark, dataset):
             expected[fetch["fetch_id"]] = fetch | {
                 "url_domain": start, "final_domain": end, "same_domain": int(start == end)
             }
-    assert_rows(queries.same_domain_pairs(spark, dataset.folder), expected.values())
+    assert_rows(run_query(queries.same_domain_pairs, spark, dataset.folder), expected.values())
 
 
 def test_tls_features_of_each_latest_handshake(spark, dataset):
     expected = [
         {"host": host, "port": port} | observations.tls(row) for (host, port), row in dataset.handshakes.items()
     ]
-    assert_rows(queries.tls_features(spark, dataset.folder), expected)
+    assert_rows(run_query(queries.tls_features, spark, dataset.folder), expected)

@@ -4,9 +4,11 @@ import re
 
 import pytest
 
-from linksieve.operators import network
-from linksieve.queries import lexical, observations, reports, scores
+from linksieve.models.experiments import Holdout
+from linksieve.operators import legacy_network, network
+from linksieve.queries import enrichment, lexical, observations, reports, scores
 from tests.helpers import physical_plan
+from tests.planted import FEATURES, planted_rows
 
 
 @pytest.fixture(autouse=True)
@@ -50,3 +52,20 @@ def test_bodies_are_parsed_before_any_shuffle(built):
 )
 def test_no_pairs_are_crossed_and_nothing_is_gathered_in_one_task(spark, built, query):
     assert not re.search("NestedLoop|Cartesian|Exchange SinglePartition", physical_plan(query(spark, built.folder)))
+
+
+def test_status_and_page_features_come_from_one_scan(spark, built):
+    listed, logs = built.read("url_lists"), built.observations
+    optional = logs.http_responses, logs.tls_handshakes, logs.whois_records
+    for result in (
+        reports.domain_risk_profile(spark, built.folder),
+        enrichment.build_feature_dataset(spark, built.folder),
+        legacy_network.full_features(listed, logs, built.suffixes, built.watchlists),
+        network.active_optional_features(listed, *optional, built.suffixes),
+    ):
+        assert len(re.findall(r"FileScan parquet \[fetch_id", physical_plan(result))) == 1
+
+
+def test_a_pass_over_the_training_rows_reads_only_those_and_its_columns(spark):
+    plan = physical_plan(Holdout.of(planted_rows(spark), FEATURES, ["id"]).train.select("label"))
+    assert re.search(r"PartitionFilters: .*= train", plan) and "ReadSchema: struct<label:int>" in plan

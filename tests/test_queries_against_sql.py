@@ -12,7 +12,7 @@ from linksieve.queries import (
     scores,
     scores_sql,
 )
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, run_query
 
 CASES = {
     cleaning.harmonize_sources: cleaning_sql.HARMONIZE_SOURCES,
@@ -42,7 +42,8 @@ CASES = {
 
 
 @pytest.mark.parametrize("query", CASES, ids=lambda query: query.__name__)
+@pytest.mark.also_on("odd", "empty")
 def test_query_matches_its_sql(spark, dataset, query):
-    result, expected = query(spark, dataset.folder), dataset.sql(CASES[query])
+    result, expected = run_query(query, spark, dataset.folder), dataset.sql(CASES[query])
     assert all(list(row) == result.columns for row in expected)
     assert_rows(result, expected)

@@ -8,7 +8,7 @@ from statistics import fmean, pstdev
 from linksieve.queries import cleaning_sql, reports
 from tests.brute_force import graphs, urls
 from tests.brute_force.dataset import grouped
-from tests.helpers import assert_rows, rows_of
+from tests.helpers import assert_rows, rows_of, run_query
 
 
 def label_counts(rows):
@@ -29,7 +29,7 @@ def test_host_suspicion_profile(spark, dataset):
         for hostname, rows in grouped(measured, lambda row: row["hostname"]).items()
         if hostname
     ]
-    assert_rows(reports.host_suspicion_profile(spark, dataset.folder), expected)
+    assert_rows(run_query(reports.host_suspicion_profile, spark, dataset.folder), expected)
 
 
 def test_domain_risk_profile(spark, dataset):
@@ -53,7 +53,7 @@ def test_domain_risk_profile(spark, dataset):
         for rows in grouped(measured, lambda row: row["domain_key"]).values()
         if rows[0]["probe_domain"]
     ]
-    assert_rows(reports.domain_risk_profile(spark, dataset.folder), expected)
+    assert_rows(run_query(reports.domain_risk_profile, spark, dataset.folder), expected)
 
 
 def test_liveness_by_label(spark, dataset):
@@ -68,7 +68,7 @@ def test_liveness_by_label(spark, dataset):
         for (source, label), rows in grouped(dataset.cleaned, lambda row: (row["source"], row["label"])).items()
         for name, count in Counter(outcome(row["url"]) for row in rows).items()
     ]
-    assert_rows(reports.liveness_by_label(spark, dataset.folder), expected)
+    assert_rows(run_query(reports.liveness_by_label, spark, dataset.folder), expected)
 
 
 def test_feature_profile_by_label(spark, dataset):
@@ -87,7 +87,7 @@ def test_feature_profile_by_label(spark, dataset):
         expected.append(
             {"feature": feature, "label": label, "urls": len(values), "nonzero_urls": sum(map(bool, values))} | spread
         )
-    assert_rows(reports.feature_profile_by_label(spark, dataset.folder), expected)
+    assert_rows(run_query(reports.feature_profile_by_label, spark, dataset.folder), expected)
 
 
 def test_shortener_destinations(spark, dataset):
@@ -102,7 +102,7 @@ def test_shortener_destinations(spark, dataset):
         for (shortener, destination), rows in grouped(dataset.cleaned, way).items()
         if shortener in dataset.rules.lists["shortener"]
     ]
-    assert_rows(reports.shortener_destinations(spark, dataset.folder), expected)
+    assert_rows(run_query(reports.shortener_destinations, spark, dataset.folder), expected)
 
 
 def redirect_links(dataset):
@@ -117,23 +117,26 @@ def redirect_links(dataset):
     return links
 
 
+@pytest.mark.also_on("odd", "empty")
 def test_redirect_domain_groups(spark, dataset):
-    assert_rows(reports.redirect_domain_groups(spark, dataset.folder), graphs.groups(redirect_links(dataset)))
+    assert_rows(run_query(reports.redirect_domain_groups, spark, dataset.folder), graphs.groups(redirect_links(dataset)))
 
 
+@pytest.mark.also_on("odd", "empty")
 def test_redirect_risk_distance(spark, dataset):
     by_domain = grouped(dataset.cleaned, lambda row: dataset.rules.route(row["url"])["domain_key"])
     malicious = {domain for domain, rows in by_domain.items() if all(row["label"] == 1 for row in rows)}
     assert_rows(
-        reports.redirect_risk_distance(spark, dataset.folder), graphs.distances(redirect_links(dataset), malicious)
+        run_query(reports.redirect_risk_distance, spark, dataset.folder), graphs.distances(redirect_links(dataset), malicious)
     )
 
 
+@pytest.mark.also_on("odd", "empty")
 def test_suffix_cardinalities_are_close(spark, dataset):
     valid = [row for row in dataset.sql(cleaning_sql.HARMONIZE_SOURCES) if row["is_valid"]]
     split = [row | dataset.rules.split(urls.components(row["url"])["netloc"]) for row in valid]
     by_suffix = grouped(split, lambda row: (row["suffix"] or "").lower())
-    estimates = rows_of(reports.approx_suffix_cardinality(spark, dataset.folder))
+    estimates = rows_of(run_query(reports.approx_suffix_cardinality, spark, dataset.folder))
     assert sorted(row["suffix"] for row in estimates) == sorted(by_suffix)
     for estimate in estimates:
         rows = by_suffix[estimate["suffix"]]
@@ -143,13 +146,14 @@ def test_suffix_cardinalities_are_close(spark, dataset):
             assert abs(estimate[name] - exact) <= (max(0.05 * exact, 2) if exact else 0)
 
 
+@pytest.mark.also_on("odd", "empty")
 def test_latency_quantiles_are_close_in_rank(spark, dataset):
     fetches = dataset.sql(
         "SELECT DISTINCT fetch_id, status, elapsed_s FROM http_responses"
         " WHERE error_kind IS NULL AND isfinite(elapsed_s)"
     )
     by_status = grouped(fetches, lambda fetch: fetch["status"] or 0)
-    estimates = rows_of(reports.approx_latency_quantiles(spark, dataset.folder))
+    estimates = rows_of(run_query(reports.approx_latency_quantiles, spark, dataset.folder))
     assert sorted(row["http_status"] for row in estimates) == sorted(by_status)
     for estimate in estimates:
         times = sorted(fetch["elapsed_s"] for fetch in by_status[estimate["http_status"]])
@@ -159,10 +163,11 @@ def test_latency_quantiles_are_close_in_rank(spark, dataset):
             assert estimate[name] in times[max(first - 1, 0) : last]
 
 
+@pytest.mark.also_on("odd", "empty")
 def test_heavy_domains_are_all_found(spark, dataset):
     counts = Counter(filter(None, (dataset.rules.route(row["url"])["domain_key"] for row in dataset.listed)))
     total = counts.total()
-    estimates = rows_of(reports.approx_heavy_domains(spark, dataset.folder))
+    estimates = rows_of(run_query(reports.approx_heavy_domains, spark, dataset.folder))
     assert {row["domain_key"] for row in estimates} >= {
         domain for domain, count in counts.items() if count >= total / 1000
     }

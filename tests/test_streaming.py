@@ -1,15 +1,24 @@
 """Streams equal their batch twins across restarts, replayed batches and any order of arrival."""
 
+import os
 import random
+import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from linksieve.collection.clients import HttpAnswer
+from linksieve.collection.pages import collect_responses
 from linksieve.models.ensemble import Classifiers, ModelSettings
 from linksieve.models.trees import ForestSettings
 from linksieve.operators.lexical import lexical_features
+from linksieve.plans import features, status
+from linksieve.plans.inputs import DataFolder
 from linksieve.queries import cleaning_sql
+from linksieve.sources.outputs import OutputFolder
 from linksieve.streaming import feeds, fetches, lists
 from linksieve.streaming.runner import StreamRun
 from tests.brute_force.dataset import Dataset
@@ -101,19 +110,60 @@ def test_each_new_list_file_is_featurised_once(spark, built, run, tmp_path):
     folder = tmp_path / "lists"
     folder.mkdir()
     (folder / "first_mail.csv").write_text(f"url,label,source\n{HOT_URL},1,1\n,0,1\n")
+    os.utime(folder / "first_mail.csv", (time.time() - 5,) * 2)
     (folder / "notes.txt").write_text("not a list")
     lists.featurize_new_files(run, str(folder), built, pattern="*_mail.csv")
     forget_last_commit(run)
     (folder / "second_mail.csv").write_text("url,label,source\nhttps://shop.test,0,2\n")
     lists.featurize_new_files(run, str(folder), built, pattern="*_mail.csv")
     dataset = Dataset(built.folder)
+    # The file that does not match uses up batch 1.
     rows = [
-        {"url": HOT_URL, "label": 1, "source": 1, "batch": 0}, {
-            "url": "https://shop.test", "label": 0, "source": 2, "batch": 1
-        }
+        {"url": HOT_URL, "label": 1, "source": 1, "batch": 0},
+        {"url": "https://shop.test", "label": 0, "source": 2, "batch": 2},
     ]
-    assert_rows(
-        spark.read.parquet(run.result), [
-            row | dataset.rules.v2(row["url"]) | dataset.network(row["url"]) for row in rows
-        ]
-    )
+    expected = [row | dataset.rules.v2(row["url"]) | dataset.network(row["url"]) for row in rows]
+    assert_rows(lists.read_features(run), expected)
+
+
+def test_the_outputs_of_other_stages_keep_their_columns(spark, built, tmp_path):
+    listed, stages = tmp_path / "mail.csv", OutputFolder(str(tmp_path / "lists"))
+    listed.write_text(f"url,label\n{HOT_URL},1\n")
+    features.run_lexical([status.run_status(str(listed), built, stages).location], built, stages)
+    Path(stages.folder, "own [1].csv").write_text(f"note,url\nmine,{HOT_URL}\n")
+    Path(stages.folder, "unusable.csv").write_text("link\nx\n")
+    run, dataset = StreamRun(spark, str(tmp_path / "run")), Dataset(built.folder)
+    lists.featurize_new_files(run, stages.folder, built, "*.csv")
+    measured = {"url": HOT_URL, "batch": 0} | dataset.rules.v2(HOT_URL) | dataset.network(HOT_URL)
+    staged = measured | {"label": 1} | {name: value for name, value in dataset.status(HOT_URL).items() if value != ""}
+    assert len(lists.read_features(run).columns) == 128 + 2
+    assert_rows(lists.read_features(run), [staged, staged, measured | {"note": "mine"}])
+
+
+def test_a_running_stream_sees_what_was_collected_since_it_started(spark, built, tmp_path):
+    shutil.copytree(built.folder, tmp_path / "data", ignore=shutil.ignore_patterns("http_responses.parquet"))
+    (tmp_path / "lists").mkdir()
+    data, run = DataFolder(spark, str(tmp_path / "data")), StreamRun(spark, str(tmp_path / "run"), interval="1 second")
+
+    def collect_and_list(url):
+        answer = HttpAnswer(200, "<title>abc</title>", [("Content-Type", "text/html")])
+        collect_responses(spark.createDataFrame([(url,)], "url string"), lambda *_: answer, data)
+        (tmp_path / "draft").write_text(f"url\n{url}\n")
+        (tmp_path / "draft").rename(tmp_path / f"lists/{url}.csv")
+
+    def await_batch(number):
+        while not Path(run.folder, f"progress/commits/{number}").exists():
+            assert not stream.done(), stream.exception()
+            time.sleep(0.2)
+
+    collect_and_list("early.test")
+    with ThreadPoolExecutor(1) as background:
+        stream = background.submit(lists.featurize_new_files, run, str(tmp_path / "lists"), data)
+        try:
+            await_batch(0)
+            collect_and_list("late.test")
+            await_batch(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert dict(lists.read_features(run).select("url", "title_length").collect()) == {"early.test": 3, "late.test": 3}
