@@ -4,6 +4,8 @@ import re
 from collections import Counter
 from statistics import fmean
 
+import pytest
+
 from linksieve.operators.network import OPTIONAL_FEATURES
 from linksieve.queries import enrichment
 from tests.brute_force import observations, urls

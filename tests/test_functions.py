@@ -41,10 +41,11 @@ def evaluate(spark, expression, values, kind="string"):
 
 
 def test_worked_lexical_examples(spark):
+    watchlists = suffix_watchlists(spark).union(spark.createDataFrame([("shortener", "bit.ly")]))
     rules = spark.createDataFrame(
         [(rule, "icann") for rule in ("com", "ly", "uk", "co.uk")], "rule_text string, section string"
     )
-    lookups = SuffixList.from_rules(rules), Watchlists.from_entries(suffix_watchlists(spark))
+    lookups = SuffixList.from_rules(rules), Watchlists.from_entries(watchlists)
     listed = spark.createDataFrame(
         [(url, "kept", -1) for url in WORKED_EXAMPLES], "url string, `a.b` string, url_length int"
     )

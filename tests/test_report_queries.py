@@ -5,6 +5,8 @@ from collections import Counter
 from itertools import pairwise
 from statistics import fmean, pstdev
 
+import pytest
+
 from linksieve.queries import cleaning_sql, reports
 from tests.brute_force import graphs, urls
 from tests.brute_force.dataset import grouped
