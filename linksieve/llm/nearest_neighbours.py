@@ -60,13 +60,14 @@ class VectorIndex:
         """Write the index as Parquet."""
         self.shards.write.parquet(location)
 
-    def search(self, queries: DataFrame, k: int = 20, beam: int = 64, exclude_own: bool = True) -> DataFrame:
+    def search(self, queries: DataFrame, k: int = 20, effort: float = 1.75, exclude_own: bool = True) -> DataFrame:
         """Each query's ``k`` best rows found, or all if there are fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
         ``score`` is the inner product of the original vectors in double precision, and ties go to the smaller id.
-        A wider ``beam`` finds more of the true best. Queries are rows like those indexed, under the same rules, and
-        meet only vectors of their own length. With ``exclude_own`` a query does not find its own id. An id that has
-        several vectors is scored by the best of them.
+        A shard of n vectors is searched with a beam of ``effort`` times the root of n, which keeps recall about
+        even as shards grow; infinite effort compares all vectors instead. Queries are rows like those indexed, under
+        the same rules, and meet only vectors of their own length. With ``exclude_own`` a query does not find its own
+        id. An id that has several vectors is scored by the best of them.
         """
         queries = _usable(queries)
         blocks = max(math.ceil(_values(queries) / _BLOCK_VALUES), 1)
@@ -75,7 +76,7 @@ class VectorIndex:
         graphs = self.shards.withColumn("block", _each_of(blocks))
 
         def search_shard(block: pa.Table, shard: pa.Table) -> pa.Table:
-            found = _search_shard(block, shard, k, max(beam, k + 1), exclude_own) if len(block) and len(shard) else []
+            found = _search_shard(block, shard, k, effort, exclude_own) if len(block) and len(shard) else []
             return pa.Table.from_batches(found, pa.schema({"query_id": "int64", "vec_id": "int64", "score": "float64"}))
 
         visits, graphs = (_spread(side, shards * blocks, "shard", "block", "dimension") for side in (visits, graphs))
@@ -83,6 +84,12 @@ class VectorIndex:
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
         return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
+    def recall(self, queries: DataFrame, k: int = 20, effort: float = 1.75) -> float | None:
+        """The share of the true ``k`` best that :meth:`search` finds, measured by brute force."""
+        found = self.search(queries, k, effort).select("query_id", "vec_id", F.lit(1).alias("is_found"))
+        truth = self.search(queries, k, math.inf).join(found, ["query_id", "vec_id"], "left")
+        return truth.agg(F.avg(F.coalesce("is_found", F.lit(0)))).first()[0]
+
 
 def _usable(embeddings: DataFrame) -> DataFrame:
     rows = embeddings.select(F.col("vec_id").cast("bigint"), F.col("embedding").alias("vector"))
@@ -137,7 +144,9 @@ def _build_shard(rows: pa.Table, degree: int, beam: int) -> pa.Table:
     return pa.table(head | {name: lists([len(values)], values) for name, values in arrays.items()})
 
 
-def _search_shard(block: pa.Table, shard: pa.Table, k: int, beam: int, exclude_own: bool) -> Iterator[pa.RecordBatch]:
+def _search_shard(
+    block: pa.Table, shard: pa.Table, k: int, effort: float, exclude_own: bool
+) -> Iterator[pa.RecordBatch]:
     layer_sizes, neighbours, vectors, copies, ids = (
         shard[name][0].values.to_numpy() for name in ("layer_sizes", "neighbours", "vectors", "copies", "vec_ids")
     )
@@ -145,10 +154,14 @@ def _search_shard(block: pa.Table, shard: pa.Table, k: int, beam: int, exclude_o
     graph = Graph(_single_precision(vectors), shard["degree"][0].as_py(), layer_sizes, neighbours)
     block = block.sort_by("vec_id")
     queries, query_ids = _matrix(block), block["vec_id"].to_numpy()
-    found = graph.search(_single_precision(queries, axis=1), beam)
+    if math.isinf(effort):
+        found = np.broadcast_to(np.arange(len(vectors)), (len(queries), len(vectors)))
+    else:
+        beam = max(round(effort * math.sqrt(len(vectors))), 3 * k)
+        found = graph.search(_single_precision(queries, axis=1), beam)
 
     starts, counts = runs(query_ids)
-    for part in bounded_slices(counts * beam * max(queries.shape[1], k), _VALUES_SCORED_AT_ONCE):
+    for part in bounded_slices(counts * found.shape[1] * max(queries.shape[1], k), _VALUES_SCORED_AT_ONCE):
         rows = ranges(starts[part], counts[part])
         row, place = np.nonzero(found[rows] != NO_NODE)
         query, node = rows[row], found[rows[row], place]

@@ -60,6 +60,15 @@ def test_a_vector_with_a_third_of_the_rows(spark, monkeypatch):
     assert results_by_query(found) == best_inner_products(vectors, range(40), 20)
 
 
+def test_recall_is_measured_against_brute_force(spark):
+    vectors = dict(enumerate(np.random.default_rng(2).normal(size=(3000, 32)).tolist()))
+    rows = table(spark, list(vectors.items()), VECTORS)
+    poor, asked = VectorIndex.build(rows, degree=2, beam=4), rows.where("vec_id < 50")
+    truth, results = best_inner_products(vectors, range(50), 2), results_by_query(poor.search(asked, 2, effort=0))
+    expected = np.mean([hit in truth[query] for query, own in results.items() for hit in own])
+    assert poor.recall(asked, 2, effort=0) == pytest.approx(expected) and expected < 0.9
+
+
 def test_empty_tables(spark):
     empty, one = table(spark, [], VECTORS), table(spark, [(1, [2.0])], VECTORS)
     index = VectorIndex.build(one)
