@@ -121,16 +121,16 @@ def redirect_links(dataset):
 
 @pytest.mark.also_on("odd", "empty")
 def test_redirect_domain_groups(spark, dataset):
-    assert_rows(run_query(reports.redirect_domain_groups, spark, dataset.folder), graphs.groups(redirect_links(dataset)))
+    expected = graphs.groups(redirect_links(dataset))
+    assert_rows(run_query(reports.redirect_domain_groups, spark, dataset.folder), expected)
 
 
 @pytest.mark.also_on("odd", "empty")
 def test_redirect_risk_distance(spark, dataset):
     by_domain = grouped(dataset.cleaned, lambda row: dataset.rules.route(row["url"])["domain_key"])
     malicious = {domain for domain, rows in by_domain.items() if all(row["label"] == 1 for row in rows)}
-    assert_rows(
-        run_query(reports.redirect_risk_distance, spark, dataset.folder), graphs.distances(redirect_links(dataset), malicious)
-    )
+    expected = graphs.distances(redirect_links(dataset), malicious)
+    assert_rows(run_query(reports.redirect_risk_distance, spark, dataset.folder), expected)
 
 
 @pytest.mark.also_on("odd", "empty")
