@@ -103,7 +103,8 @@ def test_other_kinds_of_tokenizer_are_refused():
 
 def test_query(spark, library):
     found, expected = queries.token_round_trip(spark, data_folder()), []
-    assert found.schema.simpleString() == "struct<doc_id:bigint,n_tokens:bigint,ids_sha256:string,decoded_sha256:string>"
+    assert found.columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
+    assert [kind for _, kind in found.dtypes] == ["bigint", "bigint", "string", "string"]
     for doc_id, text in given_rows("documents", "doc_id", "text"):
         ids = library.encode(text, add_special_tokens=False).ids
         digests = sha256(",".join(map(str, ids))), sha256(library.decode(ids, skip_special_tokens=False))
