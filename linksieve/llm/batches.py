@@ -31,7 +31,7 @@ def map_batches(rows: DataFrame, function: Callable[..., Iterable[pa.RecordBatch
     """The batches that ``function`` yields when it is given the columns of each batch of ``rows``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in filled(batches, BATCH_BYTES // 2):
             yield from function(*batch.columns)
 
     bound_batches(rows.sparkSession)
@@ -66,3 +66,15 @@ def unused_name(rows: DataFrame, name: str) -> str:
     while name in taken:
         name += "_"
     return name
+
+
+def filled(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Join batches of narrow rows, which Spark ends by their count, until they have the given size."""
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(part.nbytes for part in waiting) >= min_bytes:
+            yield pa.concat_batches(waiting)
+            waiting = []
+    if waiting:
+        yield pa.concat_batches(waiting)

@@ -1,27 +1,86 @@
 """Shuffling word-sized entries as compressed blocks.
 
 A Spark row for each shingle or window would weigh several times its content. A task instead sends all entries that
-one batch has for one bucket as a single row, and Spark groups those rows by ``bucket``.
+one batch has for one bucket as a single row. With millions of buckets such a block would be nearly empty, so entries
+then travel in two or three hops, each of which narrows down the range of buckets that a block is for.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
-from linksieve.llm.arrays import runs
+from linksieve.llm.arrays import offsets_of, runs
 
 BLOCK_SCHEMA = "bucket int, numbers binary, payload binary"
+MAX_FAN_OUT = 4096
 
+Blocks = pa.Table | pa.RecordBatch
 
-def pack(buckets: np.ndarray, columns: Sequence[np.ndarray], payloads: Sequence[bytes] = ()) -> pa.RecordBatch:
-    """One block per bucket, from entries that have a value in each 64-bit column and perhaps a payload.
 
-    Entries keep their order, and the first column is stored as differences, so it pays to sort by it.
+@dataclass(frozen=True)
+class Exchange:
+    """The way of entries to their buckets. An entry has a value in each 64-bit column, and perhaps a payload.
+
+    ``widths`` says for each hop how many neighbouring buckets share a block.
     """
+
+    columns: int
+    widths: tuple[int, ...]
+
+    @classmethod
+    def to(cls, buckets: int, columns: int) -> Exchange:
+        """An exchange with as few hops as the number of buckets allows."""
+        hops = max(math.ceil(math.log(buckets, MAX_FAN_OUT)), 1)
+        fan_out = math.ceil(buckets ** (1 / hops))
+        return cls(columns, tuple(fan_out**later for later in reversed(range(hops))))
+
+    def pack(
+        self, buckets: np.ndarray, columns: Sequence[np.ndarray], payloads: Sequence[bytes] = (), hop: int = 0
+    ) -> pa.RecordBatch:
+        """Blocks of the given entries. The first column is stored as differences, so it pays to sort by it."""
+        if self.widths[hop] == 1:
+            return _compress(buckets, columns, payloads)
+        place = buckets % self.widths[hop]
+        lengths = np.fromiter(map(len, payloads), np.int64) if payloads else np.zeros_like(place)
+        return _compress(buckets - place, (*columns, place, lengths), payloads)
+
+    def grouped(self, blocks: DataFrame) -> GroupedData:
+        """Take packed blocks through any further hops, and group them by bucket."""
+        for hop, width in enumerate(self.widths[:-1], start=1):
+            # A range of buckets is relayed in as many lanes, so that no group is larger than a bucket.
+            lanes = blocks.withColumn("lane", F.spark_partition_id() % width).groupBy("bucket", "lane")
+            blocks = lanes.applyInArrow(self._relay(hop), BLOCK_SCHEMA)
+        return blocks.groupBy("bucket")
+
+    def numbers(self, blocks: Blocks) -> np.ndarray:
+        """The signed columns of all entries in a bucket's blocks, as the rows of a matrix."""
+        return _numbers(blocks, self.columns)
+
+    @staticmethod
+    def payloads(blocks: Blocks) -> bytes:
+        """The payloads of those entries, end to end and in the same order."""
+        return b"".join(_contents(blocks["payload"]))
+
+    def _relay(self, hop: int) -> Callable[[pa.Table], pa.Table]:
+        def relay(blocks: pa.Table) -> pa.Table:
+            numbers, data = _numbers(blocks, self.columns + 2), self.payloads(blocks)
+            order, offsets = np.argsort(numbers[0]), offsets_of(numbers[-1]).tolist()
+            payloads = [data[offsets[entry] : offsets[entry + 1]] for entry in order.tolist()] if data else ()
+            *columns, place, _ = numbers[:, order]
+            return pa.table(self.pack(blocks["bucket"][0].as_py() + place, columns, payloads, hop))
+
+        return relay
+
+
+def _compress(buckets: np.ndarray, columns: Sequence[np.ndarray], payloads: Sequence[bytes]) -> pa.RecordBatch:
     order = np.argsort(buckets, kind="stable")
     numbers = np.stack([column[order].astype("<i8", copy=False) for column in columns])
     payloads = [payloads[entry] for entry in order.tolist()] if payloads else []
@@ -43,8 +102,7 @@ def pack(buckets: np.ndarray, columns: Sequence[np.ndarray], payloads: Sequence[
     )
 
 
-def unpack_numbers(blocks: pa.Table, columns: int) -> np.ndarray:
-    """The signed 64-bit columns of all entries in the blocks, as the rows of a matrix."""
+def _numbers(blocks: Blocks, columns: int) -> np.ndarray:
     parts = [np.empty((columns, 0), np.int64)]
     for planes in _contents(blocks["numbers"]):
         entries = np.frombuffer(planes, np.uint8).reshape(columns, 8, -1).transpose(0, 2, 1).copy()
@@ -54,10 +112,13 @@ def unpack_numbers(blocks: pa.Table, columns: int) -> np.ndarray:
     return np.concatenate(parts, axis=1)
 
 
-def unpack_payloads(blocks: pa.Table) -> bytes:
-    """The payloads of all entries in the blocks, end to end and in the order of :func:`unpack_numbers`."""
-    return b"".join(_contents(blocks["payload"]))
+def _contents(column: pa.Array | pa.ChunkedArray) -> Iterator[bytes]:
+    return map(zstandard.ZstdDecompressor().decompress, column.drop_null().to_pylist())
+
+
+def pack(buckets: np.ndarray, columns: Sequence[np.ndarray], payloads: Sequence[bytes] = ()) -> pa.RecordBatch:
+    """Blocks for an exchange of one hop."""
+    return _compress(buckets, columns, payloads)
 
 
-def _contents(column: pa.ChunkedArray) -> Iterator[bytes]:
-    return map(zstandard.ZstdDecompressor().decompress, column.to_pylist())
+unpack_numbers, unpack_payloads = _numbers, Exchange.payloads

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from linksieve.llm.batches import map_batches, unused_name, utf8
 from linksieve.operators.columns import quoted, select_columns
+from linksieve.scratch import workspace
 from linksieve.session import shuffle_partitions
 
 # Whatever is not among the 2^20 hottest keys holds less than a millionth of all keys.
@@ -59,8 +61,26 @@ class Corpus:
 
         sample = self.texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(_SAMPLE_ONE_IN)) == 0).select("text")
         counts = map_batches(sample, count, "key bigint, sightings bigint").groupBy("key")
-        hot = counts.agg(F.sum("sightings").alias("sightings")).where(F.col("sightings") >= _MIN_SIGHTINGS)
-        return pd.Index(hot.orderBy(F.desc("sightings"), "key").limit(MAX_HOT_KEYS).toArrow()["key"].to_numpy())
+        seen = counts.agg(F.sum("sightings").alias("sightings")).where(F.col("sightings") >= _MIN_SIGHTINGS)
+        with workspace(self.rows.sparkSession, "hot-keys") as space:
+            return most_frequent(space.step(seen), MAX_HOT_KEYS)
+
+
+def least_count_among(counts: DataFrame, column: str, limit: int) -> float:
+    """The least value of a count column that at most ``limit`` rows reach; infinity if there is none.
+
+    Nothing is sorted in one task: counts that add up to n take fewer than the square root of 2n different values.
+    """
+    histogram = sorted(counts.groupBy(F.col(column).alias("value")).count().collect(), reverse=True)
+    reached = zip(histogram, accumulate(rows for _, rows in histogram))
+    return min((value for (value, _), rows in reached if rows <= limit), default=math.inf)
+
+
+def most_frequent(counts: DataFrame, limit: int) -> pd.Index:
+    """At most ``limit`` keys of a stored table of keys and their counts, the most frequent first."""
+    key, count = counts.columns
+    chosen = counts.where(F.col(count) >= least_count_among(counts, count, limit)).toArrow()
+    return pd.Index(chosen.sort_by([(count, "descending"), (key, "ascending")])[key].to_numpy())
 
 
 def _one_row_per_id(documents: DataFrame) -> DataFrame:
