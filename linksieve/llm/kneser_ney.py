@@ -20,11 +20,13 @@ from itertools import accumulate
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linksieve.llm.arrays import offsets_of, owners, ranges
 from linksieve.llm.batches import map_batches, utf8
+from linksieve.llm.corpus import most_frequent
 from linksieve.llm.words import SPLIT_AT_BLANKS, Words
 from linksieve.scratch import Workspace, workspace
 
@@ -43,7 +45,7 @@ class NgramModel:
     """
 
     order: int
-    vocabulary: pd.Index
+    vocabulary: Broadcast[pd.Index]
     weights: DataFrame
     token_weight: int
     unknown_weight: int
@@ -68,13 +70,27 @@ class NgramModel:
                 keys, counts = np.unique(keys[-1][keys[0] != BEGIN], return_counts=True)
                 yield pa.record_batch({"key": keys, "count": counts})
 
-            counts = map_batches(texts, count, "key bigint, count bigint").groupBy("key")
-            counts = space.step(counts.agg(F.sum("count").alias("count")).sortWithinPartitions("key"))
-            weights = _smooth(counts, order, min_count, len(vocabulary) + 2, space)
+            levels = _discounted_levels(map_batches(texts, count, "key bigint, count bigint"), order, min_count, space)
+            weights = space.result(_weights(levels, order, len(vocabulary) + 2))
         base = weights.where("key = 0").agg(F.sum("weight")).first()[0] or 0
         token_weight = base - round(math.log(len(vocabulary) + 2) / WEIGHT_UNIT)
         unknown_weight = -round(math.log(left_out + 1) / WEIGHT_UNIT)
-        return cls(order, vocabulary, weights.where("key > 0"), token_weight, unknown_weight)
+        return cls(order, shared, weights.where("key > 0"), token_weight, unknown_weight)
+
+    @classmethod
+    def load(cls, spark: SparkSession, location: str) -> NgramModel:
+        """Open a model that :meth:`save` wrote."""
+        head = spark.read.parquet(f"{location}/head").toArrow()
+        vocabulary = spark.sparkContext.broadcast(pd.Index(head["vocabulary"][0].values.to_numpy()))
+        (constants,) = head.drop_columns("vocabulary").to_pylist()
+        return cls(vocabulary=vocabulary, weights=spark.read.parquet(f"{location}/weights"), **constants)
+
+    def save(self, location: str) -> None:
+        """Write the model as Parquet. Its head is written last, so only a complete model can be loaded."""
+        self.weights.write.parquet(f"{location}/weights")
+        head = {name: [getattr(self, name)] for name in ("order", "token_weight", "unknown_weight")}
+        head["vocabulary"] = lists([len(self.vocabulary.value)], self.vocabulary.value.to_numpy())
+        self.weights.sparkSession.createDataFrame(pa.table(head)).write.parquet(f"{location}/head")
 
 
 def ngram_keys(words: Words, vocabulary: pd.Index, order: int) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -115,43 +131,46 @@ def _vocabulary(texts: DataFrame, min_count: int, max_words: int, space: Workspa
 
     words = map_batches(texts, count, "word bigint, uses bigint").groupBy("word").agg(F.sum("uses").alias("uses"))
     words = space.step(words)
-    # A text of n words has at most the square root of 2n different word frequencies.
-    histogram = sorted(words.groupBy("uses").count().collect(), reverse=True)
-    sizes = list(accumulate(size for _, size in histogram))
-    fitting = [uses for (uses, _), size in zip(histogram, sizes) if size <= max_words and uses >= min_count]
-    chosen = words.where(F.col("uses") >= min(fitting, default=math.inf)).toArrow()
-    hashes = chosen.sort_by([("uses", "descending"), ("word", "ascending")])["word"].to_numpy()
-    return pd.Index(hashes), max(sizes, default=0) - len(hashes)
-
-
-def _smooth(counts: DataFrame, order: int, min_count: int, tokens: int, space: Workspace) -> DataFrame:
-    """The weights of all lengths, from the counts of the longest n-grams. Key 0 is the empty context."""
-    context = F.shiftright("key", _bits(order))
-
-    def suffix(length: int):
-        return F.col("key").bitwiseAND(2 ** (_bits(order) * (length - 1)) - 1)
-
-    counts, discounted = counts.withColumn("occurrences", F.col("count")), {}
-    for length in range(order, 0, -1):
-        least = min_count if length > 1 else 1
-        discounted[length] = space.step(_discount(counts.withColumn("context", context), least))
-        if length > 1:
+    vocabulary = most_frequent(words.where(F.col("uses") >= min_count), max_words)
+    return vocabulary, words.count() - len(vocabulary)
+
+
+def _context(order: int) -> Column:
+    return F.shiftright("key", _bits(order))
+
+
+def _suffix(order: int, length: int) -> Column:
+    return F.col("key").bitwiseAND(2 ** (_bits(order) * (length - 1)) - 1)
+
+
+def _discounted_levels(sightings: DataFrame, order: int, min_count: int, space: Workspace) -> list[DataFrame]:
+    """A result of :func:`_discount` for each length from 1. The full count tables are gone afterwards."""
+    counts = sightings.groupBy("key").agg(F.sum("count").alias("count")).withColumn("occurrences", F.col("count"))
+    levels = []
+    with workspace(sightings.sparkSession, "ngram-counts") as counting:
+        for length in range(order, 0, -1):
+            counts = counting.step(counts.sortWithinPartitions("key"))
+            level = _discount(counts.withColumn("context", _context(order)), min_count if length > 1 else 1)
+            levels.insert(0, space.step(level))
             # A shorter n-gram counts once for each word that it follows.
-            shorter = counts.groupBy(suffix(length).alias("key"))
-            shorter = shorter.agg(F.count("*").alias("count"), F.sum("occurrences").alias("occurrences"))
-            counts = space.step(shorter.sortWithinPartitions("key"))
+            shorter = counts.groupBy(_suffix(order, length).alias("key"))
+            counts = shorter.agg(F.count("*").alias("count"), F.sum("occurrences").alias("occurrences"))
+    return levels
+
 
+def _weights(levels: list[DataFrame], order: int, tokens: int) -> DataFrame:
+    """Interpolate each level with the one below, and the first with equal chances. Key 0 is the empty context."""
     parts, lower = [], None
-    for length in range(1, order + 1):
-        level = discounted[length].withColumn("suffix", suffix(length))
+    for length, discounted in enumerate(levels, start=1):
+        level = discounted.withColumn("suffix", _suffix(order, length))
         level = level.withColumn("lower", F.lit(1 / tokens)) if lower is None else level.join(lower, "suffix")
         backed_off = F.col("backoff") * F.col("lower")
         lower = level.select(F.col("key").alias("suffix"), (F.col("share") + backed_off).alias("lower"))
         parts.append(level.select("key", F.log1p(F.col("share") / backed_off).alias("nats"), "occurrences"))
-        parts.append(discounted[length].groupBy(context).agg(F.log(F.max("backoff")), F.lit(0)))
-    weight = F.round(F.sum("nats") / WEIGHT_UNIT).cast("bigint").alias("weight")
+        parts.append(discounted.groupBy(_context(order)).agg(F.log(F.max("backoff")), F.lit(0)))
+    weight = F.sum(F.rint(F.col("nats") / WEIGHT_UNIT).cast("bigint")).alias("weight")
     per_key = reduce(lambda one, other: one.union(other), parts).groupBy("key")
-    return space.result(per_key.agg(weight, F.sum("occurrences").alias("occurrences")))
+    return per_key.agg(weight, F.sum("occurrences").alias("occurrences")).sortWithinPartitions("key")
 
 
 def _discount(counts: DataFrame, min_count: int) -> DataFrame:

@@ -18,10 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linksieve.llm import blocks
 from linksieve.llm.arrays import bucket_of, mix
 from linksieve.llm.batches import map_batches, utf8
-from linksieve.llm.corpus import Corpus
+from linksieve.llm.blocks import BLOCK_SCHEMA, Exchange
+from linksieve.llm.corpus import Corpus, least_count_among
 from linksieve.llm.kneser_ney import BEGIN, FIRST_WORD, UNKNOWN, WEIGHT_UNIT, NgramModel, ngram_keys
 from linksieve.llm.words import SPLIT_AT_BLANKS, Words
 from linksieve.operators.joins import join_lookup
@@ -61,36 +61,43 @@ def classify_quality(documents: DataFrame, model: NgramModel, keep_quantile: flo
         language = Window.partitionBy("language")
         share = F.sum("documents").over(language.orderBy("top")) / F.sum("documents").over(language)
         reached = steps.withColumn("share", share).where(F.col("share") >= keep_quantile)
-        judged = join_lookup(scored, reached.groupBy("language").agg(F.min("top").alias("threshold")), ["language"])
+        thresholds = space.step(reached.groupBy("language").agg(F.min("top").alias("threshold")))
+        if fits_broadcast(thresholds.agg(text_bytes(F.col("language.lang").cast("string"))).first()[0]):
+            judged = join_lookup(scored, F.broadcast(thresholds), ["language"], hot=())
+        else:
+            judged = join_lookup(scored, thresholds, ["language"])
         keep = F.coalesce(perplexity <= F.col("threshold"), F.lit(False)).alias("keep")
         return space.result(judged.select("doc_id", "language.lang", "n_words", perplexity, "threshold", keep))
 
 
 def perplexities(corpus: Corpus, model: NgramModel, resident_ngrams: int = 2**19) -> DataFrame:
     """``doc_id``, ``n_words`` and the ``perplexity`` per word and end mark. ``resident_ngrams`` affects only cost."""
-    # Fewer than the square root of twice the training words can be different numbers of occurrences.
-    histogram = sorted(model.weights.groupBy("occurrences").count().collect(), reverse=True)
-    ngrams = sum(count for _, count in histogram)
+    ngrams = model.weights.count()
     shards = _prime_from(max(corpus.buckets(_SHARD_TEXT_BYTES), math.ceil(ngrams / _SHARD_NGRAMS)))
-    resident = _Resident.of(corpus, model, histogram, resident_ngrams)
+    resident = _resident_part(corpus, model, ngrams, resident_ngrams)
     shared = corpus.rows.sparkSession.sparkContext.broadcast(tuple(resident))
+    vocabulary = model.vocabulary
+    asking, dealing, answering = (Exchange.to(shards, columns) for columns in (4, 2, 3))
 
     def request(ids: pa.Array, texts: pa.Array) -> Iterator[pa.RecordBatch]:
-        yield _Resident(*shared.value).requests(ids.to_numpy(), Words.split(utf8(texts), SPLIT_AT_BLANKS), shards)
+        words = Words.split(utf8(texts), SPLIT_AT_BLANKS)
+        yield asking.pack(*_Resident(*shared.value).requests(ids.to_numpy(), words, vocabulary.value, shards))
 
-    def answer(requests: pa.Table, weights: pa.Table) -> pa.Table:
-        keys, ids, sums, words = blocks.unpack_numbers(requests, 4)
-        places = pd.Index(weights["key"].to_numpy()).get_indexer(keys)
-        totals = _sum_by_document(ids, sums + np.append(weights["weight"].to_numpy(), 0)[places], words)
-        return pa.table(blocks.pack(bucket_of(mix(totals[0]), shards), totals))
+    def deal(keys: pa.Array, weights: pa.Array) -> Iterator[pa.RecordBatch]:
+        yield dealing.pack(keys.to_numpy() % shards, (_within_shard(keys.to_numpy(), shards), weights.to_numpy()))
+
+    def answer(requests: pa.Table, shard: pa.Table) -> pa.Table:
+        (keys, ids, sums, words), (known, weights) = asking.numbers(requests), dealing.numbers(shard)
+        totals = _sum_by_document(ids, sums + np.append(weights, 0)[pd.Index(known).get_indexer(keys)], words)
+        return pa.table(answering.pack(bucket_of(mix(totals[0]), shards), totals))
 
     def add_up(answers: pa.Table) -> pa.Table:
-        return pa.table(_sum_by_document(*blocks.unpack_numbers(answers, 3)), ["doc_id", "weight", "n_words"])
+        return pa.table(_sum_by_document(*answering.numbers(answers)), ["doc_id", "weight", "n_words"])
 
-    asked = map_batches(corpus.texts, request, blocks.BLOCK_SCHEMA)
-    dealt = model.weights.select(F.pmod("key", F.lit(shards)).cast("int").alias("bucket"), "key", "weight")
-    answered = asked.groupBy("bucket").cogroup(dealt.groupBy("bucket")).applyInArrow(answer, blocks.BLOCK_SCHEMA)
-    sums = answered.groupBy("bucket").applyInArrow(add_up, "doc_id bigint, weight bigint, n_words bigint")
+    asked = map_batches(corpus.texts, request, BLOCK_SCHEMA)
+    dealt = map_batches(model.weights.select("key", "weight"), deal, BLOCK_SCHEMA)
+    answered = asking.grouped(asked).cogroup(dealing.grouped(dealt)).applyInArrow(answer, BLOCK_SCHEMA)
+    sums = answering.grouped(answered).applyInArrow(add_up, "doc_id bigint, weight bigint, n_words bigint")
     perplexity = F.when(F.col("n_words") > 0, F.exp(-F.col("weight") * WEIGHT_UNIT / (F.col("n_words") + 1)))
     return sums.select("doc_id", "n_words", perplexity.alias("perplexity"))
 
@@ -99,48 +106,21 @@ class _Resident(NamedTuple):
     """The part of a model that every task holds. Its size is bounded by settings, whatever the model's."""
 
     order: int
-    vocabulary: pd.Index
     token_weights: np.ndarray
     keys: pd.Index
     weights: np.ndarray
     bitmap: np.ndarray
     bitmap_bits: int
 
-    @classmethod
-    def of(cls, corpus: Corpus, model: NgramModel, histogram: list[tuple[int, int]], limit: int) -> _Resident:
-        spark, order, key = corpus.rows.sparkSession, model.order, F.col("key")
-        vocabulary = spark.sparkContext.broadcast(model.vocabulary)
-
-        def keys_of(texts: list[bytes]) -> np.ndarray:
-            return np.concatenate(ngram_keys(Words.split(texts, SPLIT_AT_BLANKS), vocabulary.value, order)[1])
-
-        hot = corpus.hot_keys(keys_of)
-        tokens = len(model.vocabulary) + FIRST_WORD
-        sizes = np.cumsum([0, *(count for _, count in histogram)])
-        least = min((seen for (seen, _), size in zip(histogram, sizes[1:]) if size <= limit), default=math.inf)
-        marks = spark.createDataFrame(pa.table({"key": hot.to_numpy()})).withColumn("is_hot", F.lit(True))
-        marked = model.weights.join(F.broadcast(marks), "key", "left")
-        chosen = marked.where((key < tokens) | (F.col("occurrences") >= least) | F.col("is_hot"))
-        chosen = chosen.select("key", "weight").toArrow()
-        weights = pd.Series(chosen["weight"].to_numpy(), chosen["key"].to_numpy())
-
-        token_weights = weights.reindex(np.arange(tokens), fill_value=0).to_numpy() + model.token_weight
-        token_weights[BEGIN] -= model.token_weight
-        token_weights[UNKNOWN] += model.unknown_weight
-        longer = weights.reindex(np.union1d(weights.index[weights.index >= tokens], hot), fill_value=0)
-
-        bits = _prime_from(min(int(sizes[-1]) * _BITMAP_BITS_PER_KEY, _MAX_BITMAP_BITS))
-        cells = model.weights.select(F.pmod(key, F.lit(bits)).cast("int").alias("bit"))
-        cells = cells.groupBy(F.shiftright("bit", 6).alias("cell")).agg(F.expr("bit_or(shiftleft(1L, bit & 63))"))
-        cell, mask = (column.to_numpy() for column in cells.toArrow().columns)
-        bitmap = np.zeros(bits // 64 + 1, np.int64)
-        bitmap[cell] = mask
-        return cls(order, model.vocabulary, token_weights, longer.index, np.append(longer.to_numpy(), 0), bitmap, bits)
-
-    def requests(self, ids: np.ndarray, words: Words, shards: int) -> pa.RecordBatch:
-        """Blocks of (key, doc_id, 0, 0) for what the shards must look up, and (0, doc_id, sum of the rest, words)."""
-        text, (tokens, *longer) = ngram_keys(words, self.vocabulary, self.order)
-        weights, asked, askers = self.token_weights[tokens], [np.zeros_like(ids)], [ids]
+    def requests(
+        self, ids: np.ndarray, words: Words, vocabulary: pd.Index, shards: int
+    ) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The shards and the columns of the entries to send.
+
+        There is a (key, doc_id, 0, 0) for each n-gram to look up, and a (0, doc_id, sum of the rest, words) per text.
+        """
+        text, (tokens, *longer) = ngram_keys(words, vocabulary, self.order)
+        weights, asked, askers = self.token_weights[tokens].astype(np.int64), [np.zeros_like(ids)], [ids]
         for keys in longer:
             places = self.keys.get_indexer(keys)
             weights += self.weights[places]
@@ -154,7 +134,45 @@ class _Resident(NamedTuple):
         counts[: len(ids)] = words.counts
         order = np.argsort(keys)
         buckets = np.where(keys > 0, keys % shards, bucket_of(mix(askers), shards))
-        return blocks.pack(buckets[order], [column[order] for column in (keys, askers, sums, counts)])
+        columns = _within_shard(keys, shards), askers, sums, counts
+        return buckets[order], [column[order] for column in columns]
+
+
+def _resident_part(corpus: Corpus, model: NgramModel, ngrams: int, limit: int) -> _Resident:
+    """All single words, at most ``limit`` n-grams that are frequent in training, and those hot in the corpus."""
+    spark, order, vocabulary, key = corpus.rows.sparkSession, model.order, model.vocabulary, F.col("key")
+
+    def keys_of(texts: list[bytes]) -> np.ndarray:
+        return np.concatenate(ngram_keys(Words.split(texts, SPLIT_AT_BLANKS), vocabulary.value, order)[1])
+
+    hot = corpus.hot_keys(keys_of)
+    tokens = len(vocabulary.value) + FIRST_WORD
+    least = least_count_among(model.weights, "occurrences", limit)
+    marks = spark.createDataFrame(pa.table({"key": hot.to_numpy()})).withColumn("is_hot", F.lit(True))
+    marked = model.weights.join(F.broadcast(marks), "key", "left")
+    chosen = marked.where((key < tokens) | (F.col("occurrences") >= least) | F.col("is_hot"))
+    chosen = chosen.select("key", "weight").toArrow()
+    weights = pd.Series(chosen["weight"].to_numpy(), chosen["key"].to_numpy())
+
+    token_weights = weights.reindex(np.arange(tokens), fill_value=0).to_numpy() + model.token_weight
+    token_weights[BEGIN] -= model.token_weight
+    token_weights[UNKNOWN] += model.unknown_weight
+    longer = weights.reindex(np.union1d(weights.index[weights.index >= tokens], hot), fill_value=0)
+
+    bits = _prime_from(min(ngrams * _BITMAP_BITS_PER_KEY, _MAX_BITMAP_BITS))
+    cells = model.weights.select(F.pmod(key, F.lit(bits)).cast("int").alias("bit"))
+    cells = cells.groupBy(F.shiftright("bit", 6).alias("cell")).agg(F.expr("bit_or(shiftleft(1L, bit & 63))"))
+    with workspace(spark, "bitmap") as space:
+        cell, mask = (column.to_numpy() for column in space.step(cells.toDF("cell", "mask")).toArrow().columns)
+    bitmap = np.zeros(bits // 64 + 1, np.int64)
+    bitmap[cell] = mask
+    longer_weights = np.append(longer, 0).astype(np.int32)
+    return _Resident(order, token_weights.astype(np.int32), longer.index, longer_weights, bitmap, bits)
+
+
+def _within_shard(keys: np.ndarray, shards: int) -> np.ndarray:
+    """A shorter number that tells apart the keys of one shard. Only key 0 gets 0."""
+    return -(-keys // shards)
 
 
 def _sum_by_document(ids: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:

@@ -35,13 +35,14 @@ def test_perplexities_equal_the_textbook_recursion(spark, order, min_count, resi
         words = [*plain.vocabulary, "an unknown", "the end"]
         assert sum(plain.probability((*gram[:-1], word)) for word in words) == pytest.approx(1)
     model = NgramModel.fit(table(spark, list(enumerate(trusted))), order, min_count)
-    found = {row.doc_id: row.perplexity for row in perplexities(Corpus.of(table(spark, documents)), model, resident_ngrams).collect()}
+    found = dict(perplexities(Corpus.of(table(spark, documents)), model, resident_ngrams).drop("n_words").collect())
     assert found == pytest.approx({doc_id: plain.perplexity(text) for doc_id, text in documents}, rel=1e-6)
 
 
-def test_odd_rows(spark):
+def test_odd_rows(spark, tmp_path):
     trusted = [None, "", "a b c", "a b c", "a b d"]
-    model, plain = NgramModel.fit(table(spark, [(None, text) for text in trusted])), KneserNey(trusted, 3, 2)
+    NgramModel.fit(table(spark, [(None, text) for text in trusted])).save(str(tmp_path))
+    model, plain = NgramModel.load(spark, str(tmp_path)), KneserNey(trusted, 3, 2)
     documents = [(0, None, "en"), (1, " ", "xx"), (2, "a b c", "en"), (3, "a b c", "en"), (4, "c b a", "en")]
     documents += [(5, "c b a", None), (6, made_up_text(200_000, 0), None)]
     rows = table(spark, [*documents, documents[4], (None, "a", "en")], DOCUMENTS).withColumn("keep", F.lit("mine"))
