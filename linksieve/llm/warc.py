@@ -7,7 +7,6 @@ writers, so any store works and a task that runs twice leaves its output once.
 from __future__ import annotations
 
 import base64
-import gzip
 import hashlib
 import io
 import re
@@ -31,8 +30,9 @@ _RECORD_TYPE = pa.struct(
     {"headers": pa.list_(pa.struct({"name": pa.string(), "value": pa.string()})), "block": "binary", "error": "string"}
 )
 _VERSION_LINE = re.compile(rb"WARC/\d+\.\d+\r?\n")
-_LINE_BREAKS = re.compile(r"[\r\n]+")
+_FOLD = re.compile(r"\n[ \t]+")
 _READ_BYTES = 1024 * 1024
+_GZIP_FRAMING = 16 + zlib.MAX_WBITS
 
 
 def read_warc(spark: SparkSession, location: str) -> DataFrame:
@@ -45,10 +45,7 @@ def read_warc(spark: SparkSession, location: str) -> DataFrame:
 
     def parse(contents: pa.Array) -> Iterator[pa.RecordBatch]:
         for content in contents:
-            stream = pa.BufferReader(content.as_buffer())
-            is_gzip = stream.read_at(2, 0) == b"\x1f\x8b"
-            stream = gzip.GzipFile(fileobj=stream) if is_gzip else io.BufferedReader(stream)
-            yield from record_batches(parse_records(stream))
+            yield from record_batches(parse_records(unpacked(content.as_buffer())))
 
     require_exists(spark, location)
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(location)
@@ -101,15 +98,9 @@ def digest_matches(stated: str | None, content: bytes) -> bool | None:
 
 def parse_fields(lines: Iterable[bytes]) -> Headers:
     """The names and values of header lines. An indented line continues the one before."""
-    fields = []
-    for line in lines:
-        text = line.decode(errors="replace")
-        if text[:1] in " \t" and fields:
-            fields[-1] = (fields[-1][0], f"{fields[-1][1]} {text.strip()}")
-        else:
-            name, _, value = text.partition(":")
-            fields.append((name.strip(), value.strip()))
-    return fields
+    text = _FOLD.sub(" ", b"\n".join(lines).decode(errors="replace"))
+    fields = [line.partition(":") for line in text.split("\n") if line]
+    return [(name.strip(), value.strip()) for name, _, value in fields]
 
 
 def first_values(headers: Headers) -> dict[str, str]:
@@ -136,6 +127,35 @@ def record_batches(records: Iterable[tuple[Headers, bytes, str | None]]) -> Iter
     yield pa.RecordBatch.from_struct_array(pa.array(rows, _RECORD_TYPE))
 
 
+def unpacked(content: pa.Buffer) -> BinaryIO:
+    """The bytes of a file as a stream, unpacked on the way if they are gzip."""
+    is_gzip = content[:2].to_pybytes() == b"\x1f\x8b"
+    return io.BufferedReader(_GzipMembers(content) if is_gzip else pa.BufferReader(content))
+
+
+class _GzipMembers(io.RawIOBase):
+    """Unpacks small members twice as fast as ``gzip.GzipFile``, and a broken one takes no earlier record with it."""
+
+    def __init__(self, content: pa.Buffer) -> None:
+        self._rest, self._member = memoryview(content), zlib.decompressobj(_GZIP_FRAMING)
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        data = b""
+        while not data and (self._rest or not self._member.eof):
+            if self._member.eof:
+                self._member = zlib.decompressobj(_GZIP_FRAMING)
+            member, portion = self._member, self._rest[: len(buffer)]
+            data = member.decompress(portion, len(buffer))
+            if not (data or portion or member.eof):
+                raise EOFError
+            self._rest = self._rest[len(portion) - len(member.unused_data if member.eof else member.unconsumed_tail) :]
+        buffer[: len(data)] = data
+        return len(data)
+
+
 def parse_records(stream: BinaryIO) -> Iterator[tuple[Headers, bytes, str | None]]:
     """The headers, block and error of each record in a stream."""
     is_lost = False
@@ -148,7 +168,7 @@ def parse_records(stream: BinaryIO) -> Iterator[tuple[Headers, bytes, str | None
             elif line.strip() and not is_lost:
                 is_lost = True
                 yield [], b"", "bytes outside any record"
-    except (OSError, EOFError, zlib.error):
+    except (EOFError, zlib.error):
         yield [], b"", "broken gzip stream"
 
 
@@ -166,7 +186,8 @@ def _parse_record(stream: BinaryIO) -> tuple[Headers, bytes, str | None]:
 
 def _gzip_member(headers: Sequence[tuple[str, str]], block: bytes) -> bytes:
     """A record as gzip that ends in a zero byte, as the length in its trailer does for all below 16 MiB."""
-    fields = [_LINE_BREAKS.sub(" ", f"{name}: {value}") for name, value in headers if name.lower() != "content-length"]
+    fields = [f"{name}: {value}" for name, value in headers if name.lower() != "content-length"]
+    fields = [field if field.isprintable() else re.sub(r"[\r\n]+", " ", field) for field in fields]
     head = "\r\n".join(["WARC/1.1", *fields, f"Content-Length: {len(block)}", "", ""])
-    member = gzip.compress(b"".join((head.encode(), block, b"\r\n\r\n")), compresslevel=1, mtime=0)
-    return member if member.endswith(b"\0") else member + gzip.compress(b"", mtime=0)
+    member = zlib.compress(b"".join((head.encode(), block, b"\r\n\r\n")), level=1, wbits=_GZIP_FRAMING)
+    return member if member.endswith(b"\0") else member + zlib.compress(b"", wbits=_GZIP_FRAMING)

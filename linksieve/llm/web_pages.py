@@ -104,15 +104,18 @@ class Page:
     @classmethod
     def parse(cls, source: str) -> Page:
         """Step through the markup once. Comments, scripts and styles are left out; the title is the first line."""
-        page, lines = cls(), [[]]
+        page, lines, line = cls(), [], []
         tokens = _MARKUP.split(source)
         for text, raw_name, raw_text, name, attributes in zip(*(tokens[start::5] for start in range(5))):
-            lines[-1].append(text)
+            if text:
+                line.append(text)
             name = (name or raw_name or "").lower()
             if name in _BLOCKS:
-                lines.append([])
+                if line:
+                    lines.append("".join(line))
+                    line.clear()
             elif name in _CELLS:
-                lines[-1].append(" ")
+                line.append(" ")
             elif name == "title" and raw_name and page.title is None:
                 page.title = _plain(raw_text)
             elif name == "meta" and attributes:
@@ -120,8 +123,8 @@ class Page:
             elif name in _LINK_ATTRIBUTES and attributes:
                 if url := _attributes(attributes).get(_LINK_ATTRIBUTES[name]):
                     page.links.append({"path": f"{name.upper()}@/{_LINK_ATTRIBUTES[name]}", "url": url})
-        lines[-1].append(tokens[-1])
-        page.text = "\n".join(filter(None, [page.title, *(_plain("".join(line)) for line in lines)]))
+        lines.append("".join([*line, tokens[-1]]))
+        page.text = "\n".join(filter(None, [page.title, *map(_plain, lines)]))
         return page
 
 
@@ -144,7 +147,9 @@ def _unescape(text: str) -> str:
 
 
 def _plain(text: str) -> str:
-    return " ".join(_unescape(text).split())
+    text = _unescape(text)
+    # Of all white space only the plain space is printable, so most lines need not be taken apart.
+    return text.strip() if text.isprintable() and "  " not in text else " ".join(text.split())
 
 
 def _attributes(source: str) -> dict[str, str]:

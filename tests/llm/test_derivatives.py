@@ -5,8 +5,8 @@ import io
 import json
 import time
 
+import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from linksieve.llm import warc, web_pages
 from linksieve.llm.derivatives import build_derivatives, derive_records, describe
@@ -93,7 +93,7 @@ def test_damage_is_reported_and_reading_goes_on():
     expected = ["bytes outside any record", None, "no usable Content-Length", None, "block cut short"]
     assert errors(io.BytesIO(damaged)) == expected
     cut_off = gzip.compress(whole) + gzip.compress(whole)[:30]
-    assert errors(gzip.GzipFile(fileobj=io.BytesIO(cut_off))) == [None, "broken gzip stream"]
+    assert errors(warc.unpacked(pa.py_buffer(cut_off))) == [None, "broken gzip stream"]
 
 
 def test_records_before_a_broken_gzip_member_are_kept(spark, tmp_path):
