@@ -5,13 +5,14 @@ minimisers, so the minimiser can choose the bucket in which they meet. Neighbour
 such a stretch, a super-k-mer, travels as one packed string: about 3 times the text is shuffled, not k times.
 Each bucket then sorts its windows and compares them exactly (Deorowicz et al. 2015, "KMC 2").
 
-Two things keep buckets even when a third of the corpus shares a passage. A window that repeats one of its own batch
-travels without its words. And frequent runs of words never serve as minimisers (Chikhi et al. 2014).
+Buckets stay even when a third of the corpus shares a passage. Frequent runs of words never serve as minimisers
+(Chikhi et al. 2014). A window that repeats one of its own batch travels without its words, salted by its document.
+And a bucket is read in portions, after each of which it forgets the strings that have turned out to be repeats.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -19,11 +20,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linksieve.llm import blocks
 from linksieve.llm.arrays import bounded_slices, bucket_of, lists, mix, runs, sliding_min, structs
-from linksieve.llm.batches import append_computed, map_batches, unused_name, utf8
+from linksieve.llm.batches import append_computed, filled, map_batches, unused_name, utf8
+from linksieve.llm.blocks import BLOCK_SCHEMA, Exchange
 from linksieve.llm.corpus import Corpus
 from linksieve.llm.words import SPACE, SPLIT_AT_BLANKS, Words
+from linksieve.scratch import workspace
 
 SPANS_TYPE = "array<struct<start: bigint, end: bigint>>"
 
@@ -49,7 +51,9 @@ def remove_repeated_passages(
     stretches = _repeated_stretches(corpus, window_words, min(minimiser_words, window_words), bucket_bytes)
     found = unused_name(documents, "stretches")
     per_document = stretches.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias(found))
-    rows = corpus.rows.join(per_document, "doc_id", "left")
+    # Storing the stretches frees the shuffled super-k-mers before the texts are shuffled.
+    with workspace(documents.sparkSession, "passages") as space:
+        rows = corpus.rows.join(space.result(per_document), "doc_id", "left")
     schema = f"kept_text string, n_words bigint, n_removed bigint, removed_spans {SPANS_TYPE}"
     return append_computed(rows, _cut_batch, ["text", found], schema).drop(found)
 
@@ -58,6 +62,7 @@ def _repeated_stretches(corpus: Corpus, size: int, minimiser_words: int, bucket_
     """``doc_id``, ``start`` and ``end`` of the stretches of words that repeated windows cover. They may overlap."""
     windows_per_string = (size - minimiser_words + 2) / 2
     buckets = corpus.buckets(bucket_bytes * windows_per_string / (windows_per_string + size - 1))
+    exchange = Exchange.to(buckets, columns=4)
 
     def minimiser_candidates(texts: list[bytes]) -> np.ndarray:
         words = Words.split(texts, SPLIT_AT_BLANKS)
@@ -67,22 +72,24 @@ def _repeated_stretches(corpus: Corpus, size: int, minimiser_words: int, bucket_
 
     def scatter(ids: pa.Array, texts: pa.Array) -> Iterator[pa.RecordBatch]:
         words = Words.split(utf8(texts), SPLIT_AT_BLANKS)
-        yield _super_k_mers(words, ids.to_numpy(), size, minimiser_words, hot.value, buckets)
+        routes, columns, strings = _super_k_mers(words, ids.to_numpy(), size, minimiser_words, hot.value)
+        yield exchange.pack(bucket_of(mix(routes), buckets), columns, strings)
 
-    def count(bucket: pa.Table) -> pa.Table:
-        return _count_bucket(bucket, size)
+    def count(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        portions = filled(bucket, bucket_bytes // 2)
+        return _count_bucket(((exchange.numbers(blocks), exchange.payloads(blocks)) for blocks in portions), size)
 
-    packed = map_batches(corpus.texts, scatter, blocks.BLOCK_SCHEMA)
-    return packed.groupBy("bucket").applyInArrow(count, "doc_id bigint, start bigint, end bigint")
+    # A fixed order gives a task that runs again the same batches, and so the same output for every bucket.
+    packed = map_batches(corpus.texts.sortWithinPartitions("doc_id"), scatter, BLOCK_SCHEMA)
+    return exchange.grouped(packed).applyInArrow(count, "doc_id bigint, start bigint, end bigint")
 
 
 def _super_k_mers(
-    words: Words, ids: np.ndarray, size: int, minimiser_words: int, hot: pd.Index, buckets: int
-) -> pa.RecordBatch:
-    """Blocks of (doc_id, first word, windows, whether known to be repeats), with the words of those not known.
+    words: Words, ids: np.ndarray, size: int, minimiser_words: int, hot: pd.Index
+) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+    """For each super-k-mer: the key that routes it, its numbers, and its words unless it is known to be a repeat.
 
-    Known repeats go to the bucket of their minimiser too. What a bucket reports then does not depend on how the
-    texts were batched, so a task that runs again cannot change the result.
+    The numbers are its ``doc_id``, its first word, its count of windows and whether it is such a repeat.
     """
     text, first = words.windows(size)
     hashes = words.gram_hashes(size)[first]
@@ -92,29 +99,33 @@ def _super_k_mers(
     minimisers = np.where(minimisers == _NO_MINIMISER, hashes, minimisers)
     is_repeat = _repeats(words, first, size, hashes, ids[text])
 
-    heads, windows = runs(text, minimisers, is_repeat)
+    routes = np.where(is_repeat, ids[text].view(np.uint64), minimisers)
+    heads, windows = runs(text, routes, is_repeat)
     text, first, is_repeat = text[heads], first[heads], is_repeat[heads]
     strings = words.phrases(first, np.where(is_repeat, 0, windows + size - 1))
-    columns = (ids[text], first - words.bounds[text], windows, is_repeat)
-    return blocks.pack(bucket_of(mix(minimisers[heads]), buckets), columns, strings)
+    return routes[heads], np.stack((ids[text], first - words.bounds[text], windows, is_repeat)), strings
 
 
-def _count_bucket(bucket: pa.Table, size: int) -> pa.Table:
+def _count_bucket(portions: Iterable[tuple[np.ndarray, bytes]], size: int) -> Iterator[pa.RecordBatch]:
     """Unpack the super-k-mers of a bucket into windows, and report the stretches that repeated ones cover."""
-    entries = blocks.unpack_numbers(bucket, 4)
-    known_ids, known_starts, known_windows = entries[:3, entries[3] == 1]
-    ids, starts, windows = entries[:3, entries[3] == 0]
-
-    words = Words.from_packed(blocks.unpack_payloads(bucket), windows + size - 1)
-    string, first = words.windows(size)
-    is_repeat = _repeats(words, first, size, words.gram_hashes(size)[first], ids[string])
-    heads, lengths = runs(string, is_repeat)
-    heads, lengths = heads[is_repeat[heads]], lengths[is_repeat[heads]]
-    string = string[heads]
-
-    start = np.concatenate((known_starts, starts[string] + first[heads] - words.bounds[string]))
-    end = start + np.concatenate((known_windows, lengths)) + size - 1
-    return pa.table({"doc_id": np.concatenate((known_ids, ids[string])), "start": start, "end": end})
+
+    def stretches(ids: np.ndarray, starts: np.ndarray, windows: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch({"doc_id": ids, "start": starts, "end": starts + windows + size - 1})
+
+    held, strings = np.empty((3, 0), np.int64), b""
+    for entries, new_strings in portions:
+        yield stretches(*entries[:3, entries[3] == 1])
+
+        ids, starts, windows = held = np.hstack((held, entries[:3, entries[3] == 0]))
+        words = Words.from_packed(strings + new_strings, windows + size - 1)
+        string, first = words.windows(size)
+        is_repeat = _repeats(words, first, size, words.gram_hashes(size)[first], ids[string])
+        heads, lengths = runs(string, is_repeat)
+        string, first, is_repeat = string[heads], first[heads], is_repeat[heads]
+        yield stretches(ids[string], starts[string] + first - words.bounds[string], lengths).filter(is_repeat)
+
+        needed = np.unique(string[~is_repeat])
+        held, strings = held[:, needed], b"".join(words.phrases(words.bounds[needed], words.counts[needed]))
 
 
 def _repeats(words: Words, first: np.ndarray, size: int, hashes: np.ndarray, ids: np.ndarray) -> np.ndarray:

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -13,6 +14,8 @@ from tests.helpers import assert_rows, rows_of
 from tests.llm.brute_force import sha256, without_repeats, words_of
 from tests.llm.support import data_folder, given_rows, made_up_text, made_up_words, table
 
+NO_KEYS = pd.Index([], dtype=np.int64)
+
 
 def assert_like_brute_force(found, documents, size=13):
     rows = rows_of(found)
@@ -23,7 +26,8 @@ def assert_like_brute_force(found, documents, size=13):
 
 
 @pytest.mark.parametrize("size, minimiser_words, vocabulary", [(13, 4, 2), (5, 1, 6), (2, 4, 90)])
-def test_chance_repeats_equal_brute_force(spark, size, minimiser_words, vocabulary):
+def test_chance_repeats_equal_brute_force(spark, monkeypatch, size, minimiser_words, vocabulary):
+    monkeypatch.setattr(blocks, "MAX_FAN_OUT", 5)
     ids = random.Random(0).sample(range(-(2**61), 2**61), 150)
     documents = [(doc_id, made_up_text(doc_id % 120, doc_id, vocabulary)) for doc_id in ids]
     found = remove_repeated_passages(table(spark, documents, partitions=5), size, minimiser_words, bucket_bytes=2000)
@@ -42,9 +46,21 @@ def test_hot_minimisers_fill_no_bucket():
     passage = made_up_text(60, "shared").encode()
     texts = [b"%s %s" % (made_up_text(20, n).encode(), passage) for n in range(3000)]
     hot = pd.Index(Words.split([passage], SPLIT_AT_BLANKS).gram_hashes(4).view(np.int64))
-    packed = substring_dedup._super_k_mers(Words.split(texts, SPLIT_AT_BLANKS), np.arange(3000), 13, 4, hot, 100)
-    sizes = [len(blocks.unpack_payloads(pa.table(packed[row : row + 1]))) for row in range(len(packed))]
-    assert max(sizes) < 2 * np.mean(sizes) and sum(sizes) < 2 * sum(map(len, texts))
+    routes, _, strings = substring_dedup._super_k_mers(Words.split(texts, SPLIT_AT_BLANKS), np.arange(3000), 13, 4, hot)
+    assert max(Counter(routes.tolist()).values()) == 1 and sum(map(len, strings)) < 2 * sum(map(len, texts))
+
+
+def test_a_bucket_gives_the_same_stretches_when_read_in_portions():
+    documents = [(doc_id, made_up_text(30, doc_id, vocabulary=4)) for doc_id in random.Random(0).sample(range(99), 40)]
+    portions = []
+    for doc_id, text in documents:
+        words = Words.split([text.encode()], SPLIT_AT_BLANKS)
+        _, numbers, strings = substring_dedup._super_k_mers(words, np.array([doc_id]), 5, 2, NO_KEYS)
+        portions.append((numbers, b"".join(strings)))
+    found = pa.Table.from_batches(substring_dedup._count_bucket(portions, 5)).to_pylist()
+    covered = {(row["doc_id"], word) for row in found for word in range(row["start"], row["end"])}
+    removed = Counter(n for n, _ in covered)
+    assert removed == Counter({n: count - len(kept) for n, (count, kept) in without_repeats(documents, 5).items()})
 
 
 def test_windows_with_equal_hashes_are_told_apart():
