@@ -24,7 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linksieve.llm.arrays import offsets_of, owners, ranges
+from linksieve.llm.arrays import lists, offsets_of, owners, ranges
 from linksieve.llm.batches import map_batches, utf8
 from linksieve.llm.corpus import most_frequent
 from linksieve.llm.words import SPLIT_AT_BLANKS, Words
