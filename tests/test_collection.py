@@ -1,6 +1,7 @@
 """Collection through made-up clients: each target is asked once, within the limits, and failures become rows."""
 
 import os
+import re
 import ssl
 import threading
 import time
@@ -16,7 +17,7 @@ from linksieve.collection.pages import collect_responses
 from linksieve.collection.pool import ask_all
 from linksieve.operators.network import network_features
 from linksieve.sources.tables import Tables
-from tests.helpers import rows_of
+from tests.helpers import physical_plan, rows_of
 
 
 @pytest.fixture
@@ -87,6 +88,19 @@ def test_a_second_run_fetches_only_what_is_missing(spark, logs, journal):
     assert sorted(noted()) == sorted(urls)
 
 
+def test_a_commit_reads_only_its_own_requests(spark, logs, monkeypatch):
+    listed, plans = url_list(spark, [f"site.test/{number}" for number in range(20)]), []
+    make_requests = type(listed).mapInArrow
+
+    def noting_the_plan(requests, *arguments):
+        plans.append(physical_plan(requests))
+        return make_requests(requests, *arguments)
+
+    monkeypatch.setattr(type(listed), "mapInArrow", noting_the_plan)
+    collect_responses(listed, lambda *_: HttpAnswer(200), logs, Limits(requests_per_task=2))
+    assert [re.search(r"PartitionFilters: .*commit#\w+ = (\d)", plan)[1] for plan in plans] == ["0", "1"]
+
+
 def test_the_limit_per_host_holds_across_tasks(spark, logs, journal):
     note, noted = journal
 
