@@ -114,11 +114,3 @@ def _numbers(blocks: Blocks, columns: int) -> np.ndarray:
 
 def _contents(column: pa.Array | pa.ChunkedArray) -> Iterator[bytes]:
     return map(zstandard.ZstdDecompressor().decompress, column.drop_null().to_pylist())
-
-
-def pack(buckets: np.ndarray, columns: Sequence[np.ndarray], payloads: Sequence[bytes] = ()) -> pa.RecordBatch:
-    """Blocks for an exchange of one hop."""
-    return _compress(buckets, columns, payloads)
-
-
-unpack_numbers, unpack_payloads = _numbers, Exchange.payloads

@@ -3,10 +3,10 @@
 With shingles ordered from rare to frequent, two similar sets must have two shingles in common within short
 prefixes. The join finds the prefixes that do in two ways. A *light* (short) prefix is enumerated into its subsets of
 two shingles, and light prefixes meet on equal subsets. A *heavy* prefix scans the inverted list of each of its
-shingles and counts whom it meets. The boundary between the two is the one with the least estimated cost. Every
-candidate pair is then checked on the whole sets.
+shingles. The boundary between the two is the one with the least estimated cost. Pairs that meet early enough in both
+sets to leave room for the needed overlap are then checked on the whole sets.
 
-Only the groups are wanted, so pairs within a group are never listed. Equal sets are collapsed beforehand, and the
+Equal sets are collapsed beforehand. Where only the groups are wanted, pairs within a group are never listed, and the
 join runs twice: first each list offers only its head, which links up the bulk of every group in linear time, and
 then the whole lists serve to find every link that remains between different groups.
 """
@@ -15,54 +15,61 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from fractions import Fraction
-from itertools import accumulate
+from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linksieve.llm.corpus import Corpus
 from linksieve.llm.shingle_sets import ordered_sets, set_digests
+from linksieve.operators.columns import filter_computed
 from linksieve.operators.components import component_roots
 from linksieve.operators.joins import counted_hot_keys, hot_keys, join_lookup
 from linksieve.scratch import Workspace, workspace
 
 _SUBSET_SIZE = 2
+# In scanned list entries: a subset is shuffled three times, where a scanned entry is only compared.
+_SUBSET_COST = 3
 # The subsets of one prefix are made in one array, so longer prefixes scan whatever the costs say.
 _LONGEST_LIGHT_PREFIX = 256
-_MEMBER = ("position", "size", "doc_id", "is_heavy")
+_MEMBER = ("position", "size", "doc_id", "reach", "is_heavy")
+
+
+class SimilarPairs(NamedTuple):
+    """The links between the least ids of different sets, and for every document the id that stands for it.
+
+    ``pairs`` has ``doc_id`` < ``other_id``, ``n_common`` and ``jaccard``; ``members`` has ``doc_id`` and ``copy_of``.
+    """
+
+    pairs: DataFrame
+    members: DataFrame
 
 
 def near_duplicate_groups(
-    documents: DataFrame,
-    threshold: float = 0.75,
-    shingle_words: int = 5,
-    boundary: int | None = None,
-    bucket_bytes: int = 4 * 1024 * 1024,
+    documents: DataFrame, threshold: float = 0.75, shingle_words: int = 5, boundary: int | None = None
 ) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``copy_of``.
 
     Two documents link when the Jaccard similarity of their sets of shingles is at least ``threshold``; a tie links.
     Words are separated by ASCII white space, with A-Z lower-cased. ``component_id`` is the least id that links lead
     to, and ``copy_of`` the least id with the very same set. ``boundary`` fixes the longest light prefix in place of
-    the cost model, and ``bucket_bytes`` is the text whose shingles a task counts at once; both affect only cost.
+    the cost model, and affects only cost.
 
     A null or blank text has an empty set and links with nothing. Rows that share an id are one document (see
     :meth:`Corpus.of`), rows without an id are left out, and other columns are ignored. Memory grows only with the
     longest text. An empty table gives an empty one.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("The threshold must be above 0 and at most 1")
-    similarity = Fraction(threshold).limit_denominator(10_000)
-    corpus = Corpus.of(documents)
-    with workspace(documents.sparkSession, "near-duplicates") as space:
-        members = space.step(_with_copy_of(space.step(set_digests(corpus, shingle_words))))
-        originals = members.where("doc_id = copy_of AND size > 0")
-        sets = space.step(ordered_sets(corpus, originals, shingle_words, similarity, corpus.buckets(bucket_bytes)))
-        roots = _HeavyLightJoin(sets, similarity, boundary, space).roots().toDF("copy_of", "root")
-        groups = join_lookup(members, roots, ["copy_of"])
-        return space.result(
-            groups.selectExpr("doc_id", "size AS n_shingles", "coalesce(root, copy_of) AS component_id", "copy_of")
-        )
+    return _groups(Corpus.of(documents), threshold, shingle_words, boundary)
+
+
+def similar_pairs(
+    documents: DataFrame, threshold: float = 0.75, shingle_words: int = 5, boundary: int | None = None
+) -> SimilarPairs:
+    """Every link of :func:`near_duplicate_groups`, under the same rules. A family of n near copies has up to n²/2."""
+    with workspace(documents.sparkSession, "similar-pairs") as space:
+        join = _HeavyLightJoin(Corpus.of(documents), threshold, shingle_words, boundary, space)
+        return SimilarPairs(space.result(join.pairs()), space.result(join.members.select("doc_id", "copy_of")))
 
 
 def drop_near_duplicates(documents: DataFrame, threshold: float = 0.75, shingle_words: int = 5) -> DataFrame:
@@ -70,21 +77,38 @@ def drop_near_duplicates(documents: DataFrame, threshold: float = 0.75, shingle_
 
     Rows that share an id become one, and rows without an id stay.
     """
-    rows = Corpus.of(documents).rows
-    duplicates = near_duplicate_groups(rows, threshold, shingle_words).where("doc_id != component_id")
-    return rows.join(duplicates, rows["doc_id"] == duplicates["doc_id"], "left_anti")
+    corpus = Corpus.of(documents)
+    duplicates = _groups(corpus, threshold, shingle_words).where("doc_id != component_id")
+    return corpus.rows.join(duplicates, corpus.rows["doc_id"] == duplicates["doc_id"], "left_anti")
 
 
 def cheapest_boundary(costs: Sequence[tuple[int, int, int]]) -> int:
-    """The longest light prefix, given (length, prefixes, list entries that they would scan) for each length."""
-    costs = sorted(costs)
-    savings = accumulate(scanned - prefixes * length * (length - 1) // 2 for length, prefixes, scanned in costs)
-    return max([(0, 0), *zip(savings, (length for length, _, _ in costs))])[1]
+    """The longest light prefix, given (length, prefixes, list entries that they would scan) for each length.
+
+    A light prefix pays for its subsets, and saves the part of its scans that would have met other light ones.
+    """
+    if not costs:
+        return 0
+    lengths, prefixes, scanned = np.array(sorted(costs), float).T
+    light_share = np.cumsum(lengths * prefixes) / (lengths @ prefixes)
+    savings = light_share * np.cumsum(scanned) - _SUBSET_COST * np.cumsum(prefixes * lengths * (lengths - 1) / 2)
+    return int(lengths[savings.argmax()]) if savings.max() > 0 else 0
+
+
+def _groups(corpus: Corpus, threshold: float, shingle_words: int, boundary: int | None = None) -> DataFrame:
+    with workspace(corpus.rows.sparkSession, "near-duplicates") as space:
+        join = _HeavyLightJoin(corpus, threshold, shingle_words, boundary, space)
+        hot = counted_hot_keys(join.originals, ["copy_of"], F.col("copies"))
+        groups = join_lookup(join.members, join.roots().toDF("copy_of", "root"), ["copy_of"], hot=hot)
+        return space.result(
+            groups.selectExpr("doc_id", "size AS n_shingles", "coalesce(root, copy_of) AS component_id", "copy_of")
+        )
 
 
 def _with_copy_of(digests: DataFrame) -> DataFrame:
-    firsts = digests.where("size > 0").groupBy("digest").agg(F.min("doc_id").alias("first"))
-    return join_lookup(digests, firsts, ["digest"]).selectExpr("doc_id", "size", "coalesce(first, doc_id) AS copy_of")
+    copies = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
+    joined = join_lookup(digests, copies, ["digest"], hot=counted_hot_keys(copies, ["digest"], F.col("copies")))
+    return joined.selectExpr("doc_id", "size", "if(size > 0, first, doc_id) AS copy_of", "copies")
 
 
 def _at_least(share: Fraction, size: Column) -> Column:
@@ -92,27 +116,71 @@ def _at_least(share: Fraction, size: Column) -> Column:
     return F.call_function("div", size * share.numerator + (share.denominator - 1), F.lit(share.denominator))
 
 
-class _HeavyLightJoin:
-    """The self-join of a result of :func:`ordered_sets`."""
+def _head_costs(postings: DataFrame) -> DataFrame:
+    """The lists that hold several sets, when a scan reads only a list's head."""
+    lists = postings.groupBy("shingle").agg(F.count("*").alias("entries")).where("entries > 1")
+    return lists.selectExpr("*", "0 AS least_size", "bigint(NULL) AS main_group", "1 AS main_cost", "1 AS cost")
+
+
+def _rival_costs(postings: DataFrame) -> DataFrame:
+    """The lists that hold several groups, the least set that can be a pair's smaller, and what a scan reads.
+
+    That cost is given once for the members of a list's largest group, and once for all others.
+    """
+    shares = postings.groupBy("shingle", "group").agg(
+        F.count("*").alias("entries"),
+        F.expr("count_if(reach >= size) AS indexed"),
+        F.expr("min(size) FILTER (WHERE reach_as_second >= size) AS least_size"),
+    )
+    lists = shares.groupBy("shingle").agg(
+        F.count("*").alias("groups"),
+        F.sum("entries").alias("entries"),
+        F.min("least_size").alias("least_size"),
+        F.max_by("group", "indexed").alias("main_group"),
+        (F.sum("indexed") - F.max("indexed")).alias("main_cost"),
+        F.sum("indexed").alias("cost"),
+    )
+    return lists.where("groups > 1 AND least_size IS NOT NULL")
 
-    def __init__(self, sets: DataFrame, similarity: Fraction, boundary: int | None, space: Workspace) -> None:
-        self.sets, self.similarity, self.boundary, self.space = sets, similarity, boundary, space
+
+class _HeavyLightJoin:
+    """The self-join of a corpus's distinct sets."""
+
+    def __init__(
+        self, corpus: Corpus, threshold: float, shingle_words: int, boundary: int | None, space: Workspace
+    ) -> None:
+        if not 0 < threshold <= 1:
+            raise ValueError("The threshold must be above 0 and at most 1")
+        self.similarity, self.boundary, self.space = Fraction(threshold).limit_denominator(10**6), boundary, space
+        self.members = space.step(_with_copy_of(space.step(set_digests(corpus, shingle_words))))
+        self.originals = self.members.where("doc_id = copy_of AND size > 0")
+        self.sets = space.step(ordered_sets(corpus, self.originals, shingle_words, self.similarity))
+
+    def pairs(self) -> DataFrame:
+        """All links, from one run in which every set is a group of its own."""
+        alone = self._postings(self.sets.withColumn("group", F.col("doc_id")))
+        links = self._links(self._prefixes(alone, _rival_costs(alone)), self._meet_other_groups)
+        return links.selectExpr(
+            "least(group, other_group) AS doc_id", "greatest(group, other_group) AS other_id", "n_common", "jaccard"
+        )
 
     def roots(self) -> DataFrame:
         """Each ``node`` that links lead from to a lesser id, and the least such id as ``root``."""
-        postings = self._postings()
-        early = component_roots(self._links(postings, self._meet_heads), self.space)
+        alone = self._postings(self.sets.withColumn("group", F.col("doc_id")))
+        early = self._roots_of(self._links(self._prefixes(alone, _head_costs(alone)), self._meet_heads))
 
         grouped = self.sets.join(early.toDF("doc_id", "root"), "doc_id", "left")
         postings = self._postings(grouped.withColumn("group", F.coalesce("root", "doc_id")))
-        late = component_roots(self._links(postings, self._meet_other_groups), self.space)
+        late = self._roots_of(self._links(self._prefixes(postings, _rival_costs(postings)), self._meet_other_groups))
 
         moved = join_lookup(early, late.toDF("root", "new_root"), ["root"])
         return moved.select("node", F.coalesce("new_root", "root").alias("root")).union(late)
 
-    def _postings(self, grouped: DataFrame | None = None) -> DataFrame:
+    def _roots_of(self, links: DataFrame) -> DataFrame:
+        return component_roots(links.select("group", "other_group"), self.space)
+
+    def _postings(self, sets: DataFrame) -> DataFrame:
         """A row for each ``shingle`` of each prefix. Its ``position`` comes after all unshared shingles."""
-        sets = self.sets.withColumn("group", F.col("doc_id")) if grouped is None else grouped
         length = F.size("shared") - _at_least(self.similarity, F.col("size")) + _SUBSET_SIZE
         prefix = F.posexplode(F.slice("shared", 1, length.cast("int"))).alias("place", "shingle")
         unshared = (F.col("size") - F.size("shared")).alias("unshared")
@@ -120,39 +188,31 @@ class _HeavyLightJoin:
             sets.select("*", unshared)
             .select("doc_id", "group", "size", "unshared", prefix)
             .selectExpr("shingle", "doc_id", "group", "size", "unshared + place AS position")
+            .withColumns({"reach": self._reach(), "reach_as_second": self._reach(earlier=1)})
         )
 
-    def _links(self, postings: DataFrame, meet: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def _reach(self, earlier: int = 0) -> Column:
+        """The size of the largest set that an entry's can link with, if they share so many shingles before it."""
+        room, share = F.col("size") - F.col("position") + earlier, 1 + 1 / self.similarity
+        return F.call_function("div", room * share.numerator, F.lit(share.denominator)) - F.col("size")
+
+    def _links(self, prefixes: DataFrame, meet: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """The pairs of groups in which the join finds similar sets, when ``meet`` pairs the entries of each list."""
-        prefixes = self._contested_prefixes(postings)
-        if prefixes.isEmpty():
-            return prefixes.select("group", F.col("group").alias("other_group")).limit(0)
-        meetings = meet(self._entries(prefixes))
-        overlap = self._overlap(F.col("size"), F.col("other_size"))
-        room = F.least(F.col("size") - F.col("position"), F.col("other.size") - F.col("other.position"))
-        pair = ("doc_id", "group", "size", "other_group")
-        candidates = (
-            meetings.groupBy(*pair, F.col("other.doc_id").alias("other_id"), F.col("other.size").alias("other_size"))
-            .agg(F.sum("shingles").alias("shingles"), F.max(room).alias("room"))
-            .where((F.col("shingles") >= F.least(overlap, F.lit(_SUBSET_SIZE))) & (F.col("room") >= overlap))
-            .select("doc_id", "other_id", "group", "other_group", overlap.alias("overlap"))
+        meetings = meet(self._entries(prefixes)).where("reach >= other.size AND other.reach >= size")
+        candidates = meetings.selectExpr(
+            "doc_id", "group", "size", "other.doc_id AS other_id", "other_group", "other.size AS other_size"
         )
-        return self._verified(self.space.step(candidates))
-
-    def _overlap(self, size: Column, other_size: Column) -> Column:
-        """How many shingles sets of two sizes must have in common."""
-        return _at_least(self.similarity / (1 + self.similarity), size + other_size)
+        return self._verified(self.space.step(candidates.distinct()))
 
-    def _contested_prefixes(self, postings: DataFrame) -> DataFrame:
-        """Each ``prefix`` without the shingles that no other group's prefix has, and the cost of scanning for it."""
-        lists = postings.groupBy("shingle").agg(
-            F.count("*").alias("entries"), (F.min("group") != F.max("group")).alias("is_contested")
-        )
-        lists = self.space.step(lists.where("is_contested").drop("is_contested"))
+    def _prefixes(self, postings: DataFrame, lists: DataFrame) -> DataFrame:
+        """Each ``prefix`` cut down to the shingles of the given lists, and the cost of scanning those."""
+        lists = self.space.step(lists)
         hot = counted_hot_keys(lists, ["shingle"], F.col("entries"))
-        contested = join_lookup(postings, lists, ["shingle"], "inner", hot).groupBy("doc_id", "group", "size")
+        listed = join_lookup(postings, lists, ["shingle"], "inner", hot).where("reach_as_second >= least_size")
         prefix = F.sort_array(F.collect_list(F.struct("position", "shingle")))
-        return self.space.step(contested.agg(prefix.alias("prefix"), F.sum("entries").alias("scan_cost")))
+        cost = F.when(F.col("group") == F.col("main_group"), F.col("main_cost")).otherwise(F.col("cost"))
+        per_set = listed.groupBy("doc_id", "group", "size")
+        return self.space.step(per_set.agg(prefix.alias("prefix"), F.sum(cost).alias("scan_cost")))
 
     def _entries(self, prefixes: DataFrame) -> DataFrame:
         """The entries of all lists: every prefix is in the lists of its shingles, a light one also of its subsets."""
@@ -173,8 +233,9 @@ class _HeavyLightJoin:
 
         singles = F.transform(prefix, lambda member: entry(member))
         entries = F.when(is_heavy, singles).otherwise(F.concat(singles, F.flatten(F.transform(prefix, subsets_from))))
-        listed = prefixes.select("doc_id", "group", "size", is_heavy.alias("is_heavy"), entries.alias("entries"))
-        return listed.select("doc_id", "group", "size", "is_heavy", F.inline("entries"))
+        sets = prefixes.withColumns({"is_heavy": is_heavy, "entries": entries})
+        listed = sets.select("doc_id", "group", "size", "is_heavy", F.inline("entries"))
+        return listed.withColumn("reach", self._reach())
 
     def _meet_heads(self, entries: DataFrame) -> DataFrame:
         """Pair each entry with the head of its list: the set with the fewest rarer shingles, so the most typical."""
@@ -183,14 +244,21 @@ class _HeavyLightJoin:
         return join_lookup(entries, heads, ["key"], "inner").where("group != other_group")
 
     def _meet_other_groups(self, entries: DataFrame) -> DataFrame:
-        """Pair each entry with all smaller sets of other groups in its list, without visiting those of its own."""
-        size = F.col("size")
-        # A set needs more in common with a larger one, so as the smaller of a pair a shorter prefix will do.
-        indexed = entries.where(F.col("position") < size - self._overlap(size, size) + _SUBSET_SIZE)
-        indexed = indexed.select("key", F.col("group").alias("other_group"), F.struct(*_MEMBER).alias("other"))
+        """Pair each entry with the smaller sets of its list that it reaches.
+
+        It meets whole groups first, so it visits no member of its own group or of one that is out of reach.
+        """
+        other = F.struct(*_MEMBER).alias("other")
+        # A pair is found from its larger set, so a list need only offer entries that reach a set of their own size.
+        indexed = entries.where("reach >= size").select("key", F.col("group").alias("other_group"), other)
+        groups = indexed.groupBy("key", "other_group").agg(
+            F.min("other.size").alias("least_size"), F.max("other.reach").alias("most_reach")
+        )
         hot = hot_keys(entries, ["key"], ["key", "group"])
-        rivals = join_lookup(entries, indexed.select("key", "other_group").distinct(), ["key"], "inner", hot)
-        meetings = join_lookup(indexed, rivals.where("group != other_group"), ["key", "other_group"], "inner", hot)
+        rivals = join_lookup(entries, groups, ["key"], "inner", hot).where(
+            "group != other_group AND reach >= least_size AND size BETWEEN least_size AND most_reach"
+        )
+        meetings = join_lookup(indexed, rivals, ["key", "other_group"], "inner", hot)
         is_smaller = F.struct("other.size", "other.doc_id") < F.struct("size", "doc_id")
         return meetings.where(is_smaller).where("is_heavy OR other.is_heavy OR shingles > 1")
 
@@ -199,5 +267,8 @@ class _HeavyLightJoin:
         sets = self.sets.select("doc_id", "shared")
         pairs = join_lookup(candidates, sets.toDF("other_id", "other_shared"), ["other_id"], "inner", hot)
         pairs = join_lookup(pairs, sets, ["doc_id"], "inner", hot)
-        links = pairs.where(F.size(F.array_intersect("shared", "other_shared")) >= F.col("overlap"))
-        return self.space.step(links.select("group", "other_group"))
+        common, size, other_size = F.col("n_common"), F.col("size"), F.col("other_size")
+        counted = pairs.withColumn("n_common", F.size(F.array_intersect("shared", "other_shared")).cast("bigint"))
+        links = filter_computed(counted, common >= _at_least(self.similarity, size + other_size - common))
+        jaccard = (common / (size + other_size - common)).alias("jaccard")
+        return self.space.step(links.select("group", "other_group", common, jaccard))

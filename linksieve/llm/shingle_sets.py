@@ -14,12 +14,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from linksieve.llm import blocks
 from linksieve.llm.arrays import bucket_of, lists, mix, offsets_of, owners, runs
 from linksieve.llm.batches import map_batches, utf8
+from linksieve.llm.blocks import BLOCK_SCHEMA, Exchange
 from linksieve.llm.corpus import Corpus
 from linksieve.llm.words import LOWER_AND_SPLIT_AT_BLANKS, Words
 
+_BUCKET_TEXT_BYTES = 4 * 1024 * 1024
 # Hot shingles are not counted. They get a frequency above all counts, in the order of their heat.
 _HOT_FREQUENCY = 2**40
 
@@ -54,15 +55,15 @@ def set_digests(corpus: Corpus, shingle_words: int) -> DataFrame:
     return map_batches(corpus.texts, digest, "doc_id bigint, size bigint, digest binary")
 
 
-def ordered_sets(
-    corpus: Corpus, wanted: DataFrame, shingle_words: int, min_shared: Fraction, buckets: int
-) -> DataFrame:
+def ordered_sets(corpus: Corpus, wanted: DataFrame, shingle_words: int, min_shared: Fraction) -> DataFrame:
     """``doc_id``, ``size`` and ``shared``: the shingles that any other document has too, rarest first.
 
     All documents are counted. Rows are returned for those in ``wanted`` (``doc_id`` and ``size``) that share at
     least ``min_shared`` of their set. Shingles go to the bucket of their hash to be counted, and the shared ones go
     on to the bucket of their document. Hot shingles are salted by document, so none fills a bucket.
     """
+    buckets = corpus.buckets(_BUCKET_TEXT_BYTES)
+    exchange = Exchange.to(buckets, columns=3)
     hot_keys = corpus.hot_keys(lambda texts: shingle_sets(texts, shingle_words)[1])
     hot = corpus.rows.sparkSession.sparkContext.broadcast(hot_keys[::-1])
 
@@ -72,28 +73,28 @@ def ordered_sets(
         shingles, documents = shingles[order], np.repeat(ids.to_numpy(), sizes)[order]
         heat = hot.value.get_indexer(shingles.view(np.int64))
         keys = np.where(heat < 0, shingles, mix(documents))
-        yield blocks.pack(bucket_of(keys, buckets), (shingles, documents, heat + 1))
+        yield exchange.pack(bucket_of(keys, buckets), (shingles, documents, heat + 1))
 
     def count(bucket: pa.Table) -> pa.Table:
-        entries = blocks.unpack_numbers(bucket, 3)
+        entries = exchange.numbers(bucket)
         order = np.argsort(entries[0])
         _, counts = runs(entries[0, order])
         heat = entries[2, order]
         frequencies = np.where(heat > 0, _HOT_FREQUENCY + heat, np.repeat(counts, counts))
         shingles, documents = entries[:2, order[frequencies > 1]]
         columns = (shingles, documents, frequencies[frequencies > 1])
-        return pa.table(blocks.pack(bucket_of(mix(documents), buckets), columns))
+        return pa.table(exchange.pack(bucket_of(mix(documents), buckets), columns))
 
     def address(ids: pa.Array, sizes: pa.Array) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"bucket": bucket_of(mix(ids.to_numpy()), buckets), "doc_id": ids, "size": sizes})
 
     def assemble(bucket: pa.Table, members: pa.Table) -> pa.Table:
-        return _assemble(blocks.unpack_numbers(bucket, 3), members.sort_by("doc_id"), min_shared)
+        return _assemble(exchange.numbers(bucket), members.sort_by("doc_id"), min_shared)
 
-    postings = map_batches(corpus.texts, scatter, blocks.BLOCK_SCHEMA)
-    counted = postings.groupBy("bucket").applyInArrow(count, blocks.BLOCK_SCHEMA)
+    postings = map_batches(corpus.texts, scatter, BLOCK_SCHEMA)
+    counted = exchange.grouped(postings).applyInArrow(count, BLOCK_SCHEMA)
     members = map_batches(wanted.select("doc_id", "size"), address, "bucket int, doc_id bigint, size bigint")
-    together = counted.groupBy("bucket").cogroup(members.groupBy("bucket"))
+    together = exchange.grouped(counted).cogroup(members.groupBy("bucket"))
     return together.applyInArrow(assemble, "doc_id bigint, size bigint, shared array<bigint>")
 
 

@@ -37,13 +37,23 @@ def without_repeats(documents, size=13):
     return results
 
 
-def jaccard_groups(documents, threshold=0.75, size=5):
-    sets, holders = {}, defaultdict(list)
-    for doc_id, text in documents:
+def jaccard_links(documents, threshold=0.75, size=5):
+    """The set of each id, and the similarity of each pair of ids that link."""
+    sets, holders, links = {}, defaultdict(list), {}
+    for doc_id, text in sorted(documents):
         words = words_of((text or "").translate(_LOWER))
         sets[doc_id] = set(windows_of(words, min(size, len(words)))) if words else set()
         for shingle in sets[doc_id]:
             holders[shingle].append(doc_id)
+    for one, other in {pair for ids in set(map(tuple, holders.values())) for pair in combinations(ids, 2)}:
+        common = len(sets[one] & sets[other])
+        if (similarity := Fraction(common, len(sets[one]) + len(sets[other]) - common)) >= Fraction(str(threshold)):
+            links[one, other] = float(similarity)
+    return sets, links
+
+
+def jaccard_groups(documents, threshold=0.75):
+    sets, links = jaccard_links(documents, threshold)
     parents = {doc_id: doc_id for doc_id in sets}
 
     def root(doc_id):
@@ -51,11 +61,9 @@ def jaccard_groups(documents, threshold=0.75, size=5):
             doc_id = parents[doc_id]
         return doc_id
 
-    for one, other in {pair for ids in set(map(tuple, holders.values())) for pair in combinations(ids, 2)}:
-        common = len(sets[one] & sets[other])
-        if common >= Fraction(str(threshold)) * (len(sets[one]) + len(sets[other]) - common):
-            low, high = sorted((root(one), root(other)))
-            parents[high] = low
+    for pair in links:
+        low, high = sorted(map(root, pair))
+        parents[high] = low
     return [{"doc_id": doc_id, "n_shingles": len(sets[doc_id]), "component_id": root(doc_id)} for doc_id in sets]
 
 

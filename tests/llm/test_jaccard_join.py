@@ -4,9 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from linksieve.llm import jaccard_join, queries
-from linksieve.llm.jaccard_join import cheapest_boundary, drop_near_duplicates, near_duplicate_groups
+from linksieve.llm.jaccard_join import cheapest_boundary, drop_near_duplicates, near_duplicate_groups, similar_pairs
 from tests.helpers import assert_rows, rows_of
-from tests.llm.brute_force import jaccard_groups
+from tests.llm.brute_force import jaccard_groups, jaccard_links
 from tests.llm.support import data_folder, given_rows, made_up_text, made_up_words, table
 
 
@@ -25,13 +25,24 @@ def drifting_families():
     return list(zip(draw.sample(range(-(2**40), 2**40), len(texts)), texts))
 
 
-@pytest.mark.parametrize("threshold, boundary", [(0.75, None), (0.75, 0), (0.75, 256), (0.4, 6)])
+@pytest.mark.parametrize("threshold, boundary", [(0.75, None), (0.75, 256), (0.4, 6)])
 def test_groups_equal_brute_force_on_both_sides_of_the_boundary(spark, threshold, boundary):
     documents = drifting_families()
     found = near_duplicate_groups(table(spark, documents), threshold, boundary=boundary).drop("copy_of")
     assert_rows(found, jaccard_groups(documents, threshold))
 
 
+@pytest.mark.parametrize("boundary", [0, 8])
+def test_pairs_lose_no_link_between_different_sets(spark, boundary):
+    documents = drifting_families()
+    _, links = jaccard_links(documents)
+    copies = {other for (_, other), similarity in links.items() if similarity == 1}
+    pairs, members = similar_pairs(table(spark, documents), boundary=boundary)
+    assert {row.doc_id for row in members.where("doc_id != copy_of").collect()} == copies
+    found = sorted((row[:2], row.jaccard) for row in pairs.collect())
+    assert found == sorted(link for link in links.items() if copies.isdisjoint(link[0]))
+
+
 def test_odd_rows(spark):
     long, seven = made_up_words(150_000, 1), made_up_words(7, 2)
     documents = [
@@ -74,7 +85,7 @@ def test_empty_table(spark):
 
 
 def test_boundary_is_where_subsets_stop_paying():
-    assert cheapest_boundary([(3, 100, 30_000), (10, 100, 5_000), (100, 10, 2_000)]) == 10
+    assert cheapest_boundary([(3, 100, 30_000), (10, 100, 9_000), (100, 10, 2_000)]) == 10
     assert cheapest_boundary([(50, 10, 1_000)]) == cheapest_boundary([]) == 0
 
 
