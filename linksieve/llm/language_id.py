@@ -21,9 +21,11 @@ from linksieve.errors import InputError
 from linksieve.llm.arrays import lists, offsets_of, structs
 from linksieve.llm.batches import append_computed, utf8
 from linksieve.llm.words import SPACE, Words
+from linksieve.operators.columns import looked_up
 from linksieve.scratch import workspace
 
 UNDETERMINED = "und"
+MAX_LANGUAGES = 2000
 MAX_MODEL_BYTES = 256 * 1024 * 1024
 
 _AUTOMATA_SCHEMA = "lang string, reference_bytes bigint, sources array<int>, symbols binary, targets array<int>"
@@ -49,19 +51,10 @@ class LanguageModel:
         """Learn from ``text`` and ``lang``, ignoring rows that have no label or no letter.
 
         The model is bounded by its parameters: a language's reference has at most ``reference_bytes``, in equal
-        parts from at most ``sample_documents`` rows, which a hash of ``doc_id`` picks. Copies count once.
+        parts from at most ``sample_documents`` rows, which a hash picks. Copies count once.
         """
         usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-        # The middle of a document is the least likely to be boilerplate.
-        start = F.greatest(F.lit(1), ((F.length("text") - _EXCERPT_CHARACTERS) / 2).cast("int"))
-        excerpts = usable.select(
-            F.col("lang").cast("string"),
-            F.xxhash64("doc_id").alias("draw"),
-            F.substr("text", start, F.lit(_EXCERPT_CHARACTERS)).alias("text"),
-        )
-        # Spark applies a limit on a row number in every task before the shuffle, so no language is gathered whole.
-        place = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text"))
-        sample = excerpts.withColumn("place", place).where(F.col("place") <= sample_documents)
+        sample = _sample(usable.select("doc_id", "text", F.col("lang").cast("string")), sample_documents)
 
         def build(rows: pa.Table) -> pa.Table:
             reference = _reference(normalize(rows.sort_by("place")["text"]), reference_bytes)
@@ -98,14 +91,14 @@ class LanguageModel:
     def identify(self, documents: DataFrame) -> DataFrame:
         """Add ``lang_pred``, ``score`` and ``bits_per_byte``, from the whole ``text`` and nothing else.
 
-        ``score`` is the share of bits that the winner saves over the runner-up, or over chance if the model has one
-        language: near 0 for gibberish and for even mixtures, and 0 for a tie, which the first name wins. A text that
+        ``score`` is the share of bits that the winner saves over the runner-up, or over chance if that is better:
+        near 0 for gibberish and for even mixtures, and 0 for a tie, which the first name wins. A text that
         is null or has no letter, and any text if the model is empty, gets 'und', score 0 and null bits.
         Rows are judged one by one, so repeats and nulls in other columns pass through, and memory grows only with
         the longest text. The new columns replace any of their names.
         """
         automata = documents.sparkSession.sparkContext.broadcast(self.automata)
-        lettered = F.when(F.col("text").rlike(r"\p{L}"), F.col("text"))
+        lettered = F.when(F.col("text").rlike(r"\p{L}"), F.make_valid_utf8("text"))
         schema = "lang_pred string, score double, bits_per_byte double"
         return append_computed(documents, lambda texts: _identify(texts, automata.value), [lettered], schema)
 
@@ -186,13 +179,31 @@ def _parsing_table(sources: np.ndarray, symbols: np.ndarray, targets: np.ndarray
     return table.ravel(), columns, width * closed
 
 
+def _sample(labelled: DataFrame, size: int) -> DataFrame:
+    """``lang``, an excerpt of ``text`` and a ``place`` for up to ``size`` rows of each language.
+
+    The rows are thinned to about twice that many where they are read, so no language is ever gathered whole.
+    """
+    identity = F.xxhash64("doc_id", "text")
+    counts = dict(labelled.groupBy("lang").agg(F.approx_count_distinct(identity)).take(MAX_LANGUAGES + 1))
+    if len(counts) > MAX_LANGUAGES:
+        raise InputError(f"There are more than {MAX_LANGUAGES} different language labels")
+    draw = F.pmod(identity, looked_up(counts or {"": 1}, F.col("lang")))
+    # The middle of a document is the least likely to be boilerplate.
+    start = F.greatest(F.lit(1), ((F.length("text") - _EXCERPT_CHARACTERS) / 2).cast("int"))
+    excerpt = F.make_valid_utf8(F.substr("text", start, F.lit(_EXCERPT_CHARACTERS)))
+    drawn = labelled.select("lang", draw.alias("draw"), excerpt.alias("text")).where(F.col("draw") < 2 * size + 20)
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text"))
+    return drawn.withColumn("place", place).where(F.col("place") <= size)
+
+
 def _reference(excerpts: Sequence[bytes], limit: int) -> bytes:
     """At most ``limit`` bytes, shared evenly among the distinct excerpts; short ones leave their rest to the others."""
     parts = sorted(dict.fromkeys(excerpts), key=len)
     for number, part in enumerate(parts):
         parts[number] = part[: math.ceil(limit / (len(parts) - number))]
         limit -= len(parts[number])
-    return b"".join(parts)
+    return b"".join(parts) or b" "
 
 
 def _identify(texts: pa.Array, automata: pa.Table) -> pa.StructArray:
@@ -210,7 +221,7 @@ def _identify(texts: pa.Array, automata: pa.Table) -> pa.StructArray:
     phrase_bits = np.log2(automata["reference_bytes"].to_numpy() * float(LANE_BYTES))[:, None]
     entropies = np.maximum(count_phrases(normalized, transitions), 1) * phrase_bits / np.maximum(sizes, 1)
     best, *others = np.sort(entropies, axis=0)
-    runner_up = others[0] if others else phrase_bits[0] / _CHANCE_PHRASE_BYTES
+    runner_up = np.minimum(others[0] if others else np.inf, phrase_bits.max() / _CHANCE_PHRASE_BYTES)
     winners = automata["lang"].combine_chunks().take(entropies.argmin(axis=0))
     return structs(
         lang_pred=pc.if_else(pa.array(sizes > 0), winners, UNDETERMINED),
