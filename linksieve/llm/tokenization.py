@@ -12,6 +12,7 @@ import re
 import sys
 from array import array
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
 
@@ -94,17 +95,7 @@ def encode(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     The string of an added token becomes its id, and no other is inserted. A null or empty text has no tokens. Rows
     are encoded one by one, so repeats and nulls in other columns pass through, and an empty table stays empty.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(tuple(tokenizer))
-    # Each task gets its own copy of this, which then serves all of its batches.
-    known_words: dict[str, bytes] = {}
-
-    def encode_batch(texts: pa.Array) -> pa.StructArray:
-        encoder = StreamEncoder(Tokenizer(*shared.value), known_words)
-        encoded = [b"".join(encoder.encode(_portions(text.decode(errors="replace")))) for text in utf8(texts)]
-        ids = np.frombuffer(b"".join(encoded), np.int32)
-        return structs(token_ids=lists([len(own) // ids.itemsize for own in encoded], ids))
-
-    return append_computed(documents, encode_batch, ["text"], "token_ids array<int>")
+    return _encode(documents, tokenizer, and_decode=False)
 
 
 def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -116,13 +107,16 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast((tokenizer.token_bytes, tokenizer.token_offsets))
 
     def decode_batch(token_ids: pa.ListArray) -> pa.StructArray:
-        ids, offsets = token_ids.values.fill_null(-1).to_numpy(), token_ids.offsets.to_pylist()
-        streams = (decode_stream(_portions(ids[start:end]), *shared.value) for start, end in zip(offsets, offsets[1:]))
-        return structs(decoded_text=pa.array(map("".join, streams), pa.string()))
+        return structs(decoded_text=_decode_lists(token_ids, *shared.value))
 
     return append_computed(encoded, decode_batch, ["token_ids"], "decoded_text string")
 
 
+def round_trip(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """:func:`encode` and then :func:`decode`, in one Python worker per task rather than two."""
+    return _encode(documents, tokenizer, and_decode=True)
+
+
 def decode_stream(portions: Iterable[np.ndarray], token_bytes: np.ndarray, offsets: np.ndarray) -> Iterator[str]:
     """The text of ids that arrive in portions. The only state is a character whose bytes are not yet complete."""
     characters = codecs.getincrementaldecoder("utf-8")(errors="replace")
@@ -193,6 +187,31 @@ class StreamEncoder:
         return array("i", [symbol_ids[symbol] for symbol in symbols]).tobytes()
 
 
+def _encode(documents: DataFrame, tokenizer: Tokenizer, and_decode: bool) -> DataFrame:
+    shared = documents.sparkSession.sparkContext.broadcast(tuple(tokenizer))
+    # Each task gets its own copy of this, which then serves all of its batches.
+    known_words: dict[str, bytes] = {}
+
+    def encode_batch(texts: pa.Array) -> pa.StructArray:
+        received = Tokenizer(*shared.value)
+        encoder = StreamEncoder(received, known_words)
+        encoded = [b"".join(encoder.encode(_portions(text.decode(errors="replace")))) for text in utf8(texts)]
+        flat = np.frombuffer(b"".join(encoded), np.int32)
+        ids = lists([len(own) // flat.itemsize for own in encoded], flat)
+        if not and_decode:
+            return structs(token_ids=ids)
+        return structs(token_ids=ids, decoded_text=_decode_lists(ids, received.token_bytes, received.token_offsets))
+
+    schema = "token_ids array<int>" + (", decoded_text string" if and_decode else "")
+    return append_computed(documents, encode_batch, ["text"], schema)
+
+
+def _decode_lists(token_ids: pa.ListArray, token_bytes: np.ndarray, token_offsets: np.ndarray) -> pa.Array:
+    ids, bounds = token_ids.values.fill_null(-1).to_numpy(), pairwise(token_ids.offsets.to_pylist())
+    streams = (decode_stream(_portions(ids[start:end]), token_bytes, token_offsets) for start, end in bounds)
+    return pa.array(map("".join, streams), pa.string())
+
+
 def _portions(sequence: Sequence) -> Iterator[Sequence]:
     return (sequence[start : start + _PORTION] for start in range(0, len(sequence), _PORTION))
 

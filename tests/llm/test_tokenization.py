@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from linksieve.errors import InputError
 from linksieve.llm import queries
 from linksieve.llm.bpe_stream import MergeList, MergeStream
-from linksieve.llm.tokenization import StreamEncoder, Tokenizer, decode, decode_stream, encode
+from linksieve.llm.tokenization import StreamEncoder, Tokenizer, decode, decode_stream, encode, round_trip
 from tests.helpers import assert_rows
 from tests.llm.brute_force import sha256
 from tests.llm.support import data_folder, given_rows, table
@@ -87,7 +87,9 @@ def test_odd_rows(spark, tokenizer, library):
     found = decode(encode(rows, tokenizer), tokenizer)
     assert found.columns == ["doc_id", "text", "computed", "token_ids", "decoded_text"]
     expected = [{"text": text, "computed": 2, "decoded_text": text or ""} for text in texts]
-    assert_rows(found, [row | {"token_ids": library.encode(row["decoded_text"]).ids} for row in expected])
+    expected = [row | {"token_ids": library.encode(row["decoded_text"]).ids} for row in expected]
+    assert_rows(found, expected)
+    assert_rows(round_trip(rows, tokenizer), expected)
 
 
 def test_odd_ids_and_an_empty_table(spark, tokenizer):
