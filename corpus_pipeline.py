@@ -14,7 +14,7 @@ from linksieve.llm.jaccard_join import drop_near_duplicates
 from linksieve.llm.language_id import UNDETERMINED, LanguageModel
 from linksieve.llm.queries import default_tokenizer, read_table
 from linksieve.llm.substring_dedup import remove_repeated_passages
-from linksieve.llm.tokenization import decode, encode
+from linksieve.llm.tokenization import round_trip
 from linksieve.operators.columns import quoted
 from linksieve.operators.sizing import spread
 from linksieve.scratch import workspace
@@ -59,8 +59,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by ``token_ids``, ``n_tokens`` and whether it ``decodes_back``. A null text has no tokens."""
-    tokenizer = default_tokenizer()
-    decoded = decode(encode(spread(docs), tokenizer), tokenizer)
+    decoded = round_trip(spread(docs), default_tokenizer())
     decodes_back = F.col("decoded_text") == F.coalesce("text", F.lit(""))
     added = {"n_tokens": F.size("token_ids").cast("bigint"), "decodes_back": decodes_back}
     return decoded.withColumns(added).drop("text", "decoded_text")
