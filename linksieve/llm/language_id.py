@@ -33,9 +33,11 @@ _BYTES_PER_TRANSITION = 9
 _LETTERS_ONLY = bytes(code if code >= 0x80 or chr(code).isalpha() else SPACE for code in range(256))
 _EXCERPT_CHARACTERS = 2048
 
-# Texts are parsed in lanes of this many bytes that advance side by side, so it is also the longest phrase.
-LANE_BYTES = 256
+# Texts are parsed in lanes that advance side by side, each after a run-up in the one before. Both affect only cost.
+_LANE_BYTES = 256
+_RUN_UP_BYTES = 64
 _PADDING = 0
+_PHRASE_LENGTH_BITS = 8
 # Text in a language that is foreign to the reference, but in its script, has phrases about this long.
 _CHANCE_PHRASE_BYTES = 2
 
@@ -142,22 +144,43 @@ def suffix_automaton(text: bytes) -> np.ndarray:
 def count_phrases(texts: Sequence[bytes], automata: Sequence[Sequence[np.ndarray]]) -> np.ndarray:
     """For each automaton, the number of longest matches that each normalised text is cut into.
 
-    A byte that the reference lacks is a phrase of its own.
+    A byte that the reference lacks is a phrase of its own, and a phrase may be as long as the reference.
     """
-    lanes_per_text = [math.ceil(len(text) / LANE_BYTES) for text in texts]
-    padded = b"".join(text.ljust(lanes * LANE_BYTES, bytes([_PADDING])) for text, lanes in zip(texts, lanes_per_text))
-    steps = np.frombuffer(padded, np.uint8).reshape(-1, LANE_BYTES).T.copy()
-    counts = np.empty((len(automata), len(texts)), np.int64)
-    for number, automaton in enumerate(automata):
-        table, columns, start = _parsing_table(*automaton)
-        row = np.full(steps.shape[1], start)
-        phrases = np.zeros(steps.shape[1], np.int32)
-        for symbols in steps:
-            entry = table.take(row + columns.take(symbols))
-            phrases += entry & 1
-            row = entry >> 1
-        counts[number] = np.diff(offsets_of(phrases)[offsets_of(lanes_per_text)])
-    return counts
+    # Every text ends in padding, which closes its last phrase, so all lanes can be parsed as one sequence.
+    lanes_per_text = [len(text) // _LANE_BYTES + 1 for text in texts]
+    padded = b"".join(text.ljust(lanes * _LANE_BYTES, bytes([_PADDING])) for text, lanes in zip(texts, lanes_per_text))
+    steps = np.frombuffer(padded, np.uint8).reshape(-1, _LANE_BYTES).T.copy()
+    per_lane = (_phrases_per_lane(steps, *_parsing_table(*automaton)) for automaton in automata)
+    return np.array([np.diff(offsets_of(phrases)[offsets_of(lanes_per_text)]) for phrases in per_lane])
+
+
+def _phrases_per_lane(steps: np.ndarray, table: np.ndarray, columns: np.ndarray, closed: int) -> np.ndarray:
+    """How many phrases start in each lane, when every lane goes on from the state in which the one before ends.
+
+    Parses from different starts soon fall into step, so a short run-up nearly always finds that state. The lanes
+    for which it does not are parsed again in order, each at most once.
+    """
+
+    def advance(rows: np.ndarray, stretch: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        started = np.zeros(len(rows), np.int32)
+        for symbols in stretch:
+            entries = table.take(rows + columns.take(symbols))
+            started += entries & 1
+            rows = entries >> 1
+        return rows, started
+
+    lanes, cells = steps.shape[1], memoryview(table)
+    starts = np.roll(advance(np.full(lanes, closed), steps[-_RUN_UP_BYTES:])[0], 1)
+    ends, phrases = advance(starts, steps)
+    for lane in np.flatnonzero(starts != np.roll(ends, 1)).tolist():
+        while lane < lanes and starts[lane] != ends[lane - 1]:
+            row, count = int(ends[lane - 1]), 0
+            for column in columns.take(steps[:, lane]).tolist():
+                entry = cells[row + column]
+                row, count = entry >> 1, count + (entry & 1)
+            starts[lane], ends[lane], phrases[lane] = ends[lane - 1], row, count
+            lane += 1
+    return phrases
 
 
 def _parsing_table(sources: np.ndarray, symbols: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
@@ -218,7 +241,7 @@ def _identify(texts: pa.Array, automata: pa.Table) -> pa.StructArray:
         for sources, symbols, targets in zip(automata["sources"], automata["symbols"], automata["targets"])
     ]
     # Naming a phrase takes its place in the reference and its length, which evens out unequal references.
-    phrase_bits = np.log2(automata["reference_bytes"].to_numpy() * float(LANE_BYTES))[:, None]
+    phrase_bits = np.log2(automata["reference_bytes"].to_numpy())[:, None] + _PHRASE_LENGTH_BITS
     entropies = np.maximum(count_phrases(normalized, transitions), 1) * phrase_bits / np.maximum(sizes, 1)
     best, *others = np.sort(entropies, axis=0)
     runner_up = np.minimum(others[0] if others else np.inf, phrase_bits.max() / _CHANCE_PHRASE_BYTES)
