@@ -24,9 +24,11 @@ _HTML_TYPES = ("text/html", "application/xhtml+xml")
 _UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 
 
-def build_derivatives(spark: SparkSession, archives: str, output: str) -> None:
+def build_derivatives(
+    spark: SparkSession, archives: str, output: str, stream_above: int | None = warc.STREAM_ABOVE_BYTES
+) -> None:
     """Read the WARC files at ``archives`` and write ``kind=metadata`` and ``kind=conversion`` below ``output``."""
-    derived = derive_records(warc.read_warc(spark, archives), error_column="error")
+    derived = derive_records(warc.read_warc(spark, archives, stream_above), error_column="error")
     warc.write_warc(derived, output, folder=warc.header("WARC-Type"))
 
 

@@ -1,7 +1,8 @@
 """Reading and writing WARC files (ISO 28500) as tables of records.
 
 A record is its ``headers``, in order and with repeats, and its ``block``. Files go through Spark's own readers and
-writers, so any store works and a task that runs twice leaves its output once.
+writers, so any store works and a task that runs twice leaves its output once. Since Spark hands over a binary file
+only as a whole, large ones are streamed by their task wherever Arrow can reach the store.
 """
 
 from __future__ import annotations
@@ -13,8 +14,10 @@ import re
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from typing import BinaryIO
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,23 +36,40 @@ _VERSION_LINE = re.compile(rb"WARC/\d+\.\d+\r?\n")
 _FOLD = re.compile(r"\n[ \t]+")
 _READ_BYTES = 1024 * 1024
 _GZIP_FRAMING = 16 + zlib.MAX_WBITS
+# Hadoop's names for the stores that Arrow can open, and Arrow's own.
+_ARROW_SCHEMES = {"file": "file", "hdfs": "hdfs", "s3": "s3", "s3a": "s3", "gs": "gs", "abfs": "abfs", "abfss": "abfss"}
+STREAM_ABOVE_BYTES = 64 * 1024 * 1024
 
 
-def read_warc(spark: SparkSession, location: str) -> DataFrame:
+def read_warc(spark: SparkSession, location: str, stream_above: int | None = STREAM_ABOVE_BYTES) -> DataFrame:
     """The ``headers``, ``block`` and ``error`` of every record in a file or below a folder, plain or gzipped.
 
     A record that is cut short or has no usable length gets an ``error``, as does a stretch that is no record, and
-    reading goes on at the next record. A broken gzip stream ends its file with an error row. A task holds one file
-    as stored, which Spark limits to 2 GB, and unpacks it record by record.
+    reading goes on at the next record. A broken gzip stream ends its file with an error row.
+
+    A file of more than ``stream_above`` bytes is streamed through Arrow, with the credentials that Arrow finds on
+    the executor, so it may have any size. With None, or on a store that Arrow does not know, a task holds each
+    file as stored, which Spark limits to 2 GB. The records are the same either way.
     """
 
-    def parse(contents: pa.Array) -> Iterator[pa.RecordBatch]:
+    def parse_held(contents: pa.Array) -> Iterator[pa.RecordBatch]:
         for content in contents:
-            yield from record_batches(parse_records(unpacked(content.as_buffer())))
+            yield from record_batches(parse_records(unpacked(pa.BufferReader(content.as_buffer()))))
+
+    def parse_streamed(paths: pa.Array) -> Iterator[pa.RecordBatch]:
+        for path in paths.to_pylist():
+            store, name = FileSystem.from_uri(f"{scheme}:{quote(path.partition(':')[2], safe='/:@')}")
+            with store.open_input_stream(name, compression=None, buffer_size=_READ_BYTES) as stored:
+                yield from record_batches(parse_records(unpacked(stored)))
 
     require_exists(spark, location)
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(location)
-    return map_batches(files.select("content"), parse, RECORD_SCHEMA)
+    scheme = _ARROW_SCHEMES.get(hadoop_path(spark, location)[0].getUri().getScheme())
+    if scheme is None or stream_above is None:
+        return map_batches(files.select("content"), parse_held, RECORD_SCHEMA)
+    small, large = files.where(F.col("length") <= stream_above), files.where(F.col("length") > stream_above)
+    held = map_batches(small.select("content"), parse_held, RECORD_SCHEMA)
+    return map_batches(large.select("path"), parse_streamed, RECORD_SCHEMA).union(held)
 
 
 def write_warc(records: DataFrame, location: str, folder: Column | None = None, records_per_file: int = 10_000) -> None:
@@ -127,31 +147,31 @@ def record_batches(records: Iterable[tuple[Headers, bytes, str | None]]) -> Iter
     yield pa.RecordBatch.from_struct_array(pa.array(rows, _RECORD_TYPE))
 
 
-def unpacked(content: pa.Buffer) -> BinaryIO:
-    """The bytes of a file as a stream, unpacked on the way if they are gzip."""
-    is_gzip = content[:2].to_pybytes() == b"\x1f\x8b"
-    return io.BufferedReader(_GzipMembers(content) if is_gzip else pa.BufferReader(content))
+def unpacked(stored: BinaryIO) -> BinaryIO:
+    """The bytes of a file, unpacked on the way if they are gzip."""
+    stream = io.BufferedReader(stored)
+    return io.BufferedReader(_GzipMembers(stream)) if stream.peek(2).startswith(b"\x1f\x8b") else stream
 
 
 class _GzipMembers(io.RawIOBase):
     """Unpacks small members twice as fast as ``gzip.GzipFile``, and a broken one takes no earlier record with it."""
 
-    def __init__(self, content: pa.Buffer) -> None:
-        self._rest, self._member = memoryview(content), zlib.decompressobj(_GZIP_FRAMING)
+    def __init__(self, packed: BinaryIO) -> None:
+        self._packed, self._rest, self._member = packed, b"", zlib.decompressobj(_GZIP_FRAMING)
 
     def readable(self) -> bool:
         return True
 
     def readinto(self, buffer: memoryview) -> int:
         data = b""
-        while not data and (self._rest or not self._member.eof):
+        while not data and ((portion := self._rest or self._packed.read(len(buffer))) or not self._member.eof):
             if self._member.eof:
                 self._member = zlib.decompressobj(_GZIP_FRAMING)
-            member, portion = self._member, self._rest[: len(buffer)]
+            member = self._member
             data = member.decompress(portion, len(buffer))
             if not (data or portion or member.eof):
                 raise EOFError
-            self._rest = self._rest[len(portion) - len(member.unused_data if member.eof else member.unconsumed_tail) :]
+            self._rest = member.unused_data if member.eof else member.unconsumed_tail
         buffer[: len(data)] = data
         return len(data)
 

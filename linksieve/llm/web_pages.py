@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import codecs
 import html
-import io
 import re
 import zlib
 from dataclasses import dataclass, field
+from typing import BinaryIO
 
+import pyarrow as pa
 import zstandard
 
 from linksieve.llm.warc import Headers, first_values, parse_fields
 
 # A compressed body that unpacks to more than this is reported as an error, since a few bytes can claim gigabytes.
 MAX_UNPACKED_BYTES = 128 * 1024 * 1024
+_PORTION_BYTES = 64 * 1024
 
 _STATUS_LINE = re.compile(rb"(HTTP/[\d.]+) +(\d{3})\b *([^\r\n]*)")
 _END_OF_HEAD = re.compile(rb"\r?\n\r?\n")
@@ -69,26 +71,12 @@ class Response:
         return b"".join(chunks) if chunks else self.payload
 
     def body(self) -> bytes:
-        """The entity without content coding. Raises ValueError if it cannot be unpacked."""
-        entity, coding = self.entity(), first_values(self.headers).get("content-encoding", "").lower()
-        if coding in ("", "identity", "none") or not entity:
-            return entity
-        try:
-            if coding == "zstd":
-                body = zstandard.ZstdDecompressor().stream_reader(io.BytesIO(entity)).read(MAX_UNPACKED_BYTES + 1)
-            elif coding in ("gzip", "x-gzip", "deflate"):
-                is_bare = coding == "deflate" and int.from_bytes(entity[:2]) % 31 != 0
-                inflater = zlib.decompressobj(-15 if is_bare else 47)
-                body = inflater.decompress(entity, MAX_UNPACKED_BYTES + 1)
-                # Crawlers cut long bodies off, so a stream without an end is fine once it has given something.
-                if not body and not inflater.eof:
-                    raise zlib.error
-            else:
-                raise ValueError(f"unsupported content coding {coding}")
-        except (zlib.error, zstandard.ZstdError) as error:
-            raise ValueError(f"broken content coding {coding}") from error
-        if len(body) > MAX_UNPACKED_BYTES:
-            raise ValueError("body too large to unpack")
+        """The entity without its content codings. Raises ValueError if it cannot be unpacked."""
+        stated = ",".join(value for name, value in self.headers if name.lower() == "content-encoding")
+        body = self.entity()
+        for coding in map(str.strip, reversed(stated.lower().split(","))):
+            if body and coding not in ("", "identity", "none"):
+                body = _unpack(body, coding)
         return body
 
 
@@ -142,6 +130,36 @@ def decode_body(body: bytes, content_type: str) -> str:
     return body.decode(errors="replace")
 
 
+def _unpack(packed: bytes, coding: str) -> bytes:
+    try:
+        if coding == "zstd":
+            body = _read_bounded(zstandard.ZstdDecompressor().stream_reader(packed, read_across_frames=True))
+        elif coding == "br":
+            body = _read_bounded(pa.CompressedInputStream(pa.BufferReader(packed), "brotli"))
+        elif coding in ("gzip", "x-gzip", "deflate"):
+            is_bare = coding == "deflate" and int.from_bytes(packed[:2]) % 31 != 0
+            inflater = zlib.decompressobj(-15 if is_bare else 47)
+            body = inflater.decompress(packed, MAX_UNPACKED_BYTES + 1)
+            # Crawlers cut long bodies off, so a stream without an end is fine once it has given something.
+            if not body and not inflater.eof:
+                raise zlib.error
+        else:
+            raise ValueError(f"unsupported content coding {coding}")
+    except (OSError, zlib.error, zstandard.ZstdError) as error:
+        raise ValueError(f"broken content coding {coding}") from error
+    if len(body) > MAX_UNPACKED_BYTES:
+        raise ValueError("body too large to unpack")
+    return body
+
+
+def _read_bounded(stream: BinaryIO) -> bytes:
+    """Read to the end, or until there is more than a body may have."""
+    body = bytearray()
+    while len(body) <= MAX_UNPACKED_BYTES and (portion := stream.read(_PORTION_BYTES)):
+        body += portion
+    return bytes(body)
+
+
 def _unescape(text: str) -> str:
     return html.unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)) if "&" in text else text
 

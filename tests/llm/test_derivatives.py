@@ -3,6 +3,7 @@
 import gzip
 import io
 import json
+import random
 import time
 
 import pyarrow as pa
@@ -11,6 +12,7 @@ import pytest
 from linksieve.llm import warc, web_pages
 from linksieve.llm.derivatives import build_derivatives, derive_records, describe
 from linksieve.llm.web_pages import Page, Response
+from linksieve.session import overridden
 from tests.helpers import assert_rows, rows_of
 from tests.llm.support import table
 
@@ -18,6 +20,7 @@ PAGE = (
     '<title>Caf&eacute;</title><meta name="a" content="b>c"><script>var x="</p>";</script><!-- <a href=no> -->'
     "<h1>Big  <b>news</b></h1><p>1 < 2, ol\xe9<br><A HREF='/x?a=1&amp;b=2'>next</a>"
 )
+CODECS = {"gzip": "gzip", "br": "brotli", "zstd": "zstd"}
 
 
 def record(number, block, kind="response", extra=""):
@@ -93,15 +96,27 @@ def test_damage_is_reported_and_reading_goes_on():
     expected = ["bytes outside any record", None, "no usable Content-Length", None, "block cut short"]
     assert errors(io.BytesIO(damaged)) == expected
     cut_off = gzip.compress(whole) + gzip.compress(whole)[:30]
-    assert errors(warc.unpacked(pa.py_buffer(cut_off))) == [None, "broken gzip stream"]
+    assert errors(warc.unpacked(io.BytesIO(cut_off))) == [None, "broken gzip stream"]
 
 
-def test_records_before_a_broken_gzip_member_are_kept(spark, tmp_path):
+@pytest.mark.parametrize("stream_above", [None, 0])
+def test_records_before_a_broken_gzip_member_are_kept(spark, tmp_path, stream_above):
     (tmp_path / "a.warc.gz").write_bytes(gzip.compress(record(1, b"abc")) + gzip.compress(record(2, b"def"))[:30])
-    found = warc.read_warc(spark, str(tmp_path)).select("block", "error")
+    found = warc.read_warc(spark, str(tmp_path), stream_above).select("block", "error")
     assert_rows(found, [{"block": b"abc"}, {"block": b"", "error": "broken gzip stream"}])
 
 
+def test_files_too_large_to_hold_are_streamed(spark, tmp_path):
+    blocks = [random.Random(number).randbytes(40_000) for number in range(100)]
+    records = [record(number, block) for number, block in enumerate(blocks)]
+    (tmp_path / "small.warc").write_bytes(records[0])
+    (tmp_path / "plain é 100%.warc").write_bytes(b"".join(records[1:50]))
+    (tmp_path / "packed.warc.gz").write_bytes(b"".join(map(gzip.compress, records[50:])))
+    with overridden(spark, "spark.sql.sources.binaryFile.maxLength", "50000"):
+        found = warc.read_warc(spark, str(tmp_path), stream_above=50_000).collect()
+    assert sorted(row.block for row in found) == sorted(blocks) and {row.error for row in found} == {None}
+
+
 def test_odd_rows(spark):
     response = [("WARC-Type", "response"), None, ("WARC-Target-URI", None)]
     blocks = [None, http(b"x", "Content-Encoding: gzip"), http(b"<p>word " * 100_000), http(b"<p>a"), http(b"<p>a")]
@@ -119,10 +134,26 @@ def test_an_empty_archive(spark, tmp_path):
     assert warc.read_warc(spark, str(tmp_path / "out")).collect() == []
 
 
-def test_a_body_that_unpacks_without_end_is_refused(monkeypatch):
+@pytest.mark.parametrize("coding", CODECS)
+def test_content_codings(coding, monkeypatch):
+    def body(packed):
+        return Response.parse(http(packed, f"Content-Encoding: {coding}")).body()
+
+    content = PAGE.encode() * 5000
+    packed = pa.compress(content, CODECS[coding], asbytes=True)
+    assert body(packed) == content
+    with pytest.raises(ValueError, match=f"broken content coding {coding}"):
+        body(b"\xff" * 40)
     monkeypatch.setattr(web_pages, "MAX_UNPACKED_BYTES", 1000)
     with pytest.raises(ValueError, match="too large"):
-        Response.parse(http(gzip.compress(bytes(10**6)), "Content-Encoding: gzip")).body()
+        body(packed)
+
+
+def test_several_codings_are_undone_from_the_last():
+    packed = gzip.compress(pa.compress(pa.compress(b"text", "zstd"), "brotli", asbytes=True))
+    assert Response.parse(http(packed, "Content-Encoding: zstd, BR", "content-encoding: gzip")).body() == b"text"
+    with pytest.raises(ValueError, match="unsupported content coding other"):
+        Response.parse(http(packed, "Content-Encoding: other")).body()
 
 
 @pytest.mark.parametrize("piece", ["<", "<a ", "<a x='", "<!--", "<script>", "<title", "&#", "1", "<meta a= "])
