@@ -54,6 +54,31 @@ _GNU_FAMILIES = {
     "gfdl": r"(?:free documentation license|gfdl)",
 }
 
+# Where the full text of one licence speaks of another without granting it.
+_CROSS_REFERENCES = (
+    "ordinary (?:gnu )?general public license",
+    "some other free software foundation software",
+    "link or combine any covered work",
+    "means either the gnu general public license",
+    "cc by sa means",
+    "operator of an mmc site",
+    "gpl compatible licenses",
+    "material that was previously distributed under",
+)
+
+# The SPDX names of licences that are known by a title and a version, and their titles.
+_TITLES = {
+    "MPL": "mozilla public license|mpl",
+    "EPL": "eclipse public license|epl",
+    "EUPL": "european union public license|eupl",
+    "CDDL": "common development and distribution license|cddl",
+    "ODbL": "open database license|odbl",
+    "OFL": "open font license",
+    "Artistic": "artistic license",
+    "BSL": "boost software license",
+    "BUSL": "business source license",
+}
+
 _CC_ELEMENTS = {
     "by": r"(?:by|attribution)",
     "nc": r"(?:nc|non ?commercial)",
@@ -74,12 +99,17 @@ def _gnu_sentences(family: str, name: str) -> list[Sentence]:
 
 
 def _gnu_rules(family: str) -> list[Rule]:
+    """A full text comes first and uses up the sample notice at its end, which grants nothing."""
     name, disclaimers = family.upper(), "(?:gnu-warranty |gnu-details |gnu-copy )*+"
-    rules = [Rule(name, f"{family}-any {disclaimers}")]
-    for reach, suffix in (("later", "or-later"), ("only", "only")):
-        rules.append(Rule(f"{name}-$1-{suffix}", rf"{family}-{reach}:(\d\.\d) {disclaimers}"))
-        rules.append(Rule(f"{name}-$1.0-{suffix}", rf"{family}-{reach}:(\d) {disclaimers}"))
-    return rules
+    terms = rf"(?:(?:unknown|copyright|denial|cross-reference|{family}-any|{family}-only:\1) )*+"
+    full_text = rf"(?:copyright |unknown )*+gnu-verbatim {terms}(?:gnu-sample {terms}{family}-later:\1 )?"
+    forms = (("only", "only", full_text), ("later", "or-later", disclaimers), ("only", "only", disclaimers))
+    versioned = [
+        Rule(f"{name}-{spelled}-{suffix}", f"{family}-{reach}:({version}) {rest}")
+        for reach, suffix, rest in forms
+        for spelled, version in (("$1", r"\d\.\d"), ("$1.0", r"\d"))
+    ]
+    return [*versioned, Rule(name, f"{family}-any {disclaimers}")]
 
 
 def _cc_sentence(kind: str) -> Sentence:
@@ -90,6 +120,7 @@ def _cc_sentence(kind: str) -> Sentence:
 # The first pattern that a sentence has gives its identifier.
 SENTENCES = (
     Sentence("denial", rf"(?:not|never|no longer) (?:be |been )?{_GRANT}"),
+    Sentence("cross-reference", f"(?:{'|'.join(_CROSS_REFERENCES)})"),
     Sentence("mit-grant", r"permission is hereby granted free of charge to any person obtaining a copy"),
     Sentence("mit-condition", r"above copyright notice and this permission notice .{0,40}shall be included"),
     Sentence("mit-warranty", r"software is provided as is without warranty of any kind"),
@@ -112,18 +143,22 @@ SENTENCES = (
     Sentence("apache-copy", r"may obtain a copy of the license"),
     Sentence("apache-warranty", r"distributed under the license is distributed on an as is basis"),
     Sentence("apache-details", r"see the license for the specific language governing"),
+    Sentence("gnu-verbatim", r"everyone is permitted to copy and distribute verbatim copies of this license"),
+    Sentence("gnu-sample", r"(?:at least the copyright line and a pointer|license notices just after the title page)"),
     Sentence("gnu-warranty", r"in the hope that it will be useful but without any warranty"),
     Sentence("gnu-details", r"see the gnu .{0,40}license for more details"),
     Sentence("gnu-copy", r"should have received a copy of the gnu"),
     *(sentence for family, name in _GNU_FAMILIES.items() for sentence in _gnu_sentences(family, name)),
-    Sentence("mpl:$1", r"(?:mozilla public license|mpl) (?:version |v ?)?([12]\.\d)\b"),
-    Sentence("epl:$1", r"(?:eclipse public license|epl) (?:version |v ?)?([12]\.\d)\b"),
+    *(Sentence(f"{name.lower()}:$1", rf"(?:{title}) (?:version |v ?)?([12]\.\d)\b") for name, title in _TITLES.items()),
+    Sentence("artistic:1.0", r"such that the copyright holder maintains some semblance of artistic control"),
+    Sentence("psf-title", r"python software foundation license (?:version |v ?)?2\b"),
     *map(_cc_sentence, _CC_KINDS),
     Sentence("cc-zero", r"(?:cc0|creative commons zero|creativecommons org publicdomain zero)\b"),
     Sentence("mit-notice", rf"(?:{_GRANT} (?:the terms of )?(?:the |an )?mit|mit licensed?|license mit)\b"),
     Sentence("isc-notice", r"(?:isc licensed?|license isc)\b"),
     Sentence("bsd-notice:$1", r"bsd ([234]) clause"),
     Sentence("bsd-notice:$1", r"([234]) clause bsd"),
+    Sentence("bsd-any", rf"{_GRANT} (?:the terms of )?(?:the |a )?bsd\b"),
     Sentence("public-domain", r"(?:is in|released into|dedicated to|placed in) the public domain"),
     Sentence("rights-reserved", r"all rights reserved"),
     Sentence("copyright", r"copyright (?:c |copyright )?\d{4}"),
@@ -136,6 +171,7 @@ RULES = (
     Rule("BSD-3-Clause", "bsd-grant bsd-source bsd-binary bsd-endorsement "),
     Rule("BSD-2-Clause", "bsd-grant bsd-source bsd-binary "),
     Rule("BSD-$1-Clause", r"bsd-notice:(\d) "),
+    Rule("BSD", "bsd-any "),
     Rule("MIT", "mit-grant mit-condition (?:mit-warranty )?"),
     Rule("MIT-0", "mit-grant mit-warranty "),
     Rule("MIT", "mit-notice "),
@@ -145,8 +181,8 @@ RULES = (
     Rule("Unlicense", "unlicense-grant "),
     Rule("Apache-$1", r"apache:(\S+) (?:apache-compliance |apache-copy |apache-warranty |apache-details )*+"),
     *(rule for family in _GNU_FAMILIES for rule in _gnu_rules(family)),
-    Rule("MPL-$1", r"mpl:(\S+) "),
-    Rule("EPL-$1", r"epl:(\S+) "),
+    *(Rule(f"{name}-$1", rf"{name.lower()}:(\S+) ") for name in _TITLES),
+    Rule("PSF-2.0", "psf-title "),
     *(Rule(f"CC-{kind.upper()}-$1", rf"cc-{kind}:(\S+) ") for kind in _CC_KINDS),
     *(Rule(f"CC-{kind.upper()}", f"cc-{kind}: ") for kind in _CC_KINDS),
     Rule("CC0-1.0", "cc-zero "),
@@ -158,10 +194,10 @@ FALLBACK_RULES = (Rule("LicenseRef-All-Rights-Reserved", "rights-reserved "),)
 
 # From the most restrictive to the least, each with a pattern over SPDX names.
 CATEGORIES = {
-    "proprietary": r"All-Rights-Reserved",
+    "proprietary": r"All-Rights-Reserved|BUSL",
     "non_commercial": r"CC-BY-NC",
     "no_derivatives": r"CC-BY-ND",
-    "copyleft": r"GPL|GFDL|MPL|EPL|EUPL|CDDL|CC-BY-SA",
-    "permissive": r"MIT|BSD|ISC|Zlib|Apache|BSL|CC-BY",
+    "copyleft": r"GPL|GFDL|MPL|EPL|EUPL|CDDL|ODbL|OFL|CC-BY-SA",
+    "permissive": r"MIT|BSD|ISC|Zlib|Apache|Artistic|BSL|PSF|CC-BY",
     "public_domain": r"CC0|Unlicense|Public-Domain",
 }

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from linksieve.functions.text import contains_any
 from linksieve.llm.batches import unused_name, with_columns
 from linksieve.llm.licence_rules import CATEGORIES, FALLBACK_RULES, LEGAL_TERMS, RULES, SENTENCES, Rule, Sentence
+from linksieve.operators.columns import name_at
 
 UNKNOWN = "unknown"
 
@@ -32,10 +33,10 @@ def scan_licences(
     """Add ``sentence_ids``, ``licences`` and ``licence_category`` for the whole ``text``, replacing any such columns.
 
     ``sentence_ids`` lists the legal sentences in order, with 'unknown' for those not recognised. ``licences`` holds
-    the distinct SPDX names, sorted. The category is the most restrictive of theirs; it is 'unknown' if there are
-    legal sentences but no known licence, and 'none' otherwise, as for a null or empty text. Where several patterns
-    or rules fit, the first listed wins. Rows are judged one by one, in time linear in their length, so repeats and
-    nulls in other columns pass through, and an empty table stays empty.
+    the distinct SPDX names, sorted. The category is the most restrictive of theirs, where 'A OR B' counts as the more
+    lenient; it is 'unknown' if there are legal sentences but no known licence, and 'none' otherwise, as for a null
+    or empty text. Where several patterns or rules fit, the first listed wins. Rows are judged one by one, in time
+    linear in their length, so repeats and nulls in other columns pass through, and an empty table stays empty.
     """
     lowered = unused_name(documents, "lowered")
     legal = F.filter(_sentences(F.col("text")), lambda sentence: sentence.rlike(_LEGAL_TERM))
@@ -50,12 +51,21 @@ def scan_licences(
     licences = F.coalesce(F.nullif(proven, F.array()), _apply(FALLBACK_RULES, F.col("sentence_ids")))
     rows = with_columns(rows, {"licences": F.when(has_sentences, licences).otherwise(F.array())})
 
-    names = F.array_join("licences", " ")
-    categories = (F.when(names.rlike(pattern), category) for category, pattern in CATEGORIES.items())
-    category = F.coalesce(*categories, F.when(has_sentences, UNKNOWN), F.lit("none"))
+    strictest = name_at(list(CATEGORIES), F.array_min(F.transform("licences", _leniency)))
+    category = F.coalesce(strictest, F.when(has_sentences, UNKNOWN), F.lit("none"))
     return with_columns(rows, {"licence_category": category})
 
 
+def _leniency(licence: Column) -> Column:
+    """The place of a licence's category, or null. A plain choice of licences counts as its most lenient."""
+
+    def place(name: Column) -> Column:
+        return F.coalesce(*(F.when(name.rlike(pattern), number) for number, pattern in enumerate(CATEGORIES.values())))
+
+    choices = F.when(licence.contains(" AND "), F.array(licence)).otherwise(F.split(licence, " OR "))
+    return F.array_max(F.transform(choices, place))
+
+
 def _sentences(text: Column) -> Column:
     prose = F.regexp_replace(F.regexp_replace(text, _COMMENT_MARKS, ""), _ONE_LINE_STATEMENTS, "\n\n$0\n\n")
     return F.split(prose, _SENTENCE_END)
