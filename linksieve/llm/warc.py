@@ -13,6 +13,7 @@ import io
 import re
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 from typing import BinaryIO
 from urllib.parse import quote
 
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 from linksieve.functions.pairs import first_header, header_names
 from linksieve.llm.batches import BATCH_BYTES, map_batches
+from linksieve.session import concurrently
 from linksieve.sources.files import hadoop_path, require_exists
 from linksieve.sources.schemas import PAIRS
 
@@ -89,12 +91,19 @@ def write_warc(records: DataFrame, location: str, folder: Column | None = None,
     lines = members.select(F.col("member").cast("string"), *([] if folder is None else ["kind"]))
     writer = lines.write.partitionBy(lines.columns[1:]).option("maxRecordsPerFile", records_per_file)
     writer.text(location, compression="none", lineSep="\0")
+    _name_as_archives(records.sparkSession, f"{location}/{'' if folder is None else 'kind=*/'}part-*.txt")
 
-    spark = records.sparkSession
-    file_system, written = hadoop_path(spark, f"{location}/{'' if folder is None else 'kind=*/'}part-*.txt")
-    for status in file_system.globStatus(written):
-        _, named = hadoop_path(spark, status.getPath().toString().removesuffix(".txt") + ".warc.gz")
-        file_system.rename(status.getPath(), named)
+
+def _name_as_archives(spark: SparkSession, written: str) -> None:
+    """Give the files just written their extension, many at a time, since each takes a round trip to the store."""
+    file_system, pattern = hadoop_path(spark, written)
+
+    def rename(path) -> None:
+        _, named = hadoop_path(spark, path.toString().removesuffix(".txt") + ".warc.gz")
+        if not file_system.rename(path, named):
+            raise OSError(f"Could not rename {path} to {named}")
+
+    concurrently(spark, [partial(rename, status.getPath()) for status in file_system.globStatus(pattern)])
 
 
 def header(name: str) -> Column:
