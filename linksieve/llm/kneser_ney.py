@@ -11,6 +11,7 @@ over its n-grams, which can be looked up in any order and on any machine.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
@@ -30,6 +31,8 @@ from linksieve.llm.corpus import most_frequent
 from linksieve.llm.words import SPLIT_AT_BLANKS, Words
 from linksieve.scratch import Workspace, workspace
 
+log = logging.getLogger(__name__)
+
 BEGIN, END, UNKNOWN, FIRST_WORD = 1, 2, 3, 4
 # Weights are whole numbers of this many nats, so that their sums do not depend on the order of adding.
 WEIGHT_UNIT = 2.0**-24
@@ -55,10 +58,10 @@ class NgramModel:
         """Count every ``text`` of the table, as one sequence of words that white space separates, case kept.
 
         The vocabulary is the words seen ``min_count`` times, or the most frequent of them if they are more than
-        ``max_words`` or than a key has room for. The others count as one unknown word, whose probability they
-        share equally. Longer n-grams seen less than ``min_count`` times take part in all statistics, and then leave
-        their probability to the back-off; 1 keeps them all. Null and blank texts are ignored, repeats count again,
-        and without any text all words are equally likely.
+        ``max_words`` or than a key has room for, which is logged. The others count as one unknown word, whose
+        probability they share equally. Longer n-grams seen less than ``min_count`` times take part in all statistics,
+        and then leave their probability to the back-off; 1 keeps them all. Null and blank texts are ignored, repeats
+        count again, and without any text all words are equally likely.
         """
         texts, context = trusted.select("text"), trusted.sparkSession.sparkContext
         with workspace(trusted.sparkSession, "language-model") as space:
@@ -130,9 +133,12 @@ def _vocabulary(texts: DataFrame, min_count: int, max_words: int, space: Workspa
         yield pa.record_batch({"word": hashes.view(np.int64), "uses": counts})
 
     words = map_batches(texts, count, "word bigint, uses bigint").groupBy("word").agg(F.sum("uses").alias("uses"))
-    words = space.step(words)
-    vocabulary = most_frequent(words.where(F.col("uses") >= min_count), max_words)
-    return vocabulary, words.count() - len(vocabulary)
+    words, is_frequent = space.step(words), F.col("uses") >= min_count
+    vocabulary = most_frequent(words.where(is_frequent), max_words)
+    distinct, frequent = words.agg(F.count("*"), F.count_if(is_frequent)).first()
+    if frequent > len(vocabulary):
+        log.warning("The vocabulary holds %d of %d frequent words; the rarer are unknown", len(vocabulary), frequent)
+    return vocabulary, distinct - len(vocabulary)
 
 
 def _context(order: int) -> Column:

@@ -58,6 +58,11 @@ def test_empty_tables(spark):
     assert classify_quality(table(spark, [(1, "a b", "en")], DOCUMENTS), model).first().perplexity == pytest.approx(2)
 
 
+def test_a_full_vocabulary_is_reported(spark, caplog):
+    model = NgramModel.fit(table(spark, [(0, "a a a a b b b c c d")]), order=2, max_words=2)
+    assert len(model.vocabulary.value) == 2 and "holds 2 of 3 frequent words" in caplog.text
+
+
 def test_only_good_documents_that_are_not_toxic_are_trusted(spark):
     labels = [(0, 1, 0), (0, 1, 0), (1, 1, None), (2, 1, 1), (3, 0, 0), (4, None, 0), (None, 1, 0)]
     labels = table(spark, labels, "doc_id bigint, quality int, toxic int")
