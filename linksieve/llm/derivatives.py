@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from linksieve.llm import warc
 from linksieve.llm.batches import map_batches
-from linksieve.llm.warc import Headers
+from linksieve.llm.warc import Headers, Record
 from linksieve.llm.web_pages import Page, Response, decode_body
 
 _HTML_TYPES = ("text/html", "application/xhtml+xml")
@@ -27,9 +27,8 @@ _UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 def build_derivatives(
     spark: SparkSession, archives: str, output: str, stream_above: int | None = warc.STREAM_ABOVE_BYTES
 ) -> None:
-    """Read the WARC files at ``archives`` and write ``kind=metadata`` and ``kind=conversion`` below ``output``."""
-    derived = derive_records(warc.read_warc(spark, archives, stream_above), error_column="error")
-    warc.write_warc(derived, output, folder=warc.header("WARC-Type"))
+    """Write what :func:`derive_records` gives for WARC files, as ``kind=metadata`` and ``kind=conversion`` files."""
+    warc.convert_warc(spark, archives, output, _derive, stream_above)
 
 
 def derive_records(records: DataFrame, error_column: str | None = None) -> DataFrame:
@@ -69,7 +68,7 @@ def describe(derived: DataFrame) -> DataFrame:
     return derived.select(*fields, F.col("block").cast("string").alias("content"))
 
 
-def _derive(headers: Headers, block: bytes, error: str | None) -> Iterator[tuple[Headers, bytes, str | None]]:
+def _derive(headers: Headers, block: bytes, error: str | None) -> Iterator[Record]:
     source = warc.first_values(headers)
     is_response = source.get("warc-type", "").lower() == "response"
     if not is_response and not error:

@@ -12,7 +12,7 @@ import hashlib
 import io
 import re
 import zlib
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from typing import BinaryIO
 from urllib.parse import quote
@@ -29,11 +29,14 @@ from linksieve.sources.files import hadoop_path, require_exists
 from linksieve.sources.schemas import PAIRS
 
 Headers = list[tuple[str, str]]
+Record = tuple[Headers, bytes, str | None]
 
 RECORD_SCHEMA = f"headers {PAIRS}, block binary, error string"
 _RECORD_TYPE = pa.struct(
     {"headers": pa.list_(pa.struct({"name": pa.string(), "value": pa.string()})), "block": "binary", "error": "string"}
 )
+_MEMBER_SCHEMA = "kind string, member binary"
+_MEMBER_TYPE = pa.struct({"kind": "string", "member": "binary"})
 _VERSION_LINE = re.compile(rb"WARC/\d+\.\d+\r?\n")
 _FOLD = re.compile(r"\n[ \t]+")
 _READ_BYTES = 1024 * 1024
@@ -41,6 +44,7 @@ _GZIP_FRAMING = 16 + zlib.MAX_WBITS
 # Hadoop's names for the stores that Arrow can open, and Arrow's own.
 _ARROW_SCHEMES = {"file": "file", "hdfs": "hdfs", "s3": "s3", "s3a": "s3", "gs": "gs", "abfs": "abfs", "abfss": "abfss"}
 STREAM_ABOVE_BYTES = 64 * 1024 * 1024
+RECORDS_PER_FILE = 10_000
 
 
 def read_warc(spark: SparkSession, location: str, stream_above: int | None = STREAM_ABOVE_BYTES) -> DataFrame:
@@ -49,32 +53,16 @@ def read_warc(spark: SparkSession, location: str, stream_above: int | None = STR
     A record that is cut short or has no usable length gets an ``error``, as does a stretch that is no record, and
     reading goes on at the next record. A broken gzip stream ends its file with an error row.
 
-    A file of more than ``stream_above`` bytes is streamed through Arrow, with the credentials that Arrow finds on
-    the executor, so it may have any size. With None, or on a store that Arrow does not know, a task holds each
-    file as stored, which Spark limits to 2 GB. The records are the same either way.
+    If any file has more than ``stream_above`` bytes, the files are streamed through Arrow, with the credentials that
+    it finds on the executor, and may have any size. Otherwise, with None, or on a store that Arrow does not know, a
+    task holds each file as stored, which Spark limits to 2 GB. The records are the same either way.
     """
-
-    def parse_held(contents: pa.Array) -> Iterator[pa.RecordBatch]:
-        for content in contents:
-            yield from record_batches(parse_records(unpacked(pa.BufferReader(content.as_buffer()))))
-
-    def parse_streamed(paths: pa.Array) -> Iterator[pa.RecordBatch]:
-        for path in paths.to_pylist():
-            store, name = FileSystem.from_uri(f"{scheme}:{quote(path.partition(':')[2], safe='/:@')}")
-            with store.open_input_stream(name, compression=None, buffer_size=_READ_BYTES) as stored:
-                yield from record_batches(parse_records(unpacked(stored)))
-
-    require_exists(spark, location)
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(location)
-    scheme = _ARROW_SCHEMES.get(hadoop_path(spark, location)[0].getUri().getScheme())
-    if scheme is None or stream_above is None:
-        return map_batches(files.select("content"), parse_held, RECORD_SCHEMA)
-    small, large = files.where(F.col("length") <= stream_above), files.where(F.col("length") > stream_above)
-    held = map_batches(small.select("content"), parse_held, RECORD_SCHEMA)
-    return map_batches(large.select("path"), parse_streamed, RECORD_SCHEMA).union(held)
+    return _map_files(spark, location, record_batches, RECORD_SCHEMA, stream_above)
 
 
-def write_warc(records: DataFrame, location: str, folder: Column | None = None, records_per_file: int = 10_000) -> None:
+def write_warc(
+    records: DataFrame, location: str, folder: Column | None = None, records_per_file: int = RECORDS_PER_FILE
+) -> None:
     """Write ``headers`` and ``block`` as ``*.warc.gz``, each record a gzip member of its own.
 
     ``folder`` sorts the records into subfolders ``kind=<value>``. Content-Length is always set from the block. Null
@@ -85,13 +73,64 @@ def write_warc(records: DataFrame, location: str, folder: Column | None = None,
         members = map(_gzip_member, header_lists(headers), contents.fill_null(b"").to_pylist())
         yield pa.record_batch({"kind": kinds, "member": pa.array((member[:-1] for member in members), pa.binary())})
 
-    # The text writer passes any bytes through, and its separator restores the zero byte that ends each member.
     kind = F.lit("") if folder is None else folder
-    members = map_batches(records.select(kind, "headers", "block"), serialize, "kind string, member binary")
-    lines = members.select(F.col("member").cast("string"), *([] if folder is None else ["kind"]))
-    writer = lines.write.partitionBy(lines.columns[1:]).option("maxRecordsPerFile", records_per_file)
+    members = map_batches(records.select(kind, "headers", "block"), serialize, _MEMBER_SCHEMA)
+    _write_members(members, location, folder is not None, records_per_file)
+
+
+def convert_warc(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    convert: Callable[[Headers, bytes, str | None], Iterable[Record]],
+    stream_above: int | None = STREAM_ABOVE_BYTES,
+) -> None:
+    """Write the records that ``convert`` makes of each record, in a subfolder ``kind=<WARC-Type>``.
+
+    This equals a map between :func:`read_warc` and :func:`write_warc`, in one Python worker per task, not three.
+    """
+
+    def converted(records: Iterable[Record]) -> Iterator[pa.RecordBatch]:
+        made = (new for record in records for new in convert(*record))
+        members = ((first_values(own).get("warc-type"), _gzip_member(own, block)[:-1]) for own, block, _ in made)
+        return _batches(members, _MEMBER_TYPE, lambda row: len(row[1]))
+
+    _write_members(_map_files(spark, source, converted, _MEMBER_SCHEMA, stream_above), target, by_kind=True)
+
+
+def _map_files(
+    spark: SparkSession,
+    location: str,
+    function: Callable[[Iterable[Record]], Iterator[pa.RecordBatch]],
+    schema: str,
+    stream_above: int | None,
+) -> DataFrame:
+    """The batches that ``function`` makes of the records of each file."""
+
+    def map_held(contents: pa.Array) -> Iterator[pa.RecordBatch]:
+        for content in contents:
+            yield from function(parse_records(unpacked(pa.BufferReader(content.as_buffer()))))
+
+    def map_streamed(paths: pa.Array) -> Iterator[pa.RecordBatch]:
+        for path in paths.to_pylist():
+            store, name = FileSystem.from_uri(f"{scheme}:{quote(path.partition(':')[2], safe='/:@')}")
+            with store.open_input_stream(name, compression=None, buffer_size=_READ_BYTES) as stored:
+                yield from function(parse_records(unpacked(stored)))
+
+    require_exists(spark, location)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(location)
+    scheme = _ARROW_SCHEMES.get(hadoop_path(spark, location)[0].getUri().getScheme())
+    if scheme and stream_above is not None and not files.where(F.col("length") > stream_above).isEmpty():
+        return map_batches(files.select("path"), map_streamed, schema)
+    return map_batches(files.select("content"), map_held, schema)
+
+
+def _write_members(members: DataFrame, location: str, by_kind: bool, per_file: int = RECORDS_PER_FILE) -> None:
+    """The text writer passes any bytes through, and its separator restores the zero byte cut from each member."""
+    lines = members.select(F.col("member").cast("string"), *(["kind"] if by_kind else []))
+    writer = lines.write.partitionBy(lines.columns[1:]).option("maxRecordsPerFile", per_file)
     writer.text(location, compression="none", lineSep="\0")
-    _name_as_archives(records.sparkSession, f"{location}/{'' if folder is None else 'kind=*/'}part-*.txt")
+    _name_as_archives(members.sparkSession, f"{location}/{'kind=*/' if by_kind else ''}part-*.txt")
 
 
 def _name_as_archives(spark: SparkSession, written: str) -> None:
@@ -144,16 +183,20 @@ def header_lists(column: pa.ListArray) -> list[Headers]:
     return [[pair for pair in pairs[start:end] if None not in pair] for start, end in zip(offsets, offsets[1:])]
 
 
-def record_batches(records: Iterable[tuple[Headers, bytes, str | None]]) -> Iterator[pa.RecordBatch]:
+def record_batches(records: Iterable[Record]) -> Iterator[pa.RecordBatch]:
     """Gather (headers, block, error) into batches of bounded size."""
-    rows, size = [], 0
-    for record in records:
-        rows.append(record)
-        size += len(record[1]) + 64 * (len(record[0]) + 1)
+    return _batches(records, _RECORD_TYPE, lambda record: len(record[1]) + 64 * (len(record[0]) + 1))
+
+
+def _batches(rows: Iterable[tuple], kind: pa.StructType, size_of: Callable[[tuple], int]) -> Iterator[pa.RecordBatch]:
+    waiting, size = [], 0
+    for row in rows:
+        waiting.append(row)
+        size += size_of(row)
         if size >= BATCH_BYTES:
-            yield pa.RecordBatch.from_struct_array(pa.array(rows, _RECORD_TYPE))
-            rows, size = [], 0
-    yield pa.RecordBatch.from_struct_array(pa.array(rows, _RECORD_TYPE))
+            yield pa.RecordBatch.from_struct_array(pa.array(waiting, kind))
+            waiting, size = [], 0
+    yield pa.RecordBatch.from_struct_array(pa.array(waiting, kind))
 
 
 def unpacked(stored: BinaryIO) -> BinaryIO:
@@ -185,7 +228,7 @@ class _GzipMembers(io.RawIOBase):
         return len(data)
 
 
-def parse_records(stream: BinaryIO) -> Iterator[tuple[Headers, bytes, str | None]]:
+def parse_records(stream: BinaryIO) -> Iterator[Record]:
     """The headers, block and error of each record in a stream."""
     is_lost = False
     try:
@@ -201,7 +244,7 @@ def parse_records(stream: BinaryIO) -> Iterator[tuple[Headers, bytes, str | None
         yield [], b"", "broken gzip stream"
 
 
-def _parse_record(stream: BinaryIO) -> tuple[Headers, bytes, str | None]:
+def _parse_record(stream: BinaryIO) -> Record:
     headers = parse_fields(iter(lambda: stream.readline(_READ_BYTES).rstrip(b"\r\n"), b""))
     length = first_values(headers).get("content-length", "")
     if not re.fullmatch("[0-9]{1,18}", length):

@@ -8,6 +8,7 @@ import time
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from linksieve.llm import warc, web_pages
 from linksieve.llm.derivatives import build_derivatives, derive_records, describe
@@ -52,6 +53,8 @@ def test_responses_become_linked_metadata_and_text(spark, tmp_path):
     build_derivatives(spark, str(tmp_path / "in"), str(tmp_path / "out"))
 
     rows = rows_of(describe(warc.read_warc(spark, str(tmp_path / "out"))))
+    warc.write_warc(derive_records(warc.read_warc(spark, str(tmp_path / "in"))), str(tmp_path / "steps"), F.lit("any"))
+    assert_rows(describe(warc.read_warc(spark, str(tmp_path / "steps/kind=any"))), rows)
     found = {(row["warc_type"], int(row["refers_to"][10:-1])): row for row in rows}
     assert sorted(found) == [("conversion", 1), ("conversion", 3), ("metadata", 1), ("metadata", 2), ("metadata", 3)]
     assert len({row["record_id"] for row in rows}) == 5
