@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linksieve.functions.pairs import first_header, header_names
 from linksieve.llm import warc
 from linksieve.llm.batches import map_batches
 from linksieve.llm.warc import Headers, Record
@@ -64,8 +65,10 @@ def describe(derived: DataFrame) -> DataFrame:
         "source_block_digest": "WARC-Source-Block-Digest",
         "source_payload_digest": "WARC-Source-Payload-Digest",
     }
-    fields = (warc.header(name).alias(column) for column, name in columns.items())
-    return derived.select(*fields, F.col("block").cast("string").alias("content"))
+    headers = F.col("headers")
+    named = derived.select(headers, header_names(headers).alias("names"), "block")
+    fields = (first_header(headers, F.col("names"), name.lower()).alias(column) for column, name in columns.items())
+    return named.select(*fields, F.col("block").cast("string").alias("content"))
 
 
 def _derive(headers: Headers, block: bytes, error: str | None) -> Iterator[Record]:
@@ -89,11 +92,11 @@ def _derive(headers: Headers, block: bytes, error: str | None) -> Iterator[Recor
         "WARC-Source-Block-Digest": block_digest,
         "WARC-Source-Payload-Digest": source.get("warc-payload-digest") or warc.digest(response.entity()),
     }
+    ids = {kind: _record_id(source_id, kind) for kind in ("metadata", "conversion")}
 
-    def record(kind: str, content_type: str, content: str, companion: str | None = None):
+    def record(kind: str, content_type: str, content: str, companion: str | None = None) -> Record:
         data = content.encode(errors="replace")
-        fields = {"WARC-Type": kind, "WARC-Record-ID": _record_id(source_id, kind), **shared}
-        fields["WARC-Concurrent-To"] = companion and _record_id(source_id, companion)
+        fields = {"WARC-Type": kind, "WARC-Record-ID": ids[kind], **shared, "WARC-Concurrent-To": ids.get(companion)}
         fields["WARC-Block-Digest"] = warc.digest(data)
         fields |= {"Content-Type": content_type, "Content-Length": str(len(data))}
         return [(name, value) for name, value in fields.items() if value is not None], data, error

@@ -161,7 +161,7 @@ def digest_matches(stated: str | None, content: bytes) -> bool | None:
     if label not in ("md5", "sha1", "sha256", "sha512"):
         return None
     actual = hashlib.new(label, content).digest()
-    return value.rstrip("=") in (actual.hex(), base64.b32encode(actual).decode().lower().rstrip("="))
+    return value == actual.hex() or value.rstrip("=") == base64.b32encode(actual).decode().lower().rstrip("=")
 
 
 def parse_fields(lines: Iterable[bytes]) -> Headers:
