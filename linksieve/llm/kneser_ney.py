@@ -1,8 +1,8 @@
 """An interpolated modified Kneser-Ney language model (Chen and Goodman 1998), estimated from count tables.
 
-Words are numbered, and the numbers of an n-gram are packed into one 64-bit ``key``: shifting it gives the context,
-and masking it gives the shorter n-gram that it backs off to. Counting and smoothing are aggregates and joins on
-those keys. No context has more rows than the vocabulary has words, so no key is hot without bound.
+A word is known by a 63-bit hash, so there is no list of words to hold and the vocabulary may have any size. A count
+table has a column for each word of its n-grams. From these follow the hashed ``key`` of an n-gram, of its context and
+of the shorter n-gram that it backs off to. Counting and smoothing are aggregates and joins, with hot keys salted.
 
 The finished model is a table of one ``weight`` per n-gram: the log of what it adds to the probability of its last
 word, plus the log of its back-off as a context (Heafield et al. 2012). A text's log-probability is then just the sum
@@ -11,29 +11,26 @@ over its n-grams, which can be looked up in any order and on any machine.
 
 from __future__ import annotations
 
-import logging
 import math
+import operator
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import reduce
 from itertools import accumulate
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linksieve.llm.arrays import lists, offsets_of, owners, ranges
+from linksieve.llm.arrays import offsets_of, owners, ranges, runs
 from linksieve.llm.batches import map_batches, utf8
-from linksieve.llm.corpus import most_frequent
 from linksieve.llm.words import SPLIT_AT_BLANKS, Words
+from linksieve.operators.joins import join_lookup
 from linksieve.scratch import Workspace, workspace
 
-log = logging.getLogger(__name__)
-
-BEGIN, END, UNKNOWN, FIRST_WORD = 1, 2, 3, 4
+# Arbitrary numbers, which stand in for the hashes of the marks around a text.
+BEGIN, END = 0x6A09E667F3BCC908, 0x510E527FADE682D1
 # Weights are whole numbers of this many nats, so that their sums do not depend on the order of adding.
 WEIGHT_UNIT = 2.0**-24
 
@@ -42,73 +39,63 @@ _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 @dataclass(frozen=True)
 class NgramModel:
-    """The hashes of the ``vocabulary``, and ``weights`` with ``key``, ``weight`` and ``occurrences``.
+    """The ``weights`` of words and longer n-grams, with ``key``, ``weight`` and ``occurrences``.
 
-    Each predicted token also adds ``token_weight``, and each word outside the vocabulary ``unknown_weight``.
+    Each predicted token also adds ``token_weight``, which is all that a word outside the vocabulary gets.
     """
 
     order: int
-    vocabulary: Broadcast[pd.Index]
     weights: DataFrame
     token_weight: int
-    unknown_weight: int
 
     @classmethod
-    def fit(cls, trusted: DataFrame, order: int = 3, min_count: int = 2, max_words: int = 2**20) -> NgramModel:
+    def fit(cls, trusted: DataFrame, order: int = 3, min_count: int = 2) -> NgramModel:
         """Count every ``text`` of the table, as one sequence of words that white space separates, case kept.
 
-        The vocabulary is the words seen ``min_count`` times, or the most frequent of them if they are more than
-        ``max_words`` or than a key has room for, which is logged. The others count as one unknown word, whose
-        probability they share equally. Longer n-grams seen less than ``min_count`` times take part in all statistics,
-        and then leave their probability to the back-off; 1 keeps them all. Null and blank texts are ignored, repeats
-        count again, and without any text all words are equally likely.
+        The vocabulary is every word that is seen. Longer n-grams seen less than ``min_count`` times take part in all
+        statistics, and then leave their probability to the back-off; 1 keeps them all. Null and blank texts are
+        ignored, repeats count again, and without any text all words are equally likely.
         """
-        texts, context = trusted.select("text"), trusted.sparkSession.sparkContext
-        with workspace(trusted.sparkSession, "language-model") as space:
-            vocabulary, left_out = _vocabulary(texts, min_count, min(max_words, 2 ** _bits(order) - FIRST_WORD), space)
-            shared = context.broadcast(vocabulary)
+        names = _word_columns(order)
 
-            def count(batch: pa.Array) -> Iterator[pa.RecordBatch]:
-                _, keys = ngram_keys(Words.split(utf8(batch), SPLIT_AT_BLANKS), shared.value, order)
-                keys, counts = np.unique(keys[-1][keys[0] != BEGIN], return_counts=True)
-                yield pa.record_batch({"key": keys, "count": counts})
+        def count(batch: pa.Array) -> Iterator[pa.RecordBatch]:
+            _, words = _ngram_words(Words.split(utf8(batch), SPLIT_AT_BLANKS), order)
+            keys, predicted = _keys(words)[-1], np.flatnonzero(words[0] != BEGIN)
+            by_key = predicted[np.argsort(keys[predicted])]
+            firsts, counts = runs(keys[by_key])
+            yield pa.record_batch([*(column[by_key[firsts]] for column in words), counts], [*names, "count"])
 
-            levels = _discounted_levels(map_batches(texts, count, "key bigint, count bigint"), order, min_count, space)
-            weights = space.result(_weights(levels, order, len(vocabulary) + 2))
+        schema = ", ".join(f"{name} bigint" for name in (*names, "count"))
+        with workspace(trusted.sparkSession, "language-model") as space:
+            levels = _discounted_levels(map_batches(trusted.select("text"), count, schema), order, min_count, space)
+            # The end mark and the unknown word have a chance too.
+            tokens = levels[0].where(F.col(names[0]) != END).count() + 2
+            weights = space.result(_weights(levels, tokens))
         base = weights.where("key = 0").agg(F.sum("weight")).first()[0] or 0
-        token_weight = base - round(math.log(len(vocabulary) + 2) / WEIGHT_UNIT)
-        unknown_weight = -round(math.log(left_out + 1) / WEIGHT_UNIT)
-        return cls(order, shared, weights.where("key > 0"), token_weight, unknown_weight)
+        return cls(order, weights.where("key > 0"), base - round(math.log(tokens) / WEIGHT_UNIT))
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> NgramModel:
         """Open a model that :meth:`save` wrote."""
-        head = spark.read.parquet(f"{location}/head").toArrow()
-        vocabulary = spark.sparkContext.broadcast(pd.Index(head["vocabulary"][0].values.to_numpy()))
-        (constants,) = head.drop_columns("vocabulary").to_pylist()
-        return cls(vocabulary=vocabulary, weights=spark.read.parquet(f"{location}/weights"), **constants)
+        head = spark.read.parquet(f"{location}/head").first().asDict()
+        if "vocabulary" in head:
+            raise ValueError(f"The model in {location} has numbered words, not hashed ones; fit it again")
+        return cls(weights=spark.read.parquet(f"{location}/weights"), **head)
 
     def save(self, location: str) -> None:
         """Write the model as Parquet. Its head is written last, so only a complete model can be loaded."""
         self.weights.write.parquet(f"{location}/weights")
-        head = {name: [getattr(self, name)] for name in ("order", "token_weight", "unknown_weight")}
-        head["vocabulary"] = lists([len(self.vocabulary.value)], self.vocabulary.value.to_numpy())
+        head = {"order": [self.order], "token_weight": [self.token_weight]}
         self.weights.sparkSession.createDataFrame(pa.table(head)).write.parquet(f"{location}/head")
 
 
-def ngram_keys(words: Words, vocabulary: pd.Index, order: int) -> tuple[np.ndarray, list[np.ndarray]]:
+def ngram_keys(words: Words, order: int) -> tuple[np.ndarray, list[np.ndarray]]:
     """The text of each token, and for each n from 1 the key of the n-gram that ends with the token.
 
     The tokens of a text that has words are a begin mark, which stands for all before it, the words and an end mark.
     """
-    counts = np.where(words.counts > 0, words.counts + 2, 0)
-    starts = offsets_of(counts + order)[:-1] + order
-    tokens = np.full(counts.sum() + order * len(counts), BEGIN)
-    places = vocabulary.get_indexer(words.hashes.view(np.int64))
-    tokens[ranges(starts + 1, words.counts)] = np.where(places < 0, UNKNOWN, places + FIRST_WORD)
-    tokens[(starts + counts - 1)[counts > 0]] = END
-    ends = ranges(starts, counts)
-    return owners(counts), list(accumulate(tokens[ends - back] << (back * _bits(order)) for back in range(order)))
+    text, columns = _ngram_words(words, order)
+    return text, _keys(columns)
 
 
 def discounts(ngrams_by_count: Mapping[int, int]) -> tuple[float, ...]:
@@ -121,73 +108,78 @@ def discounts(ngrams_by_count: Mapping[int, int]) -> tuple[float, ...]:
     return amounts if min(amounts) > 0 else _FALLBACK_DISCOUNTS
 
 
-def _bits(order: int) -> int:
-    return 63 // max(order, 2)
-
-
-def _vocabulary(texts: DataFrame, min_count: int, max_words: int, space: Workspace) -> tuple[pd.Index, int]:
-    """The hashes of the frequent words, the most frequent first, and the number of other words."""
+def _ngram_words(words: Words, order: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The text of each token, and the hashes of the token itself, of the one before it, and so on."""
+    counts = np.where(words.counts > 0, words.counts + 2, 0)
+    starts = offsets_of(counts + order)[:-1] + order
+    tokens = np.full(counts.sum() + order * len(counts), BEGIN)
+    tokens[ranges(starts + 1, words.counts)] = (words.hashes >> np.uint64(1)).view(np.int64)
+    tokens[(starts + counts - 1)[counts > 0]] = END
+    ends = ranges(starts, counts)
+    return owners(counts), [tokens[ends - back] for back in range(order)]
 
-    def count(batch: pa.Array) -> Iterator[pa.RecordBatch]:
-        hashes, counts = np.unique(Words.split(utf8(batch), SPLIT_AT_BLANKS).hashes, return_counts=True)
-        yield pa.record_batch({"word": hashes.view(np.int64), "uses": counts})
 
-    words = map_batches(texts, count, "word bigint, uses bigint").groupBy("word").agg(F.sum("uses").alias("uses"))
-    words, is_frequent = space.step(words), F.col("uses") >= min_count
-    vocabulary = most_frequent(words.where(is_frequent), max_words)
-    distinct, frequent = words.agg(F.count("*"), F.count_if(is_frequent)).first()
-    if frequent > len(vocabulary):
-        log.warning("The vocabulary holds %d of %d frequent words; the rarer are unknown", len(vocabulary), frequent)
-    return vocabulary, distinct - len(vocabulary)
+def _word_columns(length: int) -> list[str]:
+    """The columns of an n-gram, from its last word backwards."""
+    return [f"word_{back}" for back in range(length)]
 
 
-def _context(order: int) -> Column:
-    return F.shiftright("key", _bits(order))
+def _keys(words: list[np.ndarray]) -> list[np.ndarray]:
+    """The keys of the last word, the last two, and so on. Shifting each hash by its place makes the order count."""
+    return list(accumulate((column >> back for back, column in enumerate(words)), operator.xor))
 
 
-def _suffix(order: int, length: int) -> Column:
-    return F.col("key").bitwiseAND(2 ** (_bits(order) * (length - 1)) - 1)
+def _key(names: list[str]) -> Column:
+    """The last of :func:`_keys` for the named columns, and 0 for none."""
+    shifted = (F.shiftright(name, back) for back, name in enumerate(names))
+    return reduce(lambda key, word: key.bitwiseXOR(word), shifted, F.lit(0).cast("bigint"))
 
 
 def _discounted_levels(sightings: DataFrame, order: int, min_count: int, space: Workspace) -> list[DataFrame]:
     """A result of :func:`_discount` for each length from 1. The full count tables are gone afterwards."""
-    counts = sightings.groupBy("key").agg(F.sum("count").alias("count")).withColumn("occurrences", F.col("count"))
-    levels = []
+    counts = sightings.groupBy(*_word_columns(order)).agg(F.sum("count").alias("count"))
+    counts, levels = counts.withColumn("occurrences", F.col("count")), []
     with workspace(sightings.sparkSession, "ngram-counts") as counting:
         for length in range(order, 0, -1):
-            counts = counting.step(counts.sortWithinPartitions("key"))
-            level = _discount(counts.withColumn("context", _context(order)), min_count if length > 1 else 1)
-            levels.insert(0, space.step(level))
+            names = _word_columns(length)
+            counts = counting.step(counts.sortWithinPartitions(*reversed(names)))
+            levels.insert(0, space.step(_discount(counts, names, min_count if length > 1 else 1)))
             # A shorter n-gram counts once for each word that it follows.
-            shorter = counts.groupBy(_suffix(order, length).alias("key"))
+            shorter = counts.groupBy(*names[:-1])
             counts = shorter.agg(F.count("*").alias("count"), F.sum("occurrences").alias("occurrences"))
     return levels
 
 
-def _weights(levels: list[DataFrame], order: int, tokens: int) -> DataFrame:
+def _weights(levels: list[DataFrame], tokens: int) -> DataFrame:
     """Interpolate each level with the one below, and the first with equal chances. Key 0 is the empty context."""
     parts, lower = [], None
     for length, discounted in enumerate(levels, start=1):
-        level = discounted.withColumn("suffix", _suffix(order, length))
-        level = level.withColumn("lower", F.lit(1 / tokens)) if lower is None else level.join(lower, "suffix")
+        names = _word_columns(length)
+        level = discounted.withColumns({"key": _key(names), "suffix": _key(names[:-1])}).drop(*names)
+        if lower is None:
+            level = level.withColumn("lower", F.lit(1 / tokens))
+        else:
+            level = join_lookup(level, lower, ["suffix"], "inner")
         backed_off = F.col("backoff") * F.col("lower")
         lower = level.select(F.col("key").alias("suffix"), (F.col("share") + backed_off).alias("lower"))
         parts.append(level.select("key", F.log1p(F.col("share") / backed_off).alias("nats"), "occurrences"))
-        parts.append(discounted.groupBy(_context(order)).agg(F.log(F.max("backoff")), F.lit(0)))
+        parts.append(discounted.groupBy(_key(names[1:]).alias("key")).agg(F.log(F.max("backoff")), F.lit(0)))
     weight = F.sum(F.rint(F.col("nats") / WEIGHT_UNIT).cast("bigint")).alias("weight")
     per_key = reduce(lambda one, other: one.union(other), parts).groupBy("key")
     return per_key.agg(weight, F.sum("occurrences").alias("occurrences")).sortWithinPartitions("key")
 
 
-def _discount(counts: DataFrame, min_count: int) -> DataFrame:
+def _discount(counts: DataFrame, names: list[str], min_count: int) -> DataFrame:
     """For the n-grams that stay: their discounted ``share`` of their context, and the ``backoff`` that is left."""
-    count = F.col("count")
+    counts, count = counts.withColumn("context", _key(names[1:])), F.col("count")
     once, twice, more = discounts(dict(counts.where(count <= 4).groupBy(count.alias("seen")).count().collect()))
     stays = F.col("occurrences") >= min_count
     mass = F.when(stays, count - F.when(count == 1, once).when(count == 2, twice).otherwise(more))
     contexts = counts.groupBy("context").agg(F.sum(count).alias("total"), F.sum(mass).alias("kept"))
-    return (
-        counts.where(stays)
-        .join(contexts.where(F.col("kept").isNotNull()), "context")
-        .select("key", "occurrences", (mass / F.col("total")).alias("share"), F.expr("1 - kept / total AS backoff"))
-    )
+    contexts = contexts.where(F.col("kept").isNotNull())
+    if len(names) == 1:
+        joined = counts.where(stays).crossJoin(F.broadcast(contexts.drop("context")))
+    else:
+        joined = join_lookup(counts.where(stays), contexts, ["context"], "inner")
+    share = (mass / F.col("total")).alias("share")
+    return joined.select(*names, "occurrences", share, F.expr("1 - kept / total AS backoff"))

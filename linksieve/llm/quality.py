@@ -3,7 +3,7 @@
 The model is a table that grows with its training text, so it is never broadcast. The n-grams of the documents and
 the rows of the model are dealt into the same shards and joined there. Two things of bounded size cut that shuffle:
 the weights of the most frequent n-grams are resident in every task, which also takes care of hot keys, and a bitmap
-of the model's keys holds back most n-grams that it does not have.
+of the model's keys holds back most n-grams that it does not have. Single words are n-grams like any other.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from linksieve.llm.arrays import bucket_of, mix
 from linksieve.llm.batches import map_batches, utf8
 from linksieve.llm.blocks import BLOCK_SCHEMA, Exchange
 from linksieve.llm.corpus import Corpus, least_count_among
-from linksieve.llm.kneser_ney import BEGIN, FIRST_WORD, UNKNOWN, WEIGHT_UNIT, NgramModel, ngram_keys
+from linksieve.llm.kneser_ney import WEIGHT_UNIT, NgramModel, ngram_keys
 from linksieve.llm.words import SPLIT_AT_BLANKS, Words
 from linksieve.operators.joins import join_lookup
 from linksieve.operators.sizing import fits_broadcast, text_bytes
@@ -76,12 +76,11 @@ def perplexities(corpus: Corpus, model: NgramModel, resident_ngrams: int = 2**19
     shards = _prime_from(max(corpus.buckets(_SHARD_TEXT_BYTES), math.ceil(ngrams / _SHARD_NGRAMS)))
     resident = _resident_part(corpus, model, ngrams, resident_ngrams)
     shared = corpus.rows.sparkSession.sparkContext.broadcast(tuple(resident))
-    vocabulary = model.vocabulary
     asking, dealing, answering = (Exchange.to(shards, columns) for columns in (4, 2, 3))
 
     def request(ids: pa.Array, texts: pa.Array) -> Iterator[pa.RecordBatch]:
         words = Words.split(utf8(texts), SPLIT_AT_BLANKS)
-        yield asking.pack(*_Resident(*shared.value).requests(ids.to_numpy(), words, vocabulary.value, shards))
+        yield asking.pack(*_Resident(*shared.value).requests(ids.to_numpy(), words, shards))
 
     def deal(keys: pa.Array, weights: pa.Array) -> Iterator[pa.RecordBatch]:
         yield dealing.pack(keys.to_numpy() % shards, (_within_shard(keys.to_numpy(), shards), weights.to_numpy()))
@@ -106,22 +105,20 @@ class _Resident(NamedTuple):
     """The part of a model that every task holds. Its size is bounded by settings, whatever the model's."""
 
     order: int
-    token_weights: np.ndarray
+    token_weight: int
     keys: pd.Index
     weights: np.ndarray
     bitmap: np.ndarray
     bitmap_bits: int
 
-    def requests(
-        self, ids: np.ndarray, words: Words, vocabulary: pd.Index, shards: int
-    ) -> tuple[np.ndarray, list[np.ndarray]]:
+    def requests(self, ids: np.ndarray, words: Words, shards: int) -> tuple[np.ndarray, list[np.ndarray]]:
         """The shards and the columns of the entries to send.
 
         There is a (key, doc_id, 0, 0) for each n-gram to look up, and a (0, doc_id, sum of the rest, words) per text.
         """
-        text, (tokens, *longer) = ngram_keys(words, vocabulary, self.order)
-        weights, asked, askers = self.token_weights[tokens].astype(np.int64), [np.zeros_like(ids)], [ids]
-        for keys in longer:
+        text, keys_by_length = ngram_keys(words, self.order)
+        weights, asked, askers = np.zeros(len(text), np.int64), [np.zeros_like(ids)], [ids]
+        for keys in keys_by_length:
             places = self.keys.get_indexer(keys)
             weights += self.weights[places]
             bit = keys % self.bitmap_bits
@@ -131,6 +128,7 @@ class _Resident(NamedTuple):
         keys, askers = np.concatenate(asked), np.concatenate(askers)
         sums, counts = np.zeros((2, len(keys)), np.int64)
         np.add.at(sums, text, weights)
+        sums[: len(ids)] += np.where(words.counts > 0, words.counts + 1, 0) * self.token_weight
         counts[: len(ids)] = words.counts
         order = np.argsort(keys)
         buckets = np.where(keys > 0, keys % shards, bucket_of(mix(askers), shards))
@@ -139,25 +137,20 @@ class _Resident(NamedTuple):
 
 
 def _resident_part(corpus: Corpus, model: NgramModel, ngrams: int, limit: int) -> _Resident:
-    """All single words, at most ``limit`` n-grams that are frequent in training, and those hot in the corpus."""
-    spark, order, vocabulary, key = corpus.rows.sparkSession, model.order, model.vocabulary, F.col("key")
+    """At most ``limit`` n-grams that are frequent in training, and those hot in the corpus."""
+    spark, order, key = corpus.rows.sparkSession, model.order, F.col("key")
 
     def keys_of(texts: list[bytes]) -> np.ndarray:
-        return np.concatenate(ngram_keys(Words.split(texts, SPLIT_AT_BLANKS), vocabulary.value, order)[1])
+        return np.concatenate(ngram_keys(Words.split(texts, SPLIT_AT_BLANKS), order)[1])
 
     hot = corpus.hot_keys(keys_of)
-    tokens = len(vocabulary.value) + FIRST_WORD
     least = least_count_among(model.weights, "occurrences", limit)
     marks = spark.createDataFrame(pa.table({"key": hot.to_numpy()})).withColumn("is_hot", F.lit(True))
     marked = model.weights.join(F.broadcast(marks), "key", "left")
-    chosen = marked.where((key < tokens) | (F.col("occurrences") >= least) | F.col("is_hot"))
+    chosen = marked.where((F.col("occurrences") >= least) | F.col("is_hot"))
     chosen = chosen.select("key", "weight").toArrow()
     weights = pd.Series(chosen["weight"].to_numpy(), chosen["key"].to_numpy())
-
-    token_weights = weights.reindex(np.arange(tokens), fill_value=0).to_numpy() + model.token_weight
-    token_weights[BEGIN] -= model.token_weight
-    token_weights[UNKNOWN] += model.unknown_weight
-    longer = weights.reindex(np.union1d(weights.index[weights.index >= tokens], hot), fill_value=0)
+    weights = weights.reindex(np.union1d(weights.index, hot), fill_value=0)
 
     bits = _prime_from(min(ngrams * _BITMAP_BITS_PER_KEY, _MAX_BITMAP_BITS))
     cells = model.weights.select(F.pmod(key, F.lit(bits)).cast("int").alias("bit"))
@@ -166,8 +159,7 @@ def _resident_part(corpus: Corpus, model: NgramModel, ngrams: int, limit: int) -
         cell, mask = (column.to_numpy() for column in space.step(cells.toDF("cell", "mask")).toArrow().columns)
     bitmap = np.zeros(bits // 64 + 1, np.int64)
     bitmap[cell] = mask
-    longer_weights = np.append(longer, 0).astype(np.int32)
-    return _Resident(order, token_weights.astype(np.int32), longer.index, longer_weights, bitmap, bits)
+    return _Resident(order, model.token_weight, weights.index, np.append(weights, 0).astype(np.int32), bitmap, bits)
 
 
 def _within_shard(keys: np.ndarray, shards: int) -> np.ndarray:
@@ -185,7 +177,7 @@ def _sum_by_document(ids: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
 
 
 def _prime_from(least: int) -> int:
-    """The first odd prime from a number on. Remainders by a prime spread packed keys evenly."""
+    """The first odd prime from a number on. Remainders by a prime spread keys evenly."""
     number = max(least, 3) | 1
     while any(number % divisor == 0 for divisor in range(3, math.isqrt(number) + 1, 2)):
         number += 2

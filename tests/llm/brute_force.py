@@ -103,9 +103,7 @@ class KneserNey:
     """The textbook recursion over dictionaries of counts."""
 
     def __init__(self, texts, order, min_count):
-        uses = Counter(word for text in texts for word in words_of(text))
-        self.order, self.vocabulary = order, {word for word, count in uses.items() if count >= min_count}
-        self.unknown_words = len(uses) - len(self.vocabulary) + 1
+        self.order, self.vocabulary = order, {word for text in texts for word in words_of(text)}
         counts = occurrences = Counter(gram for text in texts for gram in self.grams(text))
         self.shares, self.backoffs = {}, {}
         for length in range(order, 0, -1):
@@ -138,6 +136,5 @@ class KneserNey:
 
     def perplexity(self, text):
         grams = self.grams(text)
-        shared_by = [self.unknown_words if gram[-1] == "an unknown" else 1 for gram in grams]
-        nats = sum(math.log(self.probability(gram) / words) for gram, words in zip(grams, shared_by))
+        nats = sum(math.log(self.probability(gram)) for gram in grams)
         return math.exp(-nats / len(grams)) if grams else None

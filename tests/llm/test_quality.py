@@ -58,9 +58,15 @@ def test_empty_tables(spark):
     assert classify_quality(table(spark, [(1, "a b", "en")], DOCUMENTS), model).first().perplexity == pytest.approx(2)
 
 
-def test_a_full_vocabulary_is_reported(spark, caplog):
-    model = NgramModel.fit(table(spark, [(0, "a a a a b b b c c d")]), order=2, max_words=2)
-    assert len(model.vocabulary.value) == 2 and "holds 2 of 3 frequent words" in caplog.text
+def test_a_large_vocabulary_stays_whole_with_few_resident_words(spark):
+    # Six numbers for 1,500 words would not fit into 64 bits.
+    words = [f"v{number}" for number in range(1500)]
+    trusted = [*[" ".join(words[start : start + 30]) for start in range(0, 1500, 30)] * 2, "v0 v0 v0 v1 lonely"]
+    documents = list(enumerate(["v1499", "unseen", "v1 lonely", *trusted]))
+    model, plain = NgramModel.fit(table(spark, list(enumerate(trusted))), 6, 1), KneserNey(trusted, 6, 1)
+    found = dict(perplexities(Corpus.of(table(spark, documents)), model, resident_ngrams=3).drop("n_words").collect())
+    assert found == pytest.approx({doc_id: plain.perplexity(text) for doc_id, text in documents}, rel=1e-6)
+    assert found[0] < found[1]
 
 
 def test_only_good_documents_that_are_not_toxic_are_trusted(spark):
