@@ -76,6 +76,16 @@ def test_only_good_documents_that_are_not_toxic_are_trusted(spark):
     assert sorted(row.doc_id for row in trusted.collect()) == [0, 1]
 
 
+def test_query_scores_with_the_ngrams_seen_once(spark, tmp_path):
+    texts = zipf_texts(60, 2)
+    documents = table(spark, [(n, text, "en") for n, text in enumerate(texts)], DOCUMENTS)
+    labels = table(spark, [(n, int(n < 40), 0) for n in range(60)], "doc_id bigint, quality int, toxic int")
+    documents.write.parquet(str(tmp_path / "documents.parquet"))
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    found = dict(queries.perplexity_quality(spark, str(tmp_path)).select("doc_id", "perplexity").collect())
+    assert found == pytest.approx(dict(enumerate(map(KneserNey(texts[:40], 3, 1).perplexity, texts))), rel=1e-6)
+
+
 def test_query_keeps_good_documents_that_it_has_not_seen(spark, tmp_path):
     (tmp_path / "documents.parquet").symlink_to(f"{data_folder()}/documents.parquet")
     labels = queries.read_table(spark, data_folder(), "labels")
