@@ -22,7 +22,7 @@ class Rule(NamedTuple):
     pattern: str
 
 
-# Only a sentence that has one of these can be a licence sentence.
+# A sentence that has one of these is a legal sentence, even if no pattern knows it.
 LEGAL_TERMS = (
     "licen",
     "copyright",
@@ -44,7 +44,17 @@ LEGAL_TERMS = (
     "cc0",
 )
 
-_GRANT = r"(?:licensed|released|distributed|available|published|provided|covered|governed) (?:\w+ ){0,3}?(?:under|by)"
+_GRANT_VERBS = ("licensed", "released", "distributed", "available", "published", "provided", "covered", "governed")
+
+# Whatever one of the SENTENCES matches has a legal term, or a word that begins with one of these. Ordinary prose has
+# them too, so they only say where the patterns are worth trying.
+CUES = (
+    *_GRANT_VERBS,
+    *("apache", "bsd", "gnu", "gpl", "agpl", "lgpl", "gfdl", "mpl", "epl", "eupl", "cddl", "odbl", "cc"),
+    *("advertising", "commons", "domain", "endorse", "foundation", "mmc", "reserved"),
+)
+
+_GRANT = rf"(?:{'|'.join(_GRANT_VERBS)}) (?:\w+ ){{0,3}}?(?:under|by)"
 _LATER = r"(?=.{0,120}(?:or later|any later version))"
 
 _GNU_FAMILIES = {
@@ -137,8 +147,9 @@ SENTENCES = (
     Sentence("zlib-grant", r"permission is granted to anyone to use this software for any purpose"),
     Sentence("no-liability", r"in no event (?:shall|will) .{0,120}liable"),
     Sentence("unlicense-grant", r"free and unencumbered software released into the public domain"),
-    Sentence("apache:$1", r"apache (?:software )?(?:license )?(?:version |v ?)?([12]\.\d)\b"),
-    Sentence("apache:2.0", r"apache (?:software )?(?:license )?(?:version |v ?)?2\b"),
+    # Other versions are those of the web server.
+    Sentence("apache:$1", r"apache (?:software )?(?:license )?(?:version |v ?)?(1\.[01]|2\.0)\b(?!\.[1-9])"),
+    Sentence("apache:2.0", r"apache (?:software )?(?:license )?(?:version |v ?)?2\b(?!\.\d)"),
     Sentence("apache-compliance", r"may not use this file except in compliance with the license"),
     Sentence("apache-copy", r"may obtain a copy of the license"),
     Sentence("apache-warranty", r"distributed under the license is distributed on an as is basis"),

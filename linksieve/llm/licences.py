@@ -1,6 +1,6 @@
 """Recognising licences sentence by sentence (German, Manabe and Inoue 2010), with built-in expressions only.
 
-A text is cut into sentences, and those with a legal term are normalised and mapped to the identifiers of known
+A text is cut into sentences, and those with a legal term or a cue are normalised and mapped to the identifiers of known
 licence sentences. Ordered rules then match the sequence of identifiers. So line wrapping, comment marks, quotes and
 holders' names do not matter, while a missing or added clause does. Nothing is shuffled.
 """
@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from linksieve.functions.text import contains_any
 from linksieve.llm.batches import unused_name, with_columns
-from linksieve.llm.licence_rules import CATEGORIES, FALLBACK_RULES, LEGAL_TERMS, RULES, SENTENCES, Rule, Sentence
+from linksieve.llm.licence_rules import CATEGORIES, CUES, FALLBACK_RULES, LEGAL_TERMS, RULES, SENTENCES, Rule, Sentence
 from linksieve.operators.columns import name_at
 
 UNKNOWN = "unknown"
 
 _LEGAL_TERM = "(?i)" + "|".join(term.replace(" ", r"\s++") for term in LEGAL_TERMS)
+_CUE = f"(?<![a-z])(?:{'|'.join(CUES)})"
 _COMMENT_MARKS = r"(?m)^[ \t]*+(?:[/*#;%>]++|--)"
 # Such lines often have no full stop, and would run into the next sentence.
 _ONE_LINE_STATEMENTS = r"(?m)^[ \t]*+(?:(?i:copyright)[ \t]++(?:\([cC]\)|©|\d)|©).*+|SPDX-License-Identifier:.*+"
@@ -37,14 +38,21 @@ def scan_licences(
     lenient; it is 'unknown' if there are legal sentences but no known licence, and 'none' otherwise, as for a null
     or empty text. Where several patterns or rules fit, the first listed wins. Rows are judged one by one, in time
     linear in their length, so repeats and nulls in other columns pass through, and an empty table stays empty.
+    The cues cover only the built-in ``sentences``; with any others, every sentence of every text is read.
     """
     lowered = unused_name(documents, "lowered")
-    legal = F.filter(_sentences(F.col("text")), lambda sentence: sentence.rlike(_LEGAL_TERM))
+    has_own_patterns = not set(sentences) <= set(SENTENCES)
+
+    def has_cue(text: Column) -> Column:
+        return F.lit(True) if has_own_patterns else text.rlike(_CUE)
+
+    legal = F.filter(_sentences(F.col("text")), lambda one: one.rlike(_LEGAL_TERM) | has_cue(F.lower(one)))
     readings = F.transform(legal, lambda sentence: F.struct(sentence.alias("raw"), _normalize(sentence).alias("plain")))
     identifiers = F.transform(readings, lambda reading: _identify(reading["raw"], reading["plain"], sentences))
     # A term of two words may be wrapped, so a text is passed over only if it lacks even their longest word.
     hints = sorted({max(term.split(), key=len) if len(term) > 5 else term for term in LEGAL_TERMS})
-    found = F.when(contains_any(F.col(lowered), hints), identifiers).otherwise(F.array())
+    is_worth_reading = contains_any(F.col(lowered), hints) | has_cue(F.col(lowered))
+    found = F.when(is_worth_reading, F.array_compact(identifiers)).otherwise(F.array())
     rows = with_columns(documents.withColumn(lowered, F.lower("text")), {"sentence_ids": found}).drop(lowered)
 
     proven, has_sentences = _apply(rules, F.col("sentence_ids")), F.size("sentence_ids") > 0
@@ -77,14 +85,14 @@ def _normalize(sentence: Column) -> Column:
 
 
 def _identify(raw: Column, normalized: Column, sentences: Sequence[Sentence]) -> Column:
-    """The identifier of one sentence. That of an SPDX tag carries its expression, with '_' for spaces."""
+    """A sentence's identifier, null for plain prose. An SPDX tag's carries its expression, with '_' for spaces."""
     expression = F.translate(F.regexp_extract(raw, _SPDX_TAG, 1), " ", "_")
     tag = F.when(raw.rlike(_SPDX_TAG), F.concat(F.lit("spdx:"), expression))
     known = (
         F.when(normalized.rlike(rf"\b{pattern}"), F.regexp_replace(normalized, rf"\A.*?\b{pattern}.*+", identifier))
         for identifier, pattern in sentences
     )
-    return F.coalesce(tag, *known, F.lit(UNKNOWN))
+    return F.coalesce(tag, *known, F.when(raw.rlike(_LEGAL_TERM), UNKNOWN))
 
 
 def _apply(rules: Sequence[Rule], identifiers: Column) -> Column:
