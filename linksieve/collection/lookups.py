@@ -80,7 +80,7 @@ def _dns_probe(client: DnsClient, limits: Limits) -> Probe:
         question = {"domain": request["target"], "qname": request["qname"], "rtype": request["rtype"]}
         return [{**question, "rdata": rdata, **describe_failure(outcome.error)} for rdata in outcome.answer or [None]]
 
-    return Probe("dns_records", None, ask, record, dealt_by="target")
+    return Probe("dns_records", None, "domain", ask, record, dealt_by="target")
 
 
 def _whois_probe(client: WhoisClient, limits: Limits) -> Probe:
@@ -91,7 +91,7 @@ def _whois_probe(client: WhoisClient, limits: Limits) -> Probe:
         dates = outcome.answer._asdict() if outcome.answer else {}
         return [{"domain": request["target"], **dates, **describe_failure(outcome.error)}]
 
-    return Probe("whois_records", "lookup_id", ask, record)
+    return Probe("whois_records", "lookup_id", "domain", ask, record)
 
 
 def _tls_probe(client: TlsClient, limits: Limits) -> Probe:
@@ -107,4 +107,4 @@ def _tls_probe(client: TlsClient, limits: Limits) -> Probe:
         certificate = outcome.answer._asdict() if outcome.answer else {}
         return [{"host": host, "port": port, **certificate, **describe_failure(outcome.error, handshake=True)}]
 
-    return Probe("tls_handshakes", "handshake_id", ask, record)
+    return Probe("tls_handshakes", "handshake_id", "host || ':' || string(port)", ask, record)

@@ -46,7 +46,7 @@ def collect_responses(rows: DataFrame, client: HttpClient, logs: Tables, limits:
             }
         return [row]
 
-    return run_requests(requests, Probe("http_responses", "fetch_id", ask, record), logs, limits)
+    return run_requests(requests, Probe("http_responses", "fetch_id", "url", ask, record), logs, limits)
 
 
 def _body_text(body: bytes | str | None, max_bytes: int) -> str | None:

@@ -22,11 +22,11 @@ class Outcome(NamedTuple):
 
 
 def ask_all(requests: Iterable[dict], ask: Callable[[dict], Any], limits: Limits) -> Iterator[tuple[dict, Outcome]]:
-    """Each request with its outcome, with at most ``limits.in_flight`` calls open and at most one per ``lane``.
+    """Each request made and its outcome, with at most ``limits.in_flight`` calls open and at most one per ``lane``.
 
     A call that overruns the timeout is recorded as timed out, but keeps its slot and its lane until it returns.
-    One that never returns keeps them for good: once only such calls are left, the requests behind them are recorded
-    as timed out without being made, and the task ends.
+    One that never returns keeps them for good: once only such calls are left, they are recorded as timed out. The
+    requests behind them are not made and get no outcome, so they stay pending.
     """
     by_lane = defaultdict(list)
     for request in requests:
@@ -55,8 +55,6 @@ def ask_all(requests: Iterable[dict], ask: Callable[[dict], Any], limits: Limits
     now = datetime.now(UTC)
     for lane in busy.values():
         yield lane.pop(), Outcome(None, TimeoutError(), patience_s, now - timedelta(seconds=patience_s))
-    unsent = Outcome(None, TimeoutError("not sent, since an earlier call never returned"), 0.0, now)
-    yield from ((request, unsent) for lane in (*busy.values(), *idle) for request in lane)
 
 
 def _timed(ask: Callable[[dict], Any], request: dict, timeout_s: float) -> Outcome:

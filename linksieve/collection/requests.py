@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from linksieve.collection.clients import Limits
 from linksieve.collection.pool import Outcome, ask_all
-from linksieve.scratch import workspace
+from linksieve.scratch import Workspace, workspace
 from linksieve.session import shuffle_partitions
 from linksieve.sources import files
 from linksieve.sources.schemas import TABLE_SCHEMAS
@@ -35,10 +35,12 @@ class Probe:
     """One kind of request. ``ask`` calls the client for a request, and ``record`` turns the outcome into log rows.
 
     Requests that are equal in the column ``dealt_by`` go to one task. It must keep each lane and each target together.
+    ``logged_target`` is the SQL expression that gives a log row's target.
     """
 
     table: str
     id_column: str | None
+    logged_target: str
     ask: Callable[[dict], Any]
     record: Callable[[dict, Outcome], list[dict]]
     dealt_by: str = "lane"
@@ -62,7 +64,8 @@ def run_requests(requests: DataFrame, probe: Probe, logs: Tables, limits: Limits
 
     Requests with the same ``lane`` run one after another. Those with the same ``target`` are committed
     together and share ``observed_at``, the time at which one of them was made. Only a task that is
-    retried asks again, and its outcomes are still stored once.
+    retried asks again, and its outcomes are still stored once. Requests left behind a call that never
+    returns get no row, and further passes deal them out again until all are made.
     """
     spark, tasks = requests.sparkSession, shuffle_partitions(requests.sparkSession)
     if spark.conf.get("spark.speculation", "false") == "true":
@@ -72,14 +75,12 @@ def run_requests(requests: DataFrame, probe: Probe, logs: Tables, limits: Limits
     arrow_schema = to_arrow_schema(recorded)
 
     def make_requests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        outcomes = ask_all((request for batch in batches for request in batch.to_pylist()), probe.ask, limits)
+        outcomes = _ask_whole_targets([request for batch in batches for request in batch.to_pylist()], probe, limits)
         observed_at = {}
         while finished := list(islice(outcomes, limits.in_flight)):
             yield _record(probe, finished, observed_at, arrow_schema)
 
-    with workspace(spark, "requests") as space:
-        requests = space.step(requests)
-        total = requests.count()
+    def run_pass(requests: DataFrame, total: int, space: Workspace) -> None:
         commits = math.ceil(total / (tasks * limits.requests_per_task))
         requests = requests.withColumn("commit", F.pmod(F.xxhash64(F.lit("commit"), "target"), F.lit(commits or 1)))
         if commits > 1:
@@ -93,9 +94,31 @@ def run_requests(requests: DataFrame, probe: Probe, logs: Tables, limits: Limits
                 rows = rows.withColumn(probe.id_column, F.monotonically_increasing_id() + first_id)
             rows.select(*stored.names).write.mode("append").parquet(logs.location(probe.table))
             log.info("Stored part %d of %d of %d requests in %s", commit + 1, commits, total, probe.table)
+
+    with workspace(spark, "requests") as space:
+        requests = space.step(requests)
+        total = waiting = requests.count()
+        while waiting:
+            run_pass(requests, waiting, space)
+            logged = read_log(logs, probe.table).select(F.expr(probe.logged_target).alias("target")).distinct()
+            requests = space.step(requests.join(logged, "target", "left_anti"))
+            dealt, waiting = waiting, requests.count()
+            if waiting == dealt:
+                raise RuntimeError(f"{probe.table} shows none of the {dealt} requests that were just dealt out")
     return total
 
 
+def _ask_whole_targets(requests: list[dict], probe: Probe, limits: Limits) -> Iterator[tuple[dict, Outcome]]:
+    """The outcomes of all of a target's requests or of none, since one row in the log marks the target as done."""
+    while requests:
+        unsent, begun = {id(request): request for request in requests}, set()
+        for request, outcome in ask_all(requests, probe.ask, limits):
+            del unsent[id(request)]
+            begun.add(request["target"])
+            yield request, outcome
+        requests = [request for request in unsent.values() if request["target"] in begun]
+
+
 def _record(
     probe: Probe, finished: list[tuple[dict, Outcome]], observed_at: dict[str, datetime], schema: pa.Schema
 ) -> pa.RecordBatch:

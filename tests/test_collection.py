@@ -163,10 +163,43 @@ def test_a_call_that_never_returns_blocks_only_its_lane():
     requests = [{"lane": lane} for lane in ("stuck", "free") * 3]
     finished = list(ask_all(requests, ask, Limits(in_flight=2, timeout_s=0.5, give_up_s=1)))
     released.set()
-    assert len(finished) == 6 and Counter(asked) == {"stuck": 1, "free": 3}
+    assert Counter(request["lane"] for request, _ in finished) == Counter(asked) == {"stuck": 1, "free": 3}
     assert all(isinstance(outcome.error, TimeoutError) == (request["lane"] == "stuck") for request, outcome in finished)
 
 
+def test_requests_behind_a_hung_call_are_made_in_a_further_pass(spark, logs, journal):
+    note, noted = journal
+
+    def client(url, timeout_s, max_body_bytes):
+        note(url)
+        time.sleep(5 if len(noted()) in (1, 3) else 0)
+        return HttpAnswer(200)
+
+    urls, limits = [f"http://one.test/{number}" for number in range(6)], Limits(per_host=1, timeout_s=1, give_up_s=1)
+    assert collect_responses(url_list(spark, urls), client, logs, limits) == 6
+    stored = rows_of(logs.read("http_responses"))
+    assert sorted(noted()) == sorted(row["url"] for row in stored) == urls
+    assert Counter(row["error_kind"] for row in stored) == {"timeout": 2, None: 4}
+    assert len({row["fetch_id"] for row in stored}) == 6
+
+
+def test_a_hung_question_costs_no_domain_its_other_questions(spark, built, logs, journal):
+    note, noted = journal
+
+    def dns(qname, rtype, timeout_s):
+        note(f"{rtype} {qname}")
+        time.sleep(5 if rtype == "NS" else 0)
+        return []
+
+    rows = url_list(spark, [f"https://shop{number}.test" for number in range(9)])
+    clients = LookupClients(dns, lambda *_: None, lambda *_: None)
+    collect_domain_records(rows, built.suffixes, clients, logs, Limits(in_flight=1, timeout_s=1, give_up_s=1))
+    stored = rows_of(stored_observations(logs).dns_records)
+    assert len(noted()) == len(set(noted())) == 63
+    assert Counter(row["error_kind"] for row in stored) == {"timeout": 9, None: 54}
+    assert len({(row["domain"], row["observed_at"]) for row in stored}) == 9
+
+
 def test_each_fetch_has_its_own_time(spark, logs):
     def client(url, timeout_s, max_body_bytes):
         time.sleep(0.1)
