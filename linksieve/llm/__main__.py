@@ -21,6 +21,9 @@ _QUERIES = (
     queries.token_round_trip,
     queries.balanced_shards,
     queries.nearest_neighbours,
+    queries.exact_neighbours,
+    queries.whitened_embeddings,
+    queries.conversation_prefixes,
 )
 
 

@@ -8,15 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linksieve.llm.decontamination import find_contamination
+from linksieve.llm.exact_search import KdIndex
 from linksieve.llm.jaccard_join import near_duplicate_groups
 from linksieve.llm.kneser_ney import NgramModel
 from linksieve.llm.language_id import LanguageModel
 from linksieve.llm.licences import scan_licences
 from linksieve.llm.nearest_neighbours import VectorIndex
+from linksieve.llm.prefix_trie import PrefixTrie
 from linksieve.llm.quality import classify_quality, trusted_documents
 from linksieve.llm.sharding import assign_shards
 from linksieve.llm.substring_dedup import remove_repeated_passages
 from linksieve.llm.tokenization import Tokenizer, decode, encode
+from linksieve.llm.vector_shards import quantised
+from linksieve.llm.whitening import Whitening
 from linksieve.operators.sizing import spread
 from linksieve.sources.files import require_exists
 
@@ -41,6 +45,24 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return VectorIndex.build(embeddings).search(embeddings.where(F.col("vec_id") % 20 == 0), k=20)
 
 
+def exact_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, exactly the 20 others with the largest inner product in steps of 1/64."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", quantised("embedding", 64).alias("embedding"))
+    return KdIndex.build(vectors).search(vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding, in steps of a millionth, turned and scaled so that all have the identity as covariance."""
+    embeddings = spread(read_table(spark, data_dir, "embeddings"))
+    vectors = embeddings.select("vec_id", quantised("embedding", 10**6).alias("embedding"))
+    return Whitening.fit(vectors).transform(vectors).drop("embedding")
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sequence of turns that conversations begin with, and the tokens that sharing it would save."""
+    return PrefixTrie.build(read_table(spark, data_dir, "conversations")).nodes
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its words, how many lie in 13-word windows of an earlier document, and a digest of the rest."""
     cut = remove_repeated_passages(_texts(spark, data_dir), window_words=13)

@@ -99,6 +99,57 @@ def best_inner_products(vectors, query_ids, k):
     return results
 
 
+def exact_top_k(vectors, query_ids, k, measure="inner_product"):
+    """(query id, rank, id, score) for vectors of whole numbers, which meet only those of their own length."""
+
+    def score(one, other):
+        return sum(a * b if measure == "inner_product" else -((a - b) ** 2) for a, b in zip(one, other))
+
+    rows = []
+    for query in query_ids:
+        asked = vectors[query]
+        scored = [(-score(asked, own), n) for n, own in vectors.items() if n != query and len(own) == len(asked)]
+        rows += [(query, rank, n, -negated) for rank, (negated, n) in enumerate(sorted(scored)[:k], 1)]
+    return sorted(rows)
+
+
+def exact_covariance(vectors):
+    """The covariance of vectors of whole numbers from centred products, as fractions rounded once."""
+    matrix, count = np.array(vectors, object), len(vectors)
+    centred = count * matrix - matrix.sum(axis=0)
+    return (centred.T @ centred / count**3).astype(float)
+
+
+def prefix_trie(conversations):
+    """A row for each node of the trie of a mapping from conv_id to its list of (role, text)."""
+    members, children = defaultdict(list), defaultdict(set)
+    for conv_id, turns in sorted(conversations.items()):
+        node = None
+        members[node].append(conv_id)
+        for depth, turn in enumerate(turns, 1):
+            # A node is known by its depth, the least member of its parent and its last turn.
+            children[node].add(node := (depth, members[node][0], turn))
+            members[node].append(conv_id)
+    rows = {}
+    for node in sorted(members, key=lambda node: -node[0] if node else 0):
+        depth, parent_conv_id, (_, text) = node or (0, None, ("", ""))
+        own, below = members[node], [rows[child] for child in children[node]]
+        ends = [str(conv_id) for conv_id in own if len(conversations[conv_id]) == depth]
+        rows[node] = {
+            "conv_id": own[0],
+            "depth": depth,
+            "parent_conv_id": parent_conv_id,
+            "tokens": len(text.encode()),
+            "n_convs": len(own),
+            "n_ends": len(ends),
+            "n_children": len(below),
+            "n_leaves": sum(row["n_leaves"] for row in below) or 1,
+            "saved_tokens": (len(own) - 1) * len(text.encode()) + sum(row["saved_tokens"] for row in below),
+            "ends_sha256": sha256(",".join(ends)),
+        }
+    return list(rows.values())
+
+
 class KneserNey:
     """The textbook recursion over dictionaries of counts."""
 
