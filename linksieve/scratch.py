@@ -8,7 +8,7 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from urllib.parse import urlsplit
 
@@ -62,6 +62,11 @@ def store(rows: DataFrame, purpose: str, partition_by: str | None = None) -> Dat
     return _write_and_read(rows, new_folder(rows.sparkSession, purpose), partition_by)
 
 
+def without_shuffle_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """A ``with`` block in which each query frees its shuffle files as soon as it ends."""
+    return overridden(spark, _SHUFFLE_CLEANUP_SETTING, "true")
+
+
 @dataclass(frozen=True)
 class Workspace:
     """Where a job of several steps keeps its tables. A step's shuffle files go as soon as its table is written."""
@@ -70,12 +75,12 @@ class Workspace:
 
     def step(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Compute a table that only later steps of the job read."""
-        with overridden(rows.sparkSession, _SHUFFLE_CLEANUP_SETTING, "true"):
+        with without_shuffle_files(rows.sparkSession):
             return _write_and_read(rows, f"{self.folder}/{uuid.uuid4().hex}", partition_by)
 
     def result(self, rows: DataFrame) -> DataFrame:
         """Compute a table that outlives the job."""
-        with overridden(rows.sparkSession, _SHUFFLE_CLEANUP_SETTING, "true"):
+        with without_shuffle_files(rows.sparkSession):
             return _write_and_read(rows, f"{self.folder}-{uuid.uuid4().hex[:8]}")
 
 
