@@ -1,26 +1,29 @@
 """What collection expects of the clients that the caller supplies.
 
-A client is a picklable, thread-safe callable. It reports a failure by raising: ``TimeoutError``,
-``OSError`` and the ``ssl`` errors are recognised, and :class:`RequestFailed` can name any other kind.
+A client is a picklable callable, either thread-safe or ``async``. It runs in a child process of its task, and all
+asynchronous calls there share one event loop. It reports a failure by raising: ``TimeoutError``, ``OSError`` and the
+``ssl`` errors are recognised, and :class:`RequestFailed` can name any other kind.
 """
 
 from __future__ import annotations
 
 import ssl
-from collections.abc import Sequence
+from collections.abc import Awaitable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from typing import NamedTuple, Protocol
+from typing import NamedTuple, Protocol, TypeVar
 
 Pairs = Sequence[tuple[str, str]]
+Content = TypeVar("Content")
+Answer = Content | Awaitable[Content]
 
 
 @dataclass(frozen=True)
 class Limits:
     """``in_flight`` holds for each worker, and ``per_host`` for the whole cluster.
 
-    Results are committed about every ``requests_per_task`` requests of a task, which bounds what a
-    stop can lose. A call that is still open after ``give_up_s`` is taken never to return.
+    A call that overruns ``timeout_s`` is stored as a timeout and ended. Results are committed about every
+    ``requests_per_task`` requests of a task, which bounds what a stop can lose.
     """
 
     in_flight: int = 100
@@ -28,7 +31,6 @@ class Limits:
     timeout_s: float = 10.0
     max_body_bytes: int = 5 * 1024 * 1024
     requests_per_task: int = 50_000
-    give_up_s: float = 300.0
 
 
 class HttpAnswer(NamedTuple):
@@ -61,22 +63,22 @@ class Registration(NamedTuple):
 
 
 class HttpClient(Protocol):
-    def __call__(self, url: str, timeout_s: float, max_body_bytes: int) -> HttpAnswer:
+    def __call__(self, url: str, timeout_s: float, max_body_bytes: int) -> Answer[HttpAnswer]:
         """GET the URL, following redirects, without verifying certificates."""
 
 
 class DnsClient(Protocol):
-    def __call__(self, qname: str, rtype: str, timeout_s: float) -> Sequence[str]:
+    def __call__(self, qname: str, rtype: str, timeout_s: float) -> Answer[Sequence[str]]:
         """The answers to one question, as text; none if there is no such record."""
 
 
 class TlsClient(Protocol):
-    def __call__(self, host: str, port: int, timeout_s: float) -> Certificate:
+    def __call__(self, host: str, port: int, timeout_s: float) -> Answer[Certificate]:
         """Shake hands, verifying the certificate."""
 
 
 class WhoisClient(Protocol):
-    def __call__(self, domain: str, timeout_s: float) -> Registration:
+    def __call__(self, domain: str, timeout_s: float) -> Answer[Registration]:
         """Look up a registered domain."""
 
 

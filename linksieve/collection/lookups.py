@@ -8,8 +8,8 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linksieve.collection.caller import Outcome
 from linksieve.collection.clients import DnsClient, Limits, TlsClient, WhoisClient, describe_failure
-from linksieve.collection.pool import Outcome
 from linksieve.collection.requests import Probe, read_log, run_requests
 from linksieve.collection.targets import pending_probes, tls_target
 from linksieve.operators.columns import stacked
@@ -73,14 +73,15 @@ def lookup_outcomes(logs: Tables) -> DataFrame:
 
 
 def _dns_probe(client: DnsClient, limits: Limits) -> Probe:
-    def ask(request: dict) -> list[str]:
-        return list(client(request["qname"], request["rtype"], limits.timeout_s))
+    def ask(request: dict):
+        return client(request["qname"], request["rtype"], limits.timeout_s)
 
     def record(request: dict, outcome: Outcome) -> list[dict]:
         question = {"domain": request["target"], "qname": request["qname"], "rtype": request["rtype"]}
-        return [{**question, "rdata": rdata, **describe_failure(outcome.error)} for rdata in outcome.answer or [None]]
+        answers = list(outcome.answer or ()) or [None]
+        return [{**question, "rdata": rdata, **describe_failure(outcome.error)} for rdata in answers]
 
-    return Probe("dns_records", None, "domain", ask, record, dealt_by="target")
+    return Probe("dns_records", None, ask, record, dealt_by="target")
 
 
 def _whois_probe(client: WhoisClient, limits: Limits) -> Probe:
@@ -91,7 +92,7 @@ def _whois_probe(client: WhoisClient, limits: Limits) -> Probe:
         dates = outcome.answer._asdict() if outcome.answer else {}
         return [{"domain": request["target"], **dates, **describe_failure(outcome.error)}]
 
-    return Probe("whois_records", "lookup_id", "domain", ask, record)
+    return Probe("whois_records", "lookup_id", ask, record)
 
 
 def _tls_probe(client: TlsClient, limits: Limits) -> Probe:
@@ -107,4 +108,4 @@ def _tls_probe(client: TlsClient, limits: Limits) -> Probe:
         certificate = outcome.answer._asdict() if outcome.answer else {}
         return [{"host": host, "port": port, **certificate, **describe_failure(outcome.error, handshake=True)}]
 
-    return Probe("tls_handshakes", "handshake_id", "host || ':' || string(port)", ask, record)
+    return Probe("tls_handshakes", "handshake_id", ask, record)

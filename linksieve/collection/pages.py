@@ -7,8 +7,8 @@ import codecs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linksieve.collection.clients import HttpAnswer, HttpClient, Limits, describe_failure
-from linksieve.collection.pool import Outcome
+from linksieve.collection.caller import Outcome
+from linksieve.collection.clients import Answer, HttpAnswer, HttpClient, Limits, describe_failure
 from linksieve.collection.requests import Probe, read_log, run_requests
 from linksieve.collection.targets import request_url
 from linksieve.functions import text, urls
@@ -29,7 +29,7 @@ def collect_responses(rows: DataFrame, client: HttpClient, logs: Tables, limits:
     lane = F.xxhash64(urls.hostname(F.col("netloc")), F.pmod(F.xxhash64(url), F.lit(limits.per_host)))
     requests = located.select(url.alias("target"), "request_url", lane.alias("lane"))
 
-    def ask(request: dict) -> HttpAnswer:
+    def ask(request: dict) -> Answer[HttpAnswer]:
         return client(request["request_url"], limits.timeout_s, limits.max_body_bytes)
 
     def record(request: dict, outcome: Outcome) -> list[dict]:
@@ -46,7 +46,7 @@ def collect_responses(rows: DataFrame, client: HttpClient, logs: Tables, limits:
             }
         return [row]
 
-    return run_requests(requests, Probe("http_responses", "fetch_id", "url", ask, record), logs, limits)
+    return run_requests(requests, Probe("http_responses", "fetch_id", ask, record), logs, limits)
 
 
 def _body_text(body: bytes | str | None, max_bytes: int) -> str | None:

@@ -2,68 +2,115 @@
 
 from __future__ import annotations
 
+import math
 import time
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
-from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, wait
-from datetime import UTC, datetime, timedelta
-from typing import Any, NamedTuple
+from collections.abc import Iterable, Iterator
+from multiprocessing.connection import wait
+from typing import Any
 
-from linksieve.collection.clients import Limits
+from linksieve.collection.caller import Caller, Calls, Outcome
 
+# How long after its deadline a call may still report by itself, and how long a process may take to begin one.
+_GRACE_S = 0.25
+_START_S = 30.0
 
-class Outcome(NamedTuple):
-    """What came of a request: an answer, an error or both, the seconds it took and when it was made."""
 
-    answer: Any
-    error: Exception | None
-    elapsed_s: float
-    asked_at: datetime
+def ask_all(calls: Calls, in_flight: int) -> Iterator[tuple[dict, Any]]:
+    """Every request with its result, with at most ``in_flight`` calls open and at most one per ``lane``.
 
+    A call holds its slot and its lane for as long as it is really open. Once a call is overdue, its process gets no
+    further requests, and is ended as soon as all its other calls are over or overdue too. So no call outlives twice
+    its timeout by more than a moment, none is cut short for another's sake, and none outlives this iterator.
 
-def ask_all(requests: Iterable[dict], ask: Callable[[dict], Any], limits: Limits) -> Iterator[tuple[dict, Outcome]]:
-    """Each request made and its outcome, with at most ``limits.in_flight`` calls open and at most one per ``lane``.
-
-    A call that overruns the timeout is recorded as timed out, but keeps its slot and its lane until it returns.
-    One that never returns keeps them for good: once only such calls are left, they are recorded as timed out. The
-    requests behind them are not made and get no outcome, so they stay pending.
+    If a client brings its process down, the calls that were open there are made again, each in a process of its own,
+    and only the one that does it again is recorded as failed.
     """
-    by_lane = defaultdict(list)
-    for request in requests:
-        by_lane[request["lane"]].append(request)
-    # Lanes are taken from the end, so the longest start first. A lane's last request is its open one.
-    idle = sorted(by_lane.values(), key=len)
-    busy: dict[Future, list[dict]] = {}
-    patience_s = max(limits.give_up_s, limits.timeout_s)
-    threads = ThreadPoolExecutor(limits.in_flight)
+    pool = _Pool(calls, in_flight)
     try:
-        while idle or busy:
-            while idle and len(busy) < limits.in_flight:
-                lane = idle.pop()
-                busy[threads.submit(_timed, ask, lane[-1], limits.timeout_s)] = lane
-            returned = wait(busy, patience_s, FIRST_COMPLETED).done
-            if not returned:
-                break
-            for call in returned:
-                lane = busy.pop(call)
-                yield lane.pop(), call.result()
-                if lane:
-                    idle.append(lane)
+        while pool.fill():
+            yield from pool.finished()
     finally:
-        threads.shutdown(wait=False)
+        for caller in pool.callers:
+            caller.end()
 
-    now = datetime.now(UTC)
-    for lane in busy.values():
-        yield lane.pop(), Outcome(None, TimeoutError(), patience_s, now - timedelta(seconds=patience_s))
 
+class _Pool:
+    """A lane is a list of request numbers, of which the last is open or next."""
 
-def _timed(ask: Callable[[dict], Any], request: dict, timeout_s: float) -> Outcome:
-    asked_at, started = datetime.now(UTC), time.monotonic()
-    try:
-        answer, failure = ask(request), None
-    except Exception as error:
-        answer, failure = getattr(error, "partial_answer", None), error
-    elapsed_s = time.monotonic() - started
-    if elapsed_s > timeout_s:
-        answer, failure = None, TimeoutError()
-    return Outcome(answer, failure, elapsed_s, asked_at)
+    def __init__(self, calls: Calls, in_flight: int) -> None:
+        lanes = defaultdict(list)
+        for number, request in enumerate(calls.requests):
+            lanes[request["lane"]].append(number)
+        self._calls, self._in_flight = calls, in_flight
+        # Lanes are taken from the end, so the longest start first.
+        self._idle = sorted(lanes.values(), key=len)
+        self._busy: dict[int, list[int]] = {}
+        self._suspects: set[int] = set()
+        self._current: Caller | None = None
+        self.callers: list[Caller] = []
+
+    def fill(self) -> bool:
+        """Give each free slot the next request of an idle lane, and tell whether any call is open."""
+        if self._current and min(self._deadlines(self._current), default=math.inf) < time.monotonic():
+            self._current = None
+        while self._idle and len(self._busy) < self._in_flight:
+            lane = self._idle.pop()
+            self._busy[lane[-1]] = lane
+            if lane[-1] in self._suspects:
+                self._start().order(lane[-1])
+            else:
+                self._current = self._current or self._start()
+                self._current.order(lane[-1])
+        return bool(self._busy)
+
+    def finished(self) -> list[tuple[dict, Any]]:
+        """Wait for a report or a deadline, and give the requests that are then over."""
+        results, next_deadline = [], min(map(self._last_deadline, self.callers))
+        reporting = wait(self.callers, max(next_deadline - time.monotonic(), _GRACE_S / 5))
+        for caller in list(self.callers):
+            if caller in reporting:
+                results += caller.results()
+            if caller.has_died or (caller not in reporting and self._last_deadline(caller) < time.monotonic()):
+                results += self._end(caller)
+        for number, _ in results:
+            self._busy[number].pop()
+            self._release([number])
+        return [(self._calls.requests[number], result) for number, result in results]
+
+    def _start(self) -> Caller:
+        self.callers.append(Caller(self._calls))
+        return self.callers[-1]
+
+    def _deadlines(self, caller: Caller) -> list[float]:
+        begun = [started + self._calls.timeout_s + _GRACE_S for started in caller.open.values() if started is not None]
+        return begun or [caller.last_ordered + _START_S] * bool(caller.open)
+
+    def _last_deadline(self, caller: Caller) -> float:
+        """When a process is of no more use."""
+        return max(self._deadlines(caller), default=math.inf if caller is self._current else 0)
+
+    def _end(self, caller: Caller) -> list[tuple[int, Any]]:
+        """End a process. Its overdue calls time out, and the others go back to their lanes."""
+        self.callers.remove(caller)
+        self._current = None if caller is self._current else self._current
+        is_broken = caller.has_died or not any(caller.open.values())
+        results, again = caller.end(), []
+        for number, started in caller.open.items():
+            if started is None and is_broken and number in self._suspects:
+                raise RuntimeError("A process for making requests could not begin one")
+            if started is not None and started + self._calls.timeout_s < time.monotonic():
+                error = TimeoutError()
+            elif started is not None and number in self._suspects:
+                error = RuntimeError("the client ended its process")
+            else:
+                again.append(number)
+                continue
+            outcome = Outcome.since(started, None, error)
+            results.append((number, self._calls.record(self._calls.requests[number], outcome)))
+        self._suspects.update(again if is_broken else ())
+        self._release(again)
+        return results
+
+    def _release(self, numbers: Iterable[int]) -> None:
+        self._idle += filter(None, map(self._busy.pop, numbers))

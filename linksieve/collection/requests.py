@@ -5,8 +5,10 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Callable, Iterator
+from contextlib import closing
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 from itertools import islice
 from typing import Any
 
@@ -16,9 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from linksieve.collection.caller import Calls, Outcome
 from linksieve.collection.clients import Limits
-from linksieve.collection.pool import Outcome, ask_all
-from linksieve.scratch import Workspace, workspace
+from linksieve.collection.pool import ask_all
+from linksieve.scratch import workspace
 from linksieve.session import shuffle_partitions
 from linksieve.sources import files
 from linksieve.sources.schemas import TABLE_SCHEMAS
@@ -35,12 +38,10 @@ class Probe:
     """One kind of request. ``ask`` calls the client for a request, and ``record`` turns the outcome into log rows.
 
     Requests that are equal in the column ``dealt_by`` go to one task. It must keep each lane and each target together.
-    ``logged_target`` is the SQL expression that gives a log row's target.
     """
 
     table: str
     id_column: str | None
-    logged_target: str
     ask: Callable[[dict], Any]
     record: Callable[[dict, Outcome], list[dict]]
     dealt_by: str = "lane"
@@ -63,29 +64,24 @@ def run_requests(requests: DataFrame, probe: Probe, logs: Tables, limits: Limits
     """Make every request once, append the outcomes to the probe's log and return the number of requests.
 
     Requests with the same ``lane`` run one after another. Those with the same ``target`` are committed
-    together and share ``observed_at``, the time at which one of them was made. Only a task that is
-    retried asks again, and its outcomes are still stored once. Requests left behind a call that never
-    returns get no row, and further passes deal them out again until all are made.
+    together and share ``observed_at``, the time at which one of them was made. A task that is retried asks
+    again, and its outcomes are still stored once. No call outlives its task, so the limits hold across commits.
     """
     spark, tasks = requests.sparkSession, shuffle_partitions(requests.sparkSession)
     if spark.conf.get("spark.speculation", "false") == "true":
         log.warning("spark.speculation is on, so slow tasks will repeat their requests")
     stored = StructType.fromDDL(log_schema(probe.table))
     recorded = StructType([field for field in stored if field.name != probe.id_column])
-    arrow_schema = to_arrow_schema(recorded)
+    make_requests = partial(_make_requests, probe, limits, to_arrow_schema(recorded))
 
-    def make_requests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        outcomes = _ask_whole_targets([request for batch in batches for request in batch.to_pylist()], probe, limits)
-        observed_at = {}
-        while finished := list(islice(outcomes, limits.in_flight)):
-            yield _record(probe, finished, observed_at, arrow_schema)
-
-    def run_pass(requests: DataFrame, total: int, space: Workspace) -> None:
+    with workspace(spark, "requests") as space:
+        requests = space.step(requests)
+        total = requests.count()
         commits = math.ceil(total / (tasks * limits.requests_per_task))
         requests = requests.withColumn("commit", F.pmod(F.xxhash64(F.lit("commit"), "target"), F.lit(commits or 1)))
         if commits > 1:
             requests = space.step(requests, partition_by="commit")
-        last_id = probe.id_column and read_log(logs, probe.table).agg(F.max(probe.id_column)).first()[0]
+        last_id = commits and probe.id_column and read_log(logs, probe.table).agg(F.max(probe.id_column)).first()[0]
         for commit in range(commits):
             share = requests.where(F.col("commit") == commit)
             rows = share.repartition(tasks, probe.dealt_by).mapInArrow(make_requests, recorded)
@@ -94,45 +90,38 @@ def run_requests(requests: DataFrame, probe: Probe, logs: Tables, limits: Limits
                 rows = rows.withColumn(probe.id_column, F.monotonically_increasing_id() + first_id)
             rows.select(*stored.names).write.mode("append").parquet(logs.location(probe.table))
             log.info("Stored part %d of %d of %d requests in %s", commit + 1, commits, total, probe.table)
-
-    with workspace(spark, "requests") as space:
-        requests = space.step(requests)
-        total = waiting = requests.count()
-        while waiting:
-            run_pass(requests, waiting, space)
-            logged = read_log(logs, probe.table).select(F.expr(probe.logged_target).alias("target")).distinct()
-            requests = space.step(requests.join(logged, "target", "left_anti"))
-            dealt, waiting = waiting, requests.count()
-            if waiting == dealt:
-                raise RuntimeError(f"{probe.table} shows none of the {dealt} requests that were just dealt out")
     return total
 
 
-def _ask_whole_targets(requests: list[dict], probe: Probe, limits: Limits) -> Iterator[tuple[dict, Outcome]]:
-    """The outcomes of all of a target's requests or of none, since one row in the log marks the target as done."""
-    while requests:
-        unsent, begun = {id(request): request for request in requests}, set()
-        for request, outcome in ask_all(requests, probe.ask, limits):
-            del unsent[id(request)]
-            begun.add(request["target"])
-            yield request, outcome
-        requests = [request for request in unsent.values() if request["target"] in begun]
+def _make_requests(
+    probe: Probe, limits: Limits, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The log rows of one task's requests."""
+    requests = [request for batch in batches for request in batch.to_pylist()]
 
+    def record(request: dict, outcome: Outcome) -> list[dict]:
+        return [row | {"observed_at": outcome.asked_at} for row in probe.record(request, outcome)]
 
-def _record(
-    probe: Probe, finished: list[tuple[dict, Outcome]], observed_at: dict[str, datetime], schema: pa.Schema
-) -> pa.RecordBatch:
-    """The log rows of some requests. An answer that does not fit the log is a failure of that request only."""
+    observed_at = {}
+    with closing(ask_all(Calls(requests, probe.ask, record, limits.timeout_s), limits.in_flight)) as results:
+        while finished := list(islice(results, limits.in_flight)):
+            yield _as_batch(probe, finished, observed_at, schema)
 
-    def rows(request: dict, outcome: Outcome) -> list[dict]:
-        stamp = {"observed_at": observed_at.setdefault(request["target"], outcome.asked_at)}
-        return [row | stamp for row in probe.record(request, outcome)]
 
+def _as_batch(
+    probe: Probe, finished: list[tuple[dict, list[dict]]], observed_at: dict[str, datetime], schema: pa.Schema
+) -> pa.RecordBatch:
+    """The rows of some requests. An answer that does not fit the log is a failure of that request only."""
+    stamped = [
+        row | {"observed_at": observed_at.setdefault(request["target"], row["observed_at"])}
+        for request, rows in finished
+        for row in rows
+    ]
     try:
-        return pa.RecordBatch.from_pylist([row for result in finished for row in rows(*result)], schema)
+        return pa.RecordBatch.from_pylist(stamped, schema)
     except (ValueError, TypeError, AttributeError, OverflowError) as error:
         if len(finished) > 1:
-            return pa.concat_batches([_record(probe, [result], observed_at, schema) for result in finished])
-        ((request, outcome),) = finished
-        failure = outcome._replace(answer=None, error=ValueError(f"unusable answer: {error!a}"))
-        return pa.RecordBatch.from_pylist(rows(request, failure), schema)
+            return pa.concat_batches([_as_batch(probe, [result], observed_at, schema) for result in finished])
+        request, asked_at = finished[0][0], stamped[0]["observed_at"]
+        rows = probe.record(request, Outcome(None, ValueError(f"unusable answer: {error!a}"), None, asked_at))
+        return pa.RecordBatch.from_pylist([row | {"observed_at": asked_at} for row in rows], schema)

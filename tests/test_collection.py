@@ -1,16 +1,24 @@
 """Collection through made-up clients: each target is asked once, within the limits, and failures become rows."""
 
+import asyncio
+import fcntl
+import multiprocessing
 import os
 import re
+import signal
 import ssl
+import sys
 import threading
 import time
 from collections import Counter
+from contextlib import suppress
 from datetime import datetime
-from itertools import accumulate, pairwise
+from itertools import count, pairwise
+from pathlib import Path
 
 import pytest
 
+from linksieve.collection.caller import Calls
 from linksieve.collection.clients import Certificate, HttpAnswer, Limits, Registration, RequestFailed
 from linksieve.collection.lookups import LookupClients, collect_domain_records, lookup_outcomes, stored_observations
 from linksieve.collection.pages import collect_responses
@@ -115,89 +123,170 @@ def test_the_limit_per_host_holds_across_tasks(spark, logs, journal):
     assert max(sum(changes[:end]) for end in range(len(changes))) in (1, 2, 3) and len(changes) == 180
 
 
+def outcomes_of(requests, ask, in_flight, timeout_s=10):
+    return list(ask_all(Calls(requests, ask, lambda _, outcome: outcome, timeout_s), in_flight))
+
+
+def is_running(pid):
+    try:
+        return Path(f"/proc/{pid}/stat").read_text().rpartition(") ")[2][0] != "Z"
+    except (FileNotFoundError, ProcessLookupError):
+        return False
+
+
+@pytest.fixture
+def take_slot(tmp_path):
+    """A function that holds the first free slot of a name until its process ends, and gives the slot's number.
+
+    The operating system frees the slots, so they count the calls that are really open.
+    """
+
+    def take_slot(name):
+        for number in count(1):
+            slot = os.open(tmp_path / f"slot-{name}-{number}", os.O_CREAT | os.O_WRONLY)
+            try:
+                fcntl.flock(slot, fcntl.LOCK_EX | fcntl.LOCK_NB)
+                return number
+            except BlockingIOError:
+                os.close(slot)
+
+    return take_slot
+
+
 def test_a_task_keeps_to_its_limit_in_flight():
-    lock, in_flight, peak = threading.Lock(), Counter(), Counter()
+    lock, in_flight = threading.Lock(), Counter()
 
     def ask(request):
         with lock:
             in_flight.update(["all", request["lane"]])
-            peak.update(in_flight - peak)
+            seen = in_flight["all"], in_flight[request["lane"]]
         time.sleep(0.01)
         with lock:
             in_flight.subtract(["all", request["lane"]])
+        return seen
 
-    requests = [{"lane": number % 25, "number": number} for number in range(300)]
-    finished = list(ask_all(requests, ask, Limits(in_flight=10)))
+    finished = outcomes_of([{"lane": number % 25, "number": number} for number in range(300)], ask, in_flight=10)
     assert sorted(request["number"] for request, _ in finished) == list(range(300))
-    assert 1 < peak.pop("all") <= 10 and set(peak.values()) == {1}
+    in_all, in_lane = zip(*(outcome.answer for _, outcome in finished))
+    assert 1 < max(in_all) <= 10 and set(in_lane) == {1}
 
 
-def test_a_client_that_overruns_its_timeout_stays_within_the_limits(spark, logs, journal):
+def test_a_client_that_never_returns_stays_within_the_limits(spark, logs, journal, take_slot):
     note, noted = journal
 
     def client(url, timeout_s, max_body_bytes):
-        place = f"{url.split('/')[2]} {os.getpid()}"
-        note(f"1 {place}")
-        time.sleep(10 * timeout_s)
-        note(f"-1 {place}")
-        return HttpAnswer(200)
+        note(f"{url} {take_slot(url.split('/')[2])} {take_slot(os.getppid())} {os.getpid()}")
+        threading.Event().wait()
+
+    urls = [f"http://hot.test/{number}" for number in range(80)] + [f"http://site{n}.test/" for n in range(1900)]
+    # The requests take two commits, so the limits must hold from one task to the next.
+    collect_responses(url_list(spark, urls), client, logs, Limits(timeout_s=1, requests_per_task=130))
+    asked, at_host, in_worker, processes = zip(*map(str.split, noted()))
+    assert max(map(int, at_host)) <= 20 < max(map(int, in_worker)) <= 100 and not any(map(is_running, set(processes)))
+    stored = rows_of(logs.read("http_responses"))
+    assert sorted(asked) == sorted(row["url"] for row in stored) == sorted(urls)
+    assert {row["error_kind"] for row in stored} == {"timeout"}
+
+
+def test_a_hung_call_is_ended_without_harm_to_those_beside_or_behind_it(journal):
+    note, noted = journal
+
+    def ask(request):
+        note(request["number"])
+        time.sleep(request["seconds"])
+        return os.getpid()
+
+    seconds = [("stuck", 0), ("stuck", 0), ("stuck", 600), ("late", 1.1), *[("slow", 0.6)] * 4]
+    requests = [{"number": number, "lane": lane, "seconds": own} for number, (lane, own) in enumerate(seconds)]
+    finished = {request["number"]: outcome for request, outcome in outcomes_of(requests, ask, 3, timeout_s=1)}
+    assert sorted(map(int, noted())) == sorted(finished) == list(range(8))
+    assert [number for number in range(8) if finished[number].error] == [2, 3] and finished[2].elapsed_s < 3
+    assert not any(is_running(outcome.answer) for outcome in finished.values())
+
+
+def test_an_asynchronous_call_is_cancelled_at_its_deadline(journal):
+    note, noted = journal
 
-    urls = [f"hot.test/{number}" for number in range(200)] + [f"site{number}.test/" for number in range(2000)]
-    collect_responses(url_list(spark, urls), client, logs, Limits(timeout_s=0.03))
-    events = [line.split() for line in noted()]
+    async def ask(request):
+        try:
+            await asyncio.sleep(request["seconds"])
+        finally:
+            note(os.getpid())
+        return "answered"
+
+    finished = outcomes_of([{"lane": 0, "seconds": seconds} for seconds in (0, 600, 0)], ask, 1, timeout_s=0.3)
+    assert [(outcome.answer, type(outcome.error)) for _, outcome in finished][:2] == [
+        ("answered", type(None)),
+        (None, TimeoutError),
+    ]
+    assert len(noted()) == 3 and len(set(noted())) == 1
 
-    def most_open(name):
-        return max(accumulate(int(event[0]) for event in events if name in event[1:]))
 
-    assert most_open("hot.test") <= 20 < max(map(most_open, {event[2] for event in events})) <= 100
-    assert Counter(row["error_kind"] for row in rows_of(logs.read("http_responses"))) == {"timeout": 2200}
+def test_a_call_that_resists_cancelling_or_holds_the_interpreter_is_ended():
+    async def stubborn(request):
+        while True:
+            with suppress(asyncio.CancelledError):
+                await asyncio.sleep(600)
 
+    for ask in (stubborn, lambda _: sum(range(10**13))):
+        finished = outcomes_of([{"lane": lane} for lane in range(3)], ask, 3, timeout_s=0.2)
+        assert [type(outcome.error) for _, outcome in finished] == [TimeoutError] * 3
 
-def test_a_call_that_never_returns_blocks_only_its_lane():
-    released, asked = threading.Event(), []
 
+def test_a_client_that_ends_its_process_fails_only_its_own_request():
     def ask(request):
-        asked.append(request["lane"])
-        return request["lane"] == "stuck" and released.wait()
+        time.sleep(0.1)
+        return {0: lambda: os._exit(1), 1: sys.exit, 2: threading.Lock}.get(request["lane"], str)()
 
-    requests = [{"lane": lane} for lane in ("stuck", "free") * 3]
-    finished = list(ask_all(requests, ask, Limits(in_flight=2, timeout_s=0.5, give_up_s=1)))
-    released.set()
-    assert Counter(request["lane"] for request, _ in finished) == Counter(asked) == {"stuck": 1, "free": 3}
-    assert all(isinstance(outcome.error, TimeoutError) == (request["lane"] == "stuck") for request, outcome in finished)
+    finished = outcomes_of([{"lane": lane} for lane in range(9)], ask, in_flight=5)
+    failures = {request["lane"]: type(outcome.error) for request, outcome in finished if outcome.error}
+    assert len(finished) == 9 and failures == {0: RuntimeError, 1: SystemExit, 2: ValueError}
 
 
-def test_requests_behind_a_hung_call_are_made_in_a_further_pass(spark, logs, journal):
+def test_no_call_outlives_a_task_that_is_stopped_or_killed(journal):
     note, noted = journal
 
-    def client(url, timeout_s, max_body_bytes):
-        note(url)
-        time.sleep(5 if len(noted()) in (1, 3) else 0)
-        return HttpAnswer(200)
+    def ask(request):
+        note(os.getpid())
+        time.sleep(request["lane"])
 
-    urls, limits = [f"http://one.test/{number}" for number in range(6)], Limits(per_host=1, timeout_s=1, give_up_s=1)
-    assert collect_responses(url_list(spark, urls), client, logs, limits) == 6
-    stored = rows_of(logs.read("http_responses"))
-    assert sorted(noted()) == sorted(row["url"] for row in stored) == urls
-    assert Counter(row["error_kind"] for row in stored) == {"timeout": 2, None: 4}
-    assert len({row["fetch_id"] for row in stored}) == 6
+    calls = Calls([{"lane": 0}, {"lane": 600}], ask, lambda *_: None, timeout_s=600)
+    next(results := ask_all(calls, 2))
+    results.close()
+    assert not is_running(noted()[0])
 
+    def killed_task():
+        for _ in ask_all(calls, 2):
+            os.kill(os.getpid(), signal.SIGKILL)
 
-def test_a_hung_question_costs_no_domain_its_other_questions(spark, built, logs, journal):
+    (task := multiprocessing.get_context("fork").Process(target=killed_task)).start()
+    task.join()
+    time.sleep(1)
+    assert noted()[-1] != noted()[0] and not is_running(noted()[-1])
+
+
+def test_hung_lookups_keep_to_the_limit_and_cost_no_domain_a_question(spark, built, logs, journal, take_slot):
     note, noted = journal
 
+    def hang(question):
+        note(f"{take_slot(os.getppid())} {question}")
+        threading.Event().wait()
+
     def dns(qname, rtype, timeout_s):
-        note(f"{rtype} {qname}")
-        time.sleep(5 if rtype == "NS" else 0)
-        return []
-
-    rows = url_list(spark, [f"https://shop{number}.test" for number in range(9)])
-    clients = LookupClients(dns, lambda *_: None, lambda *_: None)
-    collect_domain_records(rows, built.suffixes, clients, logs, Limits(in_flight=1, timeout_s=1, give_up_s=1))
-    stored = rows_of(stored_observations(logs).dns_records)
-    assert len(noted()) == len(set(noted())) == 63
-    assert Counter(row["error_kind"] for row in stored) == {"timeout": 9, None: 54}
-    assert len({(row["domain"], row["observed_at"]) for row in stored}) == 9
+        return hang(f"{rtype} {qname}") if rtype in ("NS", "MX") else note(f"0 {rtype} {qname}")
+
+    async def tls(host, port, timeout_s):
+        note(f"0 tls {host}")
+        return Certificate(None, None, None)
+
+    rows = url_list(spark, [f"https://shop{number}.test" for number in range(40)])
+    clients = LookupClients(dns, lambda domain, _: hang(f"whois {domain}"), tls)
+    limits = Limits(in_flight=4, timeout_s=0.5, requests_per_task=20)
+    collect_domain_records(rows, built.suffixes, clients, logs, limits)
+    in_worker, questions = zip(*(line.split(maxsplit=1) for line in noted()))
+    assert len(questions) == len(set(questions)) == 40 * 9 and max(map(int, in_worker)) == 4
+    assert dict(lookup_outcomes(logs).groupBy("outcome").count().collect()) == {"timeout": 40 * 3, "answered": 40 * 6}
+    assert stored_observations(logs).dns_records.select("domain", "observed_at").distinct().count() == 40
 
 
 def test_each_fetch_has_its_own_time(spark, logs):
