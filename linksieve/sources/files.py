@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,12 @@ def require_exists(spark: SparkSession, location: str) -> None:
         raise InputError(f"Input not found: {location}")
 
 
+def touch(spark: SparkSession, location: str) -> None:
+    """Make an empty file."""
+    file_system, path = hadoop_path(spark, location)
+    file_system.createNewFile(path)
+
+
 def list_folder(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder, fetched from the JVM in one piece; none if the folder does not exist."""
     file_system, path = hadoop_path(spark, folder)
@@ -43,6 +51,11 @@ def entry_name(spark: SparkSession, folder: str, file_path: Column) -> Column:
     return F.substring_index(F.substr(file_path, F.lit(len(prefix) + 2)), "/", 1)
 
 
+def literal(path: str) -> str:
+    """A file's path in a form that Spark does not take for a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def stem(location: str) -> str:
     """The last part of a location without its ``.csv`` or ``.parquet`` ending."""
     return location.rstrip("/").rpartition("/")[2].removesuffix(".csv").removesuffix(".parquet")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -34,7 +33,7 @@ CSV_DIALECT = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
-# Set this to true if no field of any CSV input holds a line break. Spark can then split a file among tasks.
+# Set this to true if no field of any CSV input holds a line break. It spares the pass that would find that out.
 ONE_RECORD_PER_LINE_SETTING = "spark.linksieve.csv.oneRecordPerLine"
 
 # What spreadsheets and data-frame libraries write for a missing value.
@@ -50,6 +49,13 @@ LIST_COLUMN_TYPES = {
     "modified_at": "timestamp",
 }
 
+# A line that closes every quoted field that it opens. A quote inside an unquoted field opens nothing.
+_FIELD = r'(?:"(?:[^"\r]++|"")*+"|[^",\r][^,\r]*+)?+'
+_WHOLE_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\r?\z"
+# Spark's line-wise reader would skip such a line.
+_ONLY_BLANKS = r"\A(?!\r\z)[\x00-\x20]++\z"
+_UNSPLITTABLE_CODECS = (".gz", ".deflate", ".lz4", ".snappy", ".zst")
+
 _WEB_SCHEMES = ("http://", "https://", "ftp://", "sftp://")
 
 
@@ -85,23 +91,38 @@ def scan_url_table(
 
     Nothing is inferred from the data: columns named in ``types`` get that type, with null for a
     value that does not fit. Invalid UTF-8 in a CSV file is replaced and never stops the read.
+    Many tasks parse one CSV file, unless :func:`records_span_lines`.
     """
-    return _prepared(_scan(spark, location, required), is_csv(location), types)
+    return _prepared(*_scan(spark, location, required), types)
 
 
 def scan_parts(spark: SparkSession, name: str, paths: Sequence[str], types: Mapping[str, str]) -> DataFrame:
     """Like :func:`scan_url_table`, for some of the files of the list called ``name``."""
-    literal_paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths]
+    literal_paths = [files.literal(path) for path in paths]
     # Only Spark's line-wise reader can take the header of a file whose name looks like a pattern.
     header = spark.read.options(**CSV_DIALECT).csv(literal_paths, multiLine=False).schema if is_csv(name) else None
-    rows = _read(spark, literal_paths, is_csv(name), header)
+    rows, is_split = _read(spark, literal_paths, is_csv(name), header)
     require_columns(rows.columns, ["url"], name)
-    return _prepared(rows, is_csv(name), types)
+    return _prepared(rows, is_split, types)
+
+
+def records_span_lines(spark: SparkSession, paths: Sequence[str]) -> bool:
+    """Whether CSV files have a line that is not one whole record, as when a quoted field holds a line break.
+
+    A task that starts in the middle of such a file cannot tell where a record begins. Every line is checked on its
+    own, so the check is split among tasks like any text, and it ends at the first line that fails.
+    """
+    if spark.conf.get(ONE_RECORD_PER_LINE_SETTING, "false").lower() == "true":
+        return False
+    lines = spark.read.text(list(paths), lineSep="\n")
+    return not lines.where(~lines.value.rlike(_WHOLE_RECORD) | lines.value.rlike(_ONLY_BLANKS)).isEmpty()
 
 
 def has_line_numbers(spark: SparkSession, location: str) -> bool:
     """Whether a feed brings its own ``line_no``."""
-    return "line_no" in _scan(spark, location, ()).columns
+    files.require_exists(spark, location)
+    rows = spark.read.options(**CSV_DIALECT).csv(location) if is_csv(location) else spark.read.parquet(location)
+    return "line_no" in rows.columns
 
 
 def scan_labeled_source(spark: SparkSession, location: str, url_column: str, label_column: str) -> DataFrame:
@@ -110,13 +131,13 @@ def scan_labeled_source(spark: SparkSession, location: str, url_column: str, lab
     A feed without a ``line_no`` column has its rows numbered from 1 in file order. In CSV, the
     :data:`MISSING_VALUE_WORDS` are null.
     """
-    rows = _scan(spark, location, (url_column, label_column))
+    rows, is_split = _scan(spark, location, (url_column, label_column))
     fields = []
     for name in (url_column, label_column):
         field = F.col(quoted(name)).cast("string")
         fields.append((F.when(~field.isin(*MISSING_VALUE_WORDS), field) if is_csv(location) else field).alias(name))
     if "line_no" in rows.columns:
-        return _prepared(rows.select("line_no", *fields), is_csv(location), {"line_no": "bigint"})
+        return _prepared(rows.select("line_no", *fields), is_split, {"line_no": "bigint"})
     return spread(number_in_file_order(rows, fields, "line_no"))
 
 
@@ -153,26 +174,27 @@ def _is_table(spark: SparkSession, item: str) -> bool:
     return False
 
 
-def _scan(spark: SparkSession, location: str, required: Iterable[str]) -> DataFrame:
+def _scan(spark: SparkSession, location: str, required: Iterable[str]) -> tuple[DataFrame, bool]:
     files.require_exists(spark, location)
-    rows = _read(spark, [location], is_csv(location))
+    rows, is_split = _read(spark, [location], is_csv(location))
     require_columns(rows.columns, required, location)
-    return rows
+    return rows, is_split
 
 
-def _read(spark: SparkSession, paths: list[str], as_csv: bool, header: StructType | None = None) -> DataFrame:
+def _read(
+    spark: SparkSession, paths: list[str], as_csv: bool, header: StructType | None = None
+) -> tuple[DataFrame, bool]:
+    """The rows of some files, and whether Spark can split each file among tasks."""
     if not as_csv:
-        return spark.read.parquet(*paths)
-    return spark.read.options(**CSV_DIALECT).csv(paths, header, multiLine=_records_span_lines(spark))
-
-
-def _records_span_lines(spark: SparkSession) -> bool:
-    return spark.conf.get(ONE_RECORD_PER_LINE_SETTING, "false").lower() != "true"
+        return spark.read.parquet(*paths), True
+    spans_lines = records_span_lines(spark, paths)
+    rows = spark.read.options(**CSV_DIALECT).csv(paths, header, multiLine=spans_lines)
+    return rows, not (spans_lines or any(name.endswith(_UNSPLITTABLE_CODECS) for name in rows.inputFiles()))
 
 
-def _prepared(rows: DataFrame, from_csv: bool, types: Mapping[str, str]) -> DataFrame:
-    """Give columns their types. One task must read a CSV file whose records span lines, but it does nothing more."""
-    if from_csv and _records_span_lines(rows.sparkSession):
+def _prepared(rows: DataFrame, is_split: bool, types: Mapping[str, str]) -> DataFrame:
+    """Give columns their types. One task must read a file that cannot be split, but it does nothing more."""
+    if not is_split:
         rows = deal_out(rows)
     casts = {name: _declared_value(name, types[name]) for name, kind in rows.dtypes if kind != types.get(name, kind)}
     return rows.withColumns(casts) if casts else rows
