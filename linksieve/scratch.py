@@ -9,6 +9,7 @@ import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from urllib.parse import urlsplit
 
@@ -21,6 +22,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _setup_lock = threading.Lock()
+_enclosing_folder: ContextVar[str | None] = ContextVar("enclosing_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,7 +46,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused location inside the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_enclosing_folder.get() or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -96,6 +98,17 @@ def workspace(spark: SparkSession, purpose: str) -> Iterator[Workspace]:
         file_system.delete(path, True)
 
 
+@contextmanager
+def short_lived_results(spark: SparkSession) -> Iterator[None]:
+    """A ``with`` block at whose end the tables that this thread's operators stored in it are removed."""
+    with workspace(spark, "results") as space:
+        before = _enclosing_folder.set(space.folder)
+        try:
+            yield
+        finally:
+            _enclosing_folder.reset(before)
+
+
 def _write_and_read(rows: DataFrame, location: str, partition_by: str | None = None) -> DataFrame:
     rows.write.parquet(location, partitionBy=partition_by, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
