@@ -1,106 +1,108 @@
-"""An interpolated modified Kneser-Ney language model (Chen and Goodman 1998), estimated from count tables.
+"""An interpolated modified Kneser-Ney language model (Chen and Goodman 1998), smoothed shard by shard.
 
-A word is known by a 63-bit hash, so there is no list of words to hold and the vocabulary may have any size. A count
-table has a column for each word of its n-grams. From these follow the hashed ``key`` of an n-gram, of its context and
-of the shorter n-gram that it backs off to. Counting and smoothing are aggregates and joins, with hot keys salted.
-
-The finished model is a table of one ``weight`` per n-gram: the log of what it adds to the probability of its last
-word, plus the log of its back-off as a context (Heafield et al. 2012). A text's log-probability is then just the sum
-over its n-grams, which can be looked up in any order and on any machine.
+The finished model has one weight per n-gram: the log of what it adds to the probability of its last word, plus the log
+of its back-off as a context (Heafield et al. 2012). A text's log-probability is then just the sum over its n-grams,
+which can be looked up in any order and on any machine.
 """
 
 from __future__ import annotations
 
 import math
-import operator
-from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
-from functools import reduce
-from itertools import accumulate
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linksieve.llm.arrays import offsets_of, owners, ranges, runs
-from linksieve.llm.batches import map_batches, utf8
-from linksieve.llm.words import SPLIT_AT_BLANKS, Words
-from linksieve.operators.joins import join_lookup
-from linksieve.scratch import Workspace, workspace
+from linksieve.llm.arrays import runs
+from linksieve.llm.batches import map_batches
+from linksieve.llm.blocks import BLOCK_SCHEMA, Exchange
+from linksieve.llm.bucketed import BucketedTable
+from linksieve.llm.ngram_counts import NgramCounts
+from linksieve.llm.ngrams import BEGIN, END, Groups, Level, key_shards, keys_by_length
+from linksieve.scratch import new_folder
 
-# Arbitrary numbers, which stand in for the hashes of the marks around a text.
-BEGIN, END = 0x6A09E667F3BCC908, 0x510E527FADE682D1
 # Weights are whole numbers of this many nats, so that their sums do not depend on the order of adding.
 WEIGHT_UNIT = 2.0**-24
 
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
+# Discounts follow from how many n-grams have each count below this one.
+_LARGE_COUNT = 5
+# Reads the stored blocks of keys and weights.
+_STORED = Exchange.to(1, columns=2)
 
 
 @dataclass(frozen=True)
 class NgramModel:
-    """The ``weights`` of words and longer n-grams, with ``key``, ``weight`` and ``occurrences``.
+    """``weights`` has a few blocks for each shard of the keys, each with sorted keys and their weights.
 
     Each predicted token also adds ``token_weight``, which is all that a word outside the vocabulary gets.
     """
 
     order: int
-    weights: DataFrame
+    weights: BucketedTable
     token_weight: int
 
     @classmethod
-    def fit(cls, trusted: DataFrame, order: int = 3, min_count: int = 2) -> NgramModel:
+    def fit(cls, trusted: DataFrame, order: int = 3, min_count: int = 1, passes: int = 6) -> NgramModel:
         """Count every ``text`` of the table, as one sequence of words that white space separates, case kept.
 
-        The vocabulary is every word that is seen. Longer n-grams seen less than ``min_count`` times take part in all
-        statistics, and then leave their probability to the back-off; 1 keeps them all. Null and blank texts are
-        ignored, repeats count again, and without any text all words are equally likely.
+        The model has every word and n-gram that is seen. With a higher ``min_count``, longer n-grams seen less often
+        take part in all statistics, and then leave their probability to the back-off. More ``passes`` over a large
+        text need less disk and give the same model. Null and blank texts are ignored, repeats count again, other
+        columns do not matter, and without any text all words are equally likely.
         """
-        names = _word_columns(order)
-
-        def count(batch: pa.Array) -> Iterator[pa.RecordBatch]:
-            _, words = _ngram_words(Words.split(utf8(batch), SPLIT_AT_BLANKS), order)
-            keys, predicted = _keys(words)[-1], np.flatnonzero(words[0] != BEGIN)
-            by_key = predicted[np.argsort(keys[predicted])]
-            firsts, counts = runs(keys[by_key])
-            yield pa.record_batch([*(column[by_key[firsts]] for column in words), counts], [*names, "count"])
-
-        schema = ", ".join(f"{name} bigint" for name in (*names, "count"))
-        with workspace(trusted.sparkSession, "language-model") as space:
-            levels = _discounted_levels(map_batches(trusted.select("text"), count, schema), order, min_count, space)
-            # The end mark and the unknown word have a chance too.
-            tokens = levels[0].where(F.col(names[0]) != END).count() + 2
-            weights = space.result(_weights(levels, tokens))
-        base = weights.where("key = 0").agg(F.sum("weight")).first()[0] or 0
-        return cls(order, weights.where("key > 0"), base - round(math.log(tokens) / WEIGHT_UNIT))
+        spark = trusted.sparkSession
+        with NgramCounts(trusted, order, min_count, passes) as counts:
+            counts.count()
+            smoothing, shards = _Smoothing.estimate(counts), counts.sharding.count
+            weights = BucketedTable(spark, new_folder(spark, "language-model"), BLOCK_SCHEMA, shards)
+            for blocks in counts.drain(lambda levels: _dealt(*smoothing.weights(levels), shards), BLOCK_SCHEMA):
+                weights.append(_merged(blocks, shards))
+        return cls(order, weights, smoothing.token_weight())
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> NgramModel:
         """Open a model that :meth:`save` wrote."""
         head = spark.read.parquet(f"{location}/head").first().asDict()
-        if "vocabulary" in head:
-            raise ValueError(f"The model in {location} has numbered words, not hashed ones; fit it again")
-        return cls(weights=spark.read.parquet(f"{location}/weights"), **head)
+        if "shards" not in head:
+            raise ValueError(f"The model in {location} was saved in an older layout; fit it again")
+        return cls(weights=BucketedTable(spark, f"{location}/weights", BLOCK_SCHEMA, head.pop("shards")), **head)
 
     def save(self, location: str) -> None:
-        """Write the model as Parquet. Its head is written last, so only a complete model can be loaded."""
-        self.weights.write.parquet(f"{location}/weights")
-        head = {"order": [self.order], "token_weight": [self.token_weight]}
-        self.weights.sparkSession.createDataFrame(pa.table(head)).write.parquet(f"{location}/head")
+        """Write the model as Parquet to a new location. Its head comes last, so only a whole model can be loaded."""
+        spark, weights = self.weights.spark, self.weights.read()
+        replace(self.weights, location=f"{location}/weights").create(weights)
+        head = {"order": [self.order], "shards": [self.weights.shards], "token_weight": [self.token_weight]}
+        spark.createDataFrame(pa.table(head)).write.parquet(f"{location}/head")
 
+    def resharded(self, shards: int, location: str) -> NgramModel:
+        """The same model in another number of shards, stored at a new location."""
 
-def ngram_keys(words: Words, order: int) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The text of each token, and for each n from 1 the key of the n-gram that ends with the token.
+        def deal(blocks: pa.Array) -> Iterator[pa.RecordBatch]:
+            return _dealt(*_STORED.numbers(pa.table({"numbers": blocks})), shards).to_batches()
 
-    The tokens of a text that has words are a begin mark, which stands for all before it, the words and an end mark.
-    """
-    text, columns = _ngram_words(words, order)
-    return text, _keys(columns)
+        weights = replace(self.weights, location=location, shards=shards)
+        weights.create(_merged(map_batches(self.weights.read().select("numbers"), deal, BLOCK_SCHEMA), shards))
+        return replace(self, weights=weights)
+
+
+def look_up(stored: pa.Table, keys: np.ndarray) -> np.ndarray:
+    """The weight that some rows of :attr:`NgramModel.weights` have for each of the sorted keys, or 0."""
+    found = np.zeros(len(keys), np.int64)
+    for row in range(len(stored)):
+        known, weights = _STORED.numbers(stored.slice(row, 1))
+        within = slice(np.searchsorted(keys, known[0]), np.searchsorted(keys, known[-1], side="right"))
+        places = np.searchsorted(known, keys[within])
+        found[within] += np.where(known[places] == keys[within], weights[places], 0)
+    return found
 
 
 def discounts(ngrams_by_count: Mapping[int, int]) -> tuple[float, ...]:
     """What to take off counts of 1, 2, and 3 or more; fixed amounts if the counts are too few to estimate them."""
-    seen = [ngrams_by_count.get(count, 0) for count in range(5)]
+    seen = [ngrams_by_count.get(count, 0) for count in range(_LARGE_COUNT)]
     if not all(seen[1:]):
         return _FALLBACK_DISCOUNTS
     ratio = seen[1] / (seen[1] + 2 * seen[2])
@@ -108,78 +110,90 @@ def discounts(ngrams_by_count: Mapping[int, int]) -> tuple[float, ...]:
     return amounts if min(amounts) > 0 else _FALLBACK_DISCOUNTS
 
 
-def _ngram_words(words: Words, order: int) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The text of each token, and the hashes of the token itself, of the one before it, and so on."""
-    counts = np.where(words.counts > 0, words.counts + 2, 0)
-    starts = offsets_of(counts + order)[:-1] + order
-    tokens = np.full(counts.sum() + order * len(counts), BEGIN)
-    tokens[ranges(starts + 1, words.counts)] = (words.hashes >> np.uint64(1)).view(np.int64)
-    tokens[(starts + counts - 1)[counts > 0]] = END
-    ends = ranges(starts, counts)
-    return owners(counts), [tokens[ends - back] for back in range(order)]
-
-
-def _word_columns(length: int) -> list[str]:
-    """The columns of an n-gram, from its last word backwards."""
-    return [f"word_{back}" for back in range(length)]
-
-
-def _keys(words: list[np.ndarray]) -> list[np.ndarray]:
-    """The keys of the last word, the last two, and so on. Shifting each hash by its place makes the order count."""
-    return list(accumulate((column >> back for back, column in enumerate(words)), operator.xor))
-
-
-def _key(names: list[str]) -> Column:
-    """The last of :func:`_keys` for the named columns, and 0 for none."""
-    shifted = (F.shiftright(name, back) for back, name in enumerate(names))
-    return reduce(lambda key, word: key.bitwiseXOR(word), shifted, F.lit(0).cast("bigint"))
-
-
-def _discounted_levels(sightings: DataFrame, order: int, min_count: int, space: Workspace) -> list[DataFrame]:
-    """A result of :func:`_discount` for each length from 1. The full count tables are gone afterwards."""
-    counts = sightings.groupBy(*_word_columns(order)).agg(F.sum("count").alias("count"))
-    counts, levels = counts.withColumn("occurrences", F.col("count")), []
-    with workspace(sightings.sparkSession, "ngram-counts") as counting:
-        for length in range(order, 0, -1):
-            names = _word_columns(length)
-            counts = counting.step(counts.sortWithinPartitions(*reversed(names)))
-            levels.insert(0, space.step(_discount(counts, names, min_count if length > 1 else 1)))
-            # A shorter n-gram counts once for each word that it follows.
-            shorter = counts.groupBy(*names[:-1])
-            counts = shorter.agg(F.count("*").alias("count"), F.sum("occurrences").alias("occurrences"))
-    return levels
-
-
-def _weights(levels: list[DataFrame], tokens: int) -> DataFrame:
-    """Interpolate each level with the one below, and the first with equal chances. Key 0 is the empty context."""
-    parts, lower = [], None
-    for length, discounted in enumerate(levels, start=1):
-        names = _word_columns(length)
-        level = discounted.withColumns({"key": _key(names), "suffix": _key(names[:-1])}).drop(*names)
-        if lower is None:
-            level = level.withColumn("lower", F.lit(1 / tokens))
-        else:
-            level = join_lookup(level, lower, ["suffix"], "inner")
-        backed_off = F.col("backoff") * F.col("lower")
-        lower = level.select(F.col("key").alias("suffix"), (F.col("share") + backed_off).alias("lower"))
-        parts.append(level.select("key", F.log1p(F.col("share") / backed_off).alias("nats"), "occurrences"))
-        parts.append(discounted.groupBy(_key(names[1:]).alias("key")).agg(F.log(F.max("backoff")), F.lit(0)))
-    weight = F.sum(F.rint(F.col("nats") / WEIGHT_UNIT).cast("bigint")).alias("weight")
-    per_key = reduce(lambda one, other: one.union(other), parts).groupBy("key")
-    return per_key.agg(weight, F.sum("occurrences").alias("occurrences")).sortWithinPartitions("key")
-
-
-def _discount(counts: DataFrame, names: list[str], min_count: int) -> DataFrame:
-    """For the n-grams that stay: their discounted ``share`` of their context, and the ``backoff`` that is left."""
-    counts, count = counts.withColumn("context", _key(names[1:])), F.col("count")
-    once, twice, more = discounts(dict(counts.where(count <= 4).groupBy(count.alias("seen")).count().collect()))
-    stays = F.col("occurrences") >= min_count
-    mass = F.when(stays, count - F.when(count == 1, once).when(count == 2, twice).otherwise(more))
-    contexts = counts.groupBy("context").agg(F.sum(count).alias("total"), F.sum(mass).alias("kept"))
-    contexts = contexts.where(F.col("kept").isNotNull())
-    if len(names) == 1:
-        joined = counts.where(stays).crossJoin(F.broadcast(contexts.drop("context")))
-    else:
-        joined = join_lookup(counts.where(stays), contexts, ["context"], "inner")
-    share = (mass / F.col("total")).alias("share")
-    return joined.select(*names, "occurrences", share, F.expr("1 - kept / total AS backoff"))
+@dataclass(frozen=True)
+class _Smoothing:
+    """What all shards agree on: the ``amounts`` to discount, by length from 1, and the sums of all single words."""
+
+    amounts: np.ndarray
+    word_sums: np.ndarray
+    tokens: int
+
+    @classmethod
+    def estimate(cls, counts: NgramCounts) -> _Smoothing:
+        parts = counts.map(_counts_of_counts, "length bigint, count bigint, ngrams bigint, total bigint")
+        ngrams, totals = np.zeros((2, counts.sharding.order, _LARGE_COUNT + 1), np.int64)
+        for length, count, *sums in parts.groupBy("length", "count").agg(F.sum("ngrams"), F.sum("total")).collect():
+            ngrams[length - 1, count], totals[length - 1, count] = sums
+        word_sums = [totals[0].sum(), totals[0].sum(), ngrams[0, 1], ngrams[0, 2], ngrams[0, 3:].sum()]
+        # The end mark is among the words if there is any, and the unknown word has a chance too.
+        tokens = max(int(ngrams[0].sum()), 1) + 1
+        amounts = [discounts(dict(enumerate(seen))) for seen in ngrams.tolist()]
+        return cls(np.array(amounts), np.array(word_sums)[:, None], tokens)
+
+    def token_weight(self) -> int:
+        backoff = self._backoffs(self.word_sums, 1)[0] if self.word_sums.any() else 1
+        return round(math.log(backoff / self.tokens) / WEIGHT_UNIT)
+
+    def weights(self, levels: Sequence[Level]) -> tuple[np.ndarray, np.ndarray]:
+        """The keys and weights of what a shard owns. Each level is interpolated with the one below it."""
+        keys, weights, lower = [], [], 1 / self.tokens
+        for length, level in enumerate(reversed(levels), start=1):
+            contexts = level.contexts
+            sums = contexts.sums if length > 1 else self.word_sums
+            backoffs = self._backoffs(sums, length)
+            discounted = level.counts - self.amounts[length - 1, np.minimum(level.counts, 3) - 1]
+            share = level.stays * discounted / sums[0, contexts.of]
+            backed_off = backoffs[contexts.of] * (lower[level.suffixes.of] if length > 1 else lower)
+            lower = share + backed_off
+
+            # An n-gram is a context in another shard. So it takes the usual back-off, and that shard any difference.
+            as_context = (level.words[0] != END) * self._usual_backoff(length + 1, level.min_count)
+            keys.append(keys_by_length(level.words)[-1][level.is_owned])
+            weights.append((_in_units(np.log1p(share / backed_off)) + as_context)[level.is_owned])
+            if length > 1:
+                taken = (level.words[1][contexts.member] != BEGIN) * self._usual_backoff(length, level.min_count)
+                keys.append(contexts.keys[contexts.is_owned])
+                weights.append((_in_units(np.log(backoffs)) - taken)[contexts.is_owned])
+        return np.concatenate(keys), np.concatenate(weights)
+
+    def _backoffs(self, sums: np.ndarray, length: int) -> np.ndarray:
+        return (sums[0] - sums[1] + self.amounts[length - 1] @ sums[2:]) / sums[0]
+
+    def _usual_backoff(self, length: int, min_count: int) -> int:
+        """The weight of a context whose n-grams of that length were all seen once."""
+        is_kept = length <= len(self.amounts) and min_count == 1
+        return int(_in_units(np.log(self.amounts[length - 1, 0]))) if is_kept else 0
+
+
+def _in_units(nats: np.ndarray) -> np.ndarray:
+    return np.rint(nats / WEIGHT_UNIT).astype(np.int64)
+
+
+def _counts_of_counts(levels: Sequence[Level]) -> pa.Table:
+    tables = []
+    for level in levels:
+        counts = level.counts[level.is_owned]
+        groups = Groups.summing(np.minimum(counts, _LARGE_COUNT), np.ones_like(counts), counts)
+        columns = np.full_like(groups.keys, len(level.words)), groups.keys, *groups.sums
+        tables.append(pa.table(columns, ["length", "count", "ngrams", "total"]))
+    return pa.concat_tables(tables)
+
+
+def _dealt(keys: np.ndarray, weights: np.ndarray, shards: int) -> pa.Table:
+    """Blocks of the weights that are not 0, on their way to the shards of their keys."""
+    order = np.flatnonzero(weights)
+    order = order[np.argsort(keys[order])]
+    return pa.table(Exchange.to(shards, 2).pack(key_shards(keys[order], shards), (keys[order], weights[order])))
+
+
+def _merged(blocks: DataFrame, shards: int) -> DataFrame:
+    """One sorted block per shard."""
+
+    def merge(parts: pa.Table) -> pa.Table:
+        keys, weights = _STORED.numbers(parts)
+        order = np.argsort(keys)
+        firsts, _ = runs(keys[order])
+        merged = keys[order[firsts]], np.add.reduceat(weights[order], firsts)
+        return pa.table(_STORED.pack(np.full(len(firsts), parts["bucket"][0].as_py()), merged))
+
+    return Exchange.to(shards, 2).grouped(blocks).applyInArrow(merge, BLOCK_SCHEMA)

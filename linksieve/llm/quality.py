@@ -1,184 +1,180 @@
 """Judging documents by their perplexity under a model of trusted text (Wenzek et al. 2020).
 
-The model is a table that grows with its training text, so it is never broadcast. The n-grams of the documents and
-the rows of the model are dealt into the same shards and joined there. Two things of bounded size cut that shuffle:
-the weights of the most frequent n-grams are resident in every task, which also takes care of hot keys, and a bitmap
-of the model's keys holds back most n-grams that it does not have. Single words are n-grams like any other.
+The model grows with its training text, so it is never broadcast. It stays in its shards, and the n-grams of the
+documents are sent there to be joined with it. Only the corpus's hottest n-grams, a bounded number, are resident in
+every task, so no shard gets more than its share. Single words are n-grams like any other.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linksieve.llm.arrays import bucket_of, mix
 from linksieve.llm.batches import map_batches, utf8
 from linksieve.llm.blocks import BLOCK_SCHEMA, Exchange
-from linksieve.llm.corpus import Corpus, least_count_among
-from linksieve.llm.kneser_ney import WEIGHT_UNIT, NgramModel, ngram_keys
+from linksieve.llm.corpus import Corpus
+from linksieve.llm.kneser_ney import WEIGHT_UNIT, NgramModel, look_up
+from linksieve.llm.ngrams import Groups, key_shards, keys_by_length, ngram_words
 from linksieve.llm.words import SPLIT_AT_BLANKS, Words
 from linksieve.operators.joins import join_lookup
 from linksieve.operators.sizing import fits_broadcast, text_bytes
 from linksieve.scratch import workspace
 
-_MAX_BITMAP_BITS = 2**27 - 39
-_BITMAP_BITS_PER_KEY = 24
-_SHARD_TEXT_BYTES = 8 * 1024 * 1024
-_SHARD_NGRAMS = 1_000_000
+_SHARD_TEXT_BYTES = 4 * 1024 * 1024
+_MIN_PASS_TEXT_BYTES = 64 * 1024 * 1024
 # Quantiles are taken over all documents, on perplexities that are rounded to this relative step.
 _QUANTILE_STEP = 1e-4
 
 
 def trusted_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that ``labels`` (``doc_id``, ``quality``, ``toxic``) call good and do not call toxic."""
+    """The documents that ``labels`` (``doc_id``, ``quality``, ``toxic``) call good and do not call toxic.
+
+    A null ``quality`` is not good and a null ``toxic`` not toxic. One such label suffices, whatever other labels the
+    document has, and repeated labels do not repeat it. Null ids match nothing.
+    """
     ids = labels.where((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)).select("doc_id")
     is_small = fits_broadcast(ids.agg(text_bytes(F.col("doc_id").cast("string"))).first()[0])
     return documents.join(F.broadcast(ids) if is_small else ids, "doc_id", "left_semi")
 
 
-def classify_quality(documents: DataFrame, model: NgramModel, keep_quantile: float = 0.9) -> DataFrame:
-    """One row per document: ``doc_id``, ``lang``, ``n_words``, ``perplexity``, ``threshold`` and ``keep``.
+def classify_quality(
+    documents: DataFrame, model: NgramModel, keep_quantile: float = 0.9, trained_on: DataFrame | None = None
+) -> DataFrame:
+    """One row per document: ``doc_id``, ``lang``, ``n_words``, ``perplexity``, ``threshold``, ``keep``, ``is_trusted``.
+
+    A document is trusted if its text is one of ``trained_on``. The model has memorised those, so they are kept and say
+    nothing about others. ``threshold`` is the ``keep_quantile`` of the other perplexities in the document's language,
+    or null if there is none. A document is kept if it does not exceed that, so ties stay together.
 
-    ``threshold`` is the ``keep_quantile`` of the perplexities in the document's language, and a document is kept if
-    it does not exceed that, so ties stay together. A null ``lang`` is a language of its own. A null or blank text has
-    a null perplexity, counts towards no quantile and is not kept. Rows that share an id are one document (see
-    :meth:`Corpus.of`), rows without an id are left out, and other columns are ignored. Memory grows only with the
-    longest text. An empty table gives an empty one.
+    A null ``lang`` is a language of its own. A null or blank text has a null perplexity, counts towards no quantile and
+    is not kept. Rows that share an id are one document (see :meth:`Corpus.of`), rows without an id are left out, and
+    other columns are ignored. Memory grows only with the longest text. An empty table gives an empty one.
     """
-    corpus, perplexity = Corpus.of(documents), F.col("perplexity")
-    languages = corpus.rows.select("doc_id", F.struct("lang").alias("language"))
+    corpus, perplexity, text_key = Corpus.of(documents), F.col("perplexity"), F.xxhash64("text").alias("text_key")
     with workspace(documents.sparkSession, "quality") as space:
-        scored = space.step(perplexities(corpus, model).join(languages, "doc_id"))
-        steps = scored.where(perplexity.isNotNull()).groupBy("language", F.ceil(F.log(perplexity) / _QUANTILE_STEP))
-        steps = steps.agg(F.count("*").alias("documents"), F.max(perplexity).alias("top"))
-        language = Window.partitionBy("language")
-        share = F.sum("documents").over(language.orderBy("top")) / F.sum("documents").over(language)
-        reached = steps.withColumn("share", share).where(F.col("share") >= keep_quantile)
-        thresholds = space.step(reached.groupBy("language").agg(F.min("top").alias("threshold")))
+        described = space.step(corpus.rows.select("doc_id", F.struct("lang").alias("language"), text_key))
+        trusted = (documents.limit(0) if trained_on is None else trained_on).select(text_key).distinct()
+        described = join_lookup(described, trusted.withColumn("is_trusted", F.lit(True)), ["text_key"])
+        scored = space.step(perplexities(corpus, model).join(described.fillna(False, "is_trusted"), "doc_id"))
+
+        thresholds = space.step(_quantiles(scored.where(~F.col("is_trusted") & perplexity.isNotNull()), keep_quantile))
         if fits_broadcast(thresholds.agg(text_bytes(F.col("language.lang").cast("string"))).first()[0]):
             judged = join_lookup(scored, F.broadcast(thresholds), ["language"], hot=())
         else:
             judged = join_lookup(scored, thresholds, ["language"])
-        keep = F.coalesce(perplexity <= F.col("threshold"), F.lit(False)).alias("keep")
-        return space.result(judged.select("doc_id", "language.lang", "n_words", perplexity, "threshold", keep))
-
-
-def perplexities(corpus: Corpus, model: NgramModel, resident_ngrams: int = 2**19) -> DataFrame:
-    """``doc_id``, ``n_words`` and the ``perplexity`` per word and end mark. ``resident_ngrams`` affects only cost."""
-    ngrams = model.weights.count()
-    shards = _prime_from(max(corpus.buckets(_SHARD_TEXT_BYTES), math.ceil(ngrams / _SHARD_NGRAMS)))
-    resident = _resident_part(corpus, model, ngrams, resident_ngrams)
-    shared = corpus.rows.sparkSession.sparkContext.broadcast(tuple(resident))
-    asking, dealing, answering = (Exchange.to(shards, columns) for columns in (4, 2, 3))
+        keep = (perplexity.isNotNull() & (F.col("is_trusted") | (perplexity <= F.col("threshold")))).alias("keep")
+        columns = "doc_id", "language.lang", "n_words", perplexity, "threshold", keep, "is_trusted"
+        return space.result(judged.select(*columns))
 
-    def request(ids: pa.Array, texts: pa.Array) -> Iterator[pa.RecordBatch]:
-        words = Words.split(utf8(texts), SPLIT_AT_BLANKS)
-        yield asking.pack(*_Resident(*shared.value).requests(ids.to_numpy(), words, shards))
 
-    def deal(keys: pa.Array, weights: pa.Array) -> Iterator[pa.RecordBatch]:
-        yield dealing.pack(keys.to_numpy() % shards, (_within_shard(keys.to_numpy(), shards), weights.to_numpy()))
+def perplexities(corpus: Corpus, model: NgramModel, resident_ngrams: int = 2**20, passes: int = 10) -> DataFrame:
+    """``doc_id``, ``n_words`` and the ``perplexity`` per word and end mark.
 
-    def answer(requests: pa.Table, shard: pa.Table) -> pa.Table:
-        (keys, ids, sums, words), (known, weights) = asking.numbers(requests), dealing.numbers(shard)
-        totals = _sum_by_document(ids, sums + np.append(weights, 0)[pd.Index(known).get_indexer(keys)], words)
-        return pa.table(answering.pack(bucket_of(mix(totals[0]), shards), totals))
-
-    def add_up(answers: pa.Table) -> pa.Table:
-        return pa.table(_sum_by_document(*answering.numbers(answers)), ["doc_id", "weight", "n_words"])
-
-    asked = map_batches(corpus.texts, request, BLOCK_SCHEMA)
-    dealt = map_batches(model.weights.select("key", "weight"), deal, BLOCK_SCHEMA)
-    answered = asking.grouped(asked).cogroup(dealing.grouped(dealt)).applyInArrow(answer, BLOCK_SCHEMA)
-    sums = answering.grouped(answered).applyInArrow(add_up, "doc_id bigint, weight bigint, n_words bigint")
+    The n-grams of a text weigh twice as much as the text, so a large corpus is scored in up to ``passes`` parts, one
+    after the other. That and ``resident_ngrams`` affect only cost.
+    """
+    passes = max(min(math.ceil(corpus.text_bytes / _MIN_PASS_TEXT_BYTES), passes), 1)
+    with workspace(corpus.rows.sparkSession, "perplexities") as space:
+        if (shards := math.ceil(corpus.text_bytes / passes / _SHARD_TEXT_BYTES)) > model.weights.shards:
+            model = model.resharded(shards, f"{space.folder}/model")
+        resident = _resident_part(corpus, model, resident_ngrams)
+        part = F.pmod(F.xxhash64(F.lit("pass"), "doc_id"), F.lit(passes))
+        parts = [space.result(_sums(corpus.texts.where(part == number), model, resident)) for number in range(passes)]
     perplexity = F.when(F.col("n_words") > 0, F.exp(-F.col("weight") * WEIGHT_UNIT / (F.col("n_words") + 1)))
-    return sums.select("doc_id", "n_words", perplexity.alias("perplexity"))
+    return reduce(DataFrame.union, parts).select("doc_id", "n_words", perplexity.alias("perplexity"))
 
 
 class _Resident(NamedTuple):
-    """The part of a model that every task holds. Its size is bounded by settings, whatever the model's."""
+    """The part of a model that every task holds. ``weights`` ends in a 0, for the keys that are not resident."""
 
     order: int
     token_weight: int
     keys: pd.Index
     weights: np.ndarray
-    bitmap: np.ndarray
-    bitmap_bits: int
 
     def requests(self, ids: np.ndarray, words: Words, shards: int) -> tuple[np.ndarray, list[np.ndarray]]:
         """The shards and the columns of the entries to send.
 
-        There is a (key, doc_id, 0, 0) for each n-gram to look up, and a (0, doc_id, sum of the rest, words) per text.
+        There is a (0, doc_id, sum of the rest, words) per text, and a (key, doc_id, 0, 0) for each n-gram to look up.
         """
-        text, keys_by_length = ngram_keys(words, self.order)
-        weights, asked, askers = np.zeros(len(text), np.int64), [np.zeros_like(ids)], [ids]
-        for keys in keys_by_length:
+        text, ngrams = ngram_words(words, self.order)
+        weights, asked, askers = np.zeros(len(text), np.int64), [], []
+        for keys in keys_by_length(ngrams):
             places = self.keys.get_indexer(keys)
             weights += self.weights[places]
-            bit = keys % self.bitmap_bits
-            travels = (places < 0) & (self.bitmap[bit >> 6] >> (bit & 63) & 1 == 1)
-            asked.append(keys[travels])
-            askers.append(ids[text[travels]])
-        keys, askers = np.concatenate(asked), np.concatenate(askers)
-        sums, counts = np.zeros((2, len(keys)), np.int64)
-        np.add.at(sums, text, weights)
-        sums[: len(ids)] += np.where(words.counts > 0, words.counts + 1, 0) * self.token_weight
-        counts[: len(ids)] = words.counts
+            asked.append(keys[places < 0])
+            askers.append(text[places < 0])
+        keys = np.concatenate(asked)
         order = np.argsort(keys)
-        buckets = np.where(keys > 0, keys % shards, bucket_of(mix(askers), shards))
-        columns = _within_shard(keys, shards), askers, sums, counts
-        return buckets[order], [column[order] for column in columns]
+        keys, askers = np.append(np.zeros_like(ids), keys[order]), np.append(ids, ids[np.concatenate(askers)[order]])
+        (sums, counts), buckets, own = np.zeros((2, len(keys)), np.int64), key_shards(keys, shards), slice(len(ids))
+        np.add.at(sums, text, weights)
+        sums[own] += np.where(words.counts > 0, words.counts + 1, 0) * self.token_weight
+        counts[own], buckets[own] = words.counts, bucket_of(mix(ids), shards)
+        return buckets, [keys, askers, sums, counts]
 
 
-def _resident_part(corpus: Corpus, model: NgramModel, ngrams: int, limit: int) -> _Resident:
-    """At most ``limit`` n-grams that are frequent in training, and those hot in the corpus."""
-    spark, order, key = corpus.rows.sparkSession, model.order, F.col("key")
+def _resident_part(corpus: Corpus, model: NgramModel, limit: int) -> Broadcast:
+    """The weights of at most ``limit`` of the corpus's hot n-grams, sent to every executor."""
+    context, order = corpus.rows.sparkSession.sparkContext, model.order
 
     def keys_of(texts: list[bytes]) -> np.ndarray:
-        return np.concatenate(ngram_keys(Words.split(texts, SPLIT_AT_BLANKS), order)[1])
-
-    hot = corpus.hot_keys(keys_of)
-    least = least_count_among(model.weights, "occurrences", limit)
-    marks = spark.createDataFrame(pa.table({"key": hot.to_numpy()})).withColumn("is_hot", F.lit(True))
-    marked = model.weights.join(F.broadcast(marks), "key", "left")
-    chosen = marked.where((F.col("occurrences") >= least) | F.col("is_hot"))
-    chosen = chosen.select("key", "weight").toArrow()
-    weights = pd.Series(chosen["weight"].to_numpy(), chosen["key"].to_numpy())
-    weights = weights.reindex(np.union1d(weights.index, hot), fill_value=0)
-
-    bits = _prime_from(min(ngrams * _BITMAP_BITS_PER_KEY, _MAX_BITMAP_BITS))
-    cells = model.weights.select(F.pmod(key, F.lit(bits)).cast("int").alias("bit"))
-    cells = cells.groupBy(F.shiftright("bit", 6).alias("cell")).agg(F.expr("bit_or(shiftleft(1L, bit & 63))"))
-    with workspace(spark, "bitmap") as space:
-        cell, mask = (column.to_numpy() for column in space.step(cells.toDF("cell", "mask")).toArrow().columns)
-    bitmap = np.zeros(bits // 64 + 1, np.int64)
-    bitmap[cell] = mask
-    return _Resident(order, model.token_weight, weights.index, np.append(weights, 0).astype(np.int32), bitmap, bits)
-
-
-def _within_shard(keys: np.ndarray, shards: int) -> np.ndarray:
-    """A shorter number that tells apart the keys of one shard. Only key 0 gets 0."""
-    return -(-keys // shards)
-
-
-def _sum_by_document(ids: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
-    """The distinct ids in order, followed by each column's sums."""
-    distinct, places = np.unique(ids, return_inverse=True)
-    sums = np.zeros((len(columns), len(distinct)), np.int64)
-    for total, column in zip(sums, columns):
-        np.add.at(total, places, column)
-    return [distinct, *sums]
-
-
-def _prime_from(least: int) -> int:
-    """The first odd prime from a number on. Remainders by a prime spread keys evenly."""
-    number = max(least, 3) | 1
-    while any(number % divisor == 0 for divisor in range(3, math.isqrt(number) + 1, 2)):
-        number += 2
-    return number
+        return np.concatenate(keys_by_length(ngram_words(Words.split(texts, SPLIT_AT_BLANKS), order)[1]))
+
+    hot = context.broadcast(np.sort(corpus.hot_keys(keys_of)[:limit]))
+
+    def fetch(blocks: pa.Array) -> Iterator[pa.RecordBatch]:
+        found = look_up(pa.table({"numbers": blocks}), hot.value)
+        yield pa.record_batch({"place": np.flatnonzero(found), "weight": found[found != 0]})
+
+    found = map_batches(model.weights.read().select("numbers"), fetch, "place bigint, weight bigint").toArrow()
+    weights = np.zeros(len(hot.value) + 1, np.int64)
+    np.add.at(weights, found["place"].to_numpy(), found["weight"].to_numpy())
+    return context.broadcast(tuple(_Resident(order, model.token_weight, pd.Index(hot.value), weights)))
+
+
+def _sums(texts: DataFrame, model: NgramModel, resident: Broadcast) -> DataFrame:
+    """Each ``doc_id`` with the ``weight`` of all its n-grams and its ``n_words``."""
+    shards = model.weights.shards
+    asking, answering = Exchange.to(shards, 4), Exchange.to(shards, 3)
+
+    def request(ids: pa.Array, batch: pa.Array) -> Iterator[pa.RecordBatch]:
+        words = Words.split(utf8(batch), SPLIT_AT_BLANKS)
+        yield asking.pack(*_Resident(*resident.value).requests(ids.to_numpy(), words, shards))
+
+    def answer(requests: pa.Table, stored: pa.Table) -> pa.Table:
+        keys, ids, weights, words = asking.numbers(requests)
+        order = np.argsort(keys)
+        weights[order] += look_up(stored, keys[order])
+        per_document = Groups.summing(ids, weights, words)
+        order = np.argsort(per_document.keys)
+        columns = [per_document.keys[order], *per_document.sums[:, order]]
+        return pa.table(answering.pack(bucket_of(mix(columns[0]), shards), columns))
+
+    def add_up(answers: pa.Table) -> pa.Table:
+        per_document = Groups.summing(*answering.numbers(answers))
+        return pa.table([per_document.keys, *per_document.sums], ["doc_id", "weight", "n_words"])
+
+    asked = asking.grouped(map_batches(texts, request, BLOCK_SCHEMA))
+    answered = asked.cogroup(model.weights.read().groupBy("bucket")).applyInArrow(answer, BLOCK_SCHEMA)
+    return answering.grouped(answered).applyInArrow(add_up, "doc_id bigint, weight bigint, n_words bigint")
+
+
+def _quantiles(scored: DataFrame, quantile: float) -> DataFrame:
+    """Each ``language`` with its ``threshold``, read off a histogram whose size does not grow with the corpus."""
+    steps = scored.groupBy("language", F.ceil(F.log("perplexity") / _QUANTILE_STEP))
+    steps = steps.agg(F.count("*").alias("documents"), F.max("perplexity").alias("top"))
+    language = Window.partitionBy("language")
+    share = F.sum("documents").over(language.orderBy("top")) / F.sum("documents").over(language)
+    reached = steps.withColumn("share", share).where(F.col("share") >= quantile)
+    return reached.groupBy("language").agg(F.min("top").alias("threshold"))

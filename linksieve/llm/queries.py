@@ -105,8 +105,8 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def perplexity_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its perplexity under a trigram model of all trusted ones, and whether its language keeps it."""
     documents = spread(read_table(spark, data_dir, "documents").select("doc_id", "text", "lang"))
-    model = NgramModel.fit(trusted_documents(documents, read_table(spark, data_dir, "labels")), min_count=1)
-    return classify_quality(documents, model)
+    trusted = trusted_documents(documents, read_table(spark, data_dir, "labels"))
+    return classify_quality(documents, NgramModel.fit(trusted), trained_on=trusted)
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:

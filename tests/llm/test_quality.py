@@ -1,16 +1,17 @@
 import math
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from linksieve.llm import queries
+from linksieve.llm import blocks, ngram_counts, quality, queries
 from linksieve.llm.corpus import Corpus
 from linksieve.llm.kneser_ney import NgramModel, discounts
 from linksieve.llm.quality import classify_quality, perplexities, trusted_documents
-from tests.helpers import rows_of
+from tests.helpers import physical_plan, rows_of
 from tests.llm.brute_force import KneserNey
-from tests.llm.support import data_folder, given_rows, made_up_text, table
+from tests.llm.support import data_folder, given_rows, made_up_text, made_up_words, table
 
 DOCUMENTS = "doc_id bigint, text string, lang string"
 
@@ -26,8 +27,10 @@ def test_discounts_follow_the_counts_of_counts():
     assert discounts({1: 5}) == discounts({1: 9, 2: 1, 3: 9, 4: 1}) == (0.5, 1.0, 1.5)
 
 
-@pytest.mark.parametrize("order, min_count, resident_ngrams", [(3, 1, 0), (3, 2, 50), (4, 2, 10**6)])
-def test_perplexities_equal_the_textbook_recursion(spark, order, min_count, resident_ngrams):
+@pytest.mark.parametrize("order, min_count, resident_ngrams", [(3, 1, 0), (3, 2, 50), (4, 2, 10**6), (1, 1, 5)])
+def test_perplexities_equal_the_textbook_recursion(spark, monkeypatch, order, min_count, resident_ngrams):
+    # With all texts as the sample, the commonest words are found to be hot.
+    monkeypatch.setattr(ngram_counts, "_SAMPLE_FRACTION", 1.0)
     trusted = zipf_texts(150, 0)
     documents = list(enumerate([*zipf_texts(300, 1), *trusted[:20], "never seen words"]))
     plain = KneserNey(trusted, order, min_count)
@@ -39,10 +42,43 @@ def test_perplexities_equal_the_textbook_recursion(spark, order, min_count, resi
     assert found == pytest.approx({doc_id: plain.perplexity(text) for doc_id, text in documents}, rel=1e-6)
 
 
+def test_passes_hops_and_more_shards_change_no_perplexity(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "MAX_FAN_OUT", 9)
+    monkeypatch.setattr(ngram_counts, "_SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr(ngram_counts, "_MIN_PASS_TEXT_BYTES", 1)
+    monkeypatch.setattr(quality, "_MIN_PASS_TEXT_BYTES", 1)
+    monkeypatch.setattr(quality, "_SHARD_TEXT_BYTES", 1000)
+    trusted = zipf_texts(100, 3)
+    documents, plain = list(enumerate([*zipf_texts(150, 4), *trusted[:20]])), KneserNey(trusted, 3, 1)
+    model = NgramModel.fit(table(spark, list(enumerate(trusted))), passes=2)
+    found = dict(perplexities(Corpus.of(table(spark, documents)), model, passes=2).drop("n_words").collect())
+    assert found == pytest.approx({doc_id: plain.perplexity(text) for doc_id, text in documents}, rel=1e-6)
+    assert "Exchange" not in physical_plan(model.weights.read().groupBy("bucket").count())
+
+
+def test_a_word_with_half_of_the_text_is_spread_over_shards(spark, monkeypatch):
+    monkeypatch.setattr(ngram_counts, "_SAMPLE_FRACTION", 0.2)
+    texts = table(spark, [(n, " the ".join(made_up_words(50, n))) for n in range(200)])
+    with ngram_counts.NgramCounts(texts, order=3, min_count=1, passes=1) as counts:
+        counts.count()
+        sizes = [n for (n,) in counts.map(lambda levels: pa.table({"n": [len(levels[0].counts)]}), "n long").collect()]
+    assert sum(sizes) == 200 * 100 and max(sizes) < 1.3 * sum(sizes) / len(sizes)
+
+
+def test_thresholds_come_from_the_documents_that_the_model_has_not_seen(spark):
+    texts = zipf_texts(300, 5)
+    # A third of the corpus are unlabelled copies of a trusted text, and one language is all trusted.
+    documents = [(n, text, "xx" if n < 5 else "en") for n, text in enumerate([*texts, *[texts[9]] * 150])]
+    rows, trusted = table(spark, documents, DOCUMENTS), table(spark, documents[:277], DOCUMENTS)
+    found = classify_quality(rows, NgramModel.fit(trusted), trained_on=trusted).orderBy("doc_id").collect()
+    assert all(row.keep and row.is_trusted for row in found[:277] + found[300:]) and found[0].threshold is None
+    assert sum(row.keep for row in found[277:300]) == math.ceil(0.9 * 23)
+
+
 def test_odd_rows(spark, tmp_path):
     trusted = [None, "", "a b c", "a b c", "a b d"]
     NgramModel.fit(table(spark, [(None, text) for text in trusted])).save(str(tmp_path))
-    model, plain = NgramModel.load(spark, str(tmp_path)), KneserNey(trusted, 3, 2)
+    model, plain = NgramModel.load(spark, str(tmp_path)), KneserNey(trusted, 3, 1)
     documents = [(0, None, "en"), (1, " ", "xx"), (2, "a b c", "en"), (3, "a b c", "en"), (4, "c b a", "en")]
     documents += [(5, "c b a", None), (6, made_up_text(200_000, 0), None)]
     rows = table(spark, [*documents, documents[4], (None, "a", "en")], DOCUMENTS).withColumn("keep", F.lit("mine"))
@@ -93,8 +129,9 @@ def test_query_keeps_good_documents_that_it_has_not_seen(spark, tmp_path):
     rows = {row["doc_id"]: row for row in rows_of(queries.perplexity_quality(spark, str(tmp_path)))}
     assert sorted(rows) == sorted(doc_id for (doc_id,) in given_rows("documents", "doc_id"))
     for lang in {row["lang"] for row in rows.values()}:
-        own = sorted((row for row in rows.values() if row["lang"] == lang), key=lambda row: row["perplexity"])
+        unseen = (row for row in rows.values() if row["lang"] == lang and not row["is_trusted"])
+        own = sorted(unseen, key=lambda row: row["perplexity"])
         assert own[0]["threshold"] == pytest.approx(own[math.ceil(0.9 * len(own)) - 1]["perplexity"], rel=1e-4)
-    held_out = [(quality, rows[n]["keep"]) for n, quality in given_rows("labels", "doc_id", "quality") if n % 3 == 0]
+    held_out = [(label, rows[n]["keep"]) for n, label in given_rows("labels", "doc_id", "quality") if n % 3 == 0]
     assert held_out.count((1, True)) > 20 * held_out.count((1, False))
     assert held_out.count((0, False)) > held_out.count((0, True))
