@@ -35,13 +35,15 @@ def main(argv: Sequence[str] | None = None) -> None:
         options = jobs.add_parser(job.__name__.replace("_", "-"), help=job.__doc__)
         options.add_argument("input", help="a data folder" if job in _QUERIES else "a WARC file or a folder of them")
         options.add_argument("output", help="a new folder for the result")
+        if job is build_derivatives:
+            options.add_argument("--streamed", action="store_true", help="read through Arrow, for files of any size")
         options.set_defaults(job=job)
     args = parser.parse_args(argv)
     spark = SparkSession.getActiveSession() or build_session()
     if args.job in _QUERIES:
         args.job(spark, args.input).write.parquet(args.output)
     else:
-        args.job(spark, args.input, args.output)
+        args.job(spark, args.input, args.output, args.streamed)
 
 
 if __name__ == "__main__":

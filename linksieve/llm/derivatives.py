@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,34 +20,42 @@ from linksieve.functions.pairs import first_header, header_names
 from linksieve.llm import warc
 from linksieve.llm.batches import map_batches
 from linksieve.llm.warc import Headers, Record
-from linksieve.llm.web_pages import Page, Response, decode_body
+from linksieve.llm.web_pages import MAX_UNPACKED_BYTES, Page, Response, decode_body
 
 _HTML_TYPES = ("text/html", "application/xhtml+xml")
 _UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 
 
 def build_derivatives(
-    spark: SparkSession, archives: str, output: str, stream_above: int | None = warc.STREAM_ABOVE_BYTES
+    spark: SparkSession,
+    archives: str,
+    output: str,
+    streamed: bool = False,
+    max_unpacked_bytes: int | None = MAX_UNPACKED_BYTES,
 ) -> None:
     """Write what :func:`derive_records` gives for WARC files, as ``kind=metadata`` and ``kind=conversion`` files."""
-    warc.convert_warc(spark, archives, output, _derive, stream_above)
+    warc.convert_warc(spark, archives, output, partial(_derive, max_unpacked_bytes), streamed)
 
 
-def derive_records(records: DataFrame, error_column: str | None = None) -> DataFrame:
+def derive_records(
+    records: DataFrame, error_column: str | None = None, max_unpacked_bytes: int | None = MAX_UNPACKED_BYTES
+) -> DataFrame:
     """A metadata record for each response in ``headers`` and ``block``, and a conversion record if it holds text.
 
     Other types of record give nothing, and neither do null headers, unless ``error_column`` says that the row could
     not be read: then a metadata record reports it. A body that cannot be unpacked is reported likewise and gives
-    no text. A stated digest that is wrong is passed on as it is, and marked in the metadata.
+    no text, as is one that would exceed ``max_unpacked_bytes``; None switches that guard off. A stated digest that is
+    wrong is passed on as it is, and marked in the metadata.
 
     A null block is empty. A response without an identifier gets one from its content, and repeated rows give
-    repeated, identical records. Other columns are ignored, memory grows only with the longest record, and an empty
-    table gives an empty one.
+    repeated, identical records. Different responses that tie in their identifier get records with different
+    identifiers, which all refer to it. Other columns are ignored, memory grows only with the longest record, and an
+    empty table gives an empty one.
     """
 
     def derive_batch(headers: pa.Array, contents: pa.Array, errors: pa.Array) -> Iterator[pa.RecordBatch]:
         rows = zip(warc.header_lists(headers), contents.fill_null(b"").to_pylist(), errors.to_pylist())
-        return warc.record_batches(record for row in rows for record in _derive(*row))
+        return warc.record_batches(record for row in rows for record in _derive(max_unpacked_bytes, *row))
 
     errors = F.col(error_column) if error_column else F.lit(None).cast("string")
     return map_batches(records.select("headers", "block", errors), derive_batch, warc.RECORD_SCHEMA)
@@ -71,14 +80,14 @@ def describe(derived: DataFrame) -> DataFrame:
     return named.select(*fields, F.col("block").cast("string").alias("content"))
 
 
-def _derive(headers: Headers, block: bytes, error: str | None) -> Iterator[Record]:
+def _derive(max_unpacked_bytes: int | None, headers: Headers, block: bytes, error: str | None) -> Iterator[Record]:
     source = warc.first_values(headers)
     is_response = source.get("warc-type", "").lower() == "response"
     if not is_response and not error:
         return
     response, page = Response.parse(block), None
     try:
-        page = _page(response, source.get("content-type", "")) if is_response else None
+        page = _page(response, source.get("content-type", ""), max_unpacked_bytes) if is_response else None
     except ValueError as problem:
         error = error or str(problem)
 
@@ -92,7 +101,7 @@ def _derive(headers: Headers, block: bytes, error: str | None) -> Iterator[Recor
         "WARC-Source-Block-Digest": block_digest,
         "WARC-Source-Payload-Digest": source.get("warc-payload-digest") or warc.digest(response.entity()),
     }
-    ids = {kind: _record_id(source_id, kind) for kind in ("metadata", "conversion")}
+    ids = {kind: _record_id(source_id, block_digest, kind) for kind in ("metadata", "conversion")}
 
     def record(kind: str, content_type: str, content: str, companion: str | None = None) -> Record:
         data = content.encode(errors="replace")
@@ -107,13 +116,13 @@ def _derive(headers: Headers, block: bytes, error: str | None) -> Iterator[Recor
         yield record("conversion", "text/plain; charset=utf-8", page.text)
 
 
-def _page(response: Response, record_type: str) -> Page | None:
+def _page(response: Response, record_type: str, max_unpacked_bytes: int | None) -> Page | None:
     """The page in a response, or None if it holds something other than text."""
     content_type = warc.first_values(response.headers).get("content-type", "") if response.status else record_type
     media_type = content_type.partition(";")[0].strip().lower()
     if media_type and media_type not in _HTML_TYPES and not media_type.startswith("text/"):
         return None
-    text = decode_body(response.body(), content_type)
+    text = decode_body(response.body(max_unpacked_bytes), content_type)
     if media_type in _HTML_TYPES or (not media_type and text.lstrip().startswith("<")):
         return Page.parse(text)
     return Page(text) if media_type else None

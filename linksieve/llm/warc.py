@@ -2,7 +2,7 @@
 
 A record is its ``headers``, in order and with repeats, and its ``block``. Files go through Spark's own readers and
 writers, so any store works and a task that runs twice leaves its output once. Since Spark hands over a binary file
-only as a whole, large ones are streamed by their task wherever Arrow can reach the store.
+only as a whole, the caller can instead have each task stream its files through Arrow.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linksieve.errors import InputError
 from linksieve.functions.pairs import first_header, header_names
 from linksieve.llm.batches import BATCH_BYTES, map_batches
 from linksieve.session import concurrently
@@ -41,23 +42,22 @@ _VERSION_LINE = re.compile(rb"WARC/\d+\.\d+\r?\n")
 _FOLD = re.compile(r"\n[ \t]+")
 _READ_BYTES = 1024 * 1024
 _GZIP_FRAMING = 16 + zlib.MAX_WBITS
+_GZIP_START = b"\x1f\x8b\x08"
 # Hadoop's names for the stores that Arrow can open, and Arrow's own.
 _ARROW_SCHEMES = {"file": "file", "hdfs": "hdfs", "s3": "s3", "s3a": "s3", "gs": "gs", "abfs": "abfs", "abfss": "abfss"}
-STREAM_ABOVE_BYTES = 64 * 1024 * 1024
 RECORDS_PER_FILE = 10_000
 
 
-def read_warc(spark: SparkSession, location: str, stream_above: int | None = STREAM_ABOVE_BYTES) -> DataFrame:
+def read_warc(spark: SparkSession, location: str, streamed: bool = False) -> DataFrame:
     """The ``headers``, ``block`` and ``error`` of every record in a file or below a folder, plain or gzipped.
 
     A record that is cut short or has no usable length gets an ``error``, as does a stretch that is no record, and
-    reading goes on at the next record. A broken gzip stream ends its file with an error row.
+    reading goes on at the next record. A broken gzip member gives an error row, and reading goes on at the next member.
 
-    If any file has more than ``stream_above`` bytes, the files are streamed through Arrow, with the credentials that
-    it finds on the executor, and may have any size. Otherwise, with None, or on a store that Arrow does not know, a
-    task holds each file as stored, which Spark limits to 2 GB. The records are the same either way.
+    A task holds each file as stored, and Spark fails on one of over 2 GB. ``streamed`` files may have any size, and
+    are read through Arrow with the credentials that it finds on the executor. The records are the same either way.
     """
-    return _map_files(spark, location, record_batches, RECORD_SCHEMA, stream_above)
+    return _map_files(spark, location, record_batches, RECORD_SCHEMA, streamed)
 
 
 def write_warc(
@@ -83,7 +83,7 @@ def convert_warc(
     source: str,
     target: str,
     convert: Callable[[Headers, bytes, str | None], Iterable[Record]],
-    stream_above: int | None = STREAM_ABOVE_BYTES,
+    streamed: bool = False,
 ) -> None:
     """Write the records that ``convert`` makes of each record, in a subfolder ``kind=<WARC-Type>``.
 
@@ -95,7 +95,7 @@ def convert_warc(
         members = ((first_values(own).get("warc-type"), _gzip_member(own, block)[:-1]) for own, block, _ in made)
         return _batches(members, _MEMBER_TYPE, lambda row: len(row[1]))
 
-    _write_members(_map_files(spark, source, converted, _MEMBER_SCHEMA, stream_above), target, by_kind=True)
+    _write_members(_map_files(spark, source, converted, _MEMBER_SCHEMA, streamed), target, by_kind=True)
 
 
 def _map_files(
@@ -103,7 +103,7 @@ def _map_files(
     location: str,
     function: Callable[[Iterable[Record]], Iterator[pa.RecordBatch]],
     schema: str,
-    stream_above: int | None,
+    streamed: bool,
 ) -> DataFrame:
     """The batches that ``function`` makes of the records of each file."""
 
@@ -120,9 +120,11 @@ def _map_files(
     require_exists(spark, location)
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(location)
     scheme = _ARROW_SCHEMES.get(hadoop_path(spark, location)[0].getUri().getScheme())
-    if scheme and stream_above is not None and not files.where(F.col("length") > stream_above).isEmpty():
-        return map_batches(files.select("path"), map_streamed, schema)
-    return map_batches(files.select("content"), map_held, schema)
+    if not streamed:
+        return map_batches(files.select("content"), map_held, schema)
+    if scheme is None:
+        raise InputError(f"Arrow cannot stream {location}; it knows {', '.join(_ARROW_SCHEMES)}")
+    return map_batches(files.select("path"), map_streamed, schema)
 
 
 def _write_members(members: DataFrame, location: str, by_kind: bool, per_file: int = RECORDS_PER_FILE) -> None:
@@ -200,48 +202,68 @@ def _batches(rows: Iterable[tuple], kind: pa.StructType, size_of: Callable[[tupl
 
 
 def unpacked(stored: BinaryIO) -> BinaryIO:
-    """The bytes of a file, unpacked on the way if they are gzip."""
-    stream = io.BufferedReader(stored)
-    return io.BufferedReader(_GzipMembers(stream)) if stream.peek(2).startswith(b"\x1f\x8b") else stream
+    """The bytes of a file, unpacked on the way if a gzip member starts before any plain record does."""
+    stream = io.BufferedReader(stored, _READ_BYTES)
+    is_packed = _GZIP_START in _VERSION_LINE.split(stream.peek(), maxsplit=1)[0]
+    return io.BufferedReader(_GzipMembers(stream)) if is_packed else stream
 
 
 class _GzipMembers(io.RawIOBase):
-    """Unpacks small members twice as fast as ``gzip.GzipFile``, and a broken one takes no earlier record with it."""
+    """Unpacks small members twice as fast as ``gzip.GzipFile``, and a broken one takes no other with it.
+
+    The read that meets the damage raises ``zlib.error``, and the next goes on at the following member.
+    """
 
     def __init__(self, packed: BinaryIO) -> None:
-        self._packed, self._rest, self._member = packed, b"", zlib.decompressobj(_GZIP_FRAMING)
+        self._packed, self._rest, self._member, self._taken = packed, b"", None, bytearray()
 
     def readable(self) -> bool:
         return True
 
     def readinto(self, buffer: memoryview) -> int:
         data = b""
-        while not data and ((portion := self._rest or self._packed.read(len(buffer))) or not self._member.eof):
-            if self._member.eof:
-                self._member = zlib.decompressobj(_GZIP_FRAMING)
+        while not data and ((portion := self._rest or self._packed.read(len(buffer))) or self._member):
+            if not self._member:
+                self._member, self._taken = zlib.decompressobj(_GZIP_FRAMING), bytearray(portion)
+            elif not self._rest:
+                del self._taken[:-_READ_BYTES]
+                self._taken += portion
             member = self._member
-            data = member.decompress(portion, len(buffer))
-            if not (data or portion or member.eof):
-                raise EOFError
-            self._rest = member.unused_data if member.eof else member.unconsumed_tail
+            try:
+                data = member.decompress(portion, len(buffer))
+                if not (data or portion or member.eof):
+                    raise zlib.error("the last member is cut short")
+            except zlib.error:
+                self._skip_member()
+                raise
+            self._rest, self._member = (member.unused_data, None) if member.eof else (member.unconsumed_tail, member)
         buffer[: len(data)] = data
         return len(data)
 
+    def _skip_member(self) -> None:
+        """Damage may show only after the next member has begun, so the search starts in what this one has taken."""
+        ahead = bytes(self._taken[1:])
+        while _GZIP_START not in ahead and (portion := self._packed.read(io.DEFAULT_BUFFER_SIZE)):
+            ahead = ahead[1 - len(_GZIP_START) :] + portion
+        self._rest, self._member = b"".join(ahead.partition(_GZIP_START)[1:]), None
+
 
 def parse_records(stream: BinaryIO) -> Iterator[Record]:
-    """The headers, block and error of each record in a stream."""
-    is_lost = False
-    try:
-        while line := stream.readline(_READ_BYTES):
-            if _VERSION_LINE.fullmatch(line):
+    """The headers, block and error of each record in a stream. A stretch of damage is reported once."""
+    is_lost, line = False, True
+    while line:
+        try:
+            if _VERSION_LINE.fullmatch(line := stream.readline(_READ_BYTES)):
                 record = _parse_record(stream)
                 is_lost = record[2] is not None
                 yield record
             elif line.strip() and not is_lost:
                 is_lost = True
                 yield [], b"", "bytes outside any record"
-    except (EOFError, zlib.error):
-        yield [], b"", "broken gzip stream"
+        except zlib.error:
+            if not is_lost:
+                is_lost = True
+                yield [], b"", "broken gzip stream"
 
 
 def _parse_record(stream: BinaryIO) -> Record:

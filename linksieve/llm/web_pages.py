@@ -5,6 +5,7 @@ from __future__ import annotations
 import codecs
 import html
 import re
+import sys
 import zlib
 from dataclasses import dataclass, field
 from typing import BinaryIO
@@ -14,7 +15,7 @@ import zstandard
 
 from linksieve.llm.warc import Headers, first_values, parse_fields
 
-# A compressed body that unpacks to more than this is reported as an error, since a few bytes can claim gigabytes.
+# The default guard on the size of an unpacked body, since a few bytes can claim gigabytes.
 MAX_UNPACKED_BYTES = 128 * 1024 * 1024
 _PORTION_BYTES = 64 * 1024
 
@@ -70,13 +71,13 @@ class Response:
             chunks.append(self.payload[size.end() : place])
         return b"".join(chunks) if chunks else self.payload
 
-    def body(self) -> bytes:
-        """The entity without its content codings. Raises ValueError if it cannot be unpacked."""
+    def body(self, max_bytes: int | None = MAX_UNPACKED_BYTES) -> bytes:
+        """The entity without its content codings. Raises ValueError if it cannot be unpacked within any limit given."""
         stated = ",".join(value for name, value in self.headers if name.lower() == "content-encoding")
         body = self.entity()
         for coding in map(str.strip, reversed(stated.lower().split(","))):
             if body and coding not in ("", "identity", "none"):
-                body = _unpack(body, coding)
+                body = _unpack(body, coding, sys.maxsize - 1 if max_bytes is None else max_bytes)
         return body
 
 
@@ -130,16 +131,16 @@ def decode_body(body: bytes, content_type: str) -> str:
     return body.decode(errors="replace")
 
 
-def _unpack(packed: bytes, coding: str) -> bytes:
+def _unpack(packed: bytes, coding: str, max_bytes: int) -> bytes:
     try:
         if coding == "zstd":
-            body = _read_bounded(zstandard.ZstdDecompressor().stream_reader(packed, read_across_frames=True))
+            body = _read_bounded(zstandard.ZstdDecompressor().stream_reader(packed, read_across_frames=True), max_bytes)
         elif coding == "br":
-            body = _read_bounded(pa.CompressedInputStream(pa.BufferReader(packed), "brotli"))
+            body = _read_bounded(pa.CompressedInputStream(pa.BufferReader(packed), "brotli"), max_bytes)
         elif coding in ("gzip", "x-gzip", "deflate"):
             is_bare = coding == "deflate" and int.from_bytes(packed[:2]) % 31 != 0
             inflater = zlib.decompressobj(-15 if is_bare else 47)
-            body = inflater.decompress(packed, MAX_UNPACKED_BYTES + 1)
+            body = inflater.decompress(packed, max_bytes + 1)
             # Crawlers cut long bodies off, so a stream without an end is fine once it has given something.
             if not body and not inflater.eof:
                 raise zlib.error
@@ -147,15 +148,15 @@ def _unpack(packed: bytes, coding: str) -> bytes:
             raise ValueError(f"unsupported content coding {coding}")
     except (OSError, zlib.error, zstandard.ZstdError) as error:
         raise ValueError(f"broken content coding {coding}") from error
-    if len(body) > MAX_UNPACKED_BYTES:
+    if len(body) > max_bytes:
         raise ValueError("body too large to unpack")
     return body
 
 
-def _read_bounded(stream: BinaryIO) -> bytes:
+def _read_bounded(stream: BinaryIO, max_bytes: int) -> bytes:
     """Read to the end, or until there is more than a body may have."""
     body = bytearray()
-    while len(body) <= MAX_UNPACKED_BYTES and (portion := stream.read(_PORTION_BYTES)):
+    while len(body) <= max_bytes and (portion := stream.read(_PORTION_BYTES)):
         body += portion
     return bytes(body)
 

@@ -1,6 +1,9 @@
 """The archives, their pages and their damage are made up for the tests."""
 
+import base64
+import email
 import gzip
+import hashlib
 import io
 import json
 import random
@@ -10,7 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from linksieve.llm import warc, web_pages
+from linksieve.llm import warc
 from linksieve.llm.derivatives import build_derivatives, derive_records, describe
 from linksieve.llm.web_pages import Page, Response
 from linksieve.session import overridden
@@ -102,11 +105,62 @@ def test_damage_is_reported_and_reading_goes_on():
     assert errors(warc.unpacked(io.BytesIO(cut_off))) == [None, "broken gzip stream"]
 
 
-@pytest.mark.parametrize("stream_above", [None, 0])
-def test_records_before_a_broken_gzip_member_are_kept(spark, tmp_path, stream_above):
-    (tmp_path / "a.warc.gz").write_bytes(gzip.compress(record(1, b"abc")) + gzip.compress(record(2, b"def"))[:30])
-    found = warc.read_warc(spark, str(tmp_path), stream_above).select("block", "error")
-    assert_rows(found, [{"block": b"abc"}, {"block": b"", "error": "broken gzip stream"}])
+@pytest.mark.parametrize("streamed", [False, True])
+def test_records_before_and_after_a_broken_gzip_member_are_kept(spark, tmp_path, streamed):
+    members = [gzip.compress(record(number, b"%d" % number)) for number in range(100)]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join([members[0], members[1][:30], *members[2:]]))
+    found = warc.read_warc(spark, str(tmp_path), streamed).select("block", "error")
+    intact = [{"block": b"%d" % number} for number in range(100) if number != 1]
+    assert_rows(found, [*intact, {"block": b"", "error": "broken gzip stream"}])
+
+
+def test_any_damage_costs_only_its_own_member():
+    draw = random.Random(0)
+    # Random bytes are stored as they are, so these members seem to hold the starts of others.
+    blocks = [(draw.randbytes(size) + b"\x1f\x8b\x08") * 2 for size in (5, 30_000, 0, 900, 12_000, 70)]
+    members = [gzip.compress(record(number, block)) for number, block in enumerate(blocks)]
+    for _ in range(500):
+        broken = members[number := draw.randrange(len(members))]
+        place = draw.choice([0, *range(10, len(broken), 7)])
+        broken = broken[:place] + draw.choice([b"?", bytes([broken[place] ^ 0xFF]) + broken[place + 1 :]])
+        stream = warc.unpacked(io.BytesIO(b"".join([*members[:number], broken, *members[number + 1 :]])))
+        found = list(warc.parse_records(stream))
+        assert [block for _, block, error in found if not error] == blocks[:number] + blocks[number + 1 :]
+        assert len(found) == len(blocks)
+
+
+def test_another_reader_finds_the_links_and_digests_of_the_written_files(spark, tmp_path):
+    def records_in(folder):
+        rest = b"".join(gzip.decompress(part.read_bytes()) for part in folder.glob("*.warc.gz"))
+        while rest:
+            head, _, rest = rest.partition(b"\r\n\r\n")
+            headers = email.message_from_bytes(head.removeprefix(b"WARC/1.1\r\n"))
+            block, rest = rest[: int(headers["Content-Length"])], rest[int(headers["Content-Length"]) :]
+            assert rest.startswith(b"\r\n\r\n") and headers["WARC-Block-Digest"] == sha1(block)
+            rest = rest[4:]
+            yield headers, block
+
+    def sha1(content):
+        return "sha1:" + base64.b32encode(hashlib.sha1(content).digest()).decode()
+
+    # Each identifier is shared by two responses.
+    responses = {f"text {number}": (number // 2, http(b"<p>text %d" % number)) for number in range(40)}
+    (tmp_path / "in.warc").write_bytes(b"".join(record(*response) for response in responses.values()))
+    build_derivatives(spark, str(tmp_path / "in.warc"), str(tmp_path / "out"))
+    metadata = {headers["WARC-Concurrent-To"]: headers for headers, _ in records_in(tmp_path / "out/kind=metadata")}
+    for headers, text in records_in(tmp_path / "out/kind=conversion"):
+        number, block = responses.pop(text.decode())
+        for own in (headers, metadata.pop(headers["WARC-Record-ID"])):
+            assert (own["WARC-Refers-To"], own["WARC-Source-Block-Digest"]) == (f"<urn:test:{number}>", sha1(block))
+            assert own["WARC-Source-Payload-Digest"] == sha1(b"<p>" + text)
+    assert not responses and not metadata
+
+
+def test_the_guard_on_unpacking_is_the_callers_choice(spark):
+    block = http(gzip.compress(b"word " * 1000), "Content-Type: text/plain", "Content-Encoding: gzip")
+    rows = table(spark, [([("WARC-Type", "response")], block, None)], warc.RECORD_SCHEMA)
+    assert [row.error for row in derive_records(rows, max_unpacked_bytes=99).collect()] == ["body too large to unpack"]
+    assert derive_records(rows, max_unpacked_bytes=None).collect()[1].block == b"word " * 1000
 
 
 def test_files_too_large_to_hold_are_streamed(spark, tmp_path):
@@ -116,7 +170,7 @@ def test_files_too_large_to_hold_are_streamed(spark, tmp_path):
     (tmp_path / "plain é 100%.warc").write_bytes(b"".join(records[1:50]))
     (tmp_path / "packed.warc.gz").write_bytes(b"".join(map(gzip.compress, records[50:])))
     with overridden(spark, "spark.sql.sources.binaryFile.maxLength", "50000"):
-        found = warc.read_warc(spark, str(tmp_path), stream_above=50_000).collect()
+        found = warc.read_warc(spark, str(tmp_path), streamed=True).collect()
     assert sorted(row.block for row in found) == sorted(blocks) and {row.error for row in found} == {None}
 
 
@@ -138,18 +192,17 @@ def test_an_empty_archive(spark, tmp_path):
 
 
 @pytest.mark.parametrize("coding", CODECS)
-def test_content_codings(coding, monkeypatch):
-    def body(packed):
-        return Response.parse(http(packed, f"Content-Encoding: {coding}")).body()
+def test_content_codings(coding):
+    def body(packed, max_bytes=None):
+        return Response.parse(http(packed, f"Content-Encoding: {coding}")).body(max_bytes)
 
     content = PAGE.encode() * 5000
     packed = pa.compress(content, CODECS[coding], asbytes=True)
     assert body(packed) == content
     with pytest.raises(ValueError, match=f"broken content coding {coding}"):
         body(b"\xff" * 40)
-    monkeypatch.setattr(web_pages, "MAX_UNPACKED_BYTES", 1000)
     with pytest.raises(ValueError, match="too large"):
-        body(packed)
+        body(packed, 1000)
 
 
 def test_several_codings_are_undone_from_the_last():
