@@ -95,8 +95,20 @@ def dns_features(records: DataFrame, counts: Mapping[str, DnsCount] = DNS_COUNTS
     return latest.withColumns(presence).select("domain", "observed_at", *DNS_FEATURES)
 
 
+def latest_dns_records(records: DataFrame) -> DataFrame:
+    """The distinct records of each domain's latest lookup, which give the same :func:`dns_features` as all."""
+    distinct = records.select(F.lower("domain").alias("domain"), "observed_at", "qname", "rtype", "rdata").distinct()
+    latest = distinct.groupBy("domain").agg(F.max("observed_at").alias("observed_at"))
+    return distinct.join(latest, ["domain", "observed_at"], "left_semi")
+
+
 def tls_features(handshakes: DataFrame, only_verification_errors: bool = False) -> DataFrame:
-    """Per lower-cased ``host`` and ``port``, the :data:`TLS_FEATURES` of the latest handshake.
+    """Per lower-cased ``host`` and ``port``, the :data:`TLS_FEATURES` of the latest handshake."""
+    return latest_handshakes(handshakes, only_verification_errors).drop("observed_at", "handshake_id")
+
+
+def latest_handshakes(handshakes: DataFrame, only_verification_errors: bool = False) -> DataFrame:
+    """:func:`tls_features` with each handshake's ``observed_at`` and ``handshake_id``.
 
     A failed verification proves that there is a certificate, and its message tells what is wrong
     with it. Any other failure leaves what was learned from the certificate in place.
@@ -121,8 +133,7 @@ def tls_features(handshakes: DataFrame, only_verification_errors: bool = False)
         .withColumns(features)
         .select("host", "port", "observed_at", "handshake_id", *TLS_FEATURES)
     )
-    latest = latest_per_key(measured, ["host", "port"], ["observed_at", "handshake_id"])
-    return latest.drop("observed_at", "handshake_id")
+    return latest_per_key(measured, ["host", "port"], ["observed_at", "handshake_id"])
 
 
 def whois_features(records: DataFrame, negative_ages: bool = False, first_listed: bool = False) -> DataFrame:

@@ -47,9 +47,9 @@ class KeyedTable:
     merge: Callable[[DataFrame], DataFrame] | None = None
     max_commits: int = 16
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._merged(self._commits())
+    def read(self, wanted: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those that match ``wanted``, a table of some key columns. No others are merged."""
+        return self._merged(self._commits(), wanted)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert rows or merge them into those of their keys. There must be at most one per key."""
@@ -62,8 +62,10 @@ class KeyedTable:
             for oldest in rivalled[:1]:
                 self._write(self._merged(commits[oldest:]), version + 1, f"since{commits[oldest].since}")
 
-    def _merged(self, commits: Sequence[_Commit]) -> DataFrame:
+    def _merged(self, commits: Sequence[_Commit], wanted: DataFrame | None = None) -> DataFrame:
         parts = [self.spark.read.schema(self.schema).parquet(commit.location) for commit in commits]
+        if wanted is not None:
+            parts = [part.join(wanted, wanted.columns, "left_semi").select(part.columns) for part in parts]
         if len(parts) < 2:
             return parts[0] if parts else self.spark.createDataFrame([], self.schema).limit(0)
         if self.merge:

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import logging
 from collections import defaultdict
-from contextlib import ExitStack
-from dataclasses import fields, replace
 from fnmatch import fnmatchcase
 from functools import reduce
 
@@ -15,11 +13,11 @@ from linksieve.errors import InputError
 from linksieve.models.ensemble import Classifiers, ModelSettings
 from linksieve.models.evaluation import prob_and_pred
 from linksieve.operators.lexical import LEXICAL_FEATURES, lexical_features
-from linksieve.operators.network import Observations, ObservedFeatures, attach_network
+from linksieve.operators.network import attach_network
 from linksieve.plans.inputs import DataFolder
 from linksieve.plans.models import holdout_from_feeds
+from linksieve.plans.observed_store import ObservedStore
 from linksieve.scratch import workspace
-from linksieve.sources import files
 from linksieve.sources.schemas import TABLE_SCHEMAS
 from linksieve.sources.tables import LIST_COLUMN_TYPES, scan_parts
 from linksieve.streaming.runner import StreamRun
@@ -59,17 +57,22 @@ def featurize_new_files(run: StreamRun, lists_folder: str, data: DataFolder, pat
     A list is a file, or a folder of part files as the other jobs write, whose name matches the pattern. It keeps
     whatever columns it has; one without ``url`` is reported and skipped. Its features come from the logs as they
     are when it is taken up. Each batch replaces its own ``batch=<n>`` folder, so one that is run again adds nothing.
+
+    The reduced logs are kept beside the result. A batch reads only the log files that came since the last one, also
+    after a restart, so a stored page is parsed once.
     """
+    observed = ObservedStore(data, f"{run.folder}/observed")
 
     def featurize(arrivals: DataFrame, number: int) -> None:
         if tables := _arrived_lists(run, arrivals, pattern):
             rows = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), tables)
             lexical = lexical_features(rows, data.suffixes, data.watchlists)
-            features = attach_network(lexical, observed.current(), data.suffixes)
-            features.write.mode("overwrite").parquet(f"{run.result}/batch={number}")
+            observed.update()
+            with workspace(run.spark, "targets") as space:
+                features = attach_network(lexical, observed.features_for(rows, data.suffixes, space), data.suffixes)
+                features.write.mode("overwrite").parquet(f"{run.result}/batch={number}")
 
-    with _ReducedLogs(data) as observed:
-        run.for_each_batch(run.arrivals(lists_folder), featurize)
+    run.for_each_batch(run.arrivals(lists_folder), featurize)
 
 
 def read_features(run: StreamRun) -> DataFrame:
@@ -88,22 +91,3 @@ def _arrived_lists(run: StreamRun, arrivals: DataFrame, pattern: str) -> list[Da
         except InputError as error:
             log.warning("Skipping a list: %s", error)
     return tables
-
-
-class _ReducedLogs(ExitStack):
-    """The features of the observation logs, reduced anew only when a log has grown."""
-
-    def __init__(self, data: DataFolder) -> None:
-        super().__init__()
-        self._data, self._sizes, self._features = data, None, None
-
-    def current(self) -> ObservedFeatures:
-        data = replace(self._data)
-        sizes = [files.size_in_bytes(data.spark, data.location(table.name)) for table in fields(Observations)]
-        if sizes != self._sizes:
-            self.close()
-            space = self.enter_context(workspace(data.spark, "observed"))
-            reduced = ObservedFeatures.summarize(data.observations)
-            self._features = ObservedFeatures(*map(space.step, (reduced.hosts, reduced.domains, reduced.urls)))
-            self._sizes = sizes
-        return self._features
