@@ -41,6 +41,24 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     return ranges.withColumn(name, F.col(name) + shift).drop("_range")
 
 
+def running_totals(rows: DataFrame, by: Sequence[str], order: Sequence[str], amounts: Sequence[str]) -> DataFrame:
+    """Add each amount's sum within the row's group: ``<amount>_so_far`` up to the row, and ``<amount>_in_all``.
+
+    Rows are sorted in ranges of about equal size and summed within their range, and one total per range and group
+    gives the offsets. So a group may be of any size. Null amounts count as 0, and no ``by`` column may be null.
+    """
+    ranges = materialize(rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
+    ranges, part, group = ranges.fillna(0, list(amounts)), [*by, "_range"], Window.partitionBy(*by)
+    offsets, totals = {}, {}
+    for name in amounts:
+        offsets[f"{name}_so_far"] = F.sum(name).over(group.orderBy("_range")) - F.col(name)
+        offsets[f"{name}_in_all"] = F.sum(name).over(group)
+        within = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        totals[f"{name}_so_far"] = F.col(f"{name}_so_far") + F.sum(name).over(within)
+    per_part = ranges.groupBy(*part).agg(*(F.sum(name).alias(name) for name in amounts))
+    return ranges.join(per_part.withColumns(offsets).drop(*amounts), part).withColumns(totals).drop("_range")
+
+
 def number_in_file_order(scan: DataFrame, columns: Sequence[Column], name: str) -> DataFrame:
     """Each scanned row's number from 1, by file name and place in the file, followed by the given columns.
 

@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linksieve.errors import InputError, NoListError
 from linksieve.operators import network, one_hot
+from linksieve.operators.drift import feature_drift
 from linksieve.operators.legacy_lexical import v1_features
 from linksieve.operators.legacy_network import full_features
-from linksieve.operators.lexical import lexical_features
+from linksieve.operators.lexical import LEXICAL_FEATURES, lexical_features
 from linksieve.operators.status import coerce_status
 from linksieve.plans.inputs import DataFolder
 from linksieve.session import concurrently
@@ -103,6 +104,14 @@ def run_full_features(location: str, data: DataFolder, output: OutputFolder, spa
     return write_one_hot(indexed, vocabulary, output, "url_features", sparse)
 
 
+def run_drift(baseline: str, locations: Sequence[str], data: DataFolder, output: OutputFolder) -> StoredTable:
+    """Write as ``feature_drift`` how far the lexical features of each list lie from those of a baseline list."""
+    lists = (scan_url_table(data.spark, name).select(F.lit(name).alias("list"), "url") for name in set(locations))
+    sides = scan_url_table(data.spark, baseline).select("url"), reduce(DataFrame.union, lists)
+    known, new = (lexical_features(side, data.suffixes, data.watchlists) for side in sides)
+    return output.write(feature_drift(known, new, ["list"], LEXICAL_FEATURES), "feature_drift")
+
+
 def write_one_hot(
     indexed: DataFrame, vocabulary: one_hot.TldVocabulary, output: OutputFolder, stage: str, sparse: bool = False
 ) -> StoredTable:
@@ -120,5 +129,11 @@ def write_one_hot(
     return output.write(one_hot.one_hot_columns(indexed, names), name)
 
 
+def read_vocabulary(spark: SparkSession, location: str) -> one_hot.TldVocabulary:
+    """The vocabulary that :func:`write_one_hot` wrote beside the sparse table at a location."""
+    name, dot, file_format = location.rstrip("/").rpartition(".")
+    return one_hot.TldVocabulary.fit(scan_url_table(spark, f"{name}_vocabulary{dot}{file_format}", ["tld_column"]))
+
+
 def _network_output_name(location: str) -> str:
     return f"network_features_{files.stem(location)}"

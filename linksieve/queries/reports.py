@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linksieve.operators import datasets, estimates, redirect_graph, reports
-from linksieve.operators.lexical import LEXICAL_FEATURES
+from linksieve.operators import datasets, drift, estimates, redirect_graph, reports
+from linksieve.operators.lexical import LEXICAL_FEATURES, lexical_features
 from linksieve.operators.network import NETWORK_FEATURES
 from linksieve.plans.inputs import DataFolder
 from linksieve.queries.common import listed_urls
@@ -35,6 +35,15 @@ def feature_profile_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.feature_profile_by_label(rows, (*LEXICAL_FEATURES, *NETWORK_FEATURES))
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each list file's lexical features lie from those of the cleaned feeds, which the models learn from."""
+    data = DataFolder(spark, data_dir)
+    sides = data.cleaned.select("url"), data.read("url_lists").select("file_path", "url")
+    baseline, listed = (lexical_features(side, data.suffixes, data.watchlists) for side in sides)
+    names = {"baseline_rows": "baseline_urls", "rows": "file_urls", "mean": "file_mean"}
+    return drift.feature_drift(baseline, listed, ["file_path"], LEXICAL_FEATURES).withColumnsRenamed(names)
+
+
 def shortener_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The domains that shortened links lead to, per shortener, with their labels."""
     data = DataFolder(spark, data_dir)
