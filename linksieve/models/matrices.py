@@ -5,6 +5,9 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
+# The mean of a cubic over the way from 0 to 1 is that of its values at these two Gauss-Legendre points.
+PATH_POINTS = (0.5 - 12**-0.5, 0.5 + 12**-0.5)
+
 
 def to_matrix(lists: pa.Array, width: int) -> np.ndarray:
     """A column of equally long ``array<double>`` values as a matrix with one row each."""
@@ -22,6 +25,11 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * log_odds)
 
 
+def sigmoid_slope(log_odds: np.ndarray) -> np.ndarray:
+    """How fast the probability rises with the log-odds."""
+    return 0.25 - 0.25 * np.tanh(0.5 * log_odds) ** 2
+
+
 def row_blocks(matrix: np.ndarray, size: int) -> list[slice]:
     """At least one slice, of at most ``size`` rows each, that together cover the matrix."""
     return [slice(start, start + size) for start in range(0, max(len(matrix), 1), size)]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
@@ -18,6 +19,13 @@ from linksieve.operators.ranking import number_rows
 from linksieve.operators.sizing import fits_broadcast, text_bytes
 from linksieve.sources.outputs import csv_line
 
+TLD_COLUMN = "tld_column"
+
+
+def is_suffix_flag(name: str) -> bool:
+    """Whether a name is that of a 0/1 column of the encoding."""
+    return name.startswith("tld_") and name not in (TLD_COLUMN, "tld_index", "tld_length")
+
 
 def with_tld_column(rows: DataFrame, suffixes: SuffixList) -> DataFrame:
     """Add ``tld_column``, which is 'tld_' and the lower-cased suffix; null for an unparsable URL."""
@@ -60,6 +68,15 @@ def one_hot_columns(indexed: DataFrame, names: Sequence[str]) -> DataFrame:
     return indexed.selectExpr(*map(quoted, kept), *flags)
 
 
+def one_hot_vector(named: DataFrame, names: Sequence[str], vector: str) -> DataFrame:
+    """Add the flags of :func:`one_hot_columns` as one sparse MLlib vector, from ``tld_column`` and without a job."""
+    indexer = StringIndexerModel.from_labels(list(names), TLD_COLUMN, "_tld_place", handleInvalid="keep")
+    indexed = indexer.transform(named)
+    # Null and unknown suffixes get the last index, and so no flag.
+    encoder = OneHotEncoder(inputCol="_tld_place", outputCol=vector, dropLast=True)
+    return encoder.fit(indexed).transform(indexed).drop("_tld_place")
+
+
 def one_hot_lines(indexed: DataFrame, names: Sequence[str]) -> tuple[StructType, DataFrame]:
     """The schema and the CSV lines of :func:`one_hot_columns`.
 

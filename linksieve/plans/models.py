@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,9 +18,11 @@ from linksieve.models.explanations import explain_array, prediction_columns, ran
 from linksieve.models.scaling import select_features, with_numeric_text
 from linksieve.models.splits import holdout_split, stratified_split
 from linksieve.operators import datasets
-from linksieve.operators.columns import stacked
+from linksieve.operators.columns import name_at, stacked
 from linksieve.operators.lexical import lexical_features
 from linksieve.operators.network import network_features
+from linksieve.operators.one_hot import TLD_COLUMN
+from linksieve.plans.features import read_vocabulary
 from linksieve.plans.inputs import DataFolder
 from linksieve.scratch import store
 from linksieve.session import concurrently
@@ -50,12 +53,17 @@ def read_feature_table(spark: SparkSession, location: str, ids: Sequence[str]) -
     """A table that an earlier stage wrote, and its features: all columns of numbers but the label and identifiers.
 
     Columns are judged by their values, whatever their names. Rows that are equal in the ``ids`` count once,
-    so that none can be both trained and tested on.
+    so that none can be both trained and tested on. The sparse form of the suffix encoding gives the same features as
+    the wide one, through a ``tld_column`` in place of its index.
     """
     table = scan_url_table(spark, location, (*ids, "label", "is_active"), LIST_COLUMN_TYPES | {"is_active": "int"})
     rows = with_numeric_text(store(table.dropDuplicates(list(ids)), "feature-table"), exclude=ids)
     features = [name for name in select_features(rows) if name not in ids]
-    left_out = [name for name in rows.columns if name not in features]
+    if "tld_index" in rows.columns:
+        flags = read_vocabulary(spark, location).names()
+        rows = rows.withColumn(TLD_COLUMN, name_at(flags, F.col("tld_index").cast("int"))).drop("tld_index")
+        features += flags
+    left_out = [name for name, is_used in _column_roles(rows, features).items() if not is_used]
     log.info("Using the %d features %s; leaving out %s", len(features), ", ".join(features), ", ".join(left_out))
     return rows, features
 
@@ -70,10 +78,11 @@ def run_training(
     holdout: Holdout, output: OutputFolder, settings: ModelSettings = ModelSettings(), thresholds: Thresholds = None
 ) -> StoredTable:
     """Fit the three classifiers, and write them to ``models`` and their test measures to ``evaluation``."""
-    spark, classifiers = holdout.rows.sparkSession, holdout.fit(settings=settings)
+    spark, chosen = holdout.rows.sparkSession, FINAL_THRESHOLDS | (thresholds or {})
+    classifiers = replace(holdout.fit(settings=settings), thresholds=chosen)
 
     def write_measures() -> StoredTable:
-        return output.write(evaluate_holdout(holdout, classifiers, FINAL_THRESHOLDS | (thresholds or {})), "evaluation")
+        return output.write(evaluate_holdout(holdout, classifiers, chosen), "evaluation")
 
     return concurrently(spark, [write_measures, partial(classifiers.save, spark, f"{output.folder}/models")])[0]
 
@@ -92,16 +101,16 @@ def run_tuning(
     is a feature, the ``models``, their test ``evaluation`` and, one row per row and model, the ``predictions``.
     """
     rows, features = read_feature_table(spark, location, ids)
-    roles = [(name, int(name in features)) for name in rows.columns]
+    roles = [(name, int(is_used)) for name, is_used in _column_roles(rows, features).items()]
     output.write(spark.createDataFrame(roles, "name string, is_feature int").repartition(1), "columns")
     holdout = Holdout.stored(datasets.filter_active(stratified_split(rows, ids)), features, ids)
     classifiers = holdout.fit(settings=settings)
-    classifiers.save(spark, f"{output.folder}/models")
 
     kept = list(dict.fromkeys((*ids, "label", "split")))
     scores = classifiers.score(holdout.rows).select(*kept, *(f"{model}_prob" for model in MODELS))
     scores = store(scores, "scores", partition_by="split")
     chosen = best_thresholds(scores.where("split = 'validation'")) | (thresholds or {})
+    replace(classifiers, thresholds=chosen).save(spark, f"{output.folder}/models")
     output.write(evaluate(scores.where("split = 'test'"), chosen), "evaluation")
 
     per_model = ([F.lit(model), F.lit(len(features)), f"{model}_prob", F.lit(float(chosen[model]))] for model in MODELS)
@@ -146,3 +155,9 @@ def write_predictions(predictions: DataFrame, ids: Sequence[str], output: Output
     table = output.write(predictions, "predictions")
     output.write(table.read().orderBy(*ids).limit(SAMPLE_ROWS), "predictions_sample")
     return table
+
+
+def _column_roles(rows: DataFrame, features: Sequence[str]) -> dict[str, bool]:
+    """Whether each column is a feature, or stands for the sparse ones."""
+    used = {*features, TLD_COLUMN} if set(features) - set(rows.columns) else set(features)
+    return {name: name in used for name in rows.columns}
