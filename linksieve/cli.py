@@ -20,7 +20,7 @@ from linksieve.models.evaluation import MODELS
 from linksieve.models.experiments import Holdout
 from linksieve.operators.cleaning import Feed, kept_reports
 from linksieve.operators.network import PROFILES
-from linksieve.plans import cleaning, domain_store, features, models, status
+from linksieve.plans import cleaning, domain_store, features, models, scoring, status
 from linksieve.plans.inputs import DataFolder
 from linksieve.session import build_session, overridden
 from linksieve.settings import read_label_words
@@ -85,7 +85,7 @@ def _threshold(text: str) -> tuple[str, float]:
 
 INPUT = _option("input", "a URL list; CSV if it ends in .csv, else Parquet")
 ONE_RECORD_PER_LINE = _option(
-    "--one-record-per-line", "no CSV field holds a line break, so many tasks can read one file", action="store_true"
+    "--one-record-per-line", "no CSV field holds a line break, so skip the check for one", action="store_true"
 )
 DATA = _option("--data", "the folder with the lookup lists and observation logs", required=True)
 STORE = _option("--store", "the folder of the stored table", required=True)
@@ -282,6 +282,24 @@ def _explain(spark: SparkSession, args: Namespace) -> None:
     models.run_explanation(_holdout(spark, args), _output(args), thresholds=_thresholds(args))
 
 
+@_command("score", _option("models", "the folder 'models' that train or tune wrote"), INPUT, THRESHOLDS, DATA, *OUTPUT)
+def _score(spark: SparkSession, args: Namespace) -> None:
+    """Apply stored models to a URL list, computing the features that it lacks."""
+    scoring.run_scoring(args.models, args.input, DataFolder(spark, args.data), _output(args), _thresholds(args))
+
+
+@_command(
+    "drift",
+    _option("baseline", "the URL list that the models were trained on"),
+    _option("lists", "newer URL lists", nargs="+"),
+    DATA,
+    *OUTPUT,
+)
+def _drift(spark: SparkSession, args: Namespace) -> None:
+    """Measure how far each list's lexical features have moved from the baseline's."""
+    features.run_drift(args.baseline, args.lists, DataFolder(spark, args.data), _output(args))
+
+
 @_command("stream-clean", *FEEDS[:2], LABEL_WORDS, *STREAM)
 def _stream_clean(spark: SparkSession, args: Namespace) -> None:
     """Keep a cleaned dataset current as Parquet files arrive in the two feeds' folders."""

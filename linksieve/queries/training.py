@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from linksieve.models import attributions, experiments, splits
@@ -15,6 +17,7 @@ from linksieve.operators.datasets import FEATURE_SETS, MODEL_FEATURES, ROW_ID
 from linksieve.operators.status import liveness
 from linksieve.plans import models as jobs
 from linksieve.plans.inputs import DataFolder
+from linksieve.plans.scoring import run_scoring
 from linksieve.queries.common import fresh_output
 from linksieve.scratch import materialize, store
 
@@ -78,6 +81,15 @@ def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.run_training(_holdout(spark, data_dir), fresh_output(spark)).read()
 
 
+def score_with_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the four models, and run the scoring job with them: every listed URL with its scores, if it is active."""
+    data, output = DataFolder(spark, data_dir), fresh_output(spark)
+    classifiers = replace(_holdout(spark, data_dir).fit(), thresholds=experiments.FINAL_THRESHOLDS)
+    classifiers.save(spark, f"{output.folder}/models")
+    scores = run_scoring(f"{output.folder}/models", data.location("url_lists"), data, output)
+    return scores.read().drop("file_path", "modified_at", "label", "listed_status")
+
+
 def cross_validate_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality and stability of the four models under stratified ten-fold cross-validation."""
     return experiments.cross_validate(_holdout(spark, data_dir))

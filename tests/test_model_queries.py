@@ -6,19 +6,22 @@ from functools import partial
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from linksieve.models import experiments
+from linksieve.models.attributions import Attributor, background_sample
+from linksieve.models.boosting import BoostingSettings
 from linksieve.models.correlations import pairwise_correlations
 from linksieve.models.ensemble import Classifiers, ModelSettings
-from linksieve.models.evaluation import MODELS, VOTERS
+from linksieve.models.evaluation import MODELS, VOTERS, apply_thresholds
 from linksieve.models.experiments import Holdout
-from linksieve.models.trees import BoostingSettings
 from linksieve.operators.datasets import FEATURE_SETS
 from linksieve.plans.models import holdout_from_feeds
 from linksieve.queries import training
 from linksieve.sources.outputs import OutputFolder
+from tests.brute_force.dataset import Dataset
 from tests.helpers import assert_rows, auc, rows_of, run_query
 from tests.planted import SMALL
 
@@ -67,6 +70,18 @@ def test_the_measures_are_those_of_the_saved_models(spark, given, holdout, tmp_p
         assert all(0 <= sample[score] <= 1 for sample in scored)
 
 
+def test_saved_models_score_every_listed_url_as_the_fitted_ones_do(spark, given, holdout):
+    result, dataset = run_query(training.score_with_saved_models, spark, given.folder), Dataset(given.folder)
+    listed = [row | dataset.status(row["url"]) | dataset.rules.v2(row["url"]) for row in dataset.listed]
+    active = pa.Table.from_pylist([row for row in listed if row["is_active"]])
+    active = spark.createDataFrame(active.select(["entry_id", *holdout.features]))
+    scored = apply_thresholds(holdout.fit().score(active), experiments.FINAL_THRESHOLDS)
+    scores = {row["entry_id"]: row for row in rows_of(scored)}
+    expected = [row | scores.get(row["entry_id"], {}) for row in listed]
+    assert_rows(result, expected)
+    assert all(auc([row for row in expected if row["is_active"]], f"{model}_prob") > AUC_FLOOR for model in MODELS)
+
+
 def test_ten_folds_score_each_training_row_once(spark, given, holdout, monkeypatch):
     # Thirty fits of the shipped size would take minutes, so the iterative models get fewer steps.
     quicker = ModelSettings(svm=SMALL.svm, boosted=BoostingSettings(iterations=5))
@@ -94,6 +109,25 @@ def test_attributions_add_up_to_each_output(spark, given, holdout, query):
     assert all(row[3:] == (70, 0, pytest.approx(0, abs=1e-6)) for row in rows)
 
 
+def test_a_hundred_coalitions_find_the_strongest_features_of_a_long_run(spark, holdout):
+    classifiers = holdout.fit()
+    attributor, background = Attributor.of(spark, classifiers), background_sample(holdout.train, holdout.ids)
+    scored = classifiers.score(holdout.test.orderBy(*holdout.ids).limit(100))
+    found = attributor.with_kernel_attributions(scored, background).withColumn("z", classifiers.scaler.scaled_array())
+    found = {name: np.array(values) for name, values in found.toArrow().to_pydict().items()}
+    outputs = np.column_stack([found["svm_prob"], found["ensemble_prob"]])
+    plain, truth = (attributor.kernel_explainer(background, n).shapley_values(found["z"], outputs) for n in (100, 2000))
+
+    def quality(estimates):
+        strongest, wanted = (np.argsort(-np.abs(phi), axis=2)[:, :, :3] for phi in (estimates, truth))
+        agreement = (strongest[..., None] == wanted[..., None, :]).any(axis=3).mean(axis=(1, 2))
+        return agreement, np.linalg.norm(estimates - truth, axis=(1, 2))
+
+    agreement, error = quality(np.array([found["svm_phi"], found["ensemble_phi"]]))
+    plain_agreement, plain_error = quality(plain)
+    assert agreement.min() > 0.9 > plain_agreement.min() and (error < 0.6 * plain_error).all()
+
+
 def test_every_test_row_is_explained(spark, given, holdout):
     rows = rows_of(run_query(training.train_and_explain, spark, given.folder))
     assert len(rows) == holdout.sizes["test"] and all(None not in row.values() for row in rows)
