@@ -23,10 +23,12 @@ from linksieve.llm.bucketed import BucketedTable
 from linksieve.llm.ngram_counts import NgramCounts
 from linksieve.llm.ngrams import BEGIN, END, Groups, Level, key_shards, keys_by_length
 from linksieve.scratch import new_folder
+from linksieve.session import shuffle_partitions
 
 # Weights are whole numbers of this many nats, so that their sums do not depend on the order of adding.
 WEIGHT_UNIT = 2.0**-24
 
+_SHARD_NGRAMS = 1_000_000
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 # Discounts follow from how many n-grams have each count below this one.
 _LARGE_COUNT = 5
@@ -57,7 +59,8 @@ class NgramModel:
         spark = trusted.sparkSession
         with NgramCounts(trusted, order, min_count, passes) as counts:
             counts.count()
-            smoothing, shards = _Smoothing.estimate(counts), counts.sharding.count
+            smoothing = _Smoothing.estimate(counts)
+            shards = max(math.ceil(smoothing.ngrams / _SHARD_NGRAMS), shuffle_partitions(spark))
             weights = BucketedTable(spark, new_folder(spark, "language-model"), BLOCK_SCHEMA, shards)
             for blocks in counts.drain(lambda levels: _dealt(*smoothing.weights(levels), shards), BLOCK_SCHEMA):
                 weights.append(_merged(blocks, shards))
@@ -117,6 +120,7 @@ class _Smoothing:
     amounts: np.ndarray
     word_sums: np.ndarray
     tokens: int
+    ngrams: int
 
     @classmethod
     def estimate(cls, counts: NgramCounts) -> _Smoothing:
@@ -128,7 +132,7 @@ class _Smoothing:
         # The end mark is among the words if there is any, and the unknown word has a chance too.
         tokens = max(int(ngrams[0].sum()), 1) + 1
         amounts = [discounts(dict(enumerate(seen))) for seen in ngrams.tolist()]
-        return cls(np.array(amounts), np.array(word_sums)[:, None], tokens)
+        return cls(np.array(amounts), np.array(word_sums)[:, None], tokens, int(ngrams.sum()))
 
     def token_weight(self) -> int:
         backoff = self._backoffs(self.word_sums, 1)[0] if self.word_sums.any() else 1

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linksieve.llm.arrays import bucket_of, lists, mix
+from linksieve.llm.arrays import bucket_of, mix
 from linksieve.llm.batches import map_batches, utf8
 from linksieve.llm.blocks import BLOCK_SCHEMA, Exchange
 from linksieve.llm.bucketed import BucketedTable
@@ -29,8 +29,9 @@ from linksieve.llm.words import SPLIT_AT_BLANKS, Words
 from linksieve.scratch import workspace
 from linksieve.session import shuffle_partitions
 
-_COUNTS_SCHEMA = "bucket int, words array<bigint>, counts array<bigint>"
-_SHARD_TEXT_BYTES = 4 * 1024 * 1024
+_COUNTS_SCHEMA = "bucket int, ngrams binary"
+# Smoothing a shard takes about sixty times this much memory.
+_SHARD_TEXT_BYTES = 2 * 1024 * 1024
 _MIN_PASS_TEXT_BYTES = 32 * 1024 * 1024
 _SAMPLE_FRACTION = 0.01
 _MIN_SIGHTINGS = 3
@@ -80,8 +81,8 @@ class Sharding:
 
     def levels(self, counted: pa.Table, totals: pa.Table, down_to: int) -> list[Level]:
         """A shard's levels from the longest down to a length, with the totals of all above that length filled in."""
-        words, counts = (counted[name][0].values.to_numpy() for name in ("words", "counts"))
-        levels = [Level(words.reshape(self.order, -1), counts, counts, np.ones(len(counts), bool), self.min_count)]
+        counts, *words = np.frombuffer(counted["ngrams"][0].as_buffer(), "<i8").reshape(1 + self.order, -1)
+        levels = [Level(words, counts, counts, np.ones(len(counts), bool), self.min_count)]
         for length in range(self.order, down_to, -1):
             places, *received = self.totals.numbers(totals.filter(totals["length"].to_numpy() == length))
             ordered = np.empty((len(received), len(places)), np.int64)
@@ -189,13 +190,13 @@ def _sight(sharding: Sharding, passes: int, number: int, texts: pa.Array) -> Ite
 
 
 def _count_shard(sharding: Sharding, blocks: pa.Table) -> pa.Table:
+    """One row, with the matrix of the shard's counts and words."""
     counts, *words = sharding.sightings.numbers(blocks)
     groups = Groups.summing(keys_by_length(words)[-1], counts)
     # With equal pivots and contexts side by side, the stored words take less than half the room.
     order = np.argsort((_pivots(words) >> 31 << 31 | words[-1] >> 32)[groups.member])
-    flat = np.concatenate([column[groups.member[order]] for column in words])
-    arrays = {"words": lists([len(flat)], flat), "counts": lists([len(order)], groups.sums[0, order])}
-    return pa.table({"bucket": blocks["bucket"][:1]} | arrays)
+    matrix = np.array([groups.sums[0, order], *(column[groups.member[order]] for column in words)], "<i8")
+    return pa.table({"bucket": blocks["bucket"][:1], "ngrams": [matrix.tobytes()]})
 
 
 def _send_parts(sharding: Sharding, shard: int, levels: list[Level]) -> pa.Table:
