@@ -91,7 +91,7 @@ def _compress(buckets: np.ndarray, columns: Sequence[np.ndarray], payloads: Sequ
         block = numbers[:, start:end].copy()
         block[0, 1:] -= numbers[0, start : end - 1]
         # With the bytes of equal weight side by side, the unused high bytes cost next to nothing.
-        packed_numbers.append(compress(block.view(np.uint8).reshape(len(block), -1, 8).transpose(0, 2, 1).tobytes()))
+        packed_numbers.append(compress(block.view(np.uint8).reshape(len(block), -1, 8).transpose(0, 2, 1).copy()))
         packed_payloads.append(compress(b"".join(payloads[start:end])) if payloads else None)
     return pa.record_batch(
         {
@@ -105,8 +105,8 @@ def _compress(buckets: np.ndarray, columns: Sequence[np.ndarray], payloads: Sequ
 def _numbers(blocks: Blocks, columns: int) -> np.ndarray:
     parts = [np.empty((columns, 0), np.int64)]
     for planes in _contents(blocks["numbers"]):
-        entries = np.frombuffer(planes, np.uint8).reshape(columns, 8, -1).transpose(0, 2, 1).copy()
-        block = entries.view("<i8").reshape(columns, -1)
+        by_weight = np.frombuffer(planes, np.uint8).reshape(columns, 8, -1).swapaxes(0, 1)
+        block = np.stack(by_weight, axis=2).view("<i8").reshape(columns, -1)
         np.cumsum(block[0], out=block[0])
         parts.append(block)
     return np.concatenate(parts, axis=1)
