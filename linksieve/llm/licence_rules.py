@@ -15,6 +15,17 @@ class Sentence(NamedTuple):
     pattern: str
 
 
+class Clause(NamedTuple):
+    """Like a :class:`Sentence`, but it identifies only the words that it matches, so a sentence may have several.
+
+    A name that could mean something else counts only in a sentence that also has the ``context``.
+    """
+
+    identifier: str
+    pattern: str
+    context: str = ""
+
+
 class Rule(NamedTuple):
     """A pattern over sentence identifiers, each followed by a space, and the SPDX name of the licence it proves."""
 
@@ -46,16 +57,21 @@ LEGAL_TERMS = (
 
 _GRANT_VERBS = ("licensed", "released", "distributed", "available", "published", "provided", "covered", "governed")
 
-# Whatever one of the SENTENCES matches has a legal term, or a word that begins with one of these. Ordinary prose has
-# them too, so they only say where the patterns are worth trying.
+# Whatever the SENTENCES and CLAUSES match has a legal term, or a word that begins with one of these. Ordinary prose
+# has them too, so they only say where the patterns are worth trying.
 CUES = (
     *_GRANT_VERBS,
     *("apache", "bsd", "gnu", "gpl", "agpl", "lgpl", "gfdl", "mpl", "epl", "eupl", "cddl", "odbl", "cc"),
     *("advertising", "commons", "domain", "endorse", "foundation", "mmc", "reserved"),
 )
 
-_GRANT = rf"(?:{'|'.join(_GRANT_VERBS)}) (?:\w+ ){{0,3}}?(?:under|by)"
-_LATER = r"(?=.{0,120}(?:or later|any later version))"
+_GRANT = rf"(?:(?:{'|'.join(_GRANT_VERBS)}) (?:\w+ ){{0,3}}?under|(?:covered|governed) (?:\w+ ){{0,3}}?by)"
+_GRANTING = rf"(?:{_GRANT}|licenses?)\b"
+_NEGATION = r"(?:not|never|no longer|cannot|[a-z]+n t)"
+# A denial holds until the sentence turns to something else.
+_REST_OF_CLAUSE = r"(?: (?!(?:but|instead|rather|except|while|whereas|however|is|are)\b)[\w.]+)*+"
+# An identified clause is replaced by a mark that begins with '<', which no later pattern may reach across.
+_LATER = r"(?=[^<]{0,120}(?:or later|any later version))"
 
 _GNU_FAMILIES = {
     "agpl": r"(?:affero general public license|agpl)",
@@ -96,15 +112,17 @@ _CC_ELEMENTS = {
     "nd": r"(?:nd|no ?deriv\w*(?: works)?)",
 }
 _CC_KINDS = ("by-nc-sa", "by-nc-nd", "by-nc", "by-sa", "by-nd", "by")
-_CC_PREFIX = r"(?:cc|creative commons|creativecommons org licenses)"
+_CC_SPELLED_OUT = "(?:creative commons|creativecommons org licenses)"
+_CC_PREFIX = f"(?:cc|{_CC_SPELLED_OUT})"
+_APACHE = "apache (?:software )?(?:license )?(?:version |v ?)?"
 
 
-def _gnu_sentences(family: str, name: str) -> list[Sentence]:
-    version = rf"{name}(?:.{{0,120}}? version | ?v ?| )([123](?:\.\d)?)\b"
+def _gnu_clauses(family: str, name: str) -> list[Clause]:
+    version = rf"{name}(?: ?v ?| |[^<]{{0,120}}? version )([123](?:\.\d)?)\b"
     return [
-        Sentence(f"{family}-later:$1", version + _LATER),
-        Sentence(f"{family}-only:$1", version),
-        Sentence(f"{family}-any", rf"(?:{_GRANT}|terms of) .{{0,40}}\b{name}\b"),
+        Clause(f"{family}-later:$1", version + _LATER),
+        Clause(f"{family}-only:$1", version),
+        Clause(f"{family}-any", rf"{name}\b", rf"(?:{_GRANT}|(?:is|are) under|terms of) .{{0,40}}\b{name}\b"),
     ]
 
 
@@ -122,14 +140,13 @@ def _gnu_rules(family: str) -> list[Rule]:
     return [*versioned, Rule(name, f"{family}-any {disclaimers}")]
 
 
-def _cc_sentence(kind: str) -> Sentence:
+def _cc_clause(kind: str, prefix: str = _CC_PREFIX, context: str = "") -> Clause:
     elements = " ".join(_CC_ELEMENTS[element] for element in kind.split("-"))
-    return Sentence(f"cc-{kind}:$1", rf"{_CC_PREFIX} {elements}\b(?: license)?(?: version)?(?: v?(\d\.\d))?")
+    return Clause(f"cc-{kind}:$1", rf"{prefix} {elements}\b(?: license)?(?: version)?(?: v?(\d\.\d))?", context)
 
 
 # The first pattern that a sentence has gives its identifier.
 SENTENCES = (
-    Sentence("denial", rf"(?:not|never|no longer) (?:be |been )?{_GRANT}"),
     Sentence("cross-reference", f"(?:{'|'.join(_CROSS_REFERENCES)})"),
     Sentence("mit-grant", r"permission is hereby granted free of charge to any person obtaining a copy"),
     Sentence("mit-condition", r"above copyright notice and this permission notice .{0,40}shall be included"),
@@ -147,9 +164,6 @@ SENTENCES = (
     Sentence("zlib-grant", r"permission is granted to anyone to use this software for any purpose"),
     Sentence("no-liability", r"in no event (?:shall|will) .{0,120}liable"),
     Sentence("unlicense-grant", r"free and unencumbered software released into the public domain"),
-    # Other versions are those of the web server.
-    Sentence("apache:$1", r"apache (?:software )?(?:license )?(?:version |v ?)?(1\.[01]|2\.0)\b(?!\.[1-9])"),
-    Sentence("apache:2.0", r"apache (?:software )?(?:license )?(?:version |v ?)?2\b(?!\.\d)"),
     Sentence("apache-compliance", r"may not use this file except in compliance with the license"),
     Sentence("apache-copy", r"may obtain a copy of the license"),
     Sentence("apache-warranty", r"distributed under the license is distributed on an as is basis"),
@@ -159,20 +173,32 @@ SENTENCES = (
     Sentence("gnu-warranty", r"in the hope that it will be useful but without any warranty"),
     Sentence("gnu-details", r"see the gnu .{0,40}license for more details"),
     Sentence("gnu-copy", r"should have received a copy of the gnu"),
-    *(sentence for family, name in _GNU_FAMILIES.items() for sentence in _gnu_sentences(family, name)),
-    *(Sentence(f"{name.lower()}:$1", rf"(?:{title}) (?:version |v ?)?([12]\.\d)\b") for name, title in _TITLES.items()),
     Sentence("artistic:1.0", r"such that the copyright holder maintains some semblance of artistic control"),
     Sentence("psf-title", r"python software foundation license (?:version |v ?)?2\b"),
-    *map(_cc_sentence, _CC_KINDS),
-    Sentence("cc-zero", r"(?:cc0|creative commons zero|creativecommons org publicdomain zero)\b"),
-    Sentence("mit-notice", rf"(?:{_GRANT} (?:the terms of )?(?:the |an )?mit|mit licensed?|license mit)\b"),
-    Sentence("isc-notice", r"(?:isc licensed?|license isc)\b"),
-    Sentence("bsd-notice:$1", r"bsd ([234]) clause"),
-    Sentence("bsd-notice:$1", r"([234]) clause bsd"),
-    Sentence("bsd-any", rf"{_GRANT} (?:the terms of )?(?:the |a )?bsd\b"),
-    Sentence("public-domain", r"(?:is in|released into|dedicated to|placed in) the public domain"),
-    Sentence("rights-reserved", r"all rights reserved"),
-    Sentence("copyright", r"copyright (?:c |copyright )?\d{4}"),
+)
+
+# In any other sentence, each of these in turn uses up the words that it matches.
+CLAUSES = (
+    Clause("denial", rf"{_NEGATION} (?:be |been )?{_GRANT}{_REST_OF_CLAUSE}"),
+    Clause("denial", rf"{_NEGATION} under{_REST_OF_CLAUSE}", _GRANTING),
+    # Other versions are those of the web server.
+    Clause("apache:$1", rf"{_APACHE}(1\.[01]|2\.0)\b(?!\.[1-9])", _GRANTING),
+    Clause("apache:2.0", rf"{_APACHE}2\b(?!\.\d)", _GRANTING),
+    *(Clause(f"{name.lower()}:$1", rf"(?:{title}) (?:version |v ?)?([12]\.\d)\b") for name, title in _TITLES.items()),
+    *map(_cc_clause, _CC_KINDS[:-1]),
+    _cc_clause("by", _CC_SPELLED_OUT),
+    _cc_clause("by", "cc", rf"(?:{_GRANTING}|cc by v?[1-4]\.[05]\b)"),
+    Clause("cc-zero", r"(?:cc0|creative commons zero|creativecommons org publicdomain zero)\b"),
+    Clause("mit-notice", r"(?:mit licensed?|license mit)\b"),
+    Clause("mit-notice", r"under (?:the terms of )?(?:the |an )?mit\b", _GRANTING),
+    Clause("isc-notice", r"(?:isc licensed?|license isc)\b"),
+    Clause("bsd-notice:$1", r"bsd ([234]) clause"),
+    Clause("bsd-notice:$1", r"([234]) clause bsd"),
+    Clause("bsd-any", r"(?:under|by) (?:the terms of )?(?:the |a )?bsd\b", _GRANTING),
+    *(clause for family, name in _GNU_FAMILIES.items() for clause in _gnu_clauses(family, name)),
+    Clause("public-domain", r"(?:is in|released into|dedicated to|placed in) the public domain"),
+    Clause("rights-reserved", r"all rights reserved"),
+    Clause("copyright", r"copyright (?:c |copyright )?\d{4}"),
 )
 
 # Rules apply in this order, and each uses up the sentences that it matches.
@@ -203,12 +229,15 @@ RULES = (
 # Many licences begin with 'All rights reserved', so it is a verdict only where no rule applies.
 FALLBACK_RULES = (Rule("LicenseRef-All-Rights-Reserved", "rights-reserved "),)
 
-# From the most restrictive to the least, each with a pattern over SPDX names.
+UNKNOWN = "unknown"
+
+# From the most restrictive to the least, each with a pattern over SPDX names. Any other name is unknown.
 CATEGORIES = {
-    "proprietary": r"All-Rights-Reserved|BUSL",
+    "proprietary": r"All-Rights-Reserved|BUSL|(?i:proprietary)",
     "non_commercial": r"CC-BY-NC",
     "no_derivatives": r"CC-BY-ND",
     "copyleft": r"GPL|GFDL|MPL|EPL|EUPL|CDDL|ODbL|OFL|CC-BY-SA",
-    "permissive": r"MIT|BSD|ISC|Zlib|Apache|Artistic|BSL|PSF|CC-BY",
-    "public_domain": r"CC0|Unlicense|Public-Domain",
+    UNKNOWN: None,
+    "permissive": r"^(?:MIT|0?BSD|ISC|Zlib|Apache|Artistic|BSL|PSF|CC-BY)\b",
+    "public_domain": r"^(?:CC0|Unlicense|LicenseRef-Public-Domain)\b",
 }

@@ -1,8 +1,8 @@
 """Recognising licences sentence by sentence (German, Manabe and Inoue 2010), with built-in expressions only.
 
 A text is cut into sentences, and those with a legal term or a cue are normalised and mapped to the identifiers of known
-licence sentences. Ordered rules then match the sequence of identifiers. So line wrapping, comment marks, quotes and
-holders' names do not matter, while a missing or added clause does. Nothing is shuffled.
+licence sentences, or of their clauses. Ordered rules then match the sequence of identifiers. So line wrapping, comment
+marks, quotes and holders' names do not matter, while a missing or added clause does. Nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -14,11 +14,21 @@ from pyspark.sql import functions as F
 
 from linksieve.functions.text import contains_any
 from linksieve.llm.batches import unused_name, with_columns
-from linksieve.llm.licence_rules import CATEGORIES, CUES, FALLBACK_RULES, LEGAL_TERMS, RULES, SENTENCES, Rule, Sentence
+from linksieve.llm.licence_rules import (
+    CATEGORIES,
+    CLAUSES,
+    CUES,
+    FALLBACK_RULES,
+    LEGAL_TERMS,
+    RULES,
+    SENTENCES,
+    UNKNOWN,
+    Clause,
+    Rule,
+    Sentence,
+)
 from linksieve.operators.columns import name_at
 
-UNKNOWN = "unknown"
-
 _LEGAL_TERM = "(?i)" + "|".join(term.replace(" ", r"\s++") for term in LEGAL_TERMS)
 _CUE = f"(?<![a-z])(?:{'|'.join(CUES)})"
 _COMMENT_MARKS = r"(?m)^[ \t]*+(?:[/*#;%>]++|--)"
@@ -26,33 +36,39 @@ _COMMENT_MARKS = r"(?m)^[ \t]*+(?:[/*#;%>]++|--)"
 _ONE_LINE_STATEMENTS = r"(?m)^[ \t]*+(?:(?i:copyright)[ \t]++(?:\([cC]\)|©|\d)|©).*+|SPDX-License-Identifier:.*+"
 _SENTENCE_END = r"(?<=[.!?])(?<!\b[vV]\.|\bInc\.|\bLtd\.)\s++|[:;\n][ \t\r]*+\n"
 _SPDX_TAG = r"SPDX-License-Identifier:[ \t]*+([\w(][\w.+() -]*[\w+)])"
+_MARK = "<([^>]++)>"
 
 
 def scan_licences(
-    documents: DataFrame, sentences: Sequence[Sentence] = SENTENCES, rules: Sequence[Rule] = RULES
+    documents: DataFrame,
+    sentences: Sequence[Sentence] = SENTENCES,
+    rules: Sequence[Rule] = RULES,
+    clauses: Sequence[Clause] = CLAUSES,
 ) -> DataFrame:
     """Add ``sentence_ids``, ``licences`` and ``licence_category`` for the whole ``text``, replacing any such columns.
 
-    ``sentence_ids`` lists the legal sentences in order, with 'unknown' for those not recognised. ``licences`` holds
-    the distinct SPDX names, sorted. The category is the most restrictive of theirs, where 'A OR B' counts as the more
-    lenient; it is 'unknown' if there are legal sentences but no known licence, and 'none' otherwise, as for a null
-    or empty text. Where several patterns or rules fit, the first listed wins. Rows are judged one by one, in time
+    ``sentence_ids`` lists the legal sentences or their clauses in order, with 'unknown' for those not recognised.
+    ``licences`` holds the distinct SPDX names, sorted. The category is the most restrictive of theirs. In an SPDX tag
+    'A OR B' counts as the more lenient, and a name that is not known never as permissive. The category is also
+    'unknown' if there are legal sentences but no licence, and 'none' otherwise, as for a null or empty text.
+
+    Where several patterns or rules fit the same words, the first listed wins. Rows are judged one by one, in time
     linear in their length, so repeats and nulls in other columns pass through, and an empty table stays empty.
-    The cues cover only the built-in ``sentences``; with any others, every sentence of every text is read.
+    The cues cover only the built-in patterns; with any others, every sentence of every text is read.
     """
     lowered = unused_name(documents, "lowered")
-    has_own_patterns = not set(sentences) <= set(SENTENCES)
+    has_own_patterns = not {*sentences, *clauses} <= {*SENTENCES, *CLAUSES}
 
     def has_cue(text: Column) -> Column:
         return F.lit(True) if has_own_patterns else text.rlike(_CUE)
 
     legal = F.filter(_sentences(F.col("text")), lambda one: one.rlike(_LEGAL_TERM) | has_cue(F.lower(one)))
     readings = F.transform(legal, lambda sentence: F.struct(sentence.alias("raw"), _normalize(sentence).alias("plain")))
-    identifiers = F.transform(readings, lambda reading: _identify(reading["raw"], reading["plain"], sentences))
+    identifiers = F.transform(readings, lambda one: _identify(one["raw"], one["plain"], sentences, clauses))
     # A term of two words may be wrapped, so a text is passed over only if it lacks even their longest word.
     hints = sorted({max(term.split(), key=len) if len(term) > 5 else term for term in LEGAL_TERMS})
     is_worth_reading = contains_any(F.col(lowered), hints) | has_cue(F.col(lowered))
-    found = F.when(is_worth_reading, F.array_compact(identifiers)).otherwise(F.array())
+    found = F.when(is_worth_reading, F.flatten(identifiers)).otherwise(F.array())
     rows = with_columns(documents.withColumn(lowered, F.lower("text")), {"sentence_ids": found}).drop(lowered)
 
     proven, has_sentences = _apply(rules, F.col("sentence_ids")), F.size("sentence_ids") > 0
@@ -65,13 +81,14 @@ def scan_licences(
 
 
 def _leniency(licence: Column) -> Column:
-    """The place of a licence's category, or null. A plain choice of licences counts as its most lenient."""
+    """The place of a licence's category: the most lenient of a plain choice, and otherwise the strictest part's."""
 
     def place(name: Column) -> Column:
-        return F.coalesce(*(F.when(name.rlike(pattern), number) for number, pattern in enumerate(CATEGORIES.values())))
+        known = (F.when(name.rlike(pattern), number) for number, pattern in enumerate(CATEGORIES.values()) if pattern)
+        return F.coalesce(*known, F.lit(list(CATEGORIES).index(UNKNOWN)))
 
-    choices = F.when(licence.contains(" AND "), F.array(licence)).otherwise(F.split(licence, " OR "))
-    return F.array_max(F.transform(choices, place))
+    places = F.transform(F.split(F.regexp_replace(licence, r"\( *| *\)", ""), "(?i) +(?:AND|OR) +"), place)
+    return F.when(licence.rlike("(?i) AND "), F.array_min(places)).otherwise(F.array_max(places))
 
 
 def _sentences(text: Column) -> Column:
@@ -84,15 +101,23 @@ def _normalize(sentence: Column) -> Column:
     return F.trim(F.regexp_replace(spelled, r"(?!(?<=\d)\.\d)[^\p{L}\d]++", " "))
 
 
-def _identify(raw: Column, normalized: Column, sentences: Sequence[Sentence]) -> Column:
-    """A sentence's identifier, null for plain prose. An SPDX tag's carries its expression, with '_' for spaces."""
+def _identify(raw: Column, normalized: Column, sentences: Sequence[Sentence], clauses: Sequence[Clause]) -> Column:
+    """A sentence's identifiers, none for plain prose. An SPDX tag's carries its expression, with '_' for spaces."""
     expression = F.translate(F.regexp_extract(raw, _SPDX_TAG, 1), " ", "_")
-    tag = F.when(raw.rlike(_SPDX_TAG), F.concat(F.lit("spdx:"), expression))
+    tag = F.when(raw.rlike(_SPDX_TAG), F.concat(F.lit("<spdx:"), expression, F.lit(">")))
     known = (
-        F.when(normalized.rlike(rf"\b{pattern}"), F.regexp_replace(normalized, rf"\A.*?\b{pattern}.*+", identifier))
-        for identifier, pattern in sentences
+        F.when(normalized.rlike(rf"\b{pattern}"), F.regexp_replace(normalized, rf"\A.*?\b{pattern}.*+", f"<{name}>"))
+        for name, pattern in sentences
     )
-    return F.coalesce(tag, *known, F.when(raw.rlike(_LEGAL_TERM), UNKNOWN))
+    marked = normalized
+    for name, pattern, context in clauses:
+        # In upper case, a mark is out of reach of the later patterns.
+        mark = F.lit(f"<{name.upper()}>")
+        in_context = F.when(normalized.rlike(rf"\b{context}"), mark).otherwise("$0") if context else mark
+        marked = F.regexp_replace(marked, F.lit(rf"\b{pattern}"), in_context)
+    unmarked = F.when(raw.rlike(_LEGAL_TERM), f"<{UNKNOWN}>").otherwise("")
+    by_clause = F.regexp_replace(F.lower(marked), F.lit(r"\A[^<]*+\z"), unmarked)
+    return F.array_distinct(F.regexp_extract_all(F.coalesce(tag, *known, by_clause), F.lit(_MARK)))
 
 
 def _apply(rules: Sequence[Rule], identifiers: Column) -> Column:
@@ -100,4 +125,4 @@ def _apply(rules: Sequence[Rule], identifiers: Column) -> Column:
     sequence = F.concat(F.array_join(identifiers, " "), F.lit(" "))
     for licence, pattern in rules:
         sequence = F.regexp_replace(sequence, rf"(?<!\S){pattern}", f"<{licence}> ")
-    return F.sort_array(F.array_distinct(F.regexp_extract_all(F.translate(sequence, "_", " "), F.lit("<([^>]++)>"))))
+    return F.sort_array(F.array_distinct(F.regexp_extract_all(F.translate(sequence, "_", " "), F.lit(_MARK))))

@@ -10,6 +10,8 @@ from itertools import combinations
 
 import numpy as np
 
+from linksieve.llm import licence_rules
+
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
@@ -99,6 +101,55 @@ def best_inner_products(vectors, query_ids, k):
     return results
 
 
+def licences_of(sentences):
+    """The identifiers, licences and category of a list of sentences."""
+
+    def template(name):
+        return name.replace("$1", r"\g<1>")
+
+    identifiers = []
+    for sentence in sentences:
+        plain = " ".join(re.findall(r"(?:[^\W_]|(?<=\d)\.(?=\d))+", sentence.lower().replace("licence", "license")))
+        matches = ((name, re.search(rf"\b{pattern}", plain)) for name, pattern in licence_rules.SENTENCES)
+        found, rest = [(0, match.expand(template(name))) for name, match in matches if match][:1], plain
+        for name, pattern, context in () if found else licence_rules.CLAUSES:
+            while re.search(rf"\b{context}", plain) and (match := re.search(rf"\b{pattern}", rest)):
+                found.append((match.start(), match.expand(template(name))))
+                rest = rest[: match.start()] + "<" * len(match[0]) + rest[match.end() :]
+        is_legal = any(term in sentence.lower() for term in licence_rules.LEGAL_TERMS)
+        identifiers += dict.fromkeys(name for _, name in sorted(found)) or ["unknown"] * is_legal
+
+    licences, sequence = set(), "".join(f"{name} " for name in identifiers)
+    for rules in (licence_rules.RULES, licence_rules.FALLBACK_RULES):
+        for licence, pattern in () if licences else rules:
+            while match := re.search(rf"(?<!\S){pattern}", sequence):
+                licences.add(match.expand(template(licence)))
+                sequence = f"{sequence[: match.start()]}used {sequence[match.end() :]}"
+    known = {name: pattern for name, pattern in licence_rules.CATEGORIES.items() if pattern}
+    categories = [name for name, pattern in known.items() if any(re.search(pattern, one) for one in licences)]
+    category = (*categories, "unknown" if identifiers else "none")[0]
+    return {"sentence_ids": identifiers, "licences": sorted(licences), "licence_category": category}
+
+
+def packed_bins(demands, capacity):
+    """The bin of each demand by the weighted dot product, in fractions, so that ties are exact."""
+    residual, bins, size = [list(row) for row in capacity], {}, len(demands[0])
+    waiting = sorted(range(len(demands)), key=lambda item: -sum(demands[item]))
+    for place, item in enumerate(waiting):
+        to_come = np.array([demands[other] for other in waiting[place:]], object) * Fraction(1)
+        moments = to_come.T @ to_come
+        system = np.column_stack((moments + np.eye(size, dtype=object) * moments.trace() / 1000, to_come[0]))
+        for row in range(size):
+            pivot = system[row] / system[row, row]
+            system -= np.outer(system[:, row], pivot)
+            system[row] = pivot
+        needed = min(demands[item][0], max(room for room, *_ in residual))
+        fitting = [number for number, (room, *_) in enumerate(residual) if room >= needed]
+        bins[item] = max(fitting, key=lambda number: system[:, -1] @ np.array(residual[number], object))
+        residual[bins[item]] = [left - taken for left, taken in zip(residual[bins[item]], demands[item])]
+    return [bins[item] for item in range(len(demands))]
+
+
 def exact_top_k(vectors, query_ids, k, measure="inner_product"):
     """(query id, rank, id, score) for vectors of whole numbers, which meet only those of their own length."""
 
