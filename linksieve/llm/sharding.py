@@ -4,7 +4,7 @@ Equal texts form a group, whose demand is its share of all bytes, tokens and row
 each group goes to the shard whose residual capacity has the highest dot product with that demand.
 
 The few groups that are large next to a shard are placed first. All others are dealt into lanes of bounded size, and
-each lane packs its groups, in its own task, into its proportional share of the capacity that is left.
+each lane packs its groups, in its own task, into its share of what the shards still need to end up level.
 """
 
 from __future__ import annotations
@@ -13,11 +13,11 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linksieve.llm.batches import unused_name, with_columns
-from linksieve.operators.columns import constant_array
+from linksieve.operators.columns import constant_array, quoted
 from linksieve.operators.joins import join_lookup
 from linksieve.operators.ranking import number_rows
 from linksieve.scratch import workspace
@@ -28,17 +28,24 @@ _LARGE_PART = 1 / 16
 MAX_SHARDS = 20_000
 # Keeps the weights finite where all demands point the same way.
 _RIDGE = 1e-3
+# Dot products this close, relative to their terms, are a tie. Their last digits differ from one processor to another.
+_TIE = 1e-9
 
 
 def assign_shards(
-    documents: DataFrame, shards: int, tokens: Column | None = None, groups_per_lane: int = 20_000
+    documents: DataFrame,
+    shards: int,
+    tokens: Column | None = None,
+    groups_per_lane: int = 20_000,
+    cut_heavy_groups: bool = False,
 ) -> DataFrame:
     """One row per input row: ``doc_id``, ``text_key``, ``text_crc32``, ``size``, ``tokens``, ``shard`` and ``slot``.
 
     ``size`` is the text's UTF-8 bytes plus 8. ``tokens`` counts words unless an expression is given. A shard's slots
     run from 0 without gaps, in an order that a hash of the id shuffles. Bytes come first: a group only goes to a
-    shard that lacks room for its bytes if all do. Equal texts stay together, unless they outweigh a whole shard and
-    outnumber the shards; they are then cut, by id, into pieces that are placed like groups.
+    shard that lacks room for its bytes if all do. Equal texts stay together. A group that outweighs a shard gets one
+    to itself, and the other shards are evened out. With ``cut_heavy_groups`` it is instead cut, by id, into pieces that
+    are placed like groups.
 
     A null text counts as the empty one, and null tokens as 0. Repeated rows and rows without an id each get a slot.
     Ties go to the lower shard, a text larger than a shard is placed whole, other columns are ignored, and an empty
@@ -61,7 +68,7 @@ def assign_shards(
         group_count, *totals = groups.agg(F.count("*"), *map(F.sum, _DEMAND)).first()
         totals = np.array([total or 1 for total in totals], float)
 
-        rows = rows.withColumn("piece", _piece(groups, totals, shards))
+        rows = rows.withColumn("piece", _piece(groups, totals, shards) if cut_heavy_groups else F.lit(0).cast("bigint"))
         groups = space.step(_demands(rows, "text_key", "piece"))
         # A lane must have many groups per shard to fill its shares evenly.
         lanes = max(math.ceil(group_count / max(groups_per_lane, 50 * shards)), 1)
@@ -72,20 +79,25 @@ def assign_shards(
 def write_shards(documents: DataFrame, assignment: DataFrame, location: str) -> None:
     """Write the documents with their ``slot`` as Parquet, in a folder ``shard=<n>`` per shard, in slot order.
 
-    A shard's files are written by many tasks. Rows that are equal in id and text are written as copies of one.
+    A shard's files are written by many tasks. Rows that are equal in id and text share out their places by a hash of
+    their other columns.
     """
-    key, place = unused_name(documents, "row_key"), unused_name(documents, "place")
+    key, copy, place = (unused_name(documents, name) for name in ("row_key", "copy", "place"))
     text_key = _text_key(F.coalesce("text", F.lit(""))).alias("text_key")
-    keyed = documents.withColumn(key, F.struct("doc_id", text_key)).dropDuplicates([key])
+    others = F.xxhash64(F.to_json(F.struct(*(quoted(name) for name in documents.columns if name != "text"))))
+    keyed = documents.withColumn(key, F.struct("doc_id", text_key))
+    keyed = keyed.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(others)))
     places = assignment.select(F.struct("doc_id", "text_key").alias(key), F.struct("shard", "slot").alias(place))
-    rows = with_columns(keyed.join(places, key), {name: F.col(place)[name] for name in ("shard", "slot")})
-    ordered = rows.drop(key, place).repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    places = places.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(place)))
+    rows = with_columns(keyed.join(places, [key, copy]), {name: F.col(place)[name] for name in ("shard", "slot")})
+    ordered = rows.drop(key, copy, place).repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(location)
 
 
 def pack(demands: np.ndarray, capacity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The bin of each row of ``demands``, and what is then left of ``capacity``. Column 0 must fit if it can.
+    """The bin of each row of ``demands``, and what is then left of ``capacity``.
 
+    A demand may go to the bins that have room for its column 0, or if there are none to those with the most room.
     The dot product is weighted by the inverse second moments of the demands still to come. An imbalance then counts
     the more, the less they can make up for it, which evens out rows about ten times better than equal weights.
     """
@@ -98,8 +110,10 @@ def pack(demands: np.ndarray, capacity: np.ndarray) -> tuple[np.ndarray, np.ndar
     residual, bins = capacity.copy(), np.empty(len(demands), np.int32)
     room = residual[:, 0]
     for item, demand, direction in zip(order, demands, weighted):
-        fits = room >= demand[0]
-        bins[item] = np.where(fits, residual @ direction, -np.inf).argmax() if fits.any() else room.argmax()
+        fits = room >= min(demand[0], room.max())
+        products = np.where(fits, residual @ direction, -np.inf)
+        best = products.argmax()
+        bins[item] = np.argmax(products >= products[best] - _TIE * np.abs(residual[best] * direction).sum())
         residual[bins[item]] -= demand
     return bins, residual
 
@@ -114,7 +128,7 @@ def _demands(rows: DataFrame, *keys: str) -> DataFrame:
 
 def _piece(groups: DataFrame, totals: np.ndarray, shards: int) -> Column:
     """Which piece of its group a row is in. There are fewer groups to cut than shards."""
-    oversized = groups.where((F.col("bytes") > totals[0] / shards) & (F.col("rows") > shards))
+    oversized = groups.where(F.col("bytes") > totals[0] / shards)
     keys = [row.text_key for row in oversized.collect()]
     pieces = round(shards / _LARGE_PART)
     return F.when(F.col("text_key").isin(keys), F.pmod(F.xxhash64("doc_id"), F.lit(pieces))).otherwise(0)
@@ -132,9 +146,7 @@ def _place(groups: DataFrame, totals: np.ndarray, shards: int, lanes: int) -> Da
     is_large = largest_share >= _LARGE_PART / shards
     large, demands = shares(groups.where(is_large).toArrow())
     bins, residual = pack(demands, np.full((shards, len(_DEMAND)), 1 / shards))
-    # An overfull shard gets no share; the tiny addition keeps a dimension that nothing is left of defined.
-    residual = np.maximum(residual, 0) + 1e-15
-    parts = residual / residual.sum(axis=0)
+    parts = _levelling_parts(1 / shards - residual)
 
     def pack_lane(lane: pa.Table) -> pa.Table:
         keys, own = shares(lane)
@@ -145,6 +157,23 @@ def _place(groups: DataFrame, totals: np.ndarray, shards: int, lanes: int) -> Da
     return small.groupBy("lane").applyInArrow(pack_lane, schema).union(placed_first)
 
 
+def _levelling_parts(loads: np.ndarray) -> np.ndarray:
+    """The part of all that is not yet placed that each shard should get, so that the emptiest ones end up level.
+
+    A shard that needs no more bytes gets nothing else either.
+    """
+
+    def top_ups(own: np.ndarray, amount: float) -> np.ndarray:
+        level = ((np.sort(own).cumsum() + amount) / np.arange(1, len(own) + 1)).min()
+        return np.maximum(level - own, 0)
+
+    # The least amount keeps the parts of a dimension that nothing is left of defined.
+    left, parts = np.maximum(1 - loads.sum(axis=0), 1e-9), np.zeros_like(loads)
+    is_open = top_ups(loads[:, 0], left[0]) > 0
+    parts[is_open] = np.column_stack([top_ups(own, amount) for own, amount in zip(loads[is_open].T, left)])
+    return parts / parts.sum(axis=0)
+
+
 def _with_slots(placed: DataFrame, shards: int) -> DataFrame:
     counts = dict(placed.groupBy("shard").count().collect())
     firsts = np.cumsum([0, *(counts.get(shard, 0) for shard in range(shards))]).tolist()

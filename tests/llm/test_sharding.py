@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from linksieve.llm import queries
 from linksieve.llm.sharding import assign_shards, pack, write_shards
 from tests.helpers import assert_rows, rows_of
+from tests.llm.brute_force import packed_bins
 from tests.llm.support import data_folder, given_rows, table
 
 
@@ -32,6 +33,14 @@ def test_a_group_goes_where_the_dot_product_is_highest():
     assert [pack(np.array([demand], float), capacity)[0][0] for demand in demands] == [0, 1, 2, 3, 1, 0]
 
 
+@pytest.mark.parametrize("seed", range(5))
+def test_many_groups_are_placed_as_in_exact_arithmetic(seed):
+    draw = random.Random(seed)
+    demands = [[draw.randrange(1, 6) ** 2, draw.randrange(9), draw.randrange(1, 4)] for _ in range(150)]
+    capacity = [[sum(column) // 7 for column in zip(*demands)]] * 7
+    assert pack(np.array(demands, float), np.array(capacity, float))[0].tolist() == packed_bins(demands, capacity)
+
+
 def test_unlike_documents_are_balanced_in_all_three_respects(spark):
     draw = random.Random(0)
     kinds = ("x" * 40, "a b c d e ", "y")
@@ -43,9 +52,19 @@ def test_unlike_documents_are_balanced_in_all_three_respects(spark):
     assert_rows(assign_shards(table(spark, sorted(documents), partitions=7), 8, groups_per_lane=1000), rows)
 
 
-def test_a_group_that_outweighs_a_shard_is_cut(spark):
-    documents = [(n, "a copied text " * 9 if n % 3 == 0 else f"{n} " * (n % 50)) for n in range(9000)]
+@pytest.mark.parametrize("copies", [24, 25])
+def test_a_group_that_outweighs_a_shard_stays_whole_and_the_others_are_level(spark, copies):
+    documents = [(n, f"{n} " * (n % 50 if n % 100 else 900)) for n in range(3000)]
+    documents += [(-n, "a copied text " * 700) for n in range(1, copies + 1)]
     rows = rows_of(assign_shards(table(spark, documents), 24))
+    assert {row["doc_id"] for row in rows if row["shard"] == 0} == set(range(-copies, 0))
+    others = loads(rows, 24)[1:, 0]
+    assert np.abs(others / others.mean() - 1).max() < 0.01
+
+
+def test_a_group_that_outweighs_a_shard_is_cut_on_request(spark):
+    documents = [(n, "a copied text " * 9 if n % 3 == 0 else f"{n} " * (n % 50)) for n in range(9000)]
+    rows = rows_of(assign_shards(table(spark, documents), 24, cut_heavy_groups=True))
     assert np.abs(loads(rows, 24)[:, 0] - 1).max() < 0.01
     assert_gapless(rows)
 
@@ -64,6 +83,13 @@ def test_odd_rows_are_placed_and_written(spark, tmp_path):
     assert_rows(written.drop("shard", "slot"), [{"doc_id": n, "text": text, "size": "mine"} for n, text in documents])
 
 
+def test_repeated_rows_keep_their_other_columns(spark, tmp_path):
+    frame = table(spark, [(1, "same", note) for note in "abb"], "doc_id bigint, text string, note string")
+    write_shards(frame, assign_shards(frame, 2), str(tmp_path / "shards"))
+    written = spark.read.parquet(str(tmp_path / "shards")).collect()
+    assert sorted(row.note for row in written) == list("abb") and sorted(row.slot for row in written) == [0, 1, 2]
+
+
 def test_empty_table(spark):
     assert assign_shards(table(spark, []), 3).collect() == []
 
