@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linksieve.errors import InputError
-from linksieve.llm.arrays import lists, offsets_of, structs
-from linksieve.llm.batches import append_computed, utf8
+from linksieve.llm.arrays import bounded_slices, lists, offsets_of, structs
+from linksieve.llm.batches import BATCH_BYTES, append_computed, utf8
 from linksieve.llm.words import SPACE, Words
 from linksieve.operators.columns import looked_up
 from linksieve.scratch import workspace
@@ -31,7 +31,6 @@ MAX_MODEL_BYTES = 256 * 1024 * 1024
 _AUTOMATA_SCHEMA = "lang string, reference_bytes bigint, sources array<int>, symbols binary, targets array<int>"
 _BYTES_PER_TRANSITION = 9
 _LETTERS_ONLY = bytes(code if code >= 0x80 or chr(code).isalpha() else SPACE for code in range(256))
-_EXCERPT_CHARACTERS = 2048
 
 # Texts are parsed in lanes that advance side by side, each after a run-up in the one before. Both affect only cost.
 _LANE_BYTES = 256
@@ -52,14 +51,17 @@ class LanguageModel:
     def fit(cls, labelled: DataFrame, sample_documents: int = 1000, reference_bytes: int = 65536) -> LanguageModel:
         """Learn from ``text`` and ``lang``, ignoring rows that have no label or no letter.
 
-        The model is bounded by its parameters: a language's reference has at most ``reference_bytes``, in equal
-        parts from at most ``sample_documents`` rows, which a hash picks. Copies count once.
+        The two parameters are the only bounds: a language's reference has at most ``reference_bytes``, in equal
+        parts from the middles of at most ``sample_documents`` rows, which a hash picks. Copies count once.
         """
         usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-        sample = _sample(usable.select("doc_id", "text", F.col("lang").cast("string")), sample_documents)
+        usable = usable.select("doc_id", "text", F.col("lang").cast("string"))
+        sample = _sample(usable, sample_documents, reference_bytes)
 
         def build(rows: pa.Table) -> pa.Table:
-            reference = _reference(normalize(rows.sort_by("place")["text"]), reference_bytes)
+            texts = rows.sort_by("place")["text"]
+            parts = bounded_slices(pc.binary_length(texts).to_numpy(), BATCH_BYTES)
+            reference = _reference([text for part in parts for text in normalize(texts[part])], reference_bytes)
             sources, symbols, targets = suffix_automaton(reference)
             return pa.table(
                 {
@@ -202,8 +204,8 @@ def _parsing_table(sources: np.ndarray, symbols: np.ndarray, targets: np.ndarray
     return table.ravel(), columns, width * closed
 
 
-def _sample(labelled: DataFrame, size: int) -> DataFrame:
-    """``lang``, an excerpt of ``text`` and a ``place`` for up to ``size`` rows of each language.
+def _sample(labelled: DataFrame, size: int, reference_bytes: int) -> DataFrame:
+    """``lang``, a ``place`` and as much ``text`` as a reference can hold, for up to ``size`` rows of each language.
 
     The rows are thinned to about twice that many where they are read, so no language is ever gathered whole.
     """
@@ -212,10 +214,10 @@ def _sample(labelled: DataFrame, size: int) -> DataFrame:
     if len(counts) > MAX_LANGUAGES:
         raise InputError(f"There are more than {MAX_LANGUAGES} different language labels")
     draw = F.pmod(identity, looked_up(counts or {"": 1}, F.col("lang")))
-    # The middle of a document is the least likely to be boilerplate.
-    start = F.greatest(F.lit(1), ((F.length("text") - _EXCERPT_CHARACTERS) / 2).cast("int"))
-    excerpt = F.make_valid_utf8(F.substr("text", start, F.lit(_EXCERPT_CHARACTERS)))
-    drawn = labelled.select("lang", draw.alias("draw"), excerpt.alias("text")).where(F.col("draw") < 2 * size + 20)
+    words = F.regexp_replace(F.make_valid_utf8("text"), r"[\p{ASCII}&&\P{Alpha}]++", " ")
+    drawn = labelled.select("lang", draw.alias("draw"), words.alias("text")).where(F.col("draw") < 2 * size + 20)
+    start = F.greatest(F.lit(1), ((F.length("text") - reference_bytes) / 2).cast("int"))
+    drawn = drawn.withColumn("text", F.substr("text", start, F.lit(reference_bytes + 1)))
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text"))
     return drawn.withColumn("place", place).where(F.col("place") <= size)
 
@@ -224,7 +226,9 @@ def _reference(excerpts: Sequence[bytes], limit: int) -> bytes:
     """At most ``limit`` bytes, shared evenly among the distinct excerpts; short ones leave their rest to the others."""
     parts = sorted(dict.fromkeys(excerpts), key=len)
     for number, part in enumerate(parts):
-        parts[number] = part[: math.ceil(limit / (len(parts) - number))]
+        share = math.ceil(limit / (len(parts) - number))
+        # The middle of a document is the least likely to be boilerplate.
+        parts[number] = part[max(len(part) - share, 0) // 2 :][:share]
         limit -= len(parts[number])
     return b"".join(parts) or b" "
 
