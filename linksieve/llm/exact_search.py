@@ -7,6 +7,7 @@ and a tree skips every box that cannot beat it. As shards are random samples of
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, fields
 from functools import partial
@@ -16,9 +17,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linksieve.llm.arrays import runs
 from linksieve.llm.kd_tree import MEASURES, NO_ID, NO_SCORE, Best, KdTree
-from linksieve.llm.vector_shards import Arrays, Search, Shards, as_matrix, ranked, require_whole, usable_vectors
+from linksieve.llm.vector_shards import (
+    MIN_SHARDS,
+    Arrays,
+    Search,
+    Shards,
+    as_matrix,
+    distinct_vectors,
+    home_shard,
+    ranked,
+    require_whole,
+    vector_values,
+)
 from linksieve.scratch import workspace
 
 _TREE_SCHEMA = ", ".join(f"{field.name} array<bigint>" for field in fields(KdTree))
@@ -38,12 +49,15 @@ class KdIndex:
         """Index every row's ``vec_id`` and ``embedding``, a list of whole numbers such as ``quantised`` makes.
 
         A shard holds about ``shard_values`` numbers at most. Rows without an id, and vectors that are null, empty or
-        have a null component, take no part; zero vectors do. Rows that share an id and a vector length count once, with
-        the greatest of their vectors. Other columns are ignored, and the table may be empty.
+        have a null component, take no part; zero vectors do. Rows that share an id count once, with the greatest of
+        their vectors. Other columns are ignored, and the table may be empty.
         """
         require_whole(embeddings)
-        index = partial(_build_tree, leaf_size=leaf_size)
-        return cls(Shards.build(usable_vectors(embeddings), shard_values, index, _TREE_SCHEMA))
+        with workspace(embeddings.sparkSession, "kd-index") as space:
+            vectors = space.step(distinct_vectors(embeddings))
+            count = max(math.ceil(vectors.agg(vector_values()).first()[0] / shard_values), MIN_SHARDS)
+            dealt = vectors.withColumn("shard", home_shard(count))
+            return cls(Shards.build(dealt, count, partial(_build_tree, leaf_size=leaf_size), _TREE_SCHEMA))
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> KdIndex:
@@ -60,22 +74,24 @@ class KdIndex:
         """Each query's ``k`` best rows, or all if there are fewer: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
         ``score`` is the inner product, or for the measure 'euclidean' minus the squared distance; beyond 64 bits it
-        saturates. Ties go to the smaller id. Queries are rows like those indexed, of which each id asks once, with its
-        greatest vector, and meets only vectors of that length. With ``exclude_own`` it does not find its own id.
+        saturates. Ties go to the smaller id. Queries are rows like those indexed, under the same rules, and meet only
+        vectors of their own length. With ``exclude_own`` a query does not find its own id.
         """
         if k < 1 or measure not in MEASURES:
             raise ValueError(f"k must be at least 1, and the measure one of {', '.join(MEASURES)}")
         require_whole(queries)
         open_tree = partial(_open_tree, k=k, measure=measure, exclude_own=exclude_own)
-        schema = ", ".join(f"{name} bigint" for name in _FOUND)
+        schema, count = ", ".join(f"{name} bigint" for name in _FOUND), self.shards.count
         with workspace(queries.sparkSession, "exact-search") as space:
-            asking = usable_vectors(queries).groupBy("vec_id").agg(F.max("vector").alias("vector"))
-            asking = space.step(asking.withColumn("dimension", F.size("vector")))
+            asking = space.step(distinct_vectors(queries))
             best = ranked(queries.sparkSession.createDataFrame([], schema).limit(0), k)
-            for offsets in _waves(self.shards.count):
+            for offsets in _waves(count):
                 kth = best.where(F.col("rank") == k).select(*_FOUND).toDF("vec_id", "kth_id", "kth_score")
-                found = self.shards.visit(asking.join(kth, "vec_id", "left"), offsets, open_tree, schema)
-                keep = space.result if offsets.stop == self.shards.count else space.step
+                offset = F.explode(F.sequence(F.lit(offsets[0]), F.lit(offsets[-1])))
+                visits = asking.join(kth, "vec_id", "left").withColumn("shard", offset)
+                visits = visits.withColumn("shard", (home_shard(count) + F.col("shard")) % count)
+                found = self.shards.visit(visits, open_tree, schema)
+                keep = space.result if offsets.stop == count else space.step
                 best = keep(ranked(found.union(best.select(*_FOUND)), k))
         return best
 
@@ -89,12 +105,8 @@ def _waves(shards: int) -> Iterator[range]:
 
 
 def _build_tree(rows: pa.Table, leaf_size: int) -> Arrays:
-    vectors, ids = as_matrix(rows["vector"], np.int64), rows["vec_id"].to_numpy()
-    if len(np.unique(ids)) < len(ids):
-        order = np.lexsort((*vectors.T[::-1], ids))[::-1]
-        greatest = order[runs(ids[order])[0]]
-        vectors, ids = vectors[greatest], ids[greatest]
-    return {name: values.ravel() for name, values in vars(KdTree.build(vectors, ids, leaf_size)).items()}
+    tree = KdTree.build(as_matrix(rows["vector"], np.int64), rows["vec_id"].to_numpy(), leaf_size)
+    return {name: values.ravel() for name, values in vars(tree).items()}
 
 
 def _open_tree(arrays: Arrays, k: int, measure: str, exclude_own: bool) -> Search:

@@ -1,124 +1,148 @@
 """Approximate search for the largest inner products, with one small-world graph per shard.
 
-Vectors are dealt into shards of bounded size by a hash of their id, so a much-copied vector or a dense cluster
-spreads evenly. Every block of queries visits every shard, and the shards' best results are merged per query.
+Vectors are divided into regions by their direction, and each region into shards of bounded size by a hash of the id.
+A query visits only its nearest regions: as many as a sample of the queries, sent to all, shows to be needed. One task
+opens a shard's graph and streams all its queries past it, and the shards' best results are merged per query.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linksieve.llm.arrays import bounded_slices, lists, mix, offsets_of, ranges, runs
+from linksieve.llm.arrays import mix, offsets_of, ranges, runs
 from linksieve.llm.hnsw import NO_NODE, Graph
-from linksieve.scratch import store
-from linksieve.session import shuffle_partitions
-
-_SHARD_SCHEMA = (
-    "shard int, dimension int, degree bigint, layer_sizes array<bigint>, neighbours array<int>,"
-    " vectors array<double>, copies array<bigint>, vec_ids array<bigint>"
+from linksieve.llm.regions import Regions
+from linksieve.llm.vector_shards import (
+    MIN_SHARDS,
+    Arrays,
+    Search,
+    Shards,
+    as_matrix,
+    distinct_vectors,
+    home_shard,
+    ranked,
+    vector_values,
+)
+from linksieve.models.matrices import row_blocks, to_lists
+from linksieve.models.splits import sample_rows
+from linksieve.operators.columns import constant_array
+from linksieve.scratch import workspace
+
+_GRAPH_SCHEMA = (
+    "degree array<bigint>, layer_sizes array<bigint>, neighbours array<int>, vectors array<double>,"
+    " copies array<bigint>, vec_ids array<bigint>"
 )
-_MIN_SHARDS = 8
-_BLOCK_VALUES = 2**19
+_FOUND_SCHEMA = "query_id bigint, vec_id bigint, score double, probe int"
 _VALUES_SCORED_AT_ONCE = 2**21
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """A table with a row per shard: its graph as flat arrays, its distinct vectors and the ids of their copies."""
+    """For each shard, as flat arrays: its graph, its distinct vectors and the ids of their copies.
 
-    shards: DataFrame
+    The shards are numbered region by region, and ``region_shards`` says how many each region has.
+    """
+
+    shards: Shards
+    regions: Regions
+    region_shards: Sequence[int]
 
     @classmethod
-    def build(cls, embeddings: DataFrame, degree: int = 16, beam: int = 64, shard_values: int = 2**21) -> VectorIndex:
+    def build(
+        cls,
+        embeddings: DataFrame,
+        degree: int = 16,
+        beam: int = 64,
+        shard_values: int = 2**24,
+        sample_vectors: int = 30_000,
+    ) -> VectorIndex:
         """Index every row's ``vec_id`` and ``embedding``; other columns are ignored.
 
-        A shard holds about ``shard_values`` numbers at most. Rows without an id, and vectors that are null, empty,
-        zero or have a null or non-finite component, take no part. Repeated rows count once, and the table may be empty.
+        A shard holds about ``shard_values`` numbers at most, and a region on average eight shards. The regions are
+        fitted on at most ``sample_vectors`` rows. Rows without an id, and vectors that are null, empty, zero or have a
+        null or non-finite component, take no part. Rows that share an id count once, with the greatest of their
+        vectors, and the table may be empty.
         """
-        vectors = _usable(embeddings)
-        shards = max(math.ceil(_values(vectors) / shard_values), _MIN_SHARDS)
-
-        def build_shard(rows: pa.Table) -> pa.Table:
-            return _build_shard(rows, degree, beam)
-
-        dealt = _spread(vectors.withColumn("shard", _part_of_id(shards)), shards, "shard", "dimension")
-        return cls(store(dealt.applyInArrow(build_shard, _SHARD_SCHEMA), "vector-index"))
+        with workspace(embeddings.sparkSession, "vector-index") as space:
+            vectors = space.step(distinct_vectors(_non_zero(embeddings)))
+            total = max(vectors.agg(vector_values()).first()[0], 1)
+            regions = Regions.fit(vectors, math.ceil(total / (MIN_SHARDS * shard_values)), sample_vectors)
+            placed, most = regions.visited(vectors, probes=1), min(shard_values, total / MIN_SHARDS)
+            sizes = dict(placed.groupBy("region").agg(vector_values()).collect())
+            counts = [math.ceil(sizes.get(region, 1) / most) for region in range(len(regions.centres))]
+            first, count = _shards_of_region(counts)
+            dealt = placed.withColumn("shard", first + home_shard(count))
+            index = partial(_build_graph, degree=degree, beam=beam)
+            return cls(Shards.build(dealt, sum(counts), index, _GRAPH_SCHEMA), regions, counts)
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> VectorIndex:
         """Open an index that :meth:`save` wrote."""
-        return cls(spark.read.schema(_SHARD_SCHEMA).parquet(location))
+        stored = spark.read.parquet(f"{location}/regions").toArrow().sort_by("region")
+        shards = Shards(spark.read.parquet(f"{location}/shards"))
+        return cls(shards, Regions(as_matrix(stored["centre"], np.float64)), stored["shards"].to_pylist())
 
     def save(self, location: str) -> None:
-        """Write the index as Parquet."""
-        self.shards.write.parquet(location)
-
-    def search(self, queries: DataFrame, k: int = 20, effort: float = 1.75, exclude_own: bool = True) -> DataFrame:
+        """Write the index as Parquet. The regions come last, so only a whole index can be loaded."""
+        parts, centres = self.shards.parts, self.regions.centres
+        parts.write.parquet(f"{location}/shards")
+        stored = {"region": np.arange(len(centres)), "centre": to_lists(centres), "shards": self.region_shards}
+        parts.sparkSession.createDataFrame(pa.table(stored)).write.parquet(f"{location}/regions")
+
+    def search(
+        self, queries: DataFrame, k: int = 20, effort: float = 1.75, exclude_own: bool = True, probes: int | None = None
+    ) -> DataFrame:
         """Each query's ``k`` best rows found, or all if there are fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
         ``score`` is the inner product of the original vectors in double precision, and ties go to the smaller id.
-        A shard of n vectors is searched with a beam of ``effort`` times the root of n, which keeps recall about
-        even as shards grow; infinite effort compares all vectors instead. Queries are rows like those indexed, under
-        the same rules, and meet only vectors of their own length. With ``exclude_own`` a query does not find its own
-        id. An id that has several vectors is scored by the best of them.
+        A query visits its ``probes`` nearest regions, by default the :meth:`needed_probes`. A shard of n vectors is
+        searched with a beam of ``effort`` times the root of n, which keeps recall about even as shards grow; infinite
+        effort compares all vectors instead. Queries are rows like those indexed, under the same rules, and meet only
+        vectors of their own length. With ``exclude_own`` a query does not find its own id.
         """
-        queries = _usable(queries)
-        blocks = max(math.ceil(_values(queries) / _BLOCK_VALUES), 1)
-        shards = (self.shards.agg(F.max("shard")).first()[0] or 0) + 1
-        visits = queries.withColumns({"block": _part_of_id(blocks), "shard": _each_of(shards)})
-        graphs = self.shards.withColumn("block", _each_of(blocks))
-
-        def search_shard(block: pa.Table, shard: pa.Table) -> pa.Table:
-            found = _search_shard(block, shard, k, effort, exclude_own) if len(block) and len(shard) else []
-            return pa.Table.from_batches(found, pa.schema({"query_id": "int64", "vec_id": "int64", "score": "float64"}))
-
-        visits, graphs = (_spread(side, shards * blocks, "shard", "block", "dimension") for side in (visits, graphs))
-        found = visits.cogroup(graphs).applyInArrow(search_shard, "query_id bigint, vec_id bigint, score double")
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
-
-    def recall(self, queries: DataFrame, k: int = 20, effort: float = 1.75) -> float | None:
+        probes = probes or self.needed_probes(queries, k, effort)
+        return self._found(distinct_vectors(_non_zero(queries)), probes, k, effort, exclude_own).drop("probe")
+
+    def needed_probes(
+        self, queries: DataFrame, k: int = 20, effort: float = 1.75, coverage: float = 0.99, sample_queries: int = 500
+    ) -> int:
+        """How many nearest regions hold the ``coverage`` share of what a sample of the queries finds in all regions."""
+        if len(self.region_shards) == 1:
+            return 1
+        sample = sample_rows(distinct_vectors(_non_zero(queries)), ["vec_id"], sample_queries, "probes")
+        found = self._found(sample, len(self.region_shards), k, effort, exclude_own=True)
+        return math.ceil(found.agg(F.percentile("probe", coverage)).first()[0] or 0) + 1
+
+    def recall(self, queries: DataFrame, k: int = 20, effort: float = 1.75, probes: int | None = None) -> float | None:
         """The share of the true ``k`` best that :meth:`search` finds, measured by brute force."""
-        found = self.search(queries, k, effort).select("query_id", "vec_id", F.lit(1).alias("is_found"))
-        truth = self.search(queries, k, math.inf).join(found, ["query_id", "vec_id"], "left")
-        return truth.agg(F.avg(F.coalesce("is_found", F.lit(0)))).first()[0]
-
-
-def _usable(embeddings: DataFrame) -> DataFrame:
-    rows = embeddings.select(F.col("vec_id").cast("bigint"), F.col("embedding").alias("vector"))
-    is_finite = F.forall("vector", lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
-    usable = rows.where(F.col("vec_id").isNotNull() & is_finite & F.exists("vector", lambda value: value != 0))
-    return usable.withColumn("dimension", F.size("vector"))
+        found = self.search(queries, k, effort, probes=probes).select("query_id", "vec_id", F.lit(1).alias("is_found"))
+        truth = self.search(queries, k, math.inf, probes=len(self.region_shards))
+        return truth.join(found, ["query_id", "vec_id"], "left").agg(F.avg(F.coalesce("is_found", F.lit(0)))).first()[0]
 
+    def _found(self, asking: DataFrame, probes: int, k: int, effort: float, exclude_own: bool) -> DataFrame:
+        first, count = _shards_of_region(self.region_shards)
+        visits = self.regions.visited(asking, min(probes, len(self.region_shards)))
+        visits = visits.withColumn("shard", F.explode(F.sequence(first, first + count - 1)))
+        open_graph = partial(_open_graph, k=k, effort=effort, exclude_own=exclude_own)
+        return ranked(self.shards.visit(visits, open_graph, _FOUND_SCHEMA), k)
 
-def _values(vectors: DataFrame) -> int:
-    """The numbers in all vectors. A short vector counts as 64, for the links and results that go with it."""
-    return vectors.agg(F.sum(F.greatest("dimension", F.lit(64)))).first()[0] or 0
 
+def _shards_of_region(counts: Sequence[int]) -> tuple[Column, Column]:
+    """The first shard of a row's ``region``, and its number of shards."""
+    firsts = offsets_of(counts).tolist()
+    return F.get(constant_array(firsts, "int"), "region"), F.get(constant_array(counts, "int"), "region")
 
-def _part_of_id(parts: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
 
-
-def _each_of(parts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
-
-
-def _spread(rows: DataFrame, groups: int, *keys: str):
-    """Group over a fixed number of tasks; going by bytes alone, Spark would put many costly groups in one."""
-    return rows.repartition(max(2 * groups, shuffle_partitions(rows.sparkSession)), *keys).groupBy(*keys)
-
-
-def _matrix(rows: pa.Table) -> np.ndarray:
-    values = rows["vector"].combine_chunks().flatten().cast(pa.float64())
-    return values.to_numpy().reshape(len(rows), -1)
+def _non_zero(embeddings: DataFrame) -> DataFrame:
+    return embeddings.where(F.exists("embedding", lambda value: value != 0))
 
 
 def _single_precision(vectors: np.ndarray, axis: int | None = None) -> np.ndarray:
@@ -126,58 +150,55 @@ def _single_precision(vectors: np.ndarray, axis: int | None = None) -> np.ndarra
     return (vectors / np.abs(vectors).max(axis, keepdims=True)).astype(np.float32)
 
 
-def _build_shard(rows: pa.Table, degree: int, beam: int) -> pa.Table:
+def _build_graph(rows: pa.Table, degree: int, beam: int) -> Arrays:
     """Equal vectors become one node, since a crowd of copies would fill every list of neighbours near it."""
-    vectors, nodes = np.unique(_matrix(rows), axis=0, return_inverse=True)
+    vectors, nodes = np.unique(as_matrix(rows["vector"], np.float64), axis=0, return_inverse=True)
     shuffled = np.argsort(mix(np.arange(len(vectors)) + 1))
     vectors, nodes = vectors[shuffled], np.argsort(shuffled)[nodes]
     nodes, ids = np.unique(np.column_stack((nodes, rows["vec_id"].to_numpy())), axis=0).T
     graph = Graph.build(_single_precision(vectors), degree, beam)
-    arrays = {
+    return {
+        "degree": np.array([degree]),
         "layer_sizes": graph.layer_sizes,
         "neighbours": graph.neighbours,
         "vectors": vectors.ravel(),
         "copies": np.bincount(nodes),
         "vec_ids": ids.copy(),
     }
-    head = {"shard": rows["shard"][:1], "dimension": rows["dimension"][:1], "degree": [degree]}
-    return pa.table(head | {name: lists([len(values)], values) for name, values in arrays.items()})
-
-
-def _search_shard(
-    block: pa.Table, shard: pa.Table, k: int, effort: float, exclude_own: bool
-) -> Iterator[pa.RecordBatch]:
-    layer_sizes, neighbours, vectors, copies, ids = (
-        shard[name][0].values.to_numpy() for name in ("layer_sizes", "neighbours", "vectors", "copies", "vec_ids")
-    )
-    vectors, first_copies = vectors.reshape(len(copies), -1), offsets_of(copies)
-    graph = Graph(_single_precision(vectors), shard["degree"][0].as_py(), layer_sizes, neighbours)
-    block = block.sort_by("vec_id")
-    queries, query_ids = _matrix(block), block["vec_id"].to_numpy()
-    if math.isinf(effort):
-        found = np.broadcast_to(np.arange(len(vectors)), (len(queries), len(vectors)))
-    else:
-        beam = max(round(effort * math.sqrt(len(vectors))), 3 * k)
-        found = graph.search(_single_precision(queries, axis=1), beam)
-
-    starts, counts = runs(query_ids)
-    for part in bounded_slices(counts * found.shape[1] * max(queries.shape[1], k), _VALUES_SCORED_AT_ONCE):
-        rows = ranges(starts[part], counts[part])
-        row, place = np.nonzero(found[rows] != NO_NODE)
-        query, node = rows[row], found[rows[row], place]
-        # Summed from left to right, so that a score does not depend on the shape of the batch.
-        scores = np.cumsum(queries[query] * vectors[node], axis=1)[:, -1]
-        # Of the copies of a vector only the first few can be among the best.
-        taken = np.minimum(copies[node], k + 1)
-        hits = np.repeat(query_ids[query], taken), ids[ranges(first_copies[node], taken)], np.repeat(scores, taken)
-        yield _best(*hits, k, exclude_own)
-
-
-def _best(query_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int, exclude_own: bool) -> pa.RecordBatch:
-    order = np.lexsort((-scores, ids, query_ids))
-    order = order[runs(query_ids[order], ids[order])[0]]
-    if exclude_own:
-        order = order[query_ids[order] != ids[order]]
-    order = order[np.lexsort((-scores[order], query_ids[order]))]
-    order = order[ranges(0, runs(query_ids[order])[1]) < k]
-    return pa.record_batch({"query_id": query_ids[order], "vec_id": ids[order], "score": scores[order]})
+
+
+def _open_graph(arrays: Arrays, k: int, effort: float, exclude_own: bool) -> Search:
+    copies, ids = arrays["copies"], arrays["vec_ids"]
+    vectors, first_copies = arrays["vectors"].reshape(len(copies), -1), offsets_of(copies)
+    graph = Graph(_single_precision(vectors), int(arrays["degree"][0]), arrays["layer_sizes"], arrays["neighbours"])
+
+    def walk(queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        found = graph.search(_single_precision(queries, axis=1), max(round(effort * math.sqrt(len(vectors))), 3 * k))
+        for block in row_blocks(found, _VALUES_SCORED_AT_ONCE // (found.shape[1] * max(vectors.shape[1], k)) + 1):
+            row, place = np.nonzero(found[block] != NO_NODE)
+            yield block.start + row, found[block][row, place]
+
+    def compare_all(queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        # A matrix product rounds otherwise than the final scores do, but by less than this.
+        slack, enough = 1e-9 * np.abs(queries) @ np.abs(vectors).max(axis=0), min(k + 1, len(vectors))
+        for block in row_blocks(queries, _VALUES_SCORED_AT_ONCE // len(vectors) + 1):
+            scores = queries[block] @ vectors.T
+            row, node = np.nonzero(scores >= (np.partition(scores, -enough)[:, -enough] - slack[block])[:, None])
+            yield block.start + row, node
+
+    def search(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        queries, query_ids = as_matrix(block["vector"], np.float64), block["vec_id"].to_numpy()
+        for query, node in (compare_all if math.isinf(effort) else walk)(queries):
+            # Summed from left to right, so that a score does not depend on the shape of the batch.
+            scores = np.cumsum(queries[query] * vectors[node], axis=1)[:, -1]
+            # Of the copies of a vector only the first few can be among the best.
+            taken = np.minimum(copies[node], k + 1)
+            query, scores, found = query.repeat(taken), scores.repeat(taken), ids[ranges(first_copies[node], taken)]
+            order = np.lexsort((found, -scores, query))
+            if exclude_own:
+                order = order[query_ids[query[order]] != found[order]]
+            best = order[ranges(0, runs(query[order])[1]) < k]
+            hits = {"query_id": query_ids[query[best]], "vec_id": found[best], "score": scores[best]}
+            yield pa.record_batch(hits | {"probe": block["probe"].take(query[best])})
+
+    return search

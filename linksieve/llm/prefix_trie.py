@@ -70,7 +70,8 @@ class PrefixTrie:
 
         Each row is a turn, also a repeated one. Turns are ordered by ``turn``, nulls first, and ties by their id.
         A null role or text is empty, null tokens are 0, and rows without a ``conv_id`` are left out. A text of any
-        length costs 16 bytes. The root has no parent, and without any conversation there is no root either.
+        length costs 16 bytes, and a task holds one run of conversations. The root has no parent, and without any
+        conversation there is no root either.
         """
         with workspace(turns.sparkSession, "prefix-trie") as space:
             keyed = space.step(_keys(turns, conversations, F.octet_length("text") if tokens is None else tokens))

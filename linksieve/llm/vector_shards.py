@@ -27,7 +27,7 @@ from linksieve.scratch import store
 Arrays = Mapping[str, np.ndarray]
 Search = Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]]
 
-_MIN_SHARDS = 8
+MIN_SHARDS = 8
 _VALUES_PER_ROW = 2**12
 _PLACE = ("shard", "dimension", "part")
 # Queries sort after every part of their shard.
@@ -50,10 +50,11 @@ def require_whole(embeddings: DataFrame) -> None:
         raise InputError("Exact arithmetic needs an embedding of whole numbers; quantised() makes one")
 
 
-def usable_vectors(embeddings: DataFrame) -> DataFrame:
-    """``vec_id``, ``vector`` and ``dimension`` of the rows that have an id and a finite ``embedding``."""
-    rows = embeddings.select(F.col("vec_id").cast("bigint"), F.col("embedding").alias("vector"))
-    return rows.where(F.col("vec_id").isNotNull() & is_finite("vector")).withColumn("dimension", F.size("vector"))
+def distinct_vectors(embeddings: DataFrame) -> DataFrame:
+    """Each ``vec_id`` that has a finite ``embedding``, with the greatest such ``vector`` and its ``dimension``."""
+    rows = embeddings.select(F.col("vec_id").cast("bigint"), "embedding")
+    usable = rows.where(F.col("vec_id").isNotNull() & is_finite("embedding"))
+    return usable.groupBy("vec_id").agg(F.max("embedding").alias("vector")).withColumn("dimension", F.size("vector"))
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
@@ -64,10 +65,15 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
 def ranked(found: DataFrame, k: int) -> DataFrame:
     """Each query's ``k`` highest scores with their ``rank``. Spark cuts every task's rows to k before the shuffle."""
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    return found.select("query_id", rank.alias("rank"), *found.columns[1:]).where(F.col("rank") <= k)
 
 
-def home_shard(shards: int) -> Column:
+def vector_values() -> Column:
+    """Aggregate: the numbers in all vectors. A short vector counts as 64, for all that goes with it."""
+    return F.coalesce(F.sum(F.greatest("dimension", F.lit(64))), F.lit(0))
+
+
+def home_shard(shards: Column | int) -> Column:
     """The shard of a ``vec_id``. Since it is a hash, a much-copied vector or a dense cluster spreads evenly."""
     return F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int")
 
@@ -79,13 +85,8 @@ class Shards:
     parts: DataFrame
 
     @classmethod
-    def build(cls, vectors: DataFrame, shard_values: int, index: Callable[[pa.Table], Arrays], schema: str) -> Shards:
-        """Deal :func:`usable_vectors` into shards of about ``shard_values`` numbers, and store each one's ``index``.
-
-        A short vector counts as 64 numbers, for all that goes with it. Each vector length gets arrays of its own.
-        """
-        values = vectors.agg(F.sum(F.greatest("dimension", F.lit(64)))).first()[0] or 0
-        count = max(math.ceil(values / shard_values), _MIN_SHARDS)
+    def build(cls, vectors: DataFrame, count: int, index: Callable[[pa.Table], Arrays], schema: str) -> Shards:
+        """Store the ``index`` of the vectors of each ``shard`` below ``count``, and there of each ``dimension``."""
 
         def in_parts(rows: pa.Table) -> pa.Table:
             arrays = index(rows)
@@ -95,7 +96,7 @@ class Shards:
                 columns[name] = lists(np.clip(len(flat) - part * np.int64(_VALUES_PER_ROW), 0, _VALUES_PER_ROW), flat)
             return pa.table(columns)
 
-        dealt = vectors.withColumn("shard", home_shard(count)).repartitionById(count, "shard")
+        dealt = vectors.repartitionById(count, "shard")
         stored = f"shard int, dimension int, part int, {schema}"
         return cls(store(dealt.groupBy("shard", "dimension").applyInArrow(in_parts, stored), "vector-index"))
 
@@ -104,10 +105,8 @@ class Shards:
         """The number of shards."""
         return (self.parts.agg(F.max("shard")).first()[0] or 0) + 1
 
-    def visit(
-        self, queries: DataFrame, offsets: range, open_shard: Callable[[Arrays], Search], schema: str
-    ) -> DataFrame:
-        """Send each query to the shards at the given offsets from its own, and return what their searches yield.
+    def visit(self, queries: DataFrame, open_shard: Callable[[Arrays], Search], schema: str) -> DataFrame:
+        """Send each row of the queries to its ``shard``, and return what the searches there yield.
 
         ``open_shard`` is called once per shard. It gives the function that searches the shard for a block of queries.
         """
@@ -124,9 +123,7 @@ class Shards:
                     for _, block in pieces:
                         yield from search(block)
 
-        offset = F.explode(F.sequence(F.lit(offsets.start), F.lit(offsets.stop - 1)))
-        visits = queries.withColumns({"shard": offset, "part": F.lit(_QUERIES)})
-        visits = visits.withColumn("shard", (home_shard(self.count) + F.col("shard")) % self.count)
+        visits = queries.withColumn("part", F.lit(_QUERIES))
         together = self.parts.unionByName(visits, allowMissingColumns=True).repartitionById(self.count, "shard")
         bound_batches(queries.sparkSession)
         return together.sortWithinPartitions(*_PLACE).mapInArrow(search_shards, schema)

@@ -1,9 +1,9 @@
 """Whitening embeddings by their principal components, with the covariance found by polarisation.
 
 Only squares are aggregated: of each centred dimension, and of the sum of each two. The identity
-``cov(a, b) = (var(a + b) - var(a) - var(b)) / 2`` then gives every covariance. Such differences would cancel in floating
-point, so vectors are whole numbers and all is exact up to one last division. The fit is therefore the same, bit for
-bit, however the rows are partitioned and whichever tasks are run again.
+``cov(a, b) = (var(a + b) - var(a) - var(b)) / 2`` then gives every covariance. Such differences would cancel in
+floating point, so vectors are whole numbers and all is exact up to one last division. The covariance is therefore the
+same, bit for bit, however the rows are partitioned and whichever tasks are run again.
 """
 
 from __future__ import annotations

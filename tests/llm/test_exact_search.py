@@ -1,11 +1,12 @@
 import math
 
+import duckdb
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from linksieve.errors import InputError
-from linksieve.llm import queries
+from linksieve.llm import queries, queries_sql
 from linksieve.llm.exact_search import KdIndex
 from linksieve.llm.kd_tree import MEASURES, NO_ID, NO_SCORE, Best, KdTree
 from linksieve.llm.vector_shards import Shards, quantised
@@ -111,3 +112,5 @@ def test_query(spark):
     rows = given_rows("embeddings", "vec_id", "embedding")
     vectors = {vec_id: [math.floor(64 * value) for value in vector] for vec_id, vector in rows}
     assert tuples(found) == exact_top_k(vectors, [vec_id for vec_id in vectors if vec_id % 20 == 0], 20)
+    embeddings = duckdb.read_parquet(f"{data_folder()}/embeddings.parquet")
+    assert tuples(found) == sorted(embeddings.query("embeddings", queries_sql.EXACT_NEIGHBOURS).fetchall())

@@ -1,12 +1,16 @@
 import math
+import uuid
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from linksieve.llm import queries
 from linksieve.llm.hnsw import NO_NODE, Graph
 from linksieve.llm.nearest_neighbours import VectorIndex
+from linksieve.llm.vector_shards import Shards, as_matrix, distinct_vectors, home_shard
+from linksieve.session import overridden
 from tests.llm.brute_force import best_inner_products
 from tests.llm.support import data_folder, given_rows, table
 
@@ -47,17 +51,53 @@ def test_odd_rows(spark, tmp_path):
     assert results_by_query(found) == best_inner_products(usable, usable, 20)
 
 
-def test_a_vector_with_a_third_of_the_rows(spark, monkeypatch):
-    monkeypatch.setattr("linksieve.llm.nearest_neighbours._BLOCK_VALUES", 1000)
+def test_a_shard_is_opened_once_however_many_blocks_of_queries_pass_it(spark):
+    rows = distinct_vectors(table(spark, [(n, [float(n)] * 100) for n in range(800)], VECTORS))
+
+    def open_shard(arrays):
+        opening = {"opening": [uuid.uuid4().hex], "total": [arrays["all"].sum()]}
+        return lambda block: [pa.record_batch(opening | {"queries": [len(block)]})]
+
+    def index(own):
+        return {"all": as_matrix(own["vector"], float).ravel()}
+
+    shards = Shards.build(rows.withColumn("shard", home_shard(8)), 8, index, "all array<double>")
+    visits = rows.selectExpr("*", "explode(sequence(0, 7)) AS shard")
+    with overridden(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "50"):
+        blocks = shards.visit(visits, open_shard, "opening string, total double, queries bigint").collect()
+    assert shards.parts.count() > 8 and max(block.queries for block in blocks) == 50
+    totals = {block.opening: block.total for block in blocks}
+    assert (len(totals), sum(totals.values())) == (8, 100 * sum(range(800)))
+    assert sum(block.queries for block in blocks) == 8 * 800
+
+
+def test_a_vector_with_a_third_of_the_rows(spark):
     points = np.random.default_rng(1).normal(size=(1500, 8))
     points[::3] = 2 * points[0]
     vectors = dict(enumerate(points.tolist()))
     rows = table(spark, list(vectors.items()), VECTORS)
     index = VectorIndex.build(rows, shard_values=9000)
-    sizes = [len(shard.vec_ids) for shard in index.shards.collect()]
-    assert len(sizes) == 11 and sum(sizes) == 1500 and max(sizes) < 200
-    found = index.search(rows.where("vec_id < 40"))
-    assert results_by_query(found) == best_inner_products(vectors, range(40), 20)
+    sizes = [len(shard.vec_ids) for shard in index.shards.parts.where("part = 0").collect()]
+    # The vectors fill 11 shards, and each of the two regions rounds its share up.
+    assert len(sizes) == 12 and sum(sizes) == 1500 and max(sizes) < 200
+    with overridden(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "15"):
+        found = results_by_query(index.search(rows.where("vec_id < 40")))
+    assert found == best_inner_products(vectors, range(40), 20)
+
+
+@pytest.mark.parametrize("spread, needed", [(0.1, range(1, 3)), (100, range(4, 7))])
+def test_queries_visit_only_as_many_regions_as_recall_needs(spark, tmp_path, spread, needed):
+    draw = np.random.default_rng(3)
+    points = draw.normal(size=(12, 24))[draw.integers(12, size=2400)] + spread * draw.normal(size=(2400, 24))
+    vectors = dict(enumerate(points.tolist()))
+    rows = table(spark, [*vectors.items(), (-20, [2.0]), (-1, [3.0])], VECTORS)
+    VectorIndex.build(rows, shard_values=3300).save(str(tmp_path / "index"))
+    index, asked = VectorIndex.load(spark, str(tmp_path / "index")), rows.where("vec_id % 20 = 0")
+    assert len(index.region_shards) == 6 and (probes := index.needed_probes(asked, sample_queries=40)) in needed
+    results = results_by_query(index.search(asked, probes=probes))
+    truth = best_inner_products(vectors, range(0, 2400, 20), 20)
+    assert results.pop(-20) == [(-1, 6.0)] and {len(results[query]) for query in truth} == {20}
+    assert np.mean([hit in truth[query] for query, own in results.items() for hit in own]) >= 0.97
 
 
 def test_recall_is_measured_against_brute_force(spark):
