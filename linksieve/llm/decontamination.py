@@ -75,6 +75,11 @@ def _gram_words(span: int) -> int:
     return span // 2 + 1
 
 
+def _guaranteed_span(sizes: np.ndarray, window_words: int) -> np.ndarray:
+    """A short item needs a guarantee for spans as short; powers of two keep the number of passes small."""
+    return np.where(sizes == window_words, sizes, 2 ** np.log2(sizes).astype(int))
+
+
 def _split(texts: pa.Array | pa.ChunkedArray) -> Words:
     return Words.split(utf8(texts), LOWER_AND_SPLIT_AT_PUNCTUATION)
 
@@ -108,8 +113,7 @@ class _Index(NamedTuple):
         is_new = ~pd.DataFrame({"item": item, "words": words.phrases(first, size)}).duplicated().to_numpy()
         item, first, size = item[is_new], first[is_new], size[is_new]
 
-        # A short item needs a guarantee for spans as short; powers of two keep the number of passes small.
-        span = np.where(size == window_words, size, 2 ** np.log2(size).astype(int))
+        span = _guaranteed_span(size, window_words)
         spans = np.unique(span).tolist()
         fingerprint, lead = np.empty(len(first), np.uint64), np.empty(len(first), np.int64)
         for length in spans:
@@ -124,6 +128,11 @@ class _Index(NamedTuple):
         fingerprints = pd.Index(fingerprint[order[heads]])
         return cls(item_ids, words.data, words.starts, spans, fingerprints, offsets_of(lengths), windows)
 
+    @property
+    def words(self) -> Words:
+        """The words of all items."""
+        return Words(self.data, self.starts, np.array([0, len(self.starts) - 1]))
+
     def match(self, texts: pa.Array) -> pa.StructArray:
         """For each text: its number of words, those that are hit, and the items that hit them."""
         words, items = _split(texts), max(len(self.item_ids), 1)
@@ -141,7 +150,6 @@ class _Index(NamedTuple):
 
     def _occurrences(self, words: Words) -> Iterator[tuple[np.ndarray, ...]]:
         """The text, first word, size and item of every occurrence of a window, a bounded number at a time."""
-        item_words = Words(self.data, self.starts, np.array([0, len(self.starts) - 1]))
         for span in self.spans:
             seeds, fingerprints = winnow(words, span)
             found = self.fingerprints.get_indexer(fingerprints)
@@ -152,57 +160,65 @@ class _Index(NamedTuple):
                 seed = np.repeat(seeds[part], counts[part])
                 text, first = _text_of(words, seed), seed - lead
                 fits = np.flatnonzero((first >= words.bounds[text]) & (first + size <= words.bounds[text + 1]))
-                ours, theirs = words.phrases(first[fits], size[fits]), item_words.phrases(item_first[fits], size[fits])
+                ours, theirs = words.phrases(first[fits], size[fits]), self.words.phrases(item_first[fits], size[fits])
                 equal = fits[np.fromiter(map(bytes.__eq__, ours, theirs), bool)]
                 yield text[equal], first[equal], size[equal], item[equal]
 
 
 def _match_by_shuffle(documents: DataFrame, items: DataFrame, window_words: int, parts: int) -> DataFrame:
-    """Join the fingerprints by shuffle, then extend each distinct text against the items that it hit.
+    """Join the fingerprints by shuffle, extend each hit within its text, and join those words to the equal windows.
 
-    Items are dealt into ``parts`` of bounded size, and a text meets the items of one part at a time.
+    A hit is extended once per shape of window that chose the fingerprint, and there are few shapes. So a template that
+    many items share costs a text no more than one item does, until their ids are listed, in ``parts`` of bounded size.
     """
     key, found = unused_name(documents, "text_key"), unused_name(documents, "found")
 
-    def item_fingerprints(keys: pa.Array, texts: pa.Array) -> Iterator[pa.RecordBatch]:
-        index = _Index.of(pa.record_batch({"item_id": keys, "text": texts}), window_words)
+    def item_windows(ids: pa.Array, texts: pa.Array) -> Iterator[pa.RecordBatch]:
+        index = _Index.of(pa.record_batch({"item_id": ids, "text": texts}), window_words)
+        item, first, size, lead = np.ascontiguousarray(index.windows)
         fingerprints = np.repeat(index.fingerprints.to_numpy().view(np.int64), np.diff(index.offsets))
-        yield pa.record_batch({"fingerprint": fingerprints, "item_key": index.item_ids.take(index.windows[0])})
-
-    def item_spans(keys: pa.Array, texts: pa.Array) -> Iterator[pa.RecordBatch]:
-        index = _Index.of(pa.record_batch({"item_id": keys, "text": texts}), window_words)
-        yield pa.record_batch({"span": pa.array(index.spans, pa.int64())})
+        content = {"phrase": pa.array(index.words.phrases(first, size), "binary"), "item_id": index.item_ids.take(item)}
+        yield pa.record_batch({"fingerprint": fingerprints, "lead": lead, "size": size} | content)
 
     def text_fingerprints(keys: pa.Array, texts: pa.Array) -> Iterator[pa.RecordBatch]:
         words = _split(texts)
         for span in spans:
             seeds, fingerprints = winnow(words, span)
-            holders = keys.take(_text_of(words, seeds))
-            yield pa.record_batch({"fingerprint": fingerprints.view(np.int64), "key": holders})
-
-    def extend(texts: pa.Array, suspects: pa.ListArray) -> pa.StructArray:
-        indexes = (_Index.of(pa.RecordBatch.from_struct_array(own.values), window_words) for own in suspects)
-        return pa.concat_arrays([index.match(texts[row : row + 1]) for row, index in enumerate(indexes)])
+            text = _text_of(words, seeds)
+            place = {"key": keys.take(text), "seed": (seeds - words.bounds[text]).astype(np.int32)}
+            yield pa.record_batch({"fingerprint": fingerprints.view(np.int64)} | place)
+
+    def extend(keys: pa.Array, texts: pa.Array, stretches: pa.ListArray) -> Iterator[pa.RecordBatch]:
+        words, text = _split(texts), owners(stretches.value_lengths().to_numpy())
+        first, size = (field.to_numpy() for field in stretches.flatten().flatten())
+        fits = (first >= 0) & (first + size <= words.counts[text])
+        text, first, size = text[fits], first[fits], size[fits]
+        phrases = pa.array(words.phrases(words.bounds[text] + first, size), "binary")
+        yield pa.record_batch({"key": keys.take(text), "first": first, "size": size, "phrase": phrases})
 
     def merged(name: str) -> Column:
         return F.sort_array(F.array_distinct(F.flatten(F.collect_set(name)))).alias(name)
 
     with workspace(documents.sparkSession, "contamination") as space:
-        items = space.step(items.withColumn("item_key", F.xxhash64("item_id", "text").cast("string")).distinct())
-        texts = space.step(documents.select(F.xxhash64("text").alias("key"), "text").distinct())
-        keyed_items = items.select("item_key", "text")
-        spans = [row.span for row in map_batches(keyed_items, item_spans, "span bigint").distinct().collect()]
-        tested = map_batches(keyed_items, item_fingerprints, "fingerprint bigint, item_key string").distinct()
-        trained = space.step(map_batches(texts, text_fingerprints, "fingerprint bigint, key bigint"))
-        hits = space.step(join_lookup(trained, tested, ["fingerprint"], "inner").select("key", "item_key").distinct())
-
-        suspects = (
-            join_lookup(hits, items, ["item_key"], "inner")
-            .groupBy("key", F.pmod(F.xxhash64("item_key"), F.lit(parts)).alias("part"))
-            .agg(F.collect_list(F.struct("item_id", "text")).alias("suspects"))
-        )
-        extended = append_computed(texts.join(suspects, "key"), extend, ["text", "suspects"], _MATCH_SCHEMA)
-        matches = extended.groupBy(F.sha2("text", 256).alias(key))
+        window_schema = "fingerprint bigint, lead int, size int, phrase binary, item_id string"
+        windows = space.step(map_batches(items, item_windows, window_schema))
+        sizes = windows.select("size").distinct().toArrow()["size"].to_numpy()
+        spans = np.unique(_guaranteed_span(sizes, window_words)).tolist()
+        texts = space.step(documents.select(F.unhex(F.sha2("text", 256)).alias("key"), "text").distinct())
+
+        seeds = space.step(map_batches(texts, text_fingerprints, "fingerprint bigint, key binary, seed int"))
+        hits = join_lookup(seeds, windows.select("fingerprint", "lead", "size").distinct(), ["fingerprint"], "inner")
+        stretches = hits.groupBy("key").agg(F.expr("collect_set(struct(seed - lead AS first, size))"))
+        extended = map_batches(texts.join(stretches, "key"), extend, "key binary, first int, size int, phrase binary")
+
+        holders = windows.groupBy("phrase", F.pmod(F.xxhash64("item_id"), F.lit(parts)))
+        holders = holders.agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+        holders = space.step(holders.select("phrase", "item_ids", F.sha2(F.to_json("item_ids"), 256).alias("holders")))
+        equal = space.step(join_lookup(space.step(extended), holders.drop("item_ids"), ["phrase"], "inner"))
+        named = equal.select("key", "holders").distinct()
+        named = join_lookup(named, holders.drop("phrase").distinct(), ["holders"], "inner")
+        covered = equal.selectExpr("key", "sequence(first, first + size - 1) AS hit_words")
+        matches = covered.unionByName(named, allowMissingColumns=True).groupBy(F.lower(F.hex("key")).alias(key))
         matches = space.result(matches.agg(F.struct(merged("hit_words"), merged("item_ids")).alias(found)))
 
     keyed = documents.withColumn(key, F.sha2("text", 256))

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from linksieve.llm import queries
 from linksieve.llm.decontamination import find_contamination, winnow
 from linksieve.llm.words import SPLIT_AT_BLANKS, Words
+from linksieve.operators.joins import join_lookup
 from tests.helpers import assert_rows, physical_plan
 from tests.llm.brute_force import contamination
 from tests.llm.support import data_folder, given_rows, made_up_text, made_up_words, table
@@ -49,6 +50,22 @@ def test_empty_tables(spark, max_broadcast_bytes):
         assert_rows(found.drop("text"), contamination(documents, items))
 
 
+def test_a_template_that_all_items_share_is_not_joined_once_per_item(spark, monkeypatch):
+    template, joined_rows = made_up_text(15, 0), []
+    items = [(n, f"{template} {made_up_text(5, n + 1)}") for n in range(300)]
+    documents = [(n, f"{made_up_text(3, -n - 0.5)} {template}") for n in range(200)]
+
+    def counting(*arguments, **options):
+        joined = join_lookup(*arguments, **options)
+        joined_rows.append(joined.count())
+        return joined
+
+    monkeypatch.setattr("linksieve.llm.decontamination.join_lookup", counting)
+    found = find_contamination(table(spark, documents), table(spark, items, ITEMS), max_broadcast_bytes=-1)
+    assert_rows(found.drop("text"), contamination(documents, items))
+    assert max(joined_rows) < 20 * len(documents)
+
+
 def test_query(spark, monkeypatch):
     monkeypatch.setattr("linksieve.operators.sizing.SMALLEST_SPLIT_BYTES", 0)
     found = queries.benchmark_contamination(spark, data_folder())
