@@ -89,6 +89,20 @@ def test_boundary_is_where_subsets_stop_paying():
     assert cheapest_boundary([(50, 10, 1_000)]) == cheapest_boundary([]) == 0
 
 
+def test_the_cost_model_enumerates_subsets_where_lists_are_long(spark, monkeypatch):
+    documents, chosen = [(number, made_up_text(7, number, vocabulary=16)) for number in range(500)], []
+
+    def noting(costs):
+        chosen.append(cheapest_boundary(costs))
+        return chosen[-1]
+
+    monkeypatch.setattr(jaccard_join, "cheapest_boundary", noting)
+    _, links = jaccard_links(documents, size=1)
+    copies = {other for (_, other), similarity in links.items() if similarity == 1}
+    found = sorted(row[:2] for row in similar_pairs(table(spark, documents), shingle_words=1).pairs.collect())
+    assert min(chosen) >= 2 and found == sorted(filter(copies.isdisjoint, links)) and len(found) > 50
+
+
 def test_query(spark):
     found = queries.near_duplicates(spark, data_folder())
     assert found.dtypes[:3] == [("doc_id", "bigint"), ("n_shingles", "bigint"), ("component_id", "bigint")]
