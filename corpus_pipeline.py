@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linksieve.errors import InputError
 from linksieve.llm.decontamination import find_contamination
 from linksieve.llm.jaccard_join import drop_near_duplicates
 from linksieve.llm.language_id import UNDETERMINED, LanguageModel
@@ -17,32 +18,44 @@ from linksieve.llm.substring_dedup import remove_repeated_passages
 from linksieve.llm.tokenization import round_trip
 from linksieve.operators.columns import quoted
 from linksieve.operators.sizing import spread
-from linksieve.scratch import workspace
+from linksieve.scratch import short_lived_results, workspace
+from linksieve.sources import files
 
+# Where a data folder may hold a saved LanguageModel.
+LANGUAGE_MODEL = "language_model.parquet"
 # A text is in no learned language if none leads by this score and the best needs a phrase for every three bytes.
 MIN_LANGUAGE_SCORE = 0.15
 MAX_BITS_PER_BYTE = 8.0
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters, null texts among them, and those that fit no learned language.
+    """Drop documents without letters, null and empty texts among them, and those that fit no known language.
 
-    The languages are learned from the documents' own labels, so nothing stays if none has a label.
+    The languages are those of the data folder's :data:`LANGUAGE_MODEL`, or else are learned from the documents' own
+    ``lang``. Raises :class:`InputError` if there are texts to judge but neither. A text of any length is judged whole
+    and on its own, so repeated rows and nulls in other columns pass. A tie between languages is no reason to go.
+    Further columns pass unchanged whatever their names, and an empty table stays empty.
     """
-    identified = LanguageModel.fit(docs).identify(_boxed(docs))
+    identified = _language_model(docs, f"{sf_dir.rstrip('/')}/{LANGUAGE_MODEL}").identify(_boxed(docs))
     fits = (F.col("score") >= MIN_LANGUAGE_SCORE) | (F.col("bits_per_byte") < MAX_BITS_PER_BYTE)
     return _unboxed(identified.where((F.col("lang_pred") != UNDETERMINED) & fits), docs.columns)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of every group of exact and near copies. Repeated rows become one; null ids and texts stay."""
+    """Keep the least id of every group of exact and near copies; a similarity of exactly 0.75 links.
+
+    Texts of any length are compared whole. Repeated rows become one, and null ids and null or empty texts stay.
+    Further columns pass unchanged whatever their names, and an empty table stays empty.
+    """
     return drop_near_duplicates(spread(docs), threshold=0.75, shingle_words=5)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the passages that an earlier document has, and drop a document that loses all its words.
+    """Cut the passages that a document with a smaller id has, and drop a document that loses all its words.
 
-    ``n_chars`` follows a text that changes. Repeated rows become one, and null ids and texts pass unchanged.
+    Texts of any length are searched whole, and ``n_chars`` follows one that changes. Rows that tie in their id become
+    one, and null ids and null or empty texts pass unchanged. So do further columns, whatever their names. An empty
+    table stays empty.
     """
     is_cut = F.col("n_removed") > 0
     cut = remove_repeated_passages(_boxed(docs), window_words=13)
@@ -52,17 +65,29 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents with a twentieth or more of their words in benchmark passages. All other rows pass unchanged."""
+    """Drop documents with a twentieth or more of their words, exactly a twentieth included, in benchmark passages.
+
+    A text of any length is judged whole and on its own. All other rows pass unchanged, with any nulls, empty texts,
+    repeats and further columns of any name, and an empty table stays empty.
+    """
     found = find_contamination(_boxed(docs), read_table(spark, sf_dir, "benchmark"), window_words=13)
     return _unboxed(found.where(~F.col("contaminated")), docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by ``token_ids``, ``n_tokens`` and whether it ``decodes_back``. A null text has no tokens."""
-    decoded = round_trip(spread(docs), default_tokenizer())
-    decodes_back = F.col("decoded_text") == F.coalesce("text", F.lit(""))
-    added = {"n_tokens": F.size("token_ids").cast("bigint"), "decodes_back": decodes_back}
-    return decoded.withColumns(added).drop("text", "decoded_text")
+    """Replace each text by ``token_ids``, ``n_tokens`` and whether it ``decodes_back``.
+
+    These three replace any columns of their names, and all others pass unchanged. A text of any length is encoded
+    whole and on its own, so repeated rows stay. Of equal merges the leftmost comes first, a null or empty text has no
+    tokens, and an empty table stays empty.
+    """
+    added = {
+        "token_ids": F.col("token_ids"),
+        "n_tokens": F.size("token_ids").cast("bigint"),
+        "decodes_back": F.col("decoded_text") == F.coalesce("text", F.lit("")),
+    }
+    kept = [name for name in docs.columns if name.lower() not in ("text", *added)]
+    return _unboxed(round_trip(_boxed(docs), default_tokenizer()), [*kept, *added], **added)
 
 
 STAGES = [
@@ -80,10 +105,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     *cleaning, (_, last) = STAGES
     with workspace(spark, "corpus") as space:
         for _, stage in cleaning:
-            docs = space.step(stage(spark, docs, sf_dir))
+            with short_lived_results(spark):
+                docs = space.step(stage(spark, docs, sf_dir))
         return space.result(last(spark, docs, sf_dir))
 
 
+def _language_model(docs: DataFrame, location: str) -> LanguageModel:
+    if files.exists(docs.sparkSession, location):
+        return LanguageModel.load(docs.sparkSession, location)
+    model = LanguageModel.fit(docs if "lang" in docs.columns else docs.withColumn("lang", F.lit(None)))
+    if not len(model.automata) and not docs.where(F.col("text").rlike(r"\p{L}")).isEmpty():
+        raise InputError(f"No text has a lang to learn from, and there is no model at {location}")
+    return model
+
+
 def _boxed(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``text`` and the ``rest`` in one struct, where no column that an operator adds can replace any."""
     rest = F.struct(*(quoted(name) for name in docs.columns if name != "text"))
