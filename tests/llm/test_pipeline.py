@@ -2,13 +2,18 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from linksieve.errors import InputError
+from linksieve.llm.language_id import LanguageModel
 from linksieve.llm.queries import read_table
-from linksieve.scratch import store
+from linksieve.scratch import shared_folder, store
+from linksieve.sources import files
 from tests.helpers import assert_rows, rows_of
 from tests.llm.brute_force import contamination, jaccard_groups, without_repeats, words_of
 from tests.llm.support import data_folder, given_rows, table
 
-CLASHING = ("score", "lang_pred", "rest", "component_id", "n_words", "kept_text", "contaminated")
+TOKEN_COLUMNS = ("token_ids", "n_tokens", "decodes_back")
+KEPT = ("score", "lang_pred", "rest", "component_id", "n_words", "kept_text", "contaminated", "decoded_text")
+CLASHING = (*KEPT, *TOKEN_COLUMNS)
 
 
 def texts_of(docs):
@@ -62,10 +67,22 @@ def test_contaminated_documents_go(stages):
 
 def test_every_text_is_encoded_and_decodes_back(stages):
     assert stages[5].where("decodes_back AND n_tokens = size(token_ids) AND n_tokens > 0").count() == stages[4].count()
+    assert stages[5].columns == ["doc_id", "lang", "source", "n_chars", *KEPT, *TOKEN_COLUMNS]
+    assert [set(row) for row in stages[5].select(*KEPT).distinct().collect()] == [{"mine"}]
 
 
-def test_run_chains_the_stages(spark, stages):
+def test_an_unlabelled_corpus_needs_a_saved_model(spark, tmp_path):
+    labelled = read_table(spark, data_folder(), "documents")
+    with pytest.raises(InputError, match="no model at"):
+        corpus_pipeline.keep_identified(spark, labelled.drop("lang"), str(tmp_path))
+    LanguageModel.fit(labelled).save(spark, str(tmp_path / corpus_pipeline.LANGUAGE_MODEL))
+    assert corpus_pipeline.keep_identified(spark, labelled.drop("lang"), str(tmp_path)).count() > 990
+
+
+def test_run_chains_the_stages_and_leaves_only_its_result(spark, stages):
+    before = set(files.list_folder(spark, shared_folder(spark)))
     found = corpus_pipeline.run(spark, data_folder())
+    assert len(set(files.list_folder(spark, shared_folder(spark))) - before) == 1
     assert_rows(found, rows_of(stages[5].where("doc_id >= 0")))
 
 
