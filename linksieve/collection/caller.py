@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import asyncio
 import inspect
+import mmap
 import multiprocessing
 import os
 import threading
@@ -22,6 +23,7 @@ from pyspark import cloudpickle
 
 _NUMBER_BYTES = 8
 _READ_BYTES = 1024 * 1024
+_PULSE_S, _STALLED_S = 0.2, 2.0
 
 
 class Outcome(NamedTuple):
@@ -56,6 +58,8 @@ class Caller:
 
     def __init__(self, calls: Calls) -> None:
         (orders, self._orders), (self._reports, reports) = os.pipe(), os.pipe()
+        # In memory that both processes share: when the child's event loop last ran.
+        self._pulse = memoryview(mmap.mmap(-1, 8)).cast("d")
         self._process = multiprocessing.get_context("fork").Process(target=self._serve, args=(calls, orders, reports))
         self._process.start()
         os.close(orders)
@@ -68,6 +72,11 @@ class Caller:
         """What to wait on for the process's next report."""
         return self._reports
 
+    @property
+    def is_stalled(self) -> bool:
+        """Whether a call keeps the others from running, by holding the interpreter or blocking the event loop."""
+        return 0 < self._pulse[0] < time.monotonic() - _STALLED_S
+
     def order(self, number: int) -> None:
         """Have a request made."""
         self.open[number], self.last_ordered = None, time.monotonic()
@@ -108,7 +117,10 @@ class Caller:
         os.close(self._orders)
         os.close(self._reports)
         loop, sending, sent = asyncio.new_event_loop(), threading.Lock(), open(reports, "wb")
-        threading.Thread(target=loop.run_forever, daemon=True).start()
+
+        def pulse() -> None:
+            self._pulse[0] = time.monotonic()
+            loop.call_later(_PULSE_S, pulse)
 
         def report(*content: Any) -> None:
             message = cloudpickle.dumps(content)
@@ -126,6 +138,8 @@ class Caller:
                 failure = outcome._replace(answer=None, error=ValueError(f"unusable answer: {error!a}"))
                 report(number, started, calls.record(request, failure))
 
+        pulse()
+        threading.Thread(target=loop.run_forever, daemon=True).start()
         # The task keeps count of the open calls, so threads are started as they are needed.
         threads = ThreadPoolExecutor(len(calls.requests))
         with open(orders, "rb") as ordered:

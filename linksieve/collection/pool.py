@@ -23,8 +23,8 @@ def ask_all(calls: Calls, in_flight: int) -> Iterator[tuple[dict, Any]]:
     further requests, and is ended as soon as all its other calls are over or overdue too. So no call outlives twice
     its timeout by more than a moment, none is cut short for another's sake, and none outlives this iterator.
 
-    If a client brings its process down, the calls that were open there are made again, each in a process of its own,
-    and only the one that does it again is recorded as failed.
+    If a client crashes or stalls its process, the calls that were open there are made again, each in a process of its
+    own, and only the one that does it again is recorded as failed.
     """
     pool = _Pool(calls, in_flight)
     try:
@@ -67,7 +67,7 @@ class _Pool:
     def finished(self) -> list[tuple[dict, Any]]:
         """Wait for a report or a deadline, and give the requests that are then over."""
         results, next_deadline = [], min(map(self._last_deadline, self.callers))
-        reporting = wait(self.callers, max(next_deadline - time.monotonic(), _GRACE_S / 5))
+        reporting = wait(self.callers, min(max(next_deadline - time.monotonic(), _GRACE_S / 5), _START_S))
         for caller in list(self.callers):
             if caller in reporting:
                 results += caller.results()
@@ -91,23 +91,21 @@ class _Pool:
         return max(self._deadlines(caller), default=math.inf if caller is self._current else 0)
 
     def _end(self, caller: Caller) -> list[tuple[int, Any]]:
-        """End a process. Its overdue calls time out, and the others go back to their lanes."""
+        """End a process. The calls that are not to blame for that go back to their lanes."""
         self.callers.remove(caller)
         self._current = None if caller is self._current else self._current
-        is_broken = caller.has_died or not any(caller.open.values())
+        is_broken = caller.has_died or caller.is_stalled or not any(caller.open.values())
         results, again = caller.end(), []
         for number, started in caller.open.items():
-            if started is None and is_broken and number in self._suspects:
+            is_overdue = started is not None and started + self._calls.timeout_s < time.monotonic()
+            if number not in self._suspects and (is_broken or not is_overdue):
+                again.append(number)
+            elif started is None:
                 raise RuntimeError("A process for making requests could not begin one")
-            if started is not None and started + self._calls.timeout_s < time.monotonic():
-                error = TimeoutError()
-            elif started is not None and number in self._suspects:
-                error = RuntimeError("the client ended its process")
             else:
-                again.append(number)
-                continue
-            outcome = Outcome.since(started, None, error)
-            results.append((number, self._calls.record(self._calls.requests[number], outcome)))
+                error = TimeoutError() if is_overdue else RuntimeError("the client ended its process")
+                outcome = Outcome.since(started, None, error)
+                results.append((number, self._calls.record(self._calls.requests[number], outcome)))
         self._suspects.update(again if is_broken else ())
         self._release(again)
         return results

@@ -233,6 +233,15 @@ def test_a_call_that_resists_cancelling_or_holds_the_interpreter_is_ended():
         assert [type(outcome.error) for _, outcome in finished] == [TimeoutError] * 3
 
 
+def test_a_call_that_stalls_the_event_loop_fails_only_its_own_request():
+    async def ask(request):
+        await asyncio.sleep(0.3 * request["lane"])
+        time.sleep(0 if request["lane"] else 600)
+
+    finished = outcomes_of([{"lane": lane} for lane in range(3)], ask, in_flight=3, timeout_s=2.5)
+    assert {request["lane"]: bool(outcome.error) for request, outcome in finished} == {0: True, 1: False, 2: False}
+
+
 def test_a_client_that_ends_its_process_fails_only_its_own_request():
     def ask(request):
         time.sleep(0.1)
