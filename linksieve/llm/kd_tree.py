@@ -63,15 +63,15 @@ class Best:
 
     def offer(self, queries: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
         """Take in a matrix of scores, with a row for each of some queries and a column for each id."""
-        taken = self.would_take(queries[:, None], scores, ids)
+        row, column = np.nonzero(scores >= self._scores[queries, -1:].astype(scores.dtype))
+        scores, ids = scores[row, column].astype(np.int64), ids[column]
+        taken = self.would_take(queries[row], scores, ids)
         if self._excluded is not None:
-            taken &= ids != self._excluded[queries, None]
-        row, column = np.nonzero(taken)
-        if len(row):
+            taken &= ids != self._excluded[queries[row]]
+        if len(row := row[taken]):
             starts, counts = runs(row)
             changed, k = queries[row[starts]], self._scores.shape[1]
-            scores = np.append(self._scores[changed], scores[row, column])
-            ids = np.append(self._ids[changed], ids[column])
+            scores, ids = np.append(self._scores[changed], scores[taken]), np.append(self._ids[changed], ids[taken])
             order = np.lexsort((ids, -scores, np.append(np.repeat(row[starts], k), row)))
             kept = order[ranges(0, counts + k) < k].reshape(-1, k)
             self._scores[changed], self._ids[changed] = scores[kept], ids[kept]
@@ -135,7 +135,7 @@ class KdTree:
 
         def entries(askers: np.ndarray, node: int) -> np.ndarray:
             bounds = measure.bounds(queries[askers], self.lows[node].astype(kind), self.highs[node].astype(kind))
-            return np.stack((askers, np.full_like(askers, node), _as_scores(bounds)))
+            return np.stack((askers, np.full_like(askers, node), _saturated(bounds).astype(np.int64)))
 
         queues, taken = entries(np.arange(len(queries)), 0), 0
         while queues.size:
@@ -150,7 +150,7 @@ class KdTree:
                 elif len(askers):
                     leaf = slice(*self.leaf_edges[node - first_leaf :][:2])
                     scores = measure.scores(queries[askers], self.vectors[leaf].astype(kind))
-                    best.offer(askers, _as_scores(scores), self.ids[leaf])
+                    best.offer(askers, _saturated(scores), self.ids[leaf])
                     leaves_read += len(askers)
             queues = np.hstack(waiting)
         return leaves_read
@@ -173,6 +173,6 @@ def _exact_type(*matrices: np.ndarray) -> type:
     return object
 
 
-def _as_scores(values: np.ndarray) -> np.ndarray:
-    """Exact values as 64-bit integers; one that does not fit becomes the nearest that does."""
-    return (np.clip(values, NO_SCORE + 1, 2**63 - 1) if values.dtype == object else values).astype(np.int64)
+def _saturated(values: np.ndarray) -> np.ndarray:
+    """Values that do not fit into 64 bits become the nearest that do."""
+    return np.clip(values, NO_SCORE + 1, 2**63 - 1).astype(np.int64) if values.dtype == object else values
