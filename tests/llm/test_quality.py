@@ -77,8 +77,8 @@ def test_thresholds_come_from_the_documents_that_the_model_has_not_seen(spark):
 
 def test_odd_rows(spark, tmp_path):
     trusted = [None, "", "a b c", "a b c", "a b d"]
-    NgramModel.fit(table(spark, [(None, text) for text in trusted])).save(str(tmp_path))
-    model, plain = NgramModel.load(spark, str(tmp_path)), KneserNey(trusted, 3, 1)
+    NgramModel.fit(table(spark, [(None, text) for text in trusted]), min_count=2).save(str(tmp_path))
+    model, plain = NgramModel.load(spark, str(tmp_path)), KneserNey(trusted, 3, 2)
     documents = [(0, None, "en"), (1, " ", "xx"), (2, "a b c", "en"), (3, "a b c", "en"), (4, "c b a", "en")]
     documents += [(5, "c b a", None), (6, made_up_text(200_000, 0), None)]
     rows = table(spark, [*documents, documents[4], (None, "a", "en")], DOCUMENTS).withColumn("keep", F.lit("mine"))
