@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import pyarrow as pa
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from linksieve.operators.columns import quoted
+from linksieve.session import task_count
 
 # The word arrays of a batch take some thirty times its bytes, which at Spark's default of 64 MiB is too much.
 BATCH_BYTES = 4 * 1024 * 1024
@@ -22,6 +24,11 @@ def bound_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
 
 
+def in_full_tasks(rows: DataFrame, total_bytes: float) -> DataFrame:
+    """Join, without a shuffle, the partitions that a filter has thinned out. A Python task is costly to start."""
+    return rows.coalesce(task_count(rows.sparkSession, math.ceil(total_bytes), range(1, 4 * BATCH_BYTES)))
+
+
 def utf8(texts: pa.Array | pa.ChunkedArray) -> list[bytes]:
     """The bytes of each text; a null text has none."""
     return texts.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False).tolist()

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from linksieve.scratch import without_shuffle_files
 from linksieve.sources import files
 
-# Spark's default limit. A table of more shards has several in each bucket.
-_MAX_BUCKETS = 100_000
+# A bucket is read by one task, and takes several shards so that starting the task pays.
+_SHARDS_PER_BUCKET = 5
+_MIN_BUCKETS, _MAX_BUCKETS = 8, 100_000
 
 
 @dataclass(frozen=True)
@@ -46,9 +47,10 @@ class BucketedTable:
         """An external table, whose files stay when it is dropped."""
         name, (file_system, path) = f"bucketed_{uuid.uuid4().hex}", files.hadoop_path(self.spark, self.location)
         location = file_system.makeQualified(path).toString().replace("\\", "\\\\").replace("'", "\\'")
+        buckets = min(max(self.shards // _SHARDS_PER_BUCKET, _MIN_BUCKETS), _MAX_BUCKETS)
         self.spark.sql(
             f"CREATE TABLE {name} ({self.schema}) USING parquet OPTIONS (compression 'zstd')"
-            f" CLUSTERED BY (bucket) INTO {min(self.shards, _MAX_BUCKETS)} BUCKETS LOCATION '{location}'"
+            f" CLUSTERED BY (bucket) INTO {buckets} BUCKETS LOCATION '{location}'"
         )
         try:
             yield name

@@ -94,13 +94,15 @@ class NgramModel:
 
 def look_up(stored: pa.Table, keys: np.ndarray) -> np.ndarray:
     """The weight that some rows of :attr:`NgramModel.weights` have for each of the sorted keys, or 0."""
-    found = np.zeros(len(keys), np.int64)
+    firsts, repeats = runs(keys)
+    # No key is negative, so the last place matches nothing.
+    distinct, found = np.append(keys[firsts], -1), np.zeros(len(firsts), np.int64)
     for row in range(len(stored)):
         known, weights = _STORED.numbers(stored.slice(row, 1))
-        within = slice(np.searchsorted(keys, known[0]), np.searchsorted(keys, known[-1], side="right"))
-        places = np.searchsorted(known, keys[within])
-        found[within] += np.where(known[places] == keys[within], weights[places], 0)
-    return found
+        places = np.searchsorted(distinct[:-1], known)
+        asked = np.flatnonzero(distinct[places] == known)
+        found[places[asked]] += weights[asked]
+    return np.repeat(found, repeats)
 
 
 def discounts(ngrams_by_count: Mapping[int, int]) -> tuple[float, ...]:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linksieve.llm.arrays import bucket_of, mix
-from linksieve.llm.batches import map_batches, utf8
+from linksieve.llm.batches import in_full_tasks, map_batches, utf8
 from linksieve.llm.blocks import BLOCK_SCHEMA, Exchange
 from linksieve.llm.bucketed import BucketedTable
 from linksieve.llm.corpus import MAX_HOT_KEYS
@@ -118,8 +118,8 @@ class NgramCounts(ExitStack):
 
     def __init__(self, texts: DataFrame, order: int, min_count: int, passes: int) -> None:
         super().__init__()
-        self._texts, self._spark = texts.select("text"), texts.sparkSession
-        text_bytes = self._texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        self._texts, self._spark = in_full_tasks(texts.select("text"), text_bytes), texts.sparkSession
         shards = max(math.ceil(text_bytes / _SHARD_TEXT_BYTES), shuffle_partitions(self._spark))
         self.sharding = Sharding.plan(self._texts, order, min_count, shards)
         self._passes = max(min(math.ceil(text_bytes / _MIN_PASS_TEXT_BYTES), passes), 1)

@@ -16,17 +16,18 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linksieve.llm.arrays import bucket_of, mix
-from linksieve.llm.batches import map_batches, utf8
+from linksieve.llm.batches import in_full_tasks, map_batches, utf8
 from linksieve.llm.blocks import BLOCK_SCHEMA, Exchange
 from linksieve.llm.corpus import Corpus
 from linksieve.llm.kneser_ney import WEIGHT_UNIT, NgramModel, look_up
 from linksieve.llm.ngrams import Groups, key_shards, keys_by_length, ngram_words
 from linksieve.llm.words import SPLIT_AT_BLANKS, Words
 from linksieve.operators.joins import join_lookup
+from linksieve.operators.ranking import running_totals
 from linksieve.operators.sizing import fits_broadcast, text_bytes
 from linksieve.scratch import workspace
 
@@ -84,14 +85,17 @@ def perplexities(corpus: Corpus, model: NgramModel, resident_ngrams: int = 2**20
     after the other. That and ``resident_ngrams`` affect only cost.
     """
     passes = max(min(math.ceil(corpus.text_bytes / _MIN_PASS_TEXT_BYTES), passes), 1)
+    pass_bytes = corpus.text_bytes / passes
     with workspace(corpus.rows.sparkSession, "perplexities") as space:
-        if (shards := math.ceil(corpus.text_bytes / passes / _SHARD_TEXT_BYTES)) > model.weights.shards:
+        if (shards := math.ceil(pass_bytes / _SHARD_TEXT_BYTES)) > model.weights.shards:
             model = model.resharded(shards, f"{space.folder}/model")
         resident = _resident_part(corpus, model, resident_ngrams)
         part = F.pmod(F.xxhash64(F.lit("pass"), "doc_id"), F.lit(passes))
-        parts = [space.result(_sums(corpus.texts.where(part == number), model, resident)) for number in range(passes)]
+        texts = (in_full_tasks(corpus.texts.where(part == number), pass_bytes) for number in range(passes))
+        parts = [space.step(_sums(own, model, resident)) for own in texts]
+        sums = space.result(reduce(DataFrame.union, parts))
     perplexity = F.when(F.col("n_words") > 0, F.exp(-F.col("weight") * WEIGHT_UNIT / (F.col("n_words") + 1)))
-    return reduce(DataFrame.union, parts).select("doc_id", "n_words", perplexity.alias("perplexity"))
+    return sums.select("doc_id", "n_words", perplexity.alias("perplexity"))
 
 
 class _Resident(NamedTuple):
@@ -133,13 +137,13 @@ def _resident_part(corpus: Corpus, model: NgramModel, limit: int) -> Broadcast:
 
     hot = context.broadcast(np.sort(corpus.hot_keys(keys_of)[:limit]))
 
-    def fetch(blocks: pa.Array) -> Iterator[pa.RecordBatch]:
-        found = look_up(pa.table({"numbers": blocks}), hot.value)
-        yield pa.record_batch({"place": np.flatnonzero(found), "weight": found[found != 0]})
+    def fetch(stored: pa.Table) -> pa.Table:
+        found = look_up(stored, hot.value)
+        return pa.table({"place": np.flatnonzero(found), "weight": found[found != 0]})
 
-    found = map_batches(model.weights.read().select("numbers"), fetch, "place bigint, weight bigint").toArrow()
+    found = model.weights.read().groupBy("bucket").applyInArrow(fetch, "place bigint, weight bigint").toArrow()
     weights = np.zeros(len(hot.value) + 1, np.int64)
-    np.add.at(weights, found["place"].to_numpy(), found["weight"].to_numpy())
+    weights[found["place"].to_numpy()] = found["weight"].to_numpy()
     return context.broadcast(tuple(_Resident(order, model.token_weight, pd.Index(hot.value), weights)))
 
 
@@ -174,7 +178,6 @@ def _quantiles(scored: DataFrame, quantile: float) -> DataFrame:
     """Each ``language`` with its ``threshold``, read off a histogram whose size does not grow with the corpus."""
     steps = scored.groupBy("language", F.ceil(F.log("perplexity") / _QUANTILE_STEP))
     steps = steps.agg(F.count("*").alias("documents"), F.max("perplexity").alias("top"))
-    language = Window.partitionBy("language")
-    share = F.sum("documents").over(language.orderBy("top")) / F.sum("documents").over(language)
-    reached = steps.withColumn("share", share).where(F.col("share") >= quantile)
+    counted = running_totals(steps, ["language"], ["top"], ["documents"])
+    reached = counted.where(F.col("documents_so_far") / F.col("documents_in_all") >= quantile)
     return reached.groupBy("language").agg(F.min("top").alias("threshold"))
