@@ -23,7 +23,8 @@ class Limits:
     """``in_flight`` holds for each worker, and ``per_host`` for the whole cluster.
 
     A call that overruns ``timeout_s`` is stored as a timeout and ended. Results are committed about every
-    ``requests_per_task`` requests of a task, which bounds what a stop can lose.
+    ``requests_per_task`` requests of a task, which bounds what a stop can lose. Of requests that must run one after
+    another, a commit takes about ``requests_per_lane``, which bounds how long a large or hanging host can delay it.
     """
 
     in_flight: int = 100
@@ -31,6 +32,7 @@ class Limits:
     timeout_s: float = 10.0
     max_body_bytes: int = 5 * 1024 * 1024
     requests_per_task: int = 50_000
+    requests_per_lane: int = 1_000
 
 
 class HttpAnswer(NamedTuple):

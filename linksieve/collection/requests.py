@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 from linksieve.collection.caller import Calls, Outcome
 from linksieve.collection.clients import Limits
 from linksieve.collection.pool import ask_all
+from linksieve.operators.joins import counted_hot_keys, join_lookup
 from linksieve.scratch import workspace
 from linksieve.session import shuffle_partitions
 from linksieve.sources import files
@@ -75,10 +76,7 @@ def run_requests(requests: DataFrame, probe: Probe, logs: Tables, limits: Limits
     make_requests = partial(_make_requests, probe, limits, to_arrow_schema(recorded))
 
     with workspace(spark, "requests") as space:
-        requests = space.step(requests)
-        total = requests.count()
-        commits = math.ceil(total / (tasks * limits.requests_per_task))
-        requests = requests.withColumn("commit", F.pmod(F.xxhash64(F.lit("commit"), "target"), F.lit(commits or 1)))
+        requests, total, commits = _in_commits(space.step(requests), probe.dealt_by, tasks, limits)
         if commits > 1:
             requests = space.step(requests, partition_by="commit")
         last_id = commits and probe.id_column and read_log(logs, probe.table).agg(F.max(probe.id_column)).first()[0]
@@ -93,6 +91,25 @@ def run_requests(requests: DataFrame, probe: Probe, logs: Tables, limits: Limits
     return total
 
 
+def _in_commits(requests: DataFrame, dealt_by: str, tasks: int, limits: Limits) -> tuple[DataFrame, int, int]:
+    """The requests with their ``commit``, their number and the number of commits.
+
+    All lanes share the first commits, as many as the tasks need. A lane that is too long for those is spread over
+    more. So no task holds a large host's whole lane, and the other hosts are stored without waiting for its end.
+    """
+    sizes, size = requests.groupBy(dealt_by).count(), F.col("count")
+    total, longest = (value or 0 for value in sizes.agg(F.sum(size), F.max(size)).first())
+    shared = math.ceil(total / (tasks * limits.requests_per_task))
+    commits = max(shared, math.ceil(longest / limits.requests_per_lane))
+    own_commits = F.lit(shared or 1)
+    if commits > shared:
+        long_lanes = sizes.where(size > shared * limits.requests_per_lane)
+        requests = join_lookup(requests, long_lanes, [dealt_by], hot=counted_hot_keys(long_lanes, [dealt_by], size))
+        own_commits = F.coalesce(F.ceil(size / limits.requests_per_lane), own_commits)
+    commit = F.pmod(F.xxhash64(F.lit("commit"), "target"), own_commits)
+    return requests.withColumn("commit", commit).drop("count"), total, commits
+
+
 def _make_requests(
     probe: Probe, limits: Limits, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
