@@ -9,12 +9,14 @@ import pkgutil
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from contextlib import nullcontext
+from datetime import timedelta
 
 from pyspark.sql import SparkSession
 
 from linksieve.collection.clients import Limits
 from linksieve.collection.lookups import LookupClients, collect_domain_records
 from linksieve.collection.pages import collect_responses
+from linksieve.collection.revisits import Revisits
 from linksieve.errors import InputError
 from linksieve.models.evaluation import MODELS
 from linksieve.models.experiments import Holdout
@@ -83,6 +85,12 @@ def _threshold(text: str) -> tuple[str, float]:
     return model, float(value)
 
 
+def _hours(text: str) -> timedelta:
+    if not 0 <= float(text) < timedelta.max.days * 24:
+        raise argparse.ArgumentTypeError("give a number of hours, 0 or more")
+    return timedelta(hours=float(text))
+
+
 INPUT = _option("input", "a URL list; CSV if it ends in .csv, else Parquet")
 ONE_RECORD_PER_LINE = _option(
     "--one-record-per-line", "no CSV field holds a line break, so skip the check for one", action="store_true"
@@ -101,10 +109,13 @@ FEEDS = (
     _option("--secondary-columns", "its URL and label columns", nargs=2, default=["url", "type"]),
     LABEL_WORDS,
 )
-LIMITS = (
+COLLECTION = (
     _option("--in-flight", "requests at a time per worker", type=int, default=Limits.in_flight),
     _option("--per-host", "page requests at a time per host", type=int, default=Limits.per_host),
     _option("--timeout", "seconds to wait for an answer", type=float, default=Limits.timeout_s),
+    _option("--retry-after", "hours until a passing failure is asked again; doubles with each", type=_hours),
+    _option("--max-attempts", "the failures in a row that end the retries", type=int, default=Revisits.max_attempts),
+    _option("--refresh-after", "hours until any target is asked again", type=_hours),
 )
 THRESHOLDS = _option("--thresholds", "such as svm=0.6, in place of the job's own", nargs="+", type=_threshold)
 MODEL_INPUT = (
@@ -156,17 +167,21 @@ def _merge_feeds(spark: SparkSession, args: Namespace) -> None:
         cleaning.write_cleaned(kept_reports(store.read()), sources, _output(args))
 
 
-@_command("collect-pages", INPUT, _client("--http-client"), DATA, *LIMITS)
+@_command("collect-pages", INPUT, _client("--http-client"), DATA, *COLLECTION)
 def _collect_pages(spark: SparkSession, args: Namespace) -> None:
-    """Fetch the listed URLs that the data folder has no response for."""
-    collect_responses(scan_url_table(spark, args.input), args.http_client, DataFolder(spark, args.data), _limits(args))
+    """Fetch the listed URLs that the data folder has no response for, or that are due again."""
+    rows, data = scan_url_table(spark, args.input), DataFolder(spark, args.data)
+    collect_responses(rows, args.http_client, data, _limits(args), _revisits(args))
 
 
-@_command("collect-lookups", INPUT, *map(_client, ("--dns-client", "--whois-client", "--tls-client")), DATA, *LIMITS)
+@_command(
+    "collect-lookups", INPUT, *map(_client, ("--dns-client", "--whois-client", "--tls-client")), DATA, *COLLECTION
+)
 def _collect_lookups(spark: SparkSession, args: Namespace) -> None:
-    """Run the DNS, WHOIS and TLS lookups that the list needs and the data folder lacks."""
+    """Run the DNS, WHOIS and TLS lookups that the list needs and the data folder lacks, or that are due again."""
     data, clients = DataFolder(spark, args.data), LookupClients(args.dns_client, args.whois_client, args.tls_client)
-    collect_domain_records(scan_url_table(spark, args.input), data.suffixes, clients, data, _limits(args))
+    rows = scan_url_table(spark, args.input)
+    collect_domain_records(rows, data.suffixes, clients, data, _limits(args), _revisits(args))
 
 
 @_command("upsert-domains", DATA, STORE, _option("--run", "the number of the collection run", type=int, required=True))
@@ -355,6 +370,12 @@ def _limits(args: Namespace) -> Limits:
     return Limits(in_flight=args.in_flight, per_host=args.per_host, timeout_s=args.timeout)
 
 
+def _revisits(args: Namespace) -> Revisits | None:
+    if args.retry_after is None and args.refresh_after is None:
+        return None
+    return Revisits(args.retry_after, args.max_attempts, args.refresh_after)
+
+
 def _thresholds(args: Namespace) -> dict[str, float]:
     return dict(args.thresholds or ())
 

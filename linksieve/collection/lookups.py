@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from linksieve.collection.caller import Outcome
 from linksieve.collection.clients import DnsClient, Limits, TlsClient, WhoisClient, describe_failure
 from linksieve.collection.requests import Probe, read_log, run_requests
-from linksieve.collection.targets import pending_probes, tls_target
+from linksieve.collection.revisits import Revisits, targets_to_ask
+from linksieve.collection.targets import logs_by_kind, needed_targets, tls_target
 from linksieve.operators.columns import stacked
 from linksieve.operators.domain_records import DNS_QUESTIONS, dns_question
 from linksieve.operators.domains import SuffixList
@@ -31,14 +32,22 @@ class LookupClients:
 
 
 def collect_domain_records(
-    rows: DataFrame, suffixes: SuffixList, clients: LookupClients, logs: Tables, limits: Limits = Limits()
+    rows: DataFrame,
+    suffixes: SuffixList,
+    clients: LookupClients,
+    logs: Tables,
+    limits: Limits = Limits(),
+    revisits: Revisits | None = None,
 ) -> dict[str, int]:
-    """Look up every domain and host that the logs have no row for, and return the requests made per kind.
+    """Look up every domain and host that the logs lack or that ``revisits`` finds due; return the requests per kind.
 
     A domain gets one WHOIS lookup and all DNS questions however many of its URLs are listed. Each
-    question is a request of its own, so one that fails leaves the others untouched.
+    question is a request of its own, so one that fails leaves the others untouched. A domain that is
+    asked again gets all its questions again, because only its latest DNS lookup counts.
     """
-    pending = pending_probes(rows, stored_observations(logs), suffixes, ("dns", "whois", "tls"))
+    kinds = ("dns", "whois", "tls")
+    stored = logs_by_kind(stored_observations(logs), kinds)
+    pending = targets_to_ask(needed_targets(rows, suffixes, kinds), stored, revisits)
     pending = materialize(pending.select("kind", "target", F.xxhash64("target").alias("lane")))
     questions = stacked([F.lit(prefix), F.lit(rtype)] for prefix, rtype in DNS_QUESTIONS.values())
     dns_requests = (

@@ -10,23 +10,25 @@ from pyspark.sql import functions as F
 from linksieve.collection.caller import Outcome
 from linksieve.collection.clients import Answer, HttpAnswer, HttpClient, Limits, describe_failure
 from linksieve.collection.requests import Probe, read_log, run_requests
-from linksieve.collection.targets import request_url
-from linksieve.functions import text, urls
-from linksieve.operators.domains import with_netloc
+from linksieve.collection.revisits import Revisits, targets_to_ask
+from linksieve.collection.targets import with_requested_host
+from linksieve.functions import text
 from linksieve.sources.tables import Tables
 
 
-def collect_responses(rows: DataFrame, client: HttpClient, logs: Tables, limits: Limits = Limits()) -> int:
-    """Fetch each distinct, non-blank ``url`` that the log has no row for, and return how many that was.
+def collect_responses(
+    rows: DataFrame, client: HttpClient, logs: Tables, limits: Limits = Limits(), revisits: Revisits | None = None
+) -> int:
+    """Fetch each distinct, non-blank ``url`` that the log lacks or that ``revisits`` finds due, and return how many.
 
     A host's URLs are dealt into ``limits.per_host`` lanes with one request in flight each. That holds
     the limit across the whole cluster and still spreads a large host over as many tasks.
     """
     url = F.col("url")
-    fetched = read_log(logs, "http_responses").select(url).distinct()
-    pending = rows.where(~text.is_blank(url)).select(url).distinct().join(fetched, "url", "left_anti")
-    located = with_netloc(pending.withColumn("request_url", request_url(url)), F.col("request_url"), "netloc")
-    lane = F.xxhash64(urls.hostname(F.col("netloc")), F.pmod(F.xxhash64(url), F.lit(limits.per_host)))
+    needed = rows.where(~text.is_blank(url)).select(F.lit("http").alias("kind"), url.alias("target")).distinct()
+    pending = targets_to_ask(needed, {"http": read_log(logs, "http_responses")}, revisits)
+    located = with_requested_host(pending.select(F.col("target").alias("url")))
+    lane = F.xxhash64("host", F.pmod(F.xxhash64(url), F.lit(limits.per_host)))
     requests = located.select(url.alias("target"), "request_url", lane.alias("lane"))
 
     def ask(request: dict) -> Answer[HttpAnswer]:

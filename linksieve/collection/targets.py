@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -9,10 +10,11 @@ from pyspark.sql import functions as F
 
 from linksieve.functions import text, urls
 from linksieve.operators.columns import stacked
-from linksieve.operators.domains import SuffixList, route_probes
+from linksieve.operators.domains import SuffixList, route_probes, with_netloc
 from linksieve.operators.network import Observations
 
 KINDS = ("http", "dns", "whois", "tls")
+TARGET_KEYS = ("kind", "target")
 
 
 def request_url(url: Column) -> Column:
@@ -20,6 +22,12 @@ def request_url(url: Column) -> Column:
     return urls.default_scheme(text.strip(url))
 
 
+def with_requested_host(rows: DataFrame) -> DataFrame:
+    """Add each ``url``'s ``request_url`` and its ``host``, which is null if the address is unparsable."""
+    located = with_netloc(rows.withColumn("request_url", request_url(F.col("url"))), F.col("request_url"), "host")
+    return located.withColumn("host", urls.hostname(F.col("host")))
+
+
 def needed_targets(rows: DataFrame, suffixes: SuffixList, kinds: tuple[str, ...] = KINDS) -> DataFrame:
     """Per ``kind`` and ``target``, the number of ``waiting_rows`` of the list that need it.
 
@@ -46,15 +54,26 @@ def pending_probes(
     rows: DataFrame, logs: Observations, suffixes: SuffixList, kinds: tuple[str, ...] = KINDS
 ) -> DataFrame:
     """The :func:`needed_targets` for which their log has no row, not even a failed or empty one."""
-    observed = {
-        "http": logs.http_responses.select("url"),
-        "dns": logs.dns_records.select(F.lower("domain")),
-        "whois": logs.whois_records.select(F.lower("domain")),
-        "tls": logs.tls_handshakes.select(tls_target(F.lower("host"), F.col("port"))),
-    }
-    seen = reduce(DataFrame.union, (observed[kind].select(F.lit(kind), "*") for kind in kinds))
-    keys = ["kind", "target"]
-    return needed_targets(rows, suffixes, kinds).join(seen.toDF(*keys).distinct(), keys, "left_anti")
+    return unobserved(needed_targets(rows, suffixes, kinds), logs_by_kind(logs, kinds))
+
+
+def unobserved(needed: DataFrame, logs: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows whose ``target`` is not in the log of their ``kind``."""
+    seen = reduce(DataFrame.union, (log.select(F.lit(kind), logged_target(kind)) for kind, log in logs.items()))
+    return needed.join(seen.toDF(*TARGET_KEYS).distinct(), list(TARGET_KEYS), "left_anti")
+
+
+def logs_by_kind(logs: Observations, kinds: tuple[str, ...] = KINDS) -> dict[str, DataFrame]:
+    """The log that holds each kind of request."""
+    every = dict(http=logs.http_responses, dns=logs.dns_records, whois=logs.whois_records, tls=logs.tls_handshakes)
+    return {kind: every[kind] for kind in kinds}
+
+
+def logged_target(kind: str) -> Column:
+    """The target of a row in the log of a kind, spelled as :func:`needed_targets` does."""
+    if kind == "tls":
+        return tls_target(F.lower("host"), F.col("port"))
+    return F.col("url") if kind == "http" else F.lower("domain")
 
 
 def tls_target(host: Column, port: Column) -> Column:

@@ -12,7 +12,7 @@ import threading
 import time
 from collections import Counter
 from contextlib import suppress
-from datetime import datetime
+from datetime import UTC, datetime, timedelta
 from itertools import count, pairwise
 from pathlib import Path
 
@@ -20,10 +20,14 @@ import pytest
 
 from linksieve.collection.caller import Calls
 from linksieve.collection.clients import Certificate, HttpAnswer, Limits, Registration, RequestFailed
+from linksieve.collection.load import host_load
 from linksieve.collection.lookups import LookupClients, collect_domain_records, lookup_outcomes, stored_observations
 from linksieve.collection.pages import collect_responses
 from linksieve.collection.pool import ask_all
+from linksieve.collection.revisits import Revisits
+from linksieve.operators.domain_records import dns_features
 from linksieve.operators.network import network_features
+from linksieve.operators.status import classify_status
 from linksieve.sources.tables import Tables
 from tests.helpers import physical_plan, rows_of
 
@@ -121,6 +125,61 @@ def test_the_limit_per_host_holds_across_tasks(spark, logs, journal):
     collect_responses(url_list(spark, [f"one.test/{number}" for number in range(90)]), client, logs, Limits(per_host=3))
     changes = [int(line) for line in noted()]
     assert max(sum(changes[:end]) for end in range(len(changes))) in (1, 2, 3) and len(changes) == 180
+    [load] = rows_of(host_load(logs.read("http_responses")))
+    assert (load["host"], load["fetches"]) == ("one.test", 90) and 1 <= load["peak_open"] <= 3
+
+
+def test_a_large_host_takes_further_commits_and_the_others_do_not_wait(spark, logs, journal):
+    note, noted = journal
+
+    def client(url, timeout_s, max_body_bytes):
+        note(url)
+        return HttpAnswer(200)
+
+    large, small = [f"http://large.test/{n}" for n in range(400)], [f"http://site{n}.test/" for n in range(50)]
+    limits = Limits(per_host=1, requests_per_lane=100)
+    assert collect_responses(url_list(spark, large + small), client, logs, limits) == 450
+    assert sorted(noted()) == sorted(large + small) and set(small) <= set(noted()[:190])
+    stored = logs.read("http_responses")
+    per_file = stored.where("url LIKE '%large%'").groupBy("_metadata.file_path").count()
+    assert [60 < row["count"] < 140 for row in per_file.collect()] == [True] * 4
+    assert stored.select("fetch_id").distinct().count() == 450
+
+
+def test_passing_failures_are_retried_until_they_settle_or_run_out(spark, built, logs, journal):
+    note, noted = journal
+
+    def client(url, timeout_s, max_body_bytes):
+        name = url.removeprefix("http://")
+        note(name)
+        if name == "dead" or (name == "flaky" and noted().count(name) == 1):
+            raise TimeoutError
+        return HttpAnswer({"gone": 404, "busy": 503}.get(name, 200))
+
+    rows, at_once = url_list(spark, ["fine", "gone", "busy", "flaky", "dead"]), Revisits(timedelta(0), max_attempts=3)
+    next_week = Revisits(None, refresh_after=timedelta(days=6), as_of=datetime.now(UTC) + timedelta(days=7))
+    runs = [at_once, Revisits(), at_once, at_once, at_once, next_week]
+    assert [collect_responses(rows, client, logs, revisits=revisits) for revisits in runs] == [5, 0, 3, 2, 0, 5]
+    assert Counter(noted()) == {"fine": 2, "gone": 2, "flaky": 3, "busy": 4, "dead": 4}
+    active = classify_status(logs.read("http_responses"), built.suffixes).where("is_active = 1")
+    assert dict(active.select("url", "http_status").collect()) == {"fine": 200, "flaky": 200, "gone": 404, "busy": 503}
+
+
+def test_a_domain_with_a_failed_question_is_asked_all_questions_again(spark, built, logs, journal):
+    note, noted = journal
+
+    def dns(qname, rtype, timeout_s):
+        note(question := f"{rtype} {qname}")
+        if question == "MX flaky.test" and noted().count(question) == 1:
+            raise TimeoutError
+        return ["answer"]
+
+    rows = url_list(spark, ["flaky.test", "fine.test"])
+    clients = LookupClients(dns, lambda *_: Registration([], []), lambda *_: Certificate(None, None, None))
+    made = [collect_domain_records(rows, built.suffixes, clients, logs, revisits=Revisits(timedelta(0))) for _ in "12"]
+    assert made == [{"dns": 14, "whois": 2, "tls": 0}, {"dns": 7, "whois": 0, "tls": 0}]
+    features = dns_features(stored_observations(logs).dns_records)
+    assert [(row.dns_a_count, row.dns_mx_count) for row in features.collect()] == [(1, 1)] * 2
 
 
 def outcomes_of(requests, ask, in_flight, timeout_s=10):

@@ -5,6 +5,8 @@ import pytest
 from linksieve.queries import (
     cleaning,
     cleaning_sql,
+    collection,
+    collection_sql,
     enrichment,
     enrichment_sql,
     observations,
@@ -29,6 +31,7 @@ CASES = {
     observations.dns_features: observations_sql.DNS_FEATURES,
     observations.whois_features: observations_sql.WHOIS_FEATURES,
     enrichment.upsert_domain_features: enrichment_sql.UPSERT_DOMAIN_FEATURES,
+    collection.probe_history: collection_sql.PROBE_HISTORY,
     scores.soft_vote: scores_sql.SOFT_VOTE,
     scores.classification_metrics: scores_sql.CLASSIFICATION_METRICS,
     scores.roc_auc: scores_sql.ROC_AUC,
