@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linksieve.operators.columns import constant_array, quoted, select_columns
-from linksieve.operators.joins import join_lookup
+from linksieve.operators.joins import hot_keys, join_lookup
 from linksieve.operators.sizing import fits_broadcast, text_bytes
 from linksieve.scratch import materialize, store
 
@@ -59,6 +59,24 @@ def running_totals(rows: DataFrame, by: Sequence[str], order: Sequence[str], amo
     return ranges.join(per_part.withColumns(offsets).drop(*amounts), part).withColumns(totals).drop("_range")
 
 
+def number_in_groups(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], name: str, hot: Sequence[int] | None = None
+) -> DataFrame:
+    """Add each row's number from 1 within its group. No ``by`` column may be null.
+
+    The ``hot`` groups are numbered in ranges by many tasks, and each other group by one. They are a result of
+    :func:`hot_keys`, measured here if not given, and affect only the balance.
+    """
+    hot = hot_keys(rows, by) if hot is None else hot
+    number = F.row_number().over(Window.partitionBy(*by).orderBy(*order)).cast("bigint")
+    if not hot:
+        return rows.withColumn(name, number)
+    is_hot = F.xxhash64(*by).isin(list(hot))
+    counted = running_totals(rows.where(is_hot).withColumn("_row", F.lit(1)), by, order, ["_row"])
+    in_ranges = select_columns(counted.withColumn(name, F.col("_row_so_far")), [*rows.columns, name])
+    return rows.where(~is_hot).withColumn(name, number).union(in_ranges)
+
+
 def number_in_file_order(scan: DataFrame, columns: Sequence[Column], name: str) -> DataFrame:
     """Each scanned row's number from 1, by file name and place in the file, followed by the given columns.
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linksieve.operators import estimates, joins, redirect_graph, sizing, watchlists
-from linksieve.operators.ranking import number_rows
+from linksieve.operators.ranking import number_in_groups, number_rows
 from linksieve.queries import cleaning, cleaning_sql, enrichment, lexical
 from linksieve.scratch import SHARED_FOLDER_SETTING, materialize, new_folder, workspace
 from linksieve.sources import files
@@ -141,3 +141,11 @@ def test_scratch_space_follows_the_session_setting(spark, tmp_path):
     session.conf.set(SHARED_FOLDER_SETTING, str(tmp_path))
     assert new_folder(session, "test").startswith(str(tmp_path))
     assert materialize(session.range(3)).count() == 3
+
+
+def test_a_hot_group_is_numbered_in_ranges(spark, as_if_large):
+    rows = spark.range(900).selectExpr("if(id % 3 = 0, -1, id div 6) AS owner", "-id AS value")
+    numbered = number_in_groups(rows, ["owner"], ["value"], "place")
+    assert numbered.columns == ["owner", "value", "place"] and "_range" in physical_plan(numbered)
+    assert_rows(numbered, rows_of(number_in_groups(rows, ["owner"], ["value"], "place", hot=())))
+    assert [row.place for row in numbered.where("owner = -1").orderBy("value").collect()] == list(range(1, 301))
