@@ -6,6 +6,9 @@ built into an adaptive radix tree in its own task, however many conversations sh
 
 Because the runs are sorted, a node reaches beyond its run only if it is a prefix of the key just before or just after
 it. A task sees those two keys and gives such a node its own part of each count, and the parts are then added up.
+
+A long conversation is cut into segments, which bounds a run. The later segments form trees of their own. Their totals
+are handed up to the segments above, and they are then hung below the nodes at which those end.
 """
 
 from __future__ import annotations
@@ -17,22 +20,23 @@ from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from linksieve.llm import radix_tree
+from linksieve.llm.turn_keys import HASH_BYTES, SEGMENT, TURN_BYTES, chained, cut_into_segments
+from linksieve.operators.joins import join_lookup
 from linksieve.operators.ranking import number_rows
-from linksieve.scratch import workspace
+from linksieve.scratch import Workspace, workspace
 
-# A turn id is 12 bytes of the SHA-256 of its role and text, followed by its number of tokens.
-_HASH_BYTES, TURN_BYTES = 12, 16
 _NODE_ID_BYTES = 16
 
-_COUNTS = ("n_convs", "n_ends", "n_children", "n_leaves", "saved_tokens")
+_FROM_BELOW = ("n_children", "n_leaves", "saved_tokens")
+_COUNTS = ("n_convs", "n_ends", *_FROM_BELOW)
 _NODE_COLUMNS = ("node_id", "parent_id", "depth", "conv_id", "parent_conv_id", "tokens", *_COUNTS)
 _PART_SCHEMA = pa.schema(
-    {"run": pa.int64(), "is_shared": pa.bool_()}
+    {"run": pa.int64(), "is_shared": pa.bool_(), "above": pa.int64()}
     | dict.fromkeys(_NODE_COLUMNS, pa.int64())
     | dict.fromkeys(("node_id", "parent_id"), pa.binary())
 )
@@ -62,23 +66,31 @@ class PrefixTrie:
         conversations: DataFrame | None = None,
         tokens: Column | None = None,
         run_length: int = 4096,
+        segment_turns: int = 128,
     ) -> PrefixTrie:
         """The trie of a table of ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored.
 
         ``conversations`` may name further ``conv_id`` values, which end at the root if they have no turn. ``tokens``
-        must follow from role and text, and by default counts the text's UTF-8 bytes. ``run_length`` affects only cost.
+        must follow from role and text, and by default counts the text's UTF-8 bytes. A task holds ``run_length``
+        segments of at most ``segment_turns`` turns, however long a conversation is. No count depends on either.
 
         Each row is a turn, also a repeated one. Turns are ordered by ``turn``, nulls first, and ties by their id.
         A null role or text is empty, null tokens are 0, and rows without a ``conv_id`` are left out. A text of any
-        length costs 16 bytes, and a task holds one run of conversations. The root has no parent, and without any
-        conversation there is no root either.
+        length costs 16 bytes. The root has no parent, and without any conversation there is no root either.
         """
+        if min(run_length, segment_turns) < 1:
+            raise ValueError("run_length and segment_turns must be at least 1")
+        tokens = F.octet_length("text") if tokens is None else tokens
         with workspace(turns.sparkSession, "prefix-trie") as space:
-            keyed = space.step(_keys(turns, conversations, F.octet_length("text") if tokens is None else tokens))
-            distinct = keyed.groupBy("key").agg(F.count("*").alias("n_ends"), F.min("conv_id").alias("conv_id"))
-            parts = space.step(_node_parts(number_rows(space.step(distinct), ["key"], "place"), run_length))
-            last_node = F.unhex(F.substring(F.sha2("key", 256), 1, 2 * _NODE_ID_BYTES)).alias("node_id")
-            return cls(space.result(_added_up(parts)), space.result(keyed.select("conv_id", last_node)))
+            segments = cut_into_segments(turns, conversations, tokens, segment_turns, space)
+            if segments.where("above > 0").isEmpty():
+                segments = segments.withColumn("continues", F.lit(False))
+                nodes = _nodes(segments, run_length, space)
+            else:
+                segments = space.step(chained(segments))
+                nodes = _grafted_nodes(segments, run_length, segment_turns, space)
+            ends = segments.where("NOT continues").select("conv_id", _last_node_id().alias("node_id"))
+            return cls(space.result(nodes.select(*_NODE_COLUMNS)), space.result(ends))
 
     def end_digests(self) -> DataFrame:
         """Per ``node_id`` at which conversations end, the ``ends_sha256`` of their ids: ascending and comma-joined.
@@ -102,6 +114,7 @@ class _Part:
     is_owned: bool
     goes_on: bool
     conv_id: int | None = None
+    above: int = 0
     n_convs: int = 0
     n_ends: int = 0
     n_children: int = 0
@@ -128,24 +141,51 @@ class _Part:
         self.saved_tokens += (self.n_convs - self.is_owned) * self.tokens
         if parent := self.parent:
             parent.conv_id = self.conv_id if parent.conv_id is None else min(parent.conv_id, self.conv_id)
+            parent.above = self.above
             parent.n_convs += self.n_convs
             parent.n_children += self.is_owned
             parent.n_leaves += self.n_leaves
             parent.saved_tokens += self.saved_tokens
 
 
-def _keys(turns: DataFrame, conversations: DataFrame | None, tokens: Column) -> DataFrame:
-    """Each ``conv_id`` with its ``key``."""
-    role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
-    content = F.sha2(F.concat_ws(":", F.octet_length(role), role, text), 256)
-    size = F.lpad(F.hex(F.coalesce(tokens.cast("bigint"), F.lit(0))), 2 * (TURN_BYTES - _HASH_BYTES), "0")
-    turn_id = F.unhex(F.concat(F.substring(content, 1, 2 * _HASH_BYTES), size)).alias("id")
-    conv_id = F.col("conv_id").cast("bigint")
-    rows = turns.select(conv_id, F.struct("turn", turn_id).alias("turn"))
-    if conversations is not None:
-        rows = rows.unionByName(conversations.select(conv_id), allowMissingColumns=True)
-    key = F.unhex(F.array_join(F.transform(F.sort_array(F.collect_list("turn")), lambda turn: F.hex(turn.id)), ""))
-    return rows.where(F.col("conv_id").isNotNull()).groupBy("conv_id").agg(key.alias("key"))
+def _nodes(segments: DataFrame, run_length: int, space: Workspace) -> DataFrame:
+    """The trie of some segments' keys. A segment may bring counts from below, which go to its last node."""
+    from_below = (F.sum(name if name in segments.columns else F.lit(0)).alias(name) for name in _FROM_BELOW)
+    members = F.count_if("continues").alias("n_convs"), F.count_if(~F.col("continues")).alias("n_ends")
+    distinct = segments.groupBy("key", "above").agg(F.min("conv_id").alias("conv_id"), *members, *from_below)
+    return _added_up(space.step(_node_parts(number_rows(space.step(distinct), ["key"], "place"), run_length)))
+
+
+def _grafted_nodes(segments: DataFrame, run_length: int, segment_turns: int, space: Workspace) -> DataFrame:
+    """The whole trie of chained segments, in a number of steps that does not grow with its depth.
+
+    The top of a later tree is credited to its least member. That conversation passes through every node above the
+    top, so each of those gets the tree's totals exactly once.
+    """
+    is_later = F.col("above") > 0
+    is_top = is_later & (F.col("depth") == 1)
+    totals = _nodes(segments.where(is_later), run_length, space).where(is_top)
+    credited = segments.select(*SEGMENT).join(totals.select(*SEGMENT, "n_leaves", "saved_tokens"), SEGMENT, "left")
+    upwards = Window.partitionBy("conv_id").orderBy(F.desc("above"))
+    deeper = upwards.rowsBetween(Window.unboundedPreceding, -1)
+    from_below = credited.select(
+        *SEGMENT,
+        F.lag("n_leaves").over(upwards).isNotNull().cast("bigint").alias("n_children"),
+        *(F.coalesce(F.sum(name).over(deeper), F.lit(0)).alias(name) for name in ("n_leaves", "saved_tokens")),
+    )
+    weighted = space.step(segments.join(from_below, SEGMENT))
+    first, later = (_nodes(weighted.where(side), run_length, space) for side in (~is_later, is_later))
+    nodes = space.step(first.union(later.where("depth > 0")))
+
+    parent_ids = segments.select("conv_id", F.col("above") + segment_turns, _last_node_id()).toDF(*SEGMENT, "parent_id")
+    parents = nodes.where(F.col("depth") == segment_turns).select("node_id", "conv_id")
+    tops = nodes.where(is_top).drop("parent_id", "parent_conv_id").join(parent_ids, SEGMENT)
+    hung = join_lookup(tops, parents.toDF("parent_id", "parent_conv_id"), ["parent_id"])
+    return nodes.where(~is_top).unionByName(hung).withColumn("depth", F.col("above") + F.col("depth"))
+
+
+def _last_node_id() -> Column:
+    return F.unhex(F.substring(F.sha2("key", 256), 1, 2 * _NODE_ID_BYTES))
 
 
 def _node_parts(numbered: DataFrame, run_length: int) -> DataFrame:
@@ -169,7 +209,7 @@ def _run_parts(keys: list[dict], before: bytes | None, after: bytes | None) -> l
     """Build the radix tree of a sorted run, and read a node off it wherever the depth is a whole number of turns."""
     root = radix_tree.Node(b"")
     for row in keys:
-        radix_tree.insert(root, row["key"], (row["n_ends"], row["conv_id"]))
+        radix_tree.insert(root, row["key"], row)
     # The bytes along the tree's left and right edge that the neighbouring keys have too.
     left = -1 if before is None else radix_tree.common_length(before, keys[0]["key"])
     right = -1 if after is None else radix_tree.common_length(after, keys[-1]["key"])
@@ -182,11 +222,12 @@ def _run_parts(keys: list[dict], before: bytes | None, after: bytes | None) -> l
         for end in range(TURN_BYTES, len(path) + 1, TURN_BYTES):
             turn_id, depth = path[end - TURN_BYTES : end], part.depth + 1
             prefix_hash.update(turn_id)
-            node_id, tokens = prefix_hash.digest()[:_NODE_ID_BYTES], int.from_bytes(turn_id[_HASH_BYTES:], "big")
+            node_id, tokens = prefix_hash.digest()[:_NODE_ID_BYTES], int.from_bytes(turn_id[HASH_BYTES:], "big")
             part = _Part(part, node_id, depth, tokens, depth * TURN_BYTES > left, depth * TURN_BYTES <= right)
             parts.append(part)
         if node.value:
-            part.n_ends, part.conv_id = node.value
+            for name in (*SEGMENT, *_COUNTS):
+                setattr(part, name, node.value[name])
         children, begun = node.below(), path[len(path) - len(path) % TURN_BYTES :]
         for child in children:
             edges = left if child is children[0] else -1, right if child is children[-1] else -1
@@ -203,13 +244,14 @@ def _added_up(parts: DataFrame) -> DataFrame:
     """
     sums = (F.sum(name).alias(name) for name in _COUNTS)
     extent = F.min("conv_id").alias("conv_id"), F.min("run").alias("run"), F.max("run").alias("last_run")
-    shared = parts.where("is_shared").groupBy("node_id", "parent_id", "depth", "tokens").agg(*extent, *sums)
+    per_node = parts.where("is_shared").groupBy("node_id", "parent_id", "depth", "tokens")
+    shared = per_node.agg(F.max("above").alias("above"), *extent, *sums)
     parents = shared.select("node_id", F.explode(F.sequence("run", "last_run")), "conv_id")
 
     whole, is_open = parts.where("NOT is_shared"), F.expr("depth > 0 AND parent_conv_id IS NULL")
     children = whole.where(is_open).drop("is_shared", "parent_conv_id").unionByName(shared.drop("last_run"))
     completed = children.join(parents.toDF("parent_id", "run", "parent_conv_id"), ["parent_id", "run"], "left")
-    return whole.where(~is_open).select(*_NODE_COLUMNS).union(completed.select(*_NODE_COLUMNS))
+    return whole.where(~is_open).select("above", *_NODE_COLUMNS).union(completed.select("above", *_NODE_COLUMNS))
 
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
