@@ -51,27 +51,30 @@ class Calls(NamedTuple):
 
 
 class Caller:
-    """A task's handle on one child process. The process is forked, so it is told only the numbers of its requests.
-
-    ``open`` has, for each number that is not yet answered, when its call began, or None if it has not.
-    """
+    """A task's handle on one child process. The process is forked, so it is told only the numbers of its requests."""
 
     def __init__(self, calls: Calls) -> None:
         (orders, self._orders), (self._reports, reports) = os.pipe(), os.pipe()
-        # In memory that both processes share: when the child's event loop last ran.
-        self._pulse = memoryview(mmap.mmap(-1, 8)).cast("d")
+        # When the child's event loop last ran and when each call began. In the pipe these would wait behind answers.
+        self._pulse, self._started = _shared_times(1), _shared_times(len(calls.requests))
         self._process = multiprocessing.get_context("fork").Process(target=self._serve, args=(calls, orders, reports))
         self._process.start()
         os.close(orders)
         os.close(reports)
         self._unread = bytearray()
-        self.open: dict[int, float | None] = {}
-        self.last_ordered, self.has_died = time.monotonic(), False
+        self._unanswered: set[int] = set()
+        self.last_ordered = self.last_heard = time.monotonic()
+        self.has_died = False
 
     def fileno(self) -> int:
         """What to wait on for the process's next report."""
         return self._reports
 
+    @property
+    def open(self) -> dict[int, float | None]:
+        """For each number that is not yet answered, when its call began, or None if it has not."""
+        return {number: self._started[number] or None for number in self._unanswered}
+
     @property
     def is_stalled(self) -> bool:
         """Whether a call keeps the others from running, by holding the interpreter or blocking the event loop."""
@@ -79,24 +82,23 @@ class Caller:
 
     def order(self, number: int) -> None:
         """Have a request made."""
-        self.open[number], self.last_ordered = None, time.monotonic()
+        self._unanswered.add(number)
+        self.last_ordered = time.monotonic()
         with suppress(BrokenPipeError):
             os.write(self._orders, number.to_bytes(_NUMBER_BYTES))
 
     def results(self) -> Iterator[tuple[int, Any]]:
         """Read what has arrived, and give the number and result of each call that it completes."""
         self._unread += (arrived := os.read(self._reports, _READ_BYTES))
-        self.has_died = not arrived
+        self.last_heard, self.has_died = time.monotonic(), not arrived
         while len(self._unread) >= _NUMBER_BYTES:
             end = _NUMBER_BYTES + int.from_bytes(self._unread[:_NUMBER_BYTES])
             if len(self._unread) < end:
                 break
-            number, started, *result = cloudpickle.loads(self._unread[_NUMBER_BYTES:end])
+            number, result = cloudpickle.loads(self._unread[_NUMBER_BYTES:end])
             del self._unread[:end]
-            self.open[number] = started
-            if result:
-                del self.open[number]
-                yield number, result[0]
+            self._unanswered.remove(number)
+            yield number, result
 
     def end(self) -> list[tuple[int, Any]]:
         """End the process and all its calls, wait until it is gone, and give the results that it had still sent."""
@@ -122,21 +124,21 @@ class Caller:
             self._pulse[0] = time.monotonic()
             loop.call_later(_PULSE_S, pulse)
 
-        def report(*content: Any) -> None:
-            message = cloudpickle.dumps(content)
+        def report(number: int, result: Any) -> None:
+            message = cloudpickle.dumps((number, result))
             with sending:
                 sent.write(len(message).to_bytes(_NUMBER_BYTES) + message)
                 sent.flush()
 
         def call(number: int) -> None:
-            report(number, started := time.monotonic())
+            self._started[number] = started = time.monotonic()
             request = calls.requests[number]
             outcome = _outcome(calls, request, started, loop)
             try:
-                report(number, started, calls.record(request, outcome))
+                report(number, calls.record(request, outcome))
             except Exception as error:
                 failure = outcome._replace(answer=None, error=ValueError(f"unusable answer: {error!a}"))
-                report(number, started, calls.record(request, failure))
+                report(number, calls.record(request, failure))
 
         pulse()
         threading.Thread(target=loop.run_forever, daemon=True).start()
@@ -148,6 +150,11 @@ class Caller:
         os._exit(0)
 
 
+def _shared_times(count: int) -> memoryview:
+    """Zeros in memory that a forked process shares with its parent."""
+    return memoryview(mmap.mmap(-1, 8 * count)).cast("d")
+
+
 def _outcome(calls: Calls, request: dict, started: float, loop: asyncio.AbstractEventLoop) -> Outcome:
     """Make one call. Whatever comes after the timeout counts as none."""
     try:

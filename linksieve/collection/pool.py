@@ -14,6 +14,7 @@ from linksieve.collection.caller import Caller, Calls, Outcome
 # How long after its deadline a call may still report by itself, and how long a process may take to begin one.
 _GRACE_S = 0.25
 _START_S = 30.0
+_POLL_S = 0.05
 
 
 def ask_all(calls: Calls, in_flight: int) -> Iterator[tuple[dict, Any]]:
@@ -65,9 +66,8 @@ class _Pool:
         return bool(self._busy)
 
     def finished(self) -> list[tuple[dict, Any]]:
-        """Wait for a report or a deadline, and give the requests that are then over."""
-        results, next_deadline = [], min(map(self._last_deadline, self.callers))
-        reporting = wait(self.callers, min(max(next_deadline - time.monotonic(), _GRACE_S / 5), _START_S))
+        """Wait a moment for reports, and give the requests that are then over."""
+        results, reporting = [], wait(self.callers, _POLL_S)
         for caller in list(self.callers):
             if caller in reporting:
                 results += caller.results()
@@ -87,8 +87,10 @@ class _Pool:
         return begun or [caller.last_ordered + _START_S] * bool(caller.open)
 
     def _last_deadline(self, caller: Caller) -> float:
-        """When a process is of no more use."""
-        return max(self._deadlines(caller), default=math.inf if caller is self._current else 0)
+        """When a process is of no more use. One that has just reported may have more answers waiting to be read."""
+        if deadlines := self._deadlines(caller):
+            return max(*deadlines, caller.last_heard + _GRACE_S)
+        return math.inf if caller is self._current else 0
 
     def _end(self, caller: Caller) -> list[tuple[int, Any]]:
         """End a process. The calls that are not to blame for that go back to their lanes."""

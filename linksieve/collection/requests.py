@@ -4,12 +4,11 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import closing
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
-from itertools import islice
 from typing import Any
 
 import pyarrow as pa
@@ -32,6 +31,9 @@ log = logging.getLogger(__name__)
 
 _FAILURE_COLUMNS = "error_kind string, error_detail string"
 _IDS_PER_TASK = 2**33
+_BATCH_REQUESTS, _BATCH_CHARACTERS = 256, 8 * 1024 * 1024
+
+Finished = tuple[dict, list[dict]]
 
 
 @dataclass(frozen=True)
@@ -121,12 +123,25 @@ def _make_requests(
 
     observed_at = {}
     with closing(ask_all(Calls(requests, probe.ask, record, limits.timeout_s), limits.in_flight)) as results:
-        while finished := list(islice(results, limits.in_flight)):
+        for finished in _in_batches(results):
             yield _as_batch(probe, finished, observed_at, schema)
 
 
+def _in_batches(results: Iterable[Finished]) -> Iterator[list[Finished]]:
+    """Requests with their rows, in lists that end early if the rows hold much text."""
+    waiting, characters = [], 0
+    for request, rows in results:
+        waiting.append((request, rows))
+        characters += sum(len(value) for row in rows for value in row.values() if isinstance(value, str))
+        if len(waiting) == _BATCH_REQUESTS or characters >= _BATCH_CHARACTERS:
+            yield waiting
+            waiting, characters = [], 0
+    if waiting:
+        yield waiting
+
+
 def _as_batch(
-    probe: Probe, finished: list[tuple[dict, list[dict]]], observed_at: dict[str, datetime], schema: pa.Schema
+    probe: Probe, finished: list[Finished], observed_at: dict[str, datetime], schema: pa.Schema
 ) -> pa.RecordBatch:
     """The rows of some requests. An answer that does not fit the log is a failure of that request only."""
     stamped = [

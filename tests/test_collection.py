@@ -16,6 +16,7 @@ from datetime import UTC, datetime, timedelta
 from itertools import count, pairwise
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from linksieve.collection.caller import Calls
@@ -24,6 +25,7 @@ from linksieve.collection.load import host_load
 from linksieve.collection.lookups import LookupClients, collect_domain_records, lookup_outcomes, stored_observations
 from linksieve.collection.pages import collect_responses
 from linksieve.collection.pool import ask_all
+from linksieve.collection.requests import Probe, _make_requests
 from linksieve.collection.revisits import Revisits
 from linksieve.operators.domain_records import dns_features
 from linksieve.operators.network import network_features
@@ -263,6 +265,26 @@ def test_a_hung_call_is_ended_without_harm_to_those_beside_or_behind_it(journal)
     assert not any(is_running(outcome.answer) for outcome in finished.values())
 
 
+def test_waiting_for_a_slow_writer_counts_against_no_call():
+    def ask(request):
+        return bytes(request["size"])
+
+    # Large answers fill the pipe to the task, so calls begin while the reports of others are held up.
+    requests = [{"lane": lane, "size": 2**20} for lane in range(12)]
+    outcomes = []
+    for _, outcome in ask_all(Calls(requests, ask, lambda _, outcome: outcome, timeout_s=0.5), 4):
+        outcomes.append(outcome)
+        time.sleep(1 if len(outcomes) == 2 else 0)
+    assert [outcome.error for outcome in outcomes] == [None] * 12
+
+
+def test_large_bodies_are_handed_to_spark_a_few_at_a_time():
+    probe = Probe("pages", None, lambda _: "x" * 2**20, lambda _, outcome: [{"body": outcome.answer}])
+    requests = pa.record_batch({"target": list(map(str, range(40))), "lane": list(range(40))})
+    batches = list(_make_requests(probe, Limits(), pa.schema({"body": pa.string()}), iter([requests])))
+    assert sum(map(len, batches)) == 40 and max(batch.nbytes for batch in batches) < 10 * 2**20
+
+
 def test_an_asynchronous_call_is_cancelled_at_its_deadline(journal):
     note, noted = journal
 
