@@ -111,7 +111,10 @@ FEEDS = (
 )
 COLLECTION = (
     _option("--in-flight", "requests at a time per worker", type=int, default=Limits.in_flight),
-    _option("--per-host", "page requests at a time per host", type=int, default=Limits.per_host),
+    _option("--per-host", "page requests or handshakes at a time per host", type=int, default=Limits.per_host),
+    _option("--per-registry", "WHOIS lookups at a time per top-level domain", type=int),
+    _option("--pause", "seconds that each of those places stays free after a request", type=float, default=0.0),
+    _option("--give-up-after", "failures in a row after which a place leaves its share to the next run", type=int),
     _option("--timeout", "seconds to wait for an answer", type=float, default=Limits.timeout_s),
     _option("--retry-after", "hours until a passing failure is asked again; doubles with each", type=_hours),
     _option("--max-attempts", "the failures in a row that end the retries", type=int, default=Revisits.max_attempts),
@@ -367,7 +370,14 @@ def _feeds(args: Namespace) -> dict[str, Feed]:
 
 
 def _limits(args: Namespace) -> Limits:
-    return Limits(in_flight=args.in_flight, per_host=args.per_host, timeout_s=args.timeout)
+    return Limits(
+        in_flight=args.in_flight,
+        per_host=args.per_host,
+        per_registry=args.per_registry,
+        timeout_s=args.timeout,
+        pause_s=args.pause,
+        give_up_after=args.give_up_after,
+    )
 
 
 def _revisits(args: Namespace) -> Revisits | None:

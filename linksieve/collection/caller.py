@@ -42,12 +42,16 @@ class Outcome(NamedTuple):
 
 
 class Calls(NamedTuple):
-    """``ask`` calls the client for one of the ``requests``, and ``record`` makes a picklable result of the outcome."""
+    """``ask`` calls the client for one of the ``requests``, and ``record`` makes a picklable result of the outcome.
+
+    ``has_failed`` tells the results that count towards giving up on a lane.
+    """
 
     requests: Sequence[dict]
     ask: Callable[[dict], Any]
     record: Callable[[dict, Outcome], Any]
     timeout_s: float
+    has_failed: Callable[[Any], bool] = lambda result: False
 
 
 class Caller:

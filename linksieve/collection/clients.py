@@ -13,6 +13,11 @@ from dataclasses import dataclass
 from datetime import datetime
 from typing import NamedTuple, Protocol, TypeVar
 
+from linksieve.errors import InputError
+
+# The outcomes that say nothing lasting about a target: it was not reached, or was too busy to answer.
+PASSING_FAILURES = {"error_kind": ("timeout", "connection"), "status": (429, 502, 503, 504)}
+
 Pairs = Sequence[tuple[str, str]]
 Content = TypeVar("Content")
 Answer = Content | Awaitable[Content]
@@ -20,7 +25,14 @@ Answer = Content | Awaitable[Content]
 
 @dataclass(frozen=True)
 class Limits:
-    """``in_flight`` holds for each worker, and ``per_host`` for the whole cluster.
+    """``in_flight`` holds for each worker, and ``per_host`` and ``per_registry`` for the whole cluster.
+
+    ``per_host`` counts a host's pages or its handshakes. ``per_registry``, if set, counts the WHOIS lookups under one
+    top-level domain, which all reach the same server. Each of these places is a lane that rests ``pause_s`` after
+    every request, so in any such span a host is sent at most ``per_host``.
+
+    With ``give_up_after``, a lane leaves the rest of its commit unsent once so many requests in a row have failed for
+    a passing reason. Those targets get no row, so the next run asks for them.
 
     A call that overruns ``timeout_s`` is stored as a timeout and ended. Results are committed about every
     ``requests_per_task`` requests of a task, which bounds what a stop can lose. Of requests that must run one after
@@ -33,6 +45,15 @@ class Limits:
     max_body_bytes: int = 5 * 1024 * 1024
     requests_per_task: int = 50_000
     requests_per_lane: int = 1_000
+    per_registry: int | None = None
+    pause_s: float = 0.0
+    give_up_after: int | None = None
+
+    def __post_init__(self) -> None:
+        for name, value in vars(self).items():
+            may_be_zero = name in ("pause_s", "max_body_bytes")
+            if value is not None and not (value >= 0 if may_be_zero else value > 0):
+                raise InputError(f"{name} must be {'at least' if may_be_zero else 'above'} 0, not {value}")
 
 
 class HttpAnswer(NamedTuple):

@@ -5,11 +5,12 @@ from __future__ import annotations
 from dataclasses import dataclass, fields
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linksieve.collection.caller import Outcome
 from linksieve.collection.clients import DnsClient, Limits, TlsClient, WhoisClient, describe_failure
+from linksieve.collection.lanes import lane_of
 from linksieve.collection.requests import Probe, read_log, run_requests
 from linksieve.collection.revisits import Revisits, targets_to_ask
 from linksieve.collection.targets import logs_by_kind, needed_targets, tls_target
@@ -44,11 +45,14 @@ def collect_domain_records(
     A domain gets one WHOIS lookup and all DNS questions however many of its URLs are listed. Each
     question is a request of its own, so one that fails leaves the others untouched. A domain that is
     asked again gets all its questions again, because only its latest DNS lookup counts.
+
+    The handshakes with all ports of a host share its ``limits.per_host`` lanes. With ``limits.per_registry``, the
+    WHOIS lookups under a top-level domain share that many.
     """
     kinds = ("dns", "whois", "tls")
     stored = logs_by_kind(stored_observations(logs), kinds)
     pending = targets_to_ask(needed_targets(rows, suffixes, kinds), stored, revisits)
-    pending = materialize(pending.select("kind", "target", F.xxhash64("target").alias("lane")))
+    pending = materialize(pending.select("kind", "target", _lane(limits).alias("lane")))
     questions = stacked([F.lit(prefix), F.lit(rtype)] for prefix, rtype in DNS_QUESTIONS.values())
     dns_requests = (
         pending.where("kind = 'dns'")
@@ -81,6 +85,13 @@ def lookup_outcomes(logs: Tables) -> DataFrame:
     return reduce(DataFrame.union, requests).toDF("kind", "target", "outcome").distinct()
 
 
+def _lane(limits: Limits) -> Column:
+    """The lane of a handshake or a WHOIS lookup."""
+    host, registry = F.regexp_replace("target", r":\d+$", ""), F.substring_index("target", ".", -1)
+    whois = lane_of(registry, "target", limits.per_registry) if limits.per_registry else F.xxhash64("target")
+    return F.when(F.col("kind") == "tls", lane_of(host, "target", limits.per_host)).otherwise(whois)
+
+
 def _dns_probe(client: DnsClient, limits: Limits) -> Probe:
     def ask(request: dict):
         return client(request["qname"], request["rtype"], limits.timeout_s)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from linksieve.collection.caller import Outcome
 from linksieve.collection.clients import Answer, HttpAnswer, HttpClient, Limits, describe_failure
+from linksieve.collection.lanes import lane_of
 from linksieve.collection.requests import Probe, read_log, run_requests
 from linksieve.collection.revisits import Revisits, targets_to_ask
 from linksieve.collection.targets import with_requested_host
@@ -28,8 +29,7 @@ def collect_responses(
     needed = rows.where(~text.is_blank(url)).select(F.lit("http").alias("kind"), url.alias("target")).distinct()
     pending = targets_to_ask(needed, {"http": read_log(logs, "http_responses")}, revisits)
     located = with_requested_host(pending.select(F.col("target").alias("url")))
-    lane = F.xxhash64("host", F.pmod(F.xxhash64(url), F.lit(limits.per_host)))
-    requests = located.select(url.alias("target"), "request_url", lane.alias("lane"))
+    requests = located.select(url.alias("target"), "request_url", lane_of("host", url, limits.per_host).alias("lane"))
 
     def ask(request: dict) -> Answer[HttpAnswer]:
         return client(request["request_url"], limits.timeout_s, limits.max_body_bytes)

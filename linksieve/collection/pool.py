@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import math
 import time
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from multiprocessing.connection import wait
 from typing import Any
 
 from linksieve.collection.caller import Caller, Calls, Outcome
+from linksieve.collection.lanes import Lanes
 
 # How long after its deadline a call may still report by itself, and how long a process may take to begin one.
 _GRACE_S = 0.25
@@ -17,7 +17,9 @@ _START_S = 30.0
 _POLL_S = 0.05
 
 
-def ask_all(calls: Calls, in_flight: int) -> Iterator[tuple[dict, Any]]:
+def ask_all(
+    calls: Calls, in_flight: int, pause_s: float = 0.0, give_up_after: int | None = None
+) -> Iterator[tuple[dict, Any]]:
     """Every request with its result, with at most ``in_flight`` calls open and at most one per ``lane``.
 
     A call holds its slot and its lane for as long as it is really open. Once a call is overdue, its process gets no
@@ -26,8 +28,10 @@ def ask_all(calls: Calls, in_flight: int) -> Iterator[tuple[dict, Any]]:
 
     If a client crashes or stalls its process, the calls that were open there are made again, each in a process of its
     own, and only the one that does it again is recorded as failed.
+
+    ``pause_s`` and ``give_up_after`` are those of :class:`Lanes`. A request that is given up on has no result.
     """
-    pool = _Pool(calls, in_flight)
+    pool = _Pool(calls, Lanes(calls.requests, pause_s, give_up_after), in_flight)
     try:
         while pool.fill():
             yield from pool.finished()
@@ -37,33 +41,25 @@ def ask_all(calls: Calls, in_flight: int) -> Iterator[tuple[dict, Any]]:
 
 
 class _Pool:
-    """A lane is a list of request numbers, of which the last is open or next."""
-
-    def __init__(self, calls: Calls, in_flight: int) -> None:
-        lanes = defaultdict(list)
-        for number, request in enumerate(calls.requests):
-            lanes[request["lane"]].append(number)
-        self._calls, self._in_flight = calls, in_flight
-        # Lanes are taken from the end, so the longest start first.
-        self._idle = sorted(lanes.values(), key=len)
-        self._busy: dict[int, list[int]] = {}
+    """The processes of a task. New calls go to the current one, and a suspect gets one of its own."""
+
+    def __init__(self, calls: Calls, lanes: Lanes, in_flight: int) -> None:
+        self._calls, self._lanes, self._in_flight = calls, lanes, in_flight
         self._suspects: set[int] = set()
         self._current: Caller | None = None
         self.callers: list[Caller] = []
 
     def fill(self) -> bool:
-        """Give each free slot the next request of an idle lane, and tell whether any call is open."""
+        """Give each free slot the next request of an idle lane, and tell whether there is more to wait for."""
         if self._current and min(self._deadlines(self._current), default=math.inf) < time.monotonic():
             self._current = None
-        while self._idle and len(self._busy) < self._in_flight:
-            lane = self._idle.pop()
-            self._busy[lane[-1]] = lane
-            if lane[-1] in self._suspects:
-                self._start().order(lane[-1])
+        for number in self._lanes.take(self._in_flight):
+            if number in self._suspects:
+                self._start().order(number)
             else:
                 self._current = self._current or self._start()
-                self._current.order(lane[-1])
-        return bool(self._busy)
+                self._current.order(number)
+        return bool(self._lanes)
 
     def finished(self) -> list[tuple[dict, Any]]:
         """Wait a moment for reports, and give the requests that are then over."""
@@ -73,9 +69,8 @@ class _Pool:
                 results += caller.results()
             if caller.has_died or (caller not in reporting and self._last_deadline(caller) < time.monotonic()):
                 results += self._end(caller)
-        for number, _ in results:
-            self._busy[number].pop()
-            self._release([number])
+        for number, result in results:
+            self._lanes.finish(number, self._calls.has_failed(result))
         return [(self._calls.requests[number], result) for number, result in results]
 
     def _start(self) -> Caller:
@@ -109,8 +104,6 @@ class _Pool:
                 outcome = Outcome.since(started, None, error)
                 results.append((number, self._calls.record(self._calls.requests[number], outcome)))
         self._suspects.update(again if is_broken else ())
-        self._release(again)
+        for number in again:
+            self._lanes.release(number)
         return results
-
-    def _release(self, numbers: Iterable[int]) -> None:
-        self._idle += filter(None, map(self._busy.pop, numbers))

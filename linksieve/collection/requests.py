@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from linksieve.collection.caller import Calls, Outcome
-from linksieve.collection.clients import Limits
+from linksieve.collection.clients import PASSING_FAILURES, Limits
 from linksieve.collection.pool import ask_all
 from linksieve.operators.joins import counted_hot_keys, join_lookup
 from linksieve.scratch import workspace
@@ -64,7 +64,7 @@ def read_log(logs: Tables, table: str) -> DataFrame:
 
 
 def run_requests(requests: DataFrame, probe: Probe, logs: Tables, limits: Limits) -> int:
-    """Make every request once, append the outcomes to the probe's log and return the number of requests.
+    """Make every request once, append the outcomes to the probe's log and return how many were made.
 
     Requests with the same ``lane`` run one after another. Those with the same ``target`` are committed
     together and share ``observed_at``, the time at which one of them was made. A task that is retried asks
@@ -90,7 +90,13 @@ def run_requests(requests: DataFrame, probe: Probe, logs: Tables, limits: Limits
                 rows = rows.withColumn(probe.id_column, F.monotonically_increasing_id() + first_id)
             rows.select(*stored.names).write.mode("append").parquet(logs.location(probe.table))
             log.info("Stored part %d of %d of %d requests in %s", commit + 1, commits, total, probe.table)
-    return total
+    if not (commits and limits.give_up_after and probe.id_column):
+        return total
+    # The log is counted, not the tasks, since a task that is retried may give up at another point.
+    made = read_log(logs, probe.table).where(F.col(probe.id_column) > (last_id or 0)).count()
+    if made < total:
+        log.warning("Left %d requests for %s to a later run, as their servers kept failing", total - made, probe.table)
+    return made
 
 
 def _in_commits(requests: DataFrame, dealt_by: str, tasks: int, limits: Limits) -> tuple[DataFrame, int, int]:
@@ -121,12 +127,16 @@ def _make_requests(
     def record(request: dict, outcome: Outcome) -> list[dict]:
         return [row | {"observed_at": outcome.asked_at} for row in probe.record(request, outcome)]
 
-    observed_at = {}
-    with closing(ask_all(Calls(requests, probe.ask, record, limits.timeout_s), limits.in_flight)) as results:
+    calls, observed_at = Calls(requests, probe.ask, record, limits.timeout_s, _is_passing_failure), {}
+    with closing(ask_all(calls, limits.in_flight, limits.pause_s, limits.give_up_after)) as results:
         for finished in _in_batches(results):
             yield _as_batch(probe, finished, observed_at, schema)
 
 
+def _is_passing_failure(rows: list[dict]) -> bool:
+    return any(row.get(name) in values for row in rows for name, values in PASSING_FAILURES.items())
+
+
 def _in_batches(results: Iterable[Finished]) -> Iterator[list[Finished]]:
     """Requests with their rows, in lists that end early if the rows hold much text."""
     waiting, characters = [], 0

@@ -14,14 +14,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linksieve.collection.clients import PASSING_FAILURES
 from linksieve.collection.targets import TARGET_KEYS, logged_target, unobserved
 from linksieve.operators.joins import counted_hot_keys, join_lookup
 from linksieve.scratch import store
 
-# The outcomes that say nothing lasting about a target: it was not reached, or was too busy to answer.
-PASSING_ERRORS = ("timeout", "connection")
-PASSING_STATUSES = (429, 502, 503, 504)
-
 _EPOCH, _MICROSECOND = datetime.fromtimestamp(0, UTC), timedelta(microseconds=1)
 
 
@@ -104,8 +101,7 @@ def newest_observation(logs: Mapping[str, DataFrame]) -> datetime:
 
 def _outcomes(kind: str, log: DataFrame) -> DataFrame:
     """Each row's target and instant, and whether it ``failed``. A log that records no failures has none."""
-    passing = {"error_kind": PASSING_ERRORS, "status": PASSING_STATUSES}
-    signs = (F.col(name).isin(*values) for name, values in passing.items() if name in log.columns)
+    signs = (F.col(name).isin(*values) for name, values in PASSING_FAILURES.items() if name in log.columns)
     failed = F.coalesce(reduce(lambda one, other: one | other, signs, F.lit(False)), F.lit(False))
     outcomes = log.select(F.lit(kind), logged_target(kind), "observed_at", failed)
     return outcomes.toDF(*TARGET_KEYS, "observed_at", "failed")

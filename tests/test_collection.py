@@ -13,7 +13,7 @@ import time
 from collections import Counter
 from contextlib import suppress
 from datetime import UTC, datetime, timedelta
-from itertools import count, pairwise
+from itertools import accumulate, count, pairwise
 from pathlib import Path
 
 import pyarrow as pa
@@ -27,6 +27,7 @@ from linksieve.collection.pages import collect_responses
 from linksieve.collection.pool import ask_all
 from linksieve.collection.requests import Probe, _make_requests
 from linksieve.collection.revisits import Revisits
+from linksieve.errors import InputError
 from linksieve.operators.domain_records import dns_features
 from linksieve.operators.network import network_features
 from linksieve.operators.status import classify_status
@@ -148,6 +149,69 @@ def test_a_large_host_takes_further_commits_and_the_others_do_not_wait(spark, lo
     assert stored.select("fetch_id").distinct().count() == 450
 
 
+def test_a_host_is_paced_across_tasks_and_commits(spark, logs, journal):
+    note, noted = journal
+
+    def client(url, timeout_s, max_body_bytes):
+        note(time.time())
+        return HttpAnswer(200)
+
+    limits = Limits(per_host=2, pause_s=0.5, requests_per_lane=4)
+    assert collect_responses(url_list(spark, [f"one.test/{n}" for n in range(12)]), client, logs, limits) == 12
+    times = sorted(map(float, noted()))
+    assert min(third - first for first, third in zip(times, times[2:])) >= 0.5
+
+
+def test_a_failing_host_is_left_to_the_next_run(spark, logs, journal, tmp_path):
+    (note, noted), recovered = journal, tmp_path / "recovered"
+
+    def client(url, timeout_s, max_body_bytes):
+        note(url)
+        if "hung" in url and not recovered.exists():
+            threading.Event().wait()
+        return HttpAnswer(429 if "busy" in url and not recovered.exists() else 404)
+
+    urls = [f"http://{host}.test/{number}" for host in ("hung", "busy", "gone") for number in range(300)]
+    rows, limits = url_list(spark, urls), Limits(per_host=2, timeout_s=1, give_up_after=2)
+    assert collect_responses(rows, client, logs, limits) == 308
+    assert Counter(url.split("/")[2] for url in noted()) == {"hung.test": 4, "busy.test": 4, "gone.test": 300}
+    assert sorted(row["url"] for row in rows_of(logs.read("http_responses"))) == sorted(noted())
+    recovered.touch()
+    assert collect_responses(rows, client, logs, limits) == 592 and sorted(noted()) == sorted(urls)
+
+
+def test_only_failures_in_a_row_end_a_lane():
+    failures = {"flaky": [True, False] * 5, "dead": [True] * 10}
+    requests = [{"lane": lane, "fails": fails} for lane, pattern in failures.items() for fails in pattern]
+    calls = Calls(requests, lambda request: request["fails"], lambda _, outcome: outcome.answer, 10, has_failed=bool)
+    assert Counter(request["lane"] for request, _ in ask_all(calls, 1, give_up_after=2)) == {"flaky": 10, "dead": 2}
+
+
+def test_registries_and_the_ports_of_a_host_have_limits_across_tasks(spark, built, logs, journal):
+    note, noted = journal
+
+    def busy(server):
+        note(f"{server} 1")
+        time.sleep(0.05)
+        note(f"{server} -1")
+
+    urls = [f"shop{number}.{suffix}" for number in range(20) for suffix in ("test", "example")]
+    urls += [f"https://shop0.test:{port}" for port in range(8000, 8030)]
+    clients = LookupClients(lambda *_: [], lambda domain, _: busy(domain.split(".")[-1]), lambda host, *_: busy(host))
+    limits = Limits(per_host=3, per_registry=2)
+    made = collect_domain_records(url_list(spark, urls), built.suffixes, clients, logs, limits)
+    assert made == {"dns": 280, "whois": 40, "tls": 30}
+    for server, limit in {"test": 2, "example": 2, "shop0.test": 3}.items():
+        changes = [int(change) for name, change in map(str.split, noted()) if name == server]
+        assert 1 <= max(accumulate(changes)) <= limit
+
+
+@pytest.mark.parametrize("limit", [{"in_flight": 0}, {"per_host": 0}, {"pause_s": -1}, {"give_up_after": 0}])
+def test_limits_that_allow_nothing_are_refused(limit):
+    with pytest.raises(InputError, match=next(iter(limit))):
+        Limits(**limit)
+
+
 def test_passing_failures_are_retried_until_they_settle_or_run_out(spark, built, logs, journal):
     note, noted = journal
 
