@@ -26,6 +26,8 @@ from linksieve.llm.vector_shards import as_matrix, is_finite, require_whole
 # The covariance is assembled in the driver, and the components go to every task. Both have at most its square.
 MAX_DIMENSION = 4096
 _EXACT = "decimal(38, 0)"
+# A sum of squares can outgrow any decimal, so Spark adds up its quotient and its remainder by this number.
+_CARRY = 10**24
 _VALUES_PER_BLOCK = 2**17
 # A variance below this share of the greatest is rounding noise.
 _MIN_VARIANCE = 1e-12
@@ -52,6 +54,7 @@ class Whitening:
         Vectors that are null, empty, have a null component or lack the commonest length (the greater, in a tie) take
         no part, and repeated rows count each time. Directions without variance cannot be whitened and are left out, so
         fewer than two distinct vectors give no component. Equal eigenvalues get any orthogonal directions.
+        Components may be any 64-bit numbers, however far apart.
         """
         require_whole(embeddings)
         lengths = embeddings.where(is_finite("embedding")).groupBy(F.size("embedding").alias("dimension")).count()
@@ -102,7 +105,7 @@ class Whitening:
 
         def whiten(vectors: pa.Array) -> pa.StructArray:
             usable, is_null = vectors.drop_null(), vectors.is_null()
-            values = (as_matrix(usable, np.int64) - centre - fraction) @ scaled.value if len(usable) else np.empty(0)
+            values = (_centred(usable, centre).astype(float) - fraction) @ scaled.value if len(usable) else np.empty(0)
             offsets = pa.array(offsets_of(np.where(is_null, 0, scaled.value.shape[1])), pa.int32())
             return structs(whitened=pa.ListArray.from_arrays(offsets, values.ravel(), mask=is_null))
 
@@ -114,22 +117,22 @@ def polarised_covariance(vectors: DataFrame, count: int, sums: list[int]) -> np.
     """The covariance, with divisor ``count``, of a column of equally long vectors whose ``sums`` are known.
 
     Tasks centre on the whole part of the mean, which keeps the numbers small at any count. What the mean's fraction
-    adds to a sum of squares is known, and is taken off afterwards. A task sends one number per pair of dimensions.
+    adds to a sum of squares is known, and is taken off afterwards. A task sends one row per pair of dimensions.
     """
     centre, remainders = _whole_centre(count, sums)
 
     def add_squares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = None
         for batch in batches:
-            squares = _squared_sums(as_matrix(batch[0], np.int64) - centre)
+            squares = _squared_sums(_centred(batch[0], centre))
             totals = squares if totals is None else totals + squares
         if totals is not None:
-            exact = pa.array(map(Decimal, totals), pa.decimal128(38, 0), size=len(totals))
-            yield pa.record_batch({"pair": np.arange(len(totals)), "squares": exact})
+            high, low = _decimals(totals // _CARRY), _decimals(totals % _CARRY)
+            yield pa.record_batch({"pair": np.arange(len(totals)), "high": high, "low": low})
 
     bound_batches(vectors.sparkSession)
-    per_pair = vectors.mapInArrow(add_squares, f"pair bigint, squares {_EXACT}").groupBy("pair").agg(F.sum("squares"))
-    squares = per_pair.toArrow().sort_by("pair")[1]
+    per_task = vectors.mapInArrow(add_squares, f"pair bigint, high {_EXACT}, low {_EXACT}")
+    squares = per_task.groupBy("pair").sum("high", "low").toArrow().sort_by("pair").drop_columns("pair")
 
     # All three variances of the identity are taken times count², which makes them whole numbers.
     starts = offsets_of(np.arange(len(sums), 0, -1))
@@ -173,8 +176,20 @@ def _whole_centre(count: int, sums: list[int]) -> tuple[np.ndarray, np.ndarray]:
     return np.array([total // count for total in sums], np.int64), np.array([total % count for total in sums], object)
 
 
-def _integers(decimals: pa.ChunkedArray) -> np.ndarray:
-    return np.array([int(value) for value in decimals.to_pylist()], object)
+def _centred(vectors: pa.Array, centre: np.ndarray) -> np.ndarray:
+    """The vectors minus the centre, as unbounded integers if a difference might not fit into 64 bits."""
+    matrix = as_matrix(vectors, np.int64)
+    span = int(max(matrix.max(), centre.max())) - int(min(matrix.min(), centre.min()))
+    return matrix - centre if span < 2**63 else matrix.astype(object) - centre.astype(object)
+
+
+def _decimals(integers: np.ndarray) -> pa.Array:
+    return pa.array(map(Decimal, integers), pa.decimal128(38, 0), size=len(integers))
+
+
+def _integers(parts: pa.Table) -> np.ndarray:
+    highs, lows = (column.to_pylist() for column in parts.columns)
+    return np.array([int(high) * _CARRY + int(low) for high, low in zip(highs, lows)], object)
 
 
 def _squared_sums(centred: np.ndarray) -> np.ndarray:

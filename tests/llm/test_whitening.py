@@ -30,6 +30,14 @@ def test_the_covariance_is_exact_at_any_offset_and_size(spark, scale, offset, pa
     assert (polarised_covariance(rows, 503, list(map(sum, zip(*vectors)))) == exact_covariance(vectors)).all()
 
 
+def test_vectors_may_span_all_64_bits(spark):
+    vectors = [[2**63 - 1, 2**63 - 1], [2**63 - 1, -(2**63)], [-(2**63), 5], [2**62, 2**63 - 1]] * 20
+    rows = table(spark, list(enumerate(vectors)), VECTORS, partitions=2)
+    fit = Whitening.fit(rows)
+    assert (polarised_covariance(rows.select("embedding"), fit.count, fit.sums) == exact_covariance(vectors)).all()
+    assert len(fit.variances) == 2 and identity_error(fit.transform(rows)) < 1e-12
+
+
 def test_whitened_rows_are_the_scaled_principal_components(spark, tmp_path):
     vectors = correlated(6000, 48, 100, 10**6)
     vectors[::3] = vectors[0]
