@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from contextlib import closing
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +45,14 @@ def size_in_bytes(spark: SparkSession, location: str) -> int:
     return file_system.getContentSummary(path).getLength()
 
 
+def last_bytes(spark: SparkSession, location: str, count: int) -> bytes:
+    """The end of a file, or all of a shorter one."""
+    file_system, path = hadoop_path(spark, location)
+    with closing(file_system.open(path)) as stream:
+        stream.seek(max(file_system.getFileStatus(path).getLen() - count, 0))
+        return bytes(stream.readNBytes(count))
+
+
 def entry_name(spark: SparkSession, folder: str, file_path: Column) -> Column:
     """For the full path of a file below a folder, the name of the folder's own entry that is or holds the file."""
     file_system, path = hadoop_path(spark, folder)

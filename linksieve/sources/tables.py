@@ -55,6 +55,8 @@ _WHOLE_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\r?\z"
 # Spark's line-wise reader would skip such a line.
 _ONLY_BLANKS = r"\A(?!\r\z)[\x00-\x20]++\z"
 _UNSPLITTABLE_CODECS = (".gz", ".deflate", ".lz4", ".snappy", ".zst")
+# How a complete Parquet file ends, with a plain or an encrypted footer.
+_PARQUET_ENDINGS = (b"PAR1", b"PARE")
 
 _WEB_SCHEMES = ("http://", "https://", "ftp://", "sftp://")
 
@@ -97,7 +99,14 @@ def scan_url_table(
 
 
 def scan_parts(spark: SparkSession, name: str, paths: Sequence[str], types: Mapping[str, str]) -> DataFrame:
-    """Like :func:`scan_url_table`, for some of the files of the list called ``name``."""
+    """Like :func:`scan_url_table`, for some of the files of the list called ``name``.
+
+    Raises :class:`InputError` also if a file is gone, or if it should be Parquet and is cut short or something else.
+    """
+    for path in paths:
+        files.require_exists(spark, path)
+        if not is_csv(name) and files.last_bytes(spark, path, 4) not in _PARQUET_ENDINGS:
+            raise InputError(f"{path} is not a complete Parquet file")
     literal_paths = [files.literal(path) for path in paths]
     # Only Spark's line-wise reader can take the header of a file whose name looks like a pattern.
     header = spark.read.options(**CSV_DIALECT).csv(literal_paths, multiLine=False).schema if is_csv(name) else None

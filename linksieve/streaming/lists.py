@@ -3,21 +3,25 @@
 from __future__ import annotations
 
 import logging
+import re
 from collections import defaultdict
+from collections.abc import Iterable
 from fnmatch import fnmatchcase
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from linksieve.errors import InputError
 from linksieve.models.ensemble import Classifiers, ModelSettings
 from linksieve.models.evaluation import prob_and_pred
 from linksieve.operators.lexical import LEXICAL_FEATURES, lexical_features
-from linksieve.operators.network import attach_network
+from linksieve.operators.network import NETWORK_FEATURES, attach_network
 from linksieve.plans.inputs import DataFolder
 from linksieve.plans.models import holdout_from_feeds
 from linksieve.plans.observed_store import ObservedStore
 from linksieve.scratch import workspace
+from linksieve.sources import files
 from linksieve.sources.schemas import TABLE_SCHEMAS
 from linksieve.sources.tables import LIST_COLUMN_TYPES, scan_parts
 from linksieve.streaming.runner import StreamRun
@@ -25,6 +29,7 @@ from linksieve.streaming.runner import StreamRun
 log = logging.getLogger(__name__)
 
 _STAGE_COLUMN_TYPES = LIST_COLUMN_TYPES | dict.fromkeys(("http_status", "is_active", "has_redirect"), "int")
+_BATCH_FOLDER = re.compile(r"batch=(\d+)")
 
 
 def stream_score_urls(
@@ -54,9 +59,13 @@ def read_scores(run: StreamRun) -> DataFrame:
 def featurize_new_files(run: StreamRun, lists_folder: str, data: DataFolder, pattern: str = "*") -> None:
     """Append the lexical and network features to the rows of each list that lands in a folder, once.
 
-    A list is a file, or a folder of part files as the other jobs write, whose name matches the pattern. It keeps
-    whatever columns it has; one without ``url`` is reported and skipped. Its features come from the logs as they
-    are when it is taken up. Each batch replaces its own ``batch=<n>`` folder, so one that is run again adds nothing.
+    A list is a file, or a folder of part files as the other jobs write, whose name matches the pattern. Its features
+    come from the logs as they are when it is taken up. Each batch replaces its own ``batch=<n>`` folder, so one that is
+    run again adds nothing.
+
+    A list that lacks ``url``, has vanished or is neither CSV nor complete Parquet is reported and skipped. Any other
+    keeps its columns and their types. A column gets an underscore appended if it is called ``batch``, or if an earlier
+    list gave its name another type, so the result can always be read as one table.
 
     The reduced logs are kept beside the result. A batch reads only the log files that came since the last one, also
     after a restart, so a stored page is parsed once.
@@ -65,7 +74,7 @@ def featurize_new_files(run: StreamRun, lists_folder: str, data: DataFolder, pat
 
     def featurize(arrivals: DataFrame, number: int) -> None:
         if tables := _arrived_lists(run, arrivals, pattern):
-            rows = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), tables)
+            rows = _as_one_table([_columns_so_far(run, number), *tables])
             lexical = lexical_features(rows, data.suffixes, data.watchlists)
             observed.update()
             with workspace(run.spark, "targets") as space:
@@ -80,6 +89,29 @@ def read_features(run: StreamRun) -> DataFrame:
     return run.spark.read.option("mergeSchema", True).parquet(run.result)
 
 
+def _columns_so_far(run: StreamRun, number: int) -> DataFrame:
+    """An empty table with the columns of the batch written last before this one, which has those of all earlier ones."""
+    names = filter(None, map(_BATCH_FOLDER.fullmatch, files.list_folder(run.spark, run.result)))
+    earlier = sorted(int(name[1]) for name in names if int(name[1]) < number)
+    if not earlier:
+        return run.spark.range(0).drop("id")
+    schema = run.spark.read.parquet(f"{run.result}/batch={earlier[-1]}").schema
+    return run.spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
+
+
+def _as_one_table(tables: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all lists without any features that they bring, and with one type for each column name."""
+    kinds, renamed = {"batch": "reserved"}, []
+    for table in (table.drop(*LEXICAL_FEATURES, *NETWORK_FEATURES) for table in tables):
+        names = {}
+        for name, kind in table.dtypes:
+            while name.lower() in names or kinds.setdefault(name.lower(), kind) != kind:
+                name += "_"
+            names[name.lower()] = name
+        renamed.append(table.toDF(*names.values()))
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), renamed)
+
+
 def _arrived_lists(run: StreamRun, arrivals: DataFrame, pattern: str) -> list[DataFrame]:
     parts, tables = defaultdict(list), []
     for name, path in arrivals.collect():

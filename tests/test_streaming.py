@@ -7,8 +7,10 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from linksieve.collection.clients import HttpAnswer
 from linksieve.collection.pages import collect_responses
@@ -140,6 +142,32 @@ def test_the_outputs_of_other_stages_keep_their_columns(spark, built, tmp_path):
     assert_rows(lists.read_features(run), [staged, staged, measured | {"note": "mine"}])
 
 
+def test_stray_files_and_clashing_columns_do_not_stop_the_stream(spark, built, tmp_path):
+    folder, run = tmp_path / "lists", StreamRun(spark, str(tmp_path / "run"))
+    folder.mkdir()
+    pq.write_table(pa.table({"url": ["a.test"], "note": [7]}), folder / "a [1].parquet")
+    (folder / "b.csv").write_text("url,note,batch\nb.test,text,mine\n")
+    # These files are deliberately unusable.
+    (folder / "cut.parquet").write_bytes((folder / "a [1].parquet").read_bytes()[:-9])
+    (folder / "notes.txt").write_text("not a list")
+    (folder / "empty.csv").touch()
+    lists.featurize_new_files(run, str(folder), built)
+
+    pq.write_table(pa.table({"url": ["c.test"], "note": [[1.5]], "note_": ["own"]}), folder / "c.parquet")
+    (withdrawn := folder / "withdrawn.csv").write_text("url\nd.test\n")
+    with pytest.raises(StreamingQueryException, match="Input not found"):
+        lists.featurize_new_files(run, str(folder), DataFolder(spark, str(tmp_path / "no-data")))
+    withdrawn.unlink()
+    lists.featurize_new_files(run, str(folder), built)
+
+    found = lists.read_features(run).select("url", "batch", "batch_", "note", "note_", "note__")
+    assert sorted(map(tuple, found.collect())) == [
+        ("a.test", 0, None, 7, None, None),
+        ("b.test", 0, "mine", None, "text", None),
+        ("c.test", 1, None, None, "own", [1.5]),
+    ]
+
+
 def test_a_running_stream_sees_what_was_collected_since_it_started(spark, built, tmp_path):
     shutil.copytree(built.folder, tmp_path / "data", ignore=shutil.ignore_patterns("http_responses.parquet"))
     (tmp_path / "lists").mkdir()
