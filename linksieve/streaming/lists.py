@@ -90,7 +90,7 @@ def read_features(run: StreamRun) -> DataFrame:
 
 
 def _columns_so_far(run: StreamRun, number: int) -> DataFrame:
-    """An empty table with the columns of the batch written last before this one, which has those of all earlier ones."""
+    """An empty table with the columns of the last batch before this one, which has those of all earlier ones."""
     names = filter(None, map(_BATCH_FOLDER.fullmatch, files.list_folder(run.spark, run.result)))
     earlier = sorted(int(name[1]) for name in names if int(name[1]) < number)
     if not earlier:
