@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,8 @@ from linksieve.operators.legacy_network import full_features
 from linksieve.operators.lexical import LEXICAL_FEATURES, lexical_features
 from linksieve.operators.status import coerce_status
 from linksieve.plans.inputs import DataFolder
-from linksieve.session import concurrently
+from linksieve.scratch import store
+from linksieve.session import concurrently, task_count
 from linksieve.sources import files
 from linksieve.sources.lists import ListFiles, newest_files
 from linksieve.sources.outputs import OutputFolder, StoredTable
@@ -26,6 +28,14 @@ from linksieve.sources.tables import scan_mixed_inputs, scan_url_table
 log = logging.getLogger(__name__)
 
 LEXICAL_PROFILES = {"v2": lexical_features, "v1": v1_features}
+_FLAGS_PER_TASK = range(10**6, 10**9)
+
+
+@dataclass(frozen=True)
+class EncodedTable(StoredTable):
+    """A written table with one-hot suffixes. ``indexed`` has the same rows with ``tld_index`` in place of the flags."""
+
+    indexed: DataFrame = field(repr=False)
 
 
 def run_lexical(
@@ -95,13 +105,18 @@ def run_network_on_newest(
     return {dataset: tables[path] for dataset, path in chosen.items()}
 
 
-def run_full_features(location: str, data: DataFolder, output: OutputFolder, sparse: bool = False) -> StoredTable:
+def run_full_features(location: str, data: DataFolder, output: OutputFolder, sparse: bool = False) -> EncodedTable:
     """Write a list with all features of profile v0 and its suffixes as :func:`write_one_hot` encodes them."""
     rows = scan_url_table(data.spark, location)
-    vocabulary = one_hot.TldVocabulary.fit(one_hot.with_tld_column(rows, data.suffixes))
     features = full_features(rows, data.observations, data.suffixes, data.watchlists)
-    indexed = vocabulary.index(one_hot.with_tld_column(features, data.suffixes))
-    return write_one_hot(indexed, vocabulary, output, "url_features", sparse)
+    named = store(one_hot.with_tld_column(features, data.suffixes), "features")
+    vocabulary = one_hot.TldVocabulary.fit(named)
+    indexed = dealt = vocabulary.index(named)
+    if not sparse:
+        # The work lies in the flags, which the size of the stored rows does not show.
+        dealt = indexed.repartition(task_count(data.spark, named.count() * vocabulary.size, _FLAGS_PER_TASK))
+    written = write_one_hot(dealt, vocabulary, output, "url_features", sparse)
+    return EncodedTable(data.spark, written.location, written.schema, indexed.drop("tld_column"))
 
 
 def run_drift(baseline: str, locations: Sequence[str], data: DataFolder, output: OutputFolder) -> StoredTable:
@@ -117,7 +132,8 @@ def write_one_hot(
 ) -> StoredTable:
     """Write indexed rows as one table with a 0/1 column per suffix, however many there are.
 
-    The ``sparse`` form keeps ``tld_index`` instead, and writes the vocabulary as a table beside it.
+    The ``sparse`` form keeps ``tld_index`` instead, and writes the vocabulary as a table beside it. With thousands
+    of suffixes, prefer it or CSV: Parquet encodes every flag on its own, where CSV repeats a run of zeros.
     """
     name = output.stage_name(stage)
     if sparse:

@@ -6,8 +6,11 @@ from statistics import fmean
 
 import pytest
 
+from linksieve.operators.columns import select_columns
 from linksieve.operators.network import OPTIONAL_FEATURES
-from linksieve.queries import enrichment
+from linksieve.operators.one_hot import with_tld_column
+from linksieve.queries import common, enrichment
+from linksieve.sources.tables import CSV_DIALECT
 from tests.brute_force import observations, urls
 from tests.helpers import assert_rows, run_query
 
@@ -130,3 +133,18 @@ def test_pending_probes(spark, dataset):
         waiting["tls", f"{host}:{port}"] += host is not None and (host, port) not in dataset.handshakes
     expected = [{"kind": kind, "target": target, "waiting_rows": rows} for (kind, target), rows in (+waiting).items()]
     assert_rows(run_query(enrichment.pending_probes, spark, dataset.folder), expected)
+
+
+def test_the_v0_query_writes_every_flag_but_reads_none_back(spark, built, tmp_path, monkeypatch):
+    monkeypatch.setattr(common, "new_folder", lambda spark, purpose: str(tmp_path))
+    result = enrichment.v0_full_features(spark, built.folder)
+    (table,) = tmp_path.iterdir()
+    assert table.suffix == ".csv" and not any(table.name in name for name in result.inputFiles())
+    named = with_tld_column(built.read("url_lists").where("url IS NOT NULL"), built.suffixes)
+    suffixes = dict(named.select("entry_id", "tld_column").collect())
+    flags, written = sorted(set(suffixes.values()) - {None}), spark.read.options(**CSV_DIALECT).csv(str(table))
+    assert written.columns[-79 - len(flags) :] == [*result.columns[2:], *flags]
+    expected = [
+        {"entry_id": str(entry)} | {name: str(int(name == own)) for name in flags} for entry, own in suffixes.items()
+    ]
+    assert_rows(select_columns(written, ["entry_id", *flags]), expected)
