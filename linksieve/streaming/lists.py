@@ -47,6 +47,8 @@ def stream_score_urls(
         forest = holdout_from_feeds(data).fit(["forest"], settings, LEXICAL_FEATURES)
         forest.save(run.spark, model_folder)
     listed = run.read(lists_folder, TABLE_SCHEMAS["url_lists"]).select("entry_id", "url")
+    # A batch may be a few files that cannot be split, and its rows cost far more to score than to shuffle.
+    listed = listed.repartition(run.spark.sparkContext.defaultParallelism)
     scored = forest.score(lexical_features(listed, data.suffixes, data.watchlists))
     run.append(scored.select("entry_id", "url", *prob_and_pred("forest")))
 

@@ -195,3 +195,11 @@ def test_a_running_stream_sees_what_was_collected_since_it_started(spark, built,
             for query in spark.streams.active:
                 query.stop()
     assert dict(lists.read_features(run).select("url", "title_length").collect()) == {"early.test": 3, "late.test": 3}
+
+
+def test_one_arriving_file_is_scored_on_all_cores(spark, built, run, tmp_path):
+    listed = spark.range(500, numPartitions=1).selectExpr("id AS entry_id", "concat('site', id, '.test') AS url")
+    listed.write.parquet(str(tmp_path / "lists"))
+    lists.stream_score_urls(run, str(tmp_path / "lists"), built, ModelSettings(ForestSettings(trees=2)))
+    scores = lists.read_scores(run)
+    assert scores.count() == 500 and len(scores.inputFiles()) == spark.sparkContext.defaultParallelism
