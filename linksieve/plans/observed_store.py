@@ -44,7 +44,7 @@ def _latest_fetch_features(responses: DataFrame) -> DataFrame:
     return latest_fetches(with_fetch_features(responses), *FETCH_FEATURES)
 
 
-# The answers of one DNS lookup may come in different files, so they are kept as records and counted when read.
+# The answers of one DNS lookup may come in different files, so they are kept as records beside their counts.
 _REDUCTIONS = {
     "http_responses": _Reduction(_latest_fetch_features, ["url"], ["observed_at", "fetch_id"]),
     "dns_records": _Reduction(latest_dns_records, ["domain", "qname", "rtype", "rdata"]),
@@ -67,37 +67,41 @@ class ObservedStore:
 
     def update(self) -> dict[str, int]:
         """Reduce the log files that are new or have changed, open no other, and return their number per log."""
-        updates = [partial(self._update, name, table) for name, table in self._tables.items()]
-        return dict(zip(self._tables, concurrently(self.logs.spark, updates)))
+        updates = [partial(self._update, name, self._tables[name]) for name in _REDUCTIONS]
+        return dict(zip(_REDUCTIONS, concurrently(self.logs.spark, updates)))
 
     def features_for(self, rows: DataFrame, suffixes: SuffixList, space: Workspace) -> ObservedFeatures:
         """At least the stored features that a URL list needs.
 
         If the list's targets fit a broadcast, all others are dropped where they are read and are never shuffled.
         """
-        targets = route_probes(rows.select("url").distinct(), suffixes, "_")
-        targets = space.step(targets.selectExpr("url", "_domain_key AS domain", "_tls_host AS host"))
-        is_small = fits_broadcast(targets.agg(text_bytes("url")).first()[0])
+        urls, targets = rows.select("url").distinct(), None
+        if fits_broadcast(urls.agg(text_bytes("url")).first()[0]):
+            routed = route_probes(urls, suffixes, "_")
+            targets = space.step(routed.selectExpr("url", "_domain_key AS domain", "_tls_host AS host"))
 
         def read(name: str) -> DataFrame:
             table = self._tables[name]
-            return table.read(F.broadcast(targets.select(table.keys[0])) if is_small else None)
+            return table.read(None if targets is None else F.broadcast(targets.select(table.keys[0])))
 
-        dns = dns_features(read("dns_records")).drop("observed_at")
+        # A store from before the counts were kept gets them with its next DNS file.
+        dns = read("dns_counts") if self._tables["dns_counts"].is_written() else dns_features(read("dns_records"))
+        whois = read("whois_records").drop("observed_at", "lookup_id")
         return ObservedFeatures(
             hosts=read("tls_handshakes").drop("observed_at", "handshake_id"),
-            domains=dns.join(read("whois_records").drop("observed_at", "lookup_id"), "domain", "full"),
+            domains=dns.drop("observed_at").join(whois, "domain", "full"),
             urls=read("http_responses").drop("observed_at", "fetch_id"),
         )
 
     @cached_property
     def _tables(self) -> dict[str, KeyedTable]:
-        tables = {}
+        spark, tables = self.logs.spark, {}
         for name, (reduce, keys, precedence) in _REDUCTIONS.items():
-            schema = reduce(self.logs.spark.createDataFrame([], TABLE_SCHEMAS[name])).schema.toNullable().toDDL()
+            schema = reduce(spark.createDataFrame([], TABLE_SCHEMAS[name])).schema.toNullable().toDDL()
             merge = None if precedence else reduce
-            tables[name] = KeyedTable(self.logs.spark, f"{self.folder}/{name}", schema, keys, precedence, merge)
-        return tables
+            tables[name] = KeyedTable(spark, f"{self.folder}/{name}", schema, keys, precedence, merge)
+        schema = dns_features(spark.createDataFrame([], TABLE_SCHEMAS["dns_records"])).schema.toNullable().toDDL()
+        return tables | {"dns_counts": KeyedTable(spark, f"{self.folder}/dns_counts", schema, ["domain"])}
 
     def _update(self, name: str, table: KeyedTable) -> int:
         spark, location = self.logs.spark, self.logs.location(name)
@@ -110,7 +114,15 @@ class ObservedStore:
             if len(new := unread.limit(self.files_per_commit).toArrow()):
                 rows = spark.read.schema(TABLE_SCHEMAS[name]).parquet(*map(files.literal, new["path"].to_pylist()))
                 table.upsert(_REDUCTIONS[name].reduce(rows))
+                if name == "dns_records":
+                    self._recount_answers(rows)
                 taken.upsert(spark.createDataFrame(new, _FILE_SCHEMA).coalesce(1))
                 log.info("Reduced %d new files of %s", len(new), name)
             total, is_done = total + len(new), len(new) < self.files_per_commit
         return total
+
+    def _recount_answers(self, new_records: DataFrame) -> None:
+        """Count the stored answers of the domains that have new records, so that no list has to count them again."""
+        records, counts = self._tables["dns_records"], self._tables["dns_counts"]
+        changed = new_records.select(F.lower("domain").alias("domain")).distinct() if counts.is_written() else None
+        counts.upsert(dns_features(records.read(changed)))

@@ -47,6 +47,10 @@ class KeyedTable:
     merge: Callable[[DataFrame], DataFrame] | None = None
     max_commits: int = 16
 
+    def is_written(self) -> bool:
+        """Whether any upsert has completed."""
+        return bool(self._commits())
+
     def read(self, wanted: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that match ``wanted``, a table of some key columns. No others are merged."""
         return self._merged(self._commits(), wanted)

@@ -17,6 +17,7 @@ from linksieve.models.ensemble import Classifiers, ModelSettings
 from linksieve.models.evaluation import prob_and_pred
 from linksieve.operators.lexical import LEXICAL_FEATURES, lexical_features
 from linksieve.operators.network import NETWORK_FEATURES, attach_network
+from linksieve.operators.sizing import deal_out
 from linksieve.plans.inputs import DataFolder
 from linksieve.plans.models import holdout_from_feeds
 from linksieve.plans.observed_store import ObservedStore
@@ -77,7 +78,8 @@ def featurize_new_files(run: StreamRun, lists_folder: str, data: DataFolder, pat
     def featurize(arrivals: DataFrame, number: int) -> None:
         if tables := _arrived_lists(run, arrivals, pattern):
             rows = _as_one_table([_columns_so_far(run, number), *tables])
-            lexical = lexical_features(rows, data.suffixes, data.watchlists)
+            # A batch may have fewer row groups than there are cores, and its rows are cheap to shuffle while narrow.
+            lexical = lexical_features(deal_out(rows), data.suffixes, data.watchlists)
             observed.update()
             with workspace(run.spark, "targets") as space:
                 features = attach_network(lexical, observed.features_for(rows, data.suffixes, space), data.suffixes)

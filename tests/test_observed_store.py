@@ -2,12 +2,15 @@
 
 import os
 import random
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from linksieve.operators import sizing
+from linksieve.operators.domain_records import DNS_FEATURES, dns_features
+from linksieve.operators.lexical import lexical_features
 from linksieve.operators.network import attach_network
 from linksieve.plans.inputs import DataFolder
 from linksieve.plans.observed_store import ObservedStore
@@ -16,7 +19,7 @@ from linksieve.sources.keyed_table import KeyedTable
 from linksieve.streaming import lists
 from linksieve.streaming.runner import StreamRun
 from tests.brute_force.dataset import Dataset
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, physical_plan, rows_of
 
 LOGS = ("http_responses", "dns_records", "tls_handshakes", "whois_records")
 
@@ -89,3 +92,53 @@ def test_an_update_that_stops_halfway_is_completed_by_the_next(built, data, deli
         assert store.features_for(listed.limit(1), suffixes, space).urls.count() <= 1
         monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", 0)
         assert_rows(attach_network(listed, store.features_for(listed, suffixes, space), suffixes), expected)
+
+
+def test_dns_answers_are_counted_only_for_domains_with_new_records(spark, built, data, deliver, tmp_path, monkeypatch):
+    store, counts = ObservedStore(data, str(tmp_path / "store")), tmp_path / "store/dns_counts"
+    suffixes, records = data.suffixes, built.read("dns_records")
+    newest = records.where("rtype = 'A' AND qname = domain").orderBy("observed_at", "domain", ascending=False).limit(1)
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", 0)
+
+    def add_answer(address):
+        late = newest.selectExpr("domain", "qname", "rtype", f"'{address}' AS rdata", "observed_at")
+        late.write.mode("append").parquet(data.location("dns_records"))
+        store.update()
+
+    def plan_of_checked_counts():
+        with workspace(spark, "targets") as space:
+            domains = store.features_for(built.read("url_lists"), suffixes, space).domains
+            counted = domains.where("dns_a_count IS NOT NULL").select("domain", *DNS_FEATURES)
+            assert_rows(counted, rows_of(dns_features(data.read("dns_records")).drop("observed_at")))
+            return physical_plan(domains)
+
+    deliver(0, 1, 2)
+    store.update()
+    # These addresses are made up for the test.
+    add_answer("192.0.2.201")
+    assert "rdata" not in plan_of_checked_counts()
+    assert [len(pq.read_table(commit)) for commit in sorted(counts.iterdir())] == [dns_features(records).count(), 1]
+
+    # A store that has only the records still gives all counts, and keeps them from its next update on.
+    shutil.rmtree(counts)
+    assert "rdata" in plan_of_checked_counts()
+    add_answer("192.0.2.202")
+    assert "rdata" not in plan_of_checked_counts()
+
+
+def test_a_list_of_one_row_group_is_featurised_on_all_cores(spark, built, expected, tmp_path, monkeypatch):
+    run, busy_tasks = StreamRun(spark, str(tmp_path / "run")), []
+
+    def measured(rows, *lookup_lists):
+        busy_tasks.append(rows.selectExpr("spark_partition_id()").distinct().count())
+        return lexical_features(rows, *lookup_lists)
+
+    (tmp_path / "lists").mkdir()
+    listed = pq.read_table(built.location("url_lists"), columns=["entry_id", "url"])
+    pq.write_table(listed, tmp_path / "lists/one.parquet")
+    monkeypatch.setattr(lists, "lexical_features", measured)
+    monkeypatch.setattr(sizing, "SMALLEST_SPLIT_BYTES", 0)
+    monkeypatch.setattr(sizing, "_MIN_SPREAD_BYTES", 1)
+    lists.featurize_new_files(run, str(tmp_path / "lists"), built)
+    assert busy_tasks == [min(spark.sparkContext.defaultParallelism, len(listed))]
+    assert_rows(lists.read_features(run).drop("batch"), expected)
